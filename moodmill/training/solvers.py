@@ -1,0 +1,210 @@
+"""The two ways to lower the loss: gradient descent on a fixed schedule, and L-BFGS.
+
+The loss is the mean class-weighted cross-entropy plus penalty / 2 times the sum of the squared
+feature weights; biases are not penalised.
+
+A solver is a generator. It yields a `Probe` whenever it needs to see the data and is sent the
+`Answer`, which lets `fitting.fit_models` serve many models with the same pass.
+"""
+
+import math
+from collections import deque
+from collections.abc import Callable, Generator, Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodmill.errors import TrainingError
+from moodmill.operators.metrics import PROBABILITY_FLOOR
+from moodmill.operators.sampling import SEED, with_batches
+from moodmill.training.blocks import Answer, Blocks, Probe
+from moodmill.training.weights import Weights
+
+# The share of the decrease promised by the slope that a step must achieve to be accepted.
+_SUFFICIENT_DECREASE = 1e-4
+# Keeps the scale of an unpenalised feature finite when all its values are zero.
+_MIN_CURVATURE = 1e-12
+
+
+class Epoch(NamedTuple):
+    """One line of a loss curve. `lr` is the rate for the next epoch, if the solver has one."""
+
+    epoch: int
+    loss: float
+    lr: float | None = None
+
+
+@dataclass(frozen=True, eq=False)
+class Fit:
+    """Weights and the loss curve that led to them."""
+
+    weights: Weights
+    history: tuple[Epoch, ...] = ()
+
+    def after(self, weights: Weights, loss: float, lr: float | None = None) -> "Fit":
+        """The state one epoch later."""
+        if not math.isfinite(loss):
+            raise TrainingError("The loss is not finite: the learning rate or a value is too large.")
+        return Fit(weights, (*self.history, Epoch(len(self.history) + 1, loss, lr)))
+
+
+@dataclass(frozen=True, eq=False)
+class Problem:
+    """The loss of one model. `rows` are the (doc_id, label, cells) that `blocks` holds as `part`."""
+
+    rows: DataFrame
+    blocks: Blocks
+    part: int
+    class_weights: np.ndarray
+    penalty: float
+    on_epoch: Callable[[Fit], None] = field(default=lambda fit: None)
+
+
+type Run = Generator[Probe, Answer, Fit]
+
+
+def penalised_part(weights: Weights) -> Weights:
+    """The weights with their bias set to zero."""
+    return weights.map(lambda weight: weight, lambda bias: bias * 0.0)
+
+
+def penalty_of(weights: Weights, penalty: float) -> float:
+    return penalty / 2 * float(penalised_part(weights).gram()[0, 0])
+
+
+def descend(weights: Weights, gradient: Weights, rate: float, penalty: float) -> Weights:
+    """One update: a step against the gradient, after which all feature weights shrink."""
+    stepped = weights.plus((-rate, gradient))
+    return stepped.map(lambda weight: weight * (1 - rate * penalty), lambda bias: bias)
+
+
+@dataclass(frozen=True)
+class Descent:
+    """Gradient descent whose rate is multiplied by `decay` after each epoch.
+
+    Every update is a Spark job, so an epoch is one update over all rows unless `batch_size` asks
+    for shuffled mini-batches. An epoch's loss takes each batch's cross-entropy before its update
+    and the penalty after the last one.
+    """
+
+    epochs: int = 20
+    rate: float = 0.3
+    decay: float = 0.98
+    batch_size: int | None = None
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.epochs < 1 or not 0 < self.rate < math.inf:
+            raise ValueError("The number of epochs and the learning rate must be positive.")
+
+    def run(self, problem: Problem, fit: Fit) -> Run:
+        """Continue from `fit` until its history has `epochs` lines."""
+        n_rows = sum(problem.blocks.class_sizes(problem.part))
+        for epoch in range(len(fit.history) + 1, self.epochs + 1):
+            rate = fit.history[-1].lr if fit.history else self.rate
+            weights, loss = fit.weights, 0.0
+            for blocks, part in self._batches(problem, epoch, n_rows):
+                answer = yield Probe(blocks, part, weights, problem.class_weights, PROBABILITY_FLOOR)
+                loss += answer.loss * sum(blocks.class_sizes(part)) / max(n_rows, 1)
+                weights = descend(weights, answer.gradient, rate, problem.penalty)
+            fit = fit.after(weights, loss + penalty_of(weights, problem.penalty), rate * self.decay)
+            problem.on_epoch(fit)
+        return fit
+
+    def _batches(self, problem: Problem, epoch: int, n_rows: int) -> Iterator[tuple[Blocks, int]]:
+        if self.batch_size is None or self.batch_size >= n_rows:
+            yield problem.blocks, problem.part
+            return
+        shuffled = with_batches(problem.rows, [epoch], self.batch_size, self.seed)
+        rows = shuffled.withColumn("part", F.col("batch_no"))
+        with Blocks(rows, problem.blocks.n_classes) as blocks:
+            for part in blocks.parts:
+                yield blocks, part
+
+
+@dataclass(frozen=True)
+class Lbfgs:
+    """L-BFGS (Nocedal, 1980), run until the loss is within about `tolerance` of its minimum.
+
+    Each feature is rescaled by the loss's curvature along it, penalty included. That puts rare
+    and frequent words on one footing, and text models converge in some 15 passes.
+    """
+
+    tolerance: float = 1e-7
+    memory: int = 7
+    max_passes: int = 1000
+
+    def run(self, problem: Problem, fit: Fit) -> Run:
+        scale = yield from self._scale(problem, fit.weights)
+        loss, gradient = yield from self._evaluate(problem, fit.weights, scale)
+        steps, changes = deque(maxlen=self.memory), deque(maxlen=self.memory)
+        direction, slope, gap = self._direction(gradient, steps, changes)
+        length = 1.0
+        for _ in range(self.max_passes):
+            if gap <= self.tolerance:
+                return fit
+            step = direction.map(lambda x: x * length, lambda x: x * length)
+            trial = fit.weights.plus((1.0, step.times(scale)))
+            trial_loss, trial_gradient = yield from self._evaluate(problem, trial, scale)
+            if trial_loss <= loss + _SUFFICIENT_DECREASE * length * slope:
+                steps.append(step)
+                changes.append(trial_gradient.plus((-1.0, gradient)))
+                fit, loss, gradient = fit.after(trial, trial_loss), trial_loss, trial_gradient
+                problem.on_epoch(fit)
+                direction, slope, gap = self._direction(gradient, steps, changes)
+                length = 1.0
+            else:
+                length /= 3
+        raise TrainingError(f"L-BFGS did not converge in {self.max_passes} passes.")
+
+    @staticmethod
+    def _scale(problem: Problem, weights: Weights) -> Generator[Probe, Answer, Weights]:
+        """One over the root of each weight's curvature where all classes are equally likely."""
+        probe = Probe(problem.blocks, problem.part, weights, problem.class_weights, squares=True)
+        _, squares = yield probe
+        n_classes = problem.blocks.n_classes
+        return squares.map(
+            lambda square: (square / n_classes + problem.penalty + _MIN_CURVATURE) ** -0.5,
+            lambda square: (square / n_classes + _MIN_CURVATURE) ** -0.5,
+        )
+
+    @staticmethod
+    def _evaluate(
+        problem: Problem, weights: Weights, scale: Weights
+    ) -> Generator[Probe, Answer, Answer]:
+        """The penalised loss, and its gradient in the rescaled weights."""
+        loss, gradient = yield Probe(problem.blocks, problem.part, weights, problem.class_weights)
+        gradient = gradient.plus((problem.penalty, penalised_part(weights)))
+        return Answer(loss + penalty_of(weights, problem.penalty), gradient.times(scale))
+
+    @staticmethod
+    def _direction(
+        gradient: Weights, steps: deque[Weights], changes: deque[Weights]
+    ) -> tuple[Weights, float, float]:
+        """The search direction, the loss's slope along it and the estimated gap to the minimum.
+
+        The direction is a mix of the gradient and the remembered vectors, so the two-loop
+        recursion needs only their dot products (Chen et al., "Large-scale L-BFGS using
+        MapReduce", 2014). For weights held as tables, that is two jobs in place of dozens.
+        """
+        basis = [gradient, *steps, *changes]
+        gram = gradient.gram(*basis[1:])
+        pairs = [(s, s + len(steps)) for s in range(1, len(steps) + 1)]
+        pairs = [(s, y) for s, y in pairs if gram[s, y] > 0]
+        mix = np.zeros(len(basis))
+        mix[0] = -1.0
+        shares = {}
+        for s, y in reversed(pairs):
+            shares[s] = gram[s] @ mix / gram[s, y]
+            mix[y] -= shares[s]
+        if pairs:
+            s, y = pairs[-1]
+            mix *= gram[s, y] / gram[y, y]
+        for s, y in pairs:
+            mix[s] += shares[s] - gram[y] @ mix / gram[s, y]
+        slope = float(gram[0] @ mix)
+        direction = gradient.plus((mix[0] - 1.0, gradient), *zip(mix[1:], basis[1:], strict=True))
+        return direction, slope, max(-slope, gram[0, 0]) / 2
