@@ -4,5 +4,41 @@ import sys
 
 from pyspark import cloudpickle
 
+from moodmill.errors import MoodmillError, NoReleaseError, TrainingError
+from moodmill.jobs.ingest import Corpus
+from moodmill.jobs.score import score_table, verdicts
+from moodmill.jobs.train import TrainingOptions, train, train_from_files
+from moodmill.operators.cleaning import Cleaner
+from moodmill.operators.features import NGRAM, TFIDF, FeatureSpec, Featurizer
+from moodmill.session import build_session
+from moodmill.sources.releases import Release, ReleaseStore
+from moodmill.sources.tables import Tables
+from moodmill.training.fitting import Recipe
+from moodmill.training.solvers import Descent, Lbfgs
+
+__all__ = [
+    "NGRAM",
+    "TFIDF",
+    "Cleaner",
+    "Corpus",
+    "Descent",
+    "FeatureSpec",
+    "Featurizer",
+    "Lbfgs",
+    "MoodmillError",
+    "NoReleaseError",
+    "Recipe",
+    "Release",
+    "ReleaseStore",
+    "Tables",
+    "TrainingError",
+    "TrainingOptions",
+    "build_session",
+    "score_table",
+    "train",
+    "train_from_files",
+    "verdicts",
+]
+
 # The few functions that run inside tasks travel with them, so executors need not install this.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

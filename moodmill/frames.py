@@ -52,11 +52,14 @@ def stack(frames: Mapping[str | int, DataFrame], name: str) -> DataFrame:
 
 
 def on_grid(summary: DataFrame, **axes: Iterable) -> DataFrame:
-    """Give an aggregate one row per combination of the axes' values, with nulls in the gaps."""
+    """Give an aggregate one row per combination of the axes' values, with nulls in the gaps.
+
+    The aggregate is keyed by those combinations, so it is never larger than the grid.
+    """
     types = dict(summary.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in axes)
-    grid = small_table(summary.sparkSession, product(*axes.values()), schema)
-    return grid.join(summary, list(axes), "left")
+    grid = small_table(summary.sparkSession, product(*axes.values()), schema).coalesce(1)
+    return grid.join(F.broadcast(summary), list(axes), "left")
 
 
 def other_columns(rows: DataFrame, *names: str) -> list[str]:
@@ -90,6 +93,8 @@ def concurrently[K, V, R](
     spark: SparkSession, work: Callable[[V], R], items: Mapping[K, V]
 ) -> dict[K, R]:
     """Run independent chains of Spark jobs side by side, so that one fills another's gaps."""
+    if len(items) < 2:
+        return {key: work(item) for key, item in items.items()}
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         futures = {
             key: pool.submit(inheritable_thread_target(spark)(work), item)

@@ -1,7 +1,13 @@
-"""N-grams of an array of terms. A gram of order n is n adjacent terms joined by '_'."""
+"""N-grams of an array of terms. A gram of order n is n adjacent terms joined by '_'.
 
-from collections.abc import Sequence
+Orders are always a list, not a range: (1, 3) means single terms and triples, and no pairs.
+"""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,12 +27,43 @@ def grams_of_order(terms: Column, order: int) -> Column:
     )
 
 
-def grams(terms: Column, orders: Sequence[int]) -> Column:
-    """The grams of all the listed orders in one array. (1, 3) is a list, so it has no pairs."""
-    arrays = [grams_of_order(terms, order) for order in orders]
-    return F.concat(*arrays) if len(arrays) > 1 else arrays[0]
-
-
 def gram_order(gram: Column | str) -> Column:
     """The number of terms in a gram."""
     return F.length(gram) - F.length(F.replace(gram, F.lit(SEPARATOR))) + 1
+
+
+def gram_bag(terms: Column | str, orders: Sequence[int]) -> Column:
+    """A struct of ``n_terms`` and, per order, a list ``order_<n>`` of the distinct grams.
+
+    Each list holds (term, n) in order of first occurrence. Spark cannot count within an array
+    short of sorting it or shuffling its elements, so this runs in Arrow. Applied directly to the
+    stemmer's result, it shares that Python call.
+    """
+    lists = [f"order_{order}" for order in orders]
+    fields = ", ".join(f"{name}: array<struct<term: string, n: int>>" for name in lists)
+
+    @F.arrow_udf(f"struct<n_terms: int, {fields}>")
+    def count_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for docs in batches:
+            counted = [_count(docs, order) for order in orders]
+            n_terms = docs.value_lengths().fill_null(0)
+            yield pa.StructArray.from_arrays([n_terms, *counted], ["n_terms", *lists])
+
+    return count_grams(terms)
+
+
+def _count(docs: pa.ListArray, order: int) -> pa.ListArray:
+    terms, doc_of = docs.flatten(), docs.value_parent_indices().to_numpy()
+    doc_of_last = doc_of[order - 1 :]
+    starts = np.flatnonzero(doc_of[: len(doc_of_last)] == doc_of_last)
+    parts = (terms.take(starts + offset) for offset in range(order))
+    grams = pc.binary_join_element_wise(*parts, pa.scalar(SEPARATOR, terms.type))
+
+    doc_and_gram = doc_of[starts] * len(grams) + grams.dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(doc_and_gram, return_index=True, return_counts=True)
+    n = np.zeros(len(grams), np.int32)
+    n[firsts] = counts
+    kept = np.flatnonzero(n)
+    offsets = np.searchsorted(doc_of[starts[kept]], np.arange(len(docs) + 1)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([grams.take(kept), n[kept]], ["term", "n"])
+    return pa.ListArray.from_arrays(offsets, entries)

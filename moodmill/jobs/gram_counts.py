@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.frames import cached, fetch_settings
+from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import NGRAM, FeatureSpec
-from moodmill.operators.vocabulary import occurrences
+from moodmill.operators.vocabulary import gram_statistics
 from moodmill.sources.ledger import Ledger, MergedTable
 
 _SCHEMA = "term string, cf bigint, batch_no bigint, week date"
@@ -34,25 +35,28 @@ def _add_up(rows: DataFrame, min_freq: int) -> DataFrame:
 class GramCounts:
     """The counts of all grams seen so far, in a folder. Rare ones stay, as they may yet qualify."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = NGRAM):
+    def __init__(
+        self, spark: SparkSession, folder: str, cleaner: Cleaner, spec: FeatureSpec = NGRAM
+    ):
+        self.cleaner = cleaner
         self.spec = spec
         fold = partial(_add_up, min_freq=spec.min_freq)
         self._table = MergedTable(Ledger(spark, folder), _SCHEMA, fold)
 
-    def add_weeks(self, docs: DataFrame) -> None:
-        """Merge cleaned documents as one batch per ``week``, oldest first and a null week last.
+    def add_weeks(self, texts: DataFrame) -> None:
+        """Merge (doc_id, text, week) as one batch per week, oldest first and a null week last.
 
         A week is added once and as a whole: those already in the table are skipped.
         """
         merged = {entry.note["week"] for entry in self._table.ledger.entries()}
-        weeks = [row["week"] for row in fetch_settings(docs.select("week").distinct(), "weeks")]
-        weeks = sorted((w for w in weeks if str(w) not in merged), key=lambda w: w or date.max)
-        is_new = F.coalesce(F.col("week").isin([week for week in weeks if week]), F.lit(None in weeks))
-        counts = (
-            occurrences(docs.where(is_new).select("week", "terms"), self.spec.orders)
-            .groupBy("week", "term")
-            .agg(F.count("*").alias("cf"))
-        )
+        found = [row["week"] for row in fetch_settings(texts.select("week").distinct(), "weeks")]
+        weeks = [week for week in found if str(week) not in merged]
+        weeks.sort(key=lambda week: week or date.max)
+        is_new = F.col("week").isin([week for week in weeks if week])
+        if None in weeks:
+            is_new |= F.col("week").isNull()
+        docs = self.cleaner.count(texts.where(is_new), self.spec.orders)
+        counts = gram_statistics(docs, self.spec.orders, "week").select("week", "term", "cf")
         # Sorted by week, the cache lets each batch skip the other weeks' rows.
         with cached(counts.sortWithinPartitions("week")) as counts:
             for batch_no, week in enumerate(weeks, start=self._table.ledger.next_number()):

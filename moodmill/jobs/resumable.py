@@ -37,8 +37,9 @@ class ResumableTraining:
             raise ValueError("Only gradient descent can be resumed epoch by epoch.")
         if self._epochs.get(_SETUP) is not None:
             return
-        docs = checkpoint(cleaner.clean(texts.select("doc_id", "text", "label")))
-        featurizer = Featurizer.fit(docs, MODEL_SPECS[model], numbered=True)
+        spec = MODEL_SPECS[model]
+        docs = checkpoint(cleaner.count(texts.select("doc_id", "text", "label"), spec.orders))
+        featurizer = Featurizer.fit(docs, spec, numbered=True)
         settings = {
             "model": model,
             "cleaning": cleaner.settings(),

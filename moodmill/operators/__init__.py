@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame operators.
 
-They share a few column names: ``doc_id`` is a unique bigint whose order is the corpus order,
-``text`` the raw text, ``terms`` its cleaned words and ``label`` its class. Operators that work
-per document carry any further columns through to their result.
+They share a few names. ``doc_id`` is a unique bigint whose order is the corpus order, and
+``label`` a class. A frame of *texts* has the raw ``text``; a frame of *docs* has in its place the
+``bag`` of counted grams that `Cleaner.count` gives. Operators that work per document carry any
+further columns through to their result.
 """

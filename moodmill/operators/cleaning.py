@@ -1,6 +1,6 @@
 """Cleaning: the one route from raw text to the terms that all features are built from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import spread
+from moodmill.functions.grams import gram_bag
 from moodmill.functions.text import drop_words, is_one_of, stem_word, stemmed_terms, tokens
 
 # Words that flip or scale a sentiment. They are kept even when the stop list names them.
@@ -53,6 +54,11 @@ class Cleaner:
         """Replace the column ``text`` by ``terms``."""
         return spread(texts, "doc_id").withColumn("terms", self.terms("text")).drop("text")
 
+    def count(self, texts: DataFrame, orders: Sequence[int]) -> DataFrame:
+        """Replace the column ``text`` by ``bag``: its counted grams of the given orders."""
+        bag = gram_bag(self.terms("text"), orders)
+        return spread(texts, "doc_id").withColumn("bag", bag).drop("text")
+
 
 def token_rows(texts: DataFrame) -> DataFrame:
     """One row (doc_id, pos, token) per word, before stop words and stemming."""

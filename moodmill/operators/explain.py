@@ -24,7 +24,7 @@ def contributions(docs: DataFrame, model: TextModel) -> DataFrame:
     bias, so the scores rank the words but do not add up to the logits.
     """
     scores = ", ".join(f"weights[{label}] * raw_val" for label in range(len(model.bias)))
-    carried = other_columns(docs, "terms")
+    carried = other_columns(docs, "bag")
     return model.transform(docs).select(*carried, "term", F.expr(f"array({scores}) AS scores"))
 
 

@@ -1,6 +1,7 @@
-"""Feature matrices of cleaned documents: TF-IDF values, gram counts or presence flags."""
+"""Feature matrices of documents: TF-IDF values, gram counts or presence flags."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
-from moodmill.operators.joins import lookup, measure
-from moodmill.operators.vocabulary import bags, fit_vocabulary, number_vocabulary
+from moodmill.operators.joins import Extent, lookup, measure
+from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries, fit_vocabulary
 from moodmill.workspace import checkpoint
 
 # A gram's value before length normalisation, from its count n, the document's n_terms and its idf.
@@ -41,14 +42,20 @@ class FeatureSpec:
         return asdict(self)
 
     def raw_value(self, idf: str = "idf") -> str:
-        """SQL for the value of a row of `bags`; null where the column `idf` is, for unknown grams."""
+        """SQL for a gram's value. It is null for unknown grams, whose column `idf` is null."""
         return f"if({idf} IS NULL, NULL, {_RAW_VALUES[self.weighting].format(idf=idf)})"
 
 
+def orders_of(specs: Iterable[FeatureSpec]) -> tuple[int, ...]:
+    """The gram orders that documents must be counted with to serve all the given features."""
+    return tuple(sorted({order for spec in specs for order in spec.orders}))
+
+
 TFIDF = FeatureSpec(orders=(1,), min_freq=3, weighting="tfidf")
 NGRAM = FeatureSpec(orders=(1, 2), min_freq=5, weighting="count")
 # The two models that every release holds.
 MODEL_SPECS = {"tfidf": TFIDF, "ngram": NGRAM}
+MODEL_ORDERS = orders_of(MODEL_SPECS.values())
 
 
 class MatrixShape(NamedTuple):
@@ -64,19 +71,17 @@ class Featurizer:
 
     spec: FeatureSpec
     vocabulary: DataFrame
+    known_extent: Extent | None = field(default=None, kw_only=True)
 
     @classmethod
     def fit(cls, docs: DataFrame, spec: FeatureSpec, *, numbered: bool = False) -> Self:
-        """Fit vocabulary and idf on cleaned documents.
+        """Fit vocabulary and idf on documents.
 
         ``idx`` is just a unique key per term, which is all that training needs. With `numbered`
-        it runs from 0 in order of first occurrence, at the price of a second pass.
+        it runs from 0 in order of first occurrence, at the price of sorting the vocabulary.
         """
-        terms = fit_vocabulary(docs, spec.orders, spec.min_freq)
-        if not numbered:
-            return cls.with_fresh_keys(spec, terms)
-        numbers = number_vocabulary(docs, spec.orders, spec.min_freq).select("term", "idx")
-        return cls(spec, checkpoint(terms.join(numbers, "term")))
+        terms = fit_vocabulary(docs, spec.orders, spec.min_freq, numbered=numbered)
+        return cls(spec, checkpoint(terms)) if numbered else cls.with_fresh_keys(spec, terms)
 
     @classmethod
     def with_fresh_keys(cls, spec: FeatureSpec, terms: DataFrame) -> Self:
@@ -84,12 +89,13 @@ class Featurizer:
         return cls(spec, checkpoint(terms.withColumn("idx", F.monotonically_increasing_id())))
 
     @cached_property
-    def _extent(self) -> tuple[int, int]:
-        return measure(self.vocabulary)
+    def extent(self) -> Extent:
+        """The size of the vocabulary, which decides whether it is broadcast."""
+        return self.known_extent or measure(self.vocabulary)
 
     @property
     def n_features(self) -> int:
-        return self._extent[0]
+        return self.extent.n_rows
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """One row per document and known gram, with the columns of both, ``n`` and two values.
@@ -103,10 +109,11 @@ class Featurizer:
         return self._raw_values(docs, "inner").withColumn("val", unit)
 
     def vectors(self, docs: DataFrame, *, normalize: bool = True) -> DataFrame:
-        """One row per document, with ``terms`` replaced by ``cells``: (idx, val) in any order."""
+        """One row per document, with ``bag`` replaced by ``cells``: (idx, val) in any order."""
         gathered = (
             self._raw_values(docs, "left")
-            .groupBy(*other_columns(docs, "terms"))
+            .where(f"idx IS NOT NULL OR {FIRST_ENTRY}")
+            .groupBy(*other_columns(docs, "bag"))
             .agg(
                 F.expr("collect_list(if(idx IS NULL, NULL, struct(idx, raw_val AS val))) AS cells"),
                 F.expr("sqrt(sum(raw_val * raw_val)) AS _length"),
@@ -126,6 +133,6 @@ class Featurizer:
         return MatrixShape(n_docs, n_features, n_nonzero, density)
 
     def _raw_values(self, docs: DataFrame, how: str) -> DataFrame:
-        counted = bags(docs, self.spec.orders)
-        known = lookup(counted, self.vocabulary, ["term"], how, table_bytes=self._extent[1])
+        entries = bag_entries(docs, self.spec.orders)
+        known = lookup(entries, self.vocabulary, ["term"], how, table_bytes=self.extent.n_bytes)
         return known.withColumn("raw_val", F.expr(self.spec.raw_value()))

@@ -1,6 +1,7 @@
 """The join of many rows to a keyed table, safe for any table size and any key skew."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,19 @@ from moodmill.workspace import checkpoint
 _HOT_KEYS = 100_000
 # The share of rows from which key frequencies are estimated. It steers the salting only.
 _PROBED_SHARE = 0.01
-_HASH_ENTRY_BYTES = 48
+# What Spark spends on a hash table entry, a string and an array, besides their content.
+_ENTRY_BYTES, _STRING_BYTES, _ARRAY_BYTES = 48, 16, 24
+
+
+class Extent(NamedTuple):
+    """The size of a table, with its bytes counted as a broadcast hash table would hold it."""
+
+    n_rows: int
+    n_bytes: int
+
+    def with_array(self, length: int) -> "Extent":
+        """The size after adding a column of arrays of `length` numbers."""
+        return Extent(self.n_rows, self.n_bytes + self.n_rows * (_ARRAY_BYTES + 8 * length))
 
 
 def lookup(
@@ -32,24 +45,23 @@ def lookup(
     tasks by their `salt_by` column.
     """
     if table_bytes is None:
-        table_bytes = measure(table)[1]
+        table_bytes = measure(table).n_bytes
     if table_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, list(on), how, salt_by)
 
 
-def measure(table: DataFrame) -> tuple[int, int]:
-    """The rows of a table of numbers, strings and number arrays, and its bytes as a hash table."""
-    row_bytes = " + ".join([str(_HASH_ENTRY_BYTES), *map(_field_bytes, table.schema)])
-    n_rows, n_bytes = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    return n_rows, n_bytes
+def measure(table: DataFrame) -> Extent:
+    """The size of a table of numbers, strings and arrays of numbers."""
+    row_bytes = " + ".join([str(_ENTRY_BYTES), *map(_field_bytes, table.schema)])
+    return Extent(*table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
 
 
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, StringType):
-        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
+        return f"{_STRING_BYTES} + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, ArrayType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+        return f"{_ARRAY_BYTES} + 8 * coalesce(array_size(`{field.name}`), 0)"
     return "8"
 
 

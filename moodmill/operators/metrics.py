@@ -17,6 +17,7 @@ from moodmill.operators.ranking import top_k
 
 # Added to a probability before its logarithm is taken, which caps a single row's loss.
 PROBABILITY_FLOOR = 1e-15
+ACCURACY_SCHEMA = "n_rows bigint, n_correct bigint, accuracy double, majority_share double"
 
 
 def class_sizes(rows: DataFrame, n_classes: int = N_CLASSES) -> list[int]:

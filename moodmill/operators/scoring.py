@@ -1,18 +1,20 @@
 """Applying softmax models: a join of grams to weights, then one sum per document and class."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import other_columns, union_all
-from moodmill.operators.features import FeatureSpec, Featurizer
-from moodmill.operators.joins import lookup, measure
-from moodmill.operators.vocabulary import bags
+from moodmill.frames import concurrently, other_columns, union_all
+from moodmill.operators.features import Featurizer, orders_of
+from moodmill.operators.joins import lookup
+from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries
+from moodmill.session import BROADCAST_BYTES
 
 # How many words explain a text.
 TOP_WORDS = 15
+VERDICT = ("proba", "pred", "confidence")
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,9 +31,9 @@ def score(
     explain: str | None = None,
     top_words: int = TOP_WORDS,
 ) -> DataFrame:
-    """Score cleaned documents with any number of models in a single pass.
+    """Score documents with any number of models in a single pass.
 
-    ``terms`` is replaced by ``n_terms`` and one struct per model, named as in `models`, of:
+    ``bag`` is replaced by ``n_terms`` and one struct per model, named as in `models`, of:
 
     - ``n_known`` and ``n_matched``: the distinct known grams, and their occurrences;
     - ``logits`` and ``proba``: one number per class;
@@ -40,40 +42,37 @@ def score(
     A document without known grams is scored by the biases alone. `explain` names a model whose
     weightiest terms are added as ``words``, an array of (term, strength, scores).
     """
-    carried = [*other_columns(docs, "terms"), "n_terms"]
-    totals = [total for slot, model in enumerate(models.values()) for total in _totals(slot, model)]
+    carried = [*other_columns(docs, "bag"), "n_terms"]
+    slots = list(enumerate(models.values()))
+    totals = [total for slot, model in slots for total in _totals(slot, model)]
     if explain is not None:
         totals.append(_weightiest_words(list(models).index(explain), models[explain], top_words))
     summed = _matches(docs, list(models.values())).groupBy(*carried).agg(*map(F.expr, totals))
 
-    logits = [
-        [
-            f"{bias!r}D + coalesce(try_divide(_dot_{slot}_{label}, _length_{slot}), 0D)"
-            for label, bias in enumerate(model.bias)
-        ]
-        for slot, model in enumerate(models.values())
-    ]
-    results = [
-        F.expr(
-            f"""struct(_known_{slot} AS n_known, _matched_{slot} AS n_matched,
-                       {", ".join(_verdict(slot))})"""
-        ).alias(name)
-        for slot, name in enumerate(models)
-    ]
-    words = [] if explain is None else ["words"]
-    return _with_softmax(summed, logits).select(*carried, *results, *words)
+    results = []
+    for slot, name in enumerate(models):
+        fields = [f"_known_{slot} AS n_known", f"_matched_{slot} AS n_matched", *_verdict(slot)]
+        results.append(F.expr(f"struct({', '.join(fields)})").alias(name))
+    scored = _with_softmax(summed, [_logits(slot, model) for slot, model in slots])
+    return scored.select(*carried, *results, *([] if explain is None else ["words"]))
 
 
-def by_model(scored: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Turn the structs of `score` into one row per document and ``model``."""
-    names = list(names)
-    tagged = [F.struct(F.lit(name).alias("model"), f"`{name}`.*") for name in names]
-    return scored.select(*other_columns(scored, *names), F.inline(F.array(*tagged)))
+def one_row_per_model(
+    scored: DataFrame, keys: Mapping[str, Sequence[Column]], fields: Sequence[str]
+) -> DataFrame:
+    """Unpivot the structs of `score`. `keys` gives each one's name and the columns that mark it."""
+    rows = [
+        F.struct(*marks, *(f"`{name}`.{field}" for field in fields)) for name, marks in keys.items()
+    ]
+    return scored.select(*other_columns(scored, *keys), F.inline(F.array(*rows)))
 
 
-def predictions(docs: DataFrame, models: Mapping[str, TextModel]) -> DataFrame:
-    """The result of `score`, with one row per document and ``model``."""
-    return by_model(score(docs, models), models)
+def predictions(
+    docs: DataFrame, models: Mapping[str, TextModel], fields: Sequence[str] = VERDICT
+) -> DataFrame:
+    """The chosen `fields` of `score`, with one row per document and ``model``."""
+    keys = {name: [F.lit(name).alias("model")] for name in models}
+    return one_row_per_model(score(docs, models), keys, fields)
 
 
 def score_vectors(rows: DataFrame, weights: DataFrame, bias: Sequence[float]) -> DataFrame:
@@ -84,7 +83,7 @@ def score_vectors(rows: DataFrame, weights: DataFrame, bias: Sequence[float]) ->
     carried = other_columns(rows, "cells")
     cells = lookup(rows.select(*carried, F.inline_outer("cells")), weights, ["idx"], "left")
     dots = [F.expr(f"sum(val * weights[{label}]) AS _dot_{label}") for label in range(len(bias))]
-    logits = [f"{value!r}D + coalesce(_dot_{label}, 0D)" for label, value in enumerate(bias)]
+    logits = [f"{value}D + coalesce(_dot_{label}, 0D)" for label, value in enumerate(bias)]
     scored = _with_softmax(cells.groupBy(*carried).agg(*dots), [logits])
     return scored.select(*carried, *map(F.expr, _verdict(0)))
 
@@ -95,29 +94,34 @@ def class_and_confidence(model: str) -> list[Column]:
 
 
 def _matches(docs: DataFrame, models: Sequence[TextModel]) -> DataFrame:
-    """The documents' grams, each with its value and weights under every model that knows it.
+    """The known grams with their value and weights under each model; at least a row per document.
 
-    The vocabularies are merged first, so a gram is looked up once however many models there are.
+    Vocabularies too large to broadcast are merged first, so that the grams are shuffled once.
     """
-    stacked = union_all(
+    spark = docs.sparkSession
+    tables = [
         model.vocabulary.selectExpr(
             "term",
             f"idf AS _idf_{slot}",
             *(f"weights[{label}] AS _w_{slot}_{label}" for label in range(len(model.bias))),
         )
         for slot, model in enumerate(models)
-    )
-    merged = stacked
-    if len(models) > 1:
-        numbers = other_columns(stacked, "term")
-        merged = stacked.groupBy("term").agg(*(F.expr(f"max({n}) AS {n}") for n in numbers))
-    orders = sorted({order for model in models for order in model.spec.orders})
-    matched = lookup(bags(docs, orders), merged, ["term"], "left", table_bytes=measure(stacked)[1])
+    ]
+    n_bytes = sum(concurrently(spark, lambda m: m.extent.n_bytes, dict(enumerate(models))).values())
+    if len(tables) > 1 and n_bytes > BROADCAST_BYTES.of(spark):
+        stacked = union_all(tables)
+        numbers = [F.max(name).alias(name) for name in other_columns(stacked, "term")]
+        tables = [stacked.groupBy("term").agg(*numbers)]
+
+    entries = bag_entries(docs, orders_of(model.spec for model in models))
+    for table in tables:
+        entries = lookup(entries, table, ["term"], "left", table_bytes=n_bytes)
     values = [
         f"{model.spec.raw_value(f'_idf_{slot}')} AS _value_{slot}"
         for slot, model in enumerate(models)
     ]
-    return matched.selectExpr("*", *values)
+    known = (f"_idf_{slot} IS NOT NULL" for slot in range(len(models)))
+    return entries.where(" OR ".join([*known, FIRST_ENTRY])).selectExpr("*", *values)
 
 
 def _totals(slot: int, model: TextModel) -> list[str]:
@@ -134,6 +138,13 @@ def _totals(slot: int, model: TextModel) -> list[str]:
     ]
 
 
+def _logits(slot: int, model: TextModel) -> list[str]:
+    return [
+        f"{bias}D + coalesce(try_divide(_dot_{slot}_{label}, _length_{slot}), 0D)"
+        for label, bias in enumerate(model.bias)
+    ]
+
+
 def _weightiest_words(slot: int, model: TextModel, count: int) -> str:
     """An aggregate over one document's grams, so its list is never longer than that document."""
     scores = [f"_w_{slot}_{label} * _value_{slot}" for label in range(len(model.bias))]

@@ -1,5 +1,6 @@
 """One-pass estimates whose shuffle has a fixed size per task, however many grams there are."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -9,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.grams import grams_of_order
-from moodmill.operators.vocabulary import gram_rows
+from moodmill.functions.grams import gram_order
+from moodmill.operators.vocabulary import bag_entries
 from moodmill.workspace import checkpoint
 
 # 2 ** 14 registers give a HyperLogLog estimate a standard error below 1%.
@@ -24,9 +25,10 @@ def distinct_grams(docs: DataFrame, orders: Sequence[int], by: str, overall: str
     The sketches of all groups are also merged into one more group, called `overall`.
     """
     sketches = (
-        gram_rows(docs.select(by, "terms"), orders)
-        .groupBy(by, "gram_order")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("term", _REGISTER_BITS).alias("sketch"))
+        bag_entries(docs, orders)
+        .where("n IS NOT NULL")
+        .groupBy(by, gram_order("term").alias("gram_order"))
+        .agg(F.sum("n").alias("n"), F.hll_sketch_agg("term", _REGISTER_BITS).alias("sketch"))
     )
     return (
         sketches.withColumn(by, F.explode(F.array(by, F.lit(overall))))
@@ -47,8 +49,8 @@ def frequent_grams(docs: DataFrame, orders: Sequence[int], one_in: int) -> DataF
     Each task keeps a Misra-Gries summary per order. Their errors add up to no more than that of
     a single summary (Agarwal et al., "Mergeable Summaries", 2012), so they are simply summed.
     """
-    arrays = [grams_of_order(F.col("terms"), order).alias(str(order)) for order in orders]
-    summaries = docs.select(*arrays).mapInArrow(
+    lists = [F.col(f"bag.order_{order}").alias(str(order)) for order in orders]
+    summaries = docs.select(*lists).mapInArrow(
         partial(_summarize, capacity=4 * one_in), "term string, n bigint, gram_order int"
     )
     counts = checkpoint(summaries.groupBy("gram_order", "term").agg(F.sum("n").alias("n")))
@@ -61,14 +63,13 @@ def frequent_grams(docs: DataFrame, orders: Sequence[int], one_in: int) -> DataF
 
 
 def _summarize(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """A summary per column of gram arrays, plus the column's exact total under a null term."""
-    summaries, totals = {}, {}
+    """A summary per column of (term, n) lists, plus the column's exact total under a null term."""
+    summaries, totals = defaultdict(_SUMMARY.empty_table), Counter()
     for batch in batches:
         for order in batch.column_names:
-            grams = batch[order].flatten()
-            counts = pa.table(grams.value_counts().flatten(), schema=_SUMMARY)
-            summaries[order] = _merge(summaries.get(order, _SUMMARY.empty_table()), counts, capacity)
-            totals[order] = totals.get(order, 0) + len(grams)
+            counts = pa.table(batch[order].flatten().flatten(), schema=_SUMMARY)
+            summaries[order] = _merge(summaries[order], counts, capacity)
+            totals[order] += pc.sum(counts["n"], min_count=0).as_py()
     for order, summary in summaries.items():
         rows = pa.concat_tables([summary, pa.table([[None], [totals[order]]], schema=_SUMMARY)])
         orders = pa.repeat(pa.scalar(int(order), pa.int32()), len(rows))

@@ -1,4 +1,7 @@
-"""Counting grams, within documents and over a corpus."""
+"""Counting grams over a corpus, and building vocabularies from the counts.
+
+Counts are added up within each task before they are shuffled, so frequent words cause no skew.
+"""
 
 from collections.abc import Sequence
 
@@ -6,88 +9,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import on_grid, other_columns
-from moodmill.functions.grams import gram_order, grams, grams_of_order
+from moodmill.functions.grams import gram_order, grams_of_order
 from moodmill.operators.ranking import number_rows
 
+# SQL that holds for exactly one of each document's `bag_entries`.
+FIRST_ENTRY = "coalesce(entry, 0) = 0"
+
 
-def gram_rows(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """One row per gram occurrence: the document's columns, ``gram_order``, ``pos`` and ``term``."""
-    carried = other_columns(docs, "terms")
+def gram_occurrences(cleaned: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """Replace ``terms`` by one row per gram occurrence: ``gram_order``, ``pos`` and ``term``."""
+    carried, terms = other_columns(cleaned, "terms"), F.col("terms")
     per_order = [
-        F.struct(F.lit(order).alias("gram_order"), grams_of_order(F.col("terms"), order).alias("_all"))
+        F.struct(F.lit(order).alias("gram_order"), grams_of_order(terms, order).alias("_grams"))
         for order in orders
     ]
-    return docs.select(*carried, F.inline(F.array(*per_order))).select(
-        *carried, "gram_order", F.posexplode("_all").alias("pos", "term")
+    return cleaned.select(*carried, F.inline(F.array(*per_order))).select(
+        *carried, "gram_order", F.posexplode("_grams").alias("pos", "term")
     )
 
 
-def bags(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """One row per document and distinct gram, with ``n_terms``, ``term`` and its count ``n``.
+def bag_entries(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """Replace ``bag`` by ``n_terms`` and one row per distinct gram: ``entry``, ``term`` and ``n``.
 
-    A document without grams keeps one row, with a null term. Counting needs no shuffle: the
-    grams are sorted within their row, and a count is the length of a run of equal ones.
+    Entries are numbered from 0. A document without grams keeps one row, with nulls.
     """
-    carried = [*other_columns(docs, "terms"), "n_terms"]
-    run_ends = "filter(sequence(0, size(_all)), i -> i > 0 AND NOT get(_all, i) <=> _all[i - 1])"
-    return (
-        docs.withColumn("n_terms", F.size("terms"))
-        .select(*carried, F.sort_array(grams(F.col("terms"), orders)).alias("_all"))
-        .withColumn("_ends", F.expr(run_ends))
-        .selectExpr("*", "posexplode_outer(_ends) AS (_run, _end)")
-        .select(
-            *carried,
-            F.expr("_all[_end - 1] AS term"),
-            F.expr("_end - coalesce(get(_ends, _run - 1), 0) AS n"),
-        )
-    )
-
-
-def occurrences(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """One row per gram occurrence: the document's columns and ``term``."""
-    # A plain explode makes Spark test the array for emptiness first, cleaning each text twice.
-    term = F.explode_outer(grams(F.col("terms"), orders)).alias("term")
-    return docs.select(*other_columns(docs, "terms"), term).where("term IS NOT NULL")
-
+    carried = other_columns(docs, "bag")
+    lists = [f"bag.order_{order}" for order in orders]
+    entries = F.posexplode_outer(F.concat(*lists) if len(lists) > 1 else lists[0])
+    exploded = docs.select(*carried, "bag.n_terms", entries.alias("entry", "_gram"))
+    return exploded.select(*carried, "n_terms", "entry", "_gram.*")
 
-def gram_counts(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """Every gram with its total number of occurrences, as (term, cf)."""
-    return occurrences(docs, orders).groupBy("term").agg(F.count("*").alias("cf"))
 
+def gram_statistics(docs: DataFrame, orders: Sequence[int], *by: str) -> DataFrame:
+    """Per gram: its occurrences ``cf``, the documents ``df`` that hold it, and where it is first.
 
-def gram_statistics(docs: DataFrame, orders: Sequence[int]) -> DataFrame:
-    """Every gram with its total occurrences and the documents that hold it, as (term, cf, df)."""
-    present = bags(docs.select("terms"), orders).where("n IS NOT NULL")
-    return present.groupBy("term").agg(F.sum("n").alias("cf"), F.count("*").alias("df"))
+    Spark computes only those of the columns that are used.
+    """
+    return (
+        bag_entries(docs, orders)
+        .where("n IS NOT NULL")
+        .groupBy(*by, "term")
+        .agg(
+            F.expr("sum(n) AS cf"),
+            F.expr("count(*) AS df"),
+            F.expr("min(doc_id) AS first_doc"),
+            F.expr("min_by(entry, doc_id) AS first_entry"),
+        )
+    )
 
 
-def with_idf(statistics: DataFrame, n_docs: Column | int) -> DataFrame:
-    """Add ``idf`` = ln(N / (df + 1)). It is not clamped: a term in every document gets less than 0."""
+def with_idf(statistics: DataFrame, n_docs: Column) -> DataFrame:
+    """Add ``idf`` = ln(N / (df + 1)), unclamped: it is negative for a term in every document."""
     return statistics.withColumn("idf", F.log(n_docs / (F.col("df") + 1)))
 
 
-def fit_vocabulary(docs: DataFrame, orders: Sequence[int], min_freq: int) -> DataFrame:
-    """The grams with at least `min_freq` occurrences in total, as (term, cf, df, idf)."""
-    frequent = gram_statistics(docs, orders).where(F.col("cf") >= min_freq)
-    return with_idf(frequent, docs.select(F.count("*")).scalar())
-
+def fit_vocabulary(
+    docs: DataFrame, orders: Sequence[int], min_freq: int, *, numbered: bool = False
+) -> DataFrame:
+    """The grams with at least `min_freq` occurrences in total, as (term, cf, df, idf).
 
-def number_vocabulary(docs: DataFrame, orders: Sequence[int], min_freq: int) -> DataFrame:
-    """The grams with at least `min_freq` occurrences, as (term, gram_order, idx, cf).
-
-    ``idx`` runs from 0: order by order as listed, and within an order by first occurrence.
+    `numbered` adds ``idx``, from 0: order by order as listed, and within one by first occurrence.
     """
-    # Document and position as one number, whose minimum a hash aggregate can keep; the minimum
-    # of a struct would make Spark sort all occurrences.
-    origin = F.col("doc_id").cast("decimal(19)") * F.lit(1 << 31).cast("decimal(10)")
-    counts = (
-        gram_rows(docs.select(origin.alias("_origin"), "terms"), orders)
-        .groupBy("term", "gram_order")
-        .agg(F.count("*").alias("cf"), F.expr("min(_origin + pos) AS _first"))
-        .where(F.col("cf") >= min_freq)
-    )
-    listed_at = F.array_position(F.lit(list(orders)), F.col("gram_order"))
-    return number_rows(counts, [listed_at, "_first"], "idx").select("term", "gram_order", "idx", "cf")
+    frequent = gram_statistics(docs, orders).where(f"cf >= {min_freq}")
+    if numbered:
+        listed_at = F.array_position(F.lit(list(orders)), gram_order("term"))
+        frequent = number_rows(frequent, [listed_at, "first_doc", "first_entry"], "idx")
+    n_docs = docs.selectExpr("count(*)").scalar()
+    return with_idf(frequent.drop("first_doc", "first_entry"), n_docs)
 
 
 def threshold_sweep(docs: DataFrame, orders: Sequence[int], thresholds: Sequence[int]) -> DataFrame:
@@ -109,7 +97,8 @@ def threshold_sweep(docs: DataFrame, orders: Sequence[int], thresholds: Sequence
             F.expr("sum(if(tier >= min_freq, cf, 0)) / sum(cf) AS coverage"),
         )
     )
-    return on_grid(sweep, gram_order=orders, min_freq=thresholds).fillna(0, ["n_features", "n_cells"])
+    complete = on_grid(sweep, gram_order=orders, min_freq=thresholds)
+    return complete.fillna(0, ["n_features", "n_cells"])
 
 
 def drift(old: DataFrame, docs: DataFrame, orders: Sequence[int], min_freq: int) -> DataFrame:

@@ -3,3 +3,44 @@
 Those that store results do so in a new folder under ``spark.checkpoint.dir``. A module called
 <name>_sql states the same results as DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moodmill.plans import (
+    corpus,
+    evaluation,
+    experiments,
+    explanations,
+    features,
+    incremental,
+    scoring,
+    text,
+    training,
+    vocabulary,
+)
+
+_MODULES = (
+    corpus,
+    text,
+    vocabulary,
+    features,
+    training,
+    experiments,
+    scoring,
+    explanations,
+    evaluation,
+    incremental,
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by name."""
+    return {
+        name: query
+        for module in _MODULES
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and inspect.getmodule(query) is module and name[0] != "_"
+    }

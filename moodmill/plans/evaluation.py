@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import on_grid, spread, stack
+from moodmill.frames import on_grid, small_table, spread, stack
 from moodmill.functions.text import mentions
 from moodmill.operators import metrics
 from moodmill.operators.cleaning import NEGATIONS
@@ -22,7 +22,9 @@ def release_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of both models of every release, beside that of guessing the commonest class."""
     tables = Tables(spark, data_dir)
     releases = tables.releases.load_all()
-    predictions = predictions_by_release(tables.rated_texts(), releases)
+    if not releases:
+        return small_table(spark, [], f"release_id bigint, model string, {metrics.ACCURACY_SCHEMA}")
+    predictions = predictions_by_release(tables.rated_texts(), releases, ["pred"])
     measured = metrics.accuracy(predictions, "release_id", "model")
     release_ids = [release.release_id for release in releases]
     complete = on_grid(measured, release_id=release_ids, model=MODEL_SPECS)

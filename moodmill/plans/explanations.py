@@ -51,8 +51,8 @@ def film_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_class_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and class, the words and pairs that push most towards it over all reviews."""
     tables = Tables(spark, data_dir)
-    docs = checkpoint(tables.docs("reviews"))
-    models = tables.releases.load().models
+    release = tables.releases.load()
+    docs, models = checkpoint(release.docs(tables.texts("reviews"))), release.models
     ranked = {name: class_terms(docs, model, TERMS_PER_CLASS) for name, model in models.items()}
     return stack(ranked, "model").selectExpr(
         "model", "label", "term_rank", "term", "total_push", "n_docs AS n_reviews"
@@ -60,4 +60,5 @@ def top_class_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviews_and_model(tables: Tables, *more: str) -> tuple[DataFrame, TextModel]:
-    return tables.docs("reviews", *more), tables.releases.load().models["tfidf"]
+    model = tables.releases.load().models["tfidf"]
+    return tables.docs("reviews", model.spec.orders, *more), model

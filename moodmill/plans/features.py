@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import small_table, spread
 from moodmill.operators.explain import settled
-from moodmill.operators.features import NGRAM, TFIDF, FeatureSpec, Featurizer
+from moodmill.operators.features import MODEL_ORDERS, NGRAM, TFIDF, FeatureSpec, Featurizer
 from moodmill.operators.ranking import top_k
 from moodmill.operators.scoring import TOP_WORDS
 from moodmill.operators.vectors import unit_length, usable_cells
-from moodmill.operators.vocabulary import number_vocabulary
 from moodmill.sources.featurizers import load_featurizer, save_featurizer
 from moodmill.sources.tables import Tables
 from moodmill.training.text import fit_featurizers
@@ -47,14 +46,16 @@ def ngram_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews under the published TF-IDF vocabulary, before and after length normalisation."""
     tables = Tables(spark, data_dir)
-    features = tables.releases.load().models["tfidf"].transform(tables.docs("reviews"))
+    model = tables.releases.load().models["tfidf"]
+    features = model.transform(tables.docs("reviews", model.spec.orders))
     return features.selectExpr("doc_id AS review_id", "term", "idx", "raw_val", "val")
 
 
 def ngram_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews under a vocabulary of words and pairs that is fitted on the phrases."""
     tables = Tables(spark, data_dir)
-    features = Featurizer.fit(tables.docs("phrases"), NGRAM).transform(tables.docs("reviews"))
+    featurizer = Featurizer.fit(tables.docs("phrases", NGRAM.orders), NGRAM)
+    features = featurizer.transform(tables.docs("reviews", NGRAM.orders))
     return features.selectExpr(
         "doc_id AS review_id", "term AS gram", "bigint(n) AS n_occurrences", "val"
     )
@@ -62,10 +63,9 @@ def ngram_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts as 'column:count' pairs, with columns by first occurrence."""
-    docs = checkpoint(Tables(spark, data_dir).docs("documents"))
-    spec = FeatureSpec(weighting="count")
-    vocabulary = number_vocabulary(docs, spec.orders, spec.min_freq)
-    featurizer = Featurizer(spec, vocabulary.selectExpr("term", "idx", "1D AS idf"))
+    spec = FeatureSpec(orders=(1,), min_freq=3, weighting="count")
+    docs = checkpoint(Tables(spark, data_dir).docs("documents", spec.orders))
+    featurizer = Featurizer.fit(docs, spec, numbered=True)
     pairs = "transform(sort_array(cells), cell -> concat(cell.idx, ':', bigint(cell.val)))"
     return featurizer.vectors(docs, normalize=False).selectExpr(
         "doc_id",
@@ -91,7 +91,7 @@ def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the phrases' two feature matrices, and the share of their cells that is filled."""
-    docs = checkpoint(Tables(spark, data_dir).docs("phrases"))
+    docs = checkpoint(Tables(spark, data_dir).docs("phrases", MODEL_ORDERS))
     n_docs = docs.count()
     rows = [(name, *each.fitted_shape(n_docs)) for name, each in fit_featurizers(docs).items()]
     schema = "model string, n_rows bigint, n_features bigint, n_nonzero bigint, density_pct double"
@@ -100,7 +100,7 @@ def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_transform(tables: Tables, name: str, spec: FeatureSpec, *, store: bool = False) -> DataFrame:
     """Clean a text table once, fit a featurizer on it and apply that to the same table."""
-    docs = checkpoint(tables.docs(name))
+    docs = checkpoint(tables.docs(name, spec.orders))
     featurizer = Featurizer.fit(docs, spec)
     if store:
         folder = new_folder(tables.spark, "featurizer")

@@ -64,9 +64,10 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the n-gram vocabulary week by week, noting when each gram became frequent enough."""
-    docs = Tables(spark, data_dir).docs("phrases", "added_at")
-    counts = GramCounts(spark, new_folder(spark, "gram-counts"))
-    counts.add_weeks(docs.withColumn("week", utc.week_start("added_at")))
+    tables = Tables(spark, data_dir)
+    texts = tables.texts("phrases", "added_at").withColumn("week", utc.week_start("added_at"))
+    counts = GramCounts(spark, new_folder(spark, "gram-counts"), tables.cleaner)
+    counts.add_weeks(texts)
     return counts.vocabulary().withColumnRenamed("term", "gram")
 
 

@@ -1,5 +1,7 @@
 """Scoring texts with the published models, and reports on unrated texts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,15 +9,19 @@ from moodmill.frames import small_table
 from moodmill.functions import utc
 from moodmill.functions.labels import NEGATIVE, POSITIVE, class_columns, class_name, per_class
 from moodmill.jobs.score import score_table
-from moodmill.operators.features import MODEL_SPECS
+from moodmill.operators.features import MODEL_ORDERS, MODEL_SPECS
 from moodmill.operators.metrics import agreement
-from moodmill.operators.scoring import score
+from moodmill.operators.scoring import VERDICT, score
 from moodmill.operators.sketches import confidence_quantiles
 from moodmill.sources.releases import predictions_by_release
 from moodmill.sources.tables import Tables
 from moodmill.workspace import new_folder
 
 CONFIDENCE_PERCENTILES = (5, 25, 50, 75, 95)
+_COVERAGE_SCHEMA = (
+    "release_id bigint, posted_on date, n_reviews bigint, n_terms bigint, n_unknown bigint,"
+    " unknown_share double, n_bias_only bigint"
+)
 _SHIFT_SCHEMA = (
     "review_id bigint, model string, old_pred int, new_pred int,"
     " old_confidence double, new_confidence double"
@@ -50,7 +56,7 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's raw class scores, before the softmax, under both current models."""
-    predictions = _current_predictions(Tables(spark, data_dir), "reviews")
+    predictions = _current_predictions(Tables(spark, data_dir), "reviews", ["n_known", "logits"])
     return predictions.select(
         F.col("doc_id").alias("review_id"), "model", "n_known", *per_class("logits", "z")
     )
@@ -114,7 +120,7 @@ def release_shift(spark: SparkSession, data_dir: str) -> DataFrame:
                    new_{name}.confidence AS new_confidence)"""
         for name in MODEL_SPECS
     )
-    scored = score(tables.docs("reviews"), models)
+    scored = score(tables.docs("reviews", MODEL_ORDERS), models)
     compared = scored.selectExpr("doc_id AS review_id", f"inline(array({comparisons}))")
     return compared.where("old_pred != new_pred")
 
@@ -123,8 +129,11 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release and day, how much of the reviews' text the TF-IDF vocabulary does not know."""
     tables = Tables(spark, data_dir)
     releases = [release.only("tfidf") for release in tables.releases.load_all()]
+    if not releases:
+        return small_table(spark, [], _COVERAGE_SCHEMA)
+    reviews = tables.texts("reviews", "posted_at")
     return (
-        predictions_by_release(tables.texts("reviews", "posted_at"), releases)
+        predictions_by_release(reviews, releases, ["n_known", "n_matched"])
         .groupBy("release_id", utc.day("posted_at").alias("posted_on"))
         .agg(
             F.expr("count(*) AS n_reviews"),
@@ -136,5 +145,5 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _current_predictions(tables: Tables, name: str) -> DataFrame:
-    return tables.releases.load().predictions(tables.texts(name))
+def _current_predictions(tables: Tables, name: str, fields: Sequence[str] = VERDICT) -> DataFrame:
+    return tables.releases.load().predictions(tables.texts(name), fields)

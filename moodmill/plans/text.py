@@ -1,12 +1,11 @@
 """Cleaning, step by step: normalising, tokenising, dropping stop words and stemming."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmill.frames import on_grid, spread
 from moodmill.functions.text import drop_words, normalize, tokens
 from moodmill.operators.cleaning import removed_words, stem_table, token_rows
-from moodmill.operators.vocabulary import gram_rows
+from moodmill.operators.vocabulary import gram_occurrences
 from moodmill.sources.tables import Tables
 
 
@@ -52,13 +51,14 @@ def stem_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each phrase after all four steps."""
-    docs = Tables(spark, data_dir).docs("phrases")
-    return docs.selectExpr(
+    tables = Tables(spark, data_dir)
+    return tables.cleaner.clean(tables.texts("phrases")).selectExpr(
         "doc_id AS phrase_id", "array_join(terms, ' ') AS terms", "bigint(size(terms)) AS n_terms"
     )
 
 
 def ngram_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every single term and every triple of adjacent terms in each phrase, with its position."""
-    grams = gram_rows(Tables(spark, data_dir).docs("phrases"), orders=(1, 3))
+    tables = Tables(spark, data_dir)
+    grams = gram_occurrences(tables.cleaner.clean(tables.texts("phrases")), orders=(1, 3))
     return grams.toDF("phrase_id", "gram_order", "pos", "gram")

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import small_table, stack
 from moodmill.functions.labels import N_GRADES, per_class
-from moodmill.jobs.ingest import Corpus
 from moodmill.jobs.matrix import classify_dense, count_rows, fit_sparse
 from moodmill.jobs.resumable import ResumableTraining
-from moodmill.jobs.train import LOSS_SCHEMA, train
+from moodmill.jobs.train import LOSS_SCHEMA, train_from_lines
 from moodmill.jobs.training_queue import TrainingQueue, TrainRequest, queued_requests
-from moodmill.operators.features import NGRAM
+from moodmill.operators.features import MODEL_ORDERS, NGRAM
 from moodmill.operators.sampling import BATCH_SIZE, train_rows, with_split
 from moodmill.operators.scoring import predictions
 from moodmill.sources.releases import ReleaseStore
@@ -30,12 +29,9 @@ BATCHES_PER_EPOCH = 8
 def train_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered files, train and publish both models, and compare their accuracy."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "training")
-    corpus = Corpus(spark, f"{folder}/corpus")
-    corpus.ingest(tables.read("phrase_lines"))
-    store = ReleaseStore(spark, f"{folder}/releases")
-    train(corpus.rated_texts(), tables.cleaner).publish(store)
-    sizes = store.report("shapes").select("model", "n_features")
-    return store.report("accuracies").join(sizes, "model").selectExpr(
+    reports = train_from_lines(tables.read("phrase_lines"), folder, tables.cleaner).reports()
+    compared = reports["accuracies"].join(reports["shapes"].select("model", "n_features"), "model")
+    return compared.selectExpr(
         "model", "split", "n_rows", "n_features", "majority_share", "round(accuracy, 4) AS accuracy"
     )
 
@@ -65,7 +61,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ReleaseStore(spark, f"{folder}/releases").publish(tables.cleaner, trained.models)
 
     release = ReleaseStore(spark, f"{folder}/releases").load()
-    scores = release.predictions(tables.texts("reviews")).select(
+    scores = release.predictions(tables.texts("reviews"), ["n_known", "pred", "proba"]).select(
         F.col("doc_id").alias("review_id"), "model", "n_known", "pred", *per_class("proba", "p")
     )
     return write_table(scores, f"{folder}/scores")
@@ -102,7 +98,7 @@ def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current TF-IDF model's weights after one update on all rated phrases."""
     tables = Tables(spark, data_dir)
     model = tables.releases.load().models["tfidf"]
-    docs = tables.cleaner.clean(tables.rated_texts())
+    docs = tables.cleaner.count(tables.rated_texts(), model.spec.orders)
     return weight_listing(fine_tune(model, docs, Recipe(Descent(epochs=1))))
 
 
@@ -110,7 +106,7 @@ def five_class_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an n-gram model on the five grades themselves, and predict every graded phrase."""
     tables = Tables(spark, data_dir)
     graded = tables.texts("phrases", "sentiment AS label").where(F.col("label").between(0, N_GRADES - 1))
-    docs = checkpoint(tables.cleaner.clean(with_split(graded)))
+    docs = checkpoint(tables.cleaner.count(with_split(graded), NGRAM.orders))
     featurizers = fit_featurizers(docs, {"ngram": NGRAM})
     trained = train_models(featurizers, train_rows(docs), n_classes=N_GRADES)
     return predictions(docs, trained.models).selectExpr(
@@ -140,7 +136,7 @@ def dense_softmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_on_all(tables: Tables, recipe: Recipe) -> Trained[str]:
-    docs = checkpoint(tables.cleaner.clean(tables.rated_texts()))
+    docs = checkpoint(tables.cleaner.count(tables.rated_texts(), MODEL_ORDERS))
     return train_models(fit_featurizers(docs), docs, recipe)
 
 

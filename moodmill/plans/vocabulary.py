@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import on_grid, stack
 from moodmill.functions.grams import gram_order
-from moodmill.operators.features import NGRAM, TFIDF
+from moodmill.operators.features import NGRAM, TFIDF, FeatureSpec
 from moodmill.operators.sketches import distinct_grams, frequent_grams
-from moodmill.operators.vocabulary import (
-    drift,
-    fit_vocabulary,
-    gram_counts,
-    number_vocabulary,
-    threshold_sweep,
-)
+from moodmill.operators.vocabulary import drift, fit_vocabulary, gram_statistics, threshold_sweep
 from moodmill.sources.tables import Tables
 
 UP_TO_TRIPLES = (1, 2, 3)
@@ -22,67 +16,76 @@ SWEPT_THRESHOLDS = (1, 2, 3, 5, 10, 20, 50, 100)
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each term occurs in the phrases."""
-    return gram_counts(Tables(spark, data_dir).docs("phrases"), orders=(1,))
+    docs = Tables(spark, data_dir).docs("phrases", TFIDF.orders)
+    return gram_statistics(docs, TFIDF.orders).select("term", "cf")
 
 
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each sequence of one to three terms occurs in the reviews."""
-    counts = gram_counts(Tables(spark, data_dir).docs("reviews"), UP_TO_TRIPLES)
+    counts = gram_statistics(Tables(spark, data_dir).docs("reviews", UP_TO_TRIPLES), UP_TO_TRIPLES)
     return counts.select(F.col("term").alias("gram"), gram_order("term").alias("gram_order"), "cf")
 
 
 def doc_freq_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases' TF-IDF vocabulary, with each term's document frequency and idf."""
-    docs = Tables(spark, data_dir).docs("phrases")
-    return fit_vocabulary(docs, TFIDF.orders, TFIDF.min_freq).select("term", "df", "idf")
+    return _vocabulary(Tables(spark, data_dir), "phrases", TFIDF).select("term", "df", "idf")
 
 
 def doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences beside document frequency in long documents, where the two differ most."""
-    docs = Tables(spark, data_dir).docs("documents")
-    return fit_vocabulary(docs, TFIDF.orders, TFIDF.min_freq).select("term", "cf", "df")
+    return _vocabulary(Tables(spark, data_dir), "documents", TFIDF).select("term", "cf", "df")
 
 
 def idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The idf of the reviews' frequent words and word pairs, for a TF-IDF model with pairs."""
-    docs = Tables(spark, data_dir).docs("reviews")
-    return fit_vocabulary(docs, NGRAM.orders, NGRAM.min_freq).selectExpr("term AS gram", "df", "idf")
+    vocabulary = _vocabulary(Tables(spark, data_dir), "reviews", NGRAM)
+    return vocabulary.selectExpr("term AS gram", "df", "idf")
 
 
 def tfidf_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases' TF-IDF vocabulary, numbered in order of first occurrence."""
-    docs = Tables(spark, data_dir).docs("phrases")
-    return number_vocabulary(docs, TFIDF.orders, TFIDF.min_freq).drop("gram_order")
+    vocabulary = _vocabulary(Tables(spark, data_dir), "phrases", TFIDF, numbered=True)
+    return vocabulary.select("term", "idx", "cf")
 
 
 def ngram_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases' vocabulary of words and pairs, numbered by order and first occurrence."""
-    docs = Tables(spark, data_dir).docs("phrases")
-    return number_vocabulary(docs, NGRAM.orders, NGRAM.min_freq).withColumnRenamed("term", "gram")
+    vocabulary = _vocabulary(Tables(spark, data_dir), "phrases", NGRAM, numbered=True)
+    return vocabulary.select(
+        F.col("term").alias("gram"), gram_order("term").alias("gram_order"), "idx", "cf"
+    )
 
 
 def min_freq_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each frequency threshold costs in text covered, and saves in features and cells."""
-    return threshold_sweep(Tables(spark, data_dir).docs("phrases"), NGRAM.orders, SWEPT_THRESHOLDS)
+    docs = Tables(spark, data_dir).docs("phrases", NGRAM.orders)
+    return threshold_sweep(docs, NGRAM.orders, SWEPT_THRESHOLDS)
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that retraining on today's phrases would add, drop or keep, with both idf values."""
     tables = Tables(spark, data_dir)
     published = tables.releases.load().models["tfidf"].vocabulary
-    return drift(published, tables.docs("phrases"), TFIDF.orders, TFIDF.min_freq)
+    return drift(published, tables.docs("phrases", TFIDF.orders), TFIDF.orders, TFIDF.min_freq)
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct grams the phrases, the reviews and both together hold."""
     tables = Tables(spark, data_dir)
     corpora = {name: tables.texts(name) for name in ("phrases", "reviews")}
-    docs = tables.cleaner.clean(stack(corpora, "corpus"))
+    docs = tables.cleaner.count(stack(corpora, "corpus"), UP_TO_TRIPLES)
     sizes = distinct_grams(docs, UP_TO_TRIPLES, by="corpus", overall="both")
     return on_grid(sizes, corpus=[*corpora, "both"], gram_order=UP_TO_TRIPLES).fillna(0)
 
 
 def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews' words and pairs that make up at least one in 5,000 of their kind."""
-    frequent = frequent_grams(Tables(spark, data_dir).docs("reviews"), NGRAM.orders, one_in=5000)
-    return frequent.withColumnRenamed("term", "gram")
+    docs = Tables(spark, data_dir).docs("reviews", NGRAM.orders)
+    return frequent_grams(docs, NGRAM.orders, one_in=5000).withColumnRenamed("term", "gram")
+
+
+def _vocabulary(
+    tables: Tables, name: str, spec: FeatureSpec, *, numbered: bool = False
+) -> DataFrame:
+    docs = tables.docs(name, spec.orders)
+    return fit_vocabulary(docs, spec.orders, spec.min_freq, numbered=numbered)

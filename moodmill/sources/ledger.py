@@ -45,6 +45,10 @@ class Entry:
     def committed_at(self) -> datetime:
         return datetime.fromisoformat(self._manifest["committed_at"])
 
+    @property
+    def table_names(self) -> list[str]:
+        return list(self._manifest["tables"])
+
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][name])
         return self.spark.read.schema(schema).parquet(_no_wildcards(f"{self.path}/{name}"))

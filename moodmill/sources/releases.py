@@ -8,20 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moodmill.errors import NoReleaseError
-from moodmill.frames import other_columns, union_all
+from moodmill.frames import union_all
 from moodmill.operators.cleaning import Cleaner
-from moodmill.operators.features import FeatureSpec
-from moodmill.operators.scoring import TextModel, predictions, score
+from moodmill.operators.features import FeatureSpec, orders_of
+from moodmill.operators.scoring import VERDICT, TextModel, one_row_per_model, predictions, score
 from moodmill.sources.ledger import Entry, Ledger
 
-_PREDICTION = (
-    "n_terms int, release_id bigint, model string, n_known bigint, n_matched bigint,"
-    " logits array<double>, proba array<double>, pred int, confidence double"
-)
-
 
 @dataclass(frozen=True)
 class Release:
@@ -35,33 +29,34 @@ class Release:
         """The release reduced to one of its models."""
         return Release(self.release_id, self.cleaner, {name: self.models[name]})
 
+    def docs(self, texts: DataFrame) -> DataFrame:
+        """The texts, cleaned and counted as the models need them."""
+        return self.cleaner.count(texts, orders_of(model.spec for model in self.models.values()))
+
     def score(self, texts: DataFrame, *, explain: str | None = None) -> DataFrame:
         """One row per text, as `scoring.score` gives it."""
-        return score(self.cleaner.clean(texts), self.models, explain=explain)
+        return score(self.docs(texts), self.models, explain=explain)
 
-    def predictions(self, texts: DataFrame) -> DataFrame:
+    def predictions(self, texts: DataFrame, fields: Sequence[str] = VERDICT) -> DataFrame:
         """One row per text and model, as `scoring.predictions` gives it."""
-        return predictions(self.cleaner.clean(texts), self.models)
+        return predictions(self.docs(texts), self.models, fields)
 
 
-def predictions_by_release(texts: DataFrame, releases: Sequence[Release]) -> DataFrame:
+def predictions_by_release(
+    texts: DataFrame, releases: Sequence[Release], fields: Sequence[str] = VERDICT
+) -> DataFrame:
     """One row per text, ``release_id`` and ``model``. Releases that clean alike share one pass."""
-    if not releases:
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(_PREDICTION)]
-        return texts.drop("text").select("*", *nulls).limit(0)
-    by_cleaner = defaultdict(dict)
+    models, keys = defaultdict(dict), defaultdict(dict)
     for release in releases:
         for name, model in release.models.items():
-            by_cleaner[release.cleaner][release.release_id, name] = model
+            slot = f"{name} of {release.release_id}"
+            release_id = F.lit(release.release_id).cast("bigint").alias("release_id")
+            models[release.cleaner][slot] = model
+            keys[release.cleaner][slot] = [release_id, F.lit(name).alias("model")]
     passes = []
-    for cleaner, models in by_cleaner.items():
-        slots = {f"_model_{slot}": model for slot, model in enumerate(models.values())}
-        tagged = [
-            F.struct(F.expr(f"{release_id}L AS release_id"), F.lit(name).alias("model"), f"{slot}.*")
-            for slot, (release_id, name) in zip(slots, models, strict=True)
-        ]
-        scored = score(cleaner.clean(texts), slots)
-        passes.append(scored.select(*other_columns(scored, *slots), F.inline(F.array(*tagged))))
+    for cleaner, group in models.items():
+        docs = cleaner.count(texts, orders_of(model.spec for model in group.values()))
+        passes.append(one_row_per_model(score(docs, group), keys[cleaner], fields))
     return union_all(passes)
 
 
@@ -133,9 +128,11 @@ class ReleaseStore(ReleaseCatalog):
         }
         return Release(entry.number, Cleaner.from_settings(entry.note["cleaning"]), models)
 
-    def report(self, name: str, release_id: int | None = None) -> DataFrame:
-        """One of the report tables that were published with a release."""
-        return self._entry(release_id).table(name)
+    def reports(self, release_id: int | None = None) -> dict[str, DataFrame]:
+        """The report tables that were published with a release."""
+        entry = self._entry(release_id)
+        names = [name for name in entry.table_names if not name.endswith("_terms")]
+        return {name: entry.table(name) for name in names}
 
     def _entry(self, release_id: int | None) -> Entry:
         entries = {entry.number: entry for entry in self.ledger.entries()}

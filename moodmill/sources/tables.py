@@ -1,5 +1,6 @@
 """A data folder with one Parquet file or folder per table, called <table>.parquet."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -79,9 +80,9 @@ class Tables:
         """A text table as (doc_id, text) and `more`."""
         return as_texts(self.read(name), name, *more)
 
-    def docs(self, name: str, *more: str) -> DataFrame:
-        """A text table, cleaned, as (doc_id, terms) and `more`."""
-        return self.cleaner.clean(self.texts(name, *more))
+    def docs(self, name: str, orders: Sequence[int], *more: str) -> DataFrame:
+        """A text table, cleaned and counted, as (doc_id, bag) and `more`."""
+        return self.cleaner.count(self.texts(name, *more), orders)
 
     def rated_texts(self, *more: str) -> DataFrame:
         """The phrases that have a rating, as (doc_id, text, label) and `more`."""

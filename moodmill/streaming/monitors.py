@@ -26,7 +26,8 @@ class VocabularyStream(StreamJob):
         self._counts = MergedTable.of_sums(self.ledger, "term string, cf bigint, df bigint", ["term"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        terms = gram_statistics(self.cleaner.clean(batch), self.spec.orders)
+        docs = self.cleaner.count(batch, self.spec.orders)
+        terms = gram_statistics(docs, self.spec.orders).select("term", "cf", "df")
         self._counts.merge(batch_no, union_all([terms, batch.selectExpr("count(*) AS df")]))
 
     def vocabulary(self) -> DataFrame:
@@ -49,7 +50,8 @@ class AccuracyStream(StreamJob):
         return labelled(stream).select("doc_id", "text", "label", utc.day("added_at").alias("added_on"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self._days.merge(batch_no, hit_counts(self.release.predictions(batch), "model", "added_on"))
+        predictions = self.release.predictions(batch, ["pred"])
+        self._days.merge(batch_no, hit_counts(predictions, "model", "added_on"))
 
     def read(self) -> DataFrame:
         """Per model and day, the rated texts, those predicted right and their share."""

@@ -18,7 +18,7 @@ from moodmill.training.text import take_apart, with_weights
 from moodmill.training.weights import TableWeights, load_one
 
 # A week is known by the number of days from 1970-01-01 to its Monday.
-_INBOX_SCHEMA = "doc_id bigint, label int, week int, terms array<string>"
+_INBOX_SCHEMA = "doc_id bigint, label int, week int, text string"
 _DAYS_PER_WEEK = 7
 _BEFORE_ALL_WEEKS = -(2**31)
 # The saved model that no update has been applied to. It also holds the frozen vocabulary.
@@ -63,7 +63,7 @@ class OnlineTraining(StreamJob):
         )
         rows = batch.withColumn("week", F.greatest("week", F.lit(open_week)))
         note = {"last_week": rows.select(F.max("week")).first()[0]}
-        entry = self.ledger.commit(batch_no, {"inbox": self.cleaner.clean(rows)}, note)
+        entry = self.ledger.commit(batch_no, {"inbox": rows}, note)
         self._apply_through(entry.note["last_week"] - _DAYS_PER_WEEK)
 
     def close_week(self) -> None:
@@ -84,7 +84,8 @@ class OnlineTraining(StreamJob):
             return
         waiting = [entry for entry in self.ledger.entries() if entry.note["last_week"] > applied]
         inbox = self.ledger.read("inbox", _INBOX_SCHEMA, waiting)
-        docs = inbox.where(f"week > {applied} AND week <= {last_week}")
+        texts = inbox.where(f"week > {applied} AND week <= {last_week}")
+        docs = self.cleaner.count(texts, self._published.spec.orders)
         rows = self._featurizer().vectors(docs.withColumnRenamed("week", "part"))
         weights = load_one(saved.table("weights"), self._n_classes)
         with Blocks(rows, self._n_classes) as blocks:

@@ -45,19 +45,20 @@ class Answer(NamedTuple):
 class Blocks:
     """Rows of (part, label, cells), packed into sparse blocks that stay cached until closed.
 
-    A part is a set of rows that is averaged over: a whole matrix, or one mini-batch. Blocks keep
-    their lineage, so those of a lost executor are simply packed again.
+    A part is a set of rows that is averaged over: a whole matrix, or one mini-batch. The blocks
+    are checkpointed too, so those of a lost executor are read again, not computed again.
     """
 
     def __init__(self, rows: DataFrame, n_classes: int):
         self.spark = rows.sparkSession
         self.n_classes = n_classes
-        self._blocks = (
-            rows.where(F.col("label").between(0, n_classes - 1))
+        packed = (
+            rows.where(f"label BETWEEN 0 AND {n_classes - 1}")
             .select("part", "label", "cells")
             .mapInArrow(partial(kernels.pack, n_classes=n_classes), kernels.BLOCK_SCHEMA)
-            .persist()
+            .withColumn("block_id", F.monotonically_increasing_id())
         )
+        self._blocks = checkpoint(packed).persist()
         self._cached = [self._blocks]
         summary = self._blocks.groupBy("part").agg(
             F.expr(class_sums("class_sizes", n_classes)), F.expr("sum(length(values)) DIV 8")
@@ -167,11 +168,7 @@ class Blocks:
 
     @cached_property
     def _addressable(self) -> DataFrame:
-        """The blocks, laid out by an id so that joins on it leave them in place.
-
-        Packing again may cut blocks differently, so the ids are frozen by a checkpoint.
-        """
-        numbered = checkpoint(self._blocks.withColumn("block_id", F.monotonically_increasing_id()))
-        laid_out = numbered.repartition("block_id").sortWithinPartitions("block_id").persist()
+        """The blocks, laid out by their id so that joins on it leave them in place."""
+        laid_out = self._blocks.repartition("block_id").sortWithinPartitions("block_id").persist()
         self._cached.append(laid_out)
         return laid_out

@@ -1,4 +1,4 @@
-"""Training on cleaned documents: from featurizers to models that score text."""
+"""Training on documents: from featurizers to models that score text."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ BIAS_TERM = "<bias>"
 
 
 class Candidate(NamedTuple):
-    """A model to train on `docs` of (doc_id, label, terms)."""
+    """A model to train on `docs` of (doc_id, label, bag)."""
 
     featurizer: Featurizer
     docs: DataFrame
@@ -53,7 +53,7 @@ def train_candidates[K](candidates: Mapping[K, Candidate], n_classes: int = N_CL
     sources = {(id(c.featurizer), id(c.docs)): c for c in candidates.values()}
     matrices = concurrently(
         next(iter(sources.values())).docs.sparkSession,
-        lambda c: c.featurizer.vectors(c.docs.select("doc_id", "label", "terms")),
+        lambda c: c.featurizer.vectors(c.docs.select("doc_id", "label", "bag")),
         sources,
     )
     tasks = {
@@ -80,7 +80,7 @@ def train_models(
 def fine_tune(model: TextModel, docs: DataFrame, recipe: Recipe) -> TextModel:
     """Train an existing model further on labelled documents. Vocabulary and idf stay frozen."""
     featurizer, start = take_apart(model)
-    rows = featurizer.vectors(docs.select("doc_id", "label", "terms"))
+    rows = featurizer.vectors(docs.select("doc_id", "label", "bag"))
     return with_weights(featurizer, fit_model(Task(rows, recipe, start), len(model.bias)).weights)
 
 
@@ -97,7 +97,8 @@ def with_weights(featurizer: Featurizer, weights: Weights) -> TextModel:
     terms = featurizer.vocabulary.drop("weights")
     filled = f"coalesce(weights, array_repeat(0D, {len(bias)})) AS weights"
     joined = terms.join(weights.frame(), "idx", "left").selectExpr(*terms.columns, filled)
-    return TextModel(featurizer.spec, joined, bias)
+    extent = featurizer.extent.with_array(len(bias))
+    return TextModel(featurizer.spec, joined, bias, known_extent=extent)
 
 
 def weight_listing(model: TextModel) -> DataFrame:

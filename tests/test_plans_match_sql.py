@@ -1,24 +1,20 @@
 """Every query that has a DuckDB statement beside it returns the same columns, types and rows."""
 
 import importlib
-import pkgutil
 
 import pytest
 
-import moodmill.plans
+from moodmill.plans import named_queries
 from tests.support import assert_matches_sql
 
+STATED = {
+    name: (query, getattr(statements, name.upper()))
+    for name, query in named_queries().items()
+    if hasattr(statements := importlib.import_module(f"{query.__module__}_sql"), name.upper())
+}
 
-def stated_queries():
-    for module in pkgutil.iter_modules(moodmill.plans.__path__, "moodmill.plans."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(queries).items():
-                if callable(query) and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
-
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_on_sample_data(spark, data_dir, query, sql):
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, data_dir, name):
+    query, sql = STATED[name]
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
