@@ -1,10 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from moodmill.session import build_session
+from moodmill import Release, Tables, build_session
+from moodmill.plans import named_queries
+from tests import awkward_data
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -16,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # No test runs long enough for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, and not by whole hours, so that no date or hour can be right by accident.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -28,5 +34,41 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request: pytest.FixtureRequest) -> str:
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder with every kind of odd row."""
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_data.write_tables(folder, awkward_data.all_tables())
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def tables(spark: SparkSession, awkward_dir: str) -> Tables:
+    return Tables(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def release(tables: Tables) -> Release:
+    return tables.releases.load()
+
+
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def data_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
+    if request.param == "awkward":
+        return awkward_dir
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+
+
+@pytest.fixture(scope="module")
+def result_of(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[Callable[[str], pa.Table]]:
+    """Gives a query's result. The queries that the module's tests are named for run side by side."""
+    tests = {item.name for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        results = {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), query)
+            for name, query in named_queries().items()
+            if any(test.startswith(f"test_{name}[") or f"-{name}]" in test for test in tests)
+        }
+        yield lambda name: results[name].result()
+        pool.shutdown(cancel_futures=True)

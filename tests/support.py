@@ -39,10 +39,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tole
         assert _close(row, wanted_row, tolerance), f"{row} != {wanted_row}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """Assert that a result has the columns, types and rows of a DuckDB statement."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(actual, rows_of(expected))
 
 

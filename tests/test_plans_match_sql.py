@@ -8,13 +8,12 @@ from moodmill.plans import named_queries
 from tests.support import assert_matches_sql
 
 STATED = {
-    name: (query, getattr(statements, name.upper()))
+    name: getattr(statements, name.upper())
     for name, query in named_queries().items()
     if hasattr(statements := importlib.import_module(f"{query.__module__}_sql"), name.upper())
 }
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_statement(result_of, data_dir, name):
+    assert_matches_sql(result_of(name), STATED[name], data_dir)
