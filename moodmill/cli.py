@@ -30,13 +30,13 @@ from moodmill.training.solvers import Descent
 _ROWS_SHOWN = 100
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
     try:
-        args.run(build_session(), args)
+        args.run(spark or build_session(), args)
     except (MoodmillError, AnalysisException) as error:
         print(f"moodmill: {error}", file=sys.stderr)
         return 1

@@ -10,7 +10,7 @@ from moodmill.frames import cached, fetch_settings
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import NGRAM, FeatureSpec
 from moodmill.operators.vocabulary import gram_statistics
-from moodmill.sources.ledger import Ledger, MergedTable
+from moodmill.sources.ledger import SNAPSHOT_EVERY, Ledger, MergedTable
 
 _SCHEMA = "term string, cf bigint, batch_no bigint, week date"
 
@@ -36,12 +36,17 @@ class GramCounts:
     """The counts of all grams seen so far, in a folder. Rare ones stay, as they may yet qualify."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, cleaner: Cleaner, spec: FeatureSpec = NGRAM
+        self,
+        spark: SparkSession,
+        folder: str,
+        cleaner: Cleaner,
+        spec: FeatureSpec = NGRAM,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         self.cleaner = cleaner
         self.spec = spec
         fold = partial(_add_up, min_freq=spec.min_freq)
-        self._table = MergedTable(Ledger(spark, folder), _SCHEMA, fold)
+        self._table = MergedTable(Ledger(spark, folder), _SCHEMA, fold, snapshot_every)
 
     def add_weeks(self, texts: DataFrame) -> None:
         """Merge (doc_id, text, week) as one batch per week, oldest first and a null week last.

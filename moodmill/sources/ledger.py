@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from moodmill.frames import concurrently, other_columns, small_table
 
+SNAPSHOT_EVERY = 32
 _MARKER = "_COMMITTED"
 _MANIFEST = "manifest.json"
 
@@ -125,17 +126,19 @@ class MergedTable:
     ledger: Ledger
     schema: str
     fold: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 32
+    snapshot_every: int = SNAPSHOT_EVERY
 
     @classmethod
-    def of_sums(cls, ledger: Ledger, schema: str, key: Sequence[str]) -> Self:
+    def of_sums(
+        cls, ledger: Ledger, schema: str, key: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ) -> Self:
         """A table in which all columns outside the key add up over the batches."""
 
         def add_up(rows: DataFrame) -> DataFrame:
             sums = [F.sum(name).alias(name) for name in other_columns(rows, *key)]
             return rows.groupBy(*key).agg(*sums)
 
-        return cls(ledger, schema, add_up)
+        return cls(ledger, schema, add_up, snapshot_every)
 
     def has(self, batch_no: int) -> bool:
         return self.ledger.get(batch_no) is not None

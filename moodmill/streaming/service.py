@@ -35,10 +35,14 @@ class Service:
         """Answer the calls that have arrived, unless the block failed, and stop."""
         try:
             if error_type is None:
-                self._query.processAllAvailable()
+                self.wait_until_answered()
         finally:
             self._query.stop()
 
+    def wait_until_answered(self) -> None:
+        """Block until every call that has arrived has its answer."""
+        self._query.processAllAvailable()
+
     def train(
         self, requests: Iterable[TrainRequest], rated_texts: DataFrame, cleaner: Cleaner
     ) -> None:

@@ -1,16 +1,17 @@
-"""Helpers for comparing results and for steering the library onto its large-scale paths."""
+"""Helpers for comparing results, changing settings and interrupting jobs."""
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.session import Limit
+from moodmill.sources.ledger import Ledger
 from moodmill.sources.tables import SCHEMAS
 
 
@@ -53,15 +54,35 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def limits(spark: SparkSession, values: dict[Limit, int]) -> Iterator[None]:
-    """Override size limits for a `with` block."""
-    for limit, value in values.items():
-        spark.conf.set(limit.key, value)
+def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
+    """Give, for a `with` block, values to settings that the test session leaves unset."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for limit in values:
-            spark.conf.unset(limit.key)
+        for key in values:
+            spark.conf.unset(key)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at(folder: str, number: int, *, after: bool = False) -> Iterator[None]:
+    """Raise `Stopped` just before, or just after, an entry is committed to the named ledger."""
+    commit = Ledger.commit
+
+    def interrupted(ledger: Ledger, entry_number: int, *args):
+        if not (ledger.root.endswith(folder) and entry_number == number):
+            return commit(ledger, entry_number, *args)
+        if after:
+            commit(ledger, entry_number, *args)
+        raise Stopped
+
+    with patch.object(Ledger, "commit", interrupted):
+        yield
 
 
 def _plain(value):
