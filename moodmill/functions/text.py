@@ -1,5 +1,6 @@
 """From raw text to words, as column expressions."""
 
+import string
 from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 
@@ -12,20 +13,19 @@ from pyspark.sql.types import ArrayType, StringType
 
 from moodmill.functions.porter import stem
 
-# Any character but white space and the letters that lower-case to a-z; besides A-Z those are the
-# dotted capital I and the Kelvin sign. The cheap first class passes over almost all of a text,
-# which makes this several times faster than a single negated class.
-_UNWANTED = r"[^a-z ](?<![A-Z\x{130}\x{212a}\p{IsWhite_Space}\x1c-\x1f])"
+# The letters whose lower case is in a-z, and that lower case. Unlike lower(), a plain table does
+# not depend on the JVM's locale.
+_CAPITALS = string.ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+_LOWER_CASE = string.ascii_lowercase + "ik"
+# Any other character, except white space. The cheap first class passes over almost all of a
+# text, which makes this several times faster than a single negated class.
+_UNWANTED = rf"[^a-z ](?<![{_CAPITALS}\p{{IsWhite_Space}}\x1c-\x1f])"
 _STEMS_CACHED_PER_TASK = 1 << 19
 
 
 def normalize(text: Column | str) -> Column:
     """Lower-case a text and delete all but a-z and white space, leaving no gap. Null gives ''."""
-    kept = F.regexp_replace(F.coalesce(text, F.lit("")), _UNWANTED, "")
-    # These two are the only letters left whose lower case depends on the JVM's locale.
-    for capital in ("I", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"):
-        kept = F.replace(kept, F.lit(capital), F.lit("i"))
-    return F.lower(kept)
+    return F.translate(_letters_and_spaces(text), _CAPITALS, _LOWER_CASE)
 
 
 def tokens(text: Column | str) -> Column:
@@ -72,9 +72,21 @@ def stemmed_terms(text: Column | str, stop_words: frozenset[str]) -> Column:
             return stem(word) if word and word not in stop_words else None
 
         for texts in batches:
-            yield _map_words(pc.utf8_split_whitespace(texts), term_of)
+            yield _map_words(split_words(texts), term_of)
 
-    return porter_terms(normalize(text))
+    return porter_terms(_letters_and_spaces(text))
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Lower-case texts of letters and white space and split them. Some words may be empty."""
+    # Arrow's utf8_split_whitespace looks past the end of a text that ends in white space, and
+    # may leave that space on the last word, depending on the bytes it happens to find there.
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), "[^a-z ]", " ")
+    return pc.split_pattern(spaced, " ")
+
+
+def _letters_and_spaces(text: Column | str) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), _UNWANTED, "")
 
 
 def _map_words(lists: pa.ListArray, convert: Callable[[str], str | None]) -> pa.ListArray:

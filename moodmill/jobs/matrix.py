@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import cached, fetch_settings, spread
+from moodmill.frames import fetch_settings, spread
 from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.scoring import score_vectors
 from moodmill.operators.vectors import dense_cells, is_complete, usable_cells
@@ -39,8 +39,8 @@ def fit_sparse(
     rows: DataFrame, recipe: Recipe = Recipe(penalty=MATRIX_PENALTY), n_classes: int = N_CLASSES
 ) -> Fit:
     """Fit rows of (doc_id, label, cells) as they are, skipping unusable cells. Logs each epoch."""
-    with cached(spread(rows, "doc_id").withColumn("cells", usable_cells("cells"))) as usable:
-        return fit_model(Task(usable, recipe, on_epoch=_log_epoch), n_classes)
+    usable = spread(rows, "doc_id").withColumn("cells", usable_cells("cells"))
+    return fit_model(Task(usable, recipe, on_epoch=_log_epoch), n_classes)
 
 
 def classify_dense(rows: DataFrame, width: int, recipe: Recipe = _DENSE_RECIPE) -> DataFrame:

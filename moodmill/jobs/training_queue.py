@@ -1,7 +1,9 @@
-"""Working through queued training requests, one at a time, with a record of every outcome."""
+"""Working through queued training requests, with a record of every outcome."""
 
 import logging
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodmill.errors import MoodmillError
-from moodmill.frames import small_table
+from moodmill.frames import concurrently, small_table
 from moodmill.jobs.train import TrainingOptions, TrainingRun, train
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.sampling import TEST, TRAIN
@@ -58,35 +60,34 @@ class TrainingQueue:
         self._runs = Ledger(spark, f"{folder}/runs")
 
     def work_through(
-        self, requests: Iterable[TrainRequest], rated_texts: DataFrame, cleaner: Cleaner
+        self,
+        requests: Iterable[TrainRequest],
+        rated_texts: DataFrame,
+        cleaner: Cleaner,
+        at_once: int = 1,
     ) -> None:
-        """Run each request that has no outcome yet on a corpus of (doc_id, text, sentiment)."""
-        # A release names its run, so a stop between publishing and recording publishes no second.
-        published = {
-            origin["run_id"]: origin | {"release_id": release_id}
-            for release_id, origin in self.releases.origins().items()
-            if "run_id" in origin
-        }
-        for request in requests:
-            if self._runs.get(request.run_id) is None:
-                self._record(published.get(request.run_id) or self._run(request, rated_texts, cleaner))
+        """Run each request that has no outcome yet on a corpus of (doc_id, text, sentiment).
+
+        Runs on small samples leave most of a cluster idle, so `at_once` requests may be trained
+        side by side. They are still published and recorded in the order given.
+        """
+        self._record_published()
+        waiting = (request for request in requests if self._runs.get(request.run_id) is None)
+        attempt = partial(_attempt, rated_texts, cleaner)
+        for group in batched(waiting, at_once):
+            for outcome, run in concurrently(self.spark, attempt, dict(enumerate(group))).values():
+                release_id = run.publish(self.releases, origin=outcome) if run else None
+                self._record(outcome | {"release_id": release_id})
 
     def runs(self) -> DataFrame:
         """The run table, with the columns of `RUN_SCHEMA`."""
         return self._runs.read("run", RUN_SCHEMA)
 
-    def _run(self, request: TrainRequest, rated_texts: DataFrame, cleaner: Cleaner) -> dict:
-        outcome = request._asdict()
-        if invalid := [name for name in ("n_samples", "epochs", "lr") if not outcome[name] > 0]:
-            return outcome | {"status": "rejected", "error": f"Not positive: {', '.join(invalid)}."}
-        recipe = Recipe(Descent(request.epochs, request.lr))
-        options = TrainingOptions(recipe, limit=request.n_samples, min_class_size=2)
-        try:
-            run = train(rated_texts, cleaner, options)
-            outcome |= _results(run)
-            return outcome | {"release_id": run.publish(self.releases, origin=outcome)}
-        except (MoodmillError, PySparkException, Py4JJavaError) as error:
-            return request._asdict() | {"status": "error", "error": str(error)}
+    def _record_published(self) -> None:
+        """Record any run that was stopped after publishing, from the outcome kept in its release."""
+        for release_id, origin in self.releases.origins().items():
+            if "run_id" in origin and self._runs.get(origin["run_id"]) is None:
+                self._record(origin | {"release_id": release_id})
 
     def _record(self, outcome: dict) -> None:
         log.info("Run %d: %s. %s", outcome["run_id"], outcome["status"], outcome.get("error", ""))
@@ -94,6 +95,21 @@ class TrainingQueue:
         self._runs.commit(outcome["run_id"], {"run": small_table(self.spark, [row], RUN_SCHEMA)})
 
 
+def _attempt(
+    rated_texts: DataFrame, cleaner: Cleaner, request: TrainRequest
+) -> tuple[dict, TrainingRun | None]:
+    """A request's row for the run table, and its models if it got that far."""
+    outcome = request._asdict()
+    if invalid := [name for name in ("n_samples", "epochs", "lr") if not outcome[name] > 0]:
+        return outcome | {"status": "rejected", "error": f"Not positive: {', '.join(invalid)}."}, None
+    try:
+        recipe = Recipe(Descent(request.epochs, request.lr))
+        run = train(rated_texts, cleaner, TrainingOptions(recipe, request.n_samples, min_class_size=2))
+    except (MoodmillError, ValueError, PySparkException, Py4JJavaError) as error:
+        return outcome | {"status": "error", "error": str(error)}, None
+    return outcome | _results(run), run
+
+
 def _results(run: TrainingRun) -> dict:
     results = {"status": "done"}
     for model in run.models:

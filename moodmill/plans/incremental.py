@@ -51,14 +51,17 @@ def stream_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current models' accuracy for each day on which streamed phrases were rated."""
     tables = Tables(spark, data_dir)
     job = AccuracyStream(spark, new_folder(spark, "accuracy"), tables.releases.load())
-    return job.catch_up(_rating_stream(tables)).read()
+    ratings = as_texts(tables.stream("phrases"), "phrases", "sentiment", "added_at")
+    return job.catch_up(ratings).read()
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current TF-IDF model's weights after one update per week of streamed ratings."""
     tables = Tables(spark, data_dir)
     job = OnlineTraining(spark, new_folder(spark, "online"), tables.releases.load())
-    job.catch_up(_rating_stream(tables)).close_week()
+    # The table's files are not in order of week, so its backlog must come as one delivery.
+    ratings = as_texts(tables.stream("phrases", paced=False), "phrases", "sentiment", "added_at")
+    job.catch_up(ratings).close_week()
     return weight_listing(job.model())
 
 
@@ -78,7 +81,3 @@ def upsert_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores.load_reviews(tables.read("reviews"))
     scores.merge_backlog(tables.read("review_edits"), EDIT_BATCHES)
     return scores.read()
-
-
-def _rating_stream(tables: Tables) -> DataFrame:
-    return as_texts(tables.stream("phrases"), "phrases", "sentiment", "added_at")

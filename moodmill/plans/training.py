@@ -22,6 +22,7 @@ from moodmill.training.text import Trained, fine_tune, fit_featurizers, train_mo
 from moodmill.workspace import checkpoint, new_folder, write_table
 
 EMBEDDING_WIDTH = 64
+REQUESTS_AT_ONCE = 8
 # Every update is a Spark job, so batches grow with the data to keep their number at this.
 BATCHES_PER_EPOCH = 8
 
@@ -41,7 +42,7 @@ def run_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     queue = TrainingQueue(spark, new_folder(spark, "queue"))
     requests = queued_requests(tables.read("train_requests"))
-    queue.work_through(requests, tables.texts("phrases", "sentiment"), tables.cleaner)
+    queue.work_through(requests, tables.texts("phrases", "sentiment"), tables.cleaner, REQUESTS_AT_ONCE)
     return queue.runs().select(
         *TrainRequest._fields,
         "status",

@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints hold intermediate results only, so Spark may drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training runs and micro-batches repeat more distinct stages than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -46,6 +46,7 @@ _TEXT_COLUMNS = {
     "reviews": ("review_id", "review_text"),
     "documents": ("doc_id", "text"),
 }
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def as_texts(rows: DataFrame, table: str, *more: str) -> DataFrame:
@@ -70,10 +71,16 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream, which takes up the files that are added to it."""
-        # Written as a pattern, the path may name a single file as well as a folder.
+    def stream(self, name: str, *, paced: bool = True) -> DataFrame:
+        """A table as a stream, which takes up the files that are added to it.
+
+        If `paced`, a large backlog is cut into micro-batches by file; else it comes as one.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
+        if paced:
+            n_cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", n_cores * _BATCH_BYTES_PER_CORE)
+        # Written as a pattern, the path may name a single file as well as a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def texts(self, name: str, *more: str) -> DataFrame:

@@ -8,7 +8,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.frames import cached
 from moodmill.sources.ledger import Ledger
 
 # State that no watermark may expire grows without bound, so it belongs on disk, not on the heap.
@@ -38,12 +37,12 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        """Handle a non-empty micro-batch, which may have been handled before."""
+        """Handle a micro-batch, which may be empty or may have been handled before."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With `every`, like '10 seconds', it runs on; else it ends once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self._handle).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
         with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
@@ -52,12 +51,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self
 
-    def _handle(self, batch: DataFrame, batch_no: int) -> None:
-        # Stateful operators upstream must run once and to the end, whatever `process` reads.
-        with cached(batch):
-            if batch.count():
-                self.process(batch, batch_no)
-
 
 @contextmanager
 def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

@@ -62,9 +62,10 @@ class OnlineTraining(StreamJob):
             self._saved().note["week"] + _DAYS_PER_WEEK,
         )
         rows = batch.withColumn("week", F.greatest("week", F.lit(open_week)))
-        note = {"last_week": rows.select(F.max("week")).first()[0]}
-        entry = self.ledger.commit(batch_no, {"inbox": rows}, note)
-        self._apply_through(entry.note["last_week"] - _DAYS_PER_WEEK)
+        last_week = rows.select(F.max("week")).first()[0]
+        if last_week is not None:
+            entry = self.ledger.commit(batch_no, {"inbox": rows}, {"last_week": last_week})
+            self._apply_through(entry.note["last_week"] - _DAYS_PER_WEEK)
 
     def close_week(self) -> None:
         """Declare the newest week complete and apply it. Call this while the stream is stopped."""

@@ -1,13 +1,16 @@
 """Jobs over the stream of scoring calls: (request_id, sent_at, received_at, body)."""
 
-from collections.abc import Mapping
+from abc import abstractmethod
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import union_all
+from moodmill.frames import cached, union_all
 from moodmill.functions import utc
 from moodmill.functions.labels import class_columns
 from moodmill.functions.parsing import request_text
@@ -41,8 +44,29 @@ class RequestJob(StreamJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        first_seen = stream.dropDuplicates(["request_id"])
-        return first_seen.withColumn("text", request_text(F.col("body")))
+        thinned = stream.mapInArrow(_drop_nearby_repeats, stream.schema)
+        return thinned.dropDuplicates(["request_id"]).withColumn("text", request_text(F.col("body")))
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        # Deduplication must run once and to the end, however much of the batch is read after.
+        with cached(batch):
+            if batch.count():
+                self.handle(batch, batch_no)
+
+    @abstractmethod
+    def handle(self, batch: DataFrame, batch_no: int) -> None:
+        """Handle a batch of requests that no other batch holds."""
+
+
+def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep one copy of a request per Arrow batch.
+
+    A stream's deduplication shuffles every row, so without this a storm of retries of one request
+    would all land in one task.
+    """
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
 
 
 class ScoringStream(RequestJob):
@@ -52,7 +76,7 @@ class ScoringStream(RequestJob):
         super().__init__(spark, folder)
         self.release = release
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def handle(self, batch: DataFrame, batch_no: int) -> None:
         valid, invalid = batch.where("text IS NOT NULL"), batch.where("text IS NULL")
         texts = valid.selectExpr("request_id AS doc_id", "'ok' AS status", "text")
         answers = [
@@ -81,7 +105,7 @@ class SwappingScoringStream(RequestJob):
         self.catalog = catalog
         self._load = cache(catalog.load)
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def handle(self, batch: DataFrame, batch_no: int) -> None:
         status = (
             F.when(F.col("text").isNull(), "invalid")
             .when(F.col("release_id").isNull(), "not_trained")
@@ -121,7 +145,7 @@ class HourlySentiment(RequestJob):
         self.release = release.only(model)
         self._table = MergedTable.of_sums(self.ledger, _HOURLY_SCHEMA, ["hour_start"])
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
+    def handle(self, batch: DataFrame, batch_no: int) -> None:
         texts = batch.select(
             F.col("request_id").alias("doc_id"),
             utc.hour_start(F.coalesce("sent_at", "received_at")).alias("hour_start"),

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import stack
+from moodmill.frames import fetch_settings, stack
 from moodmill.session import FETCHED_NUMBERS
 from moodmill.training import kernels
 from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question
@@ -61,11 +61,12 @@ class Blocks:
         self._blocks = checkpoint(packed).persist()
         self._cached = [self._blocks]
         summary = self._blocks.groupBy("part").agg(
-            F.expr(class_sums("class_sizes", n_classes)), F.expr("sum(length(values)) DIV 8")
+            F.expr(f"{class_sums('class_sizes', n_classes)} AS sizes"),
+            F.expr("sum(length(values)) DIV 8 AS cells"),
         )
-        parts = summary.collect()
-        self._class_sizes = {part: sizes for part, sizes, _ in parts}
-        self._cells = {part: cells for part, _, cells in parts}
+        parts = fetch_settings(summary, "batches of training rows")
+        self._class_sizes = {row["part"]: row["sizes"] for row in parts}
+        self._cells = {row["part"]: row["cells"] for row in parts}
 
     def __enter__(self) -> Self:
         return self

@@ -4,10 +4,10 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodmill.frames import stack
 from moodmill.functions.labels import N_CLASSES
@@ -58,36 +58,39 @@ def fit_model(task: Task, n_classes: int = N_CLASSES) -> Fit:
 
 def fit_models[K](tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, Fit]:
     """Fit independent models in step. Tasks given the same `rows` object share one copy of it."""
-    matrices = {id(task.rows): task.rows for task in tasks.values()}
-    part_of = {key: list(matrices).index(id(task.rows)) for key, task in tasks.items()}
-    parts = {
-        part: rows.where(F.col("label").between(0, n_classes - 1)).select("doc_id", "label", "cells")
-        for part, rows in enumerate(matrices.values())
-    }
-    with Blocks(stack(parts, "part"), n_classes) as blocks, ExitStack() as cleanup:
-        starts = [_start(task, blocks, part_of[key]) for key, task in tasks.items()]
+    matrices = list(dict.fromkeys(task.rows for task in tasks.values()))
+    part_of = {key: matrices.index(task.rows) for key, task in tasks.items()}
+    in_range = f"label BETWEEN 0 AND {n_classes - 1}"
+    parts = [rows.where(in_range).select("doc_id", "label", "cells") for rows in matrices]
+    with Blocks(stack(dict(enumerate(parts)), "part"), n_classes) as blocks, ExitStack() as cleanup:
+        fresh_start = cache(partial(_fresh_start, blocks))
+        starts = [
+            fresh_start(part_of[key], task.recipe.noise) if task.start is None else task.start
+            for key, task in tasks.items()
+        ]
         runs = {}
-        for (key, task), weights in zip(tasks.items(), load_weights(starts, n_classes), strict=True):
-            part, recipe = part_of[key], task.recipe
-            sizes = blocks.class_sizes(part)
-            class_weights = balanced_weights(sizes) if recipe.balanced else np.ones(n_classes)
-            problem = Problem(parts[part], blocks, part, class_weights, recipe.penalty, task.on_epoch)
-            run = recipe.solver.run(problem, Fit(weights, task.history))
+        for (key, task), start in zip(tasks.items(), load_weights(starts, n_classes), strict=True):
+            problem = _problem(task, parts[part_of[key]], blocks, part_of[key])
+            run = task.recipe.solver.run(problem, Fit(start, task.history))
             runs[key] = cleanup.enter_context(closing(run))
         return _run_in_step(runs)
 
 
-def _start(task: Task, blocks: Blocks, part: int) -> DataFrame:
-    if task.start is not None:
-        return task.start.select("idx", "weights")
-    if not task.recipe.noise:
+def _problem(task: Task, rows: DataFrame, blocks: Blocks, part: int) -> Problem:
+    sizes = blocks.class_sizes(part)
+    class_weights = balanced_weights(sizes) if task.recipe.balanced else np.ones(len(sizes))
+    return Problem(rows, blocks, part, class_weights, task.recipe.penalty, task.on_epoch)
+
+
+def _fresh_start(blocks: Blocks, part: int, noise: float) -> DataFrame:
+    if not noise:
         return blocks.zeros(part)
     # Box-Muller on two hashes, so that a weight's noise does not depend on the partitioning.
     radius, angle = (
         f"((xxhash64({SEED}, idx, label, {draw}) >>> 11) + 1) / {2**53}D" for draw in (0, 1)
     )
     normal = f"sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
-    noisy = f"transform(weights, (zero, label) -> {task.recipe.noise!r}D * {normal}) AS weights"
+    noisy = f"transform(weights, (zero, label) -> {noise}D * {normal}) AS weights"
     return blocks.zeros(part).selectExpr("idx", noisy)
 
 

@@ -9,8 +9,9 @@ A solver is a generator. It yields a `Probe` whenever it needs to see the data a
 
 import math
 from collections import deque
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,10 @@ from moodmill.operators.metrics import PROBABILITY_FLOOR
 from moodmill.operators.sampling import SEED, with_batches
 from moodmill.training.blocks import Answer, Blocks, Probe
 from moodmill.training.weights import Weights
+from moodmill.workspace import checkpoint
 
+# A small matrix is shuffled for several epochs at once, up to this many rows in all.
+_ROWS_PER_SHUFFLE = 2_000_000
 # The share of the decrease promised by the slope that a step must achieve to be accepted.
 _SUFFICIENT_DECREASE = 1e-4
 # Keeps the scale of an unpenalised feature finite when all its values are zero.
@@ -103,10 +107,11 @@ class Descent:
     def run(self, problem: Problem, fit: Fit) -> Run:
         """Continue from `fit` until its history has `epochs` lines."""
         n_rows = sum(problem.blocks.class_sizes(problem.part))
-        for epoch in range(len(fit.history) + 1, self.epochs + 1):
+        epochs = range(len(fit.history) + 1, self.epochs + 1)
+        for blocks, parts in self._schedule(problem, epochs, n_rows):
             rate = fit.history[-1].lr if fit.history else self.rate
             weights, loss = fit.weights, 0.0
-            for blocks, part in self._batches(problem, epoch, n_rows):
+            for part in parts:
                 answer = yield Probe(blocks, part, weights, problem.class_weights, PROBABILITY_FLOOR)
                 loss += answer.loss * sum(blocks.class_sizes(part)) / max(n_rows, 1)
                 weights = descend(weights, answer.gradient, rate, problem.penalty)
@@ -114,15 +119,20 @@ class Descent:
             problem.on_epoch(fit)
         return fit
 
-    def _batches(self, problem: Problem, epoch: int, n_rows: int) -> Iterator[tuple[Blocks, int]]:
+    def _schedule(
+        self, problem: Problem, epochs: range, n_rows: int
+    ) -> Iterator[tuple[Blocks, Sequence[int]]]:
+        """For each epoch, the blocks that hold its batches, and those batches' parts in order."""
         if self.batch_size is None or self.batch_size >= n_rows:
-            yield problem.blocks, problem.part
+            yield from ((problem.blocks, [problem.part]) for _ in epochs)
             return
-        shuffled = with_batches(problem.rows, [epoch], self.batch_size, self.seed)
-        rows = shuffled.withColumn("part", F.col("batch_no"))
-        with Blocks(rows, problem.blocks.n_classes) as blocks:
-            for part in blocks.parts:
-                yield blocks, part
+        rows, n_batches = checkpoint(problem.rows), math.ceil(n_rows / self.batch_size)
+        for group in batched(epochs, max(_ROWS_PER_SHUFFLE // n_rows, 1)):
+            shuffled = with_batches(rows, group, self.batch_size, self.seed)
+            part = F.expr(f"epoch * {n_batches} + batch_no")
+            with Blocks(shuffled.withColumn("part", part), problem.blocks.n_classes) as blocks:
+                for epoch in group:
+                    yield blocks, range(epoch * n_batches, (epoch + 1) * n_batches)
 
 
 @dataclass(frozen=True)

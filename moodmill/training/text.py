@@ -50,14 +50,12 @@ def fit_featurizers(
 
 def train_candidates[K](candidates: Mapping[K, Candidate], n_classes: int = N_CLASSES) -> Trained[K]:
     """Train all candidates in step. Those that differ only in their recipe share a matrix."""
-    sources = {(id(c.featurizer), id(c.docs)): c for c in candidates.values()}
-    matrices = concurrently(
-        next(iter(sources.values())).docs.sparkSession,
-        lambda c: c.featurizer.vectors(c.docs.select("doc_id", "label", "bag")),
-        sources,
-    )
+    sources = {(each.featurizer, each.docs): each for each in candidates.values()}
+    spark = next(iter(candidates.values())).docs.sparkSession
+    matrices = concurrently(spark, lambda each: _matrix(each.featurizer, each.docs), sources)
     tasks = {
-        key: Task(matrices[id(c.featurizer), id(c.docs)], c.recipe) for key, c in candidates.items()
+        key: Task(matrices[each.featurizer, each.docs], each.recipe)
+        for key, each in candidates.items()
     }
     fits = fit_models(tasks, n_classes)
     return Trained(
@@ -80,8 +78,8 @@ def train_models(
 def fine_tune(model: TextModel, docs: DataFrame, recipe: Recipe) -> TextModel:
     """Train an existing model further on labelled documents. Vocabulary and idf stay frozen."""
     featurizer, start = take_apart(model)
-    rows = featurizer.vectors(docs.select("doc_id", "label", "bag"))
-    return with_weights(featurizer, fit_model(Task(rows, recipe, start), len(model.bias)).weights)
+    fit = fit_model(Task(_matrix(featurizer, docs), recipe, start), len(model.bias))
+    return with_weights(featurizer, fit.weights)
 
 
 def take_apart(model: TextModel) -> tuple[Featurizer, DataFrame]:
@@ -107,3 +105,7 @@ def weight_listing(model: TextModel) -> DataFrame:
     bias = small_table(spark, [(BIAS_TERM, model.bias)], "term string, weights array<double>")
     listed = model.vocabulary.select("term", "weights").union(bias)
     return listed.select("term", *per_class("weights", "w"))
+
+
+def _matrix(featurizer: Featurizer, docs: DataFrame) -> DataFrame:
+    return featurizer.vectors(docs.select("doc_id", "label", "bag"))

@@ -4,6 +4,7 @@ They are an array while they are small enough to broadcast, and a Spark table be
 forms offer the same few operations, which are all that the solvers use.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -11,6 +12,7 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,15 +132,19 @@ def class_sums(array: str, n_classes: int) -> str:
 
 def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
     """Turn tables of (idx, weights) into arrays if, all together, they fit the broadcast limit."""
-    spark = tables[0].sparkSession
-    max_rows = BROADCAST_WEIGHTS.of(spark) // n_classes
-    fetched = fetch_if_small(stack(dict(enumerate(tables)), "source"), max_rows)
+    spark, distinct = tables[0].sparkSession, dict(enumerate(dict.fromkeys(tables)))
+    most_uses = max(Counter(tables).values())
+    max_rows = BROADCAST_WEIGHTS.of(spark) // (n_classes * most_uses)
+    fetched = fetch_if_small(stack(distinct, "source"), max_rows)
     if fetched is None:
-        return [TableWeights(checkpoint(table), n_classes) for table in tables]
-    fetched = fetched.sort_by("idx")
-    source, idx = fetched["source"].to_numpy(), fetched["idx"].to_numpy().astype(np.int64)
-    values = as_matrix(fetched["weights"], n_classes)
-    return [ArrayWeights(spark, idx[source == i], values[source == i]) for i in range(len(tables))]
+        loaded = {table: TableWeights(checkpoint(table), n_classes) for table in distinct.values()}
+    else:
+        loaded = {}
+        for source, table in distinct.items():
+            rows = fetched.filter(pc.field("source") == source).sort_by("idx")
+            idx = rows["idx"].to_numpy().astype(np.int64)
+            loaded[table] = ArrayWeights(spark, idx, as_matrix(rows["weights"], n_classes))
+    return [loaded[table] for table in tables]
 
 
 def load_one(table: DataFrame, n_classes: int) -> Weights:

@@ -14,7 +14,7 @@ from moodmill.frames import small_table
 from moodmill.functions import porter
 from moodmill.functions.grams import gram_bag, grams_of_order
 from moodmill.functions.parsing import request_text
-from moodmill.functions.text import normalize
+from moodmill.functions.text import normalize, split_words
 from moodmill.plans.shared_sql import STEMS, statement
 from tests.awkward_data import ODD_BODIES, ODD_TEXTS, STOP_LIST
 from tests.brute_force import bag_of, terms_of
@@ -84,6 +84,11 @@ def test_normalize_ignores_the_locale(spark, language):
         locales.setDefault(usual)
 
 
+def test_splitting_ignores_the_bytes_after_the_last_text():
+    followed_by_junk = pa.array([b"Good\xc2\xa0film ", b"\xff\xff"]).slice(0, 1).view(pa.string())
+    assert split_words(followed_by_junk).to_pylist() == [["good", "film", ""]]
+
+
 def test_english_cleaning(spark):
     examples = {
         "love loves loving loved": "love love love love",
