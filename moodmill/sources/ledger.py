@@ -1,28 +1,27 @@
 """All-or-nothing writes on plain Parquet folders, for output that must survive a stop.
 
-Every attempt goes to a folder of its own and counts only once an empty marker file is there.
+Every attempt goes to a folder of its own and counts only once an empty marker file is beside it.
 Nothing is renamed, overwritten or deleted, so this also holds on object stores. A ledger has
 one writer at a time, and any number of readers.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import lru_cache
 from typing import Self
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodmill.frames import concurrently, other_columns, small_table
+from moodmill.sources import files
 
 SNAPSHOT_EVERY = 32
-_MARKER = "_COMMITTED"
+_MARKER = ".committed"
 _MANIFEST = "manifest.json"
 
 
@@ -34,9 +33,9 @@ class Entry:
     number: int
     path: str
 
-    @cached_property
+    @property
     def _manifest(self) -> dict:
-        return json.loads(_read_text(self.spark, f"{self.path}/{_MANIFEST}"))
+        return _read_manifest(self.spark, self.path)
 
     @property
     def note(self) -> dict:
@@ -52,7 +51,7 @@ class Entry:
 
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][name])
-        return self.spark.read.schema(schema).parquet(_no_wildcards(f"{self.path}/{name}"))
+        return self.spark.read.schema(schema).parquet(files.literal(f"{self.path}/{name}"))
 
 
 @dataclass(frozen=True)
@@ -91,8 +90,8 @@ class Ledger:
             "note": note or {},
             "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
         }
-        _write_text(self.spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=1))
-        _write_text(self.spark, f"{path}/{_MARKER}", "")
+        files.write_text(self.spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=1))
+        files.write_text(self.spark, path + _MARKER, "")
         return Entry(self.spark, number, path)
 
     def read(self, name: str, schema: str, entries: Sequence[Entry] | None = None) -> DataFrame:
@@ -100,17 +99,14 @@ class Ledger:
         entries = self.entries() if entries is None else entries
         if not entries:
             return small_table(self.spark, [], schema)
-        paths = (_no_wildcards(f"{entry.path}/{name}") for entry in entries)
+        paths = (files.literal(f"{entry.path}/{name}") for entry in entries)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _find(self, number_pattern: str) -> list[Entry]:
-        pattern = f"{_no_wildcards(self.root)}/{number_pattern}_*/{_MARKER}"
-        files, markers = _locate(self.spark, pattern)
         found = {}
-        for marker in files.globStatus(markers) or ():
-            path = marker.getPath().toString().removesuffix(f"/{_MARKER}")
-            number = int(path.rpartition("/")[2].partition("_")[0])
-            found.setdefault(number, Entry(self.spark, number, path))
+        for marker in files.names_in(self.spark, self.root, f"{number_pattern}_*{_MARKER}"):
+            number, path = int(marker.partition("_")[0]), f"{self.root}/{marker}"
+            found.setdefault(number, Entry(self.spark, number, path.removesuffix(_MARKER)))
         return [found[number] for number in sorted(found)]
 
 
@@ -171,30 +167,6 @@ class MergedTable:
         return entries
 
 
-def _no_wildcards(path: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system of a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    files, location = _locate(spark, path)
-    stream = files.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    files, location = _locate(spark, path)
-    overwrite = False
-    stream = files.create(location, overwrite)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+@lru_cache(maxsize=256)
+def _read_manifest(spark: SparkSession, entry_path: str) -> dict:
+    return json.loads(files.read_text(spark, f"{entry_path}/{_MANIFEST}"))

@@ -17,8 +17,9 @@ from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question
 from moodmill.training.weights import ArrayWeights, TableWeights, Weights, class_sums
 from moodmill.workspace import checkpoint
 
-# A task of a pass returns one model-sized sum, so it should have much more than that to read.
-_CELLS_PER_TASK = 50_000_000
+# The share of a pass that one task takes. It returns a model-sized sum, so the fewer the better
+# as long as all cores are busy.
+_MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 200_000, 50_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,12 +109,10 @@ class Blocks:
     def _answer_by_broadcast(
         self, questions: list[Question], models: list[ArrayWeights]
     ) -> list[Answer]:
-        context = self.spark.sparkContext
         parts = {question.part for question in questions}
-        n_cells = sum(self._cells.get(part, 0) for part in parts)
-        n_tasks = max(context.defaultParallelism, math.ceil(n_cells / _CELLS_PER_TASK))
+        n_tasks = self._n_tasks(sum(self._cells.get(part, 0) for part in parts))
         blocks = self._blocks.where(f"part IN ({', '.join(map(str, parts))})").coalesce(n_tasks)
-        shared = context.broadcast([(model.idx, model.values) for model in models])
+        shared = self.spark.sparkContext.broadcast([(model.idx, model.values) for model in models])
         try:
             kernel = partial(kernels.answer_from_broadcast, questions=questions, models=shared)
             partials = blocks.mapInArrow(kernel, PARTIAL_SCHEMA)
@@ -163,6 +162,10 @@ class Blocks:
             for number, model in enumerate(models)
         ]
 
+    def _n_tasks(self, n_cells: int) -> int:
+        worthwhile = min(n_cells // _MIN_CELLS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return max(worthwhile, math.ceil(n_cells / _MAX_CELLS_PER_TASK), 2)
+
     def _add_up(self, partials: DataFrame) -> DataFrame:
         total = F.expr(f"{class_sums('weights', self.n_classes)} AS weights")
         return partials.groupBy("probe", "idx").agg(total)

@@ -124,7 +124,7 @@ class Descent:
     ) -> Iterator[tuple[Blocks, Sequence[int]]]:
         """For each epoch, the blocks that hold its batches, and those batches' parts in order."""
         if self.batch_size is None or self.batch_size >= n_rows:
-            yield from ((problem.blocks, [problem.part]) for _ in epochs)
+            yield from ((problem.blocks, [problem.part] if n_rows else []) for _ in epochs)
             return
         rows, n_batches = checkpoint(problem.rows), math.ceil(n_rows / self.batch_size)
         for group in batched(epochs, max(_ROWS_PER_SHUFFLE // n_rows, 1)):

@@ -5,7 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.errors import MoodmillError
@@ -18,12 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
     with _SETUP:
-        if context.getCheckpointDir() is None:
-            root = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(root or _temporary_root(context.master))
-        return context.getCheckpointDir()
+        return _checkpoint_dir(spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,6 +41,13 @@ def write_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@lru_cache(maxsize=1)
+def _checkpoint_dir(context: SparkContext, configured: str | None) -> str:
+    if configured or context.getCheckpointDir() is None:
+        context.setCheckpointDir(configured or _temporary_root(context.master))
+    return context.getCheckpointDir()
+
+
 def _temporary_root(master: str) -> str:
     if not master.startswith("local"):
         raise MoodmillError("Set spark.checkpoint.dir to a folder that all executors can reach.")
