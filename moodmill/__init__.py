@@ -13,8 +13,9 @@ from moodmill.operators.features import NGRAM, TFIDF, FeatureSpec, Featurizer
 from moodmill.session import build_session
 from moodmill.sources.releases import Release, ReleaseStore
 from moodmill.sources.tables import Tables
+from moodmill.training.descent import Descent
 from moodmill.training.fitting import Recipe
-from moodmill.training.solvers import Descent, Lbfgs
+from moodmill.training.lbfgs import Lbfgs
 
 __all__ = [
     "NGRAM",

@@ -24,8 +24,8 @@ from moodmill.sources.releases import ReleaseCatalog, ReleaseStore
 from moodmill.sources.tables import SCHEMAS, Tables
 from moodmill.sources.tsv import read_lines
 from moodmill.streaming.requests import ScoringStream, SwappingScoringStream
+from moodmill.training.descent import Descent
 from moodmill.training.fitting import Recipe
-from moodmill.training.solvers import Descent
 
 _ROWS_SHOWN = 100
 

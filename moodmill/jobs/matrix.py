@@ -11,7 +11,8 @@ from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.scoring import score_vectors
 from moodmill.operators.vectors import dense_cells, is_complete, usable_cells
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe, Task, fit_model
-from moodmill.training.solvers import Fit, Lbfgs
+from moodmill.training.lbfgs import Lbfgs
+from moodmill.training.problem import Fit
 
 log = logging.getLogger(__name__)
 

@@ -9,8 +9,9 @@ from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import MODEL_SPECS, FeatureSpec, Featurizer
 from moodmill.sources.ledger import Ledger
 from moodmill.sources.releases import Release, ReleaseStore
+from moodmill.training.descent import Descent
 from moodmill.training.fitting import Recipe, Task, fit_model
-from moodmill.training.solvers import Descent, Epoch, Fit
+from moodmill.training.problem import Epoch, Fit
 from moodmill.training.text import with_weights
 from moodmill.workspace import checkpoint
 
@@ -55,7 +56,7 @@ class ResumableTraining:
         return tuple(Epoch(**line) for line in latest.note.get("history", ())) if latest else ()
 
     def run(self, stop_after: int | None = None) -> None:
-        """Train from the last saved epoch up to `stop_after`, or to the end and publish the model."""
+        """Train on from the last saved epoch: up to `stop_after`, or to the end and publish."""
         setup = self._epochs.get(_SETUP)
         if setup is None:
             raise TrainingError(f"No training has been prepared in {self._epochs.root}.")

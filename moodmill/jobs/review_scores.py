@@ -19,7 +19,7 @@ _INITIAL_BATCH = 0
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
-    """Each review's row with the highest version. A much edited review is reduced before the shuffle."""
+    """Each review's highest version. A much edited review is reduced before the shuffle."""
     rest = ", ".join(other_columns(rows, "review_id"))
     latest = rows.groupBy("review_id").agg(F.expr(f"max_by(struct({rest}), {_VERSION}) AS row"))
     return latest.select("review_id", "row.*")
@@ -37,7 +37,7 @@ class ReviewScores:
         self._table = MergedTable(Ledger(spark, folder), _SCHEMA, latest_versions)
 
     def load_reviews(self, reviews: DataFrame) -> None:
-        """Start the table with the scores of (review_id, review_text), unless it has been started."""
+        """Start the table with the scores of (review_id, review_text), unless that is done."""
         if self._table.has(_INITIAL_BATCH):
             return
         originals = reviews.selectExpr(
@@ -57,9 +57,8 @@ class ReviewScores:
         if self._table.has(batch_no):
             return
         with cached(latest_versions(edits)) as winners:
-            stored = lookup(
-                self._table.stored_rows(), winners.select("review_id"), ["review_id"], salt_by="edit_id"
-            )
+            edited = winners.select("review_id")
+            stored = lookup(self._table.stored_rows(), edited, ["review_id"], salt_by="edit_id")
             versions = stored.groupBy("review_id").agg(F.expr(f"max({_VERSION}) AS stored"))
             changes = winners.join(versions, "review_id", "left")
             changes = changes.where(f"stored IS NULL OR {_VERSION} > stored").drop("stored")

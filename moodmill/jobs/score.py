@@ -18,11 +18,10 @@ def verdicts(release: Release, texts: DataFrame) -> DataFrame:
     ``top_words`` names those words, ``top_score`` is the first one's largest absolute score and
     ``words`` holds every listed word with its score for each class.
     """
-    per_model = [
-        column
-        for name in release.models
-        for column in (F.expr(f"{name}.pred AS {name}_pred"), *per_class(f"{name}.proba", f"{name}_p"))
-    ]
+    per_model = []
+    for name in release.models:
+        per_model.append(F.col(f"{name}.pred").alias(f"{name}_pred"))
+        per_model.extend(per_class(f"{name}.proba", f"{name}_p"))
     return release.score(texts, explain=EXPLAINED_MODEL).select(
         *other_columns(texts, "text"),
         *per_model,

@@ -18,8 +18,8 @@ from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.sampling import TEST, TRAIN
 from moodmill.sources.ledger import Ledger
 from moodmill.sources.releases import ReleaseStore
+from moodmill.training.descent import Descent
 from moodmill.training.fitting import Recipe
-from moodmill.training.solvers import Descent
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ class TrainingQueue:
         return self._runs.read("run", RUN_SCHEMA)
 
     def _record_published(self) -> None:
-        """Record any run that was stopped after publishing, from the outcome kept in its release."""
+        """Record any run that was stopped after publishing, from what its release says."""
         for release_id, origin in self.releases.origins().items():
             if "run_id" in origin and self._runs.get(origin["run_id"]) is None:
                 self._record(origin | {"release_id": release_id})
@@ -101,10 +101,12 @@ def _attempt(
     """A request's row for the run table, and its models if it got that far."""
     outcome = request._asdict()
     if invalid := [name for name in ("n_samples", "epochs", "lr") if not outcome[name] > 0]:
-        return outcome | {"status": "rejected", "error": f"Not positive: {', '.join(invalid)}."}, None
+        message = f"Not positive: {', '.join(invalid)}."
+        return outcome | {"status": "rejected", "error": message}, None
     try:
         recipe = Recipe(Descent(request.epochs, request.lr))
-        run = train(rated_texts, cleaner, TrainingOptions(recipe, request.n_samples, min_class_size=2))
+        options = TrainingOptions(recipe, limit=request.n_samples, min_class_size=2)
+        run = train(rated_texts, cleaner, options)
     except (MoodmillError, ValueError, PySparkException, Py4JJavaError) as error:
         return outcome | {"status": "error", "error": str(error)}, None
     return outcome | _results(run), run

@@ -36,8 +36,9 @@ from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import TFIDF, FeatureSpec, Featurizer
 from moodmill.operators.scoring import score_vectors
 from moodmill.operators.vectors import dense_cells
+from moodmill.training.descent import Descent
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe, Task, fit_model
-from moodmill.training.solvers import Descent, Lbfgs
+from moodmill.training.lbfgs import Lbfgs
 from moodmill.training.weights import TableWeights
 
 

@@ -36,7 +36,7 @@ def weightiest_words(docs: DataFrame, model: TextModel, count: int = TOP_WORDS)
 
 
 def with_influence(words: DataFrame) -> DataFrame:
-    """Add ``influence``: the scores of `weightiest_words` in percent of the document's strongest."""
+    """Add ``influence``: the scores of `weightiest_words` in percent of the text's strongest."""
     strongest = F.max("strength").over(Window.partitionBy("doc_id"))
     return (
         words.withColumn("_full", F.greatest(strongest, F.lit(MIN_FULL_INFLUENCE)))

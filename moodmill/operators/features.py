@@ -125,7 +125,7 @@ class Featurizer:
         return gathered.drop("_length")
 
     def fitted_shape(self, n_docs: int) -> MatrixShape:
-        """The shape of the matrix of the `n_docs` documents it was fitted on, without building it."""
+        """The shape of the matrix of the `n_docs` it was fitted on, read off the vocabulary."""
         filled = "if(idf = 0, 0, df)" if self.spec.weighting == "tfidf" else "df"
         totals = self.vocabulary.selectExpr("count(*)", f"coalesce(sum({filled}), 0)")
         n_features, n_nonzero = totals.first()

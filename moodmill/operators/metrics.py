@@ -66,7 +66,7 @@ def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
 
 
 def confusion(predictions: DataFrame, models: Iterable[str]) -> DataFrame:
-    """Every (model, label, pred) with its count. On the diagonal the shares are recall and precision."""
+    """Counts per (model, label, pred). On the diagonal, the two shares are recall and precision."""
     counts = predictions.groupBy("model", "label", "pred").agg(F.count("*").alias("n_rows"))
     shares = {
         f"share_of_{axis}": F.try_divide(
@@ -78,7 +78,7 @@ def confusion(predictions: DataFrame, models: Iterable[str]) -> DataFrame:
 
 
 def class_outcomes(predictions: DataFrame, models: Iterable[str]) -> DataFrame:
-    """Per model and label: the rows that have it, those predicted as it, and those that are both."""
+    """Per model and label: the rows that have it, those predicted as it, and those with both."""
     counts = predictions.groupBy("model", F.col("label").alias("truth"), "pred").count()
     outcomes = (
         counts.withColumn("label", F.explode(F.lit(list(LABELS))))

@@ -1,4 +1,8 @@
-"""Applying softmax models: a join of grams to weights, then one sum per document and class."""
+"""Applying softmax models: a join of grams to weights, then one sum per document and class.
+
+Several models are scored side by side, each in working columns that end in its number, or slot.
+The sums are spelled out class by class, which keeps all of it inside Spark's generated code.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,7 +14,6 @@ from moodmill.frames import concurrently, other_columns, union_all
 from moodmill.operators.features import Featurizer, orders_of
 from moodmill.operators.joins import lookup
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries
-from moodmill.session import BROADCAST_BYTES
 
 # How many words explain a text.
 TOP_WORDS = 15
@@ -27,13 +30,15 @@ class TextModel(Featurizer):
 def score(
     docs: DataFrame,
     models: Mapping[str, TextModel],
+    fields: Sequence[str] = VERDICT,
     *,
     explain: str | None = None,
     top_words: int = TOP_WORDS,
 ) -> DataFrame:
     """Score documents with any number of models in a single pass.
 
-    ``bag`` is replaced by ``n_terms`` and one struct per model, named as in `models`, of:
+    ``bag`` is replaced by ``n_terms`` and one struct per model, named as in `models`, with the
+    chosen `fields` out of:
 
     - ``n_known`` and ``n_matched``: the distinct known grams, and their occurrences;
     - ``logits`` and ``proba``: one number per class;
@@ -48,31 +53,23 @@ def score(
     if explain is not None:
         totals.append(_weightiest_words(list(models).index(explain), models[explain], top_words))
     summed = _matches(docs, list(models.values())).groupBy(*carried).agg(*map(F.expr, totals))
-
-    results = []
-    for slot, name in enumerate(models):
-        fields = [f"_known_{slot} AS n_known", f"_matched_{slot} AS n_matched", *_verdict(slot)]
-        results.append(F.expr(f"struct({', '.join(fields)})").alias(name))
     scored = _with_softmax(summed, [_logits(slot, model) for slot, model in slots])
+    results = [F.struct(*_fields(slot, fields)).alias(name) for slot, name in enumerate(models)]
     return scored.select(*carried, *results, *([] if explain is None else ["words"]))
 
 
-def one_row_per_model(
-    scored: DataFrame, keys: Mapping[str, Sequence[Column]], fields: Sequence[str]
-) -> DataFrame:
-    """Unpivot the structs of `score`. `keys` gives each one's name and the columns that mark it."""
-    rows = [
-        F.struct(*marks, *(f"`{name}`.{field}" for field in fields)) for name, marks in keys.items()
-    ]
-    return scored.select(*other_columns(scored, *keys), F.inline(F.array(*rows)))
+def one_row_per_model(scored: DataFrame, marks: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Unpivot the structs of `score`. `marks` has, by struct, the columns that identify it."""
+    rows = [F.struct(*columns, f"`{name}`.*") for name, columns in marks.items()]
+    return scored.select(*other_columns(scored, *marks), F.inline(F.array(*rows)))
 
 
 def predictions(
     docs: DataFrame, models: Mapping[str, TextModel], fields: Sequence[str] = VERDICT
 ) -> DataFrame:
-    """The chosen `fields` of `score`, with one row per document and ``model``."""
-    keys = {name: [F.lit(name).alias("model")] for name in models}
-    return one_row_per_model(score(docs, models), keys, fields)
+    """The result of `score`, with one row per document and ``model``."""
+    marks = {name: [F.lit(name).alias("model")] for name in models}
+    return one_row_per_model(score(docs, models, fields), marks)
 
 
 def score_vectors(rows: DataFrame, weights: DataFrame, bias: Sequence[float]) -> DataFrame:
@@ -85,7 +82,7 @@ def score_vectors(rows: DataFrame, weights: DataFrame, bias: Sequence[float]) ->
     dots = [F.expr(f"sum(val * weights[{label}]) AS _dot_{label}") for label in range(len(bias))]
     logits = [f"{value}D + coalesce(_dot_{label}, 0D)" for label, value in enumerate(bias)]
     scored = _with_softmax(cells.groupBy(*carried).agg(*dots), [logits])
-    return scored.select(*carried, *map(F.expr, _verdict(0)))
+    return scored.select(*carried, *_fields(0, ["logits", *VERDICT]))
 
 
 def class_and_confidence(model: str) -> list[Column]:
@@ -93,29 +90,32 @@ def class_and_confidence(model: str) -> list[Column]:
     return [F.col(f"{model}.{field}").alias(f"{model}_{field}") for field in ("pred", "confidence")]
 
 
-def _matches(docs: DataFrame, models: Sequence[TextModel]) -> DataFrame:
-    """The known grams with their value and weights under each model; at least a row per document.
-
-    Vocabularies too large to broadcast are merged first, so that the grams are shuffled once.
-    """
-    spark = docs.sparkSession
-    tables = [
+def _merged_vocabulary(models: Sequence[TextModel]) -> DataFrame:
+    """One row per gram with every model's idf and weights, so that a gram is looked up once."""
+    stacked = union_all(
         model.vocabulary.selectExpr(
             "term",
             f"idf AS _idf_{slot}",
             *(f"weights[{label}] AS _w_{slot}_{label}" for label in range(len(model.bias))),
         )
         for slot, model in enumerate(models)
-    ]
-    n_bytes = sum(concurrently(spark, lambda m: m.extent.n_bytes, dict(enumerate(models))).values())
-    if len(tables) > 1 and n_bytes > BROADCAST_BYTES.of(spark):
-        stacked = union_all(tables)
-        numbers = [F.max(name).alias(name) for name in other_columns(stacked, "term")]
-        tables = [stacked.groupBy("term").agg(*numbers)]
-
-    entries = bag_entries(docs, orders_of(model.spec for model in models))
-    for table in tables:
-        entries = lookup(entries, table, ["term"], "left", table_bytes=n_bytes)
+    )
+    if len(models) == 1:
+        return stacked
+    numbers = [F.expr(f"max({name}) AS {name}") for name in other_columns(stacked, "term")]
+    return stacked.groupBy("term").agg(*numbers)
+
+
+def _matches(docs: DataFrame, models: Sequence[TextModel]) -> DataFrame:
+    """The known grams with their value and weights under each model; at least a row per text."""
+    extents = concurrently(docs.sparkSession, lambda model: model.extent, dict(enumerate(models)))
+    entries = lookup(
+        bag_entries(docs, orders_of(model.spec for model in models)),
+        _merged_vocabulary(models),
+        ["term"],
+        "left",
+        table_bytes=sum(extent.n_bytes for extent in extents.values()),
+    )
     values = [
         f"{model.spec.raw_value(f'_idf_{slot}')} AS _value_{slot}"
         for slot, model in enumerate(models)
@@ -172,11 +172,15 @@ def _with_softmax(rows: DataFrame, logits: Sequence[Sequence[str]]) -> DataFrame
     return rows.selectExpr("*", *arrays).selectExpr("*", *odds).selectExpr("*", *probabilities)
 
 
-def _verdict(slot: int) -> list[str]:
+def _fields(slot: int, names: Sequence[str]) -> list[Column]:
+    """The named results of a model. Spark drops the sums that none of them needs."""
     proba = f"_proba_{slot}"
-    return [
-        f"_logits_{slot} AS logits",
-        f"{proba} AS proba",
-        f"int(array_position({proba}, array_max({proba})) - 1) AS pred",
-        f"array_max({proba}) AS confidence",
-    ]
+    available = {
+        "n_known": f"_known_{slot}",
+        "n_matched": f"_matched_{slot}",
+        "logits": f"_logits_{slot}",
+        "proba": proba,
+        "pred": f"int(array_position({proba}, array_max({proba})) - 1)",
+        "confidence": f"array_max({proba})",
+    }
+    return [F.expr(f"{available[name]} AS {name}") for name in names]

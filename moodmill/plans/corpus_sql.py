@@ -11,8 +11,7 @@ _CLASS_SIZES = f"""sizes AS (
 INGEST_PHRASE_FILES = statement(
     rf"""lines AS (
         SELECT file_id, line_no,
-               regexp_replace(if(line_no = 1, regexp_replace(raw_line, '^\x{{feff}}', ''), raw_line),
-                              '\r$', '') AS line
+               regexp_replace(raw_line, if(line_no = 1, '^\x{{feff}}|\r$', '\r$'), '', 'g') AS line
         FROM phrase_lines),
     split AS (
         SELECT *, CASE WHEN regexp_full_match(line, '{_FIELD}(?:\t{_FIELD})*') THEN [
@@ -22,7 +21,8 @@ INGEST_PHRASE_FILES = statement(
     records AS (
         SELECT r.file_id, r.line_no, r.fields[list_position(h.fields, 'Phrase')] AS text,
                r.fields[list_position(h.fields, 'Sentiment')] AS rating,
-               CASE WHEN list_has_all(h.fields, ['Phrase', 'Sentiment']) IS NOT TRUE THEN 'bad_header'
+               CASE WHEN list_has_all(h.fields, ['Phrase', 'Sentiment']) IS NOT TRUE
+                        THEN 'bad_header'
                     WHEN len(r.fields) IS DISTINCT FROM len(h.fields) THEN 'malformed'
                     WHEN NOT regexp_full_match(rating, '-?[0-9]{{1,9}}') THEN 'bad_sentiment'
                     ELSE 'ok' END AS status
@@ -65,7 +65,6 @@ CLASS_WEIGHTS = statement(
 )
 
 MINIBATCH_ASSIGN = f"""
-    SELECT epoch, phrase_id,
-           row_number() OVER (PARTITION BY epoch ORDER BY md5('42:' || epoch || ':' || phrase_id)) - 1
-           AS pos, pos // 256 AS batch_no
-    FROM (SELECT unnest([1, 2, 3]) AS epoch, phrase_id FROM ({RATED}))"""
+    SELECT epoch, phrase_id, row_number() OVER shuffled - 1 AS pos, pos // 256 AS batch_no
+    FROM (SELECT unnest([1, 2, 3]) AS epoch, phrase_id FROM ({RATED}))
+    WINDOW shuffled AS (PARTITION BY epoch ORDER BY md5('42:' || epoch || ':' || phrase_id))"""

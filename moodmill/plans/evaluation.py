@@ -32,7 +32,7 @@ def release_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current models' accuracy on each side of the split: the marks for a retraining to beat."""
+    """The current models' accuracy on each side of the split: what a retraining must beat."""
     tables = Tables(spark, data_dir)
     predictions = tables.releases.load().predictions(with_split(tables.rated_texts()))
     return metrics.accuracy(predictions, "model", "split")
@@ -59,7 +59,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether confidence matches accuracy, and what answering only above a confidence would gain."""
+    """Whether confidence matches accuracy, and what a confidence cut-off would gain."""
     return metrics.calibration(_rated_predictions(Tables(spark, data_dir)))
 
 
@@ -77,7 +77,8 @@ def accuracy_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
 def negation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model gets phrases right, with and without a negation and by length."""
     tables = Tables(spark, data_dir)
-    texts = spread(tables.rated_texts(), "doc_id").withColumn("negated", mentions("text", NEGATIONS))
+    negated = mentions("text", NEGATIONS)
+    texts = spread(tables.rated_texts(), "doc_id").withColumn("negated", negated)
     bands = " ".join(f"WHEN n_terms >= {least} THEN {least}" for least in reversed(LENGTH_BANDS))
     return (
         tables.releases.load()
@@ -95,7 +96,9 @@ def negation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def costliest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and class, the phrases that it gets wrong most confidently."""
     errors = metrics.worst_errors(_rated_predictions(Tables(spark, data_dir)), ERRORS_PER_CLASS)
-    return errors.selectExpr("model", "label", "error_rank", "doc_id AS phrase_id", "pred", "p_label")
+    return errors.selectExpr(
+        "model", "label", "error_rank", "doc_id AS phrase_id", "pred", "p_label"
+    )
 
 
 def _rated_predictions(tables: Tables, *more: str) -> DataFrame:

@@ -7,7 +7,8 @@ _LOSS = "-ln([p0, p1, p2][label + 1] + 1e-15)"
 RELEASE_ACCURACY = statement(
     published(RATED, "true"),
     "commonest AS (SELECT max(n) FROM (SELECT count(*) AS n FROM texts GROUP BY label))",
-    """SELECT release_id, model, count(doc_id) AS n_rows, count(*) FILTER (pred = label) AS n_correct,
+    """SELECT release_id, model, count(doc_id) AS n_rows,
+              count(*) FILTER (pred = label) AS n_correct,
               n_correct / nullif(n_rows, 0) AS accuracy,
               (FROM commonest) / nullif(count(doc_id), 0) AS majority_share
        FROM biases LEFT JOIN predictions USING (release_id, model) GROUP BY release_id, model""",
@@ -29,7 +30,8 @@ WEIGHTED_LOG_LOSS = statement(
 CONFUSION_MATRIX = statement(
     published(RATED),
     """grid AS (
-        SELECT *, unnest([0, 1, 2]) AS pred FROM (SELECT model, unnest([0, 1, 2]) AS label FROM biases)),
+        SELECT *, unnest([0, 1, 2]) AS pred
+        FROM (SELECT model, unnest([0, 1, 2]) AS label FROM biases)),
     tally AS (
         SELECT model, label, pred, count(doc_id) AS n_rows
         FROM grid LEFT JOIN predictions USING (model, label, pred) GROUP BY ALL)""",
@@ -76,6 +78,7 @@ COSTLIEST_ERRORS = statement(
     published(RATED),
     "errors AS (SELECT *, [p0, p1, p2][label + 1] AS p_label FROM predictions WHERE pred != label)",
     """SELECT model, label, (row_number() OVER ranking)::INT AS error_rank, phrase_id, pred, p_label
-       FROM errors WINDOW ranking AS (PARTITION BY model, label ORDER BY round(p_label, 9), phrase_id)
+       FROM errors
+       WINDOW ranking AS (PARTITION BY model, label ORDER BY round(p_label, 9), phrase_id)
        QUALIFY error_rank <= 100""",
 )

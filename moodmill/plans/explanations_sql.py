@@ -39,7 +39,8 @@ TOP_CLASS_TERMS = statement(
         FROM (SELECT model, term, unnest([0, 1, 2]) AS label, val * unnest([w0, w1, w2]) AS push
               FROM features)
         GROUP BY ALL)""",
-    """SELECT model, label, (row_number() OVER ranking)::INT AS term_rank, term, total_push, n_reviews
+    """SELECT model, label, (row_number() OVER ranking)::INT AS term_rank,
+              term, total_push, n_reviews
        FROM totals
        WINDOW ranking AS (PARTITION BY model, label ORDER BY round(total_push, 9) DESC, term)
        QUALIFY term_rank <= 50""",

@@ -39,7 +39,8 @@ def ngram_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews as unit-length presence flags of words and pairs."""
-    features = _fit_transform(Tables(spark, data_dir), "reviews", replace(NGRAM, weighting="binary"))
+    spec = replace(NGRAM, weighting="binary")
+    features = _fit_transform(Tables(spark, data_dir), "reviews", spec)
     return features.selectExpr("doc_id AS review_id", "term AS gram", "val")
 
 
@@ -90,7 +91,7 @@ def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the phrases' two feature matrices, and the share of their cells that is filled."""
+    """The size of the phrases' two feature matrices, and the share of filled cells."""
     docs = checkpoint(Tables(spark, data_dir).docs("phrases", MODEL_ORDERS))
     n_docs = docs.count()
     rows = [(name, *each.fitted_shape(n_docs)) for name, each in fit_featurizers(docs).items()]
@@ -98,7 +99,9 @@ def feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def _fit_transform(tables: Tables, name: str, spec: FeatureSpec, *, store: bool = False) -> DataFrame:
+def _fit_transform(
+    tables: Tables, name: str, spec: FeatureSpec, *, store: bool = False
+) -> DataFrame:
     """Clean a text table once, fit a featurizer on it and apply that to the same table."""
     docs = checkpoint(tables.docs(name, spec.orders))
     featurizer = Featurizer.fit(docs, spec)

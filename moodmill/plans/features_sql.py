@@ -27,7 +27,8 @@ NGRAM_FIT_TRANSFORM = statement(
 
 NGRAM_BINARY = statement(
     fitted(REVIEWS),
-    """SELECT doc_id AS review_id, term AS gram, 1 / sqrt(count(*) OVER (PARTITION BY doc_id)) AS val
+    """SELECT doc_id AS review_id, term AS gram,
+              1 / sqrt(count(*) OVER (PARTITION BY doc_id)) AS val
        FROM features WHERE model = 'ngram'""",
 )
 
@@ -54,7 +55,8 @@ BAG_OF_WORDS = statement(
     """numbered AS (
         SELECT term, row_number() OVER (ORDER BY min([doc_id, pos])) - 1 AS idx
         FROM terms GROUP BY term HAVING count(*) >= 3),
-    filled AS (SELECT doc_id, idx, count(*) AS n FROM terms JOIN numbered USING (term) GROUP BY ALL)""",
+    filled AS (
+        SELECT doc_id, idx, count(*) AS n FROM terms JOIN numbered USING (term) GROUP BY ALL)""",
     """SELECT doc_id, (SELECT count(*) FROM numbered) AS n_features, count(idx) AS n_nonzero,
               coalesce(string_agg(idx || ':' || n, ' ' ORDER BY idx), '') AS cells
        FROM texts LEFT JOIN filled USING (doc_id) GROUP BY doc_id""",
@@ -74,7 +76,8 @@ L2_NORMALIZE = statement(
         FROM (SELECT row_id, unnest(cells, recursive := true) FROM feature_rows)
         WHERE idx >= 0 AND val IS NOT NULL GROUP BY ALL),
     scaled AS (
-        SELECT *, total / nullif(max(abs(total)) OVER (PARTITION BY row_id), 0) AS x FROM summed)""",
+        SELECT *, total / nullif(max(abs(total)) OVER (PARTITION BY row_id), 0) AS x
+        FROM summed)""",
     """SELECT row_id, idx, coalesce(x / sqrt(sum(x * x) OVER (PARTITION BY row_id)), 0) AS val
        FROM scaled""",
 )

@@ -16,7 +16,8 @@ _CALLS = r"""
     WITH calls AS (
         SELECT DISTINCT request_id AS doc_id, sent_at, received_at,
                if(json_valid(body) AND NOT regexp_matches(
-                      regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'),
+                      regexp_replace(body, '"(?:[^"\\]|\\.)*"', '""', 'g'),
+                      '(?i),\s*[\]}]|nan|inf'),
                   body, '{}') AS body
         FROM predict_requests)
     SELECT doc_id, sent_at, received_at, if(last.type = 'VARCHAR', last.value ->> '$', NULL) AS text
@@ -57,9 +58,9 @@ STREAM_SENTIMENT_WINDOWS = statement(
     f"requests AS MATERIALIZED ({_CALLS})",
     published("SELECT doc_id, text FROM requests WHERE text IS NOT NULL"),
     f"""SELECT date_trunc('hour', {utc("coalesce(sent_at, received_at)")}) AS hour_start,
-               count(*) FILTER (pred IS NULL) AS n_invalid, count(*) FILTER (pred = 0) AS n_negative,
-               count(*) FILTER (pred = 1) AS n_neutral, count(*) FILTER (pred = 2) AS n_positive,
-               avg(confidence) AS mean_confidence
+               count(*) FILTER (pred IS NULL) AS n_invalid,
+               count(*) FILTER (pred = 0) AS n_negative, count(*) FILTER (pred = 1) AS n_neutral,
+               count(*) FILTER (pred = 2) AS n_positive, avg(confidence) AS mean_confidence
         FROM requests LEFT JOIN (SELECT * FROM predictions WHERE model = 'tfidf') USING (doc_id)
         GROUP BY ALL""",
 )

@@ -30,8 +30,8 @@ _SHIFT_SCHEMA = (
 
 def score_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every review with both current models, name its weightiest words and store it all."""
-    tables = Tables(spark, data_dir)
-    scores = score_table(tables.releases.load(), tables.texts("reviews"), new_folder(spark, "scores"))
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "scores")
+    scores = score_table(tables.releases.load(), tables.texts("reviews"), folder)
     return scores.withColumnRenamed("doc_id", "review_id").drop("words")
 
 
@@ -63,7 +63,7 @@ def class_logits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the two current models' predictions for the reviews line up, and how far apart they are."""
+    """Where the two current models agree on the reviews, and how far apart they are."""
     tables = Tables(spark, data_dir)
     scored = tables.releases.load().score(tables.texts("reviews"))
     return agreement(scored, "tfidf", "ngram").withColumnRenamed("n_docs", "n_reviews")
@@ -79,12 +79,12 @@ def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def film_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film and week, the n-gram model's predictions and net sentiment, also to date."""
     tables = Tables(spark, data_dir)
-    reviews = tables.texts("reviews", "film_id", "posted_at").dropna(subset=["film_id", "posted_at"])
+    reviews = tables.texts("reviews", "film_id", "posted_at")
     counts = class_columns("n")
     weeks = (
         tables.releases.load()
         .only("ngram")
-        .predictions(reviews)
+        .predictions(reviews.dropna(subset=["film_id", "posted_at"]))
         .groupBy("film_id", utc.week_start("posted_at").alias("week_start"))
         .agg(
             *(F.expr(f"count_if(pred = {label}) AS {name}") for label, name in enumerate(counts)),

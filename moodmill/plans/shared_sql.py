@@ -18,7 +18,9 @@ STOP_SET = """stop_set AS (
                        'really', 'truly', 'just', 'only'))"""
 
 # Unicode's White_Space characters and the four ASCII separators.
-_SPACE = r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_SPACE = (
+    r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
 
 # Porter's conditions as patterns. A y that acts as a consonant is written Y while stemming.
 _M_ABOVE_0 = "[aeiouy][^aeiouy]"
@@ -30,7 +32,8 @@ _STEP_2 = """MAP {
     'ation': 'ate', 'ator': 'ate', 'alism': 'al', 'iveness': 'ive', 'fulness': 'ful',
     'ousness': 'ous', 'aliti': 'al', 'iviti': 'ive', 'biliti': 'ble'}"""
 _STEP_3 = """MAP {
-    'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '', 'ness': ''}"""
+    'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '',
+    'ness': ''}"""
 _STEP_4 = "al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ion|ou|ism|ate|iti|ous|ive|ize"
 
 
@@ -53,7 +56,8 @@ def tokens(texts: str) -> str:
     return f"""texts AS MATERIALIZED ({texts}),
     tokens AS MATERIALIZED (
         SELECT doc_id, (generate_subscripts(words, 1) - 1)::INT AS pos, unnest(words) AS token
-        FROM (SELECT doc_id, regexp_extract_all({normalized("text")}, '[a-z]+') AS words FROM texts))"""
+        FROM (SELECT doc_id, regexp_extract_all({normalized("text")}, '[a-z]+') AS words
+              FROM texts))"""
 
 
 def _split_suffix(source: str, suffixes: str) -> str:
@@ -69,7 +73,8 @@ def _replace_suffix(source: str, rules: str) -> str:
 
 
 STEMS = rf"""marked AS (
-        SELECT token, regexp_replace(regexp_replace(token, '^y', 'Y'), '([aeiouy])y', '\1Y', 'g') AS w
+        SELECT token,
+               regexp_replace(regexp_replace(token, '^y', 'Y'), '([aeiouy])y', '\1Y', 'g') AS w
         FROM (SELECT DISTINCT token FROM tokens)),
     step_1a AS MATERIALIZED (
         SELECT token, regexp_replace(w, '(ss|i)es$|([^s])s$', '\1\2') AS w FROM marked),
@@ -116,7 +121,8 @@ def cleaned(texts: str) -> str:
         SELECT * FROM (
             SELECT doc_id, unnest([1, 2, 3]) AS gram_order, pos,
                    unnest([a, a || '_' || b, a || '_' || b || '_' || c]) AS term
-            FROM (SELECT doc_id, pos, term AS a, lead(term) OVER run AS b, lead(term, 2) OVER run AS c
+            FROM (SELECT doc_id, pos, term AS a,
+                         lead(term) OVER run AS b, lead(term, 2) OVER run AS c
                   FROM terms WINDOW run AS (PARTITION BY doc_id ORDER BY pos)))
         WHERE term IS NOT NULL),
     bags AS (
@@ -163,17 +169,20 @@ def published(texts: str, releases: str = CURRENT) -> str:
             SELECT release_id, 'tfidf' AS model,
                    tfidf_b_negative AS b0, tfidf_b_neutral AS b1, tfidf_b_positive AS b2
             FROM model_releases
-            UNION ALL SELECT release_id, 'ngram', ngram_b_negative, ngram_b_neutral, ngram_b_positive
+            UNION ALL
+            SELECT release_id, 'ngram', ngram_b_negative, ngram_b_neutral, ngram_b_positive
             FROM model_releases)
         WHERE {releases}),
     weights AS (
-        SELECT release_id, model, term, idx, idf, w_negative AS w0, w_neutral AS w1, w_positive AS w2
+        SELECT release_id, model, term, idx, idf,
+               w_negative AS w0, w_neutral AS w1, w_positive AS w2
         FROM (SELECT *, 'tfidf' AS model FROM tfidf_terms
               UNION ALL BY NAME SELECT *, 'ngram' AS model FROM ngram_terms)
         WHERE {releases}),
     features AS MATERIALIZED (
         SELECT *, {_UNIT_LENGTH}
-        FROM (SELECT *, coalesce(idf * n / n_terms, n) AS raw_val FROM bags JOIN weights USING (term))
+        FROM (SELECT *, coalesce(idf * n / n_terms, n) AS raw_val
+              FROM bags JOIN weights USING (term))
         WINDOW doc AS (PARTITION BY release_id, model, doc_id)),
     logits AS (
         SELECT doc_id, release_id, model, count(term) AS n_known, coalesce(sum(n), 0) AS n_matched,
@@ -241,7 +250,7 @@ def descent(penalty: float) -> str:
 
 
 def fine_tuned(texts: str, step: str) -> str:
-    """The `descent` of the current TF-IDF model, with each row's batch given by SQL for its `step`."""
+    """The `descent` of the current TF-IDF model, where `step` is SQL for a row's batch."""
     return f"""{published(texts)},
     start AS (
         SELECT 0 AS run, term, w0, w1, w2 FROM weights WHERE model = 'tfidf'

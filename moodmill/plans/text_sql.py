@@ -18,7 +18,8 @@ TOKENIZE = statement(tokens(PHRASES), "SELECT doc_id AS phrase_id, pos, token FR
 STOPWORD_SET = statement(
     tokens(PHRASES),
     STOP_SET,
-    "SELECT word, count(token) AS n_removed FROM stop_set LEFT JOIN tokens ON token = word GROUP BY 1",
+    """SELECT word, count(token) AS n_removed
+       FROM stop_set LEFT JOIN tokens ON token = word GROUP BY word""",
 )
 
 STOPWORD_FILTER = statement(
@@ -34,7 +35,8 @@ STOPWORD_FILTER = statement(
 STEM_DICTIONARY = statement(
     tokens(f"{PHRASES} UNION ALL BY NAME {REVIEWS}"),
     STEMS,
-    "SELECT token, stem, count(*) AS n_occurrences FROM tokens JOIN stems USING (token) GROUP BY ALL",
+    """SELECT token, stem, count(*) AS n_occurrences
+       FROM tokens JOIN stems USING (token) GROUP BY ALL""",
 )
 
 CLEAN_TEXT = statement(

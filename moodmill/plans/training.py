@@ -16,8 +16,9 @@ from moodmill.operators.sampling import BATCH_SIZE, train_rows, with_split
 from moodmill.operators.scoring import predictions
 from moodmill.sources.releases import ReleaseStore
 from moodmill.sources.tables import Tables
+from moodmill.training.descent import Descent
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe
-from moodmill.training.solvers import Descent, Fit
+from moodmill.training.problem import Fit
 from moodmill.training.text import Trained, fine_tune, fit_featurizers, train_models, weight_listing
 from moodmill.workspace import checkpoint, new_folder, write_table
 
@@ -42,7 +43,8 @@ def run_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     queue = TrainingQueue(spark, new_folder(spark, "queue"))
     requests = queued_requests(tables.read("train_requests"))
-    queue.work_through(requests, tables.texts("phrases", "sentiment"), tables.cleaner, REQUESTS_AT_ONCE)
+    corpus = tables.texts("phrases", "sentiment")
+    queue.work_through(requests, corpus, tables.cleaner, REQUESTS_AT_ONCE)
     return queue.runs().select(
         *TrainRequest._fields,
         "status",
@@ -69,7 +71,7 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both models after a single epoch on the rated phrases, and list the stored weights."""
+    """Publish both models after one epoch on the rated phrases, and list the stored weights."""
     tables = Tables(spark, data_dir)
     store = ReleaseStore(spark, new_folder(spark, "releases"))
     store.publish(tables.cleaner, _train_on_all(tables, Recipe(Descent(epochs=1))).models)
@@ -106,7 +108,8 @@ def gradient_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def five_class_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an n-gram model on the five grades themselves, and predict every graded phrase."""
     tables = Tables(spark, data_dir)
-    graded = tables.texts("phrases", "sentiment AS label").where(F.col("label").between(0, N_GRADES - 1))
+    phrases = tables.texts("phrases", "sentiment AS label")
+    graded = phrases.where(F.col("label").between(0, N_GRADES - 1))
     docs = checkpoint(tables.cleaner.count(with_split(graded), NGRAM.orders))
     featurizers = fit_featurizers(docs, {"ngram": NGRAM})
     trained = train_models(featurizers, train_rows(docs), n_classes=N_GRADES)

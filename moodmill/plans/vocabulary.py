@@ -63,7 +63,7 @@ def min_freq_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that retraining on today's phrases would add, drop or keep, with both idf values."""
+    """The terms that retraining on today's phrases would add, drop or keep, with their idf."""
     tables = Tables(spark, data_dir)
     published = tables.releases.load().models["tfidf"].vocabulary
     return drift(published, tables.docs("phrases", TFIDF.orders), TFIDF.orders, TFIDF.min_freq)

@@ -12,7 +12,8 @@ DOC_FREQ_IDF = statement(
 
 DOC_FREQ = statement(
     cleaned(DOCUMENTS),
-    "SELECT term, count(*) AS cf, count(DISTINCT doc_id) AS df FROM terms GROUP BY 1 HAVING cf >= 3",
+    """SELECT term, count(*) AS cf, count(DISTINCT doc_id) AS df
+       FROM terms GROUP BY term HAVING cf >= 3""",
 )
 
 IDF = statement(
@@ -46,7 +47,8 @@ MIN_FREQ_SWEEP = statement(
 VOCABULARY_DRIFT = statement(
     cleaned(PHRASES),
     f"""compared AS (
-        SELECT term, coalesce(cf, 0) AS cf, old.idf AS old_idf, if(cf >= 3, now.idf, NULL) AS new_idf
+        SELECT term, coalesce(cf, 0) AS cf, old.idf AS old_idf,
+               if(cf >= 3, now.idf, NULL) AS new_idf
         FROM (SELECT * FROM counts WHERE gram_order = 1) now
         FULL JOIN (SELECT * FROM tfidf_terms WHERE {CURRENT}) old USING (term))""",
     """SELECT term,

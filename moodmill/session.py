@@ -32,9 +32,9 @@ BROADCAST_BYTES = Limit("spark.moodmill.broadcastBytes", 128 << 20)
 # The most rows of one key that a task of such a shuffle join receives.
 ROWS_PER_KEY = Limit("spark.moodmill.rowsPerKey", 2_000_000)
 # The most weights that a training run broadcasts. Larger models stay distributed.
-BROADCAST_WEIGHTS = Limit("spark.moodmill.broadcastWeights", 4_000_000)
+BROADCAST_WEIGHTS = Limit("spark.moodmill.broadcastWeights", 8_000_000)
 # The most numbers in the tasks' partial gradients that are fetched without summing them first.
-FETCHED_NUMBERS = Limit("spark.moodmill.fetchedNumbers", 16_000_000)
+FETCHED_NUMBERS = Limit("spark.moodmill.fetchedNumbers", 4_000_000)
 
 
 def build_session(

@@ -1,4 +1,4 @@
-"""Keeping a fitted vocabulary, without any model, so that later jobs featurise texts the same way."""
+"""Keeping a fitted vocabulary, without any model, so that later jobs featurise texts alike."""
 
 from pyspark.sql import SparkSession
 
@@ -21,4 +21,5 @@ def load_featurizer(spark: SparkSession, folder: str) -> tuple[Cleaner, Featuriz
     if entry is None:
         raise MoodmillError(f"{folder} holds no fitted vocabulary.")
     spec = FeatureSpec.from_settings(entry.note["features"])
-    return Cleaner.from_settings(entry.note["cleaning"]), Featurizer(spec, entry.table("vocabulary"))
+    cleaner = Cleaner.from_settings(entry.note["cleaning"])
+    return cleaner, Featurizer(spec, entry.table("vocabulary"))

@@ -75,7 +75,9 @@ class Ledger:
         latest = self.latest()
         return latest.number + 1 if latest else 1
 
-    def commit(self, number: int, tables: Mapping[str, DataFrame], note: dict | None = None) -> Entry:
+    def commit(
+        self, number: int, tables: Mapping[str, DataFrame], note: dict | None = None
+    ) -> Entry:
         """Write an entry. If that number is already committed, return it and write nothing."""
         if existing := self.get(number):
             return existing

@@ -46,17 +46,17 @@ def predictions_by_release(
     texts: DataFrame, releases: Sequence[Release], fields: Sequence[str] = VERDICT
 ) -> DataFrame:
     """One row per text, ``release_id`` and ``model``. Releases that clean alike share one pass."""
-    models, keys = defaultdict(dict), defaultdict(dict)
+    models, marks = defaultdict(dict), defaultdict(dict)
     for release in releases:
         for name, model in release.models.items():
             slot = f"{name} of {release.release_id}"
             release_id = F.lit(release.release_id).cast("bigint").alias("release_id")
             models[release.cleaner][slot] = model
-            keys[release.cleaner][slot] = [release_id, F.lit(name).alias("model")]
+            marks[release.cleaner][slot] = [release_id, F.lit(name).alias("model")]
     passes = []
     for cleaner, group in models.items():
         docs = cleaner.count(texts, orders_of(model.spec for model in group.values()))
-        passes.append(one_row_per_model(score(docs, group), keys[cleaner], fields))
+        passes.append(one_row_per_model(score(docs, group, fields), marks[cleaner]))
     return union_all(passes)
 
 

@@ -57,8 +57,8 @@ def as_texts(rows: DataFrame, table: str, *more: str) -> DataFrame:
 
 def labelled(rated: DataFrame) -> DataFrame:
     """The rows that have a ``sentiment``, with it replaced by the three-class ``label``."""
-    sentiment = F.col("sentiment")
-    return rated.where(sentiment.isNotNull()).withColumn("label", collapse(sentiment)).drop(sentiment)
+    label = collapse(F.col("sentiment"))
+    return rated.where("sentiment IS NOT NULL").withColumn("label", label).drop("sentiment")
 
 
 class Tables:

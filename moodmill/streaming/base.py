@@ -1,4 +1,4 @@
-"""What all stream jobs share: how they start, and how a replayed batch is kept from counting twice."""
+"""What all stream jobs share: how they start, and how a replayed batch counts only once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -40,7 +40,7 @@ class StreamJob(ABC):
         """Handle a micro-batch, which may be empty or may have been handled before."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With `every`, like '10 seconds', it runs on; else it ends once caught up."""
+        """Start or resume. It ends once caught up, unless told to run `every` '10 seconds', say."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
         with _unless_configured(stream.sparkSession, _STATE_ON_DISK):

@@ -18,12 +18,15 @@ from moodmill.streaming.base import StreamJob
 class VocabularyStream(StreamJob):
     """Keeps term and document counts over a stream of (doc_id, text). Each text is read once."""
 
-    def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner, spec: FeatureSpec = TFIDF):
+    def __init__(
+        self, spark: SparkSession, folder: str, cleaner: Cleaner, spec: FeatureSpec = TFIDF
+    ):
         super().__init__(spark, folder)
         self.cleaner = cleaner
         self.spec = spec
         # The row whose term is null counts all documents, in the same commit as their terms.
-        self._counts = MergedTable.of_sums(self.ledger, "term string, cf bigint, df bigint", ["term"])
+        schema = "term string, cf bigint, df bigint"
+        self._counts = MergedTable.of_sums(self.ledger, schema, ["term"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         docs = self.cleaner.count(batch, self.spec.orders)
@@ -38,7 +41,7 @@ class VocabularyStream(StreamJob):
 
 
 class AccuracyStream(StreamJob):
-    """Keeps a release's accuracy per UTC day over a stream of (doc_id, text, sentiment, added_at)."""
+    """Keeps a release's daily accuracy over a stream of (doc_id, text, sentiment, added_at)."""
 
     def __init__(self, spark: SparkSession, folder: str, release: Release):
         super().__init__(spark, folder)
@@ -47,7 +50,8 @@ class AccuracyStream(StreamJob):
         self._days = MergedTable.of_sums(self.ledger, schema, ["model", "added_on"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return labelled(stream).select("doc_id", "text", "label", utc.day("added_at").alias("added_on"))
+        added_on = utc.day("added_at").alias("added_on")
+        return labelled(stream).select("doc_id", "text", "label", added_on)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         predictions = self.release.predictions(batch, ["pred"])

@@ -12,8 +12,8 @@ from moodmill.sources.releases import Release
 from moodmill.sources.tables import labelled
 from moodmill.streaming.base import StreamJob
 from moodmill.training.blocks import Blocks, Probe
+from moodmill.training.descent import Descent, descend
 from moodmill.training.fitting import TEXT_PENALTY
-from moodmill.training.solvers import Descent, descend
 from moodmill.training.text import take_apart, with_weights
 from moodmill.training.weights import TableWeights, load_one
 

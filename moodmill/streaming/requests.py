@@ -45,7 +45,8 @@ class RequestJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         thinned = stream.mapInArrow(_drop_nearby_repeats, stream.schema)
-        return thinned.dropDuplicates(["request_id"]).withColumn("text", request_text(F.col("body")))
+        first_seen = thinned.dropDuplicates(["request_id"])
+        return first_seen.withColumn("text", request_text(F.col("body")))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # Deduplication must run once and to the end, however much of the batch is read after.
@@ -87,7 +88,7 @@ class ScoringStream(RequestJob):
         self.ledger.commit(batch_no, {"answers": union_all(answers), "quarantine": quarantine})
 
     def answers(self) -> DataFrame:
-        """One row per request: 'ok' with the columns of `score.verdicts`, or 'invalid' with nulls."""
+        """One row per request: 'ok' with its `score.verdicts`, or 'invalid' with nulls."""
         return self.ledger.read("answers", _VERDICT_SCHEMA)
 
     def quarantine(self) -> DataFrame:

@@ -1,5 +1,5 @@
 """Distributed training of class-weighted, L2-penalised softmax regressions.
 
 Rows are packed into cached blocks once (`blocks`). Each pass over them returns loss and gradient
-for any number of models, and the `solvers` turn those into the next weights to try.
+for any number of models, and a solver (`descent` or `lbfgs`) turns those into the next weights.
 """

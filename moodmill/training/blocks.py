@@ -26,8 +26,8 @@ _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 200_000, 50_000_000
 class Probe:
     """A request for the mean class-weighted cross-entropy of one part, and for its gradient.
 
-    `floor` is added to probabilities in the loss. With `squares`, the answer holds each feature's
-    mean class-weighted square in place of the gradient.
+    `floor` is added to probabilities in the loss. With `squares`, the answer holds an estimate
+    of each feature's mean class-weighted square in place of the gradient.
     """
 
     blocks: "Blocks"
@@ -96,7 +96,7 @@ class Blocks:
             Question(
                 probe.part,
                 probe.class_weights / max(sum(self.class_sizes(probe.part)), 1),
-                math.log(probe.floor) if probe.floor else -math.inf,
+                probe.floor,
                 probe.squares,
             )
             for probe in probes
@@ -133,7 +133,9 @@ class Blocks:
             answers.append(Answer(float(loss), model.holding(np.column_stack(sums).astype(float))))
         return answers
 
-    def _answer_by_join(self, questions: list[Question], models: list[TableWeights]) -> list[Answer]:
+    def _answer_by_join(
+        self, questions: list[Question], models: list[TableWeights]
+    ) -> list[Answer]:
         """Send each block just the weights of its own columns.
 
         A feature is joined once per block, however many of the block's rows hold it, so frequent

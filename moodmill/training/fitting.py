@@ -14,7 +14,9 @@ from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.metrics import balanced_weights
 from moodmill.operators.sampling import SEED
 from moodmill.training.blocks import Blocks
-from moodmill.training.solvers import Descent, Epoch, Fit, Lbfgs, Problem, Run
+from moodmill.training.descent import Descent
+from moodmill.training.lbfgs import Lbfgs
+from moodmill.training.problem import Epoch, Fit, Problem, Run
 from moodmill.training.weights import load_weights
 
 # The L2 penalty of the sentiment models, and the one for a caller's own matrix.
@@ -94,7 +96,7 @@ def _fresh_start(blocks: Blocks, part: int, noise: float) -> DataFrame:
     return blocks.zeros(part).selectExpr("idx", noisy)
 
 
-def _run_in_step[K](runs: Mapping[K, Run]) -> dict[K, Fit]:
+def _run_in_step[K](runs: Mapping[K, Run[Fit]]) -> dict[K, Fit]:
     """Advance all solvers together; probes of the same blocks are answered by the same pass."""
     fits = {}
     answers = dict.fromkeys(runs)

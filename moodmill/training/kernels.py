@@ -25,19 +25,35 @@ class Question(NamedTuple):
 
     part: int
     row_weights: np.ndarray
-    log_floor: float
+    floor: float
     squares: bool
 
 
-class Block(NamedTuple):
-    """Sparse rows laid end to end. A cell's slot is the position of its ``idx`` in `columns`."""
+class Block:
+    """A sparse matrix of a few thousand rows, read from a row of `BLOCK_SCHEMA`.
 
-    part: int
-    columns: np.ndarray
-    labels: np.ndarray
-    lengths: np.ndarray
-    slots: np.ndarray
-    values: np.ndarray
+    Its cells are laid end to end, and a cell's slot is the position of its ``idx`` in `columns`.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, row: int):
+        def array(name: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(batch[name][row].as_buffer(), dtype)
+
+        self.part = batch["part"][row].as_py()
+        self.columns = batch["columns"][row].values.to_numpy()
+        self.labels = array("labels", np.int32).astype(np.intp)
+        self._rows = np.repeat(np.arange(len(self.labels)), array("lengths", np.int32))
+        self._slots = array("slots", np.int32).astype(np.intp)
+        self._values = array("values", np.float64)
+
+    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
+        """The matrix times a vector."""
+        return np.bincount(self._rows, per_column.take(self._slots) * self._values)
+
+    def column_sums(self, per_row: np.ndarray, *, squared: bool = False) -> np.ndarray:
+        """A vector times the matrix, or times the matrix of its squared values."""
+        values = self._values**2 if squared else self._values
+        return np.bincount(self._slots, per_row.take(self._rows) * values)
 
 
 def pack(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator[pa.RecordBatch]:
@@ -73,7 +89,7 @@ def answer_from_broadcast(
     losses, sums = {}, {}
     for batch in batches:
         for row in range(batch.num_rows):
-            block = _unpack(batch, row)
+            block = Block(batch, row)
             for probe, (question, (idx, weights)) in enumerate(zip(questions, models.value)):
                 if question.part == block.part:
                     if probe not in sums:
@@ -90,10 +106,10 @@ def answer_from_broadcast(
 def answer_from_rows(
     batches: Iterator[pa.RecordBatch], questions: Sequence[Question]
 ) -> Iterator[pa.RecordBatch]:
-    """One partial sum per block, for blocks joined to a ``probe`` and their columns' ``weights``."""
+    """One partial sum per block, for blocks joined to a ``probe`` and their own ``weights``."""
     for batch in batches:
         for row, probe in enumerate(batch["probe"].to_pylist()):
-            block = _unpack(batch, row)
+            block = Block(batch, row)
             weights = batch["weights"][row].values.to_numpy().reshape(len(block.columns), -1)
             loss, gradient = _answer(block, weights, questions[probe])
             yield _partial(probe, loss, block.columns, gradient)
@@ -110,42 +126,46 @@ def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
 
-def _unpack(batch: pa.RecordBatch, row: int) -> Block:
-    def array(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(batch[name][row].as_buffer(), dtype)
-
-    return Block(
-        batch["part"][row].as_py(),
-        batch["columns"][row].values.to_numpy(),
-        *(array(name, np.int32).astype(np.intp) for name in ("labels", "lengths", "slots")),
-        array("values", np.float64),
-    )
-
-
 def _answer(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
-    """A block's share of the weighted cross-entropy, and of its gradient in the block's columns."""
-
-    def column_sums(per_row: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(block.slots, np.repeat(per_row, block.lengths) * values)
-
     row_weights = question.row_weights[block.labels]
     if question.squares:
-        squares = column_sums(row_weights, block.values**2)
-        return 0.0, np.broadcast_to(squares[:, None], weights.shape)
+        return 0.0, np.broadcast_to(_squares(block, row_weights)[:, None], weights.shape)
+    return _loss_and_gradient(block, row_weights, weights, question.floor)
+
 
-    starts = np.cumsum(block.lengths) - block.lengths
-    logits = np.stack([np.add.reduceat(w[block.slots] * block.values, starts) for w in weights.T])
+def _loss_and_gradient(
+    block: Block, row_weights: np.ndarray, weights: np.ndarray, floor: float
+) -> tuple[float, np.ndarray]:
+    """A block's share of the weighted cross-entropy, and of its gradient in the block's columns.
+
+    Only differences of logits matter and a row's errors add up to zero, so the first class needs
+    no product with the matrix in either direction.
+    """
+    margins = [block.row_sums(column - weights[:, 0]) for column in weights.T[1:]]
+    logits = np.stack([np.zeros(len(block.labels)), *margins])
     logits -= logits.max(axis=0)
     odds = np.exp(logits)
     totals = odds.sum(axis=0)
-    own_class = block.labels, np.arange(len(block.labels))
-    log_probabilities = np.logaddexp(logits[own_class] - np.log(totals), question.log_floor)
-    errors = odds / totals
-    errors[own_class] -= 1.0
-    gradient = np.column_stack([column_sums(error, block.values) for error in errors * row_weights])
+    is_label = block.labels == np.arange(len(logits))[:, None]
+    log_probabilities = (logits * is_label).sum(axis=0) - np.log(totals)
+    if floor:
+        log_probabilities = np.log(np.exp(log_probabilities) + floor)
+    slopes = [block.column_sums(error) for error in ((odds / totals - is_label) * row_weights)[1:]]
+    gradient = np.column_stack([-sum(slopes, np.zeros(len(weights))), *slopes])
     return -float(np.sum(row_weights * log_probabilities)), gradient
 
 
+def _squares(block: Block, row_weights: np.ndarray) -> np.ndarray:
+    """Each column's weighted sum of squares, in which rows that look alike count as one.
+
+    A mass of copies of one row stiffens the loss in a single direction. Counted in full, it would
+    make all of that row's features look stiff, and cost the solver several times the passes.
+    """
+    looks = block.row_sums(np.random.default_rng(0).random(len(block.columns))).round(12)
+    _, kind, copies = np.unique(looks, return_inverse=True, return_counts=True)
+    return block.column_sums(row_weights / copies[kind], squared=True)
+
+
 def _partial(probe: int, loss: float, idx: np.ndarray, gradient: np.ndarray) -> pa.RecordBatch:
     rows = np.vstack([np.full((1, gradient.shape[1]), loss), gradient])
     return pa.record_batch(

@@ -12,7 +12,7 @@ from moodmill.operators.features import MODEL_SPECS, FeatureSpec, Featurizer
 from moodmill.operators.scoring import TextModel
 from moodmill.training.fitting import Recipe, Task, fit_model, fit_models
 from moodmill.training.kernels import BIAS
-from moodmill.training.solvers import Epoch
+from moodmill.training.problem import Epoch
 from moodmill.training.weights import Weights
 
 # Stands for the bias where weights are listed by term. Cleaning can never produce it.
@@ -48,7 +48,9 @@ def fit_featurizers(
     )
 
 
-def train_candidates[K](candidates: Mapping[K, Candidate], n_classes: int = N_CLASSES) -> Trained[K]:
+def train_candidates[K](
+    candidates: Mapping[K, Candidate], n_classes: int = N_CLASSES
+) -> Trained[K]:
     """Train all candidates in step. Those that differ only in their recipe share a matrix."""
     sources = {(each.featurizer, each.docs): each for each in candidates.values()}
     spark = next(iter(candidates.values())).docs.sparkSession
@@ -85,8 +87,9 @@ def fine_tune(model: TextModel, docs: DataFrame, recipe: Recipe) -> TextModel:
 def take_apart(model: TextModel) -> tuple[Featurizer, DataFrame]:
     """Split a model into its featurizer and the table (idx, weights) that training starts from."""
     terms = Featurizer.with_fresh_keys(model.spec, model.vocabulary).vocabulary
-    bias = small_table(terms.sparkSession, [(BIAS, model.bias)], "idx bigint, weights array<double>")
-    return Featurizer(model.spec, terms.drop("weights")), terms.select("idx", "weights").union(bias)
+    weights = terms.select("idx", "weights")
+    bias = small_table(terms.sparkSession, [(BIAS, model.bias)], weights.schema.toDDL())
+    return Featurizer(model.spec, terms.drop("weights")), weights.union(bias)
 
 
 def with_weights(featurizer: Featurizer, weights: Weights) -> TextModel:

@@ -7,7 +7,6 @@ forms offer the same few operations, which are all that the solvers use.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import Protocol, Self
 
 import numpy as np
@@ -40,8 +39,9 @@ class Weights(Protocol):
     def plus(self, *scaled: tuple[float, Self]) -> Self:
         """The sum with multiples of other weights, given as (factor, weights)."""
 
-    def gram(self, *others: Self) -> np.ndarray:
-        """The matrix of all dot products among these weights and the others."""
+    @staticmethod
+    def dots(few: Sequence["Weights"], many: Sequence["Weights"]) -> np.ndarray:
+        """The matrix of the dot products of each of `few` with each of `many`."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,7 +56,8 @@ class ArrayWeights(Weights):
         return ArrayWeights(self.spark, self.idx, values)
 
     def frame(self) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"idx": self.idx, "weights": as_lists(self.values)}))
+        table = pa.table({"idx": self.idx, "weights": as_lists(self.values)})
+        return self.spark.createDataFrame(table)
 
     def bias(self) -> tuple[float, ...]:
         return tuple(self.values[0].tolist())
@@ -70,9 +71,9 @@ class ArrayWeights(Weights):
     def plus(self, *scaled: tuple[float, Self]) -> Self:
         return self.holding(sum((factor * other.values for factor, other in scaled), self.values))
 
-    def gram(self, *others: Self) -> np.ndarray:
-        flat = np.stack([weights.values.ravel() for weights in (self, *others)])
-        return flat @ flat.T
+    @staticmethod
+    def dots(few: Sequence["ArrayWeights"], many: Sequence["ArrayWeights"]) -> np.ndarray:
+        return np.array([[np.einsum("ij,ij", a.values, b.values) for b in many] for a in few])
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,20 +110,16 @@ class TableWeights(Weights):
         total = F.expr(f"{class_sums('factor * weights', self.n_classes)} AS weights")
         return self.holding(checkpoint(addends.groupBy("idx").agg(total)))
 
-    def gram(self, *others: Self) -> np.ndarray:
-        tables = dict(enumerate(weights.table for weights in (self, *others)))
-        pairs = list(combinations_with_replacement(tables, 2))
-        side_by_side = (
-            stack(tables, "source")
-            .selectExpr("source", "idx", "posexplode(weights) AS (label, weight)")
-            .groupBy("idx", "label")
-            .agg(*(F.expr(f"sum(if(source = {i}, weight, 0D)) AS v{i}") for i in tables))
-        )
-        products = side_by_side.selectExpr(*(f"coalesce(sum(v{i} * v{j}), 0D)" for i, j in pairs))
-        gram = np.zeros((len(tables), len(tables)))
-        for (i, j), product in zip(pairs, products.first(), strict=True):
-            gram[i, j] = gram[j, i] = product
-        return gram
+    @staticmethod
+    def dots(few: Sequence["TableWeights"], many: Sequence["TableWeights"]) -> np.ndarray:
+        left = stack({i: each.table.toDF("idx", "a") for i, each in enumerate(few)}, "i")
+        right = stack({j: each.table.toDF("idx", "b") for j, each in enumerate(many)}, "j")
+        products = " + ".join(f"a[{label}] * b[{label}]" for label in range(few[0].n_classes))
+        sums = right.join(left, "idx").groupBy("i", "j").agg(F.expr(f"sum({products})"))
+        dots = np.zeros((len(few), len(many)))
+        for i, j, dot in sums.collect():
+            dots[i, j] = dot
+        return dots
 
 
 def class_sums(array: str, n_classes: int) -> str:

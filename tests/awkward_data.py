@@ -37,7 +37,8 @@ ODD_TEXTS = [
     "None",
     "the of a",
     "  NOT very well-made! don't  ",
-    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}t is O\N{KELVIN SIGN}, caf\xe9 cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}t is O\N{KELVIN SIGN}",
+    "caf\xe9 cafe\N{COMBINING ACUTE ACCENT}",
     "good\xa0plot\N{EM SPACE}bad\x1fstory\x85film\N{IDEOGRAPHIC SPACE}go\N{ZERO WIDTH SPACE}od",
     'say "hi"\tand\\ \\" ""\r\nbye\rnow\n',
     '"',
@@ -185,8 +186,9 @@ def _phrases(rng: random.Random) -> list[tuple]:
     rated = [_rated(rng) for _ in range(240)]
     rated += [(text, rng.choice([0, 2, 4, None, -1, 7])) for text in ODD_TEXTS] + rated[:5]
     rng.shuffle(rated)
+    films = [1, 1, 3, None]
     rows = [
-        (i**3 - 50, rng.choice([i // 3, -i, None]), rng.choice([1, 1, 3, None]), _instant(rng), *row)
+        (i**3 - 50, rng.choice([i // 3, -i, None]), rng.choice(films), _instant(rng), *row)
         for i, row in enumerate(rated)
     ]
     return rng.sample(rows, len(rows))
@@ -257,7 +259,8 @@ def _releases(rng: random.Random) -> dict[str, list[tuple]]:
     for release_id, days in ((2, 3), (9, 7), (4, 14)):
         published_at = MONDAY + timedelta(days=days)
         tables["model_releases"].append((release_id, published_at, 0.1, 0.1, -0.2, *weights()))
-        tfidf = [(word, round(rng.uniform(-0.5, 4), 3), *weights()) for word in rng.sample(words, 21)]
+        known = rng.sample(words, 21)
+        tfidf = [(word, round(rng.uniform(-0.5, 4), 3), *weights()) for word in known]
         tfidf += [("twin", 2.0, 1.0, -3.0, 0.0), ("alik", 2.0, 3.0, 1.0, 0.0)]
         tfidf += [("neutralis", 0.0, 1.0, 2.0, 3.0), ("coloss", 1.0, 5000.0, -5000.0, 5000.0)]
         ngram = [(gram, *weights()) for gram in rng.sample(words, 18) + pairs]

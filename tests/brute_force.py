@@ -95,7 +95,7 @@ class Loss:
         self.matrix = Matrix(rows, self.columns)
         self.truth = np.eye(n_classes)[np.asarray(labels)]
         class_size = self.truth @ self.truth.sum(axis=0)
-        self.share = (1 / (n_classes * class_size) if balanced else np.full(len(rows), 1 / len(rows)))
+        self.share = 1 / (n_classes * class_size if balanced else np.full(len(rows), len(rows)))
         self.penalty = np.append(np.full(len(self.columns), penalty), 0)[:, None]
         self.zeros = np.zeros((len(self.columns) + 1, n_classes))
 
@@ -130,7 +130,8 @@ class Loss:
         while (before := (residual**2).sum()) > 1e-4 * (gradient**2).sum():
             moved = proba * self.matrix.times(direction)
             moved -= proba * moved.sum(axis=1, keepdims=True)
-            bent = self.matrix.transposed_times(self.share[:, None] * moved) + self.penalty * direction
+            bent = self.matrix.transposed_times(self.share[:, None] * moved)
+            bent += self.penalty * direction
             length = before / (direction * bent).sum()
             step, residual = step + length * direction, residual - length * bent
             direction = residual + (residual**2).sum() / before * direction

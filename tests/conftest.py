@@ -62,7 +62,7 @@ def data_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
 def result_of(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
 ) -> Iterator[Callable[[str], pa.Table]]:
-    """Gives a query's result. The queries that the module's tests are named for run side by side."""
+    """Gives a query's result. All that the module's tests are named for run side by side."""
     tests = {item.name for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(4) as pool:
         results = {

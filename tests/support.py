@@ -32,7 +32,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(zip(*columns, strict=True))
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance=1e-12) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance: float = 1e-12
+) -> None:
     """Assert that a table has the expected rows, in any order. Only floats may differ slightly."""
     got, wanted = rows_of(actual), _in_order(map(tuple, expected))
     assert len(got) == len(wanted), f"{len(got)} rows, expected {len(wanted)}"

@@ -33,14 +33,16 @@ def test_ingesting_again_adds_no_record_twice(spark, tables, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("records", "message"), [([], "corpus is empty"), (["good\t4", "bad\t0"], "vocabulary is empty")]
+    ("records", "message"),
+    [([], "corpus is empty"), (["good\t4", "bad\t0"], "vocabulary is empty")],
 )
 def test_a_failed_run_leaves_the_release_in_service(spark, release, tmp_path, records, message):
     store = ReleaseStore(spark, f"{tmp_path}/releases")
     store.publish(release.cleaner, release.models)
     rows = [(1, *line) for line in enumerate(["Phrase\tSentiment", *records], start=1)]
+    lines = small_table(spark, rows, SCHEMAS["phrase_lines"])
     with pytest.raises(TrainingError, match=message):
-        train_from_lines(small_table(spark, rows, SCHEMAS["phrase_lines"]), str(tmp_path), release.cleaner)
+        train_from_lines(lines, str(tmp_path), release.cleaner)
     assert list(store.published()) == [1]
 
 

@@ -31,8 +31,8 @@ def test_a_saved_pipeline_gives_the_features_and_probabilities_of_plain_python(t
     trained = Loss(expected, labels, penalty=0.001).descend(3, 2.0)
     assert np.array([row.probability for row in rows]) == approx(trained.proba(expected))
     assert len(model.stages[2].getOrDefault("losses")) == 3
-    accuracy = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(model.transform(texts))
-    assert accuracy == approx(trained.accuracy(expected, labels))
+    evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
+    assert evaluator.evaluate(model.transform(texts)) == approx(trained.accuracy(expected, labels))
 
 
 def test_the_classifier_takes_dense_vectors_and_other_column_names(spark):

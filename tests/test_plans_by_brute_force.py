@@ -72,12 +72,14 @@ def test_stratified_split(result_of, data_dir, rated):
 
 def test_accuracy(result_of, data_dir, rated):
     predictions = run_sql(scoring_sql.PREDICT_PROBA, data_dir).to_pandas()
-    groups = predictions.merge(rated, left_on="phrase_id", right_on="doc_id").groupby(["model", "split"])
+    predictions = predictions.merge(rated, left_on="phrase_id", right_on="doc_id")
+    groups = predictions.groupby(["model", "split"])
     result = result_of("accuracy").to_pandas().set_index(["model", "split"])
     assert len(result) == len(groups)
     for key, docs in groups:
         hits = docs.pred == docs.label
-        assert list(result.loc[key]) == approx([len(docs), hits.sum(), hits.mean(), majority_share(docs)])
+        expected = [len(docs), hits.sum(), hits.mean(), majority_share(docs)]
+        assert list(result.loc[key]) == approx(expected)
 
 
 def test_train_compare(spark, result_of, data_dir, cleaner, tmp_path):
@@ -116,9 +118,11 @@ def test_run_train_requests(spark, result_of, data_dir, cleaner, rated):
             expected["status"] = "error"
         else:
             train, test = sides(add_split(spark, docs))
-            expected |= {"status": "done", "n_train": len(train), "n_test": math.ceil(len(docs) / 5)}
+            expected |= {"status": "done", "n_train": len(train)}
+            expected["n_test"] = math.ceil(len(docs) / 5)
             for name, features in fitted.items():
-                model = Loss(features.rows(train.text), train.label).descend(run["epochs"], run["lr"])
+                loss = Loss(features.rows(train.text), train.label)
+                model = loss.descend(run["epochs"], run["lr"])
                 expected[f"{name}_features"] = len(features)
                 expected[f"{name}_accuracy"] = about_as_accurate(model, features, test)
         assert run == expected
@@ -151,7 +155,8 @@ def test_holdout_predictions(result_of, cleaner, rated):
 
 
 def test_five_class_fit(spark, result_of, cleaner, rated):
-    docs = add_split(spark, rated[rated.sentiment.between(0, 4)].assign(label=lambda d: d.sentiment))
+    graded = rated[rated.sentiment.between(0, 4)]
+    docs = add_split(spark, graded.assign(label=graded.sentiment))
     result = result_of("five_class_fit").to_pandas().sort_values("phrase_id")
     assert result.iloc[:, :3].values.tolist() == docs[["doc_id", "label", "split"]].values.tolist()
     features = Features(docs.text, cleaner, NGRAM)

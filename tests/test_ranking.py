@@ -32,7 +32,8 @@ def test_rows_are_numbered_across_partitions(spark):
 
 def test_selected_keys_are_exact_for_clustered_repeated_and_extreme_values(spark):
     rng = random.Random(0)
-    keys = [-(2**63), 2**63 - 1, *[7] * 50, *(rng.getrandbits(rng.randint(1, 62)) for _ in range(900))]
+    keys = [-(2**63), 2**63 - 1, *[7] * 50]
+    keys += [rng.getrandbits(rng.randint(1, 62)) for _ in range(900)]
     ranks = {0: 1, 1: len(keys), 2: 60, 3: 200, 4: 700, 5: 0}
     rows = small_table(spark, [(group, key) for group in ranks for key in keys], "g int, k bigint")
     found = select_keys(rows, F.col("g"), F.col("k"), lambda sizes: ranks)

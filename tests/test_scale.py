@@ -70,7 +70,9 @@ def test_texts_are_cleaned_once_and_nothing_is_cross_joined(spark, awkward_dir,
 def test_scoring_large_input_shuffles_only_one_row_per_text(spark, release):
     texts = spark.range(10**12).selectExpr("id AS doc_id", "string(id) AS text")
     assert spread(texts, "doc_id") is texts
-    above, below = physical_plan(release.score(texts)).split("Exchange hashpartitioning")
+    text_side, model_side = physical_plan(release.score(texts)).split("BroadcastExchange")
+    above, below = text_side.split("Exchange hashpartitioning")
+    assert "Range" in below and "Range" not in model_side
     assert "partial_sum" in below.splitlines()[1] and "Join" not in above
 
 

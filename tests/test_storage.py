@@ -56,7 +56,8 @@ def test_a_stored_release_scores_like_the_original(spark, tables, release, tmp_p
 
 
 def test_written_files_are_standard_tsv(spark, tmp_path):
-    write_tsv(small_table(spark, enumerate(ODD_TEXTS), "Id int, Text string"), str(tmp_path / "out"))
+    texts = small_table(spark, enumerate(ODD_TEXTS), "Id int, Text string")
+    write_tsv(texts, str(tmp_path / "out"))
     found = {}
     for path in (tmp_path / "out").glob("part-*"):
         with path.open(newline="", encoding="utf-8") as file:

@@ -39,7 +39,8 @@ class Feed:
 
 
 def rows_in(tables, name):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{tables.folder}/{name}.parquet").to_pylist()]
+    table = pq.read_table(f"{tables.folder}/{name}.parquet")
+    rows = [tuple(row.values()) for row in table.to_pylist()]
     return random.Random(0).sample(rows, len(rows))
 
 
@@ -57,8 +58,12 @@ def run_with_a_stop(new_job, feed, stream, rows, ledger="batches", number=1):
 
 def run_on_calls(spark, tables, tmp_path, job_class, models):
     feed = Feed(spark, tmp_path, "predict_requests")
-    rows = rows_in(tables, feed.table)
-    return run_with_a_stop(lambda: job_class(spark, f"{tmp_path}/job", models), feed, feed.stream, rows)
+    return run_with_a_stop(
+        lambda: job_class(spark, f"{tmp_path}/job", models),
+        feed,
+        feed.stream,
+        rows_in(tables, "predict_requests"),
+    )
 
 
 def test_each_call_is_answered_once(spark, tables, release, tmp_path):

@@ -45,7 +45,8 @@ def test_stems_follow_the_paper():
 
 
 def test_later_changes_to_the_algorithm_are_left_out():
-    assert [porter.stem(word) for word in ("possibly", "analogy", "as")] == ["possibli", "analogi", "as"]
+    stems = [porter.stem(word) for word in ("possibly", "analogy", "as")]
+    assert stems == ["possibli", "analogi", "as"]
 
 
 @given(st.text("abeilsty", min_size=1))
@@ -55,7 +56,8 @@ def test_a_stem_is_never_empty_or_longer_than_its_word(word):
 
 def test_stems_match_the_statement_in_sql_on_random_words():
     rng = random.Random(1)
-    endings = [*porter.STEP_2, *porter.STEP_3, *porter.STEP_4, *"s ies sses eed ed ing y e ll".split()]
+    endings = [*porter.STEP_2, *porter.STEP_3, *porter.STEP_4]
+    endings += "s ies sses eed ed ing y e ll".split()
     words = [
         "".join(rng.choices("aeoyybllstwz", k=rng.randrange(6)) + rng.choices(endings, k=count))
         for count in rng.choices([1, 2], k=30_000)
@@ -67,7 +69,7 @@ def test_stems_match_the_statement_in_sql_on_random_words():
 
 
 def test_normalize_keeps_just_letters_and_white_space_in_all_of_unicode(spark):
-    text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    text = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
     expected = "".join(c for c in text.lower() if "a" <= c <= "z" or c.isspace())
     assert apply(spark, normalize("value"), [text, expected, None]) == [expected, expected, ""]
 
@@ -76,7 +78,8 @@ def test_normalize_keeps_just_letters_and_white_space_in_all_of_unicode(spark):
 def test_normalize_ignores_the_locale(spark, language):
     locales = spark._jvm.java.util.Locale
     usual = locales.getDefault()
-    text = "FILM\xa0\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}T \N{LATIN CAPITAL LETTER I WITH GRAVE}"
+    text = "FILM\xa0\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}T "
+    text += "\N{LATIN CAPITAL LETTER I WITH GRAVE}"
     locales.setDefault(locales(language))
     try:
         assert apply(spark, normalize("value"), [text]) == ["film\xa0it "]
@@ -136,6 +139,7 @@ def test_request_text_agrees_with_a_strict_json_parser(spark):
     bodies = list(ODD_BODIES)
     for body in rng.choices([body for body in ODD_BODIES if body], k=3000):
         at = rng.randrange(len(body) + 1)
-        bodies.append(body[:at] + rng.choice(["", *'{}[]",:\\ \n\f1e-/']) + body[at + rng.randrange(2) :])
+        inserted = rng.choice(["", *'{}[]",:\\ \n\f1e-/'])
+        bodies.append(body[:at] + inserted + body[at + rng.randrange(2) :])
     found = apply(spark, request_text(F.col("value")), bodies)
     assert dict(zip(bodies, found, strict=True)) == {body: strictly(body) for body in bodies}

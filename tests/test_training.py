@@ -90,12 +90,14 @@ def test_layout_summing_on_the_cluster_and_a_lost_cache_change_nothing(spark, ro
     recipe = Recipe(Descent(epochs=2, batch_size=40), noise=0.01)
     expected = fit_model(Task(rows, recipe)).weights.values
     troubled = Task(rows.repartition(3), recipe, on_epoch=lambda fit: spark.catalog.clearCache())
-    with settings(spark, {FETCHED_NUMBERS.key: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    tiny_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, {FETCHED_NUMBERS.key: 0} | tiny_blocks):
         assert fit_model(troubled).weights.values == approx(expected, abs=1e-12)
 
 
 def test_starting_noise_is_normal(spark):
-    wide = spark.range(2000).selectExpr("id AS doc_id", "0 AS label", "array((id AS idx, 0D AS val)) cells")
+    own_column = "array((id AS idx, 0D AS val)) AS cells"
+    wide = spark.range(2000).selectExpr("id AS doc_id", "0 AS label", own_column)
     fit = fit_model(Task(wide, Recipe(Descent(epochs=1), penalty=0.0, noise=0.01)))
     noise = fit.weights.values[1:]
     assert (noise.mean(), noise.std()) == approx((0, 0.01), abs=5e-4)

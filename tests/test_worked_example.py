@@ -41,8 +41,8 @@ def model(spark):
         ("movi", 1, math.log(6 / 5), [0.0, 0.5, 0.0]),
         ("bad", 2, math.log(6 / 3), [2.0, 0.0, -1.0]),
     ]
-    vocabulary = small_table(spark, terms, "term string, idx int, idf double, weights array<double>")
-    return TextModel(TFIDF, vocabulary, (0.0, 0.1, 0.0))
+    schema = "term string, idx int, idf double, weights array<double>"
+    return TextModel(TFIDF, small_table(spark, terms, schema), (0.0, 0.1, 0.0))
 
 
 def test_class_weights(docs):
@@ -90,7 +90,9 @@ def test_idf_is_not_clamped(spark, texts, value, filled):
     assert featurizer.fitted_shape(rows.count()).n_nonzero == filled
 
 
-@pytest.mark.parametrize("change", [{"orders": ()}, {"orders": (0,)}, {"orders": (1, 1)}, {"weighting": "x"}])
+@pytest.mark.parametrize(
+    "change", [{"orders": ()}, {"orders": (0,)}, {"orders": (1, 1)}, {"weighting": "x"}]
+)
 def test_senseless_features_are_refused(change):
     with pytest.raises(ValueError):
         replace(NGRAM, **change)
