@@ -1,8 +1,7 @@
 """Small DataFrame conveniences shared by the whole library."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from itertools import product
 
@@ -21,10 +20,11 @@ _MAX_CONCURRENT_JOBS = 4
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few rows held in memory. Reading it starts no Python workers."""
+    """A few rows held in memory, as one partition. Reading it starts no Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -58,7 +58,7 @@ def on_grid(summary: DataFrame, **axes: Iterable) -> DataFrame:
     """
     types = dict(summary.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in axes)
-    grid = small_table(summary.sparkSession, product(*axes.values()), schema).coalesce(1)
+    grid = small_table(summary.sparkSession, product(*axes.values()), schema)
     return grid.join(F.broadcast(summary), list(axes), "left")
 
 
@@ -67,26 +67,15 @@ def other_columns(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in rows.columns if name not in names]
 
 
-def underuses_cores(rows: DataFrame) -> bool:
-    """Whether Spark estimates `rows` to be too small for its scan to occupy every core."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < rows.sparkSession.sparkContext.defaultParallelism * _FULL_SPLIT_BYTES
-
-
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. Large input stays put."""
-    if rows.isStreaming or not underuses_cores(rows):
+    if rows.isStreaming:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors' cache for the length of a `with` block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimated_bytes >= n_cores * _FULL_SPLIT_BYTES:
+        return rows
+    return rows.repartition(n_cores, *unique_key)
 
 
 def concurrently[K, V, R](

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.frames import cached, fetch_settings
+from moodmill.frames import fetch_settings
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import NGRAM, FeatureSpec
 from moodmill.operators.vocabulary import gram_statistics
 from moodmill.sources.ledger import SNAPSHOT_EVERY, Ledger, MergedTable
+from moodmill.workspace import new_folder, write_table
 
 _SCHEMA = "term string, cf bigint, batch_no bigint, week date"
 
@@ -62,12 +63,12 @@ class GramCounts:
             is_new |= F.col("week").isNull()
         docs = self.cleaner.count(texts.where(is_new), self.spec.orders)
         counts = gram_statistics(docs, self.spec.orders, "week").select("week", "term", "cf")
-        # Sorted by week, the cache lets each batch skip the other weeks' rows.
-        with cached(counts.sortWithinPartitions("week")) as counts:
-            for batch_no, week in enumerate(weeks, start=self._table.ledger.next_number()):
-                batch = counts.where(F.col("week").eqNullSafe(F.lit(week)))
-                batch = batch.withColumn("batch_no", F.lit(batch_no))
-                self._table.merge(batch_no, batch, {"week": str(week)})
+        # Counted in one pass and laid out by week, so that each batch reads only its own files.
+        counts = write_table(counts, new_folder(texts.sparkSession, "weeks"), partition_by=["week"])
+        for batch_no, week in enumerate(weeks, start=self._table.ledger.next_number()):
+            batch = counts.where(F.col("week").eqNullSafe(F.lit(week)))
+            batch = batch.withColumn("batch_no", F.lit(batch_no))
+            self._table.merge(batch_no, batch, {"week": str(week)})
 
     def vocabulary(self) -> DataFrame:
         """The grams that are frequent enough, as (term, cf, entered_week)."""

@@ -6,13 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_settings, spread
+from moodmill.frames import fetch_settings, small_table, spread
 from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.scoring import score_vectors
 from moodmill.operators.vectors import dense_cells, is_complete, usable_cells
+from moodmill.sources.ledger import Entry, Ledger
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe, Task, fit_model
 from moodmill.training.lbfgs import Lbfgs
-from moodmill.training.problem import Fit
+from moodmill.training.problem import EPOCH_SCHEMA, Fit
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +29,31 @@ class RowCounts(NamedTuple):
 
 
 def count_rows(rows: DataFrame, n_classes: int = N_CLASSES) -> RowCounts:
-    """Count and report the rows that training will use, and those it leaves out for their label."""
+    """The rows that training will use, and those that it leaves out for their label."""
     in_range = F.col("label").between(0, n_classes - 1)
     conditions = (in_range, F.col("label").isNull(), ~in_range)
-    counts = RowCounts(*rows.select(*map(F.count_if, conditions)).first())
-    log.info("Training on %d rows; left out %d without a class and %d out of range", *counts)
-    return counts
+    return RowCounts(*rows.select(*map(F.count_if, conditions)).first())
 
 
 def fit_sparse(
-    rows: DataFrame, recipe: Recipe = Recipe(penalty=MATRIX_PENALTY), n_classes: int = N_CLASSES
-) -> Fit:
-    """Fit rows of (doc_id, label, cells) as they are, skipping unusable cells. Logs each epoch."""
+    rows: DataFrame,
+    folder: str,
+    recipe: Recipe = Recipe(penalty=MATRIX_PENALTY),
+    n_classes: int = N_CLASSES,
+) -> Entry:
+    """Fit rows of (doc_id, label, cells) as they are, skipping unusable cells.
+
+    The result is stored as the folder's next entry. It has the tables ``weights`` and ``losses``,
+    and the `RowCounts` as its note.
+    """
+    spark, counts = rows.sparkSession, count_rows(rows, n_classes)
+    log.info("Training on %d rows; left out %d without a class and %d out of range", *counts)
     usable = spread(rows, "doc_id").withColumn("cells", usable_cells("cells"))
-    return fit_model(Task(usable, recipe, on_epoch=_log_epoch), n_classes)
+    fit = fit_model(Task(usable, recipe, on_epoch=_log_epoch), n_classes)
+    losses = small_table(spark, fit.history, EPOCH_SCHEMA)
+    ledger = Ledger(spark, folder)
+    tables = {"weights": fit.weights.frame(), "losses": losses}
+    return ledger.commit(ledger.next_number(), tables, counts._asdict())
 
 
 def classify_dense(rows: DataFrame, width: int, recipe: Recipe = _DENSE_RECIPE) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import cached, other_columns
+from moodmill.frames import other_columns
 from moodmill.operators.joins import lookup
 from moodmill.operators.scoring import class_and_confidence
 from moodmill.sources.ledger import Ledger, MergedTable
 from moodmill.sources.releases import Release
+from moodmill.workspace import checkpoint
 
 _SCHEMA = (
     "review_id bigint, edit_id bigint, edited_at timestamp, withdrawn boolean,"
@@ -56,13 +57,13 @@ class ReviewScores:
         """
         if self._table.has(batch_no):
             return
-        with cached(latest_versions(edits)) as winners:
-            edited = winners.select("review_id")
-            stored = lookup(self._table.stored_rows(), edited, ["review_id"], salt_by="edit_id")
-            versions = stored.groupBy("review_id").agg(F.expr(f"max({_VERSION}) AS stored"))
-            changes = winners.join(versions, "review_id", "left")
-            changes = changes.where(f"stored IS NULL OR {_VERSION} > stored").drop("stored")
-            self._table.merge(batch_no, self._scored(changes))
+        winners = checkpoint(latest_versions(edits))
+        edited = winners.select("review_id")
+        stored = lookup(self._table.stored_rows(), edited, ["review_id"], salt_by="edit_id")
+        versions = stored.groupBy("review_id").agg(F.expr(f"max({_VERSION}) AS stored"))
+        compared = winners.join(versions, "review_id", "left")
+        changes = compared.where(f"stored IS NULL OR {_VERSION} > stored").drop("stored")
+        self._table.merge(batch_no, self._scored(changes))
 
     def merge_backlog(self, edits: DataFrame, n_batches: int) -> None:
         """Apply a whole feed of edits as the next `n_batches`, each an equal span of edit ids."""

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 # The leading corpus rows that a request trains on unless it says otherwise.
 DEFAULT_SAMPLES = 30_000
+# What ends one run without ending the others.
+_RUN_FAILURES = (MoodmillError, ValueError, PySparkException, Py4JJavaError)
 
 RUN_SCHEMA = (
     "run_id bigint, n_samples bigint, epochs int, lr double, status string,"
@@ -75,14 +77,23 @@ class TrainingQueue:
         waiting = (request for request in requests if self._runs.get(request.run_id) is None)
         attempt = partial(_attempt, rated_texts, cleaner)
         for group in batched(waiting, at_once):
-            for outcome, run in concurrently(self.spark, attempt, dict(enumerate(group))).values():
-                release_id = run.publish(self.releases, origin=outcome) if run else None
-                self._record(outcome | {"release_id": release_id})
+            attempts = concurrently(self.spark, attempt, {request: request for request in group})
+            for request, result in attempts.items():
+                is_trained = isinstance(result, TrainingRun)
+                outcome = self._publish(request, result) if is_trained else result
+                self._record(request._asdict() | outcome)
 
     def runs(self) -> DataFrame:
         """The run table, with the columns of `RUN_SCHEMA`."""
         return self._runs.read("run", RUN_SCHEMA)
 
+    def _publish(self, request: TrainRequest, run: TrainingRun) -> dict:
+        outcome = request._asdict() | _results(run)
+        try:
+            return outcome | {"release_id": run.publish(self.releases, origin=outcome)}
+        except _RUN_FAILURES as error:
+            return {"status": "error", "error": str(error)}
+
     def _record_published(self) -> None:
         """Record any run that was stopped after publishing, from what its release says."""
         for release_id, origin in self.releases.origins().items():
@@ -95,21 +106,17 @@ class TrainingQueue:
         self._runs.commit(outcome["run_id"], {"run": small_table(self.spark, [row], RUN_SCHEMA)})
 
 
-def _attempt(
-    rated_texts: DataFrame, cleaner: Cleaner, request: TrainRequest
-) -> tuple[dict, TrainingRun | None]:
-    """A request's row for the run table, and its models if it got that far."""
-    outcome = request._asdict()
-    if invalid := [name for name in ("n_samples", "epochs", "lr") if not outcome[name] > 0]:
-        message = f"Not positive: {', '.join(invalid)}."
-        return outcome | {"status": "rejected", "error": message}, None
+def _attempt(rated_texts: DataFrame, cleaner: Cleaner, request: TrainRequest) -> TrainingRun | dict:
+    """A request's trained models, or else the status and message that say why there are none."""
+    invalid = [name for name in ("n_samples", "epochs", "lr") if not getattr(request, name) > 0]
+    if invalid:
+        return {"status": "rejected", "error": f"Not positive: {', '.join(invalid)}."}
     try:
         recipe = Recipe(Descent(request.epochs, request.lr))
         options = TrainingOptions(recipe, limit=request.n_samples, min_class_size=2)
-        run = train(rated_texts, cleaner, options)
-    except (MoodmillError, ValueError, PySparkException, Py4JJavaError) as error:
-        return outcome | {"status": "error", "error": str(error)}, None
-    return outcome | _results(run), run
+        return train(rated_texts, cleaner, options)
+    except _RUN_FAILURES as error:
+        return {"status": "error", "error": str(error)}
 
 
 def _results(run: TrainingRun) -> dict:

@@ -1,22 +1,17 @@
 """Which words drive a model's verdict: per text, per group of texts and over a whole corpus."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
 from moodmill.functions.labels import NEGATIVE, POSITIVE
-from moodmill.operators.ranking import top_k
+from moodmill.operators.ranking import settled, top_k
 from moodmill.operators.scoring import TOP_WORDS, TextModel
 
 # The least strength that counts as 100% influence, so that negligible scores stay small.
 MIN_FULL_INFLUENCE = 0.001
 
 
-def settled(value: Column | str) -> Column:
-    """A sum as a sort key: rounded, so that the order of its addends cannot reorder a ranking."""
-    return F.round(value, 9)
-
-
 def contributions(docs: DataFrame, model: TextModel) -> DataFrame:
     """One row per document and known ``term``, with ``scores``: its push towards each class.
 

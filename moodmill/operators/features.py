@@ -81,7 +81,7 @@ class Featurizer:
         it runs from 0 in order of first occurrence, at the price of sorting the vocabulary.
         """
         terms = fit_vocabulary(docs, spec.orders, spec.min_freq, numbered=numbered)
-        return cls(spec, checkpoint(terms)) if numbered else cls.with_fresh_keys(spec, terms)
+        return cls(spec, terms) if numbered else cls.with_fresh_keys(spec, terms)
 
     @classmethod
     def with_fresh_keys(cls, spec: FeatureSpec, terms: DataFrame) -> Self:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import on_grid
 from moodmill.functions.labels import LABELS, N_CLASSES
-from moodmill.operators.explain import settled
-from moodmill.operators.ranking import top_k
+from moodmill.operators.ranking import settled, top_k
 
 # Added to a probability before its logarithm is taken, which caps a single row's loss.
 PROBABILITY_FLOOR = 1e-15

@@ -1,5 +1,6 @@
 """Exact ranks without ever sorting a whole table, or a whole group, in one task."""
 
+import json
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -9,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.frames import small_table
 from moodmill.workspace import checkpoint
 
 # Each pass of `select_keys` narrows the search by this many bits.
@@ -32,16 +32,15 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
         .sortWithinPartitions(*order_by)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     )
-    # One row per shuffle partition, which bounds both the fetch and the broadcast.
-    extents = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in extents), initial=0)
-    shifts = small_table(
-        rows.sparkSession,
-        ((number, start - first) for (number, first, _), start in zip(extents, starts)),
-        "_range int, _shift bigint",
-    )
-    numbered = ranges.join(F.broadcast(shifts), "_range")
-    return numbered.select(*rows.columns, F.expr("_id + _shift").alias(name))
+    # One row per shuffle partition.
+    extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts = [0] * (max((number for number, _, _ in extents), default=0) + 1)
+    rows_before = 0
+    for number, first_id, size in sorted(extents):
+        shifts[number] = rows_before - first_id
+        rows_before += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return ranges.select(*rows.columns, (F.col("_id") + shift).alias(name))
 
 
 def select_keys(
@@ -103,6 +102,11 @@ def _finer_bucket(grp: int, bucket: _Bucket) -> str:
     return f"WHEN {inside} THEN shiftright(key, {shift})"
 
 
+def settled(value: Column | str) -> Column:
+    """A sum as a sort key: to nine places, so that the order of its addends cannot affect it."""
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9)
+
+
 def top_k(
     rows: DataFrame,
     groups: Sequence[str],

@@ -71,11 +71,12 @@ def fit_vocabulary(
     `numbered` adds ``idx``, from 0: order by order as listed, and within one by first occurrence.
     """
     frequent = gram_statistics(docs, orders).where(f"cf >= {min_freq}")
+    terms = with_idf(frequent, docs.selectExpr("count(*)").scalar())
     if numbered:
         listed_at = F.array_position(F.lit(list(orders)), gram_order("term"))
-        frequent = number_rows(frequent, [listed_at, "first_doc", "first_entry"], "idx")
-    n_docs = docs.selectExpr("count(*)").scalar()
-    return with_idf(frequent.drop("first_doc", "first_entry"), n_docs)
+        order = ["listed_at", "first_doc", "first_entry"]
+        terms = number_rows(terms.withColumn("listed_at", listed_at), order, "idx")
+    return terms.drop("listed_at", "first_doc", "first_entry")
 
 
 def threshold_sweep(docs: DataFrame, orders: Sequence[int], thresholds: Sequence[int]) -> DataFrame:

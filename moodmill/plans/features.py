@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import small_table, spread
-from moodmill.operators.explain import settled
 from moodmill.operators.features import MODEL_ORDERS, NGRAM, TFIDF, FeatureSpec, Featurizer
-from moodmill.operators.ranking import top_k
+from moodmill.operators.ranking import settled, top_k
 from moodmill.operators.scoring import TOP_WORDS
 from moodmill.operators.vectors import unit_length, usable_cells
 from moodmill.sources.featurizers import load_featurizer, save_featurizer

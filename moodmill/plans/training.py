@@ -14,11 +14,11 @@ from moodmill.jobs.training_queue import TrainingQueue, TrainRequest, queued_req
 from moodmill.operators.features import MODEL_ORDERS, NGRAM
 from moodmill.operators.sampling import BATCH_SIZE, train_rows, with_split
 from moodmill.operators.scoring import predictions
+from moodmill.sources.ledger import Entry
 from moodmill.sources.releases import ReleaseStore
 from moodmill.sources.tables import Tables
 from moodmill.training.descent import Descent
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe
-from moodmill.training.problem import Fit
 from moodmill.training.text import Trained, fine_tune, fit_featurizers, train_models, weight_listing
 from moodmill.workspace import checkpoint, new_folder, write_table
 
@@ -121,8 +121,7 @@ def five_class_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def softmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that minimise the loss on a caller's own sparse matrix; idx -1 is the bias."""
     rows = _feature_rows(Tables(spark, data_dir))
-    count_rows(rows)
-    return _weights_by_column(fit_sparse(rows))
+    return _weights_by_column(fit_sparse(rows, new_folder(spark, "model")))
 
 
 def minibatch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def minibatch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _feature_rows(Tables(spark, data_dir))
     batch_size = max(BATCH_SIZE, math.ceil(count_rows(rows).used / BATCHES_PER_EPOCH))
     recipe = Recipe(Descent(epochs=5, rate=0.1, batch_size=batch_size), MATRIX_PENALTY)
-    return _weights_by_column(fit_sparse(rows, recipe))
+    return _weights_by_column(fit_sparse(rows, new_folder(spark, "model"), recipe))
 
 
 def dense_softmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,5 +147,5 @@ def _feature_rows(tables: Tables) -> DataFrame:
     return tables.read("feature_rows").toDF("doc_id", "label", "cells")
 
 
-def _weights_by_column(fit: Fit) -> DataFrame:
-    return fit.weights.frame().select(F.col("idx").cast("int"), *per_class("weights", "w"))
+def _weights_by_column(model: Entry) -> DataFrame:
+    return model.table("weights").select(F.col("idx").cast("int"), *per_class("weights", "w"))

@@ -42,4 +42,11 @@ def build_session(
 ) -> SparkSession:
     """Start a session, or return the running one. Leave `master` unset under spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map=DEFAULTS | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        context = spark.sparkContext
+        n_cores, is_local = context.defaultParallelism, context.master.startswith("local")
+        # On a cluster too many is the safer error, as Spark merges small partitions by itself.
+        n_partitions = n_cores if is_local else max(8 * n_cores, 200)
+        spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    return spark

@@ -16,6 +16,7 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -47,7 +47,10 @@ class AccuracyStream(StreamJob):
         super().__init__(spark, folder)
         self.release = release
         schema = "model string, added_on date, n_rows bigint, n_correct bigint"
-        self._days = MergedTable.of_sums(self.ledger, schema, ["model", "added_on"])
+        # The table is small, so every batch stores all of it.
+        self._days = MergedTable.of_sums(
+            self.ledger, schema, ["model", "added_on"], snapshot_every=1
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         added_on = utc.day("added_at").alias("added_on")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import cached, union_all
+from moodmill.frames import union_all
 from moodmill.functions import utc
 from moodmill.functions.labels import class_columns
 from moodmill.functions.parsing import request_text
@@ -20,6 +20,8 @@ from moodmill.sources.ledger import MergedTable
 from moodmill.sources.releases import Release, ReleaseCatalog
 from moodmill.streaming.base import StreamJob
 
+# The state is split to suit all requests ever seen; a batch usually needs far fewer tasks.
+_CALLS_PER_TASK = 200_000
 _QUARANTINE_SCHEMA = "request_id bigint, received_at timestamp, body string"
 _VERDICT_SCHEMA = (
     "request_id bigint, status string,"
@@ -50,9 +52,12 @@ class RequestJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # Deduplication must run once and to the end, however much of the batch is read after.
-        with cached(batch):
-            if batch.count():
-                self.handle(batch, batch_no)
+        try:
+            if n_calls := batch.persist().count():
+                n_cores = self.spark.sparkContext.defaultParallelism
+                self.handle(batch.coalesce(max(n_cores, n_calls // _CALLS_PER_TASK)), batch_no)
+        finally:
+            batch.unpersist()
 
     @abstractmethod
     def handle(self, batch: DataFrame, batch_no: int) -> None:
@@ -144,7 +149,10 @@ class HourlySentiment(RequestJob):
     def __init__(self, spark: SparkSession, folder: str, release: Release, model: str = "tfidf"):
         super().__init__(spark, folder)
         self.release = release.only(model)
-        self._table = MergedTable.of_sums(self.ledger, _HOURLY_SCHEMA, ["hour_start"])
+        # The table is small, so every batch stores all of it.
+        self._table = MergedTable.of_sums(
+            self.ledger, _HOURLY_SCHEMA, ["hour_start"], snapshot_every=1
+        )
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         texts = batch.select(

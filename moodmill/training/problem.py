@@ -21,6 +21,8 @@ from moodmill.training.weights import Weights
 
 type Run[Result] = Generator[Probe, Answer, Result]
 
+EPOCH_SCHEMA = "epoch int, loss double, lr double"
+
 
 class Epoch(NamedTuple):
     """One line of a loss curve. `lr` is the rate for the next epoch, if the solver has one."""

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -35,9 +36,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet to a folder that must not exist yet, and read them from there."""
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,4 +1,5 @@
 import csv
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -65,6 +66,16 @@ def test_written_files_are_standard_tsv(spark, tmp_path):
     assert found == {i: text or "" for i, text in enumerate(ODD_TEXTS)}
 
 
+def test_any_text_survives_writing_and_reading(spark, tmp_path):
+    # Made-up texts of nothing but the characters that trouble a parser.
+    rng, alphabet = random.Random(2), 'a""\t\n\r\\ #,\'\x00\x1a\x85\N{LINE SEPARATOR}'
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(9))) for _ in range(30_000)]
+    rows = [(i, text, i % 5 or None) for i, text in enumerate(texts)]
+    schema, folder = "Id int, Text string, Rating int", str(tmp_path / "out")
+    write_tsv(small_table(spark, rows, schema), folder)
+    assert_rows(read_tsv(spark, folder, schema), rows)
+
+
 def test_columns_are_picked_by_name(spark, tmp_path):
     path = tmp_path / "train.tsv"
     path.write_bytes(b'Sentiment\tOther\tPhrase\r\n3\tx\t"say ""hi"" ok"\r\n\t\tNA\r\n')

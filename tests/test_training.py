@@ -12,6 +12,7 @@ from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
 from moodmill.training.blocks import Blocks, Probe
 from moodmill.training.fitting import Task, fit_model, fit_models
 from moodmill.training.weights import ArrayWeights, TableWeights, load_one
+from moodmill.workspace import checkpoint
 from tests.brute_force import Loss
 from tests.support import assert_rows, rows_of, settings
 
@@ -25,7 +26,8 @@ SPARSE = [{j: value for j, value in enumerate(row.tolist()) if value} for row in
 @pytest.fixture(scope="module")
 def rows(spark):
     given = [(i, int(LABELS[i]), list(row.items())) for i, row in enumerate(SPARSE)]
-    return small_table(spark, [*given, (90, None, [(7, 1.0)]), (91, 3, [(8, 1.0)])], SCHEMA)
+    unusable = [(90, None, [(7, 1.0)]), (91, 3, [(8, 1.0)])]
+    return checkpoint(small_table(spark, given + unusable, SCHEMA).repartition(4))
 
 
 def bias_last(fit) -> np.ndarray:
