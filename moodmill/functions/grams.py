@@ -56,8 +56,10 @@ def _count(docs: pa.ListArray, order: int) -> pa.ListArray:
     terms, doc_of = docs.flatten(), docs.value_parent_indices().to_numpy()
     doc_of_last = doc_of[order - 1 :]
     starts = np.flatnonzero(doc_of[: len(doc_of_last)] == doc_of_last)
-    parts = (terms.take(starts + offset) for offset in range(order))
-    grams = pc.binary_join_element_wise(*parts, pa.scalar(SEPARATOR, terms.type))
+    grams = terms
+    if order > 1:
+        parts = (terms.take(starts + offset) for offset in range(order))
+        grams = pc.binary_join_element_wise(*parts, pa.scalar(SEPARATOR, terms.type))
 
     doc_and_gram = doc_of[starts] * len(grams) + grams.dictionary_encode().indices.to_numpy()
     _, firsts, counts = np.unique(doc_and_gram, return_index=True, return_counts=True)

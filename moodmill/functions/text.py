@@ -53,7 +53,7 @@ def stem_word(word: Column | str) -> Column:
 
     @F.arrow_udf(StringType())
     def porter_stem(words: pa.Array) -> pa.Array:
-        return pa.array(map(stem, words.to_pylist()), pa.string())
+        return _convert_each(words, stem)
 
     return porter_stem(word)
 
@@ -92,8 +92,11 @@ def _letters_and_spaces(text: Column | str) -> Column:
 def _map_words(lists: pa.ListArray, convert: Callable[[str], str | None]) -> pa.ListArray:
     """Convert every word of every list, and drop the words that convert to None."""
     words = lists.flatten().dictionary_encode()
-    converted = pa.array(map(convert, words.dictionary.to_pylist()), pa.string())
-    terms = converted.take(words.indices)
+    terms = _convert_each(words.dictionary, convert).take(words.indices)
     kept_before = np.append(0, np.cumsum(terms.is_valid().to_numpy(zero_copy_only=False)))
     offsets = pa.array(kept_before[lists.offsets.to_numpy()], pa.int32())
     return pa.ListArray.from_arrays(offsets, terms.drop_null())
+
+
+def _convert_each(words: pa.Array, convert: Callable[[str], str | None]) -> pa.Array:
+    return pa.array(list(map(convert, words.to_numpy(zero_copy_only=False))), pa.string())

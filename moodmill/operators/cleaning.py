@@ -12,10 +12,11 @@ from moodmill.frames import spread
 from moodmill.functions.grams import gram_bag
 from moodmill.functions.text import drop_words, is_one_of, stem_word, stemmed_terms, tokens
 
-# Words that flip or scale a sentiment. They are kept even when the stop list names them.
-NEGATIONS = tuple("not no nor never nothing nobody nowhere neither".split())
-INTENSIFIERS = tuple("very too so more most less least quite rather really truly just only".split())
-PROTECTED_WORDS = NEGATIONS + INTENSIFIERS
+# Negations and intensifiers. They flip or scale a sentiment, so no stop list may remove them.
+PROTECTED_WORDS = tuple(
+    """not no nor never nothing nobody nowhere neither
+    very too so more most less least quite rather really truly just only""".split()
+)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
 from moodmill.functions.labels import NEGATIVE, POSITIVE
+from moodmill.functions.sums import class_sums
 from moodmill.operators.ranking import settled, top_k
 from moodmill.operators.scoring import TOP_WORDS, TextModel
 
@@ -57,11 +58,11 @@ def praise_and_blame(
 
 def class_terms(docs: DataFrame, model: TextModel, count: int) -> DataFrame:
     """Per ``label``, the terms with the largest ``total_push``: their summed share of its logit."""
-    pushes = ", ".join(f"sum(val * weights[{label}])" for label in range(len(model.bias)))
+    pushes = class_sums("val * weights", len(model.bias))
     totals = (
         model.transform(docs)
         .groupBy("term")
-        .agg(F.expr(f"array({pushes}) AS pushes"), F.count("*").alias("n_docs"))
+        .agg(F.expr(f"{pushes} AS pushes"), F.count("*").alias("n_docs"))
         .select("term", F.posexplode("pushes").alias("label", "total_push"), "n_docs")
     )
     order = [settled("total_push").desc(), "term"]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import concurrently, other_columns, union_all
+from moodmill.functions.sums import sql_sum
 from moodmill.operators.features import Featurizer, orders_of
 from moodmill.operators.joins import lookup
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries
@@ -167,7 +168,7 @@ def _with_softmax(rows: DataFrame, logits: Sequence[Sequence[str]]) -> DataFrame
         shares = [f"_odds_{slot}[{label}] / _total_{slot}" for label in labels]
         arrays.append(f"array({', '.join(expressions)}) AS _logits_{slot}")
         odds.append(f"array({', '.join(powers)}) AS _odds_{slot}")
-        odds.append(f"{' + '.join(powers)} AS _total_{slot}")
+        odds.append(f"{sql_sum(powers)} AS _total_{slot}")
         probabilities.append(f"array({', '.join(shares)}) AS _proba_{slot}")
     return rows.selectExpr("*", *arrays).selectExpr("*", *odds).selectExpr("*", *probabilities)
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from moodmill.frames import on_grid, small_table, spread, stack
 from moodmill.functions.text import mentions
 from moodmill.operators import metrics
-from moodmill.operators.cleaning import NEGATIONS
 from moodmill.operators.features import MODEL_SPECS
 from moodmill.operators.sampling import with_split
 from moodmill.sources.releases import predictions_by_release
@@ -14,6 +13,8 @@ from moodmill.sources.tables import Tables
 from moodmill.training.fitting import TEXT_PENALTY
 
 ERRORS_PER_CLASS = 100
+# The words that make a phrase count as negated.
+NEGATIONS = ("not", "no", "nor", "never", "nothing", "nobody", "nowhere", "neither")
 # The least number of terms in each band of phrase lengths.
 LENGTH_BANDS = (0, 1, 3, 10, 30)
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import fetch_settings, stack
+from moodmill.functions.sums import class_sums
 from moodmill.session import FETCHED_NUMBERS
 from moodmill.training import kernels
 from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question
-from moodmill.training.weights import ArrayWeights, TableWeights, Weights, class_sums
+from moodmill.training.weights import ArrayWeights, TableWeights, Weights
 from moodmill.workspace import checkpoint
 
 # The share of a pass that one task takes. It returns a model-sized sum, so the fewer the better

@@ -94,7 +94,7 @@ def answer_from_broadcast(
                 if question.part == block.part:
                     if probe not in sums:
                         losses[probe], sums[probe] = 0.0, np.zeros_like(weights)
-                    rows = np.searchsorted(idx, block.columns)
+                    rows = _positions(block.columns, idx)
                     loss, gradient = _answer(block, weights[rows], question)
                     losses[probe] += loss
                     sums[probe][rows] += gradient
@@ -126,6 +126,13 @@ def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
 
+def _positions(columns: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    positions = np.searchsorted(idx, columns)
+    if not np.array_equal(idx.take(positions, mode="clip"), columns):
+        raise ValueError("The rows hold a feature that the starting weights lack.")
+    return positions
+
+
 def _answer(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
     row_weights = question.row_weights[block.labels]
     if question.squares:

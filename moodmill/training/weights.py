@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import fetch_if_small, stack, union_all
+from moodmill.functions.sums import class_sums, sql_sum
 from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.kernels import BIAS, as_lists, as_matrix
 from moodmill.workspace import checkpoint
@@ -114,7 +115,7 @@ class TableWeights(Weights):
     def dots(few: Sequence["TableWeights"], many: Sequence["TableWeights"]) -> np.ndarray:
         left = stack({i: each.table.toDF("idx", "a") for i, each in enumerate(few)}, "i")
         right = stack({j: each.table.toDF("idx", "b") for j, each in enumerate(many)}, "j")
-        products = " + ".join(f"a[{label}] * b[{label}]" for label in range(few[0].n_classes))
+        products = sql_sum([f"a[{label}] * b[{label}]" for label in range(few[0].n_classes)])
         sums = right.join(left, "idx").groupBy("i", "j").agg(F.expr(f"sum({products})"))
         dots = np.zeros((len(few), len(many)))
         for i, j, dot in sums.collect():
@@ -122,11 +123,6 @@ class TableWeights(Weights):
         return dots
 
 
-def class_sums(array: str, n_classes: int) -> str:
-    """SQL for the element-wise sum, over a group, of an array with one number per class."""
-    return f"array({', '.join(f'sum({array}[{label}])' for label in range(n_classes))})"
-
-
 def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
     """Turn tables of (idx, weights) into arrays if, all together, they fit the broadcast limit."""
     spark, distinct = tables[0].sparkSession, dict(enumerate(dict.fromkeys(tables)))
