@@ -57,14 +57,18 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
-    """Give, for a `with` block, values to settings that the test session leaves unset."""
+    """Change some of the session's settings for a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 class Stopped(Exception):

@@ -21,7 +21,13 @@ from moodmill.streaming.requests import HourlySentiment, ScoringStream, Swapping
 from moodmill.streaming.service import Service
 from moodmill.training.text import weight_listing
 from tests.awkward_data import MONDAY, write_rows
-from tests.support import assert_matches_sql, assert_rows, rows_of, stopped_at
+from tests.support import assert_matches_sql, assert_rows, rows_of, settings, stopped_at
+
+
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
 
 
 class Feed:

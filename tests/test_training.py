@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pytest import approx
 
 from moodmill import Descent, Lbfgs, Recipe, TrainingError
 from moodmill.frames import small_table
-from moodmill.jobs.matrix import count_rows
+from moodmill.jobs.matrix import fit_sparse
 from moodmill.operators.metrics import balanced_weights
 from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
 from moodmill.training.blocks import Blocks, Probe
@@ -34,8 +35,10 @@ def bias_last(fit) -> np.ndarray:
     return np.roll(fit.weights.values, -1, axis=0)
 
 
-def test_rows_without_a_usable_label_are_counted(rows):
-    assert count_rows(rows) == (90, 1, 1)
+def test_a_fit_is_stored_with_its_losses_and_the_rows_left_out(rows, tmp_path):
+    stored = fit_sparse(rows, str(tmp_path), Recipe(Descent(epochs=1, rate=0.5), penalty=0.0))
+    assert stored.note == {"used": 90, "unlabelled": 1, "out_of_range": 1}
+    assert_rows(stored.table("losses"), [(1, np.log(3), 0.49)])
 
 
 def test_gradient_matches_finite_differences(rows):
@@ -115,6 +118,12 @@ def test_no_rows_give_zero_weights(rows):
     assert_rows(fit_model(Task(rows.limit(0))).weights.frame(), [(-1, [0.0, 0.0, 0.0])])
 
 
+def test_starting_weights_must_cover_every_feature(spark, rows):
+    bias_only = small_table(spark, [(-1, [0.0] * 3)], "idx bigint, weights array<double>")
+    with pytest.raises(PythonException, match="starting weights lack"):
+        fit_model(Task(rows, start=bias_only))
+
+
 def test_failure_to_converge_is_an_error(rows):
     with pytest.raises(TrainingError, match="did not converge"):
         fit_model(Task(rows, Recipe(Lbfgs(max_passes=2))))
