@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.errors import MoodmillError
-from moodmill.frames import fetch_settings, small_table
+from moodmill.frames import fetch_few, small_table
 from moodmill.functions.labels import CLASS_NAMES
 from moodmill.jobs.ingest import Corpus
 from moodmill.jobs.score import EXPLAINED_MODEL, score_table
@@ -201,7 +201,7 @@ def _catalog(spark: SparkSession, args: Namespace) -> ReleaseCatalog:
 def _cleaner(spark: SparkSession, args: Namespace) -> Cleaner:
     if args.stop_words is None:
         return Cleaner.english()
-    lines = fetch_settings(spark.read.text(args.stop_words), "stop words")
+    lines = fetch_few(spark.read.text(args.stop_words), "stop words")
     return Cleaner.from_stop_list(line["value"] for line in lines)
 
 

@@ -14,4 +14,4 @@ class TrainingError(MoodmillError):
 
 
 class TooLargeError(MoodmillError):
-    """A table that is meant to hold settings, such as a stop list, is far too long for that."""
+    """A table that is short by nature, such as a stop list, is far too long to be one."""

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import product
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,10 @@ from pyspark.sql.types import StructType
 
 from moodmill.errors import TooLargeError
 
+K = TypeVar("K")
+V = TypeVar("V")
+R = TypeVar("R")
+
 # Below this much input per core, file splits alone may not keep every core busy.
 _FULL_SPLIT_BYTES = 64 << 20
 _MAX_CONCURRENT_JOBS = 4
@@ -33,8 +38,8 @@ def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
-def fetch_settings(rows: DataFrame, what: str, max_rows: int = 100_000) -> list[dict]:
-    """The rows of a table that is short by nature, such as a stop list or a list of releases."""
+def fetch_few(rows: DataFrame, what: str, max_rows: int = 100_000) -> list[dict]:
+    """The rows of a table that is short by nature, like a stop list or the weeks of a corpus."""
     table = fetch_if_small(rows, max_rows)
     if table is None:
         raise TooLargeError(f"Expected at most {max_rows:,} {what}.")
@@ -78,9 +83,7 @@ def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(n_cores, *unique_key)
 
 
-def concurrently[K, V, R](
-    spark: SparkSession, work: Callable[[V], R], items: Mapping[K, V]
-) -> dict[K, R]:
+def concurrently(spark: SparkSession, work: Callable[[V], R], items: Mapping[K, V]) -> dict[K, R]:
     """Run independent chains of Spark jobs side by side, so that one fills another's gaps."""
     if len(items) < 2:
         return {key: work(item) for key, item in items.items()}

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_settings
+from moodmill.frames import fetch_few
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import NGRAM, FeatureSpec
 from moodmill.operators.vocabulary import gram_statistics
@@ -55,7 +55,7 @@ class GramCounts:
         A week is added once and as a whole: those already in the table are skipped.
         """
         merged = {entry.note["week"] for entry in self._table.ledger.entries()}
-        found = [row["week"] for row in fetch_settings(texts.select("week").distinct(), "weeks")]
+        found = [row["week"] for row in fetch_few(texts.select("week").distinct(), "weeks")]
         weeks = [week for week in found if str(week) not in merged]
         weeks.sort(key=lambda week: week or date.max)
         is_new = F.col("week").isin([week for week in weeks if week])

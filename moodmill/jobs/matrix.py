@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_settings, small_table, spread
+from moodmill.frames import fetch_few, small_table, spread
 from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.scoring import score_vectors
 from moodmill.operators.vectors import dense_cells, is_complete, usable_cells
@@ -63,7 +63,7 @@ def classify_dense(rows: DataFrame, width: int, recipe: Recipe = _DENSE_RECIPE)
     ``confidence``, and ``p_label``: the probability of the row's own label.
     """
     used = rows.where(F.col("label").isNotNull() & is_complete("vector", width))
-    found = fetch_settings(used.select("label").distinct(), "classes", _MAX_CLASSES)
+    found = fetch_few(used.select("label").distinct(), "classes", _MAX_CLASSES)
     labels = sorted(row["label"] for row in found) or [0]
     classes = F.lit(labels)
     matrix = spread(used, "doc_id").select(

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import islice
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -76,7 +76,7 @@ class TrainingQueue:
         self._record_published()
         waiting = (request for request in requests if self._runs.get(request.run_id) is None)
         attempt = partial(_attempt, rated_texts, cleaner)
-        for group in batched(waiting, at_once):
+        while group := list(islice(waiting, at_once)):
             attempts = concurrently(self.spark, attempt, {request: request for request in group})
             for request, result in attempts.items():
                 is_trained = isinstance(result, TrainingRun)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from moodmill.operators.features import FeatureSpec, orders_of
 from moodmill.operators.scoring import VERDICT, TextModel, one_row_per_model, predictions, score
 from moodmill.sources.ledger import Entry, Ledger
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Release:
@@ -72,7 +75,7 @@ class ReleaseCatalog(ABC):
         """The given release, or the current one. Raises `NoReleaseError` if there is none."""
 
     @staticmethod
-    def _choose[T](available: Mapping[int, T], release_id: int | None, place: str) -> T:
+    def _choose(available: Mapping[int, T], release_id: int | None, place: str) -> T:
         if not available:
             raise NoReleaseError(f"No model has been trained yet: {place} holds no release.")
         release_id = max(available) if release_id is None else release_id

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_settings
+from moodmill.frames import fetch_few
 from moodmill.functions.labels import class_columns, collapse
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import MODEL_SPECS
@@ -97,7 +97,7 @@ class Tables:
 
     @cached_property
     def stop_list(self) -> list[str]:
-        return [row["word"] for row in fetch_settings(self.read("stop_words"), "stop words")]
+        return [row["word"] for row in fetch_few(self.read("stop_words"), "stop words")]
 
     @property
     def cleaner(self) -> Cleaner:
@@ -125,7 +125,7 @@ class ReleaseTables(ReleaseCatalog):
         return [self._release(row) for _, row in sorted(self._rows().items())]
 
     def _rows(self) -> dict[int, dict]:
-        rows = fetch_settings(self.tables.read("model_releases"), "releases")
+        rows = fetch_few(self.tables.read("model_releases"), "releases")
         return {row["release_id"]: row for row in rows}
 
     def _release(self, row: dict) -> Release:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_settings, stack
+from moodmill.frames import fetch_few, stack
 from moodmill.functions.sums import class_sums
 from moodmill.session import FETCHED_NUMBERS
 from moodmill.training import kernels
@@ -66,7 +66,7 @@ class Blocks:
             F.expr(f"{class_sums('class_sizes', n_classes)} AS sizes"),
             F.expr("sum(length(values)) DIV 8 AS cells"),
         )
-        parts = fetch_settings(summary, "batches of training rows")
+        parts = fetch_few(summary, "batches of training rows")
         self._class_sizes = {row["part"]: row["sizes"] for row in parts}
         self._cells = {row["part"]: row["cells"] for row in parts}
 

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 from pyspark.sql import functions as F
 
@@ -69,7 +68,9 @@ class Descent:
             yield from ((problem.blocks, [problem.part] if n_rows else []) for _ in epochs)
             return
         rows, n_batches = checkpoint(problem.rows), math.ceil(n_rows / self.batch_size)
-        for group in batched(epochs, max(_ROWS_PER_SHUFFLE // n_rows, 1)):
+        at_once = max(_ROWS_PER_SHUFFLE // n_rows, 1)
+        for start in range(0, len(epochs), at_once):
+            group = epochs[start : start + at_once]
             shuffled = with_batches(rows, group, self.batch_size, self.seed)
             part = F.expr(f"epoch * {n_batches} + batch_no")
             with Blocks(shuffled.withColumn("part", part), problem.blocks.n_classes) as blocks:

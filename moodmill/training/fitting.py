@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from functools import cache, partial
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from moodmill.training.lbfgs import Lbfgs
 from moodmill.training.problem import Epoch, Fit, Problem, Run
 from moodmill.training.weights import load_weights
 
+K = TypeVar("K")
+
 # The L2 penalty of the sentiment models, and the one for a caller's own matrix.
 TEXT_PENALTY = 0.0005
 MATRIX_PENALTY = 0.001
@@ -58,7 +61,7 @@ def fit_model(task: Task, n_classes: int = N_CLASSES) -> Fit:
     return fit_models({0: task}, n_classes)[0]
 
 
-def fit_models[K](tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, Fit]:
+def fit_models(tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, Fit]:
     """Fit independent models in step. Tasks given the same `rows` object share one copy of it."""
     matrices = list(dict.fromkeys(task.rows for task in tasks.values()))
     part_of = {key: matrices.index(task.rows) for key, task in tasks.items()}
@@ -96,7 +99,7 @@ def _fresh_start(blocks: Blocks, part: int, noise: float) -> DataFrame:
     return blocks.zeros(part).selectExpr("idx", noisy)
 
 
-def _run_in_step[K](runs: Mapping[K, Run[Fit]]) -> dict[K, Fit]:
+def _run_in_step(runs: Mapping[K, Run[Fit]]) -> dict[K, Fit]:
     """Advance all solvers together; probes of the same blocks are answered by the same pass."""
     fits = {}
     answers = dict.fromkeys(runs)

@@ -10,7 +10,7 @@ the `Answer`, which lets `fitting.fit_models` serve many models with the same pa
 import math
 from collections.abc import Callable, Generator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +19,8 @@ from moodmill.errors import TrainingError
 from moodmill.training.blocks import Answer, Blocks, Probe
 from moodmill.training.weights import Weights
 
-type Run[Result] = Generator[Probe, Answer, Result]
+Result = TypeVar("Result")
+Run = Generator[Probe, Answer, Result]
 
 EPOCH_SCHEMA = "epoch int, loss double, lr double"
 

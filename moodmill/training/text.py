@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,8 @@ from moodmill.training.kernels import BIAS
 from moodmill.training.problem import Epoch
 from moodmill.training.weights import Weights
 
+K = TypeVar("K")
+
 # Stands for the bias where weights are listed by term. Cleaning can never produce it.
 BIAS_TERM = "<bias>"
 
@@ -28,7 +30,7 @@ class Candidate(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Trained[K]:
+class Trained(Generic[K]):
     """Models and their loss curves, under the keys they were asked for by."""
 
     models: dict[K, TextModel]
@@ -48,9 +50,7 @@ def fit_featurizers(
     )
 
 
-def train_candidates[K](
-    candidates: Mapping[K, Candidate], n_classes: int = N_CLASSES
-) -> Trained[K]:
+def train_candidates(candidates: Mapping[K, Candidate], n_classes: int = N_CLASSES) -> Trained[K]:
     """Train all candidates in step. Those that differ only in their recipe share a matrix."""
     sources = {(each.featurizer, each.docs): each for each in candidates.values()}
     spark = next(iter(candidates.values())).docs.sparkSession

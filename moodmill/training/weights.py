@@ -21,6 +21,9 @@ from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.kernels import BIAS, as_lists, as_matrix
 from moodmill.workspace import checkpoint
 
+# Keeps a small model from being saved as one tiny file per core.
+_ROWS_PER_PARTITION = 100_000
+
 
 class Weights(Protocol):
     """The bias is the row whose ``idx`` is `BIAS`."""
@@ -58,7 +61,7 @@ class ArrayWeights(Weights):
 
     def frame(self) -> DataFrame:
         table = pa.table({"idx": self.idx, "weights": as_lists(self.values)})
-        return self.spark.createDataFrame(table)
+        return self.spark.createDataFrame(table).coalesce(1 + len(table) // _ROWS_PER_PARTITION)
 
     def bias(self) -> tuple[float, ...]:
         return tuple(self.values[0].tolist())

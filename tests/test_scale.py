@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moodmill import MoodmillError, workspace
 from moodmill.errors import TooLargeError
-from moodmill.frames import fetch_settings, spread
+from moodmill.frames import fetch_few, spread
 from moodmill.functions.grams import gram_bag
 from moodmill.operators.joins import lookup
 from moodmill.operators.sketches import frequent_grams
@@ -92,9 +92,9 @@ def test_frequent_grams_keep_their_bounds_when_the_summaries_overflow(spark):
     assert all(exact[word] >= 300 and 0 < exact[word] - found[word] <= 150 for word in found)
 
 
-def test_a_long_table_is_not_fetched_as_settings(spark):
+def test_a_table_that_should_be_short_is_not_fetched_if_long(spark):
     with pytest.raises(TooLargeError, match="at most 10 stop words"):
-        fetch_settings(spark.range(11), "stop words", max_rows=10)
+        fetch_few(spark.range(11), "stop words", max_rows=10)
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
