@@ -14,7 +14,7 @@ def literal(path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted plain names in a folder that match a pattern. A missing folder has none."""
-    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     apache = spark._jvm.org.apache
     paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
     # As the string "{path,path}", a listing of any length takes a single call into the JVM.
@@ -23,7 +23,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -33,7 +33,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file. It is an error if there is one already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     overwrite = False
     stream = file_system.create(location, overwrite)
     try:
@@ -42,7 +42,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,15 +5,22 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
+from itertools import count
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.errors import MoodmillError
+from moodmill.sources import files
 
 _SETUP = threading.Lock()
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Per session, how many threads are inside `_freeing_shuffles`.
+_FREEING: Counter[SparkSession] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +49,66 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """The intermediate tables of one `with` block, in a new folder that goes when the block ends.
+
+    Unlike a checkpoint, a table can be read by column and tells the optimiser its true size. The
+    shuffle files behind it are freed at once, so a job needs the disk of its largest step only.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._numbers = count()
+        self._folder_of: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._remove(self._folder)
+
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute `rows` once, now. The result can be read until the block ends."""
+        folder = f"{self._folder}/{next(self._numbers)}"
+        with _freeing_shuffles(self._spark):
+            table = write_table(rows, folder, partition_by)
+        self._folder_of[table] = folder
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Free one of the block's tables early."""
+        self._remove(self._folder_of.pop(table))
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, now, as a checkpoint that outlives the block."""
+        with _freeing_shuffles(self._spark):
+            # A DataFrame reads the setting when it is made, so it has to be made anew.
+            return checkpoint(rows.select("*"))
+
+    def _remove(self, own_folder: str) -> None:
+        file_system, location = files.locate(self._spark, own_folder)
+        recursive = True
+        file_system.delete(location, recursive)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later collection."""
+    with _SETUP:
+        switched = _FREEING[spark] > 0 or spark.conf.get(_FREE_SHUFFLES) == "false"
+        _FREEING[spark] += switched
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _SETUP:
+            _FREEING[spark] -= switched
+            if not _FREEING[spark]:
+                del _FREEING[spark]
+                spark.conf.set(_FREE_SHUFFLES, str(not switched).lower())
+
+
 @lru_cache(maxsize=1)
 def _checkpoint_dir(context: SparkContext, configured: str | None) -> str:
     if configured or context.getCheckpointDir() is None:
@@ -50,7 +117,7 @@ def _checkpoint_dir(context: SparkContext, configured: str | None) -> str:
 
 
 def _temporary_root(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise MoodmillError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     root = tempfile.mkdtemp(prefix="moodmill-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)
