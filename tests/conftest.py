@@ -19,7 +19,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         # No test runs long enough for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "3",
@@ -53,11 +53,21 @@ def release(tables: Tables) -> Release:
     return tables.releases.load()
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(request: pytest.FixtureRequest, data_root: str) -> str:
+    return os.path.join(data_root, request.config.getoption("--scale", "sf0.001"))
+
+
 @pytest.fixture(scope="module", params=["awkward", "sample"])
-def data_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
-    if request.param == "awkward":
-        return awkward_dir
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module")

@@ -12,15 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.sources.ledger import Ledger
-from moodmill.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return pa.table(connection.sql(sql))
 
 
