@@ -1,5 +1,8 @@
 """Allowing and blocking URLs by a list and by mined association rules, in Spark alone."""
 
+import math
+from itertools import combinations
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ _PARTS = ("scheme", "host", "path", "query")
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Tokens begin with the name of their part, so none can be taken for a label.
 _LABEL = "verdict:"
+# About how many tokens the miner is given together. It lists all their combinations.
+_BASKET_TOKENS = 10
 
 
 def url_part(url: Column, name: str) -> Column:
@@ -66,51 +71,28 @@ def mine_rules(
     labelled: DataFrame,
     *,
     min_support: float = 0.01,
+    min_urls: int = 5,
     min_confidence: float = 0.95,
     max_tokens: int = 3,
-    basket_size: int = 12,
 ) -> DataFrame:
     """Mine (tokens, verdict, support, confidence) from `labelled` (url, verdict) by FP-growth.
 
     A rule says that URLs with all of its at most `max_tokens` tokens get its verdict. Its support
-    is the share of labelled rows that it gets right, and its confidence that share among the rows
-    it matches. A rule is dropped if it is no more confident without one of its tokens.
-
-    As k tokens make 2^k combinations, a URL offers the miner `basket_size` of its frequent tokens
-    at most. Support and confidence are then counted over all tokens of all labelled rows. Rows with
-    a null verdict are left out, and repeated rows count each time.
+    is the share of labelled rows that it gets right, which must be `min_urls` rows or more, and its
+    confidence that share among the rows it matches. A rule is dropped if it is no more confident
+    without one of its tokens. Rows with a null verdict are left out; repeated ones count each time.
     """
     known = labelled.where("verdict IS NOT NULL")
     with Scratch(labelled.sparkSession, "url-rules") as scratch:
-        urls = scratch.table(known.select(url_tokens(F.col("url")).alias("found"), "verdict"))
+        urls = scratch.table(known.select(url_tokens(F.col("url")).alias("tokens"), "verdict"))
         n_urls = max(urls.count(), 1)
-        counts = urls.select(F.explode("found").alias("token")).groupBy("token").count()
-        # There are at most (mean tokens of a URL) / min_support of these.
-        frequent = [row.token for row in counts.where(f"count >= {min_support * n_urls}").collect()]
-        reduced = urls.select(_among(F.col("found"), frequent).alias("found"), "verdict")
-
-        label = F.concat(F.lit(_LABEL), "verdict")
-        baskets = reduced.select(F.array_append(F.slice("found", 1, basket_size), label))
-        miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence)
-        mined = miner.fit(baskets.toDF("items")).associationRules
-        candidates = scratch.table(
-            mined.where(F.col("consequent")[0].startswith(_LABEL))
-            .where(F.size("antecedent") <= max_tokens)
-            .selectExpr(
-                "sort_array(antecedent) AS tokens",
-                f"substring(consequent[0], {len(_LABEL) + 1}) AS verdict",
-            )
-        )
-
-        profiles = reduced.groupBy("found", F.col("verdict").alias("label")).count()
-        n_right = F.sum(F.expr("IF(label = verdict, count, 0)"))
-        measured = (
-            _matches(profiles, candidates)
-            .groupBy("tokens", "verdict")
-            .agg((n_right / n_urls).alias("support"), (n_right / F.sum("count")).alias("confidence"))
+        least = max(math.ceil(round(min_support * n_urls, 9)), min_urls, 1)
+        counts = scratch.table(_frequent_combinations(urls, n_urls, least, max_tokens))
+        matched = counts.where("verdict IS NULL").selectExpr("tokens", "freq AS n_matched")
+        rules = counts.where("verdict IS NOT NULL").join(matched, "tokens").selectExpr(
+            "tokens", "verdict", f"freq / {n_urls} AS support", "freq / n_matched AS confidence"
         )
-        strong = (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
-        return scratch.result(_without_redundant(scratch.table(measured.where(strong))))
+        return scratch.result(_without_redundant(rules.where(F.col("confidence") >= min_confidence)))
 
 
 def apply_mined(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -138,6 +120,47 @@ def apply_mined(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     )
 
 
+def _frequent_combinations(urls: DataFrame, n_urls: int, least: int, max_tokens: int) -> DataFrame:
+    """(tokens, verdict, freq) for all that `least` URLs share; a null verdict stands for any.
+
+    FP-growth lists combinations of every length, and k tokens have 2^k. Where long URLs are common,
+    the tokens are therefore dealt into groups, and each choice of `max_tokens` groups is mined under
+    item names of its own. Every short combination lies within some choice and is counted in full.
+    """
+    counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    # There are at most (mean tokens of a URL) / min_support of these.
+    frequent = [row.token for row in counts.where(F.col("count") >= least).collect()]
+    reduced = urls.withColumn("tokens", _among(F.col("tokens"), frequent))
+    n_groups = math.ceil(max_tokens * max(_common_length(reduced, least) / _BASKET_TOKENS, 1))
+    choices = [list(choice) for choice in combinations(range(n_groups), max_tokens)]
+
+    chosen = f"filter(tokens, token -> array_contains(choice, pmod(hash(token), {n_groups})))"
+    items = f"transform({chosen} || array('{_LABEL}' || verdict), item -> number || ' ' || item)"
+    offered = reduced.select("*", F.posexplode(F.lit(choices)).alias("number", "choice"))
+    miner = FPGrowth(minSupport=min((least - 0.5) / (n_urls * len(choices)), 1))
+    found = miner.fit(offered.selectExpr(f"{items} AS items")).freqItemsets
+    plain = found.where(F.size("items") <= max_tokens + 1).selectExpr(
+        "transform(items, item -> substring(item, instr(item, ' ') + 1)) AS items", "freq"
+    )
+    is_label = f"startswith(item, '{_LABEL}')"
+    parted = plain.selectExpr(
+        f"sort_array(filter(items, item -> NOT {is_label})) AS tokens",
+        f"substring(get(filter(items, item -> {is_label}), 0), {len(_LABEL) + 1}) AS verdict",
+        "freq",
+    )
+    return parted.where(F.size("tokens").between(1, max_tokens)).distinct()
+
+
+def _common_length(urls: DataFrame, least: int) -> int:
+    """The highest number of tokens that `least` URLs reach, which no frequent set exceeds."""
+    histogram = dict(urls.groupBy(F.size("tokens")).count().collect())
+    for length in sorted(histogram, reverse=True):
+        least -= histogram[length]
+        if least <= 0:
+            return length
+    return 0
+
+
 def _among(tokens: Column, wanted: list[str]) -> Column:
     return F.filter(tokens, lambda token: token.isin(wanted))
 
