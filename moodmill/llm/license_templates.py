@@ -30,7 +30,12 @@ _NAMES = {
     ],
 }
 # The ways in which a one-line notice gives such a name.
-_NOTICES = ["{}", "Licensed under the {}", "This work is licensed under the {}", "Released under the {}"]
+_NOTICES = [
+    "{}",
+    "Licensed under the {}",
+    "This work is licensed under the {}",
+    "Released under the {}",
+]
 
 # The granting paragraphs of the licence texts and of their standard file headers.
 _GNU = (

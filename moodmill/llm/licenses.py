@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodmill.frames import other_columns
 from moodmill.llm.frames import attach, literal_table
 from moodmill.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates
 from moodmill.operators.joins import lookup
@@ -38,10 +39,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each of `files` (doc_id, repo, path, text) its own licence, or else an inherited one.
 
-    The whole text and each of its lines, paragraphs and sentences that speaks of licensing is
-    compared with `templates` (license, text), by the cosine of TF-IDF vectors over words and word
-    pairs. A passage names its closest template, if that reaches `min_similarity`. A file takes the
+    Every line, paragraph and sentence that speaks of licensing, wherever it stands, is compared with
+    `templates` (license, text), and so is a licence file as a whole: by the cosine of TF-IDF vectors
+    over words and word pairs. Files with the same passages, like a common header, are compared once.
+    A passage names its closest template, if that reaches `min_similarity`. A file takes the
     licence of which it has the most wording, and "all rights reserved" only if there is no other.
+
     A file without one inherits from the nearest directory above it, in its repo, that holds a
     licence file such as LICENSE or COPYING. If that file's wording is unknown, it is NOASSERTION;
     of several in a directory, the best match counts.
@@ -57,7 +60,8 @@ def scan_licenses(
     with Scratch(spark, "licenses") as scratch:
         listed = scratch.table(_with_passages(files))
         notices = listed.where("notice IS NOT NULL").select("notice", "passages")
-        matches = _best_matches(notices.dropDuplicates(["notice"]), templates, min_similarity, scratch)
+        distinct = notices.dropDuplicates(["notice"])
+        matches = _best_matches(distinct, templates, min_similarity, scratch)
         unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
         matched = attach(listed.drop("passages"), matches, "notice").drop("notice")
         own = scratch.table(matched.withColumn("license", F.ifnull("license", unrecognised)))
@@ -75,24 +79,25 @@ def _has_cue(text: Column) -> Column:
 
 def _with_passages(files: DataFrame) -> DataFrame:
     """Replace the text by its ``passages`` and their digest ``notice``, both null without a cue."""
-    lowered = files.select("doc_id", "repo", "path", F.lower("text").alias("text"))
-    pieces = F.concat(F.array("text"), *(F.split("text", pattern) for pattern in _BREAKS))
-    passages = F.when(_has_cue(F.col("text")), F.array_distinct(F.filter(pieces, _has_cue)))
     path = F.ifnull("path", F.lit(""))
-    listed = lowered.select(
+    placed = files.select(
         "doc_id",
         "repo",
         "path",
         F.array_remove(F.regexp_extract_all(path, F.lit("([^/]++)/")), ".").alias("folder"),
         path.rlike(_LICENSE_FILE).alias("is_license_file"),
-        passages.alias("passages"),
+        F.lower("text").alias("text"),
     )
-    return listed.withColumn("notice", F.sha2(F.get("passages", 0), 256))
+    whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
+    pieces = F.concat(whole, *(F.split("text", pattern) for pattern in _BREAKS))
+    passages = F.when(_has_cue(F.col("text")), F.array_distinct(F.filter(pieces, _has_cue)))
+    listed = placed.withColumn("passages", passages).drop("text")
+    return listed.withColumn("notice", F.sha2(F.to_json("passages"), 256))
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row (term, tf) for each distinct word and word pair, tf dampened."""
-    keys = [name for name in texts.columns if name != "text"]
+    keys = other_columns(texts, "text")
     words = texts.select(*keys, F.regexp_extract_all("text", F.lit(r"\p{LD}+"), 0).alias("words"))
     pairs = "array_compact(transform(words, (word, i) -> get(words, i - 1) || ' ' || word))"
     terms = words.selectExpr(*keys, f"explode(words || {pairs}) AS term")
