@@ -43,6 +43,18 @@ def personal_data(text: Column | str, model: SemiMarkovModel) -> Column:
     return per_text(text, lambda texts: pa.array(find_spans(texts, model), arrow_type), _SPANS)
 
 
+def redacted(text: Column | str, model: SemiMarkovModel) -> Column:
+    """A text with each span of `personal_data` replaced by its kind, as in ``<EMAIL>``.
+
+    Spans that overlap are replaced as one, under the kind of the first. Null stays null.
+    """
+
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_masked, texts.to_pylist(), find_spans(texts, model)), pa.string())
+
+    return per_text(text, redact, "string")
+
+
 def find_spans(texts: pa.Array, model: SemiMarkovModel) -> list[list[tuple[str, int, int, bool]]]:
     """The spans of each text. No span crosses a line, and a line without an anchor has none."""
     split = pc.split_pattern(texts.fill_null(""), "\n")
@@ -63,6 +75,15 @@ def find_spans(texts: pa.Array, model: SemiMarkovModel) -> list[list[tuple[str,
     return found
 
 
+def _masked(text: str | None, spans: list[tuple[str, int, int, bool]]) -> str | None:
+    parts, done = [], 0
+    for kind, start, end, _ in spans:
+        if start >= done:
+            parts += [text[done:start], f"<{kind.upper()}>"]
+        done = max(done, end)
+    return text and "".join([*parts, text[done:]])
+
+
 def _combined(certain: list[Span], proposed: list[Span]) -> list[tuple[Span, bool]]:
     """All certain spans and the proposed ones that overlap none, by start, with which they are."""
     certain = sorted(certain, key=lambda span: span.start)
