@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm.components import smallest_of_group
-from moodmill.llm.frames import attach, distinct_documents, narrowed
+from moodmill.llm.frames import attach, document_key, narrowed, packed, sieved
 from moodmill.llm.shingles import shingled
 from moodmill.llm.voronoi import join_regions
 from moodmill.workspace import Scratch
@@ -44,13 +44,19 @@ def jaccard_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, threshold: float = 0.75, width: int = 5, task_shingles: int = 250_000
 ) -> DataFrame:
-    """The documents that `jaccard_groups` keeps, one row each, with all their columns."""
-    kept = _groups(docs, threshold, width, task_shingles).where("doc = first")
-    return distinct_documents(docs).join(kept, "doc", "semi").select("row.*")
+    """The documents that `jaccard_groups` keeps, one row each, with all their columns.
+
+    Only the rows that may have to go are shuffled.
+    """
+    surplus = _groups(docs, threshold, width, task_shingles).where("doc != first OR count > 1")
+    marked = sieved(packed(docs, doc=document_key()), surplus, "doc", "may_go")
+    doubtful = marked.where("may_go").dropDuplicates(["doc"])
+    cleared = doubtful.join(surplus.where("doc != first"), "doc", "anti")
+    return marked.where("NOT may_go").select("row.*").union(cleared.select("row.*"))
 
 
 def _groups(docs: DataFrame, threshold: float, width: int, task_shingles: int) -> DataFrame:
-    """(doc, size, first): each document's key and that of the first of its group."""
+    """(doc, size, count, first): a document's key, set size and rows, and its group's first key."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1.")
     ratio = Fraction(threshold).limit_denominator()
@@ -71,8 +77,9 @@ def _groups(docs: DataFrame, threshold: float, width: int, task_shingles: int) -
         linked = smallest_of_group(nodes, components, "first").select("digest", "first")
         known = linked.union(originals.select("digest", "first"))
         firsts = known.groupBy("digest").agg(F.min("first").alias("first"))
-        documents = attach(screened.drop("shingles").distinct(), firsts, "digest")
-        return scratch.result(documents.selectExpr("doc", "size", "coalesce(first, doc) AS first"))
+        documents = attach(screened.groupBy("doc", "size", "digest").count(), firsts, "digest")
+        judged = documents.withColumn("first", F.coalesce("first", "doc"))
+        return scratch.result(judged.drop("digest"))
 
 
 def _least_overlap(ratio: Fraction) -> Column:
