@@ -21,6 +21,8 @@ _CLASSES = byte_classes(
 )
 # The entries of an index vector that are not zero.
 _SIGNS = (1.0, 1.0, -1.0, -1.0)
+# Every text is pooled with this many average words, so that a short one does not look extreme.
+_PRIOR_WORDS = 30
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,13 @@ class WordVectors:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, *, slots: int = 1 << 15, dims: int = 64, window: int = 1, seed: int = 0
+        cls, docs: DataFrame, *, slots: int = 2**15, dims: int = 64, window: int = 1, seed: int = 0
     ) -> "WordVectors":
         """Random indexing over all texts (Kanerva, Kristoferson and Holst, 2000).
 
         Each slot has a sparse random index vector. A word's context is the sum of the index vectors
         of the words within `window` of its occurrences, rotated by their distance. Its vector is
-        its context plus its own index vector, each of unit length.
+        its context plus its own index vector, each of unit length, less the corpus's average.
         """
         places = np.random.default_rng(seed).integers(dims, size=(len(_SIGNS), slots))
 
@@ -45,36 +47,38 @@ class WordVectors:
             for part in portions(batch["text"]):
                 words, slot = _slots(batch["text"][part], slots)
                 owner = words.owners()
+                total[:, -1] += np.bincount(slot, minlength=slots)
                 for distance in range(1, window + 1):
                     together = owner[distance:] == owner[:-distance]
                     left, right = slot[:-distance][together], slot[distance:][together]
                     _add_index_vectors(total, left, right, (places + distance) % dims)
                     _add_index_vectors(total, right, left, (places - distance) % dims)
 
-        contexts = summed(docs.select("text"), add_contexts, (slots, dims))
-        own = np.zeros((slots, dims))
+        totals = summed(docs.select("text"), add_contexts, (slots, dims + 1))
+        contexts, counts, own = totals[:, :-1], totals[:, -1], np.zeros((slots, dims))
         _add_index_vectors(own, np.arange(slots), np.arange(slots), places)
-        return cls((_unit_rows(contexts) + _unit_rows(own)).astype(np.float32))
+        vectors = _unit_rows(contexts) + _unit_rows(own)
+        return cls((vectors - counts @ vectors / max(counts.sum(), 1)).astype(np.float32))
 
     @property
     def n_features(self) -> int:
-        return 2 * self.vectors.shape[1] + 2
+        return self.vectors.shape[1] + 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean and spread of its words' vectors, their evenness and their number.
+        """Per text, the mean of its words' vectors, and what no mean can show.
 
-        A text without words is all zeros.
+        That is the number of words, their evenness, and the shares that echo the last word and the
+        last but one. A text without words is all zeros.
         """
         words, slot = _slots(texts, len(self.vectors))
         pooled = np.zeros((len(texts), self.n_features))
         for features, slots in zip(pooled, np.split(slot, words.bounds[1:-1]), strict=True):
-            if len(slots):
+            if n_words := len(slots):
                 distinct, counts = np.unique(slots, return_counts=True)
-                shares, vectors = (counts / len(slots)).astype(np.float32), self.vectors[distinct]
-                mean = shares @ vectors
-                spread = np.sqrt(shares @ np.square(vectors - mean))
-                evenness = -(shares @ np.log(shares)) / np.log1p(len(slots))
-                features[:] = np.concatenate([mean, spread, [evenness, np.log1p(len(slots))]])
+                mean = counts.astype(np.float32) @ self.vectors[distinct] / (n_words + _PRIOR_WORDS)
+                shares, length = counts / n_words, np.log1p(n_words)
+                echoes = [np.count_nonzero(slots[gap:] == slots[:-gap]) / n_words for gap in (1, 2)]
+                features[:] = np.append(mean, [length, -shares @ np.log(shares) / length, *echoes])
         return pooled
 
 
@@ -118,9 +122,8 @@ class QualityClassifier:
         table = by_id.agg(F.max("features").alias("features")).toArrow().sort_by("lot")
         features = table["features"].combine_chunks().flatten().to_numpy()
         inputs = features.reshape(-1, words.n_features)
-        has_words = inputs.any(axis=1)
-        network = Network.fit(inputs[has_words], table["target"].to_numpy()[has_words], hidden, seed)
-        return cls(words, network)
+        has_words, wanted = inputs.any(axis=1), table["target"].to_numpy()
+        return cls(words, Network.fit(inputs[has_words], wanted[has_words], hidden, seed))
 
     def scores(self, texts: pa.Array) -> pa.Array:
         pooled = self.words.pool(texts)
