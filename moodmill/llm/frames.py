@@ -35,11 +35,6 @@ def document_key() -> Column:
     )
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One packed row for each document, with its key as ``doc``."""
-    return packed(docs, doc=document_key()).dropDuplicates(["doc"])
-
-
 def attach(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> DataFrame:
     """Join rows whose keys may be skewed to a table that holds each key once. Nulls match.
 

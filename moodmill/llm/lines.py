@@ -2,124 +2,136 @@
 
 1. Every line is reduced to a SimHash, and equal lines to their first occurrence.
 2. A join on pigeonhole blocks finds the few lines that have any other within a few bits.
-3. Those are compared with their neighbours in each bucket, which connects most near copies, and
+3. Those are compared with the first of each of their buckets, which connects most near copies, and
    then with everything in their buckets that they are not yet connected to.
 4. Each document keeps the lines that are the first of their groups.
 """
 
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import union_all
 from moodmill.llm.components import connected_components, with_groups
-from moodmill.llm.frames import (
-    attach,
-    distinct_documents,
-    document_key,
-    narrowed,
-    sieved,
-    tiled,
-    unpacked,
-)
+from moodmill.llm.frames import attach, document_key, narrowed, packed, sieved, tiled, unpacked
+from moodmill.llm.simhash import simhashes
 from moodmill.workspace import Scratch
 
 # A run of letters and digits of any script.
 _WORD = r"\p{LD}+"
-# A bigint holds four counters of 16 bits, so 16 sums count the ones at all 64 bit positions.
-_LANE_BITS = 16
-_LANE_ONES = 0x0001_0001_0001_0001
-_LANE_LIMIT = 0x7FFF
 # A bucket in which a sample is expected to find this many lines is about as large as a tile.
 _CROWDED_IN_SAMPLE = 8
 _REWRITTEN = r"array_join(transform(staying, number -> lines[number]), '\n')"
 
 
-def deduplicate_lines(
-    docs: DataFrame, *, max_bits: int = 3, min_similarity: float = 0.8, tile_lines: int = 256
-) -> DataFrame:
-    """Keep one occurrence of each group of equal or similar lines in `docs` (doc_id, text, ...).
+@dataclass(frozen=True)
+class LineMatching:
+    """When two lines count as the same. A line is first reduced to its lower-cased words.
+
+    The 64 bits of its SimHash are dealt into `n_blocks` blocks. Two lines are candidates if they
+    agree in `equal_blocks` of them and differ in at most `max_bits` bits. By the pigeonhole
+    principle the defaults miss no lines within 3 bits (Manku, Jain and Das Sarma, 2007); fewer
+    `equal_blocks` find more beyond that, in fuller buckets. Candidates are linked if their edit
+    similarity, 1 - word edits / words of the longer, is at least `min_similarity`.
 
-    A line is normalised to its lower-cased runs of letters and digits. Two lines are linked if
-    the 64-bit SimHashes of their distinct words differ in at most `max_bits` bits, and their edit
-    similarity, 1 - word edits / words of the longer line, is at least `min_similarity`. Of lines
-    connected by links, the first stays: that of the smallest doc_id, nulls last, then the topmost.
     `tile_lines` bounds the work of a task and has no effect on the result.
+    """
+
+    n_blocks: int = 6
+    equal_blocks: int = 3
+    max_bits: int = 6
+    min_similarity: float = 0.8
+    tile_lines: int = 256
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.equal_blocks <= self.n_blocks <= 64:
+            raise ValueError("Of at most 64 blocks, one or more must have to be equal.")
+
+    @property
+    def masks(self) -> list[int]:
+        """The bits of each choice of `equal_blocks` blocks."""
+        return self._masks(combinations(range(self.n_blocks), self.equal_blocks))
+
+    def screening_masks(self, n_lines: int) -> list[int]:
+        """Masks under which all candidates meet too: fewer and shorter ones, if lines are few.
+
+        With the blocks dealt into one hand less than must be equal, some hand has two equal ones.
+        That serves while two blocks leave about eight lines in a bucket.
+        """
+        n_hands = self.equal_blocks - 1
+        if not n_hands or n_lines > 8 * 2 ** (2 * 64 // self.n_blocks):
+            return self.masks
+        hands = (range(first, self.n_blocks, n_hands) for first in range(n_hands))
+        return self._masks(pair for hand in hands for pair in combinations(hand, 2))
+
+    def _masks(self, choices: Iterable[Sequence[int]]) -> list[int]:
+        values = [*(2**bit for bit in range(63)), -(2**63)]
+        blocks = [sum(values[first :: self.n_blocks]) for first in range(self.n_blocks)]
+        return [sum(blocks[number] for number in choice) for choice in choices]
+
+
+def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """Keep one occurrence of each group of equal or similar lines in `docs` (doc_id, text, ...).
+
+    Of the lines that `matching` connects, the first stays: that of the smallest doc_id, nulls last,
+    and there the topmost.
 
     Returns the columns of `docs` with ``text`` rewritten, plus ``n_lines`` and ``n_removed``, which
     replace columns of those names. Lines without words always stay, as do null and empty texts; a
     text that loses every line becomes empty. Rows with the same id and text come out once.
     """
-    chosen = _chosen_lines(docs, max_bits, min_similarity, tile_lines)
     return unpacked(
-        chosen,
+        _chosen_lines(docs, matching),
         text=F.expr(_REWRITTEN),
         n_lines=F.expr("bigint(ifnull(array_size(lines), 0))"),
         n_removed=F.expr("bigint(ifnull(array_size(lines) - array_size(staying), 0))"),
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, *, max_bits: int = 3, min_similarity: float = 0.8, tile_lines: int = 256
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Like `deduplicate_lines`, but adds no columns and drops texts that lose all their words."""
-    chosen = _chosen_lines(docs, max_bits, min_similarity, tile_lines)
     has_words = F.ifnull("row.text", F.lit("")).rlike(_WORD)
-    return unpacked(chosen.where(F.isnotnull("kept") | ~has_words), text=F.expr(_REWRITTEN))
+    surviving = _chosen_lines(docs, matching).where(F.isnotnull("kept") | ~has_words)
+    return unpacked(surviving, text=F.expr(_REWRITTEN))
 
 
-def _chosen_lines(
-    docs: DataFrame, max_bits: int, min_similarity: float, tile_lines: int
-) -> DataFrame:
+def line_words(line: Column | str) -> Column:
+    """A line as it is compared: its lower-cased runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+
+
+def _chosen_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Packed documents with their ``lines``, and the numbers of those ``kept`` and ``staying``."""
-    kept = _first_lines(docs.select("doc_id", "text"), max_bits, min_similarity, tile_lines)
-    joined = distinct_documents(docs).join(kept, "doc", "left")
+    kept = _first_lines(docs.select("doc_id", "text"), matching)
+    # One aggregation merges repeated rows and attaches the numbers, so the texts move only once.
+    both = union_all([packed(docs, doc=document_key()), kept]).groupBy("doc")
+    joined = both.agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("row", "kept")))
     wordless = F.transform("lines", lambda line, number: F.when(~line.rlike(_WORD), number))
     staying = F.sort_array(F.concat(F.array_compact(wordless), F.ifnull("kept", F.array())))
     return joined.withColumn("lines", F.split("row.text", "\n")).withColumn("staying", staying)
 
 
-def _first_lines(
-    texts: DataFrame, max_bits: int, min_similarity: float, tile_lines: int
-) -> DataFrame:
+def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """(doc, kept): the numbers of a document's lines that are the first of their groups."""
-    slack = 1 - Fraction(str(min_similarity))
     with Scratch(texts.sparkSession, "lines") as scratch:
         lines = scratch.table(_distinct_lines(texts))
-        masks = block_masks(max_bits, lines.count())
-        close = scratch.table(_close_signatures(lines, masks, max_bits, tile_lines))
+        masks = matching.screening_masks(lines.count())
+        close = scratch.table(_close_signatures(lines.select("simhash"), masks, matching))
         suspects = scratch.table(narrowed(lines, close, "simhash").join(close, "simhash", "semi"))
         spellings = scratch.table(_spellings(texts, suspects))
 
-        neighbours = _neighbour_pairs(_bucketed(suspects, masks), max_bits)
-        groups = connected_components(_similar(neighbours, spellings, slack), scratch)
-        members = scratch.table(with_groups(suspects, groups))
-        strangers = _pairs_across_groups(_bucketed(members, masks), max_bits, tile_lines)
-        bridges = _similar(strangers, spellings, slack).select("group", "other_group")
+        followers = _similar(_pairs_with_first(suspects, matching), spellings, matching)
+        groups = connected_components(followers, scratch)
+        strangers = _pairs_across_groups(scratch.table(with_groups(suspects, groups)), matching)
+        bridges = _similar(strangers, spellings, matching).select("group", "other_group")
         repeats = groups.union(connected_components(bridges, scratch))
         return scratch.result(_kept_by_document(lines, repeats))
 
 
-def block_masks(max_bits: int, n_lines: int) -> list[int]:
-    """Bit masks such that signatures within `max_bits` of each other agree under at least one.
-
-    The bits are dealt into blocks, of which at most `max_bits` can hold a difference, and a mask
-    is a choice of all the other blocks (Manku, Jain and Das Sarma, 2007). More lines get more
-    blocks, hence more and longer masks, so that few lines share a bucket by chance.
-    """
-    if not 0 <= max_bits <= 8:
-        raise ValueError("max_bits must be between 0 and 8.")
-    spare = 1
-    while 64 * spare // (max_bits + spare) < n_lines.bit_length() - 2:
-        spare += 1
-    n_blocks = max_bits + spare
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    unsigned = map(sum, combinations(blocks, spare))
-    return [mask - (mask >> 63 << 64) for mask in unsigned]
-
-
 def _lines(texts: DataFrame) -> DataFrame:
     """(node, line), where the node is the line's place: its document's key and its number."""
     keyed = texts.select(document_key().alias("doc"), "text")
@@ -127,31 +139,11 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select(F.struct("doc.*", "line_no").alias("node"), "line")
 
 
-def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-
-
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """(simhash, node) for the first occurrence of each normalised line that has words."""
-    hashes = F.transform(_words("line"), lambda word: F.xxhash64(word))
-    hashed = _lines(texts).select("node.*", hashes.alias("hashes"))
-    place = hashed.columns[:-1]
-    features = hashed.selectExpr(*place, "xxhash64(hashes) AS form", "array_distinct(hashes) AS f")
-    # A line with more words than a counter can hold takes its vote within the row.
-    voted = """aggregate(sequence(0, 63), 0L, (bits, i) ->
-        bits | shiftleft(bigint(2 * size(filter(f, h -> bit_get(h, i) = 1)) > size(f)), i))"""
-    votes = features.selectExpr(
-        *place, "form", f"explode(IF(size(f) > {_LANE_LIMIT}, array({voted}), f)) AS vote"
-    )
-    sums = [f"sum(shiftright(vote, {i}) & {_LANE_ONES}) AS ones{i}" for i in range(_LANE_BITS)]
-    counted = votes.groupBy(*place, "form").agg(F.count("*").alias("n"), *map(F.expr, sums))
-    # Taking a counter from half the votes borrows from the lane's top bit if ones prevail.
-    halves = f"((n DIV 2) * {_LANE_ONES} | {(_LANE_ONES << 15) % 2**63})"
-    borrowed = (
-        f"shiftleft((shiftright({halves} - ones{i}, 15) ^ {_LANE_ONES >> 16}) & {_LANE_ONES}, {i})"
-        for i in range(_LANE_BITS)
-    )
-    signed = counted.selectExpr(*place, "form", f"{' | '.join(borrowed)} AS simhash")
+    worded = _lines(texts).select("node.*", line_words("line").alias("words"))
+    place = worded.columns[:-1]
+    signed = simhashes(worded.withColumn("form", F.xxhash64("words")))
     firsts = signed.groupBy("form", "simhash").agg(F.min(F.struct(*place)).alias("node"))
     return firsts.drop("form")
 
@@ -169,23 +161,20 @@ def _bits_apart() -> Column:
     return F.expr("bit_count(simhash ^ other_simhash)")
 
 
-def _close_signatures(
-    lines: DataFrame, masks: list[int], max_bits: int, tile_lines: int
-) -> DataFrame:
-    """The SimHash of every line that has another within `max_bits`, and of a few more.
+def _close_signatures(signatures: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
+    """The SimHash of every line that has a candidate, and of a few more.
 
     A semi-join makes no pairs. Buckets that a sample shows to be crowded are not searched at all:
     everything in them is passed on to the steps that can split them.
     """
-    signatures = lines.select("simhash")
-    sample = signatures.sample(min(1.0, _CROWDED_IN_SAMPLE / tile_lines), seed=0)
+    sample = signatures.sample(min(1.0, _CROWDED_IN_SAMPLE / matching.tile_lines), seed=0)
     sizes = _bucketed(sample, masks).groupBy("bucket").count()
     crowded = sizes.where(F.col("count") >= _CROWDED_IN_SAMPLE)
     members = sieved(_bucketed(signatures, masks), crowded, "bucket", "is_crowded")
     quiet = members.where("NOT is_crowded").select("mask", "simhash")
     same_bucket = _bucket("mask", "simhash") == _bucket("other_mask", "other_simhash")
     others = quiet.toDF("other_mask", "other_simhash").hint("merge")
-    near = quiet.join(others, same_bucket & _bits_apart().between(1, max_bits), "semi")
+    near = quiet.join(others, same_bucket & _bits_apart().between(1, matching.max_bits), "semi")
     shared = signatures.groupBy("simhash").count().where("count > 1")
     found = (near, shared, members.where("is_crowded"))
     return union_all(part.select("simhash") for part in found).distinct()
@@ -199,29 +188,30 @@ def _spellings(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     holders = narrowed(texts, suspects.select("node.doc_id"), "doc_id")
     lines = narrowed(_lines(holders), suspects, "node").join(suspects, "node", "semi")
     code_points = F.transform(
-        _words("line"), lambda word: F.lpad(F.hex(2**16 + F.pmod(F.xxhash64(word), 2**20)), 8, "0")
+        line_words("line"),
+        lambda word: F.lpad(F.hex(2**16 + F.pmod(F.xxhash64(word), 2**20)), 8, "0"),
     )
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
     return lines.select("node", spelling.alias("spelling"))
 
 
-def _neighbour_pairs(members: DataFrame, max_bits: int) -> DataFrame:
-    """(node, other) for close lines that are next to each other in a bucket sorted by SimHash."""
-    order = [F.col("simhash"), F.xxhash64("node", "mask")]
-    ranges = members.repartitionByRange("bucket", *order).withColumn("range", F.spark_partition_id())
-    run = Window.partitionBy("bucket", "range").orderBy(*order)
-    previous = {"other": F.lag("node").over(run), "other_simhash": F.lag("simhash").over(run)}
-    pairs = ranges.withColumns(previous).where(_bits_apart() <= max_bits)
-    return pairs.select("node", "other").distinct()
+def _pairs_with_first(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """(node, other) for the lines that are close to the first of one of their buckets."""
+    members = _bucketed(lines, matching.masks)
+    first = F.expr("min(struct(node AS other, simhash AS other_simhash)) AS first")
+    led = attach(members, members.groupBy("bucket").agg(first), "bucket").select("*", "first.*")
+    close = led.where((F.col("node") != F.col("other")) & (_bits_apart() <= matching.max_bits))
+    return close.select("node", "other").distinct()
 
 
-def _pairs_across_groups(members: DataFrame, max_bits: int, tile_lines: int) -> DataFrame:
-    """(node, other, group, other_group) for all close lines of different groups."""
-    tiles = tiled(members.drop("mask").withColumn("weight", F.lit(1)), tile_lines)
+def _pairs_across_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """(node, other, group, other_group) for all candidates of different groups."""
+    members = _bucketed(lines, matching.masks).drop("mask").withColumn("weight", F.lit(1))
+    tiles = tiled(members, matching.tile_lines)
     left = tiles.where("is_left").select("tile", "node", "simhash", "group")
     right = tiles.where("is_right").select(left.columns)
     pairs = left.join(right.toDF("tile", "other", "other_simhash", "other_group"), "tile")
-    close = pairs.where((F.col("group") != F.col("other_group")) & (_bits_apart() <= max_bits))
+    close = pairs.where("group != other_group").where(_bits_apart() <= matching.max_bits)
     return close.selectExpr(
         "least(node, other) AS node",
         "greatest(node, other) AS other",
@@ -230,8 +220,9 @@ def _pairs_across_groups(members: DataFrame, max_bits: int, tile_lines: int) ->
     ).distinct()
 
 
-def _similar(pairs: DataFrame, spellings: DataFrame, slack: Fraction) -> DataFrame:
-    """The pairs that need no more edits than `slack` times the words of their longer line."""
+def _similar(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
+    """The pairs whose lines are few enough word edits apart."""
+    slack = 1 - Fraction(str(matching.min_similarity))
     spelt = attach(attach(pairs, spellings, "node"), spellings.toDF("other", "theirs"), "other")
     longer = "bigint(greatest(length(spelling), length(theirs)))"
     allowed = f"int({longer} * {slack.numerator} DIV {slack.denominator})"
@@ -242,6 +233,7 @@ def _kept_by_document(lines: DataFrame, repeats: DataFrame) -> DataFrame:
     places = lines.selectExpr("node.*", "false AS repeats").union(
         repeats.selectExpr("node.*", "true")
     )
+    key = places.columns[:-2]
     kept = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE repeats))"
-    doc = F.struct(*places.columns[:-2])
-    return places.groupBy(doc.alias("doc")).agg(F.expr(kept).alias("kept"))
+    by_document = places.groupBy(*key).agg(F.expr(kept).alias("kept"))
+    return by_document.select(F.struct(*key).alias("doc"), "kept")
