@@ -83,6 +83,13 @@ ODD_BODIES = [
     ' {\n "text": "" \n}\r\n',
     '{"text": "good \\" NaN ,] \\\\"}',
 ]
+# Valid bodies with the text "good" in them, each beyond one limit of Spark's JSON parser.
+OVERSIZED_BODIES = [
+    '{"text": "good' + " " * 21_000_000 + '"}',
+    '{"deep": ' + "[" * 100_000 + "]" * 100_000 + ', "text": "good"}',
+    '{"text": "good", "number": ' + "9" * 5001 + "}",
+    '{"text": 1, "' + "n" * 50_001 + '": {"text": "bad"}, "t\\u0065xt": "g\\u006fod"}',
+]
 ODD_FILES = [
     [
         "\N{ZERO WIDTH NO-BREAK SPACE}Sentiment\tPhrase\r",
