@@ -2,6 +2,7 @@
 
 import fnmatch
 import re
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,7 +20,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
     # As the string "{path,path}", a listing of any length takes a single call into the JVM.
     listing = apache.commons.lang3.ArrayUtils.toString(paths)
-    return sorted(fnmatch.filter(re.findall(r"/([\w.-]+)[,}]", listing), pattern))
+    return sorted(fnmatch.filter(re.findall(r"/([\w.=-]+)[,}]", listing), pattern))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -42,6 +43,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def written_at(spark: SparkSession, path: str) -> datetime:
+    file_system, location = locate(spark, path)
+    milliseconds = file_system.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken, on the same file system."""
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Cannot move {path} to {new_path}.")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,14 +2,15 @@
 
 Every attempt goes to a folder of its own and counts only once an empty marker file is beside it.
 Nothing is renamed, overwritten or deleted, so this also holds on object stores. A ledger has
-one writer at a time, and any number of readers.
+one writer at a time, and any number of readers. Entries lie in pages, by their numbers, so that
+finding one, or the newest few, does not list them all.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import lru_cache
 from typing import Self
 
@@ -21,6 +22,7 @@ from moodmill.frames import concurrently, other_columns, small_table
 from moodmill.sources import files
 
 SNAPSHOT_EVERY = 32
+_PAGE_ENTRIES = 256
 _MARKER = ".committed"
 _MANIFEST = "manifest.json"
 
@@ -43,7 +45,8 @@ class Entry:
 
     @property
     def committed_at(self) -> datetime:
-        return datetime.fromisoformat(self._manifest["committed_at"])
+        """When readers could first see the entry."""
+        return _written_at(self.spark, self.path + _MARKER)
 
     @property
     def table_names(self) -> list[str]:
@@ -63,32 +66,45 @@ class Ledger:
 
     def entries(self) -> list[Entry]:
         """The committed entries, by ascending number."""
-        return self._find("*")
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Entry]:
+        """The committed entries, by descending number. A page is listed only once it is reached."""
+        names = files.names_in(self.spark, self.root, "page_*")
+        for page in sorted((int(name.removeprefix("page_")) for name in names), reverse=True):
+            yield from reversed(self._find(f"{self.root}/page_{page}", "*"))
 
     def get(self, number: int) -> Entry | None:
-        return next(iter(self._find(f"{number:08}")), None)
+        return next(iter(self._find(self._page_of(number), f"{number:08}")), None)
 
     def latest(self) -> Entry | None:
-        return next(reversed(self.entries()), None)
+        return next(self.newest_first(), None)
 
     def next_number(self) -> int:
         latest = self.latest()
         return latest.number + 1 if latest else 1
 
     def commit(
-        self, number: int, tables: Mapping[str, DataFrame], note: dict | None = None
+        self,
+        number: int,
+        tables: Mapping[str, DataFrame],
+        note: dict | None = None,
+        partition_by: str | None = None,
     ) -> Entry:
-        """Write an entry. If that number is already committed, return it and write nothing."""
+        """Write an entry. If that number is already committed, return it and write nothing.
+
+        The tables that have a column `partition_by` get a folder for each of its values.
+        """
         if existing := self.get(number):
             return existing
-        path = f"{self.root}/{number:08}_{uuid.uuid4().hex[:12]}"
-        concurrently(
-            self.spark,
-            lambda name: tables[name].write.parquet(f"{path}/{name}"),
-            {name: name for name in tables},
-        )
+        path = f"{self._page_of(number)}/{number:08}_{uuid.uuid4().hex[:12]}"
+
+        def write(name: str) -> None:
+            columns = [column for column in tables[name].columns if column == partition_by]
+            tables[name].write.partitionBy(*columns).parquet(f"{path}/{name}")
+
+        concurrently(self.spark, write, {name: name for name in tables})
         manifest = {
-            "committed_at": datetime.now(UTC).isoformat(),
             "note": note or {},
             "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
         }
@@ -104,10 +120,13 @@ class Ledger:
         paths = (files.literal(f"{entry.path}/{name}") for entry in entries)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _find(self, number_pattern: str) -> list[Entry]:
+    def _page_of(self, number: int) -> str:
+        return f"{self.root}/page_{number // _PAGE_ENTRIES}"
+
+    def _find(self, page: str, number_pattern: str) -> list[Entry]:
         found = {}
-        for marker in files.names_in(self.spark, self.root, f"{number_pattern}_*{_MARKER}"):
-            number, path = int(marker.partition("_")[0]), f"{self.root}/{marker}"
+        for marker in files.names_in(self.spark, page, f"{number_pattern}_*{_MARKER}"):
+            number, path = int(marker.partition("_")[0]), f"{page}/{marker}"
             found.setdefault(number, Entry(self.spark, number, path.removesuffix(_MARKER)))
         return [found[number] for number in sorted(found)]
 
@@ -162,13 +181,17 @@ class MergedTable:
         return self.fold(self.stored_rows())
 
     def _since_snapshot(self) -> list[Entry]:
-        entries = self.ledger.entries()
-        for index in reversed(range(len(entries))):
-            if entries[index].note["snapshot"]:
-                return entries[index:]
+        entries = []
+        for entry in self.ledger.newest_first():
+            entries.insert(0, entry)
+            if entry.note["snapshot"]:
+                break
         return entries
 
 
+_written_at = lru_cache(maxsize=256)(files.written_at)
+
+
 @lru_cache(maxsize=256)
 def _read_manifest(spark: SparkSession, entry_path: str) -> dict:
     return json.loads(files.read_text(spark, f"{entry_path}/{_MANIFEST}"))

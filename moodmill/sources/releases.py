@@ -96,8 +96,9 @@ class ReleaseStore(ReleaseCatalog):
         models: Mapping[str, TextModel],
         reports: Mapping[str, DataFrame] | None = None,
         origin: dict | None = None,
+        after: int = 0,
     ) -> int:
-        """Store the models as the next release and return its id.
+        """Store the models as the next release and return its id, which also exceeds `after`.
 
         Readers see all of it or nothing. `reports` and `origin` are kept beside the models.
         """
@@ -110,7 +111,8 @@ class ReleaseStore(ReleaseCatalog):
             "origin": origin or {},
         }
         tables = {f"{name}_terms": model.vocabulary for name, model in models.items()}
-        return self.ledger.commit(self.ledger.next_number(), tables | (reports or {}), note).number
+        release_id = max(self.ledger.next_number(), after + 1)
+        return self.ledger.commit(release_id, tables | (reports or {}), note).number
 
     def published(self) -> dict[int, datetime]:
         return {entry.number: entry.committed_at for entry in self.ledger.entries()}

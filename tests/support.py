@@ -9,7 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from moodmill.sources.ledger import Ledger
 
@@ -69,6 +69,19 @@ def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def paths_read() -> Iterator[list[str]]:
+    """Gives the paths of all Parquet tables that a `with` block opens."""
+    paths, parquet = [], DataFrameReader.parquet
+
+    def noted(reader: DataFrameReader, *opened: str) -> DataFrame:
+        paths.extend(opened)
+        return parquet(reader, *opened)
+
+    with patch.object(DataFrameReader, "parquet", noted):
+        yield paths
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 
@@ -78,11 +91,11 @@ def stopped_at(folder: str, number: int, *, after: bool = False) -> Iterator[Non
     """Raise `Stopped` just before, or just after, an entry is committed to the named ledger."""
     commit = Ledger.commit
 
-    def interrupted(ledger: Ledger, entry_number: int, *args):
+    def interrupted(ledger: Ledger, entry_number: int, *args, **options):
         if not (ledger.root.endswith(folder) and entry_number == number):
-            return commit(ledger, entry_number, *args)
+            return commit(ledger, entry_number, *args, **options)
         if after:
-            commit(ledger, entry_number, *args)
+            commit(ledger, entry_number, *args, **options)
         raise Stopped
 
     with patch.object(Ledger, "commit", interrupted):

@@ -1,5 +1,7 @@
 import csv
 import random
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -7,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from moodmill import MoodmillError, NoReleaseError, ReleaseStore, verdicts
 from moodmill.frames import small_table
+from moodmill.sources import files
 from moodmill.sources.ledger import Ledger, MergedTable
 from moodmill.sources.tsv import read_lines, read_tsv, write_tsv
 from tests.awkward_data import ODD_TEXTS
@@ -31,6 +34,17 @@ def test_an_entry_is_written_once_and_whole_or_not_at_all(spark, tmp_path):
     assert_rows(ledger.read("good", "id bigint"), [(0,), (0,), (0,), (1,)])
 
 
+def test_recent_entries_are_found_without_listing_the_old_and_dated_by_marker(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    for number in (1, 300, 5000):
+        ledger.commit(number, {})
+    with patch.object(files, "names_in", wraps=files.names_in) as listing:
+        assert ledger.latest() == ledger.get(5000)
+    assert {Path(call.args[1]).name for call in listing.mock_calls} == {tmp_path.name, "page_19"}
+    marker = Path(f"{ledger.latest().path}.committed")
+    assert abs(ledger.latest().committed_at.timestamp() - marker.stat().st_mtime) <= 0.001
+
+
 def test_merged_table_ignores_replays_and_folds_old_batches(spark, tmp_path):
     sums = MergedTable.of_sums(Ledger(spark, str(tmp_path)), "key int, n bigint", ["key"], 2)
     for batch_no in (0, 1, 1, 2, 0, 5):
@@ -86,10 +100,10 @@ def test_columns_are_picked_by_name(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {name: [f"{name} {i}\r" if i % 7 else "" for i in range(900)] for name in "ab"}
-    for name, lines in files.items():
+    texts = {name: [f"{name} {i}\r" if i % 7 else "" for i in range(900)] for name in "ab"}
+    for name, lines in texts.items():
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         lines = read_lines(spark, [str(tmp_path)])
-    expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
+    expected = [(name, *line) for name in texts for line in enumerate(texts[name], start=1)]
     assert_rows(lines.selectExpr("right(file_id, 1)", "line_no", "raw_line"), expected)
