@@ -3,15 +3,18 @@
 Orders are always a list, not a range: (1, 3) means single terms and triples, and no pairs.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = "_"
+_FIELD_TYPES = {"term": "string", "n": "int", "idx": "bigint", "raw_val": "double", "val": "double"}
 
 
 def grams_of_order(terms: Column, order: int) -> Column:
@@ -52,6 +55,58 @@ def gram_bag(terms: Column | str, orders: Sequence[int]) -> Column:
     return count_grams(terms)
 
 
+def known_grams(
+    bag: Column | str,
+    orders: Sequence[int],
+    vocabulary: Broadcast,
+    weighting: str,
+    fields: Mapping[str, str],
+) -> Column:
+    """A struct of a bag's ``n_terms`` and those ``grams`` that a table (term, idx, idf) knows.
+
+    `fields` names what each gram holds, out of term, n, idx, raw_val and val, which scales a text's
+    raw values to unit length. Applied directly to `gram_bag`, it shares that Python call.
+    """
+    gram_type = ", ".join(f"{name}: {_FIELD_TYPES[source]}" for name, source in fields.items())
+
+    @F.arrow_udf(f"struct<n_terms: int, grams: array<struct<{gram_type}>>>")
+    def weigh_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        terms = pd.Index(vocabulary.value["term"].to_numpy())
+        for bags in batches:
+            doc_of, columns = _weighed(bags, orders, terms, vocabulary.value, weighting)
+            grams = pa.StructArray.from_arrays(list(map(columns.get, fields.values())), list(fields))
+            order = doc_of.argsort(kind="stable")
+            offsets = np.searchsorted(doc_of[order], np.arange(len(bags) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, grams.take(order))
+            yield pa.StructArray.from_arrays([bags.field("n_terms"), lists], ["n_terms", "grams"])
+
+    return weigh_grams(bag)
+
+
+def _weighed(
+    bags: pa.StructArray, orders: Sequence[int], terms: pd.Index, vocabulary: pa.Table, weighting: str
+) -> tuple[np.ndarray, dict]:
+    """For each known gram, the number of its bag and its fields."""
+    lists = [bags.field(f"order_{order}") for order in orders]
+    grams = pa.concat_arrays([each.flatten() for each in lists])
+    coded = grams.field("term").dictionary_encode()
+    rows = terms.get_indexer(coded.dictionary.to_pandas())[coded.indices.to_numpy()]
+    doc_of = np.concatenate([each.value_parent_indices().to_numpy() for each in lists])[rows >= 0]
+    grams, rows = grams.filter(rows >= 0), rows[rows >= 0]
+
+    raw = np.ones(len(rows)) if weighting == "binary" else grams.field("n").to_numpy().astype(float)
+    if weighting == "tfidf":
+        raw = vocabulary["idf"].to_numpy()[rows] * raw / bags.field("n_terms").to_numpy()[doc_of]
+    lengths = np.sqrt(np.bincount(doc_of, raw * raw))[doc_of]
+    return doc_of, {
+        "term": grams.field("term"),
+        "n": grams.field("n"),
+        "idx": vocabulary["idx"].to_numpy()[rows],
+        "raw_val": raw,
+        "val": np.divide(raw, lengths, out=np.zeros(len(raw)), where=lengths > 0),
+    }
+
+
 def _count(docs: pa.ListArray, order: int) -> pa.ListArray:
     terms, doc_of = docs.flatten(), docs.value_parent_indices().to_numpy()
     doc_of_last = doc_of[order - 1 :]

@@ -5,12 +5,15 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
+from moodmill.functions.grams import known_grams
 from moodmill.operators.joins import Extent, lookup, measure
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries, fit_vocabulary
+from moodmill.session import BROADCAST_BYTES
 from moodmill.workspace import checkpoint
 
 # A gram's value before length normalisation, from its count n, the document's n_terms and its idf.
@@ -77,16 +80,13 @@ class Featurizer:
     def fit(cls, docs: DataFrame, spec: FeatureSpec, *, numbered: bool = False) -> Self:
         """Fit vocabulary and idf on documents.
 
-        ``idx`` is just a unique key per term, which is all that training needs. With `numbered`
-        it runs from 0 in order of first occurrence, at the price of sorting the vocabulary.
+        With `numbered`, as for every vocabulary that is stored, ``idx`` runs from 0 in order of
+        first occurrence. Otherwise it is just a unique key, which spares sorting the terms.
         """
         terms = fit_vocabulary(docs, spec.orders, spec.min_freq, numbered=numbered)
-        return cls(spec, terms) if numbered else cls.with_fresh_keys(spec, terms)
-
-    @classmethod
-    def with_fresh_keys(cls, spec: FeatureSpec, terms: DataFrame) -> Self:
-        """A featurizer for a table of terms, each of which gets a new unique ``idx``."""
-        return cls(spec, checkpoint(terms.withColumn("idx", F.monotonically_increasing_id())))
+        if not numbered:
+            terms = checkpoint(terms.withColumn("idx", F.monotonically_increasing_id()))
+        return cls(spec, terms)
 
     @cached_property
     def extent(self) -> Extent:
@@ -101,17 +101,26 @@ class Featurizer:
         """One row per document and known gram, with the columns of both, ``n`` and two values.
 
         ``raw_val`` follows the weighting, and ``val`` scales a document's values to unit length.
-        Only ``val`` needs a shuffle, and Spark leaves that out if the column is not selected.
+        Grams are shuffled only if the vocabulary is too large to broadcast.
         """
+        if self._fits_in_tasks():
+            carried = other_columns(docs, "bag")
+            weighed = docs.withColumn("bag", self._known_grams(term="term", n="n", val="val"))
+            grams = weighed.select(*carried, "bag.n_terms", F.inline_outer("bag.grams"))
+            return self._raw_values(grams, "inner")
         square = F.expr("raw_val * raw_val")
         length = F.sqrt(F.sum(square).over(Window.partitionBy("doc_id")))
         unit = F.coalesce(F.try_divide("raw_val", length), F.lit(0.0))
-        return self._raw_values(docs, "inner").withColumn("val", unit)
+        entries = bag_entries(docs, self.spec.orders)
+        return self._raw_values(entries, "inner").withColumn("val", unit)
 
     def vectors(self, docs: DataFrame, *, normalize: bool = True) -> DataFrame:
         """One row per document, with ``bag`` replaced by ``cells``: (idx, val) in any order."""
+        if self._fits_in_tasks():
+            known = self._known_grams(idx="idx", val="val" if normalize else "raw_val")
+            return docs.withColumn("cells", known["grams"]).drop("bag")
         gathered = (
-            self._raw_values(docs, "left")
+            self._raw_values(bag_entries(docs, self.spec.orders), "left")
             .where(f"idx IS NOT NULL OR {FIRST_ENTRY}")
             .groupBy(*other_columns(docs, "bag"))
             .agg(
@@ -132,7 +141,17 @@ class Featurizer:
         density = 100 * n_nonzero / (n_docs * n_features) if n_docs * n_features else None
         return MatrixShape(n_docs, n_features, n_nonzero, density)
 
-    def _raw_values(self, docs: DataFrame, how: str) -> DataFrame:
-        entries = bag_entries(docs, self.spec.orders)
+    def _fits_in_tasks(self) -> bool:
+        return self.extent.n_bytes <= BROADCAST_BYTES.of(self.vocabulary.sparkSession)
+
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        terms = self.vocabulary.selectExpr("term", "bigint(idx) AS idx", "idf").toArrow()
+        return self.vocabulary.sparkSession.sparkContext.broadcast(terms.combine_chunks())
+
+    def _known_grams(self, **fields: str) -> Column:
+        return known_grams("bag", self.spec.orders, self._broadcast, self.spec.weighting, fields)
+
+    def _raw_values(self, entries: DataFrame, how: str) -> DataFrame:
         known = lookup(entries, self.vocabulary, ["term"], how, table_bytes=self.extent.n_bytes)
         return known.withColumn("raw_val", F.expr(self.spec.raw_value()))

@@ -103,7 +103,7 @@ def _fit_transform(
 ) -> DataFrame:
     """Clean a text table once, fit a featurizer on it and apply that to the same table."""
     docs = checkpoint(tables.docs(name, spec.orders))
-    featurizer = Featurizer.fit(docs, spec)
+    featurizer = Featurizer.fit(docs, spec, numbered=store)
     if store:
         folder = new_folder(tables.spark, "featurizer")
         save_featurizer(folder, tables.cleaner, featurizer)

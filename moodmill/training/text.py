@@ -6,9 +6,10 @@ from typing import Generic, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 
-from moodmill.frames import concurrently, small_table
+from moodmill.frames import concurrently, small_table, union_all
 from moodmill.functions.labels import N_CLASSES, per_class
 from moodmill.operators.features import MODEL_SPECS, FeatureSpec, Featurizer
+from moodmill.operators.ranking import number_rows
 from moodmill.operators.scoring import TextModel
 from moodmill.training.fitting import Recipe, Task, fit_model, fit_models
 from moodmill.training.kernels import BIAS
@@ -86,7 +87,8 @@ def fine_tune(model: TextModel, docs: DataFrame, recipe: Recipe) -> TextModel:
 
 def take_apart(model: TextModel) -> tuple[Featurizer, DataFrame]:
     """Split a model into its featurizer and the table (idx, weights) that training starts from."""
-    terms = Featurizer.with_fresh_keys(model.spec, model.vocabulary).vocabulary
+    given = model.vocabulary.withColumnRenamed("idx", "given_idx")
+    terms = number_rows(given, ["given_idx", "term"], "idx").drop("given_idx")
     weights = terms.select("idx", "weights")
     bias = small_table(terms.sparkSession, [(BIAS, model.bias)], weights.schema.toDDL())
     return Featurizer(model.spec, terms.drop("weights")), weights.union(bias)
@@ -102,12 +104,15 @@ def with_weights(featurizer: Featurizer, weights: Weights) -> TextModel:
     return TextModel(featurizer.spec, joined, bias, known_extent=extent)
 
 
-def weight_listing(model: TextModel) -> DataFrame:
-    """A three-class model as (term, w_negative, w_neutral, w_positive), the bias included."""
+def weight_listing(model: TextModel, *more: str) -> DataFrame:
+    """A three-class model as (term, w_negative, w_neutral, w_positive), the bias included.
+
+    `more` columns of the vocabulary follow the term. They are null for the bias.
+    """
     spark = model.vocabulary.sparkSession
     bias = small_table(spark, [(BIAS_TERM, model.bias)], "term string, weights array<double>")
-    listed = model.vocabulary.select("term", "weights").union(bias)
-    return listed.select("term", *per_class("weights", "w"))
+    listed = union_all([model.vocabulary.select("term", *more, "weights"), bias])
+    return listed.select("term", *more, *per_class("weights", "w"))
 
 
 def _matrix(featurizer: Featurizer, docs: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ NO_BROADCASTS = {
     [
         ("ingest_phrase_files", corpus_sql),
         ("ngram_fit_transform", features_sql),
+        ("bag_of_words", features_sql),
         ("score_and_explain", scoring_sql),
         ("gradient_step", training_sql),
     ],
@@ -76,6 +77,13 @@ def test_scoring_large_input_shuffles_only_one_row_per_text(spark, release):
     assert "partial_sum" in below.splitlines()[1] and "Join" not in above
 
 
+@pytest.mark.parametrize("form", ["transform", "vectors"])
+def test_featurising_large_input_shuffles_nothing(spark, release, form):
+    docs = release.docs(spark.range(10**12).selectExpr("id AS doc_id", "string(id) AS text"))
+    plan = physical_plan(getattr(release.models["ngram"], form)(docs))
+    assert "Exchange hashpartitioning" not in plan and plan.count("EvalPython") == 1
+
+
 def test_scans_are_pruned_and_filtered(spark, awkward_dir):
     plan = physical_plan(named_queries()["confusion_matrix"](spark, awkward_dir))
     assert "struct<phrase_id:bigint,phrase:string,sentiment:int>" in plan
