@@ -1,13 +1,17 @@
 """Tab-separated files: as trusted tables, or line by line for `jobs.ingest` to validate."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from moodmill.errors import MoodmillError
+from moodmill.frames import small_table, union_all
 from moodmill.operators.joins import lookup
+from moodmill.sources import files
 from moodmill.workspace import checkpoint
 
 # Quotes inside a quoted field are doubled, backslashes are ordinary and nothing is trimmed.
@@ -29,7 +33,12 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
 
 
 def read_tsv(
-    spark: SparkSession, path: str, schema: str, *, multiline: bool = True, line_end: str = "\n"
+    spark: SparkSession,
+    path: str | list[str],
+    schema: str,
+    *,
+    multiline: bool = True,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read the columns that `schema` declares, by name, from files that share one header.
 
@@ -39,13 +48,33 @@ def read_tsv(
     options = {"multiLine": multiline, "lineSep": line_end, "enforceSchema": False}
     reader = spark.read.options(**_DIALECT, **options, mode="FAILFAST")
     wanted = {field.name: field for field in StructType.fromDDL(schema)}
-    header = reader.csv(path).columns
+    header = spark.read.options(**_DIALECT).csv(path).columns
     if missing := [name for name in wanted if name not in header]:
         raise MoodmillError(f"The header of {path} lacks {', '.join(missing)}.")
     fields = [wanted.get(name, StructField(name, StringType())) for name in header]
     return reader.schema(StructType(fields)).csv(path).select(*wanted).fillna("")
 
 
+def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Like `read_tsv`, for files whose headers and line ends may differ.
+
+    Adds ``file`` and ``position``, which ascends through each file.
+    """
+    first_splits = spark.read.text(list(paths), lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = first_splits.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    headers = lines.toDF("file", "line", "id").groupBy("file").agg(F.min_by("line", "id"))
+    alike = defaultdict(list)
+    # One row for each file, as in the listing that Spark holds anyway.
+    for file, header in headers.collect():
+        alike[header].append(files.literal(unquote(file)))
+    tables = [
+        read_tsv(spark, group, schema, line_end="\r\n" if header.endswith("\r") else "\n")
+        for header, group in alike.items()
+    ]
+    place = {"file": F.input_file_name(), "position": F.monotonically_increasing_id()}
+    return union_all(table.withColumns(place) for table in tables or [small_table(spark, [], schema)])
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Text files as (file_id, line_no, raw_line), where the id is the file's path.
 
