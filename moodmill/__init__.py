@@ -7,13 +7,13 @@ from pyspark import cloudpickle
 from moodmill.errors import MoodmillError, NoReleaseError, TrainingError
 from moodmill.jobs.ingest import Corpus
 from moodmill.jobs.score import score_table, verdicts
-from moodmill.jobs.train import TrainingOptions, train, train_from_files
+from moodmill.jobs.train import TrainingOptions, train, train_from_files, train_from_records
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import NGRAM, TFIDF, FeatureSpec, Featurizer
 from moodmill.session import build_session
 from moodmill.sources.releases import Release, ReleaseStore
 from moodmill.sources.tables import Tables
-from moodmill.training.descent import Descent
+from moodmill.training.descent import Descent, ParallelDescent
 from moodmill.training.fitting import Recipe
 from moodmill.training.lbfgs import Lbfgs
 
@@ -28,6 +28,7 @@ __all__ = [
     "Lbfgs",
     "MoodmillError",
     "NoReleaseError",
+    "ParallelDescent",
     "Recipe",
     "Release",
     "ReleaseStore",
@@ -38,6 +39,7 @@ __all__ = [
     "score_table",
     "train",
     "train_from_files",
+    "train_from_records",
     "verdicts",
 ]
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.errors import MoodmillError
 from moodmill.frames import fetch_few, small_table
 from moodmill.functions.labels import CLASS_NAMES
+from moodmill.jobs.gated_training import GatedTraining
 from moodmill.jobs.ingest import Corpus
 from moodmill.jobs.score import EXPLAINED_MODEL, score_table
-from moodmill.jobs.train import TrainingOptions, train_from_files
+from moodmill.jobs.train import TrainingOptions, train_from_files, train_from_records
 from moodmill.jobs.training_queue import TrainingQueue, queued_requests
 from moodmill.operators.cleaning import Cleaner
 from moodmill.plans import named_queries
@@ -24,7 +25,7 @@ from moodmill.sources.releases import ReleaseCatalog, ReleaseStore
 from moodmill.sources.tables import SCHEMAS, Tables
 from moodmill.sources.tsv import read_lines
 from moodmill.streaming.requests import ScoringStream, SwappingScoringStream
-from moodmill.training.descent import Descent
+from moodmill.training.descent import ParallelDescent
 from moodmill.training.fitting import Recipe
 
 _ROWS_SHOWN = 100
@@ -54,10 +55,21 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Train both models on tab-separated files and publish them to <output>/releases."""
     schedule = {"epochs": args.epochs, "rate": args.lr, "batch_size": args.batch_size}
     given = {name: value for name, value in schedule.items() if value is not None}
-    recipe = Recipe(Descent(**given)) if given else Recipe()
+    recipe = Recipe(ParallelDescent(**given)) if given else Recipe()
     options = TrainingOptions(recipe, limit=args.limit, strict_holdout=args.strict_holdout)
-    store = train_from_files(spark, args.files, args.output, _cleaner(spark, args), options)
-    _show(store.reports()["accuracies"])
+    cleaner = _cleaner(spark, args)
+    if args.multiline or args.id_column:
+        train_from_records(spark, args.files, args.output, cleaner, options, args.id_column)
+    else:
+        train_from_files(spark, args.files, args.output, cleaner, options)
+    _show(ReleaseStore(spark, f"{args.output}/releases").reports()["accuracies"])
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train on a data folder's phrases, and publish only if no worse on the newest of them."""
+    tables = Tables(spark, args.data)
+    gate = GatedTraining(spark, args.output, tables.releases)
+    _show(gate.retrain(tables.texts("phrases", "sentiment", "added_at"), tables.cleaner))
 
 
 def queue(spark: SparkSession, args: Namespace) -> None:
@@ -136,16 +148,25 @@ def build_parser() -> ArgumentParser:
     options.add_argument(
         "--strict-holdout", action="store_true", help="fit vocabularies on the train rows only"
     )
+    options.add_argument(
+        "--multiline",
+        action="store_true",
+        help="quoted phrases may span lines; a broken record then fails the run",
+    )
+    options.add_argument("--id-column", help="unique ids for order and split; implies --multiline")
     descent = options.add_argument_group(
-        "gradient descent", "Any of these replaces the default solver, L-BFGS."
+        "mini-batch descent", "Any of these replaces the default solver, L-BFGS."
     )
-    descent.add_argument("--epochs", type=_positive(int), help=f"default: {Descent.epochs}")
-    descent.add_argument("--lr", type=_positive(float), help=f"default: {Descent.rate}")
-    descent.add_argument("--batch-size", type=_positive(int), help="default: all rows")
-
-    options = command(queue)
-    options.add_argument("--data", required=True)
-    options.add_argument("--output", required=True)
+    for flag, default in (
+        ("--epochs", ParallelDescent.epochs),
+        ("--lr", ParallelDescent.rate),
+        ("--batch-size", ParallelDescent.batch_size),
+    ):
+        descent.add_argument(flag, type=_positive(type(default)), help=f"default: {default}")
+
+    for options in map(command, (retrain, queue)):
+        options.add_argument("--data", required=True)
+        options.add_argument("--output", required=True)
 
     options = command(status)
     options.add_argument("--releases", required=True, help="a folder of published releases")

@@ -1,6 +1,8 @@
 """Small DataFrame conveniences shared by the whole library."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import json
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import product
@@ -8,7 +10,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +34,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def array_literal(numbers: Sequence[float], element_type: str) -> Column:
+    """A constant array that is a single expression, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
+
+
 def fetch_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     """All of `rows` in memory, or None if there are more than `max_rows`."""
     table = rows.limit(max_rows + 1).toArrow()
@@ -93,3 +100,17 @@ def concurrently(spark: SparkSession, work: Callable[[V], R], items: Mapping[K,
             for key, item in items.items()
         }
         return {key: future.result() for key, future in futures.items()}
+
+
+def in_order(
+    spark: SparkSession, work: Callable[[V], R], items: Iterable[V], at_once: int
+) -> Iterator[R]:
+    """Work on `at_once` items at a time. A result comes as soon as all before it are done too."""
+    running = deque()
+    with ThreadPoolExecutor(at_once) as pool:
+        for item in items:
+            running.append(pool.submit(inheritable_thread_target(spark)(work), item))
+            if len(running) == at_once:
+                yield running.popleft().result()
+        while running:
+            yield running.popleft().result()

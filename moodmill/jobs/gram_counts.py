@@ -11,7 +11,7 @@ from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import NGRAM, FeatureSpec
 from moodmill.operators.vocabulary import gram_statistics
 from moodmill.sources.ledger import SNAPSHOT_EVERY, Ledger, MergedTable
-from moodmill.workspace import new_folder, write_table
+from moodmill.workspace import Scratch
 
 _SCHEMA = "term string, cf bigint, batch_no bigint, week date"
 
@@ -49,26 +49,31 @@ class GramCounts:
         fold = partial(_add_up, min_freq=spec.min_freq)
         self._table = MergedTable(Ledger(spark, folder), _SCHEMA, fold, snapshot_every)
 
-    def add_weeks(self, texts: DataFrame) -> None:
+    def add_delivery(self, delivery_id: str, texts: DataFrame) -> None:
         """Merge (doc_id, text, week) as one batch per week, oldest first and a null week last.
 
-        A week is added once and as a whole: those already in the table are skipped.
+        A replay is known by its `delivery_id`, and adds only the batches that a stop left out. Rows
+        of a new delivery always count, however late they are for their week.
         """
-        merged = {entry.note["week"] for entry in self._table.ledger.entries()}
+        notes = (entry.note for entry in self._table.ledger.entries())
+        merged = {note["week"] for note in notes if note["delivery"] == delivery_id}
         found = [row["week"] for row in fetch_few(texts.select("week").distinct(), "weeks")]
         weeks = [week for week in found if str(week) not in merged]
+        if not weeks:
+            return
         weeks.sort(key=lambda week: week or date.max)
         is_new = F.col("week").isin([week for week in weeks if week])
         if None in weeks:
             is_new |= F.col("week").isNull()
         docs = self.cleaner.count(texts.where(is_new), self.spec.orders)
         counts = gram_statistics(docs, self.spec.orders, "week").select("week", "term", "cf")
-        # Counted in one pass and laid out by week, so that each batch reads only its own files.
-        counts = write_table(counts, new_folder(texts.sparkSession, "weeks"), partition_by=["week"])
-        for batch_no, week in enumerate(weeks, start=self._table.ledger.next_number()):
-            batch = counts.where(F.col("week").eqNullSafe(F.lit(week)))
-            batch = batch.withColumn("batch_no", F.lit(batch_no))
-            self._table.merge(batch_no, batch, {"week": str(week)})
+        with Scratch(texts.sparkSession, "weeks") as scratch:
+            # Counted in one pass and laid out by week, so that each batch reads only its own files.
+            by_week = scratch.table(counts, partition_by=["week"])
+            for batch_no, week in enumerate(weeks, start=self._table.ledger.next_number()):
+                batch = by_week.where(F.col("week").eqNullSafe(F.lit(week)))
+                note = {"delivery": delivery_id, "week": str(week)}
+                self._table.merge(batch_no, batch.withColumn("batch_no", F.lit(batch_no)), note)
 
     def vocabulary(self) -> DataFrame:
         """The grams that are frequent enough, as (term, cf, entered_week)."""

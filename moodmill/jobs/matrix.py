@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_few, small_table, spread
+from moodmill.frames import small_table, spread
 from moodmill.functions.labels import N_CLASSES
-from moodmill.operators.scoring import score_vectors
+from moodmill.operators.joins import lookup, measure
+from moodmill.operators.ranking import number_rows
+from moodmill.operators.vector_scoring import score_vectors
 from moodmill.operators.vectors import dense_cells, is_complete, usable_cells
 from moodmill.sources.ledger import Entry, Ledger
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe, Task, fit_model
@@ -19,7 +21,6 @@ log = logging.getLogger(__name__)
 
 # Unscaled dense vectors turn a small error in the weights into a larger one in the logits.
 _DENSE_RECIPE = Recipe(Lbfgs(tolerance=1e-9), MATRIX_PENALTY)
-_MAX_CLASSES = 1000
 
 
 class RowCounts(NamedTuple):
@@ -63,22 +64,20 @@ def classify_dense(rows: DataFrame, width: int, recipe: Recipe = _DENSE_RECIPE)
     ``confidence``, and ``p_label``: the probability of the row's own label.
     """
     used = rows.where(F.col("label").isNotNull() & is_complete("vector", width))
-    found = fetch_few(used.select("label").distinct(), "classes", _MAX_CLASSES)
-    labels = sorted(row["label"] for row in found) or [0]
-    classes = F.lit(labels)
-    matrix = spread(used, "doc_id").select(
+    classes = number_rows(used.select("label").distinct(), ["label"], "class_no")
+    n_classes, n_bytes = measure(classes)
+    matrix = lookup(spread(used, "doc_id"), classes, ["label"], table_bytes=n_bytes).select(
         "doc_id",
-        (F.array_position(classes, F.col("label")) - 1).cast("int").alias("label"),
+        F.col("label").alias("given"),
+        F.col("class_no").cast("int").alias("label"),
         dense_cells("vector").alias("cells"),
     )
-    weights = fit_model(Task(matrix, recipe, on_epoch=_log_epoch), len(labels)).weights
-    return score_vectors(matrix, weights.frame(), weights.bias()).select(
-        "doc_id",
-        F.get(classes, "label").alias("label"),
-        F.get(classes, "pred").alias("pred"),
-        "confidence",
-        F.get("proba", "label").alias("p_label"),
+    weights = fit_model(Task(matrix, recipe, on_epoch=_log_epoch), max(n_classes, 1)).weights
+    scored = score_vectors(matrix, weights.frame(), weights.bias()).selectExpr(
+        "doc_id", "given", "bigint(pred) AS class_no", "confidence", "proba[label] AS p_label"
     )
+    named = lookup(scored, classes, ["class_no"], "left", table_bytes=n_bytes)
+    return named.selectExpr("doc_id", "given AS label", "label AS pred", "confidence", "p_label")
 
 
 def _log_epoch(fit: Fit) -> None:

@@ -1,6 +1,9 @@
 """A stored table of review scores, kept current as reviews are edited, added and withdrawn."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
@@ -14,9 +17,10 @@ _SCHEMA = (
     "review_id bigint, edit_id bigint, edited_at timestamp, withdrawn boolean,"
     " tfidf_pred int, tfidf_confidence double, ngram_pred int, ngram_confidence double"
 )
-# Later versions sort higher. An unedited review has nulls here, which sort before any edit.
+# Later versions sort higher.
 _VERSION = "struct(edited_at, edit_id)"
-_INITIAL_BATCH = 0
+# A batch tells the stored edits which of about this many ranges of ids it touches.
+_ID_RANGES = 64
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -26,20 +30,39 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest.select("review_id", "row.*")
 
 
+def within_reach(reviews: DataFrame) -> Column:
+    """A few ranges of ``review_id`` that cover `reviews`, as a filter that a scan can skip by."""
+    low, high = reviews.select(F.min("review_id"), F.max("review_id")).first()
+    width = 1 if low is None else (high - low) // _ID_RANGES + 1
+    by_range = reviews.groupBy(F.expr(f"review_id DIV {width}"))
+    ranges = by_range.agg(F.min("review_id"), F.max("review_id")).collect()
+    return reduce(or_, (F.col("review_id").between(*ends) for _, *ends in ranges), F.lit(False))
+
+
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange("review_id").sortWithinPartitions("review_id")
+
+
+def _compacted(rows: DataFrame) -> DataFrame:
+    return _in_id_order(latest_versions(rows))
+
+
 class ReviewScores:
-    """The score table in a folder.
+    """The score table in a folder: the original reviews' scores, and beside them those of edits.
 
-    It keeps the version of every row, withdrawn ones too, so the outcome does not depend on how
-    edits are batched, ordered or repeated.
+    The originals are written once. A merge never reads them, as any edit beats an original, and a
+    read only filters them. The edits keep their versions, withdrawn ones too, so the outcome does
+    not depend on how they are batched, ordered or repeated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, release: Release):
         self.release = release
-        self._table = MergedTable(Ledger(spark, folder), _SCHEMA, latest_versions)
+        self._originals = Ledger(spark, f"{folder}/originals")
+        self._edits = MergedTable(Ledger(spark, f"{folder}/edits"), _SCHEMA, _compacted)
 
     def load_reviews(self, reviews: DataFrame) -> None:
         """Start the table with the scores of (review_id, review_text), unless that is done."""
-        if self._table.has(_INITIAL_BATCH):
+        if self._originals.latest():
             return
         originals = reviews.selectExpr(
             "review_id",
@@ -48,22 +71,24 @@ class ReviewScores:
             "false AS withdrawn",
             "review_text",
         )
-        self._table.merge(_INITIAL_BATCH, self._scored(originals))
+        self._originals.commit(1, {"scores": self._scored(originals)})
 
     def merge_edits(self, batch_no: int, edits: DataFrame) -> None:
         """Apply batch 1, 2, ... of (edit_id, review_id, edited_at, withdrawn, review_text).
 
-        Only reviews that the batch really changes are scored again.
+        Only reviews that the batch really changes are scored again. Edits are stored in order of
+        ``review_id``, so only the earlier ones near the batch's ids are read.
         """
-        if self._table.has(batch_no):
+        if self._edits.has(batch_no):
             return
         winners = checkpoint(latest_versions(edits))
         edited = winners.select("review_id")
-        stored = lookup(self._table.stored_rows(), edited, ["review_id"], salt_by="edit_id")
+        nearby = self._edits.stored_rows().where(within_reach(edited))
+        stored = lookup(nearby, edited, ["review_id"], salt_by="edit_id")
         versions = stored.groupBy("review_id").agg(F.expr(f"max({_VERSION}) AS stored"))
         compared = winners.join(versions, "review_id", "left")
         changes = compared.where(f"stored IS NULL OR {_VERSION} > stored").drop("stored")
-        self._table.merge(batch_no, self._scored(changes))
+        self._edits.merge(batch_no, _in_id_order(self._scored(changes)))
 
     def merge_backlog(self, edits: DataFrame, n_batches: int) -> None:
         """Apply a whole feed of edits as the next `n_batches`, each an equal span of edit ids."""
@@ -72,13 +97,18 @@ class ReviewScores:
             return
         span = (high - low) // n_batches + 1
         starts = range(low, high + 1, span)
-        for batch_no, start in enumerate(starts, start=self._table.ledger.next_number()):
+        for batch_no, start in enumerate(starts, start=self._edits.ledger.next_number()):
             in_span = F.col("edit_id").between(start, min(start + span - 1, high))
             self.merge_edits(batch_no, edits.where(in_span))
 
     def read(self) -> DataFrame:
         """The reviews that are not withdrawn, each with its winning ``edit_id`` and its scores."""
-        return self._table.read().where("NOT withdrawn").drop("edited_at", "withdrawn")
+        edits = self._edits.stored_rows()
+        edited = edits.selectExpr("review_id", "true AS is_edited").distinct()
+        originals = self._originals.read("scores", _SCHEMA)
+        marked = lookup(originals, edited, ["review_id"], "left", salt_by="review_id")
+        current = marked.where("is_edited IS NULL").drop("is_edited").union(latest_versions(edits))
+        return current.where("NOT withdrawn").drop("edited_at", "withdrawn")
 
     def _scored(self, versions: DataFrame) -> DataFrame:
         texts = versions.withColumnsRenamed({"review_id": "doc_id", "review_text": "text"})

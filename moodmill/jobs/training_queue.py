@@ -2,8 +2,6 @@
 
 import logging
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -12,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodmill.errors import MoodmillError
-from moodmill.frames import concurrently, small_table
+from moodmill.frames import in_order, small_table
 from moodmill.jobs.train import TrainingOptions, TrainingRun, train
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.sampling import TEST, TRAIN
 from moodmill.sources.ledger import Ledger
 from moodmill.sources.releases import ReleaseStore
-from moodmill.training.descent import Descent
+from moodmill.training.descent import Descent, ParallelDescent
 from moodmill.training.fitting import Recipe
 
 log = logging.getLogger(__name__)
@@ -71,17 +69,17 @@ class TrainingQueue:
         """Run each request that has no outcome yet on a corpus of (doc_id, text, sentiment).
 
         Runs on small samples leave most of a cluster idle, so `at_once` requests may be trained
-        side by side. They are still published and recorded in the order given.
+        side by side. Each is published and recorded as soon as it and those before it are done.
         """
         self._record_published()
         waiting = (request for request in requests if self._runs.get(request.run_id) is None)
-        attempt = partial(_attempt, rated_texts, cleaner)
-        while group := list(islice(waiting, at_once)):
-            attempts = concurrently(self.spark, attempt, {request: request for request in group})
-            for request, result in attempts.items():
-                is_trained = isinstance(result, TrainingRun)
-                outcome = self._publish(request, result) if is_trained else result
-                self._record(request._asdict() | outcome)
+
+        def attempt(request: TrainRequest) -> tuple[TrainRequest, TrainingRun | dict]:
+            return request, _attempt(rated_texts, cleaner, request)
+
+        for request, result in in_order(self.spark, attempt, waiting, at_once):
+            outcome = self._publish(request, result) if isinstance(result, TrainingRun) else result
+            self._record(request._asdict() | outcome)
 
     def runs(self) -> DataFrame:
         """The run table, with the columns of `RUN_SCHEMA`."""
@@ -112,7 +110,7 @@ def _attempt(rated_texts: DataFrame, cleaner: Cleaner, request: TrainRequest) ->
     if invalid:
         return {"status": "rejected", "error": f"Not positive: {', '.join(invalid)}."}
     try:
-        recipe = Recipe(Descent(request.epochs, request.lr))
+        recipe = Recipe(ParallelDescent(request.epochs, request.lr))
         options = TrainingOptions(recipe, limit=request.n_samples, min_class_size=2)
         return train(rated_texts, cleaner, options)
     except _RUN_FAILURES as error:

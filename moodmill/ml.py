@@ -34,12 +34,12 @@ from moodmill.functions.grams import gram_bag
 from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import TFIDF, FeatureSpec, Featurizer
-from moodmill.operators.scoring import score_vectors
+from moodmill.operators.vector_scoring import score_vectors
 from moodmill.operators.vectors import dense_cells
 from moodmill.training.descent import Descent
 from moodmill.training.fitting import MATRIX_PENALTY, Recipe, Task, fit_model
+from moodmill.training.kernels import BIAS
 from moodmill.training.lbfgs import Lbfgs
-from moodmill.training.weights import TableWeights
 
 
 def _param(name: str, doc: str, converter) -> Param:
@@ -184,7 +184,7 @@ class SoftmaxClassifierModel(_ClassifierParams, _TableModel):
     losses = _param("losses", "the loss after each epoch", TypeConverters.toListFloat)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        bias = TableWeights(self.table, self._get("numClasses")).bias()
+        bias = self.table.where(F.col("idx") == BIAS).first()["weights"]
         id_column = self._get("idCol")
         scored = score_vectors(self._rows(dataset), self.table, bias).select(
             F.col("doc_id").alias(id_column),

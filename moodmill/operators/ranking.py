@@ -1,6 +1,5 @@
 """Exact ranks without ever sorting a whole table, or a whole group, in one task."""
 
-import json
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodmill.frames import array_literal
 from moodmill.workspace import checkpoint
 
 # Each pass of `select_keys` narrows the search by this many bits.
@@ -39,7 +39,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     for number, first_id, size in sorted(extents):
         shifts[number] = rows_before - first_id
         rows_before += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    shift = array_literal(shifts, "bigint")[F.col("_range")]
     return ranges.select(*rows.columns, (F.col("_id") + shift).alias(name))
 
 

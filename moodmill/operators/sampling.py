@@ -59,6 +59,24 @@ def with_split(docs: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = S
     return docs.withColumn("split", split.otherwise(TRAIN))
 
 
+def with_time_split(docs: DataFrame, time: str, test_share: Fraction = TEST_SHARE) -> DataFrame:
+    """Add ``split``, with the newest ceil(n * test_share) rows as 'test'. No rows are sorted.
+
+    Rows without a `time` are the oldest, and ``doc_id`` orders those of one instant.
+    """
+    instant, doc_id = F.ifnull(F.unix_micros(time), F.lit(-(2**63))), F.col("doc_id")
+    n_rows = docs.count()
+    n_train = n_rows - math.ceil(n_rows * test_share)
+    if not n_train:
+        return docs.withColumn("split", F.lit(TEST))
+    last_instant = select_keys(docs, F.lit(0), instant, lambda _: {0: n_train})[0]
+    is_older, is_tied = instant < last_instant, instant == last_instant
+    n_tied = n_train - docs.where(is_older).count()
+    last_id = select_keys(docs.where(is_tied), F.lit(0), doc_id, lambda _: {0: n_tied})[0]
+    is_train = is_older | (is_tied & (doc_id <= last_id))
+    return docs.withColumn("split", F.when(is_train, TRAIN).otherwise(TEST))
+
+
 def train_rows(docs: DataFrame) -> DataFrame:
     """The rows that `with_split` left for training."""
     return docs.where(F.col("split") == TRAIN)

@@ -73,19 +73,6 @@ def predictions(
     return one_row_per_model(score(docs, models, fields), marks)
 
 
-def score_vectors(rows: DataFrame, weights: DataFrame, bias: Sequence[float]) -> DataFrame:
-    """Score sparse vectors as they are, against a table of (idx, weights).
-
-    ``cells`` is replaced by ``logits``, ``proba``, ``pred`` and ``confidence``.
-    """
-    carried = other_columns(rows, "cells")
-    cells = lookup(rows.select(*carried, F.inline_outer("cells")), weights, ["idx"], "left")
-    dots = [F.expr(f"sum(val * weights[{label}]) AS _dot_{label}") for label in range(len(bias))]
-    logits = [f"{value}D + coalesce(_dot_{label}, 0D)" for label, value in enumerate(bias)]
-    scored = _with_softmax(cells.groupBy(*carried).agg(*dots), [logits])
-    return scored.select(*carried, *_fields(0, ["logits", *VERDICT]))
-
-
 def class_and_confidence(model: str) -> list[Column]:
     """A model's verdict from `score` as the flat columns <model>_pred and <model>_confidence."""
     return [F.col(f"{model}.{field}").alias(f"{model}_{field}") for field in ("pred", "confidence")]

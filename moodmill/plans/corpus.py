@@ -11,7 +11,7 @@ from moodmill.operators.metrics import balanced_weights, class_sizes
 from moodmill.operators.ranking import number_rows
 from moodmill.operators.sampling import BATCH_SIZE, head, holdout_quotas, with_batches, with_split
 from moodmill.sources.tables import Tables
-from moodmill.sources.tsv import read_tsv, write_tsv
+from moodmill.sources.tsv import read_tsv
 from moodmill.workspace import new_folder
 
 
@@ -25,10 +25,7 @@ def ingest_phrase_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the phrases as tab-separated files and read them back, character for character."""
     folder = new_folder(spark, "export")
-    phrases = spread(Tables(spark, data_dir).read("phrases"), "phrase_id").selectExpr(
-        "phrase_id AS PhraseId", "film_id AS FilmId", "phrase AS Phrase", "sentiment AS Sentiment"
-    )
-    write_tsv(phrases, folder)
+    Tables(spark, data_dir).export_phrases(folder)
     scanned = read_tsv(spark, folder, "PhraseId bigint, Phrase string, Sentiment int")
     return scanned.toDF("phrase_id", "phrase", "sentiment")
 

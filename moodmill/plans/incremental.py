@@ -12,7 +12,12 @@ from moodmill.jobs.review_scores import ReviewScores
 from moodmill.sources.tables import Tables, as_texts
 from moodmill.streaming.monitors import AccuracyStream, VocabularyStream
 from moodmill.streaming.online import OnlineTraining
-from moodmill.streaming.requests import HourlySentiment, ScoringStream, SwappingScoringStream
+from moodmill.streaming.requests import (
+    HourlySentiment,
+    ScoringStream,
+    SwappingScoringStream,
+    in_brief,
+)
 from moodmill.training.text import weight_listing
 from moodmill.workspace import new_folder
 
@@ -30,7 +35,7 @@ def stream_score_release_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each scoring call once, with the release that was in service when it came."""
     tables = Tables(spark, data_dir)
     job = SwappingScoringStream(spark, new_folder(spark, "answers"), tables.releases)
-    return job.catch_up(tables.stream("predict_requests")).answers()
+    return in_brief(job.catch_up(tables.stream("predict_requests")).answers())
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +64,7 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current TF-IDF model's weights after one update per week of streamed ratings."""
     tables = Tables(spark, data_dir)
     job = OnlineTraining(spark, new_folder(spark, "online"), tables.releases.load())
-    # The table's files are not in order of week, so its backlog must come as one delivery.
-    ratings = as_texts(tables.stream("phrases", paced=False), "phrases", "sentiment", "added_at")
-    job.catch_up(ratings).close_week()
+    job.work_off(tables.texts("phrases", "sentiment", "added_at")).close_week()
     return weight_listing(job.model())
 
 
@@ -70,7 +73,7 @@ def merge_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     texts = tables.texts("phrases", "added_at").withColumn("week", utc.week_start("added_at"))
     counts = GramCounts(spark, new_folder(spark, "gram-counts"), tables.cleaner)
-    counts.add_weeks(texts)
+    counts.add_delivery("phrases", texts)
     return counts.vocabulary().withColumnRenamed("term", "gram")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import small_table, stack
 from moodmill.functions.labels import N_GRADES, per_class
+from moodmill.jobs.gated_training import GatedTraining
 from moodmill.jobs.matrix import classify_dense, count_rows, fit_sparse
 from moodmill.jobs.resumable import ResumableTraining
 from moodmill.jobs.train import LOSS_SCHEMA, train_from_lines
@@ -60,7 +61,7 @@ def run_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all rated phrases, publish, and score the reviews from the stored release alone."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "training")
-    trained = _train_on_all(tables, Recipe())
+    trained = _train_on_all(tables, Recipe(), numbered=True)
     ReleaseStore(spark, f"{folder}/releases").publish(tables.cleaner, trained.models)
 
     release = ReleaseStore(spark, f"{folder}/releases").load()
@@ -71,12 +72,20 @@ def train_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both models after one epoch on the rated phrases, and list the stored weights."""
+    """Train both models on the rated phrases, publish them, and list what the release stores."""
     tables = Tables(spark, data_dir)
     store = ReleaseStore(spark, new_folder(spark, "releases"))
-    store.publish(tables.cleaner, _train_on_all(tables, Recipe(Descent(epochs=1))).models)
-    listings = {name: weight_listing(model) for name, model in store.load().models.items()}
-    return stack(listings, "model")
+    store.publish(tables.cleaner, _train_on_all(tables, Recipe(), numbered=True).models)
+    models = store.load().models
+    return stack({name: weight_listing(models[name], "idx", "idf") for name in models}, "model")
+
+
+def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain both models, and publish them unless either does worse on the newest ratings."""
+    tables = Tables(spark, data_dir)
+    gate = GatedTraining(spark, new_folder(spark, "gate"), tables.releases)
+    decision = gate.retrain(tables.texts("phrases", "sentiment", "added_at"), tables.cleaner)
+    return decision.drop("old_release_id", "new_release_id")
 
 
 def loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +147,9 @@ def dense_softmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_dense(rows, EMBEDDING_WIDTH).withColumnRenamed("doc_id", "vec_id")
 
 
-def _train_on_all(tables: Tables, recipe: Recipe) -> Trained[str]:
+def _train_on_all(tables: Tables, recipe: Recipe, *, numbered: bool = False) -> Trained[str]:
     docs = checkpoint(tables.cleaner.count(tables.rated_texts(), MODEL_ORDERS))
-    return train_models(fit_featurizers(docs), docs, recipe)
+    return train_models(fit_featurizers(docs, numbered=numbered), docs, recipe)
 
 
 def _feature_rows(tables: Tables) -> DataFrame:

@@ -6,10 +6,6 @@ _BOTH_MODELS = "('tfidf', 'tfidf', 0.3), ('ngram', 'ngram', 0.3)"
 
 GRADIENT_STEP = statement(fine_tuned(RATED, step="1"), "SELECT * EXCLUDE (run) FROM trained")
 
-MODEL_TABLES = statement(
-    trained_from_zero(_BOTH_MODELS, epochs=1), "SELECT run AS model, * EXCLUDE (run) FROM trained"
-)
-
 LOSS_HISTORY = statement(
     trained_from_zero(_BOTH_MODELS, epochs=20),
     "SELECT run AS model, epoch, loss, 0.3 * pow(0.98, epoch) AS lr FROM losses",

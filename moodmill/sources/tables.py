@@ -7,12 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_few
+from moodmill.frames import fetch_few, spread
 from moodmill.functions.labels import class_columns, collapse
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import MODEL_SPECS
 from moodmill.operators.scoring import TextModel
 from moodmill.sources.releases import Release, ReleaseCatalog
+from moodmill.sources.tsv import write_tsv
 
 _WEIGHTS = "w_negative double, w_neutral double, w_positive double"
 SCHEMAS = {
@@ -61,6 +62,12 @@ def labelled(rated: DataFrame) -> DataFrame:
     return rated.where("sentiment IS NOT NULL").withColumn("label", label).drop("sentiment")
 
 
+def paced_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files at a path, and those added later. A backlog is cut into micro-batches."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 class Tables:
     """The tables of a data folder, read with declared schemas."""
 
@@ -71,17 +78,21 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, *, paced: bool = True) -> DataFrame:
-        """A table as a stream, which takes up the files that are added to it.
-
-        If `paced`, a large backlog is cut into micro-batches by file; else it comes as one.
-        """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if paced:
-            n_cores = self.spark.sparkContext.defaultParallelism
-            reader = reader.option("maxBytesPerTrigger", n_cores * _BATCH_BYTES_PER_CORE)
+    def stream(self, name: str) -> DataFrame:
+        """A table as a `paced_stream`."""
         # Written as a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return paced_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", SCHEMAS[name])
+
+    def export_phrases(self, folder: str) -> None:
+        """Write the phrases to a new folder of tab-separated training files."""
+        names = {
+            "phrase_id": "PhraseId",
+            "film_id": "FilmId",
+            "phrase": "Phrase",
+            "sentiment": "Sentiment",
+        }
+        phrases = spread(self.read("phrases").select(*names), "phrase_id")
+        write_tsv(phrases.toDF(*names.values()), folder)
 
     def texts(self, name: str, *more: str) -> DataFrame:
         """A text table as (doc_id, text) and `more`."""

@@ -1,5 +1,9 @@
 """Online training: one gradient step for each week of newly rated texts."""
 
+from functools import cached_property
+from itertools import takewhile
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +11,18 @@ from moodmill.functions import utc
 from moodmill.operators.features import Featurizer
 from moodmill.operators.metrics import PROBABILITY_FLOOR, balanced_weights
 from moodmill.operators.scoring import TextModel
+from moodmill.sources import files
 from moodmill.sources.ledger import Entry, Ledger
 from moodmill.sources.releases import Release
-from moodmill.sources.tables import labelled
+from moodmill.sources.tables import labelled, paced_stream
 from moodmill.streaming.base import StreamJob
 from moodmill.training.blocks import Blocks, Probe
 from moodmill.training.descent import Descent, descend
 from moodmill.training.fitting import TEXT_PENALTY
 from moodmill.training.text import take_apart, with_weights
-from moodmill.training.weights import TableWeights, load_one
+from moodmill.training.weights import load_one
 
+_RATING_SCHEMA = "doc_id bigint, text string, sentiment int, added_at timestamp"
 # A week is known by the number of days from 1970-01-01 to its Monday.
 _INBOX_SCHEMA = "doc_id bigint, label int, week int, text string"
 _DAYS_PER_WEEK = 7
@@ -30,7 +36,8 @@ class OnlineTraining(StreamJob):
 
     Weeks must arrive in order, cut into batches in any way. Rows wait in an inbox until a later
     week shows that theirs is complete, or until `close_week`. A row for a week that is already
-    closed is not lost: it counts towards the week that is open.
+    closed is not lost: it counts towards the week that is open, and its batch's note says how many
+    such rows there were.
     """
 
     def __init__(
@@ -51,31 +58,54 @@ class OnlineTraining(StreamJob):
         self._models = Ledger(spark, f"{folder}/models")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = labelled(stream.where("added_at IS NOT NULL"))
-        week = F.unix_date(utc.week_start("added_at"))
-        return dated.select("doc_id", "label", week.alias("week"), "text")
+        return labelled(_with_week(stream)).select("doc_id", "label", "week", "text")
+
+    def work_off(self, backlog: DataFrame) -> Self:
+        """Stream a table of ratings in any order: oldest week first, in batches of bounded size.
+
+        The table is laid out by week once, and each week is then moved to the folder that the stream
+        reads. After a stop, the same call goes on with the weeks that are left.
+        """
+        ratings = _with_week(backlog).where("sentiment IS NOT NULL")
+        staging = Ledger(self.spark, f"{self.folder}/backlog")
+        staged = staging.commit(1, {"weeks": ratings}, partition_by="week").path + "/weeks"
+        names, feed = files.names_in(self.spark, staged, "week=*"), f"{self.folder}/feed"
+        stream = paced_stream(self.spark, f"{files.literal(feed)}/*", _RATING_SCHEMA)
+        query = self.start(stream, every="50 milliseconds")
+        try:
+            query.processAllAvailable()
+            for week in sorted(int(name.removeprefix("week=")) for name in names):
+                files.move(self.spark, f"{staged}/week={week}", f"{feed}/{week}")
+                # A look at the folder just before the move may still report that nothing is new.
+                while self._last_week() < week:
+                    query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return self
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self.ledger.latest()
-        open_week = max(
-            arrived.note["last_week"] if arrived else _BEFORE_ALL_WEEKS,
-            self._saved().note["week"] + _DAYS_PER_WEEK,
-        )
-        rows = batch.withColumn("week", F.greatest("week", F.lit(open_week)))
-        last_week = rows.select(F.max("week")).first()[0]
-        if last_week is not None:
-            entry = self.ledger.commit(batch_no, {"inbox": rows}, {"last_week": last_week})
+        open_week = max(self._last_week(), self._saved().note["week"] + _DAYS_PER_WEEK)
+        newest, n_late = batch.select(F.max("week"), F.count_if(F.col("week") < open_week)).first()
+        if newest is not None:
+            rows = batch.withColumn("week", F.greatest("week", F.lit(open_week)))
+            note = {"last_week": max(newest, open_week), "n_late": n_late}
+            entry = self.ledger.commit(batch_no, {"inbox": rows}, note)
             self._apply_through(entry.note["last_week"] - _DAYS_PER_WEEK)
 
     def close_week(self) -> None:
         """Declare the newest week complete and apply it. Call this while the stream is stopped."""
-        if arrived := self.ledger.latest():
-            self._apply_through(arrived.note["last_week"])
+        self._apply_through(self._last_week())
 
     def model(self) -> TextModel:
         """The model after the last saved update."""
-        weights = TableWeights(self._saved().table("weights"), self._n_classes)
-        return with_weights(self._featurizer(), weights)
+        weights = load_one(self._saved().table("weights"), self._n_classes)
+        weights.release()
+        return with_weights(self._featurizer, weights)
+
+    def _last_week(self) -> int:
+        arrived = self.ledger.latest()
+        return arrived.note["last_week"] if arrived else _BEFORE_ALL_WEEKS
 
     def _apply_through(self, last_week: int) -> None:
         """Update for each week after the last saved one, so that none can be applied twice."""
@@ -83,11 +113,11 @@ class OnlineTraining(StreamJob):
         applied = saved.note["week"]
         if last_week <= applied:
             return
-        waiting = [entry for entry in self.ledger.entries() if entry.note["last_week"] > applied]
-        inbox = self.ledger.read("inbox", _INBOX_SCHEMA, waiting)
+        waiting = takewhile(lambda each: each.note["last_week"] > applied, self.ledger.newest_first())
+        inbox = self.ledger.read("inbox", _INBOX_SCHEMA, list(waiting))
         texts = inbox.where(f"week > {applied} AND week <= {last_week}")
         docs = self.cleaner.count(texts, self._published.spec.orders)
-        rows = self._featurizer().vectors(docs.withColumnRenamed("week", "part"))
+        rows = self._featurizer.vectors(docs.withColumnRenamed("week", "part"))
         weights = load_one(saved.table("weights"), self._n_classes)
         with Blocks(rows, self._n_classes) as blocks:
             for number, week in enumerate(blocks.parts, start=saved.number + 1):
@@ -97,6 +127,7 @@ class OnlineTraining(StreamJob):
                 weights = descend(weights, gradient, self.rate, self.penalty)
                 note = {"week": week, "cross_entropy": loss}
                 self._models.commit(number, {"weights": weights.frame()}, note)
+        weights.release()
 
     def _saved(self) -> Entry:
         if latest := self._models.latest():
@@ -105,5 +136,11 @@ class OnlineTraining(StreamJob):
         tables = {"vocabulary": featurizer.vocabulary, "weights": weights}
         return self._models.commit(_INITIAL, tables, {"week": _BEFORE_ALL_WEEKS})
 
+    @cached_property
     def _featurizer(self) -> Featurizer:
         return Featurizer(self._published.spec, self._models.get(_INITIAL).table("vocabulary"))
+
+
+def _with_week(ratings: DataFrame) -> DataFrame:
+    week = F.unix_date(utc.week_start("added_at"))
+    return ratings.where("added_at IS NOT NULL").withColumn("week", week)

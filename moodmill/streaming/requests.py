@@ -15,7 +15,7 @@ from moodmill.functions import utc
 from moodmill.functions.labels import class_columns
 from moodmill.functions.parsing import request_text
 from moodmill.jobs.score import verdicts
-from moodmill.operators.scoring import class_and_confidence
+from moodmill.operators.features import MODEL_SPECS
 from moodmill.sources.ledger import MergedTable
 from moodmill.sources.releases import Release, ReleaseCatalog
 from moodmill.streaming.base import StreamJob
@@ -29,10 +29,6 @@ _VERDICT_SCHEMA = (
     " ngram_pred int, ngram_p_negative double, ngram_p_neutral double, ngram_p_positive double,"
     " top_words string, words array<struct<term:string,strength:double,scores:array<double>>>"
 )
-_ROUTED_SCHEMA = (
-    "request_id bigint, release_id bigint, status string,"
-    " tfidf_pred int, tfidf_confidence double, ngram_pred int, ngram_confidence double"
-)
 _HOURLY_SCHEMA = (
     "hour_start timestamp, n_invalid bigint, n_negative bigint, n_neutral bigint,"
     " n_positive bigint, total_confidence double"
@@ -123,15 +119,26 @@ class SwappingScoringStream(RequestJob):
         answerable = routed.where("status = 'ok'")
         answers = [routed.where("status != 'ok'").drop("text")]
         for (release_id,) in answerable.select("release_id").distinct().collect():
-            scored = self._load(release_id).score(answerable.where(f"release_id = {release_id}"))
-            verdict = [*class_and_confidence("tfidf"), *class_and_confidence("ngram")]
-            answers.append(scored.select("doc_id", "release_id", "status", *verdict))
+            texts = answerable.where(f"release_id = {release_id}")
+            answers.append(verdicts(self._load(release_id), texts))
         table = union_all(answers).withColumnRenamed("doc_id", "request_id")
         self.ledger.commit(batch_no, {"answers": table})
 
     def answers(self) -> DataFrame:
-        """One row per request, with its release and the status 'ok', 'invalid' or 'not_trained'."""
-        return self.ledger.read("answers", _ROUTED_SCHEMA)
+        """One row per request and its ``release_id``: 'ok', 'invalid' or 'not_trained'.
+
+        The first kind has its `score.verdicts`, and the others have nulls.
+        """
+        return self.ledger.read("answers", f"{_VERDICT_SCHEMA}, release_id bigint")
+
+
+def in_brief(answers: DataFrame, *more: str) -> DataFrame:
+    """Reduce the answers of a `SwappingScoringStream` to each model's class and confidence."""
+    per_model = []
+    for model in MODEL_SPECS:
+        confidence = F.greatest(*class_columns(f"{model}_p"))
+        per_model += [f"{model}_pred", confidence.alias(f"{model}_confidence")]
+    return answers.select("request_id", "release_id", "status", *per_model, *more)
 
 
 def _in_service(published: Mapping[int, datetime]) -> Column:

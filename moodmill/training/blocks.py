@@ -1,6 +1,7 @@
 """Training rows cached on the executors, and the Spark job that makes one pass over them."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -10,11 +11,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_few, stack
-from moodmill.functions.sums import class_sums
+from moodmill.frames import stack
+from moodmill.functions.sparse import as_matrix
 from moodmill.session import FETCHED_NUMBERS
 from moodmill.training import kernels
-from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question
+from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question, Sweep
+from moodmill.training.shards import add_up, shard_count
 from moodmill.training.weights import ArrayWeights, TableWeights, Weights
 from moodmill.workspace import checkpoint
 
@@ -28,7 +30,8 @@ class Probe:
     """A request for the mean class-weighted cross-entropy of one part, and for its gradient.
 
     `floor` is added to probabilities in the loss. With `squares`, the answer holds an estimate
-    of each feature's mean class-weighted square in place of the gradient.
+    of each feature's mean class-weighted square in place of the gradient. With a `sweep`, it holds
+    the mean of the moves that the blocks make from the weights, each by its own mini-batches.
     """
 
     blocks: "Blocks"
@@ -37,6 +40,7 @@ class Probe:
     class_weights: np.ndarray
     floor: float = 0.0
     squares: bool = False
+    sweep: Sweep | None = None
 
 
 class Answer(NamedTuple):
@@ -49,26 +53,31 @@ class Blocks:
 
     A part is a set of rows that is averaged over: a whole matrix, or one mini-batch. The blocks
     are checkpointed too, so those of a lost executor are read again, not computed again.
+
+    Rows are packed where they lie. With `block_rows`, a hash of ``doc_id`` deals them out to blocks
+    of one to two times that many instead, which are then the same for any layout of the input.
     """
 
-    def __init__(self, rows: DataFrame, n_classes: int):
+    def __init__(self, rows: DataFrame, n_classes: int, block_rows: int | None = None):
         self.spark = rows.sparkSession
         self.n_classes = n_classes
-        packed = (
-            rows.where(f"label BETWEEN 0 AND {n_classes - 1}")
-            .select("part", "label", "cells")
-            .mapInArrow(partial(kernels.pack, n_classes=n_classes), kernels.BLOCK_SCHEMA)
-            .withColumn("block_id", F.monotonically_increasing_id())
-        )
-        self._blocks = checkpoint(packed).persist()
+        packed = _packed(rows.where(f"label BETWEEN 0 AND {n_classes - 1}"), n_classes, block_rows)
+        numbered = packed.withColumn("block_id", F.monotonically_increasing_id())
+        self._blocks = checkpoint(numbered).persist()
         self._cached = [self._blocks]
-        summary = self._blocks.groupBy("part").agg(
-            F.expr(f"{class_sums('class_sizes', n_classes)} AS sizes"),
-            F.expr("sum(length(values)) DIV 8 AS cells"),
-        )
-        parts = fetch_few(summary, "batches of training rows")
-        self._class_sizes = {row["part"]: row["sizes"] for row in parts}
-        self._cells = {row["part"]: row["cells"] for row in parts}
+        per_class = self._blocks.selectExpr(
+            "part",
+            "length(values) DIV 8 AS n_cells",
+            "length(labels) DIV 4 AS n_rows",
+            "class_sizes",
+        ).select("*", F.posexplode("class_sizes").alias("label", "size"))
+        totals = F.sum("size"), F.sum("n_cells"), F.max("n_rows")
+        # One row for each part and class.
+        summary = sorted(per_class.groupBy("part", "label").agg(*totals).collect())
+        self._class_sizes, self._cells, self._most_rows = defaultdict(list), {}, {}
+        for part, _, size, n_cells, most_rows in summary:
+            self._class_sizes[part].append(size)
+            self._cells[part], self._most_rows[part] = n_cells, most_rows
 
     def __enter__(self) -> Self:
         return self
@@ -85,6 +94,10 @@ class Blocks:
     def class_sizes(self, part: int) -> list[int]:
         return self._class_sizes.get(part, [0] * self.n_classes)
 
+    def most_rows(self, part: int) -> int:
+        """The rows of a part's largest block."""
+        return self._most_rows.get(part, 0)
+
     def zeros(self, part: int) -> DataFrame:
         """Zero weights for the bias and for every feature that occurs in a part."""
         columns = self._blocks.where(F.col("part") == part).selectExpr("explode(columns) AS idx")
@@ -96,9 +109,11 @@ class Blocks:
         questions = [
             Question(
                 probe.part,
-                probe.class_weights / max(sum(self.class_sizes(probe.part)), 1),
+                sum(self.class_sizes(probe.part)),
+                probe.class_weights,
                 probe.floor,
                 probe.squares,
+                probe.sweep,
             )
             for probe in probes
         ]
@@ -117,14 +132,15 @@ class Blocks:
         try:
             kernel = partial(kernels.answer_from_broadcast, questions=questions, models=shared)
             partials = blocks.mapInArrow(kernel, PARTIAL_SCHEMA)
-            if n_tasks * sum(m.values.size for m in models) > FETCHED_NUMBERS.of(self.spark):
-                partials = self._add_up(partials)
+            n_numbers = sum(model.values.size for model in models)
+            if n_tasks * n_numbers > FETCHED_NUMBERS.of(self.spark):
+                partials = add_up(partials, self.n_classes, shard_count(partials, n_numbers))
             fetched = partials.toArrow()
         finally:
             shared.destroy()
 
         probe, idx = fetched["probe"].to_numpy(), fetched["idx"].to_numpy()
-        values = kernels.as_matrix(fetched["weights"], self.n_classes)
+        values = as_matrix(fetched["weights"], self.n_classes)
         answers = []
         for number, model in enumerate(models):
             is_gradient = (probe == number) & (idx != LOSS)
@@ -142,10 +158,9 @@ class Blocks:
         A feature is joined once per block, however many of the block's rows hold it, so frequent
         features cause no skew.
         """
-        blocks = self._addressable
-        routes = blocks.select("block_id", "part", F.posexplode("columns").alias("slot", "idx"))
+        blocks, routes = self._addressable, self._routes
         needed = {
-            number: routes.where(F.col("part") == question.part).join(model.table, "idx")
+            number: routes.where(F.col("part") == question.part).join(model.frame(), "idx")
             for number, (question, model) in enumerate(zip(questions, models, strict=True))
         }
         parcels = (
@@ -155,8 +170,9 @@ class Blocks:
         )
         kernel = partial(kernels.answer_from_rows, questions=questions)
         partials = blocks.join(parcels.hint("merge"), "block_id").mapInArrow(kernel, PARTIAL_SCHEMA)
-        sums = checkpoint(self._add_up(partials))
-        losses = dict(sums.where(F.col("idx") == LOSS).selectExpr("probe", "weights[0]").collect())
+        sums = checkpoint(partials)
+        by_probe = sums.where(F.col("idx") == LOSS).groupBy("probe")
+        losses = dict(by_probe.agg(F.expr("sum(weights[0])")).collect())
         return [
             Answer(
                 losses.get(number, 0.0),
@@ -169,13 +185,31 @@ class Blocks:
         worthwhile = min(n_cells // _MIN_CELLS_PER_TASK, self.spark.sparkContext.defaultParallelism)
         return max(worthwhile, math.ceil(n_cells / _MAX_CELLS_PER_TASK), 2)
 
-    def _add_up(self, partials: DataFrame) -> DataFrame:
-        total = F.expr(f"{class_sums('weights', self.n_classes)} AS weights")
-        return partials.groupBy("probe", "idx").agg(total)
-
     @cached_property
     def _addressable(self) -> DataFrame:
-        """The blocks, laid out by their id so that joins on it leave them in place."""
-        laid_out = self._blocks.repartition("block_id").sortWithinPartitions("block_id").persist()
-        self._cached.append(laid_out)
-        return laid_out
+        return self._laid_out(self._blocks, "block_id")
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        """Which block needs which feature, in which of its slots."""
+        slots = F.posexplode("columns").alias("slot", "idx")
+        return self._laid_out(self._blocks.select("block_id", "part", slots), "idx").hint("merge")
+
+    def _laid_out(self, rows: DataFrame, key: str) -> DataFrame:
+        """Cache rows so that joins on `key` leave them in place."""
+        self._cached.append(rows.repartition(key).sortWithinPartitions(key).persist())
+        return self._cached[-1]
+
+
+def _packed(rows: DataFrame, n_classes: int, block_rows: int | None) -> DataFrame:
+    if block_rows is None:
+        pack = partial(kernels.pack, n_classes=n_classes)
+        return rows.select("part", "label", "cells").mapInArrow(pack, kernels.BLOCK_SCHEMA)
+    # One row for each model's matrix.
+    counts = rows.groupBy("part").agg(F.expr(f"greatest(count(*) DIV {block_rows}, 1) AS n_blocks"))
+    dealt = rows.join(F.broadcast(counts), "part").selectExpr(
+        "part", "doc_id", "label", "cells", "pmod(xxhash64(doc_id), n_blocks) AS block"
+    )
+    return dealt.groupBy("part", "block").applyInArrow(
+        lambda block: kernels.pack_in_order(block, n_classes), kernels.BLOCK_SCHEMA
+    )

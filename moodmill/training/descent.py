@@ -1,26 +1,32 @@
 """Gradient descent on a fixed schedule of epochs and learning rates."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from moodmill.operators.metrics import PROBABILITY_FLOOR
-from moodmill.operators.sampling import SEED, with_batches
+from moodmill.operators.sampling import BATCH_SIZE, SEED, with_batches
 from moodmill.training.blocks import Blocks, Probe
+from moodmill.training.kernels import Sweep
 from moodmill.training.problem import Fit, Problem, Run
 from moodmill.training.weights import Weights
 from moodmill.workspace import checkpoint
 
 # A small matrix is shuffled for several epochs at once, up to this many rows in all.
 _ROWS_PER_SHUFFLE = 2_000_000
+# Mini-batches are cached this many at a time.
+_BATCHES_AT_ONCE = 10_000
+_MAX_MOMENTUM = 2 / 3
 
 
 def descend(weights: Weights, gradient: Weights, rate: float, penalty: float) -> Weights:
     """One update: a step against the gradient, after which all feature weights shrink."""
-    stepped = weights.plus((-rate, gradient))
-    return stepped.map(lambda weight: weight * (1 - rate * penalty), lambda bias: bias)
+    return _shrunk(weights.plus((-rate, gradient)), 1 - rate * penalty)
 
 
 @dataclass(frozen=True)
@@ -47,32 +53,77 @@ class Descent:
     def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
         """Continue from `fit` until its history has `epochs` lines."""
         n_rows = sum(problem.blocks.class_sizes(problem.part))
+        n_batches = math.ceil(n_rows / (self.batch_size or n_rows or 1))
         epochs = range(len(fit.history) + 1, self.epochs + 1)
-        for blocks, parts in self._schedule(problem, epochs, n_rows):
+        with closing(self._batches(problem, epochs, n_batches)) as batches:
+            for _ in epochs:
+                rate = fit.history[-1].lr if fit.history else self.rate
+                weights, loss = fit.weights, 0.0
+                for blocks, part in islice(batches, n_batches):
+                    probe = Probe(blocks, part, weights, problem.class_weights, PROBABILITY_FLOOR)
+                    batch_loss, gradient = yield probe
+                    loss += batch_loss * sum(blocks.class_sizes(part)) / n_rows
+                    weights = descend(weights, gradient, rate, problem.penalty)
+                fit = fit.after(weights, loss + problem.penalty_value(weights), rate * self.decay)
+                problem.on_epoch(fit)
+        return fit
+
+    def _batches(
+        self, problem: Problem, epochs: range, n_batches: int
+    ) -> Iterator[tuple[Blocks, int]]:
+        """The batches of all epochs in order, each as some blocks and a part of them."""
+        if n_batches == 1:
+            yield from ((problem.blocks, problem.part) for _ in epochs)
+            return
+        rows = checkpoint(problem.rows)
+        for group in _runs(epochs, max(_ROWS_PER_SHUFFLE // (n_batches * self.batch_size), 1)):
+            shuffled = with_batches(rows, group, self.batch_size, self.seed)
+            shuffled = shuffled.withColumn("part", F.expr(f"epoch * {n_batches}L + batch_no"))
+            runs = _runs(range(group.start * n_batches, group.stop * n_batches), _BATCHES_AT_ONCE)
+            if len(runs) > 1:
+                shuffled = checkpoint(shuffled)
+            for parts in runs:
+                due = shuffled.where(F.col("part").between(parts[0], parts[-1]))
+                with Blocks(due, problem.blocks.n_classes) as blocks:
+                    yield from ((blocks, part) for part in parts)
+
+
+@dataclass(frozen=True)
+class ParallelDescent(Descent):
+    """Descent by shuffled mini-batches in which a whole epoch is one Spark job.
+
+    A hash of their ids deals the rows out to blocks of one to two times `block_rows`. Each block
+    goes through its own batches from the common weights, and the results are averaged. Averaging
+    alone would get no further than one block does, so part of the last epoch's move is carried on
+    (Chen and Huo, 2016). With a single block this is plain mini-batch descent.
+    """
+
+    batch_size: int = BATCH_SIZE
+    block_rows: int = 8192
+
+    def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
+        """Continue from `fit`, without momentum at first, until its history has `epochs` lines."""
+        blocks, part = problem.blocks, problem.part
+        n_blocks = max(sum(blocks.class_sizes(part)) // self.block_rows, 1)
+        n_steps = math.ceil(blocks.most_rows(part) / self.batch_size)
+        momentum, previous = min(1 - 1 / n_blocks, _MAX_MOMENTUM), fit.weights
+        for epoch in range(len(fit.history) + 1, self.epochs + 1):
             rate = fit.history[-1].lr if fit.history else self.rate
-            weights, loss = fit.weights, 0.0
-            for part in parts:
-                probe = Probe(blocks, part, weights, problem.class_weights, PROBABILITY_FLOOR)
-                batch_loss, gradient = yield probe
-                loss += batch_loss * sum(blocks.class_sizes(part)) / n_rows
-                weights = descend(weights, gradient, rate, problem.penalty)
+            start = fit.weights.plus((momentum, fit.weights), (-momentum, previous))
+            sweep = Sweep(n_steps, rate, problem.penalty, (self.seed, epoch))
+            loss, move = yield Probe(
+                blocks, part, start, problem.class_weights, PROBABILITY_FLOOR, sweep=sweep
+            )
+            shrunk = _shrunk(start, np.float_power(1 - rate * problem.penalty, n_steps))
+            previous, weights = fit.weights, shrunk.plus((1.0, move))
             fit = fit.after(weights, loss + problem.penalty_value(weights), rate * self.decay)
             problem.on_epoch(fit)
         return fit
 
-    def _schedule(
-        self, problem: Problem, epochs: range, n_rows: int
-    ) -> Iterator[tuple[Blocks, Sequence[int]]]:
-        """For each epoch, the blocks that hold its batches, and those batches' parts in order."""
-        if self.batch_size is None or self.batch_size >= n_rows:
-            yield from ((problem.blocks, [problem.part] if n_rows else []) for _ in epochs)
-            return
-        rows, n_batches = checkpoint(problem.rows), math.ceil(n_rows / self.batch_size)
-        at_once = max(_ROWS_PER_SHUFFLE // n_rows, 1)
-        for start in range(0, len(epochs), at_once):
-            group = epochs[start : start + at_once]
-            shuffled = with_batches(rows, group, self.batch_size, self.seed)
-            part = F.expr(f"epoch * {n_batches} + batch_no")
-            with Blocks(shuffled.withColumn("part", part), problem.blocks.n_classes) as blocks:
-                for epoch in group:
-                    yield blocks, range(epoch * n_batches, (epoch + 1) * n_batches)
+
+def _shrunk(weights: Weights, factor: float) -> Weights:
+    return weights.map(lambda weight: weight * factor, lambda bias: bias)
+
+
+def _runs(numbers: range, length: int) -> list[range]:
+    return [numbers[start : start + length] for start in range(0, len(numbers), length)]

@@ -15,7 +15,7 @@ from moodmill.functions.labels import N_CLASSES
 from moodmill.operators.metrics import balanced_weights
 from moodmill.operators.sampling import SEED
 from moodmill.training.blocks import Blocks
-from moodmill.training.descent import Descent
+from moodmill.training.descent import Descent, ParallelDescent
 from moodmill.training.lbfgs import Lbfgs
 from moodmill.training.problem import Epoch, Fit, Problem, Run
 from moodmill.training.weights import load_weights
@@ -67,7 +67,12 @@ def fit_models(tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, F
     part_of = {key: matrices.index(task.rows) for key, task in tasks.items()}
     in_range = f"label BETWEEN 0 AND {n_classes - 1}"
     parts = [rows.where(in_range).select("doc_id", "label", "cells") for rows in matrices]
-    with Blocks(stack(dict(enumerate(parts)), "part"), n_classes) as blocks, ExitStack() as cleanup:
+    solvers = (task.recipe.solver for task in tasks.values())
+    block_rows = {solver.block_rows for solver in solvers if isinstance(solver, ParallelDescent)}
+    if len(block_rows) > 1:
+        raise ValueError("Models that are trained together must agree on block_rows.")
+    stacked = stack(dict(enumerate(parts)), "part")
+    with Blocks(stacked, n_classes, *block_rows) as blocks, ExitStack() as cleanup:
         fresh_start = cache(partial(_fresh_start, blocks))
         starts = [
             fresh_start(part_of[key], task.recipe.noise) if task.start is None else task.start
@@ -75,6 +80,7 @@ def fit_models(tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, F
         ]
         runs = {}
         for (key, task), start in zip(tasks.items(), load_weights(starts, n_classes), strict=True):
+            cleanup.callback(start.release)
             problem = _problem(task, parts[part_of[key]], blocks, part_of[key])
             run = task.recipe.solver.run(problem, Fit(start, task.history))
             runs[key] = cleanup.enter_context(closing(run))

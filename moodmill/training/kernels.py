@@ -1,13 +1,14 @@
 """What a task does with its share of the training rows: pack them, and differentiate the loss."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 
+from moodmill.functions.sparse import SparseRows, as_lists, row_slices
+
 # The bias is a feature that every row has, with the value 1.
 BIAS = -1
 # A pass returns the loss as one more row of the gradient.
@@ -20,19 +21,30 @@ BLOCK_SCHEMA = (
 PARTIAL_SCHEMA = "probe int, idx bigint, weights array<double>"
 
 
+class Sweep(NamedTuple):
+    """An epoch that every block runs by itself: its rows shuffled into `n_steps` mini-batches."""
+
+    n_steps: int
+    rate: float
+    penalty: float
+    seed: tuple[int, ...]
+
+
 class Question(NamedTuple):
-    """What to add up over the rows of one part. See `blocks.Probe`."""
+    """What to add up over the `n_rows` rows of one part. See `blocks.Probe`."""
 
     part: int
-    row_weights: np.ndarray
+    n_rows: int
+    class_weights: np.ndarray
     floor: float
     squares: bool
+    sweep: Sweep | None
 
 
 class Block:
-    """A sparse matrix of a few thousand rows, read from a row of `BLOCK_SCHEMA`.
+    """A few thousand labelled rows, read from a row of `BLOCK_SCHEMA`.
 
-    Its cells are laid end to end, and a cell's slot is the position of its ``idx`` in `columns`.
+    The matrix has a column for each ``idx`` in `columns`.
     """
 
     def __init__(self, batch: pa.RecordBatch, row: int):
@@ -42,44 +54,42 @@ class Block:
         self.part = batch["part"][row].as_py()
         self.columns = batch["columns"][row].values.to_numpy()
         self.labels = array("labels", np.int32).astype(np.intp)
-        self._rows = np.repeat(np.arange(len(self.labels)), array("lengths", np.int32))
-        self._slots = array("slots", np.int32).astype(np.intp)
-        self._values = array("values", np.float64)
+        lengths, slots = array("lengths", np.int32), array("slots", np.int32).astype(np.intp)
+        self.matrix = SparseRows(lengths, slots, array("values", np.float64), len(self.columns))
 
-    def row_sums(self, per_column: np.ndarray) -> np.ndarray:
-        """The matrix times a vector."""
-        return np.bincount(self._rows, per_column.take(self._slots) * self._values)
 
-    def column_sums(self, per_row: np.ndarray, *, squared: bool = False) -> np.ndarray:
-        """A vector times the matrix, or times the matrix of its squared values."""
-        values = self._values**2 if squared else self._values
-        return np.bincount(self._slots, per_row.take(self._rows) * values)
+def pack(batches: Iterable[pa.RecordBatch], n_classes: int) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of (part, label, cells) rows into blocks that hold one part each."""
+    for batch in (each[rows] for each in batches for rows in row_slices(len(each), n_classes)):
+        parts = batch["part"].to_numpy()
+        yield from (_block(batch.filter(parts == part), n_classes) for part in np.unique(parts))
 
 
-def pack(batches: Iterator[pa.RecordBatch], n_classes: int) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of (part, label, cells) rows into one block per part."""
-    for batch in batches:
-        parts = batch["part"].to_numpy()
-        for part in np.unique(parts).tolist():
-            rows = batch.filter(parts == part)
-            labels = rows["label"].to_numpy()
-            lengths = rows["cells"].value_lengths().to_numpy()
-            starts = np.cumsum(lengths) - lengths
-            cells = rows["cells"].flatten()
-            idx = np.insert(cells.field("idx").to_numpy(), starts, BIAS)
-            values = np.insert(cells.field("val").to_numpy(), starts, 1.0)
-            columns, slots = np.unique(idx, return_inverse=True)
-            yield pa.record_batch(
-                {
-                    "part": [part],
-                    "class_sizes": [np.bincount(labels, minlength=n_classes)],
-                    "columns": [columns.astype(np.int64)],
-                    "labels": [labels.astype(np.int32).tobytes()],
-                    "lengths": [(lengths + 1).astype(np.int32).tobytes()],
-                    "slots": [slots.astype(np.int32).tobytes()],
-                    "values": [values.astype(np.float64).tobytes()],
-                }
-            )
+def pack_in_order(rows: pa.Table, n_classes: int) -> pa.Table:
+    """Turn rows of one part into a single block, ordered by ``doc_id``."""
+    batch = pa.concat_batches(rows.sort_by("doc_id").to_batches())
+    return pa.table(_block(batch, n_classes))
+
+
+def _block(rows: pa.RecordBatch, n_classes: int) -> pa.RecordBatch:
+    labels = rows["label"].to_numpy()
+    lengths = rows["cells"].value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    cells = rows["cells"].flatten()
+    idx = np.insert(cells.field("idx").to_numpy(), starts, BIAS)
+    values = np.insert(cells.field("val").to_numpy(), starts, 1.0)
+    columns, slots = np.unique(idx, return_inverse=True)
+    return pa.record_batch(
+        {
+            "part": [rows["part"][0].as_py()],
+            "class_sizes": [np.bincount(labels, minlength=n_classes)],
+            "columns": [columns.astype(np.int64)],
+            "labels": [labels.astype(np.int32).tobytes()],
+            "lengths": [(lengths + 1).astype(np.int32).tobytes()],
+            "slots": [slots.astype(np.int32).tobytes()],
+            "values": [values.astype(np.float64).tobytes()],
+        }
+    )
 
 
 def answer_from_broadcast(
@@ -115,17 +125,6 @@ def answer_from_rows(
             yield _partial(probe, loss, block.columns, gradient)
 
 
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as an Arrow column of lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The inverse of `as_lists`."""
-    return pc.list_flatten(lists).to_numpy().reshape(-1, width)
-
-
 def _positions(columns: np.ndarray, idx: np.ndarray) -> np.ndarray:
     positions = np.searchsorted(idx, columns)
     if not np.array_equal(idx.take(positions, mode="clip"), columns):
@@ -134,43 +133,59 @@ def _positions(columns: np.ndarray, idx: np.ndarray) -> np.ndarray:
 
 
 def _answer(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
-    row_weights = question.row_weights[block.labels]
+    if question.sweep:
+        return _sweep(block, weights, question)
     if question.squares:
-        return 0.0, np.broadcast_to(_squares(block, row_weights)[:, None], weights.shape)
-    return _loss_and_gradient(block, row_weights, weights, question.floor)
+        squares = _squares(block.matrix, question.class_weights[block.labels] / question.n_rows)
+        return 0.0, np.broadcast_to(squares.T, weights.shape)
+    loss, gradient = _loss_and_gradient(block.matrix, block.labels, weights, question)
+    return loss / question.n_rows, gradient / question.n_rows
 
 
 def _loss_and_gradient(
-    block: Block, row_weights: np.ndarray, weights: np.ndarray, floor: float
+    matrix: SparseRows, labels: np.ndarray, weights: np.ndarray, question: Question
 ) -> tuple[float, np.ndarray]:
-    """A block's share of the weighted cross-entropy, and of its gradient in the block's columns.
+    """The summed class-weighted cross-entropy of some rows, and its gradient.
 
     Only differences of logits matter and a row's errors add up to zero, so the first class needs
     no product with the matrix in either direction.
     """
-    margins = [block.row_sums(column - weights[:, 0]) for column in weights.T[1:]]
-    logits = np.stack([np.zeros(len(block.labels)), *margins])
+    row_weights = question.class_weights[labels]
+    margins = matrix.row_sums(np.ascontiguousarray(weights.T[1:] - weights.T[0]))
+    logits = np.vstack([np.zeros(len(labels)), margins])
     logits -= logits.max(axis=0)
     odds = np.exp(logits)
     totals = odds.sum(axis=0)
-    is_label = block.labels == np.arange(len(logits))[:, None]
+    is_label = labels == np.arange(len(logits))[:, None]
     log_probabilities = (logits * is_label).sum(axis=0) - np.log(totals)
-    if floor:
-        log_probabilities = np.log(np.exp(log_probabilities) + floor)
-    slopes = [block.column_sums(error) for error in ((odds / totals - is_label) * row_weights)[1:]]
-    gradient = np.column_stack([-sum(slopes, np.zeros(len(weights))), *slopes])
-    return -float(np.sum(row_weights * log_probabilities)), gradient
-
-
-def _squares(block: Block, row_weights: np.ndarray) -> np.ndarray:
+    if question.floor:
+        log_probabilities = np.log(np.exp(log_probabilities) + question.floor)
+    slopes = matrix.column_sums(((odds / totals - is_label) * row_weights)[1:])
+    return -float(np.sum(row_weights * log_probabilities)), np.vstack([-slopes.sum(0), slopes]).T
+
+
+def _sweep(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
+    """The block's shares of an epoch's loss, and of how far it moves weights beyond shrinking."""
+    n_steps, rate, penalty, seed = question.sweep
+    shrink = np.where(block.columns == BIAS, 1.0, 1 - rate * penalty)[:, None]
+    moved, total = weights, 0.0
+    for rows in np.array_split(np.random.default_rng(seed).permutation(len(block.labels)), n_steps):
+        batch = block.matrix.take(rows)
+        loss, gradient = _loss_and_gradient(batch, block.labels[rows], moved, question)
+        moved, total = (moved - rate / max(len(rows), 1) * gradient) * shrink, total + loss
+    share = len(block.labels) / question.n_rows
+    return total / question.n_rows, share * (moved - weights * shrink**n_steps)
+
+
+def _squares(matrix: SparseRows, row_weights: np.ndarray) -> np.ndarray:
     """Each column's weighted sum of squares, in which rows that look alike count as one.
 
     A mass of copies of one row stiffens the loss in a single direction. Counted in full, it would
     make all of that row's features look stiff, and cost the solver several times the passes.
     """
-    looks = block.row_sums(np.random.default_rng(0).random(len(block.columns))).round(12)
+    [looks] = matrix.row_sums(np.random.default_rng(0).random((1, matrix.width))).round(12)
     _, kind, copies = np.unique(looks, return_inverse=True, return_counts=True)
-    return block.column_sums(row_weights / copies[kind], squared=True)
+    return matrix.squared().column_sums((row_weights / copies[kind])[None])
 
 
 def _partial(probe: int, loss: float, idx: np.ndarray, gradient: np.ndarray) -> pa.RecordBatch:

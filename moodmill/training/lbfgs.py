@@ -62,9 +62,9 @@ def _scale(problem: Problem, weights: Weights) -> Run[Weights]:
     _, squares = yield Probe(
         problem.blocks, problem.part, weights, problem.class_weights, squares=True
     )
-    n_classes = problem.blocks.n_classes
+    n_classes, penalty = problem.blocks.n_classes, problem.penalty
     return squares.map(
-        lambda square: (square / n_classes + problem.penalty + _MIN_CURVATURE) ** -0.5,
+        lambda square: (square / n_classes + penalty + _MIN_CURVATURE) ** -0.5,
         lambda square: (square / n_classes + _MIN_CURVATURE) ** -0.5,
     )
 

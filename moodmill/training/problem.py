@@ -59,7 +59,8 @@ class Problem:
     on_epoch: Callable[[Fit], None]
 
     def penalty_gradient(self, weights: Weights) -> Weights:
-        return weights.map(lambda weight: weight * self.penalty, lambda bias: bias * 0.0)
+        penalty = self.penalty
+        return weights.map(lambda weight: weight * penalty, lambda bias: bias * 0.0)
 
     def penalty_value(self, weights: Weights) -> float:
         return float(weights.dots([weights], [self.penalty_gradient(weights)])[0, 0]) / 2

@@ -1,6 +1,6 @@
 """A model's weights, or a gradient: one row per feature ``idx`` and one number per class.
 
-They are an array while they are small enough to broadcast, and a Spark table beyond that. Both
+They are an array while they are small enough to broadcast, and cached shards beyond that. Both
 forms offer the same few operations, which are all that the solvers use.
 """
 
@@ -13,16 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moodmill.frames import fetch_if_small, stack, union_all
-from moodmill.functions.sums import class_sums, sql_sum
+from moodmill.frames import fetch_if_small, stack
+from moodmill.functions.sparse import as_lists, as_matrix
 from moodmill.session import BROADCAST_WEIGHTS
-from moodmill.training.kernels import BIAS, as_lists, as_matrix
-from moodmill.workspace import checkpoint
+from moodmill.training.kernels import BIAS
+from moodmill.training.shards import Formula, Shard, ShardedVectors, Stored
 
 # Keeps a small model from being saved as one tiny file per core.
 _ROWS_PER_PARTITION = 100_000
+# A sum that would have to read more stored vectors than this is stored itself.
+_MAX_SOURCES = 5
 
 
 class Weights(Protocol):
@@ -47,6 +48,9 @@ class Weights(Protocol):
     def dots(few: Sequence["Weights"], many: Sequence["Weights"]) -> np.ndarray:
         """The matrix of the dot products of each of `few` with each of `many`."""
 
+    def release(self) -> None:
+        """Free what training from these weights has cached. All its results stay readable."""
+
 
 @dataclass(frozen=True, eq=False)
 class ArrayWeights(Weights):
@@ -82,48 +86,82 @@ class ArrayWeights(Weights):
 
 @dataclass(frozen=True, eq=False)
 class TableWeights(Weights):
-    """Weights as a table (idx, weights), in which a missing row counts as zeros."""
+    """Weights that `formula` computes, shard by shard, from a few stored vectors."""
+
+    vectors: ShardedVectors
+    sources: frozenset[Stored]
+    formula: Formula
 
-    table: DataFrame
-    n_classes: int
+    @classmethod
+    def of(cls, vectors: ShardedVectors, stored: Stored) -> Self:
+        key = stored.key
+        return cls(vectors, frozenset([stored]), lambda shard: shard.vectors[key])
 
-    def holding(self, table: DataFrame) -> Self:
-        return TableWeights(table, self.n_classes)
+    def holding(self, addends: DataFrame) -> Self:
+        """The sum of rows (idx, weights), in which a missing ``idx`` counts as zeros."""
+        return self.of(self.vectors, self.vectors.store_sum(addends))
 
     def frame(self) -> DataFrame:
-        return self.table
+        formula = self.formula
+
+        def rows(_: int, shard: Shard) -> pa.Table:
+            return pa.table({"idx": shard.idx, "weights": as_lists(formula(shard))})
+
+        return self.vectors.apply(self.sources, rows, "idx bigint, weights array<double>")
 
     def bias(self) -> tuple[float, ...]:
-        return tuple(self.table.where(F.col("idx") == BIAS).first()["weights"])
+        [row] = self.frame().where(f"idx = {BIAS}").collect()
+        return tuple(row.weights)
 
     def map(self, features: Callable, bias: Callable) -> Self:
-        mapped = F.when(F.col("idx") == BIAS, F.transform("weights", bias))
-        mapped = mapped.otherwise(F.transform("weights", features))
-        return self.holding(self.table.withColumn("weights", mapped))
+        def mapped(idx: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.where(idx[:, None] == BIAS, bias(values), features(values))
+
+        return _combined(mapped, self)
 
     def times(self, other: Self) -> Self:
-        paired = self.table.join(other.table.withColumnRenamed("weights", "factors"), "idx")
-        product = "zip_with(weights, factors, (weight, factor) -> weight * factor) AS weights"
-        return self.holding(paired.selectExpr("idx", product))
+        return _combined(lambda _, ours, theirs: ours * theirs, self, other)
 
     def plus(self, *scaled: tuple[float, Self]) -> Self:
-        addends = union_all(
-            other.table.withColumn("factor", F.lit(float(factor)))
-            for factor, other in ((1.0, self), *scaled)
-        )
-        total = F.expr(f"{class_sums('factor * weights', self.n_classes)} AS weights")
-        return self.holding(checkpoint(addends.groupBy("idx").agg(total)))
+        factors = [factor for factor, _ in scaled]
+
+        def added(_: np.ndarray, ours: np.ndarray, *others: np.ndarray) -> np.ndarray:
+            return sum(map(np.multiply, factors, others), ours)
+
+        total = _combined(added, self, *(other for _, other in scaled))
+        if len(total.sources) <= _MAX_SOURCES:
+            return total
+        return self.of(self.vectors, self.vectors.store(total.sources, total.formula))
 
     @staticmethod
     def dots(few: Sequence["TableWeights"], many: Sequence["TableWeights"]) -> np.ndarray:
-        left = stack({i: each.table.toDF("idx", "a") for i, each in enumerate(few)}, "i")
-        right = stack({j: each.table.toDF("idx", "b") for j, each in enumerate(many)}, "j")
-        products = sql_sum([f"a[{label}] * b[{label}]" for label in range(few[0].n_classes)])
-        sums = right.join(left, "idx").groupBy("i", "j").agg(F.expr(f"sum({products})"))
-        dots = np.zeros((len(few), len(many)))
-        for i, j, dot in sums.collect():
-            dots[i, j] = dot
-        return dots
+        n_few = len(few)
+
+        def products(_: np.ndarray, *values: np.ndarray) -> np.ndarray:
+            return np.array([np.vdot(a, b) for a in values[:n_few] for b in values[n_few:]])
+
+        both = _combined(products, *few, *many)
+        formula, pairs = both.formula, np.arange(n_few * len(many))
+        partials = both.vectors.apply(
+            both.sources,
+            lambda _, shard: pa.table({"pair": pairs, "dot": formula(shard)}),
+            "pair bigint, dot double",
+        )
+        sums = sorted(partials.groupBy("pair").sum("dot").collect())
+        return np.reshape([dot for _, dot in sums], (n_few, -1))
+
+    def release(self) -> None:
+        self.vectors.release()
+
+
+def _combined(operation: Callable[..., np.ndarray], *operands: TableWeights) -> TableWeights:
+    """The result of `operation` on a shard's ``idx`` and the operands' values. Nothing runs yet."""
+    formulas = [operand.formula for operand in operands]
+    return TableWeights(
+        operands[0].vectors,
+        frozenset().union(*(operand.sources for operand in operands)),
+        lambda shard: operation(shard.idx, *(formula(shard) for formula in formulas)),
+    )
 
 
 def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
@@ -133,7 +171,8 @@ def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
     max_rows = BROADCAST_WEIGHTS.of(spark) // (n_classes * most_uses)
     fetched = fetch_if_small(stack(distinct, "source"), max_rows)
     if fetched is None:
-        loaded = {table: TableWeights(checkpoint(table), n_classes) for table in distinct.values()}
+        sharded = {table: ShardedVectors(table, n_classes) for table in distinct.values()}
+        loaded = {table: TableWeights.of(each, each.start) for table, each in sharded.items()}
     else:
         loaded = {}
         for source, table in distinct.items():

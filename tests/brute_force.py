@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from xxhash import xxh64_digest
 
 from moodmill import Cleaner, FeatureSpec
 from moodmill.functions.porter import stem
@@ -23,6 +24,14 @@ def bag_of(terms: Sequence[str], orders: Sequence[int]) -> Counter:
     return Counter("_".join(gram) for grams in windows for gram in grams)
 
 
+def blocks_of(doc_ids: Sequence[int], block_rows: int = 8192) -> list[np.ndarray]:
+    """The positions of the ascending ids that Spark's hash puts in each block."""
+    digests = (xxh64_digest(each.to_bytes(8, "little", signed=True), seed=42) for each in doc_ids)
+    hashes = np.array([int.from_bytes(digest, signed=True) for digest in digests])
+    n_blocks = max(len(hashes) // block_rows, 1)
+    return [np.flatnonzero(hashes % n_blocks == block) for block in range(n_blocks)]
+
+
 class Features:
     """A vocabulary fitted on texts, which turns any text into a {gram: value} row."""
 
@@ -109,6 +118,21 @@ class Loss:
             weights = (weights - step * self._slope(weights)) * (1 - step * self.penalty)
         return Model(self.columns, weights)
 
+    def descend_in_blocks(self, blocks: list, epochs: int, rate: float, batch_size=256) -> Model:
+        """Mini-batches within each block, then an average, with momentum between the epochs."""
+        n_rows, n_steps = len(self.truth), math.ceil(max(map(len, blocks)) / batch_size)
+        weights = previous = self.zeros
+        for epoch, step in enumerate(rate * 0.98 ** np.arange(epochs), start=1):
+            start = weights + min(1 - 1 / len(blocks), 2 / 3) * (weights - previous)
+            previous, weights = weights, self.zeros
+            for members in blocks:
+                own, order = start, np.random.default_rng((42, epoch)).permutation(members)
+                for batch in np.array_split(order, n_steps):
+                    factors = np.bincount(batch, minlength=n_rows) * n_rows / len(batch)
+                    own = (own - step * self._slope(own, factors)) * (1 - step * self.penalty)
+                weights = weights + own * len(members) / n_rows
+        return Model(self.columns, weights)
+
     def minimise(self) -> Model:
         """Newton's method, which has nothing in common with the library's solvers."""
         weights = self.zeros
@@ -119,9 +143,9 @@ class Loss:
             weights = weights - step
         return Model(self.columns, weights)
 
-    def _slope(self, weights: np.ndarray) -> np.ndarray:
+    def _slope(self, weights: np.ndarray, factors: np.ndarray | float = 1.0) -> np.ndarray:
         errors = self.matrix.proba(weights) - self.truth
-        return self.matrix.transposed_times(self.share[:, None] * errors)
+        return self.matrix.transposed_times((self.share * factors)[:, None] * errors)
 
     def _newton_step(self, weights: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """Solve Hessian * step = gradient by conjugate gradients."""

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from moodmill.cli import main
+from moodmill.streaming.requests import SwappingScoringStream
 
 
 @pytest.fixture
@@ -33,6 +34,17 @@ def test_from_a_file_to_a_prediction(run, tmp_path, caplog):
     assert list(lovely["words"]) == ["love"]
 
 
+def test_training_on_records_that_span_lines(run, tmp_path, caplog):
+    # Made-up ratings, in files with different columns and line ends.
+    one = "Phrase\tSentiment\n" + '"a ""lovely""\nfilm"\t4\n' * 10 + "unrated\t\n"
+    other = "Sentiment\tId\tPhrase\r\n" + '0\t1\t"a dreadful\r\n\tfilm"\r\n' * 10
+    (tmp_path / "in").mkdir()
+    for name, content in {"a [1] 100%.tsv": one, "b.tsv": other}.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    run("train", tmp_path / "in", "--multiline", "--output", tmp_path / "out", "--epochs", 2)
+    assert "tfidf matrix: 20 x 3, 40 cells filled" in caplog.text
+
+
 def test_ingest_twice(run, tmp_path):
     (tmp_path / "a.tsv").write_text("Phrase\tSentiment\ngood\t4\ngood\tfour\n")
     first, second = (run("ingest", tmp_path / "*.tsv", "--output", tmp_path / "c") for _ in "12")
@@ -46,11 +58,16 @@ def test_score_refuses_to_overwrite(run, spark, tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "scores")).count() == tables.read("reviews").count()
 
 
-def test_serve(run, tables, tmp_path):
+def test_serve(run, spark, tables, tmp_path):
     tables.read("predict_requests").write.parquet(str(tmp_path / "calls"))
     args = ["--releases", tmp_path / "none", "--follow", "--output", tmp_path / "answers"]
     assert "not_trained" in run("serve", tmp_path / "calls", *args)
 
+    run("serve", tmp_path / "calls", "--data", tables.folder, "--follow", "--output", tmp_path / "b")
+    answers = SwappingScoringStream(spark, f"{tmp_path}/b", tables.releases).answers()
+    explained = answers.where("top_words != '' AND ngram_p_neutral > 0")
+    assert {row.release_id for row in explained.collect()} == {2, 9}
+
 
 def test_query(run, tables):
     assert "Neutral" in run("query", "class_distribution", "--data", tables.folder)

@@ -1,25 +1,48 @@
 """The batch jobs, run again, interrupted and fed bad input."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from moodmill import TFIDF, Corpus, Descent, Recipe, ReleaseStore, TrainingError, TrainingOptions
+from moodmill import (
+    TFIDF,
+    Corpus,
+    Descent,
+    NoReleaseError,
+    Recipe,
+    ReleaseStore,
+    TrainingError,
+    TrainingOptions,
+)
 from moodmill.frames import small_table
 from moodmill.functions import utc
+from moodmill.jobs import training_queue
+from moodmill.jobs.gated_training import GatedTraining
 from moodmill.jobs.gram_counts import GramCounts
 from moodmill.jobs.resumable import ResumableTraining
-from moodmill.jobs.review_scores import ReviewScores
+from moodmill.jobs.review_scores import ReviewScores, within_reach
 from moodmill.jobs.score import score_table
 from moodmill.jobs.train import train, train_from_lines
 from moodmill.jobs.training_queue import TrainingQueue, TrainRequest
 from moodmill.operators.sampling import train_rows, with_split
 from moodmill.plans import corpus_sql, explanations_sql, incremental_sql
+from moodmill.plans.training import REQUESTS_AT_ONCE
 from moodmill.sources.ledger import Ledger
 from moodmill.sources.tables import SCHEMAS
 from moodmill.training.text import weight_listing
 from tests.brute_force import Features, Loss
-from tests.support import Stopped, assert_matches_sql, assert_rows, rows_of, run_sql, stopped_at
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    paths_read,
+    physical_plan,
+    rows_of,
+    run_sql,
+    stopped_at,
+)
 
 
 def test_ingesting_again_adds_no_record_twice(spark, tables, tmp_path):
@@ -32,6 +55,16 @@ def test_ingesting_again_adds_no_record_twice(spark, tables, tmp_path):
     assert by_id == corpus.accepted().orderBy("file_id", "line_no").select("phrase").collect()
 
 
+def test_a_delivery_is_compared_only_with_those_that_share_a_file(spark, tables, tmp_path):
+    corpus, lines = Corpus(spark, str(tmp_path)), tables.read("phrase_lines")
+    for delivery in ("file_id < 0", "file_id > 0"):
+        corpus.ingest(lines.where(delivery))
+    with paths_read() as paths:
+        corpus.ingest(lines.where("file_id >= 0"))
+    assert [f"{entry.path}/records" in paths for entry in corpus.ledger.entries()] == [0, 1, 0]
+    assert_matches_sql(corpus.records(), corpus_sql.INGEST_PHRASE_FILES, tables.folder)
+
+
 @pytest.mark.parametrize(
     ("records", "message"),
     [([], "corpus is empty"), (["good\t4", "bad\t0"], "vocabulary is empty")],
@@ -77,6 +110,42 @@ def test_queue_carries_on_after_failures_and_restarts_without_repeating(spark, t
     assert done.ngram_losses == [row.loss for row in losses.collect()] and losses.count() == 2
 
 
+def test_a_stop_in_the_last_request_loses_no_earlier_run(spark, tables, tmp_path, monkeypatch):
+    requests = [TrainRequest(1, epochs=1), TrainRequest(2, lr=-1.0), TrainRequest(3, n_samples=1)]
+    queue, corpus = TrainingQueue(spark, str(tmp_path)), tables.texts("phrases", "sentiment")
+    samples = []
+
+    def train_or_stop(texts, cleaner, options):
+        samples.append(options.limit)
+        if options.limit > 1 or samples.count(1) > 1:
+            return train(texts, cleaner, options)
+        deadline = time.monotonic() + 120
+        while not Ledger(spark, f"{tmp_path}/runs").get(2) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        raise Stopped
+
+    monkeypatch.setattr(training_queue, "train", train_or_stop)
+    with pytest.raises(Stopped):
+        queue.work_through(requests, corpus, tables.cleaner, REQUESTS_AT_ONCE)
+    assert_rows(queue.runs().select("status", "release_id"), [("done", 1), ("rejected", None)])
+    queue.work_through(requests, corpus, tables.cleaner, REQUESTS_AT_ONCE)
+    assert sorted(samples) == [1, 1, 30_000] and list(queue.releases.published()) == [1]
+
+
+def test_models_are_promoted_only_if_neither_is_worse(spark, tables, tmp_path):
+    rated = tables.texts("phrases", "sentiment", "added_at")
+    with pytest.raises(NoReleaseError):
+        GatedTraining(spark, str(tmp_path)).retrain(rated, tables.cleaner)
+    gate = GatedTraining(spark, str(tmp_path), tables.releases)
+    gate.retrain(rated, tables.cleaner)
+    is_recent = "added_at >= TIMESTAMP '2025-01-19 00:00:00Z'"
+    misleading = rated.withColumn("sentiment", F.expr(f"if({is_recent}, sentiment, 4 - sentiment)"))
+    gate.retrain(misleading, tables.cleaner)
+    outcomes = gate.decisions().select("promoted", "old_release_id", "new_release_id")
+    assert_rows(outcomes, [(True, 9, 10), (False, 10, None)] * 2)
+    assert gate.in_service().release_id == 10
+
+
 def test_training_resumes_from_the_last_saved_epoch(spark, tables, tmp_path):
     training = ResumableTraining(spark, str(tmp_path))
     with pytest.raises(TrainingError, match="No training has been prepared"):
@@ -113,15 +182,37 @@ def test_edits_may_come_newest_first_and_more_than_once(spark, tables, release,
     for batch_no, batch in ((1, edits.where(is_late)), (2, edits.where(~is_late)), (3, edits)):
         scores.merge_edits(batch_no, batch)
     assert_matches_sql(scores.read(), incremental_sql.UPSERT_REVIEW_SCORES, tables.folder)
-    assert Ledger(spark, str(tmp_path)).get(3).table("rows").isEmpty()
+    assert Ledger(spark, f"{tmp_path}/edits").get(3).table("rows").isEmpty()
+
+    with paths_read() as paths:
+        scores.merge_edits(4, edits.where("review_id = 5"))
+    assert paths and not any("originals" in path for path in paths)
+    above_originals = physical_plan(scores.read()).partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_originals and "Exchange" not in above_originals
+
+
+def test_the_ids_of_a_batch_reach_the_scan_as_ranges(spark, tables):
+    batch = small_table(spark, [(5,), (6,), (300,)], "review_id bigint")
+    nearby = tables.read("reviews").where(within_reach(batch))
+    assert_rows(nearby.select("review_id"), [(5,), (300,)])
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(review_id" in physical_plan(nearby)
 
 
 def test_weekly_counts_resume_after_a_stop(spark, tables, tmp_path):
     texts = tables.texts("phrases", "added_at").withColumn("week", utc.week_start("added_at"))
     counts = GramCounts(spark, str(tmp_path), tables.cleaner, snapshot_every=2)
     with stopped_at(tmp_path.name, 3), pytest.raises(Stopped):
-        counts.add_weeks(texts)
+        counts.add_delivery("all", texts)
     for _ in range(2):
-        counts.add_weeks(texts)
+        counts.add_delivery("all", texts)
     vocabulary = counts.vocabulary().withColumnRenamed("term", "gram")
     assert_matches_sql(vocabulary, incremental_sql.MERGE_NGRAM_COUNTS, tables.folder)
+
+
+def test_late_rows_count_and_replays_do_not(spark, tables, tmp_path):
+    texts = tables.texts("phrases", "added_at").withColumn("week", utc.week_start("added_at"))
+    counts = GramCounts(spark, str(tmp_path), tables.cleaner)
+    for rows in ("doc_id % 3 != 0", "doc_id % 3 = 0") * 2:
+        counts.add_delivery(rows, texts.where(rows))
+    expected = run_sql(incremental_sql.MERGE_NGRAM_COUNTS, tables.folder).select(["gram", "cf"])
+    assert_rows(counts.vocabulary().select("term", "cf"), rows_of(expected))

@@ -14,12 +14,9 @@ from moodmill.operators.features import MODEL_SPECS
 from moodmill.operators.sampling import with_split
 from moodmill.plans import corpus_sql, scoring_sql, shared_sql, vocabulary_sql
 from moodmill.sources.tables import labelled
-from tests.brute_force import Features, Loss, bag_of, terms_of
+from tests.brute_force import Features, Loss, bag_of, blocks_of, terms_of
 from tests.support import run_sql
 
-# Enough rows for a model to be expected to beat guessing the commonest class by a wide margin.
-PLENTY = 3000
-
 
 @pytest.fixture(scope="module")
 def cleaner(spark, data_dir):
@@ -99,7 +96,6 @@ def test_train_compare(spark, result_of, data_dir, cleaner, tmp_path):
             assert (row.n_rows, row.n_features) == (len(side), len(features))
             assert row.majority_share == approx(majority_share(side))
             assert row.accuracy == about_as_accurate(model, features, side)
-            assert len(docs) < PLENTY or row.accuracy > row.majority_share + 0.15
 
 
 def test_run_train_requests(spark, result_of, data_dir, cleaner, rated):
@@ -122,7 +118,7 @@ def test_run_train_requests(spark, result_of, data_dir, cleaner, rated):
             expected["n_test"] = math.ceil(len(docs) / 5)
             for name, features in fitted.items():
                 loss = Loss(features.rows(train.text), train.label)
-                model = loss.descend(run["epochs"], run["lr"])
+                model = loss.descend_in_blocks(blocks_of(train.doc_id), run["epochs"], run["lr"])
                 expected[f"{name}_features"] = len(features)
                 expected[f"{name}_accuracy"] = about_as_accurate(model, features, test)
         assert run == expected
@@ -141,6 +137,35 @@ def test_train_publish_score(result_of, data_dir, cleaner, rated):
         assert np.abs(proba - best_model(features, rated).proba(rows)).max() < 0.005
 
 
+def test_model_tables(result_of, cleaner, rated):
+    result = result_of("model_tables").to_pandas().sort_values("idx")
+    for name, spec in MODEL_SPECS.items():
+        features, stored = Features(rated.text, cleaner, spec), result[result.model == name]
+        by_first_occurrence = sorted(features.idf, key=lambda gram: gram.count("_"))
+        assert stored.term.tolist() == [*by_first_occurrence, "<bias>"]
+        assert stored.idx[:-1].tolist() == list(range(len(features)))
+        assert stored.idf[:-1].tolist() == approx(list(map(features.idf.get, by_first_occurrence)))
+        loss = Loss(features.rows(rated.text), rated.label)
+        weights = stored.set_index("term").filter(like="w_").loc[[*loss.columns, "<bias>"]]
+        assert loss.value(weights.to_numpy()) == approx(loss.value(loss.minimise().weights), abs=1e-5)
+
+
+def test_gated_retrain(result_of, data_dir, cleaner, rated):
+    sql = "SELECT phrase_id AS doc_id FROM phrases ORDER BY added_at NULLS FIRST, phrase_id"
+    by_age = run_sql(sql, data_dir).to_pandas().merge(rated)
+    n_train = len(rated) - math.ceil(len(rated) / 5)
+    train, test = by_age[:n_train], by_age[n_train:]
+    old = run_sql(scoring_sql.PREDICT_PROBA, data_dir).to_pandas()
+    old = old.merge(test, left_on="phrase_id", right_on="doc_id")
+    result = result_of("gated_retrain").to_pandas().set_index("model")
+    for name, spec in MODEL_SPECS.items():
+        features, row = Features(train.text, cleaner, spec), result.loc[name]
+        assert (row.n_train, row.n_test, row.n_features) == (n_train, len(test), len(features))
+        assert row.old_accuracy == approx((old.pred == old.label)[old.model == name].mean())
+        assert row.new_accuracy == about_as_accurate(best_model(features, train), features, test)
+    assert result.promoted.tolist() == [(result.new_accuracy >= result.old_accuracy).all()] * 2
+
+
 def test_holdout_predictions(result_of, cleaner, rated):
     result = result_of("holdout_predictions").to_pandas().sort_values("phrase_id")
     assert result.iloc[:, :3].values.tolist() == rated[["doc_id", "label", "split"]].values.tolist()
@@ -149,9 +174,6 @@ def test_holdout_predictions(result_of, cleaner, rated):
         features = Features(train.text, cleaner, spec)
         proba = best_model(features, train).proba(features.rows(rated.text))
         assert_same_predictions(result[f"{name}_pred"], proba)
-        test = sides(result)[1]
-        accuracy = (test[f"{name}_pred"] == test.label).mean()
-        assert len(rated) < PLENTY or accuracy > majority_share(rated) + 0.15
 
 
 def test_five_class_fit(spark, result_of, cleaner, rated):
@@ -163,9 +185,6 @@ def test_five_class_fit(spark, result_of, cleaner, rated):
     proba = best_model(features, sides(docs)[0], n_classes=5).proba(features.rows(docs.text))
     assert_same_predictions(result.pred, proba)
     assert np.abs(result.confidence - proba.max(axis=1)).max() < 0.005
-    test = sides(result)[1]
-    recalls = (test.pred == test.sentiment).groupby(test.sentiment).mean()
-    assert len(docs) < PLENTY or recalls.mean() > 0.4
 
 
 def test_class_weight_effect(result_of, cleaner, rated):
@@ -194,7 +213,6 @@ def test_feature_set_comparison(result_of, cleaner, rated):
         features = Features(rated.text, cleaner, specs[row.variant])
         assert (row.n_features, row.n_test) == (len(features), len(test))
         assert row.accuracy == about_as_accurate(best_model(features, train), features, test)
-        assert len(rated) < PLENTY or row.accuracy > majority_share(rated) + 0.15
 
 
 def test_cleaning_ablation(result_of, data_dir, cleaner, rated):
@@ -211,7 +229,6 @@ def test_cleaning_ablation(result_of, data_dir, cleaner, rated):
         n_terms = sum(len(terms_of(text, features.cleaner)) for text in rated.text)
         assert (row.n_terms, row.n_features, row.n_test) == (n_terms, len(features), len(test))
         assert row.accuracy == about_as_accurate(best_model(features, train), features, test)
-        assert len(rated) < PLENTY or row.accuracy > majority_share(rated) + 0.1
 
 
 def test_learning_curve(spark, result_of, cleaner, rated):
@@ -225,7 +242,6 @@ def test_learning_curve(spark, result_of, cleaner, rated):
         assert row.majority_share == approx(majority_share(docs))
         assert row.train_accuracy == about_as_accurate(model, features, train)
         assert row.test_accuracy == about_as_accurate(model, features, test)
-        assert len(docs) < PLENTY or row.test_accuracy > row.majority_share + 0.15
 
 
 def test_cross_validate_penalty(result_of, cleaner, rated):

@@ -17,11 +17,16 @@ from moodmill.sources.ledger import Ledger
 from moodmill.sources.tables import SCHEMAS, as_texts
 from moodmill.streaming.monitors import AccuracyStream, VocabularyStream
 from moodmill.streaming.online import OnlineTraining
-from moodmill.streaming.requests import HourlySentiment, ScoringStream, SwappingScoringStream
+from moodmill.streaming.requests import (
+    HourlySentiment,
+    ScoringStream,
+    SwappingScoringStream,
+    in_brief,
+)
 from moodmill.streaming.service import Service
 from moodmill.training.text import weight_listing
-from tests.awkward_data import MONDAY, write_rows
-from tests.support import assert_matches_sql, assert_rows, rows_of, settings, stopped_at
+from tests.awkward_data import MONDAY, OVERSIZED_BODIES, write_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, settings, stopped_at
 
 
 @pytest.fixture(autouse=True)
@@ -83,7 +88,29 @@ def test_each_call_is_answered_once(spark, tables, release, tmp_path):
 
 def test_each_call_gets_the_release_of_its_time(spark, tables, tmp_path):
     job = run_on_calls(spark, tables, tmp_path, SwappingScoringStream, tables.releases)
-    assert_matches_sql(job.answers(), incremental_sql.STREAM_SCORE_RELEASE_SWAP, tables.folder)
+    answers = job.answers()
+    assert_matches_sql(in_brief(answers), incremental_sql.STREAM_SCORE_RELEASE_SWAP, tables.folder)
+    by_newest = rows_of(answers.where("release_id = 9").drop("words", "release_id"))
+    ids = ", ".join(str(row[0]) for row in by_newest)
+    in_full = f"FROM ({incremental_sql.STREAM_SCORE}) WHERE request_id IN ({ids})"
+    assert_rows(run_sql(in_full, tables.folder), by_newest)
+
+
+def test_no_valid_call_is_too_large_to_be_scored(spark, tables, release, tmp_path):
+    feed, instant = Feed(spark, tmp_path, "predict_requests"), MONDAY + timedelta(weeks=3)
+    bodies = ['{"text": "good"}', *OVERSIZED_BODIES]
+    feed.deliver([(number, instant, instant, body) for number, body in enumerate(bodies)])
+    jobs = {
+        "frozen": ScoringStream(spark, f"{tmp_path}/frozen", release),
+        "following": SwappingScoringStream(spark, f"{tmp_path}/following", tables.releases),
+        "hourly": HourlySentiment(spark, f"{tmp_path}/hourly", release),
+    }
+    for query in [job.start(feed.stream) for job in jobs.values()]:
+        query.awaitTermination()
+    for name in ("frozen", "following"):
+        answers = jobs[name].answers().drop("request_id").collect()
+        assert answers == answers[:1] * len(bodies) and answers[0].status == "ok"
+    assert_rows(jobs["hourly"].read().select("n_invalid"), [(0,)])
 
 
 def test_late_calls_count_in_their_own_hour(spark, tables, release, tmp_path):
@@ -129,6 +156,17 @@ def test_online_training_applies_each_week_once(spark, tables, release, tmp_path
     assert_matches_sql(weights, incremental_sql.STREAM_ONLINE_TRAINING, tables.folder)
 
 
+def test_a_backlog_is_fed_week_by_week_and_resumed(spark, tables, release, tmp_path):
+    backlog = tables.texts("phrases", "sentiment", "added_at")
+    with stopped_at("models", 1, after=True), pytest.raises(StreamingQueryException):
+        OnlineTraining(spark, str(tmp_path), release).work_off(backlog)
+    job = OnlineTraining(spark, str(tmp_path), release).work_off(backlog)
+    job.close_week()
+    assert [entry.note["n_late"] for entry in job.ledger.entries()] == [0, 0, 0]
+    weights = weight_listing(job.model())
+    assert_matches_sql(weights, incremental_sql.STREAM_ONLINE_TRAINING, tables.folder)
+
+
 def test_a_rating_for_a_closed_week_counts_towards_the_open_one(spark, release, tmp_path):
     feed, job = Feed(spark, tmp_path, "phrases"), OnlineTraining(spark, f"{tmp_path}/job", release)
     for phrase_id, weeks_later in enumerate([2, 0]):
@@ -136,6 +174,7 @@ def test_a_rating_for_a_closed_week_counts_towards_the_open_one(spark, release,
         job.catch_up(as_texts(feed.stream, "phrases", "sentiment", "added_at"))
     weeks = job.ledger.read("inbox", "week int").selectExpr("date_from_unix_date(week)")
     assert_rows(weeks, [(MONDAY.date() + timedelta(weeks=2),)] * 2)
+    assert [entry.note["n_late"] for entry in job.ledger.entries()] == [0, 1]
 
 
 def test_old_models_serve_until_the_new_ones_are_published(spark, tables, tmp_path, monkeypatch):

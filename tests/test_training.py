@@ -5,17 +5,19 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pytest import approx
 
-from moodmill import Descent, Lbfgs, Recipe, TrainingError
+from moodmill import Descent, Lbfgs, ParallelDescent, Recipe, TrainingError
 from moodmill.frames import small_table
-from moodmill.jobs.matrix import fit_sparse
+from moodmill.jobs.matrix import classify_dense, fit_sparse
 from moodmill.operators.metrics import balanced_weights
+from moodmill.operators.vector_scoring import score_vectors
 from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
+from moodmill.training import descent
 from moodmill.training.blocks import Blocks, Probe
 from moodmill.training.fitting import Task, fit_model, fit_models
 from moodmill.training.weights import ArrayWeights, TableWeights, load_one
 from moodmill.workspace import checkpoint
-from tests.brute_force import Loss
-from tests.support import assert_rows, rows_of, settings
+from tests.brute_force import Loss, blocks_of
+from tests.support import assert_rows, physical_plan, rows_of, settings
 
 SCHEMA = "doc_id bigint, label int, cells array<struct<idx: int, val: double>>"
 _RNG = np.random.default_rng(5)
@@ -78,7 +80,13 @@ def test_models_trained_in_step_do_not_affect_each_other(rows):
 
 
 @pytest.mark.parametrize(
-    "solver", [Descent(epochs=2, batch_size=50), Lbfgs(tolerance=1e-4)], ids=["descent", "lbfgs"]
+    "solver",
+    [
+        Descent(epochs=2, batch_size=50),
+        ParallelDescent(epochs=2, batch_size=8, block_rows=30),
+        Lbfgs(tolerance=1e-7),
+    ],
+    ids=["descent", "parallel", "lbfgs"],
 )
 def test_a_model_too_large_to_broadcast_trains_the_same(spark, rows, solver):
     task = Task(rows, Recipe(solver, penalty=0.1, noise=0.01))
@@ -91,6 +99,48 @@ def test_a_model_too_large_to_broadcast_trains_the_same(spark, rows, solver):
     assert_rows(large.weights.frame(), rows_of(small.weights.frame()))
 
 
+def test_vectors_of_a_large_model_are_combined_without_a_shuffle(spark):
+    table = spark.range(-1, 50).selectExpr("id AS idx", "array(1D, id, 3D) AS weights")
+    with settings(spark, {BROADCAST_WEIGHTS.key: 10}):
+        weights = load_one(table, 3)
+    total = weights.plus((2.0, weights.holding(table.where("idx >= 40")))).frame()
+    expected = [(i, [1.0, i, 3.0] if i < 40 else [3.0, 3.0 * i, 9.0]) for i in range(-1, 50)]
+    assert sorted(total.collect()) == expected
+    above_the_caches = physical_plan(total).partition("InMemoryRelation")[0]
+    assert "Union" in above_the_caches and "Exchange" not in above_the_caches
+    weights.release()
+
+
+def test_parallel_descent_averages_the_blocks_own_descents_in_any_layout(rows):
+    blocks = blocks_of(range(90), block_rows=40)
+    expected = Loss(SPARSE, LABELS, penalty=0.1).descend_in_blocks(blocks, 3, 0.3, batch_size=10)
+    recipe = Recipe(ParallelDescent(epochs=3, batch_size=10, block_rows=40), penalty=0.1)
+    for layout in (rows, rows.orderBy("label", "cells").coalesce(1)):
+        assert bias_last(fit_model(Task(layout, recipe))) == approx(expected.weights, abs=1e-12)
+
+
+def test_an_epoch_may_have_more_batches_than_are_cached_at_once(rows, monkeypatch):
+    task = Task(rows, Recipe(Descent(epochs=2, batch_size=30)))
+    expected = fit_model(task).weights.values
+    monkeypatch.setattr(descent, "_BATCHES_AT_ONCE", 2)
+    assert fit_model(task).weights.values == approx(expected, abs=1e-12)
+
+
+def test_dense_vectors_may_have_any_number_of_classes(spark):
+    centres = np.random.default_rng(0).choice([-1.0, 1.0], size=(1001, 32)).tolist()
+    given = [(i, 7 * (i % 1001) - 50, centres[i % 1001]) for i in range(1500)]
+    vectors = small_table(spark, given, "doc_id bigint, label int, vector array<double>")
+    predicted = classify_dense(vectors, 32, Recipe(Lbfgs(tolerance=1e-3), penalty=0.001))
+    assert_rows(predicted.select("doc_id", "label", "pred"), [(i, own, own) for i, own, _ in given])
+
+
+def test_vectors_score_alike_by_product_and_by_join(spark, rows):
+    weights = spark.range(4).selectExpr("id AS idx", "array(0D, id, -1D) AS weights")
+    by_product = rows_of(score_vectors(rows, weights, (0.5, 0.0, 1e-30)))
+    with settings(spark, {BROADCAST_WEIGHTS.key: 3}):
+        assert_rows(score_vectors(rows, weights, (0.5, 0.0, 1e-30)), by_product)
+
+
 def test_layout_summing_on_the_cluster_and_a_lost_cache_change_nothing(spark, rows):
     recipe = Recipe(Descent(epochs=2, batch_size=40), noise=0.01)
     expected = fit_model(Task(rows, recipe)).weights.values
