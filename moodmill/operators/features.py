@@ -103,7 +103,7 @@ class Featurizer:
         ``raw_val`` follows the weighting, and ``val`` scales a document's values to unit length.
         Grams are shuffled only if the vocabulary is too large to broadcast.
         """
-        if self._fits_in_tasks():
+        if self.fits_in_tasks():
             carried = other_columns(docs, "bag")
             weighed = docs.withColumn("bag", self._known_grams(term="term", n="n", val="val"))
             grams = weighed.select(*carried, "bag.n_terms", F.inline_outer("bag.grams"))
@@ -116,7 +116,7 @@ class Featurizer:
 
     def vectors(self, docs: DataFrame, *, normalize: bool = True) -> DataFrame:
         """One row per document, with ``bag`` replaced by ``cells``: (idx, val) in any order."""
-        if self._fits_in_tasks():
+        if self.fits_in_tasks():
             known = self._known_grams(idx="idx", val="val" if normalize else "raw_val")
             return docs.withColumn("cells", known["grams"]).drop("bag")
         gathered = (
@@ -141,7 +141,8 @@ class Featurizer:
         density = 100 * n_nonzero / (n_docs * n_features) if n_docs * n_features else None
         return MatrixShape(n_docs, n_features, n_nonzero, density)
 
-    def _fits_in_tasks(self) -> bool:
+    def fits_in_tasks(self) -> bool:
+        """Whether the vocabulary is small enough to broadcast."""
         return self.extent.n_bytes <= BROADCAST_BYTES.of(self.vocabulary.sparkSession)
 
     @cached_property

@@ -6,11 +6,14 @@ The sums are spelled out class by class, which keeps all of it inside Spark's ge
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import concurrently, other_columns, union_all
+from moodmill.functions.grams import with_least_strength
 from moodmill.functions.sums import sql_sum
 from moodmill.operators.features import Featurizer, orders_of
 from moodmill.operators.joins import lookup
@@ -27,6 +30,22 @@ class TextModel(Featurizer):
 
     bias: tuple[float, ...]
 
+    def with_cutoff(self, docs: DataFrame, count: int) -> DataFrame:
+        """Add ``_cutoff``, a strength that each document's `count` weightiest words all reach."""
+        if not self.fits_in_tasks():
+            return docs.withColumn("_cutoff", F.lit(0.0))
+        bag_type, spec = docs.schema["bag"].dataType, self.spec
+        bag = with_least_strength(bag_type, spec.orders, self._peaks, spec.weighting, count)
+        # A little lower, in case Spark rounds the same strength another way.
+        cutoff = F.col("bag.least_strength") * (1 - 1e-9)
+        return docs.withColumn("bag", bag).withColumn("_cutoff", cutoff)
+
+    @cached_property
+    def _peaks(self) -> Broadcast:
+        peak = "greatest(array_max(weights), -array_min(weights)) AS peak"
+        terms = self.vocabulary.selectExpr("term", "idf", peak).toArrow()
+        return self.vocabulary.sparkSession.sparkContext.broadcast(terms.combine_chunks())
+
 
 def score(
     docs: DataFrame,
@@ -52,6 +71,7 @@ def score(
     slots = list(enumerate(models.values()))
     totals = [total for slot, model in slots for total in _totals(slot, model)]
     if explain is not None:
+        docs = models[explain].with_cutoff(docs, top_words)
         totals.append(_weightiest_words(list(models).index(explain), models[explain], top_words))
     summed = _matches(docs, list(models.values())).groupBy(*carried).agg(*map(F.expr, totals))
     scored = _with_softmax(summed, [_logits(slot, model) for slot, model in slots])
@@ -134,11 +154,11 @@ def _logits(slot: int, model: TextModel) -> list[str]:
 
 
 def _weightiest_words(slot: int, model: TextModel, count: int) -> str:
-    """An aggregate over one document's grams, so its list is never longer than that document."""
+    """An aggregate over those of a document's grams that reach its cut-off."""
     scores = [f"_w_{slot}_{label} * _value_{slot}" for label in range(len(model.bias))]
     strength = f"array_max(array({', '.join(f'abs({score})' for score in scores)}))"
     word = f"struct(-{strength} AS weakness, term, array({', '.join(scores)}) AS scores)"
-    ranked = f"sort_array(collect_list(if(_value_{slot} IS NULL, NULL, {word})))"
+    ranked = f"sort_array(collect_list(if({strength} >= _cutoff, {word}, NULL)))"
     listed = "struct(word.term AS term, -word.weakness AS strength, word.scores AS scores)"
     return f"transform(slice({ranked}, 1, {count}), word -> {listed}) AS words"
 

@@ -38,7 +38,8 @@ def _by_product(rows: DataFrame, weights: pa.Table, bias: Sequence[float]) -> Da
     @F.arrow_udf("struct<logits: array<double>, proba: array<double>>")
     def softmax(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         idx, by_class = pd.Index(shared.value[0]), shared.value[1]
-        for vectors in (each[part] for each in batches for part in row_slices(len(each), len(bias))):
+        parts = (each[part] for each in batches for part in row_slices(len(each), len(bias)))
+        for vectors in parts:
             lengths, cells = vectors.value_lengths().fill_null(0).to_numpy(), vectors.flatten()
             columns = idx.get_indexer(cells.field("idx").to_numpy()) % (len(idx) + 1)
             sparse = SparseRows(lengths, columns, cells.field("val").to_numpy(), len(idx) + 1)

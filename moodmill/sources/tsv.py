@@ -60,8 +60,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
 
     Adds ``file`` and ``position``, which ascends through each file.
     """
-    first_splits = spark.read.text(list(paths), lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = first_splits.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    starts = spark.read.text(list(paths), lineSep="\n").where("_metadata.file_block_start = 0")
+    lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id())
     headers = lines.toDF("file", "line", "id").groupBy("file").agg(F.min_by("line", "id"))
     alike = defaultdict(list)
     # One row for each file, as in the listing that Spark holds anyway.
@@ -70,9 +70,9 @@ def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
     tables = [
         read_tsv(spark, group, schema, line_end="\r\n" if header.endswith("\r") else "\n")
         for header, group in alike.items()
-    ]
+    ] or [small_table(spark, [], schema)]
     place = {"file": F.input_file_name(), "position": F.monotonically_increasing_id()}
-    return union_all(table.withColumns(place) for table in tables or [small_table(spark, [], schema)])
+    return union_all(table.withColumns(place) for table in tables)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -63,8 +63,8 @@ class OnlineTraining(StreamJob):
     def work_off(self, backlog: DataFrame) -> Self:
         """Stream a table of ratings in any order: oldest week first, in batches of bounded size.
 
-        The table is laid out by week once, and each week is then moved to the folder that the stream
-        reads. After a stop, the same call goes on with the weeks that are left.
+        The table is laid out by week once, and each week is then moved to the folder that the
+        stream reads. After a stop, the same call goes on with the weeks that are left.
         """
         ratings = _with_week(backlog).where("sentiment IS NOT NULL")
         staging = Ledger(self.spark, f"{self.folder}/backlog")
@@ -113,7 +113,8 @@ class OnlineTraining(StreamJob):
         applied = saved.note["week"]
         if last_week <= applied:
             return
-        waiting = takewhile(lambda each: each.note["last_week"] > applied, self.ledger.newest_first())
+        batches = self.ledger.newest_first()
+        waiting = takewhile(lambda batch: batch.note["last_week"] > applied, batches)
         inbox = self.ledger.read("inbox", _INBOX_SCHEMA, list(waiting))
         texts = inbox.where(f"week > {applied} AND week <= {last_week}")
         docs = self.cleaner.count(texts, self._published.spec.orders)

@@ -63,7 +63,8 @@ def test_serve(run, spark, tables, tmp_path):
     args = ["--releases", tmp_path / "none", "--follow", "--output", tmp_path / "answers"]
     assert "not_trained" in run("serve", tmp_path / "calls", *args)
 
-    run("serve", tmp_path / "calls", "--data", tables.folder, "--follow", "--output", tmp_path / "b")
+    args = ["--data", tables.folder, "--follow", "--output", tmp_path / "b"]
+    run("serve", tmp_path / "calls", *args)
     answers = SwappingScoringStream(spark, f"{tmp_path}/b", tables.releases).answers()
     explained = answers.where("top_words != '' AND ngram_p_neutral > 0")
     assert {row.release_id for row in explained.collect()} == {2, 9}

@@ -147,7 +147,8 @@ def test_model_tables(result_of, cleaner, rated):
         assert stored.idf[:-1].tolist() == approx(list(map(features.idf.get, by_first_occurrence)))
         loss = Loss(features.rows(rated.text), rated.label)
         weights = stored.set_index("term").filter(like="w_").loc[[*loss.columns, "<bias>"]]
-        assert loss.value(weights.to_numpy()) == approx(loss.value(loss.minimise().weights), abs=1e-5)
+        lowest = loss.value(loss.minimise().weights)
+        assert loss.value(weights.to_numpy()) == approx(lowest, abs=1e-5)
 
 
 def test_gated_retrain(result_of, data_dir, cleaner, rated):
