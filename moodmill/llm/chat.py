@@ -102,8 +102,8 @@ def format_chats(
     pieces = parts.agg(_pieces(_messages(ordered), template).alias("pieces"))
     strings = F.transform("pieces", lambda piece: F.concat(piece.before, piece.body, piece.after))
     text = F.concat(F.lit(template.begin), F.array_join(strings, ""), F.lit(template.end))
-    spans = _loss_spans(F.col("pieces"), len(template.begin))
-    return pieces.select("conv_id", "part", "n_parts", text.alias("text"), spans.alias("loss_spans"))
+    spans = _loss_spans(F.col("pieces"), len(template.begin)).alias("loss_spans")
+    return pieces.select("conv_id", "part", "n_parts", text.alias("text"), spans)
 
 
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
@@ -133,7 +133,8 @@ def _messages(turns: Column) -> Column:
             F.array_append(messages, fresh)
         )
 
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), take)
+    no_messages = F.array().cast("array<struct<role:string,texts:array<string>>>")
+    return F.aggregate(turns, no_messages, take)
 
 
 def _pieces(messages: Column, template: ChatTemplate) -> Column:

@@ -95,8 +95,9 @@ def find_contamination(
     Every row comes out once, repeated or not. Null and empty texts have no words, in either table.
     Items may share an id; one with a null id hits words but is not listed.
 
-    A benchmark of up to `shard_bytes` of text is sent to every task, and no document moves. A larger
-    one is searched for shard by shard, and the findings are joined back, with the same result.
+    A benchmark of up to `shard_bytes` of text is sent to every task, and no document moves. A
+    larger one is searched for shard by shard, and the findings are joined back, with the same
+    result.
     """
     searched = _searched(docs, benchmark, window, shard_bytes)
     return unpacked(
@@ -142,7 +143,8 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: i
         # Copies of a text have equal findings, so a set holds one entry for each shard at most.
         by_text = union_all(map(scratch.table, hits)).groupBy("digest")
         more = scratch.result(by_text.agg(F.collect_set("found").alias("more")))
-    return attach(searched.withColumn("digest", F.sha2("row.text", 256)), more, "digest").selectExpr(
+    digested = searched.withColumn("digest", F.sha2("row.text", 256))
+    return attach(digested, more, "digest").selectExpr(
         "row",
         "n_words",
         "sort_array(array_union(hit_words, ifnull(flatten(more.hit_words), array()))) AS hit_words",

@@ -39,11 +39,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each of `files` (doc_id, repo, path, text) its own licence, or else an inherited one.
 
-    Every line, paragraph and sentence that speaks of licensing, wherever it stands, is compared with
-    `templates` (license, text), and so is a licence file as a whole: by the cosine of TF-IDF vectors
-    over words and word pairs. Files with the same passages, like a common header, are compared once.
-    A passage names its closest template, if that reaches `min_similarity`. A file takes the
-    licence of which it has the most wording, and "all rights reserved" only if there is no other.
+    Every line, paragraph and sentence that speaks of licensing, wherever it stands, is compared
+    with `templates` (license, text), and so is a licence file as a whole: by the cosine of TF-IDF
+    vectors over words and word pairs. Files with the same passages, like a common header, are
+    compared once. A passage names its closest template, if that reaches `min_similarity`. A file
+    takes the licence of which it has the most wording, and "all rights reserved" only if there is
+    no other.
 
     A file without one inherits from the nearest directory above it, in its repo, that holds a
     licence file such as LICENSE or COPYING. If that file's wording is unknown, it is NOASSERTION;
@@ -51,8 +52,8 @@ def scan_licenses(
 
     Returns doc_id, repo, path, ``license``, ``similarity`` and ``found_in``, the path of the file
     that states the licence; the three are null if none does. Every row comes out once, repeated or
-    not. A null text is empty, a null path lies at the top, and a null repo is a repo like any other.
-    Other columns are ignored.
+    not. A null text is empty, a null path lies at the top, and a null repo is a repo like any
+    other. Other columns are ignored.
     """
     spark = files.sparkSession
     if templates is None:

@@ -63,7 +63,9 @@ class Network:
         active = np.maximum(standard @ first + first_bias, 0)
         return standard, active, active @ second + second_bias
 
-    def _descend(self, inputs: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
+    def _descend(
+        self, inputs: np.ndarray, targets: np.ndarray, random: np.random.Generator
+    ) -> None:
         means = [np.zeros_like(weights) for weights in self.weights]
         squares = [np.zeros_like(weights) for weights in self.weights]
         for step in range(1, _STEPS + 1):

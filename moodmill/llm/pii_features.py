@@ -11,7 +11,7 @@ from moodmill.llm.pii_patterns import luhn_sum
 
 MAX_SPAN_TOKENS = 16
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-# Every entity holds the last character of a match of this: a digit, an "at" or what follows a title.
+# Every entity holds the end of a match of this: a digit, an "at" or what follows a title.
 ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(TITLES)})\.? \S"
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)

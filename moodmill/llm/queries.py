@@ -51,7 +51,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by `URL_RULES`, or else by rules mined from the pages they judge."""
+    """Allow or block every page: by `URL_RULES`, or by rules mined from the pages they judge."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     listed = apply_list(pages, literal_table(spark, URL_RULES, "host", "path", "verdict"))
     return apply_mined(listed, mine_rules(listed)).selectExpr(

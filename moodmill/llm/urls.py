@@ -92,16 +92,17 @@ def mine_rules(
         rules = counts.where("verdict IS NOT NULL").join(matched, "tokens").selectExpr(
             "tokens", "verdict", f"freq / {n_urls} AS support", "freq / n_matched AS confidence"
         )
-        return scratch.result(_without_redundant(rules.where(F.col("confidence") >= min_confidence)))
+        confident = rules.where(F.col("confidence") >= min_confidence)
+        return scratch.result(_without_redundant(confident))
 
 
 def apply_mined(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judge `pages` (url, ...) by the rules of `mine_rules`.
 
     Of the rules whose tokens a URL has, the most confident wins; then the better supported, then
-    "block". Adds ``mined_rule``, its ``mined_confidence`` and ``mined_verdict``, in place of columns
-    of those names. Without a match, as for a null URL, they are null, null and `default`. Every row
-    comes out once, repeated or not.
+    "block". Adds ``mined_rule``, its ``mined_confidence`` and ``mined_verdict``, in place of
+    columns of those names. Without a match, as for a null URL, they are null, null and `default`.
+    Every row comes out once, repeated or not.
     """
     # Rules are made of frequent tokens, which are few.
     used = [row[0] for row in rules.select(F.explode("tokens")).distinct().collect()]
@@ -124,8 +125,9 @@ def _frequent_combinations(urls: DataFrame, n_urls: int, least: int, max_tokens:
     """(tokens, verdict, freq) for all that `least` URLs share; a null verdict stands for any.
 
     FP-growth lists combinations of every length, and k tokens have 2^k. Where long URLs are common,
-    the tokens are therefore dealt into groups, and each choice of `max_tokens` groups is mined under
-    item names of its own. Every short combination lies within some choice and is counted in full.
+    the tokens are therefore dealt into groups, and each choice of `max_tokens` groups is mined
+    under item names of its own. Every short combination lies within some choice and is counted in
+    full.
     """
     counts = urls.select(F.explode("tokens").alias("token")).groupBy("token").count()
     # There are at most (mean tokens of a URL) / min_support of these.

@@ -19,7 +19,7 @@ def links_between(sets: list[set], threshold: float = 0.75) -> list[tuple[int, i
     return [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= threshold * len(a | b)]
 
 
-def by_comparing_all_pairs(texts: list[str], threshold: float = 0.75, width: int = 5) -> list[tuple]:
+def by_comparing_all_pairs(texts: list[str], threshold=0.75, width=5) -> list[tuple]:
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
         for words in (text.encode().lower().split() for text in texts)

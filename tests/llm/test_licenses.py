@@ -19,6 +19,7 @@ FILES = "doc_id bigint, repo string, path string, text string"
 GRANT = dict(reversed(list(common_templates())))
 MIT = f"Copyright (c) 2020 Ada Example. All rights reserved.\n\n{fill(GRANT['MIT'])}"
 GPL_HEADER = fill(GRANT["GPL-2.0"], initial_indent="# ", subsequent_indent="# ")
+BOOK = f"{prose(Random(0), 20_000)}\nLicensed under CC BY-NC 4.0."
 LOOSE_NOTICE = "Our code is licensed under the Mozilla Public License 2.0"
 # A file's repo, path and text, then its licence and where that is stated.
 TREE = [
@@ -34,7 +35,7 @@ TREE = [
     ("a", None, "no path", "MIT", "LICENSE"),
     ("b", "src/main.py", "print(1)", None, None),
     ("b", "notes", "Notes. All rights reserved.", ALL_RIGHTS_RESERVED, "notes"),
-    ("b", "book", f"{prose(Random(0), 20_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "book"),
+    ("b", "book", BOOK, "CC-BY-NC-4.0", "book"),
     ("b", "loose", LOOSE_NOTICE, "MPL-2.0", "loose"),
     (None, "LICENSE-B", "ISC License", "ISC", "LICENSE-B"),
     (None, "LICENSE-A", "SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "LICENSE-A"),
@@ -44,8 +45,10 @@ TREE = [
 
 @pytest.fixture(scope="module")
 def scans(spark):
-    files = with_clashes(table(spark, [(None, *row[:3]) for row in TREE], FILES), "license", "folder")
-    own = table(spark, [("Mine", "Ask me for a licence"), (None, "x")], "license string, text string")
+    rows = [(None, *row[:3]) for row in TREE]
+    files = with_clashes(table(spark, rows, FILES), "license", "folder")
+    templates = [("Mine", "Ask me for a licence"), (None, "x")]
+    own = table(spark, templates, "license string, text string")
     asking = table(spark, [(1, "a", "x", "ASK me for a licence!"), (2, "a", "y", MIT)], FILES)
     return side_by_side(
         spark,

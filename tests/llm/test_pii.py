@@ -75,7 +75,8 @@ def test_dynamic_programming_agrees_with_listing_all_labellings(seed):
     scored = [(Candidates(starts, extents + 1, None), scores[fits])]
     assert best_labelling(iter(scored), transitions) == max(labellings(5), key=total)
 
-    chances, normaliser = np.zeros_like(scores), sum(math.exp(total(each)) for each in labellings(5))
+    chances = np.zeros_like(scores)
+    normaliser = sum(math.exp(total(each)) for each in labellings(5))
     for entities in labellings(5):
         for start, end, kind in entities:
             chances[start, end - start - 1, kind] += math.exp(total(entities)) / normaliser
@@ -109,8 +110,8 @@ def test_spans_and_redaction_of_whole_texts(spark, model):
         f"{filler}+1 (212) 555-0187": f"{filler}<PHONE>",
     }
     docs = with_clashes(table(spark, [(None, text) for text in [*expected, *expected]]), "spans")
-    found = docs.withColumns({"spans": personal_data("text", model), "out": redacted("text", model)})
-    rows = found.collect()
+    added = {"spans": personal_data("text", model), "out": redacted("text", model)}
+    rows = docs.withColumns(added).collect()
     assert len(rows) == 2 * len(expected)
     for row in rows:
         assert row.out == expected[row.text]

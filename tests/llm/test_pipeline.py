@@ -1,5 +1,6 @@
 """The pipeline on a made-up corpus in which each stage has something of its own to catch."""
 
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -45,9 +46,9 @@ def output(tmp_path_factory):
 def results(spark, tmp_path_factory, output):
     full = write_folder(tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | PLANTED)
     empty = write_folder(tmp_path_factory.mktemp("empty"), {})
-    rows = [(None, None, None, None, None), (1, "", "en", None, 0), (None, CLEAN[5], None, None, None)]
+    rows = [(None, text, None, None, None) for text in (None, "", CLEAN[5])]
     odd = with_clashes(table(spark, rows, DOCUMENTS), "score", "row", "kept", "n_words", "ids")
-    stages = {name: lambda stage=stage: stage(spark, odd, full) for name, stage in corpus_pipeline.STAGES}
+    stages = {name: partial(stage, spark, odd, full) for name, stage in corpus_pipeline.STAGES}
     return side_by_side(
         spark,
         full=lambda: corpus_pipeline.run(spark, full, str(output)),

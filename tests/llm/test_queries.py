@@ -15,7 +15,7 @@ STATED = {
     "embedding_duplicates": queries_sql.EMBEDDING_DUPLICATES,
     "contamination": queries_sql.CONTAMINATION,
 }
-FITTED = ["deduplicated_lines", "url_verdicts", "quality_scores", "personal_data_spans", "piece_ids"]
+FITTED = "deduplicated_lines url_verdicts quality_scores personal_data_spans piece_ids".split()
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,8 @@ def test_no_line_is_left_twice_and_nearly_all_are_left_once(results, texts):
         lines = (line for text in all_texts for line in (text or "").split("\n"))
         return [line for line in lines if any(map(str.isalnum, line))]
 
-    left, given = lines_of(results["deduplicated_lines"]["text"].to_pylist()), lines_of(texts.values())
+    left = lines_of(results["deduplicated_lines"]["text"].to_pylist())
+    given = lines_of(texts.values())
     assert len(left) == len(set(left) & set(given)) > 0.95 * len(set(given))
 
 

@@ -55,7 +55,10 @@ def rules_by_counting(labelled, least):
         (tokens, verdict, right[tokens, verdict] / len(labelled), share)
         for (tokens, verdict), share in confidence.items()
         if share >= 0.95
-        if all(confidence.get((c, verdict), 0) < share for c in combinations(tokens, len(tokens) - 1))
+        and all(
+            confidence.get((fewer, verdict), 0) < share
+            for fewer in combinations(tokens, len(tokens) - 1)
+        )
     }
 
 
