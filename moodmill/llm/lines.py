@@ -7,7 +7,6 @@
 4. Each document keeps the lines that are the first of their groups.
 """
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
@@ -52,26 +51,29 @@ class LineMatching:
             raise ValueError("Of at most 64 blocks, one or more must have to be equal.")
 
     @property
-    def masks(self) -> list[int]:
-        """The bits of each choice of `equal_blocks` blocks."""
-        return self._masks(combinations(range(self.n_blocks), self.equal_blocks))
+    def blocks(self) -> list[int]:
+        """The bits of each block, as signed numbers."""
+        values = [*(2**bit for bit in range(63)), -(2**63)]
+        return [sum(values[first :: self.n_blocks]) for first in range(self.n_blocks)]
 
-    def screening_masks(self, n_lines: int) -> list[int]:
-        """Masks under which all candidates meet too: fewer and shorter ones, if lines are few.
+    def masks(self, n_lines: int) -> list[int]:
+        """Sets of blocks to join on, such that any two candidates agree under one of them.
 
-        With the blocks dealt into one hand less than must be equal, some hand has two equal ones.
-        That serves while two blocks leave about eight lines in a bucket.
+        These are all choices of `equal_blocks` blocks. While two blocks leave no more than about
+        eight lines in a bucket, fewer and shorter ones do the same: with the blocks dealt into one
+        hand less than must be equal, some hand has two equal ones.
         """
         n_hands = self.equal_blocks - 1
         if not n_hands or n_lines > 8 * 2 ** (2 * 64 // self.n_blocks):
-            return self.masks
-        hands = (range(first, self.n_blocks, n_hands) for first in range(n_hands))
-        return self._masks(pair for hand in hands for pair in combinations(hand, 2))
+            return list(map(sum, combinations(self.blocks, self.equal_blocks)))
+        hands = (self.blocks[first::n_hands] for first in range(n_hands))
+        return [sum(pair) for hand in hands for pair in combinations(hand, 2)]
 
-    def _masks(self, choices: Iterable[Sequence[int]]) -> list[int]:
-        values = [*(2**bit for bit in range(63)), -(2**63)]
-        blocks = [sum(values[first :: self.n_blocks]) for first in range(self.n_blocks)]
-        return [sum(blocks[number] for number in choice) for choice in choices]
+    def are_candidates(self) -> Column:
+        """The test on a pair's ``simhash`` and ``other_simhash``."""
+        unlike = "(simhash ^ other_simhash)"
+        n_equal = " + ".join(f"int({unlike} & {block} = 0)" for block in self.blocks)
+        return F.expr(f"bit_count{unlike} <= {self.max_bits} AND {n_equal} >= {self.equal_blocks}")
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -119,14 +121,15 @@ def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """(doc, kept): the numbers of a document's lines that are the first of their groups."""
     with Scratch(texts.sparkSession, "lines") as scratch:
         lines = scratch.table(_distinct_lines(texts))
-        masks = matching.screening_masks(lines.count())
+        masks = matching.masks(lines.count())
         close = scratch.table(_close_signatures(lines.select("simhash"), masks, matching))
         suspects = scratch.table(narrowed(lines, close, "simhash").join(close, "simhash", "semi"))
         spellings = scratch.table(_spellings(texts, suspects))
 
-        followers = _similar(_pairs_with_first(suspects, matching), spellings, matching)
+        followers = _similar(_pairs_with_first(suspects, masks, matching), spellings, matching)
         groups = connected_components(followers, scratch)
-        strangers = _pairs_across_groups(scratch.table(with_groups(suspects, groups)), matching)
+        grouped = scratch.table(with_groups(suspects, groups))
+        strangers = _pairs_across_groups(grouped, masks, matching)
         bridges = _similar(strangers, spellings, matching).select("group", "other_group")
         repeats = groups.union(connected_components(bridges, scratch))
         return scratch.result(_kept_by_document(lines, repeats))
@@ -157,10 +160,6 @@ def _bucket(mask: str, simhash: str) -> Column:
     return F.xxhash64(mask, F.col(simhash).bitwiseAND(F.col(mask)))
 
 
-def _bits_apart() -> Column:
-    return F.expr("bit_count(simhash ^ other_simhash)")
-
-
 def _close_signatures(signatures: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
     """The SimHash of every line that has a candidate, and of a few more.
 
@@ -174,7 +173,8 @@ def _close_signatures(signatures: DataFrame, masks: list[int], matching: LineMat
     quiet = members.where("NOT is_crowded").select("mask", "simhash")
     same_bucket = _bucket("mask", "simhash") == _bucket("other_mask", "other_simhash")
     others = quiet.toDF("other_mask", "other_simhash").hint("merge")
-    near = quiet.join(others, same_bucket & _bits_apart().between(1, matching.max_bits), "semi")
+    is_near = F.expr("simhash != other_simhash") & matching.are_candidates()
+    near = quiet.join(others, same_bucket & is_near, "semi")
     shared = signatures.groupBy("simhash").count().where("count > 1")
     found = (near, shared, members.where("is_crowded"))
     return union_all(part.select("simhash") for part in found).distinct()
@@ -195,23 +195,23 @@ def _spellings(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     return lines.select("node", spelling.alias("spelling"))
 
 
-def _pairs_with_first(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """(node, other) for the lines that are close to the first of one of their buckets."""
-    members = _bucketed(lines, matching.masks)
+def _pairs_with_first(lines: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
+    """(node, other) for the candidates of which the other is the first of a common bucket."""
+    members = _bucketed(lines, masks)
     first = F.expr("min(struct(node AS other, simhash AS other_simhash)) AS first")
     led = attach(members, members.groupBy("bucket").agg(first), "bucket").select("*", "first.*")
-    close = led.where((F.col("node") != F.col("other")) & (_bits_apart() <= matching.max_bits))
+    close = led.where("node != other").where(matching.are_candidates())
     return close.select("node", "other").distinct()
 
 
-def _pairs_across_groups(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _pairs_across_groups(lines: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
     """(node, other, group, other_group) for all candidates of different groups."""
-    members = _bucketed(lines, matching.masks).drop("mask").withColumn("weight", F.lit(1))
+    members = _bucketed(lines, masks).drop("mask").withColumn("weight", F.lit(1))
     tiles = tiled(members, matching.tile_lines)
     left = tiles.where("is_left").select("tile", "node", "simhash", "group")
     right = tiles.where("is_right").select(left.columns)
     pairs = left.join(right.toDF("tile", "other", "other_simhash", "other_group"), "tile")
-    close = pairs.where("group != other_group").where(_bits_apart() <= matching.max_bits)
+    close = pairs.where("group != other_group").where(matching.are_candidates())
     return close.selectExpr(
         "least(node, other) AS node",
         "greatest(node, other) AS other",

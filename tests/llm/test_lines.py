@@ -129,15 +129,14 @@ def test_simhash_is_a_vote_of_the_distinct_words_and_needs_no_python(spark):
 
 
 def test_signatures_within_three_bits_share_a_bucket():
-    masks = LineMatching().masks
+    masks = LineMatching().masks(n_lines=10**9)
     for bits in combinations(range(64), 3):
         assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
 
 
-def test_screening_lets_all_candidates_meet_at_any_size():
-    matching = LineMatching()
-    few, many = matching.screening_masks(1000), matching.screening_masks(10**9)
-    assert many == matching.masks and len(few) == 6
+def test_the_fewer_masks_of_a_small_corpus_let_all_candidates_meet():
+    few, many = map(LineMatching().masks, (1000, 10**9))
+    assert (len(few), len(many)) == (6, 20)
     assert all(any(mask & part == part for part in few) for mask in many)
 
 
