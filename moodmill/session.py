@@ -1,8 +1,9 @@
 """A Spark session with suitable defaults, and the library's own size limits."""
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -50,3 +51,26 @@ def build_session(
         n_partitions = n_cores if is_local else max(8 * n_cores, 200)
         spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
     return spark
+
+
+def static_session(spark: SparkSession) -> SparkSession:
+    """A session with the same SQL settings but without adaptive execution.
+
+    Only there does a checkpoint remember how it is partitioned. Switching the setting in `spark`
+    itself would take the handling of skew away from jobs in other threads.
+    """
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | {"spark.sql.adaptive.enabled": "false"}).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same plan in another session of the application."""
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

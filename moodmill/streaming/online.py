@@ -100,7 +100,6 @@ class OnlineTraining(StreamJob):
     def model(self) -> TextModel:
         """The model after the last saved update."""
         weights = load_one(self._saved().table("weights"), self._n_classes)
-        weights.release()
         return with_weights(self._featurizer, weights)
 
     def _last_week(self) -> int:
@@ -128,7 +127,6 @@ class OnlineTraining(StreamJob):
                 weights = descend(weights, gradient, self.rate, self.penalty)
                 note = {"week": week, "cross_entropy": loss}
                 self._models.commit(number, {"weights": weights.frame()}, note)
-        weights.release()
 
     def _saved(self) -> Entry:
         if latest := self._models.latest():

@@ -11,12 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import stack
+from moodmill.frames import concurrently
 from moodmill.functions.sparse import as_matrix
-from moodmill.session import FETCHED_NUMBERS
+from moodmill.session import FETCHED_NUMBERS, moved, static_session
 from moodmill.training import kernels
 from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question, Sweep
-from moodmill.training.shards import add_up, shard_count
+from moodmill.training.routes import Routes, laid_out
+from moodmill.training.shards import Layout, add_up, shard_count
 from moodmill.training.weights import ArrayWeights, TableWeights, Weights
 from moodmill.workspace import checkpoint
 
@@ -65,6 +66,7 @@ class Blocks:
         numbered = packed.withColumn("block_id", F.monotonically_increasing_id())
         self._blocks = checkpoint(numbered).persist()
         self._cached = [self._blocks]
+        self._routes: dict[Layout, Routes] = {}
         per_class = self._blocks.selectExpr(
             "part",
             "length(values) DIV 8 AS n_cells",
@@ -105,7 +107,7 @@ class Blocks:
         return idx.selectExpr("idx", f"array_repeat(0D, {self.n_classes}) AS weights")
 
     def answer(self, probes: Sequence[Probe]) -> list[Answer]:
-        """Answer all probes in one pass. Their weights must be all arrays or all tables."""
+        """Answer probes whose weights are all arrays, in one pass, or all tables, side by side."""
         questions = [
             Question(
                 probe.part,
@@ -120,7 +122,7 @@ class Blocks:
         models = [probe.weights for probe in probes]
         if isinstance(models[0], ArrayWeights):
             return self._answer_by_broadcast(questions, models)
-        return self._answer_by_join(questions, models)
+        return self._answer_by_routes(questions, models)
 
     def _answer_by_broadcast(
         self, questions: list[Question], models: list[ArrayWeights]
@@ -150,36 +152,19 @@ class Blocks:
             answers.append(Answer(float(loss), model.holding(np.column_stack(sums).astype(float))))
         return answers
 
-    def _answer_by_join(
+    def _answer_by_routes(
         self, questions: list[Question], models: list[TableWeights]
     ) -> list[Answer]:
-        """Send each block just the weights of its own columns.
-
-        A feature is joined once per block, however many of the block's rows hold it, so frequent
-        features cause no skew.
-        """
-        blocks, routes = self._addressable, self._routes
-        needed = {
-            number: routes.where(F.col("part") == question.part).join(model.frame(), "idx")
-            for number, (question, model) in enumerate(zip(questions, models, strict=True))
-        }
-        parcels = (
-            stack(needed, "probe")
-            .groupBy("block_id", "probe")
-            .agg(F.expr("flatten(sort_array(collect_list((slot, weights))).weights) AS weights"))
-        )
-        kernel = partial(kernels.answer_from_rows, questions=questions)
-        partials = blocks.join(parcels.hint("merge"), "block_id").mapInArrow(kernel, PARTIAL_SCHEMA)
-        sums = checkpoint(partials)
-        by_probe = sums.where(F.col("idx") == LOSS).groupBy("probe")
-        losses = dict(by_probe.agg(F.expr("sum(weights[0])")).collect())
-        return [
-            Answer(
-                losses.get(number, 0.0),
-                model.holding(sums.where(f"probe = {number} AND idx != {LOSS}").drop("probe")),
-            )
-            for number, model in enumerate(models)
-        ]
+        for layout in {model.vectors.layout for model in models} - self._routes.keys():
+            self._routes[layout] = Routes(self._addressable, layout)
+            self._cached.append(self._routes[layout].table)
+
+        def answer(asked: tuple[Question, TableWeights]) -> Answer:
+            question, model = asked
+            return Answer(*self._routes[model.vectors.layout].answer(question, model))
+
+        pairs = dict(enumerate(zip(questions, models, strict=True)))
+        return list(concurrently(self.spark, answer, pairs).values())
 
     def _n_tasks(self, n_cells: int) -> int:
         worthwhile = min(n_cells // _MIN_CELLS_PER_TASK, self.spark.sparkContext.defaultParallelism)
@@ -187,17 +172,7 @@ class Blocks:
 
     @cached_property
     def _addressable(self) -> DataFrame:
-        return self._laid_out(self._blocks, "block_id")
-
-    @cached_property
-    def _routes(self) -> DataFrame:
-        """Which block needs which feature, in which of its slots."""
-        slots = F.posexplode("columns").alias("slot", "idx")
-        return self._laid_out(self._blocks.select("block_id", "part", slots), "idx").hint("merge")
-
-    def _laid_out(self, rows: DataFrame, key: str) -> DataFrame:
-        """Cache rows so that joins on `key` leave them in place."""
-        self._cached.append(rows.repartition(key).sortWithinPartitions(key).persist())
+        self._cached.append(laid_out(moved(self._blocks, static_session(self.spark)), "block_id"))
         return self._cached[-1]
 
 

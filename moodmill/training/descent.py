@@ -26,7 +26,7 @@ _MAX_MOMENTUM = 2 / 3
 
 def descend(weights: Weights, gradient: Weights, rate: float, penalty: float) -> Weights:
     """One update: a step against the gradient, after which all feature weights shrink."""
-    return _shrunk(weights.plus((-rate, gradient)), 1 - rate * penalty)
+    return _shrunk(weights.plus((-rate, gradient)), 1 - rate * penalty).settled()
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ class ParallelDescent(Descent):
                 blocks, part, start, problem.class_weights, PROBABILITY_FLOOR, sweep=sweep
             )
             shrunk = _shrunk(start, np.float_power(1 - rate * problem.penalty, n_steps))
-            previous, weights = fit.weights, shrunk.plus((1.0, move))
+            previous, weights = fit.weights, shrunk.plus((1.0, move)).settled()
             fit = fit.after(weights, loss + problem.penalty_value(weights), rate * self.decay)
             problem.on_epoch(fit)
         return fit

@@ -80,7 +80,6 @@ def fit_models(tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, F
         ]
         runs = {}
         for (key, task), start in zip(tasks.items(), load_weights(starts, n_classes), strict=True):
-            cleanup.callback(start.release)
             problem = _problem(task, parts[part_of[key]], blocks, part_of[key])
             run = task.recipe.solver.run(problem, Fit(start, task.history))
             runs[key] = cleanup.enter_context(closing(run))

@@ -47,7 +47,7 @@ class Block:
     The matrix has a column for each ``idx`` in `columns`.
     """
 
-    def __init__(self, batch: pa.RecordBatch, row: int):
+    def __init__(self, batch: pa.RecordBatch | pa.Table, row: int):
         def array(name: str, dtype: type) -> np.ndarray:
             return np.frombuffer(batch[name][row].as_buffer(), dtype)
 
@@ -104,8 +104,8 @@ def answer_from_broadcast(
                 if question.part == block.part:
                     if probe not in sums:
                         losses[probe], sums[probe] = 0.0, np.zeros_like(weights)
-                    rows = _positions(block.columns, idx)
-                    loss, gradient = _answer(block, weights[rows], question)
+                    rows = positions(block.columns, idx)
+                    loss, gradient = answer(block, weights[rows], question)
                     losses[probe] += loss
                     sums[probe][rows] += gradient
     for probe, total in sums.items():
@@ -113,26 +113,16 @@ def answer_from_broadcast(
         yield _partial(probe, losses[probe], models.value[probe][0][touched], total[touched])
 
 
-def answer_from_rows(
-    batches: Iterator[pa.RecordBatch], questions: Sequence[Question]
-) -> Iterator[pa.RecordBatch]:
-    """One partial sum per block, for blocks joined to a ``probe`` and their own ``weights``."""
-    for batch in batches:
-        for row, probe in enumerate(batch["probe"].to_pylist()):
-            block = Block(batch, row)
-            weights = batch["weights"][row].values.to_numpy().reshape(len(block.columns), -1)
-            loss, gradient = _answer(block, weights, questions[probe])
-            yield _partial(probe, loss, block.columns, gradient)
-
-
-def _positions(columns: np.ndarray, idx: np.ndarray) -> np.ndarray:
-    positions = np.searchsorted(idx, columns)
-    if not np.array_equal(idx.take(positions, mode="clip"), columns):
+def positions(columns: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    """Where each of `columns` stands in the ascending `idx`."""
+    places = np.searchsorted(idx, columns)
+    if not np.array_equal(idx[places[places < len(idx)]], columns):
         raise ValueError("The rows hold a feature that the starting weights lack.")
-    return positions
+    return places
 
 
-def _answer(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
+def answer(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
+    """A block's share of the loss and of the gradient, given the weights of its columns."""
     if question.sweep:
         return _sweep(block, weights, question)
     if question.squares:
@@ -188,12 +178,12 @@ def _squares(matrix: SparseRows, row_weights: np.ndarray) -> np.ndarray:
     return matrix.squared().column_sums((row_weights / copies[kind])[None])
 
 
+def with_loss(loss: float, idx: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put the loss before the rows of a gradient, as that of ``idx`` `LOSS`."""
+    return np.append(LOSS, idx), np.vstack([np.full((1, gradient.shape[1]), loss), gradient])
+
+
 def _partial(probe: int, loss: float, idx: np.ndarray, gradient: np.ndarray) -> pa.RecordBatch:
-    rows = np.vstack([np.full((1, gradient.shape[1]), loss), gradient])
-    return pa.record_batch(
-        {
-            "probe": np.full(len(rows), probe, np.int32),
-            "idx": np.append(LOSS, idx),
-            "weights": as_lists(rows),
-        }
-    )
+    idx, rows = with_loss(loss, idx, gradient)
+    probes = np.full(len(idx), probe, np.int32)
+    return pa.record_batch({"probe": probes, "idx": idx, "weights": as_lists(rows)})

@@ -33,6 +33,7 @@ class Lbfgs:
     def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
         """Continue from `fit`, adding a line to its history for each accepted step."""
         scale = yield from _scale(problem, fit.weights)
+        inverse_scale = scale.map(np.reciprocal, np.reciprocal)
         loss, gradient = yield from _evaluate(problem, fit.weights, scale)
         memory = _Memory(self.memory)
         direction, slope, gap = memory.direction(gradient)
@@ -40,10 +41,11 @@ class Lbfgs:
         for _ in range(self.max_passes):
             if gap <= self.tolerance:
                 return fit
-            step = _scaled(direction, length)
-            trial = fit.weights.plus((1.0, step.times(scale)))
+            trial = fit.weights.plus((length, direction.times(scale))).settled()
             trial_loss, trial_gradient = yield from _evaluate(problem, trial, scale)
             if trial_loss <= loss + _SUFFICIENT_DECREASE * length * slope:
+                # As a difference of settled weights, a step does not hold on to all before it.
+                step = trial.plus((-1.0, fit.weights)).times(inverse_scale)
                 memory.add(step, trial_gradient.plus((-1.0, gradient)))
                 fit, loss, gradient = fit.after(trial, trial_loss), trial_loss, trial_gradient
                 problem.on_epoch(fit)

@@ -1,14 +1,15 @@
-"""Vectors that are too large for one machine, cut into shards that stay on the executors.
+"""Vectors that are too large for one machine, cut into shards in the checkpoint folder.
 
-All vectors of a model are partitioned alike, so any number of them can be combined shard by shard
-without moving one. A vector is shuffled only when it is stored.
+All vectors of a model are partitioned alike, so any number of them can be combined shard by shard,
+and the result stored, without moving one. They travel as *pieces*: rows of a ``shard`` and its
+``records``, each an ``idx`` with one number per class, packed into bytes.
 """
 
 import math
-import weakref
+import uuid
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,19 +17,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import stack
 from moodmill.functions.sparse import as_lists, as_matrix
+from moodmill.session import moved, static_session
 from moodmill.workspace import checkpoint
 
 _SHARD_NUMBERS = 1 << 17
-_SHARD_SCHEMA = "shard bigint, idx binary, numbers binary"
+# A task that sends or sums pieces holds about this many times the numbers of a shard.
+_FAN_IN = 16
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+PIECE_SCHEMA = "shard bigint, records binary"
+
+
+class Layout(NamedTuple):
+    """Which shard a feature belongs to, and the form of its record."""
+
+    n_shards: int
+    n_classes: int
+
+    @property
+    def record(self) -> np.dtype:
+        return np.dtype([("idx", np.int64), ("weights", np.float64, (self.n_classes,))])
+
+    def shard_of(self, idx: np.ndarray) -> np.ndarray:
+        return (idx.astype(np.uint64) * _MIXER >> np.uint64(32)).astype(np.int64) % self.n_shards
+
+    def n_regions(self, n_records: int) -> int:
+        """The regions to deal records out to, so that a task can hold a region's of one shard."""
+        numbers_per_shard = n_records * self.n_classes / self.n_shards
+        return max(math.ceil(numbers_per_shard / (_FAN_IN * _SHARD_NUMBERS)), 1)
+
+    def records(self, idx: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        records = np.empty(len(idx), self.record)
+        records["idx"], records["weights"] = idx, weights
+        return records
+
+    def pieces(self, idx: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+        """Deal out one record, of any type, for each ``idx``."""
+        shards = self.shard_of(idx)
+        numbers, sizes = np.unique(shards, return_counts=True)
+        runs = as_runs(records[shards.argsort(kind="stable")], sizes)
+        return pa.record_batch({"shard": numbers, "records": runs})
 
 
 class Shard(NamedTuple):
     """The ascending ``idx`` of one shard, and its rows of each stored vector by that one's key."""
 
     idx: np.ndarray
-    vectors: dict[int, np.ndarray]
+    vectors: dict[str, np.ndarray]
 
 
 Formula = Callable[[Shard], np.ndarray]
@@ -36,71 +72,98 @@ Formula = Callable[[Shard], np.ndarray]
 
 @dataclass(frozen=True, eq=False)
 class Stored:
-    key: int
-    shards: DataFrame
+    """A vector as one piece for each shard, with a further column that holds its `key`."""
+
+    key: str
+    pieces: DataFrame
 
 
 class ShardedVectors:
     """The stored vectors of one model. They have the features of its `start` (idx, weights)."""
 
     def __init__(self, start: DataFrame, n_classes: int):
-        spark = start.sparkSession
-        self.n_classes = n_classes
-        self._n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._n_shards = shard_count(start, start.count() * n_classes)
-        self._keys = count()
-        self._cached: dict[weakref.ref, DataFrame] = {}
-        self.start = self.store_sum(start)
+        self._home, self.session = start.sparkSession, static_session(start.sparkSession)
+        rows = checkpoint(start.select("idx", "weights"))
+        self.layout = layout = Layout(shard_count(rows, rows.count() * n_classes), n_classes)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                idx, weights = batch["idx"].to_numpy(), as_matrix(batch["weights"], n_classes)
+                yield layout.pieces(idx, layout.records(idx, weights))
+
+        self.start = self.store_sum(moved(rows, self.session).mapInArrow(cut, PIECE_SCHEMA))
+
+    def store_sum(self, pieces: DataFrame, n_regions: int = 1) -> Stored:
+        """Store the sum of pieces. Those of several regions, numbered from 0, add up in a tree."""
+        layout = self.layout
+
+        @F.arrow_udf("binary")
+        def total(runs: pa.Array) -> bytes:
+            records = from_runs(runs, layout.record)
+            return layout.records(*_summed(records["idx"], records["weights"])).tobytes()
+
+        summed = total("records").alias("records")
+        while n_regions > 1:
+            by_region = pieces.groupBy("shard", "region").agg(summed)
+            pieces = by_region.withColumn("region", F.expr(f"region DIV {_FAN_IN}"))
+            n_regions = math.ceil(n_regions / _FAN_IN)
+        n_tasks = min(int(self.session.conf.get("spark.sql.shuffle.partitions")), layout.n_shards)
+        return _stored(pieces.repartition(n_tasks, "shard").groupBy("shard").agg(summed))
 
-    def store_sum(self, rows: DataFrame) -> Stored:
-        """Store rows of (idx, weights) as a vector. Those of one ``idx`` add up."""
-        n_classes = self.n_classes
+    def store(self, sources: Collection[Stored], formula: Formula) -> Stored:
+        """Store the vector that `formula` computes from others."""
+        return _stored(self._pieces(sources, formula))
 
-        def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _as_row(key[0].as_py(), *_added_up(batches, n_classes))
+    def frame(self, sources: Collection[Stored], formula: Formula) -> DataFrame:
+        """The same vector as a table of (idx, weights), in the session of the `start` table."""
+        layout = self.layout
 
-        dealt = rows.select(F.pmod(F.xxhash64("idx"), self._n_shards).alias("shard"), "*")
-        return self._store(dealt.groupBy("shard").applyInArrow(pack, _SHARD_SCHEMA))
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                records = from_runs(batch["records"], layout.record)
+                idx, weights = records["idx"], as_lists(records["weights"])
+                yield pa.record_batch({"idx": idx, "weights": weights})
 
-    def store(self, sources: Collection[Stored], formula: Formula) -> Stored:
-        """Store the vector that `formula` computes from others."""
+        pieces = moved(self._pieces(sources, formula), self._home)
+        return pieces.mapInArrow(unpack, "idx bigint, weights array<double>")
+
+    def sums(self, sources: Collection[Stored], formula: Formula) -> np.ndarray:
+        """Add up, over all shards, the few numbers that `formula` makes of each."""
+        partials = self._per_shard(sources, formula, "array<double>")
+        totals = partials.select(F.posexplode("result")).groupBy("pos").sum("col").collect()
+        return np.array([total for _, total in sorted(totals)])
+
+    def row(self, stored: Stored, idx: int) -> np.ndarray:
+        """The numbers of one ``idx``, or zeros. Its shard is fetched."""
+        [shard] = self.layout.shard_of(np.array([idx])).tolist()
+        piece = stored.pieces.where(F.col("shard") == shard).collect()
+        records = np.frombuffer(b"".join(row.records for row in piece), self.layout.record)
+        return records["weights"][records["idx"] == idx].sum(axis=0)
 
-        def compute(number: int, shard: Shard) -> pa.Table:
-            return pa.table(_as_row(number, shard.idx, formula(shard)))
+    def _pieces(self, sources: Collection[Stored], formula: Formula) -> DataFrame:
+        layout = self.layout
 
-        return self._store(self.apply(sources, compute, _SHARD_SCHEMA))
+        def packed(shard: Shard) -> bytes:
+            return layout.records(shard.idx, formula(shard)).tobytes()
 
-    def apply(
-        self, sources: Collection[Stored], work: Callable[[int, Shard], pa.Table], schema: str
+        return self._per_shard(sources, packed, "binary").withColumnRenamed("result", "records")
+
+    def _per_shard(
+        self, sources: Collection[Stored], work: Callable[[Shard], object], data_type: str
     ) -> DataFrame:
-        """The rows that `work` makes of each shard, where features that a vector lacks are 0."""
-        tables = {stored.key: stored.shards for stored in (self.start, *sources)}
-        keys, start, n_classes = list(tables), self.start.key, self.n_classes
-
-        def aligned(rows: pa.Table) -> pa.Table:
-            given = {row["key"]: row for row in rows.to_pylist()}
-            shard = Shard(np.frombuffer(given[start]["idx"], np.int64), {})
-            for key in keys:
-                shard.vectors[key] = np.zeros((len(shard.idx), n_classes))
-            for key, row in given.items():
-                places = shard.idx.searchsorted(np.frombuffer(row["idx"], np.int64))
-                shard.vectors[key][places] = np.frombuffer(row["numbers"]).reshape(-1, n_classes)
-            return work(given[start]["shard"], shard)
-
-        return stack(tables, "key").groupBy("shard").applyInArrow(aligned, schema)
-
-    def release(self) -> None:
-        """Free the executors' memory. The vectors can still be read from their checkpoints."""
-        while self._cached:
-            self._cached.popitem()[1].unpersist()
-
-    def _store(self, shards: DataFrame) -> Stored:
-        for unused in [owner for owner in self._cached if owner() is None]:
-            self._cached.pop(unused).unpersist()
-        placed = checkpoint(shards).repartition(min(self._n_partitions, self._n_shards), "shard")
-        stored = Stored(next(self._keys), placed.persist())
-        self._cached[weakref.ref(stored)] = stored.shards
-        return stored
+        """(shard, result). A vector is 0 for features that it lacks, and its others are ignored."""
+        tables = {stored.key: stored.pieces for stored in (self.start, *sources)}
+        keys, start, layout = list(tables), self.start.key, self.layout
+
+        @F.arrow_udf(data_type)
+        def result(given_keys: pa.Array, runs: pa.Array) -> object:
+            given = dict(zip(given_keys.to_pylist(), runs.to_pylist(), strict=True))
+            records = {key: np.frombuffer(given.get(key, b""), layout.record) for key in keys}
+            idx = records[start]["idx"]
+            return work(Shard(idx, {key: _aligned(records[key], idx) for key in keys}))
+
+        by_shard = reduce(DataFrame.union, tables.values()).groupBy("shard")
+        return by_shard.agg(result("key", "records").alias("result"))
 
 
 def shard_count(rows: DataFrame, n_numbers: int) -> int:
@@ -110,10 +173,13 @@ def shard_count(rows: DataFrame, n_numbers: int) -> int:
 
 
 def add_up(partials: DataFrame, n_classes: int, n_shards: int) -> DataFrame:
-    """Sum the ``weights`` of rows with the same ``probe`` and ``idx``."""
+    """Sum the ``weights`` of rows with the same ``probe`` and ``idx``, a batch at a time."""
 
     def total(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idx, sums = _added_up(batches, n_classes)
+        idx, sums = np.zeros(0, np.int64), np.zeros((0, n_classes))
+        for batch in batches:
+            addends = np.vstack([sums, as_matrix(batch["weights"], n_classes)])
+            idx, sums = _summed(np.append(idx, batch["idx"].to_numpy()), addends)
         probe = pa.repeat(key[0], len(idx))
         yield pa.record_batch({"probe": probe, "idx": idx, "weights": as_lists(sums)})
 
@@ -121,17 +187,33 @@ def add_up(partials: DataFrame, n_classes: int, n_shards: int) -> DataFrame:
     return dealt.groupBy("probe", "shard").applyInArrow(total, partials.schema)
 
 
-def _added_up(batches: Iterator[pa.RecordBatch], n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``idx`` and their summed ``weights``, holding one batch at a time."""
-    idx, sums = np.zeros(0, np.int64), np.zeros((0, n_classes))
-    for batch in batches:
-        addends = np.vstack([sums, as_matrix(batch["weights"], n_classes)])
-        idx, rows = np.unique(np.append(idx, batch["idx"].to_numpy()), return_inverse=True)
-        cells = rows[:, None] * n_classes + np.arange(n_classes)
-        sums = np.bincount(cells.ravel(), addends.ravel()).reshape(-1, n_classes)
-    return idx, sums
+def as_runs(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of records, of the given sizes, as binary values."""
+    offsets = np.append(0, sizes.cumsum() * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def from_runs(runs: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+    """The inverse of `as_runs`."""
+    return np.frombuffer(b"".join(runs.to_pylist()), record)
+
+
+def _stored(pieces: DataFrame) -> Stored:
+    key = uuid.uuid4().hex
+    return Stored(key, checkpoint(pieces.withColumn("key", F.lit(key))))
+
+
+def _aligned(records: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    _, wanted, given = np.intersect1d(idx, records["idx"], assume_unique=True, return_indices=True)
+    weights = np.zeros((len(idx), records["weights"].shape[1]))
+    weights[wanted] = records["weights"][given]
+    return weights
 
 
-def _as_row(number: int, idx: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    columns = {"shard": [number], "idx": [idx.tobytes()], "numbers": [values.tobytes()]}
-    return pa.record_batch(columns)
+def _summed(idx: np.ndarray, addends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `idx`, and for each the sum of its rows of `addends`."""
+    distinct, rows = np.unique(idx, return_inverse=True)
+    n_classes = addends.shape[1]
+    cells = rows[:, None] * n_classes + np.arange(n_classes)
+    return distinct, np.bincount(cells.ravel(), addends.ravel()).reshape(-1, n_classes)

@@ -1,6 +1,6 @@
 """A model's weights, or a gradient: one row per feature ``idx`` and one number per class.
 
-They are an array while they are small enough to broadcast, and cached shards beyond that. Both
+They are an array while they are small enough to broadcast, and stored shards beyond that. Both
 forms offer the same few operations, which are all that the solvers use.
 """
 
@@ -18,12 +18,10 @@ from moodmill.frames import fetch_if_small, stack
 from moodmill.functions.sparse import as_lists, as_matrix
 from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.kernels import BIAS
-from moodmill.training.shards import Formula, Shard, ShardedVectors, Stored
+from moodmill.training.shards import Formula, ShardedVectors, Stored
 
 # Keeps a small model from being saved as one tiny file per core.
 _ROWS_PER_PARTITION = 100_000
-# A sum that would have to read more stored vectors than this is stored itself.
-_MAX_SOURCES = 5
 
 
 class Weights(Protocol):
@@ -48,8 +46,9 @@ class Weights(Protocol):
     def dots(few: Sequence["Weights"], many: Sequence["Weights"]) -> np.ndarray:
         """The matrix of the dot products of each of `few` with each of `many`."""
 
-    def release(self) -> None:
-        """Free what training from these weights has cached. All its results stay readable."""
+    def settled(self) -> Self:
+        """The same numbers, no longer computed from others. A solver settles each update."""
+        return self
 
 
 @dataclass(frozen=True, eq=False)
@@ -86,32 +85,23 @@ class ArrayWeights(Weights):
 
 @dataclass(frozen=True, eq=False)
 class TableWeights(Weights):
-    """Weights that `formula` computes, shard by shard, from a few stored vectors."""
+    """Weights that `formula` computes, shard by shard, from stored vectors, or that are one."""
 
     vectors: ShardedVectors
     sources: frozenset[Stored]
     formula: Formula
+    stored: Stored | None = None
 
     @classmethod
     def of(cls, vectors: ShardedVectors, stored: Stored) -> Self:
         key = stored.key
-        return cls(vectors, frozenset([stored]), lambda shard: shard.vectors[key])
-
-    def holding(self, addends: DataFrame) -> Self:
-        """The sum of rows (idx, weights), in which a missing ``idx`` counts as zeros."""
-        return self.of(self.vectors, self.vectors.store_sum(addends))
+        return cls(vectors, frozenset([stored]), lambda shard: shard.vectors[key], stored)
 
     def frame(self) -> DataFrame:
-        formula = self.formula
-
-        def rows(_: int, shard: Shard) -> pa.Table:
-            return pa.table({"idx": shard.idx, "weights": as_lists(formula(shard))})
-
-        return self.vectors.apply(self.sources, rows, "idx bigint, weights array<double>")
+        return self.vectors.frame(self.sources, self.formula)
 
     def bias(self) -> tuple[float, ...]:
-        [row] = self.frame().where(f"idx = {BIAS}").collect()
-        return tuple(row.weights)
+        return tuple(self.vectors.row(self.settled().stored, BIAS).tolist())
 
     def map(self, features: Callable, bias: Callable) -> Self:
         def mapped(idx: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -128,10 +118,7 @@ class TableWeights(Weights):
         def added(_: np.ndarray, ours: np.ndarray, *others: np.ndarray) -> np.ndarray:
             return sum(map(np.multiply, factors, others), ours)
 
-        total = _combined(added, self, *(other for _, other in scaled))
-        if len(total.sources) <= _MAX_SOURCES:
-            return total
-        return self.of(self.vectors, self.vectors.store(total.sources, total.formula))
+        return _combined(added, self, *(other for _, other in scaled))
 
     @staticmethod
     def dots(few: Sequence["TableWeights"], many: Sequence["TableWeights"]) -> np.ndarray:
@@ -141,17 +128,12 @@ class TableWeights(Weights):
             return np.array([np.vdot(a, b) for a in values[:n_few] for b in values[n_few:]])
 
         both = _combined(products, *few, *many)
-        formula, pairs = both.formula, np.arange(n_few * len(many))
-        partials = both.vectors.apply(
-            both.sources,
-            lambda _, shard: pa.table({"pair": pairs, "dot": formula(shard)}),
-            "pair bigint, dot double",
-        )
-        sums = sorted(partials.groupBy("pair").sum("dot").collect())
-        return np.reshape([dot for _, dot in sums], (n_few, -1))
-
-    def release(self) -> None:
-        self.vectors.release()
+        return both.vectors.sums(both.sources, both.formula).reshape(n_few, -1)
+
+    def settled(self) -> Self:
+        if self.stored:
+            return self
+        return self.of(self.vectors, self.vectors.store(self.sources, self.formula))
 
 
 def _combined(operation: Callable[..., np.ndarray], *operands: TableWeights) -> TableWeights:

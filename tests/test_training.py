@@ -11,7 +11,7 @@ from moodmill.jobs.matrix import classify_dense, fit_sparse
 from moodmill.operators.metrics import balanced_weights
 from moodmill.operators.vector_scoring import score_vectors
 from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
-from moodmill.training import descent
+from moodmill.training import descent, shards
 from moodmill.training.blocks import Blocks, Probe
 from moodmill.training.fitting import Task, fit_model, fit_models
 from moodmill.training.weights import ArrayWeights, TableWeights, load_one
@@ -103,12 +103,26 @@ def test_vectors_of_a_large_model_are_combined_without_a_shuffle(spark):
     table = spark.range(-1, 50).selectExpr("id AS idx", "array(1D, id, 3D) AS weights")
     with settings(spark, {BROADCAST_WEIGHTS.key: 10}):
         weights = load_one(table, 3)
-    total = weights.plus((2.0, weights.holding(table.where("idx >= 40")))).frame()
-    expected = [(i, [1.0, i, 3.0] if i < 40 else [3.0, 3.0 * i, 9.0]) for i in range(-1, 50)]
-    assert sorted(total.collect()) == expected
-    above_the_caches = physical_plan(total).partition("InMemoryRelation")[0]
-    assert "Union" in above_the_caches and "Exchange" not in above_the_caches
-    weights.release()
+    total = weights.plus((2.0, weights.times(weights).settled())).frame()
+    assert sorted(total.collect()) == [(i, [3.0, i + 2.0 * i * i, 21.0]) for i in range(-1, 50)]
+    assert "Union" in physical_plan(total) and "Exchange" not in physical_plan(total)
+    assert total.sparkSession is spark and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_large_models_are_served_by_region_and_summed_in_a_tree(spark, rows, monkeypatch):
+    recipe = Recipe(Descent(epochs=2), noise=0.01)
+    tasks = {
+        "all": Task(rows, recipe, on_epoch=lambda fit: spark.catalog.clearCache()),
+        "none": Task(rows.limit(0), Recipe(noise=0.01)),
+    }
+    small = fit_models(tasks)
+    monkeypatch.setattr(shards, "_SHARD_NUMBERS", 2)
+    monkeypatch.setattr(shards, "_FAN_IN", 2)
+    tiny_blocks = {"spark.sql.execution.arrow.maxRecordsPerBatch": 12}
+    with settings(spark, {BROADCAST_WEIGHTS.key: 0} | tiny_blocks):
+        large = fit_models(tasks)
+    for name in tasks:
+        assert_rows(large[name].weights.frame(), rows_of(small[name].weights.frame()))
 
 
 def test_parallel_descent_averages_the_blocks_own_descents_in_any_layout(rows):
@@ -168,10 +182,12 @@ def test_no_rows_give_zero_weights(rows):
     assert_rows(fit_model(Task(rows.limit(0))).weights.frame(), [(-1, [0.0, 0.0, 0.0])])
 
 
-def test_starting_weights_must_cover_every_feature(spark, rows):
+@pytest.mark.parametrize("limit", [1000, 0], ids=["broadcast", "in shards"])
+def test_starting_weights_must_cover_every_feature(spark, rows, limit):
     bias_only = small_table(spark, [(-1, [0.0] * 3)], "idx bigint, weights array<double>")
-    with pytest.raises(PythonException, match="starting weights lack"):
-        fit_model(Task(rows, start=bias_only))
+    with settings(spark, {BROADCAST_WEIGHTS.key: limit}):
+        with pytest.raises(PythonException, match="starting weights lack"):
+            fit_model(Task(rows, start=bias_only))
 
 
 def test_failure_to_converge_is_an_error(rows):
