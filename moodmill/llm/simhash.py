@@ -1,6 +1,6 @@
 """Charikar's (2002) SimHash of a set of words, as a Spark aggregation."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
@@ -16,16 +16,18 @@ def simhashes(rows: DataFrame) -> DataFrame:
     """Replace ``words`` by ``simhash``, whose bits are the majorities over the words' hashes.
 
     The other columns must identify a row. Repeated rows become one, and those without words go.
-    Each distinct word has one vote. Where there are more than the counters can hold, their hashes
-    pick the voters, so that similar rows pick nearly the same ones.
+    Each distinct word has one vote. Where there are more than the counters can hold, they are
+    counted within the row, which is slower, and the outcome is cast as the only vote.
     """
     keys = other_columns(rows, "words")
     sets = rows.selectExpr(*keys, "array_distinct(words) AS words")
+    too_many = F.size("words") > _VOTERS
+    outcome = F.when(too_many, _majority(F.transform("words", lambda word: F.xxhash64(word))))
+    polls = sets.withColumns({"outcome": outcome, "words": F.when(~too_many, F.col("words"))})
     # An inner explode would have Spark compute the words once more, to filter out empty arrays.
-    words = sets.selectExpr(*keys, "size(words) AS n_words", "explode_outer(words) AS word")
-    is_picked = f"pmod(hash(word), {2**31}) * n_words < {_VOTERS * 2**31}"
-    voters = words.where(f"word IS NOT NULL AND (n_words <= {_VOTERS} OR {is_picked})")
-    votes = voters.selectExpr(*keys, "xxhash64(word) AS vote")
+    words = polls.selectExpr(*keys, "outcome", "explode_outer(words) AS word")
+    voters = words.where("word IS NOT NULL OR outcome IS NOT NULL")
+    votes = voters.selectExpr(*keys, "coalesce(outcome, xxhash64(word)) AS vote")
     sums = [f"sum(shiftright(vote, {i}) & {_LANE_ONES}) AS ones{i}" for i in range(_LANE_BITS)]
     counted = votes.groupBy(*keys).agg(F.count("*").alias("n"), *map(F.expr, sums))
     # Taking a counter from half the votes borrows from the lane's top bit if ones prevail. That
@@ -37,3 +39,17 @@ def simhashes(rows: DataFrame) -> DataFrame:
         for i in range(_LANE_BITS)
     )
     return counted.withColumn("halves", halves).selectExpr(*keys, f"{majorities} AS simhash")
+
+
+def _majority(hashes: Column) -> Column:
+    """The number that has the bits which more than half of `hashes` have."""
+    ones = F.aggregate(
+        hashes,
+        F.array_repeat(F.lit(0), 64),
+        lambda counts, vote: F.transform(counts, lambda count, bit: count + F.getbit(vote, bit)),
+    )
+    return F.aggregate(
+        F.reverse(ones),
+        F.lit(0).cast("bigint"),
+        lambda bits, count: F.shiftleft(bits, 1) + (count > F.size(hashes) / 2).cast("int"),
+    )

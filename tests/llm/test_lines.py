@@ -87,6 +87,11 @@ ODD = [
 ]
 
 
+class AsInALargeCorpus(LineMatching):
+    def masks(self, n_lines: int) -> list[int]:
+        return super().masks(10**9)
+
+
 @pytest.fixture(scope="module")
 def results(spark):
     docs, odd = table(spark, TEXTS.items()), table(spark, ODD)
@@ -94,13 +99,14 @@ def results(spark):
         spark,
         default=lambda: deduplicate_lines(docs),
         small_tiles=lambda: deduplicate_lines(docs, LineMatching(tile_lines=4)),
+        many_masks=lambda: deduplicate_lines(docs, AsInALargeCorpus()),
         odd=lambda: deduplicate_lines(with_clashes(odd, "kept", "n_lines", "row")),
         dropped=lambda: drop_repeated_lines(odd),
         empty=lambda: deduplicate_lines(odd.limit(0)),
     )
 
 
-@pytest.mark.parametrize("run", ["default", "small_tiles"])
+@pytest.mark.parametrize("run", ["default", "small_tiles", "many_masks"])
 def test_the_first_line_of_each_connected_group_stays(results, run):
     assert_rows(results[run], by_comparing_all_pairs(TEXTS))
 
@@ -122,6 +128,7 @@ def test_nulls_repeats_long_lines_and_clashing_columns(results):
 
 def test_simhash_is_a_vote_of_the_distinct_words_and_needs_no_python(spark):
     lists = [["a"], ["a", "b", "a"], prose(Random(0), 900).split(), [], None]
+    lists += [LONG.split()[:n_words] for n_words in (16_384, 16_385, 70_000)]
     signed = simhashes(table(spark, enumerate(lists), "id int, words array<string>"))
     found = {row.id: row.simhash % 2**64 for row in signed.collect()}
     assert found == {number: simhash(words) for number, words in enumerate(lists) if words}
