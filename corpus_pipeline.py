@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill import build_session
+from moodmill.llm.batches import bound_batches
 from moodmill.llm.decontamination import drop_contaminated
 from moodmill.llm.jaccard import drop_near_duplicates
 from moodmill.llm.lines import drop_repeated_lines
@@ -27,6 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null and blank texts go. Repeated rows share their fate, and no column changes.
     """
+    bound_batches(spark)
     return keep_good(docs, quality_classifier(spark, sf_dir))
 
 
@@ -43,6 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words are nobody's duplicates. Repeated rows become one, and no column changes.
     """
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,6 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Texts without words stay. Repeated rows share their fate, and no column changes.
     """
+    bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -59,6 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays; a null text has null ids and no tokens. Columns of those names are replaced.
     """
+    bound_batches(spark)
     encoded = docs.withColumn("ids", encode("text", UnigramTokenizer(read_piece_model())))
     return encoded.withColumn("n_tokens", F.expr("bigint(ifnull(array_size(ids), 0))")).drop("text")
 

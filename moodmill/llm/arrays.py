@@ -8,7 +8,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 # Texts are worked on in portions of about this size, which bounds a task's temporary arrays.
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 512 << 10
 
 
 class Words(NamedTuple):
@@ -30,7 +30,7 @@ class Words(NamedTuple):
 
 
 def portions(rows: pa.Array) -> Iterator[slice]:
-    """Cut an array of texts or lists into runs of whole rows, of a few megabytes each."""
+    """Cut an array of texts or lists into runs of whole rows, of about half a megabyte each."""
     is_list = pa.types.is_list(rows.type)
     offsets = 4 * rows.offsets.to_numpy().astype(np.int64) if is_list else text_bytes(rows)[1]
     starts = np.flatnonzero(np.diff(offsets[:-1] // _PORTION_BYTES, prepend=-1)).tolist()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import list_array, portions
@@ -13,10 +13,21 @@ from moodmill.llm.arrays import list_array, portions
 # A matrix is summed across tasks in slices of this many numbers.
 _SLICE = 4096
 _SLICES = "start bigint, numbers array<double>"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Limit the Arrow batches that Spark sends to Python, unless the session has its own limit.
+
+    By default a batch of documents may reach 64 MB, and each core holds several copies of it
+    outside the executor's heap. A longer text still travels whole, in a batch that ends with it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, max_bytes)
 
 
 def per_text(text: Column | str, work: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
-    """A column that `work` computes from a few megabytes of whole texts at a time."""
+    """A column that `work` computes from one portion of whole texts at a time."""
 
     @F.arrow_udf(data_type)
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

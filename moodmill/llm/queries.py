@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import spread
+from moodmill.llm.batches import bound_batches
 from moodmill.llm.decontamination import find_contamination
 from moodmill.llm.embeddings import embedding_groups
 from moodmill.llm.frames import literal_table
@@ -35,6 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, text) of ``documents``, ready for costly work on every text."""
+    bound_batches(spark)
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return spread(texts, core_bytes=_LEAST_SPLIT_BYTES)
 

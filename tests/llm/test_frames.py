@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import portions, united
+from moodmill.llm.batches import bound_batches
 from moodmill.llm.components import connected_components
 from moodmill.llm.frames import bounded_sample, narrowed, tiled
 from moodmill.workspace import Scratch
@@ -63,5 +64,19 @@ def test_a_bounded_sample_does_not_depend_on_the_layout(spark):
 
 
 def test_portions_hold_whole_texts_and_leave_none_out():
-    texts = pa.array(["a" * 1_500_000, None, "b" * 5_000_000, "", "c"])
+    texts = pa.array(["a" * 400_000, None, "b" * 5_000_000, "", "c"])
     assert [(part.start, part.stop) for part in portions(texts)] == [(0, 3), (3, 5)]
+
+
+def test_bounded_batches_are_small_and_cut_no_text(spark):
+    session = spark.newSession()
+    bound_batches(session, 10_000)
+    bound_batches(session, 10**9)
+    texts = session.range(0, 100, 1, 1).selectExpr("repeat('a', IF(id = 0, 50000, 1000)) AS text")
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [len("".join(batch["text"].to_pylist()))]})
+
+    first, *rest = (size for (size,) in texts.mapInArrow(measure, "size bigint").collect())
+    assert first == 50_000 and sum(rest) == 99_000 and max(rest) <= 11_000
