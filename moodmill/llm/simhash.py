@@ -22,10 +22,10 @@ def simhashes(rows: DataFrame) -> DataFrame:
     keys = other_columns(rows, "words")
     sets = rows.selectExpr(*keys, "array_distinct(words) AS words")
     too_many = F.size("words") > _VOTERS
-    outcome = F.when(too_many, _majority(F.transform("words", lambda word: F.xxhash64(word))))
-    polls = sets.withColumns({"outcome": outcome, "words": F.when(~too_many, F.col("words"))})
+    outcome = F.when(too_many, _majority(F.col("words"))).alias("outcome")
+    polls = sets.select(*keys, outcome, F.when(~too_many, F.col("words")).alias("few_words"))
     # An inner explode would have Spark compute the words once more, to filter out empty arrays.
-    words = polls.selectExpr(*keys, "outcome", "explode_outer(words) AS word")
+    words = polls.selectExpr(*keys, "outcome", "explode_outer(few_words) AS word")
     voters = words.where("word IS NOT NULL OR outcome IS NOT NULL")
     votes = voters.selectExpr(*keys, "coalesce(outcome, xxhash64(word)) AS vote")
     sums = [f"sum(shiftright(vote, {i}) & {_LANE_ONES}) AS ones{i}" for i in range(_LANE_BITS)]
@@ -41,15 +41,15 @@ def simhashes(rows: DataFrame) -> DataFrame:
     return counted.withColumn("halves", halves).selectExpr(*keys, f"{majorities} AS simhash")
 
 
-def _majority(hashes: Column) -> Column:
-    """The number that has the bits which more than half of `hashes` have."""
+def _majority(words: Column) -> Column:
+    """The number that has the bits which more than half of the words' hashes have."""
     ones = F.aggregate(
-        hashes,
+        F.transform(words, lambda word: F.xxhash64(word)),
         F.array_repeat(F.lit(0), 64),
         lambda counts, vote: F.transform(counts, lambda count, bit: count + F.getbit(vote, bit)),
     )
     return F.aggregate(
         F.reverse(ones),
         F.lit(0).cast("bigint"),
-        lambda bits, count: F.shiftleft(bits, 1) + (count > F.size(hashes) / 2).cast("int"),
+        lambda bits, count: F.shiftleft(bits, 1) + (count > F.size(words) / 2).cast("int"),
     )
