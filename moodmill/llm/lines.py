@@ -1,29 +1,34 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark expressions only.
 
-1. Every line is reduced to a SimHash, and equal lines to their first occurrence.
-2. A join on pigeonhole blocks finds the few lines that have any other within a few bits.
-3. Those are compared with the first of each of their buckets, which connects most near copies, and
+1. Equal lines are reduced to their first occurrence.
+2. A line that may take k edits is cut into k + 1 segments. One of them survives the edits, so it is
+   a window of every similar line that is no longer (Li, Deng, Wang and Feng, 2011, "Pass-Join").
+   Lines meet in the buckets of such shared segments, and no similar pair is missed.
+3. They are compared with the first of each of their buckets, which connects most near copies, and
    then with everything in their buckets that they are not yet connected to.
 4. Each document keeps the lines that are the first of their groups.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import union_all
-from moodmill.llm.components import connected_components, with_groups
-from moodmill.llm.frames import attach, document_key, narrowed, packed, sieved, tiled, unpacked
-from moodmill.llm.simhash import simhashes
+from moodmill.llm.components import connected_components, smallest_of_group, with_groups
+from moodmill.llm.frames import attach, document_key, narrowed, packed, tiled, unpacked
 from moodmill.workspace import Scratch
 
 # A run of letters and digits of any script.
 _WORD = r"\p{LD}+"
-# A bucket in which a sample is expected to find this many lines is about as large as a tile.
-_CROWDED_IN_SAMPLE = 8
+# Windows of more words than this would be no rarer, only slower to hash.
+_WIDEST = 8
+# There is a window for every word, so they are shuffled in this many turns to spare the disk.
+_TURNS = 3
+# What a bucket knows of a line: its length, and how and where it holds the bucket's words.
+_MEMBER = ("node", "n_words", "is_segment", "earliest", "latest")
 _REWRITTEN = r"array_join(transform(staying, number -> lines[number]), '\n')"
 
 
@@ -31,49 +36,44 @@ _REWRITTEN = r"array_join(transform(staying, number -> lines[number]), '\n')"
 class LineMatching:
     """When two lines count as the same. A line is first reduced to its lower-cased words.
 
-    The 64 bits of its SimHash are dealt into `n_blocks` blocks. Two lines are candidates if they
-    agree in `equal_blocks` of them and differ in at most `max_bits` bits. By the pigeonhole
-    principle the defaults miss no lines within 3 bits (Manku, Jain and Das Sarma, 2007); fewer
-    `equal_blocks` find more beyond that, in fuller buckets. Candidates are linked if their edit
-    similarity, 1 - word edits / words of the longer, is at least `min_similarity`.
+    Any two lines are linked if their edit similarity, 1 - word edits / words of the longer, is at
+    least `min_similarity`.
 
     `tile_lines` bounds the work of a task and has no effect on the result.
     """
 
-    n_blocks: int = 6
-    equal_blocks: int = 3
-    max_bits: int = 6
     min_similarity: float = 0.8
     tile_lines: int = 256
 
     def __post_init__(self) -> None:
-        if not 1 <= self.equal_blocks <= self.n_blocks <= 64:
-            raise ValueError("Of at most 64 blocks, one or more must have to be equal.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The least similarity must be above 0 and at most 1.")
 
     @property
-    def blocks(self) -> list[int]:
-        """The bits of each block, as signed numbers."""
-        values = [*(2**bit for bit in range(63)), -(2**63)]
-        return [sum(values[first :: self.n_blocks]) for first in range(self.n_blocks)]
+    def slack(self) -> Fraction:
+        """The edits allowed per word."""
+        return 1 - Fraction(str(self.min_similarity))
 
-    def masks(self, n_lines: int) -> list[int]:
-        """Sets of blocks to join on, such that any two candidates agree under one of them.
+    @property
+    def width(self) -> int:
+        """The words of a segment: so few that more segments start in a line than it takes edits."""
+        return min(math.ceil(1 / self.slack) - 1, _WIDEST) if self.slack else _WIDEST
 
-        These are all choices of `equal_blocks` blocks. While two blocks leave no more than about
-        eight lines in a bucket, fewer and shorter ones do the same: with the blocks dealt into one
-        hand less than must be equal, some hand has two equal ones.
-        """
-        n_hands = self.equal_blocks - 1
-        if not n_hands or n_lines > 8 * 2 ** (2 * 64 // self.n_blocks):
-            return list(map(sum, combinations(self.blocks, self.equal_blocks)))
-        hands = (self.blocks[first::n_hands] for first in range(n_hands))
-        return [sum(pair) for hand in hands for pair in combinations(hand, 2)]
+    def allowed_edits(self, n_words: str) -> str:
+        """SQL for the most edits between similar lines of which the longer has `n_words`."""
+        return f"int(bigint({n_words}) * {self.slack.numerator} DIV {self.slack.denominator})"
 
     def are_candidates(self) -> Column:
-        """The test on a pair's ``simhash`` and ``other_simhash``."""
-        unlike = "(simhash ^ other_simhash)"
-        n_equal = " + ".join(f"int({unlike} & {block} = 0)" for block in self.blocks)
-        return F.expr(f"bit_count{unlike} <= {self.max_bits} AND {n_equal} >= {self.equal_blocks}")
+        """The test on two members of a bucket, which similar lines pass in at least one.
+
+        The longer holds the words as a segment, and neither their places nor the lines' lengths
+        are further apart than the edits can move them.
+        """
+        is_cut = "is_segment AND n_words >= other_n_words"
+        other_is_cut = "other_is_segment AND other_n_words >= n_words"
+        gaps = "abs(n_words - other_n_words), earliest - other_latest, other_earliest - latest"
+        allowed = self.allowed_edits("greatest(n_words, other_n_words)")
+        return F.expr(f"({is_cut} OR {other_is_cut}) AND greatest({gaps}) <= {allowed}")
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -121,117 +121,139 @@ def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """(doc, kept): the numbers of a document's lines that are the first of their groups."""
     with Scratch(texts.sparkSession, "lines") as scratch:
         lines = scratch.table(_distinct_lines(texts))
-        masks = matching.masks(lines.count())
-        close = scratch.table(_close_signatures(lines.select("simhash"), masks, matching))
-        suspects = scratch.table(narrowed(lines, close, "simhash").join(close, "simhash", "semi"))
-        spellings = scratch.table(_spellings(texts, suspects))
-
-        followers = _similar(_pairs_with_first(suspects, masks, matching), spellings, matching)
-        groups = connected_components(followers, scratch)
-        grouped = scratch.table(with_groups(suspects, groups))
-        strangers = _pairs_across_groups(grouped, masks, matching)
-        bridges = _similar(strangers, spellings, matching).select("group", "other_group")
-        repeats = groups.union(connected_components(bridges, scratch))
-        return scratch.result(_kept_by_document(lines, repeats))
-
-
-def _lines(texts: DataFrame) -> DataFrame:
-    """(node, line), where the node is the line's place: its document's key and its number."""
-    keyed = texts.select(document_key().alias("doc"), "text")
-    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(F.struct("doc.*", "line_no").alias("node"), "line")
+        windows = _windows(lines, matching)
+        turns = (windows.where(F.pmod("bucket", _TURNS) == turn) for turn in range(_TURNS))
+        members = [_members(turn, scratch) for turn in turns]
+
+        followers = scratch.table(_pairs_with_first(union_all(members), matching))
+        groups = connected_components(_similar(followers, lines, matching, scratch), scratch)
+        pairs = []
+        for turn in members:
+            grouped = scratch.table(with_groups(turn, groups))
+            scratch.discard(turn)
+            pairs.append(scratch.table(_pairs_across_groups(grouped, matching)))
+            scratch.discard(grouped)
+        strangers = union_all(pairs).distinct()
+        bridges = _similar(strangers, lines, matching, scratch).select("group", "other_group")
+        components = connected_components(groups.union(bridges), scratch)
+        return scratch.result(_kept_by_document(lines, _repeats(lines, components, scratch)))
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """(simhash, node) for the first occurrence of each normalised line that has words."""
-    worded = _lines(texts).select("node.*", line_words("line").alias("words"))
-    place = worded.columns[:-1]
-    signed = simhashes(worded.withColumn("form", F.xxhash64("words")))
-    firsts = signed.groupBy("form", "simhash").agg(F.min(F.struct(*place)).alias("node"))
-    return firsts.drop("form")
+    """(node, place, codes) for each normalised line that has words.
+
+    The node is a hash of the line, and the place its first occurrence: a document's key and a line
+    number. A word's code is a hash into the million code points beyond the basic plane.
+    """
+    keyed = texts.select(document_key().alias("doc"), "text")
+    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    worded = lines.where(F.col("line").rlike(_WORD)).select(
+        F.struct("doc.*", "line_no").alias("place"), line_words("line").alias("words")
+    )
+    codes = f"transform(words, word -> int({2**16} + pmod(xxhash64(word), {2**20}))) AS codes"
+    coded = worded.selectExpr("xxhash64(words) AS node", "place", codes)
+    return coded.groupBy("node").agg(F.min("place").alias("place"), F.first("codes").alias("codes"))
 
 
-def _bucketed(lines: DataFrame, masks: list[int]) -> DataFrame:
-    masked = lines.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
-    return masked.withColumn("bucket", _bucket("mask", "simhash"))
+def _windows(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """(node, n_words, start, is_segment, bucket) for every run of words as wide as a segment.
 
+    The segments of a short line overhang its ends, so windows do too, with 0 for a missing word.
+    """
+    width = matching.width
+    sized = lines.selectExpr("node", "codes", "size(codes) AS n_words")
+    cut = sized.selectExpr("*", f"({matching.allowed_edits('n_words')} + 1) * {width} AS n_cut")
+    starts = cut.selectExpr(
+        "*",
+        "greatest(n_cut - n_words, 0) DIV 2 AS overhang",
+        f"explode_outer(sequence({-((width - 1) // 2)}, n_words - 1)) AS start",
+    )
+    codes = ", ".join(f"ifnull(get(codes, start + {offset}), 0)" for offset in range(width))
+    return starts.selectExpr(
+        "node",
+        "n_words",
+        "start",
+        f"pmod(start + overhang, {width}) = 0 AND start + overhang < n_cut AS is_segment",
+        f"xxhash64({codes}) AS bucket",
+    )
 
-def _bucket(mask: str, simhash: str) -> Column:
-    return F.xxhash64(mask, F.col(simhash).bitwiseAND(F.col(mask)))
 
+def _shared_segments(windows: DataFrame) -> DataFrame:
+    """The buckets that hold a segment and any other window. Only hashes move, and no pairs."""
+    segments = windows.where("is_segment").groupBy("bucket").count()
+    others = windows.where("NOT is_segment").selectExpr("bucket AS other")
+    met = others.join(segments.hint("shuffle_hash"), F.col("other") == F.col("bucket"), "right")
+    return met.where("count > 1 OR other IS NOT NULL").select("bucket").distinct()
 
-def _close_signatures(signatures: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
-    """The SimHash of every line that has a candidate, and of a few more.
 
-    A semi-join makes no pairs. Buckets that a sample shows to be crowded are not searched at all:
-    everything in them is passed on to the steps that can split them.
-    """
-    sample = signatures.sample(min(1.0, _CROWDED_IN_SAMPLE / matching.tile_lines), seed=0)
-    sizes = _bucketed(sample, masks).groupBy("bucket").count()
-    crowded = sizes.where(F.col("count") >= _CROWDED_IN_SAMPLE)
-    members = sieved(_bucketed(signatures, masks), crowded, "bucket", "is_crowded")
-    quiet = members.where("NOT is_crowded").select("mask", "simhash")
-    same_bucket = _bucket("mask", "simhash") == _bucket("other_mask", "other_simhash")
-    others = quiet.toDF("other_mask", "other_simhash").hint("merge")
-    is_near = F.expr("simhash != other_simhash") & matching.are_candidates()
-    near = quiet.join(others, same_bucket & is_near, "semi")
-    shared = signatures.groupBy("simhash").count().where("count > 1")
-    found = (near, shared, members.where("is_crowded"))
-    return union_all(part.select("simhash") for part in found).distinct()
-
-
-def _spellings(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """(node, spelling) with one character per word, so that string edits are word edits.
-
-    A word's character is a hash into the million code points beyond the basic plane.
-    """
-    holders = narrowed(texts, suspects.select("node.doc_id"), "doc_id")
-    lines = narrowed(_lines(holders), suspects, "node").join(suspects, "node", "semi")
-    code_points = F.transform(
-        line_words("line"),
-        lambda word: F.lpad(F.hex(2**16 + F.pmod(F.xxhash64(word), 2**20)), 8, "0"),
+def _members(windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """A table with a row for each line in each bucket of a shared segment."""
+    shared = scratch.table(_shared_segments(windows))
+    found = narrowed(windows, shared, "bucket").join(shared.hint("shuffle_hash"), "bucket", "semi")
+    members = found.groupBy("bucket", "node", "n_words").agg(
+        F.bool_or("is_segment").alias("is_segment"),
+        F.min("start").alias("earliest"),
+        F.max("start").alias("latest"),
     )
-    spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return lines.select("node", spelling.alias("spelling"))
+    return scratch.table(members)
+
 
+def _as_other(*names: str) -> list[Column]:
+    return [F.col(name).alias(f"other_{name}") for name in names]
 
-def _pairs_with_first(lines: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
+
+def _pairs_with_first(members: DataFrame, matching: LineMatching) -> DataFrame:
     """(node, other) for the candidates of which the other is the first of a common bucket."""
-    members = _bucketed(lines, masks)
-    first = F.expr("min(struct(node AS other, simhash AS other_simhash)) AS first")
-    led = attach(members, members.groupBy("bucket").agg(first), "bucket").select("*", "first.*")
-    close = led.where("node != other").where(matching.are_candidates())
-    return close.select("node", "other").distinct()
+    firsts = members.groupBy("bucket").agg(F.min(F.struct(*_as_other(*_MEMBER))).alias("first"))
+    led = attach(members, firsts, "bucket").select("*", "first.*")
+    close = led.where("node != other_node").where(matching.are_candidates())
+    return close.selectExpr("node", "other_node AS other").distinct()
 
 
-def _pairs_across_groups(lines: DataFrame, masks: list[int], matching: LineMatching) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
     """(node, other, group, other_group) for all candidates of different groups."""
-    members = _bucketed(lines, masks).drop("mask").withColumn("weight", F.lit(1))
-    tiles = tiled(members, matching.tile_lines)
-    left = tiles.where("is_left").select("tile", "node", "simhash", "group")
-    right = tiles.where("is_right").select(left.columns)
-    pairs = left.join(right.toDF("tile", "other", "other_simhash", "other_group"), "tile")
-    close = pairs.where("group != other_group").where(matching.are_candidates())
+    tiles = tiled(members.withColumn("weight", F.lit(1)), matching.tile_lines)
+    left = tiles.where("is_left").select("tile", "group", *_MEMBER)
+    right = tiles.where("is_right").select("tile", *_as_other("group", *_MEMBER))
+    close = left.join(right, "tile").where("group != other_group").where(matching.are_candidates())
     return close.selectExpr(
-        "least(node, other) AS node",
-        "greatest(node, other) AS other",
+        "least(node, other_node) AS node",
+        "greatest(node, other_node) AS other",
         "least(group, other_group) AS group",
         "greatest(group, other_group) AS other_group",
     ).distinct()
 
 
-def _similar(pairs: DataFrame, spellings: DataFrame, matching: LineMatching) -> DataFrame:
+def _named_in(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines whose node stands in either of two columns."""
+    nodes = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct()
+    return narrowed(lines, nodes, "node").join(nodes, "node", "semi")
+
+
+def _similar(
+    pairs: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
+) -> DataFrame:
     """The pairs whose lines are few enough word edits apart."""
-    slack = 1 - Fraction(str(matching.min_similarity))
+    # With one character per word, string edits are word edits.
+    digits = "array_join(transform(codes, code -> lpad(hex(code), 8, '0')), '')"
+    spelling = F.decode(F.unhex(F.expr(digits)), "UTF-32")
+    suspects = _named_in(pairs.select("node", "other"), lines)
+    spellings = scratch.table(suspects.select("node", spelling.alias("ours")))
     spelt = attach(attach(pairs, spellings, "node"), spellings.toDF("other", "theirs"), "other")
-    longer = "bigint(greatest(length(spelling), length(theirs)))"
-    allowed = f"int({longer} * {slack.numerator} DIV {slack.denominator})"
-    return spelt.where(f"levenshtein(spelling, theirs, {allowed}) >= 0").select(pairs.columns)
+    allowed = matching.allowed_edits("greatest(length(ours), length(theirs))")
+    return spelt.where(f"levenshtein(ours, theirs, {allowed}) >= 0").select(pairs.columns)
+
+
+def _repeats(lines: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``place`` of every line that is not the first of its component."""
+    linked = scratch.table(_named_in(components, lines.select("node", "place")))
+    led = smallest_of_group(linked.withColumn("first", F.col("place")), components, "first")
+    return led.where("place != first").select("place")
 
 
 def _kept_by_document(lines: DataFrame, repeats: DataFrame) -> DataFrame:
-    places = lines.selectExpr("node.*", "false AS repeats").union(
-        repeats.selectExpr("node.*", "true")
+    places = lines.selectExpr("place.*", "false AS repeats").union(
+        repeats.selectExpr("place.*", "true")
     )
     key = places.columns[:-2]
     kept = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE repeats))"

@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -27,12 +27,7 @@ def edit_distance(one, other) -> int:
     return row[-1]
 
 
-def are_candidates(one: int, other: int) -> bool:
-    bits = [bit for bit in range(64) if (one ^ other) >> bit & 1]
-    return len(bits) <= 6 and len({bit % 6 for bit in bits}) <= 3
-
-
-def by_comparing_all_pairs(texts: dict[int, str]) -> list[tuple]:
+def by_comparing_all_pairs(texts: dict[int, str], words_per_edit: int = 5) -> list[tuple]:
     lines = {doc_id: text.split("\n") for doc_id, text in texts.items()}
     words = {
         (doc_id, number): found
@@ -40,12 +35,10 @@ def by_comparing_all_pairs(texts: dict[int, str]) -> list[tuple]:
         for number, line in enumerate(lines[doc_id])
         if (found := regex.findall(r"[\p{L}\p{Nd}]+", line.lower()))
     }
-    signatures = {place: simhash(found) for place, found in words.items()}
     links = (
         (a, b)
         for a, b in combinations(words, 2)
-        if are_candidates(signatures[a], signatures[b])
-        if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+        if words_per_edit * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
     )
     repeats = {place for place, first in smallest_reachable(words, links).items() if place != first}
     rows = []
@@ -74,7 +67,21 @@ def made_up_texts() -> dict[int, str]:
     return {7 * i - 50: "\n".join(lines[i : i + 4]) for i in range(0, len(lines), 4)}
 
 
-TEXTS = made_up_texts()
+def borderline_texts() -> dict[int, str]:
+    """Made-up pairs of lines, as many edits apart as are allowed or one more, sharing no others."""
+    random, texts = Random(1), {}
+    for n_words, excess, _ in product([*range(1, 32), 50, 100], (0, 1), range(8)):
+        words = [f"t{len(texts)}w{number}" for number in range(n_words)]
+        copy = list(words)
+        for place in sorted(random.sample(range(n_words), n_words // 5 + excess), reverse=True):
+            word, new = words[place], f"new{words[place]}"
+            copy[place : place + 1] = random.choice([[], [new], [new, word], [word, new]])
+        texts[len(texts)] = "\n".join(map(" ".join, random.sample([words, copy], 2)))
+    return texts
+
+
+TEXTS, BORDERLINE = made_up_texts(), borderline_texts()
+FEW_WORDS = {i: " ".join(Random(i).choices("abcdef", k=1 + i % 14)) for i in range(60)}
 LONG = " ".join(f"w{number}" for number in range(70_000))
 ODD = [
     (None, "shared\nnameless"),
@@ -87,30 +94,37 @@ ODD = [
 ]
 
 
-class AsInALargeCorpus(LineMatching):
-    def masks(self, n_lines: int) -> list[int]:
-        return super().masks(10**9)
-
-
 @pytest.fixture(scope="module")
 def results(spark):
     docs, odd = table(spark, TEXTS.items()), table(spark, ODD)
+    loose = LineMatching(min_similarity=0.5)
     return side_by_side(
         spark,
         default=lambda: deduplicate_lines(docs),
         small_tiles=lambda: deduplicate_lines(docs, LineMatching(tile_lines=4)),
-        many_masks=lambda: deduplicate_lines(docs, AsInALargeCorpus()),
+        borderline=lambda: deduplicate_lines(table(spark, BORDERLINE.items())),
+        loose=lambda: deduplicate_lines(table(spark, FEW_WORDS.items()), loose),
         odd=lambda: deduplicate_lines(with_clashes(odd, "kept", "n_lines", "row")),
         dropped=lambda: drop_repeated_lines(odd),
         empty=lambda: deduplicate_lines(odd.limit(0)),
     )
 
 
-@pytest.mark.parametrize("run", ["default", "small_tiles", "many_masks"])
+@pytest.mark.parametrize("run", ["default", "small_tiles"])
 def test_the_first_line_of_each_connected_group_stays(results, run):
     assert_rows(results[run], by_comparing_all_pairs(TEXTS))
 
 
+def test_every_pair_within_the_threshold_is_found_at_any_length(results):
+    expected = [by_comparing_all_pairs({i: text})[0] for i, text in BORDERLINE.items()]
+    assert {row[-1] for row in expected} == {0, 1}
+    assert_rows(results["borderline"], expected)
+
+
+def test_the_search_widens_with_a_lower_threshold(results):
+    assert_rows(results["loose"], by_comparing_all_pairs(FEW_WORDS, words_per_edit=2))
+
+
 def test_nulls_repeats_long_lines_and_clashing_columns(results):
     assert results["odd"].column_names == ["doc_id", "text", "kept", "n_lines", "row", "n_removed"]
     expected = [
@@ -133,23 +147,3 @@ def test_simhash_is_a_vote_of_the_distinct_words_and_needs_no_python(spark):
     found = {row.id: row.simhash % 2**64 for row in signed.collect()}
     assert found == {number: simhash(words) for number, words in enumerate(lists) if words}
     assert "Python" not in physical_plan(signed)
-
-
-def test_signatures_within_three_bits_share_a_bucket():
-    masks = LineMatching().masks(n_lines=10**9)
-    for bits in combinations(range(64), 3):
-        assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in masks)
-
-
-def test_the_fewer_masks_of_a_small_corpus_let_all_candidates_meet():
-    few, many = map(LineMatching().masks, (1000, 10**9))
-    assert (len(few), len(many)) == (6, 20)
-    assert all(any(mask & part == part for part in few) for mask in many)
-
-
-@pytest.mark.parametrize(("n_words", "least_share"), [(20, 0.35), (50, 0.7), (100, 0.85)])
-def test_how_often_one_changed_word_leaves_lines_candidates(n_words, least_share):
-    random = Random(0)
-    lines = [prose(random, n_words) for _ in range(500)]
-    pairs = ((line.split(), edited(random, line, 1).split()) for line in lines)
-    assert np.mean([are_candidates(simhash(a), simhash(b)) for a, b in pairs]) >= least_share
