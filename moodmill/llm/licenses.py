@@ -1,10 +1,8 @@
 """Finding the licence of each file in source repositories, by Spark expressions only."""
 
 import math
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
@@ -16,19 +14,8 @@ from moodmill.workspace import Scratch
 # What a licence file gets whose wording matches no template.
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is compared with the templates if it holds one of these.
-_CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "public domain",
-    "permission",
-    "redistribut",
-    "released under",
-    "creative commons",
-    "cc by",
-    "cc0",
-)
+# The most that one occurrence adds to the square of a dampened count: (1 + ln n)^2 / n, at n = e.
+_SQUARE_PER_OCCURRENCE = 4 / math.e
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 # Where a text is cut: between lines, at lines without a word, and after sentences.
 _BREAKS = (r"\n", r"\n[^\p{LD}\n]*+\n", r"[.!?]\s")
@@ -39,7 +26,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each of `files` (doc_id, repo, path, text) its own licence, or else an inherited one.
 
-    Every line, paragraph and sentence that speaks of licensing, wherever it stands, is compared
+    Every line, paragraph and sentence, wherever it stands and whatever its words, is compared
     with `templates` (license, text), and so is a licence file as a whole: by the cosine of TF-IDF
     vectors over words and word pairs. Files with the same passages, like a common header, are
     compared once. A passage names its closest template, if that reaches `min_similarity`. A file
@@ -58,11 +45,16 @@ def scan_licenses(
     spark = files.sparkSession
     if templates is None:
         templates = literal_table(spark, common_templates(), "license", "text")
+    wordings = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
+    n_licenses = wordings.select("license").distinct().count()
+    unknown_idf = 1 + math.log(n_licenses + 1)
     with Scratch(spark, "licenses") as scratch:
-        listed = scratch.table(_with_passages(files))
+        index = scratch.table(_template_index(wordings, n_licenses))
+        may_match = _may_match(index, unknown_idf, min_similarity)
+        listed = scratch.table(_with_passages(files, may_match))
         notices = listed.where("notice IS NOT NULL").select("notice", "passages")
         distinct = notices.dropDuplicates(["notice"])
-        matches = _best_matches(distinct, templates, min_similarity, scratch)
+        matches = _best_matches(distinct, index, unknown_idf, min_similarity)
         unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
         matched = attach(listed.drop("passages"), matches, "notice").drop("notice")
         own = scratch.table(matched.withColumn("license", F.ifnull("license", unrecognised)))
@@ -74,12 +66,34 @@ def scan_licenses(
         return scratch.result(judged.select("doc_id", "repo", "path", *findings))
 
 
-def _has_cue(text: Column) -> Column:
-    return reduce(or_, map(text.contains, _CUES))
+def _may_match(index: DataFrame, unknown_idf: float, min_similarity: float) -> str:
+    """SQL that is true of every ``passage`` that reaches `min_similarity`, and of few others.
 
-
-def _with_passages(files: DataFrame) -> DataFrame:
-    """Replace the text by its ``passages`` and their digest ``notice``, both null without a cue."""
+    No cosine exceeds the share of a passage's length that lies in terms known to the templates.
+    That part is overestimated and the rest underestimated: n distinct unknown words stand in at
+    least n - 1 distinct unknown pairs.
+    """
+    # Terms are letters, digits and spaces, so they need no escapes. Maps are searched in order.
+    terms = index.orderBy(F.length("term"), "idf").select("term", "idf").collect()
+    if not terms:
+        return "false"
+    known = ", ".join(f"'{term}'" for term, _ in terms)
+    squares = ", ".join(f"'{term}', {_SQUARE_PER_OCCURRENCE * idf**2}D" for term, idf in terms)
+    pairs = "transform(ours, (word, i) -> get(ours, i - 1) || ' ' || word)"
+    known_part = f"""aggregate(ours || filter({pairs}, pair -> pair IN ({known})), 0D,
+                               (total, term) -> total + map({squares})[term])"""
+    n_unknown = "(size(array_distinct(words)) - size(array_distinct(ours)))"
+    unknown_part = f"greatest(2 * {n_unknown} - 1, 0) * {unknown_idf**2}D"
+    # Similarities are rounded, so one just below the threshold may still reach it.
+    share = max(min_similarity - 1e-6, 0) ** 2
+    # Arrays of one element give names to values that are needed more than once.
+    return rf"""exists(array(regexp_extract_all(passage, r'\p{{LD}}+', 0)), words ->
+        exists(array(filter(words, word -> word IN ({known}))), ours ->
+            size(ours) > 0 AND {1 - share}D * {known_part} >= {share}D * {unknown_part}))"""
+
+
+def _with_passages(files: DataFrame, may_match: str) -> DataFrame:
+    """Replace the text by the ``passages`` that may match and, if any, their digest ``notice``."""
     path = F.ifnull("path", F.lit(""))
     placed = files.select(
         "doc_id",
@@ -89,11 +103,12 @@ def _with_passages(files: DataFrame) -> DataFrame:
         path.rlike(_LICENSE_FILE).alias("is_license_file"),
         F.lower("text").alias("text"),
     )
-    whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
-    pieces = F.concat(whole, *(F.split("text", pattern) for pattern in _BREAKS))
-    passages = F.when(_has_cue(F.col("text")), F.array_distinct(F.filter(pieces, _has_cue)))
-    listed = placed.withColumn("passages", passages).drop("text")
-    return listed.withColumn("notice", F.sha2(F.to_json("passages"), 256))
+    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
+    pieces = F.array_distinct(F.concat(*(F.split("text", pattern) for pattern in _BREAKS)))
+    passages = F.array_union(whole, F.expr(f"filter(pieces, passage -> {may_match})"))
+    listed = placed.withColumn("pieces", pieces).withColumn("passages", passages)
+    notice = F.when(F.size("passages") > 0, F.sha2(F.to_json("passages"), 256))
+    return listed.withColumn("notice", notice).drop("text", "pieces")
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
@@ -117,16 +132,12 @@ def _template_index(templates: DataFrame, n_licenses: int) -> DataFrame:
 
 
 def _best_matches(
-    notices: DataFrame, templates: DataFrame, min_similarity: float, scratch: Scratch
+    notices: DataFrame, index: DataFrame, unknown_idf: float, min_similarity: float
 ) -> DataFrame:
     """(notice, similarity, license) for the notices in which some passage matches."""
-    wordings = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
-    n_licenses = wordings.select("license").distinct().count()
-    index = scratch.table(_template_index(wordings, n_licenses))
-
     passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
     terms = lookup(_term_weights(passages), index, ["term"], "left", salt_by="notice")
-    weight = F.col("tf") * F.ifnull("idf", F.lit(1 + math.log(n_licenses + 1)))
+    weight = F.col("tf") * F.ifnull("idf", F.lit(unknown_idf))
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "passage")))
     unit = terms.select("notice", "passage", "postings", (weight / norm).alias("share"))
     cosines = (

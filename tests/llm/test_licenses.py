@@ -37,12 +37,28 @@ TREE = [
     ("b", "notes", "Notes. All rights reserved.", ALL_RIGHTS_RESERVED, "notes"),
     ("b", "book", BOOK, "CC-BY-NC-4.0", "book"),
     ("b", "loose", LOOSE_NOTICE, "MPL-2.0", "loose"),
+    ("c", "header", "# CC-BY-NC-4.0\nprint(1)", "CC-BY-NC-4.0", "header"),
+    ("c", "COPYING", "GPLv3", "GPL-3.0", "COPYING"),
+    ("c", "main.py", "print(1)", "GPL-3.0", "COPYING"),
     (None, "LICENSE-B", "ISC License", "ISC", "LICENSE-B"),
     (None, "LICENSE-A", "SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "LICENSE-A"),
     (None, "tied", "x", "ISC", "LICENSE-B"),
 ]
 
 
+def garbled(random: Random) -> str:
+    """A made-up scrap of a template, with some words repeated and some foreign ones."""
+    words = re.findall(r"\w+", random.choice(list(common_templates()))[1])
+    words = words[random.randrange(len(words)) // 2 :]
+    for _ in range(random.randrange(6)):
+        extra = random.choice([prose(random, 1), random.choice(words)])
+        words.insert(random.randint(0, len(words)), extra)
+    return " ".join(words)
+
+
+SCRAPS = [garbled(Random(seed)) for seed in range(300)]
+
+
 @pytest.fixture(scope="module")
 def scans(spark):
     rows = [(None, *row[:3]) for row in TREE]
@@ -50,11 +66,16 @@ def scans(spark):
     templates = [("Mine", "Ask me for a licence"), (None, "x")]
     own = table(spark, templates, "license string, text string")
     asking = table(spark, [(1, "a", "x", "ASK me for a licence!"), (2, "a", "y", MIT)], FILES)
+    plain = table(spark, [("Ours", "Share it with friends")], "license string, text string")
+    sharing = table(spark, [(1, "a", "x", "x = 1\n# Share it, with friends")], FILES)
+    scraps = table(spark, [(i, "a", "x", text) for i, text in enumerate(SCRAPS)], FILES)
     return side_by_side(
         spark,
         tree=lambda: scan_licenses(files),
         empty=lambda: scan_licenses(files.limit(0)),
         own=lambda: scan_licenses(asking, own),
+        plain=lambda: scan_licenses(sharing, plain),
+        scraps=lambda: scan_licenses(scraps),
     )
 
 
@@ -78,10 +99,22 @@ def test_similarity_is_the_cosine_of_tfidf_vectors(scans):
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    ours = vector(LOOSE_NOTICE)
-    cosines = (sum(w * ours.get(t, 0) for t, w in vector(text).items()) for _, text in templates)
+    vectors = [vector(text) for _, text in templates]
+
+    def best(text: str) -> float:
+        ours = vector(text)
+        return max(sum(w * ours.get(t, 0) for t, w in theirs.items()) for theirs in vectors)
+
     [row] = (row for row in scans["tree"].to_pylist() if row["path"] == "loose")
-    assert row["similarity"] == approx(max(cosines), abs=1e-6) and row["similarity"] < 0.95
+    assert row["similarity"] == approx(best(LOOSE_NOTICE), abs=1e-6) and row["similarity"] < 0.95
+
+    expected = {i: cosine for i, cosine in enumerate(map(best, SCRAPS)) if cosine >= 0.6}
+    matched = (row for row in scans["scraps"].to_pylist() if row["license"])
+    assert {row["doc_id"]: row["similarity"] for row in matched} == approx(expected, abs=1e-6)
+
+
+def test_a_template_needs_no_word_about_licensing(scans):
+    assert_rows(scans["plain"].select(["doc_id", "license"]), [(1, "Ours")])
 
 
 def test_own_templates_replace_the_common_ones(scans):
