@@ -25,6 +25,10 @@ def fit_pii_model(examples: DataFrame, *, max_examples: int = 10_000) -> SemiMar
 
     A text is one short line, and its spans are (kind, start, end). Any kinds may occur. Rows with
     a null are ignored. `planted_examples` makes such rows where nobody has annotated any.
+
+    If every span holds an anchor (a digit, an "@", a bracketed "at" or the word after a title), the
+    model looks only at such spans. One without makes it score all spans of up to 16 tokens, which
+    is far slower. Spans that are longer, or that split a token, are reported in a warning.
     """
     lines = examples.select(F.translate("text", "\n", " ").alias("text"), "spans").dropna()
     sample = bounded_sample(lines, F.col("text"), max_examples).collect()
@@ -36,8 +40,8 @@ def personal_data(text: Column | str, model: SemiMarkovModel) -> Column:
     """The spans (kind, start, end, by_pattern) of a whole text, in code points, by their start.
 
     E-mail and IPv4 addresses, card numbers that pass Luhn's check and international phone numbers
-    are found by pattern, and may overlap each other. The model labels every line, and adds those of
-    its entities that touch none of them. Null and empty texts have no spans.
+    are found by pattern, and may overlap each other. The model adds those of its entities that
+    touch none of them; `fit_pii_model` says where it looks. Null and empty texts have no spans.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
     return per_text(text, lambda texts: pa.array(find_spans(texts, model), arrow_type), _SPANS)
@@ -56,14 +60,14 @@ def redacted(text: Column | str, model: SemiMarkovModel) -> Column:
 
 
 def find_spans(texts: pa.Array, model: SemiMarkovModel) -> list[list[tuple[str, int, int, bool]]]:
-    """The spans of each text. No span crosses a line, and a line without an anchor has none."""
+    """The spans of each text. No span crosses a line, and those of the patterns hold anchors."""
     split = pc.split_pattern(texts.fill_null(""), "\n")
     all_lines = split.flatten()
-    anchored = np.flatnonzero(pc.match_substring_regex(all_lines, ANCHOR))
-    lines = all_lines.take(anchored).to_pylist()
-    owners = pc.list_parent_indices(split).to_numpy()[anchored]
+    read = np.flatnonzero(pc.match_substring_regex(all_lines, ANCHOR if model.anchored else "."))
+    lines = all_lines.take(read).to_pylist()
+    owners = pc.list_parent_indices(split).to_numpy()[read]
     before = np.append(0, np.cumsum(pc.utf8_length(all_lines).to_numpy() + 1))
-    offsets = (before[anchored] - before[split.offsets.to_numpy()[owners]]).tolist()
+    offsets = (before[read] - before[split.offsets.to_numpy()[owners]]).tolist()
 
     by_model: list[list[Span]] = [[] for _ in lines]
     for number, span in model.find(lines):

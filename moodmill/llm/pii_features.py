@@ -11,7 +11,7 @@ from moodmill.llm.pii_patterns import luhn_sum
 
 MAX_SPAN_TOKENS = 16
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-# Every entity holds the end of a match of this: a digit, an "at" or what follows a title.
+# An anchor is a token in which a match of this ends: a digit, an "at" or what follows a title.
 ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(TITLES)})\.? \S"
 
 _ANCHOR = re.compile(ANCHOR, re.ASCII)
@@ -36,9 +36,12 @@ class Candidates(NamedTuple):
 
 
 class Tokens:
-    """The runs of letters and digits and the single symbols of lines, with a break around each."""
+    """The runs of letters and digits and the single symbols of lines, with a break around each.
 
-    def __init__(self, lines: Sequence[str]):
+    Unless `anchored`, every token counts as an anchor, and so all bounded spans are candidates.
+    """
+
+    def __init__(self, lines: Sequence[str], anchored: bool):
         text = "\n".join(["", *lines, ""])
         spellings: dict[str, int] = {}
         found = (
@@ -49,7 +52,7 @@ class Tokens:
         self._traits = np.fromiter(map(_traits_of, spellings), _TRAITS)
         self._is_break = self._codes == spellings["\n"]
         self._is_spaced = np.append(False, starts[1:] > ends[:-1]).astype(np.uint64)
-        self._is_anchor = np.zeros(len(starts), bool)
+        self._is_anchor = np.full(len(starts), not anchored)
         anchors = np.fromiter((match.end() for match in _ANCHOR.finditer(text)), np.int32)
         self._is_anchor[starts.searchsorted(anchors) - 1] = True
         # For each token, the latest word or line break up to it.

@@ -5,6 +5,7 @@ entity scores the weights of its features for its kind, plus a transition weight
 follows another. Labellings are as likely as the exponentials of their total scores.
 """
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -36,6 +37,8 @@ class _Lesson(NamedTuple):
     lines: np.ndarray
     places: np.ndarray
     truth: np.ndarray
+    # The annotated spans that are no candidates.
+    missed: list[Span]
 
 
 @dataclass(frozen=True)
@@ -45,20 +48,34 @@ class SemiMarkovModel:
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
+    # Whether every entity that it learnt from holds an anchor. Otherwise it scores all spans.
+    anchored: bool
 
     @classmethod
     def fit(cls, lines: Sequence[str], spans: Sequence[Sequence[Span]]) -> "SemiMarkovModel":
-        """Maximise the likelihood of the spans of short lines, in random order, by AdaGrad."""
+        """Maximise the likelihood of the spans of short lines, in random order, by AdaGrad.
+
+        Warns of spans that cannot be learnt, as they are too long or do not consist of tokens.
+        """
         kinds = tuple(sorted({span.kind for entities in spans for span in entities}))
-        steps = [slice(at, at + _LINES_PER_STEP) for at in range(0, len(lines), _LINES_PER_STEP)]
-        lessons = [_lesson(lines[step], spans[step], kinds) for step in steps or [slice(0)]]
+        lessons, anchored = _lessons(lines, spans, kinds, anchored=True), True
+        if _missed(lessons):
+            wider = _lessons(lines, spans, kinds, anchored=False)
+            if _missed(wider) != _missed(lessons):
+                lessons, anchored = wider, False
+        if missed := _missed(lessons):
+            warnings.warn(
+                f"{len(missed)} annotated spans cannot be learnt, as they are not 1 to"
+                f" {MAX_SPAN_TOKENS} whole tokens. The first are {missed[:5]}.",
+                stacklevel=2,
+            )
         seen = np.concatenate([lesson.spans.features for lesson in lessons])
         is_entity = np.concatenate([lesson.truth >= 0 for lesson in lessons])
         distinct, counts = np.unique(seen, return_counts=True)
         features = np.union1d(distinct[counts >= _MIN_COUNT], seen[is_entity])
 
         shapes = ((len(features) + 1, len(kinds)), (len(kinds), len(kinds)))
-        model = cls(kinds, features, *map(np.zeros, shapes))
+        model = cls(kinds, features, *map(np.zeros, shapes), anchored)
         squares = [np.full(shape, 0.01) for shape in shapes]
         for lesson, rows in _EPOCHS * [(each, model._rows(each.spans)) for each in lessons]:
             parameters, gradients = (model.weights, model.transitions), model._ascent(lesson, rows)
@@ -69,7 +86,7 @@ class SemiMarkovModel:
 
     def find(self, lines: Sequence[str]) -> Iterator[tuple[int, Span]]:
         """The entities of the likeliest labelling, each with the number of its line."""
-        tokens = Tokens(lines)
+        tokens = Tokens(lines, self.anchored)
         scored = ((spans, self._scores(self._rows(spans))) for spans in tokens.candidates())
         for start, end, kind in best_labelling(scored, self.transitions):
             span = Span(self.kinds[kind], int(tokens.start[start]), int(tokens.end[end - 1]))
@@ -85,7 +102,7 @@ class SemiMarkovModel:
 
     def _ascent(self, lesson: _Lesson, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the log likelihood: what is observed less what the model expects."""
-        spans, lines, places, truth = lesson
+        spans, lines, places, truth, _ = lesson
         cells = (places, lines, spans.lengths - 1)
         extent = ((places + spans.lengths).max(initial=0), lines.max(initial=0) + 1)
         potentials = np.zeros((*extent, MAX_SPAN_TOKENS, len(self.kinds)))
@@ -109,14 +126,18 @@ def expectations(potentials: np.ndarray, links: np.ndarray) -> tuple[np.ndarray,
     """The probability of each entity and the expected count of each transition.
 
     `potentials`, by start, line, length - 1 and kind, and `links` are exponentials of scores. This
-    is the forward-backward algorithm, with state 0 for a plain token.
+    is the forward-backward algorithm, with state 0 for a plain token. Sums are rescaled at every
+    place, since they would overflow within a few hundred tokens.
     """
     n_places, n_lines, max_length, n_kinds = potentials.shape
     entry = np.vstack([np.ones(n_kinds), links])
     forward = np.zeros((n_lines, n_places + max_length + 1, n_kinds + 1))
     forward[:, 0, 0] = 1
     arriving = np.empty_like(potentials)
+    scales = np.ones((*forward.shape[:2], 1))
     for place in range(n_places):
+        scales[:, place] = forward[:, place].sum(axis=1, keepdims=True)
+        forward[:, place : place + max_length] /= scales[:, place, None]
         arriving[place] = (forward[:, place] @ entry)[:, None] * potentials[place]
         forward[:, place + 1 : place + 1 + max_length, 1:] += arriving[place]
         forward[:, place + 1, 0] = forward[:, place].sum(axis=1)
@@ -125,10 +146,12 @@ def expectations(potentials: np.ndarray, links: np.ndarray) -> tuple[np.ndarray,
     backward[:, n_places] = 1 / forward[:, n_places].sum(axis=1, keepdims=True)
     pairs = np.zeros_like(links)
     for place in reversed(range(n_places)):
-        beyond = backward[:, place + 1 : place + 1 + max_length, 1:]
+        ahead = slice(place + 1, place + 1 + max_length)
+        rescaled = backward[:, ahead] * (1 / scales[:, ahead]).cumprod(axis=1)
+        beyond = rescaled[:, :, 1:]
         arriving[place] *= beyond
         leaving = (potentials[place] * beyond).sum(axis=1)
-        backward[:, place] = backward[:, place + 1, :1] + leaving @ entry.T
+        backward[:, place] = rescaled[:, 0, :1] + leaving @ entry.T
         pairs += forward[:, place, 1:].T @ leaving
     return arriving, pairs * links
 
@@ -164,13 +187,26 @@ def _score(option: tuple) -> float:
     return option[0]
 
 
-def _lesson(lines: Sequence[str], spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> _Lesson:
-    tokens = Tokens(lines)
+def _lessons(
+    lines: Sequence[str], spans: Sequence[Sequence[Span]], kinds: Sequence[str], anchored: bool
+) -> list[_Lesson]:
+    steps = [slice(at, at + _LINES_PER_STEP) for at in range(0, len(lines) or 1, _LINES_PER_STEP)]
+    return [_lesson(Tokens(lines[step], anchored), spans[step], kinds) for step in steps]
+
+
+def _missed(lessons: Sequence[_Lesson]) -> list[Span]:
+    return [span for lesson in lessons for span in lesson.missed]
+
+
+def _lesson(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> _Lesson:
     found = Candidates(*map(np.concatenate, zip(*tokens.candidates(), strict=True)))
     line = tokens.line[found.starts]
     starts, ends = tokens.start[found.starts], tokens.end[found.starts + found.lengths - 1]
-    truth = np.full(len(line), -1)
+    truth, missed = np.full(len(line), -1), []
     for number, entities in enumerate(spans):
         for kind, start, end in entities:
-            truth[(line == number) & (starts == start) & (ends == end)] = kinds.index(kind)
-    return _Lesson(found, line, found.starts - tokens.breaks[line] - 1, truth)
+            is_same = (line == number) & (starts == start) & (ends == end)
+            truth[is_same] = kinds.index(kind)
+            if not is_same.any():
+                missed.append(Span(kind, start, end))
+    return _Lesson(found, line, found.starts - tokens.breaks[line] - 1, truth, missed)

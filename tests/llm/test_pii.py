@@ -14,8 +14,8 @@ from pytest import approx
 from moodmill.llm.pii import find_spans, fit_pii_model, personal_data, redacted
 from moodmill.llm.pii_examples import planted_examples, planted_line
 from moodmill.llm.pii_features import Candidates
-from moodmill.llm.pii_patterns import pattern_spans
-from moodmill.llm.semi_markov import best_labelling, expectations
+from moodmill.llm.pii_patterns import Span, pattern_spans
+from moodmill.llm.semi_markov import SemiMarkovModel, best_labelling, expectations
 from tests.llm.support import prose, table, with_clashes
 
 SCRAPS = [*"@.+- ()a%é1", "255", "256", "007", "b.c", "4111111111111111", "1.2.3", "555 0100"]
@@ -119,6 +119,33 @@ def test_spans_and_redaction_of_whole_texts(spark, model):
         assert sorted(certain) == sorted(pattern_spans(row.text or ""))
 
 
+def test_annotated_spans_without_digits_or_titles_are_learnt_and_found():
+    def example(seed: int) -> tuple[str, list[Span]]:
+        random = Random(seed)
+        kind, cue, value = [
+            ("name", "signed", prose(random, 2).title()),
+            ("email", "write to", f"{prose(random, 1)} at example dot com"),
+            ("secret", "password:", prose(random, 3).replace(" ", "")),
+        ][seed % 3]
+        before = f"{prose(random, 3)} {cue} "
+        return f"{before}{value} {prose(random, 2)}", [Span(kind, len(before), len(before + value))]
+
+    lines, spans = zip(*map(example, range(630)))
+    learnt = SemiMarkovModel.fit(lines[:600], spans[:600])
+    assert find_spans(pa.array(lines[600:]), learnt) == [[(*one, False)] for [one] in spans[600:]]
+
+
+def test_spans_that_cannot_be_learnt_are_reported():
+    lines, spans = ["id4711", "1 " * 17], [[Span("id", 2, 6)], [Span("id", 0, 33)]]
+    with pytest.warns(UserWarning, match="2 annotated spans"):
+        SemiMarkovModel.fit(lines, spans)
+
+
+def test_chances_stay_finite_if_every_span_of_a_long_line_is_a_candidate():
+    chances, _ = expectations(np.ones((1000, 1, 16, 8)), np.ones((8, 8)))
+    assert np.isfinite(chances).all() and 0 < chances[0].sum() < 1
+
+
 def test_a_model_without_examples_leaves_the_patterns(spark):
     blank = fit_pii_model(planted_examples(table(spark, []), n_lines=1).limit(0))
     assert find_spans(pa.array(["1.2.3.4 or (212) 555-0187"]), blank) == [[("ip", 0, 7, True)]]
