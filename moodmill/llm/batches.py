@@ -15,6 +15,8 @@ _SLICE = 4096
 _SLICES = "start bigint, numbers array<double>"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Work = Callable[[pa.Array], pa.Array]
+
 
 def bound_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
     """Limit the Arrow batches that Spark sends to Python, unless the session has its own limit.
@@ -26,11 +28,17 @@ def bound_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
         spark.conf.set(_BATCH_BYTES, max_bytes)
 
 
-def per_text(text: Column | str, work: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
+def per_text(text: Column | str, work: Work, data_type: str) -> Column:
     """A column that `work` computes from one portion of whole texts at a time."""
+    return per_text_with(text, lambda: work, data_type)
+
+
+def per_text_with(text: Column | str, prepare: Callable[[], Work], data_type: str) -> Column:
+    """Like `per_text`, for work with a state of its own, which `prepare` sets up in each task."""
 
     @F.arrow_udf(data_type)
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = prepare()
         return (work(texts[part]) for texts in batches for part in portions(texts))
 
     # This keeps the optimiser from running it twice, for a filter and for the result.

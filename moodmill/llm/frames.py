@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.operators.ranking import number_rows
+
 # A sieve has this many words of 64 bits, which bounds its broadcast whatever it is filled with.
 _SIEVE_WORDS = 1 << 18
 
@@ -46,6 +48,17 @@ def attach(rows: DataFrame, table: DataFrame, *on: str, how: str = "left") -> Da
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
+def numbered_within(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position``, from 0, among the ``n_fellows`` rows that have its `key`.
+
+    Unlike a window, this sorts a key with very many rows in many tasks.
+    """
+    ranked = number_rows(rows, [key, *order], "position")
+    extent = F.min("position").alias("_first"), F.count("*").alias("n_fellows")
+    placed = attach(ranked, ranked.groupBy(key).agg(*extent), key)
+    return placed.withColumn("position", F.expr("position - _first")).drop("_first")
+
+
 def sieved(rows: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
     """Flag every row whose `column` occurs in `keys`, and some others, without moving any row.
 

@@ -1,14 +1,14 @@
 """Reading the pieces and scores of a SentencePiece model file."""
 
-import os
 import struct
 from collections import defaultdict
 from io import BytesIO
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 
+from moodmill.llm.tokenizer_files import tokenizer_file
+
 _DEFAULT_FILE = "piece_bpe_32k.model"
 _WHITESPACE_MARKER = "▁".encode()
 # Field numbers and enumerations of the model's protocol buffer.
@@ -39,7 +39,7 @@ def read_piece_model(path: str | None = None) -> PieceModel:
     A unigram model's scores are log probabilities. Other models only rank their pieces, and get the
     log probabilities of Zipf's law for those ranks.
     """
-    model = _fields(Path(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)).read_bytes())
+    model = _fields(tokenizer_file(path, _DEFAULT_FILE).read_bytes())
     surfaces, scores, text_ids, byte_ids = [], [], [], {}
     for number, piece in enumerate(map(_fields, model[_PIECES])):
         text, kind = _last(piece, _TEXT, b""), _last(piece, _KIND, _NORMAL)

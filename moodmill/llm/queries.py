@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import spread
+from moodmill.llm import bpe
 from moodmill.llm.batches import bound_batches
 from moodmill.llm.decontamination import find_contamination
+from moodmill.llm.digests import ids_sha256, sha256_of_parts
 from moodmill.llm.embeddings import embedding_groups
 from moodmill.llm.frames import literal_table
 from moodmill.llm.jaccard import jaccard_groups
@@ -14,6 +16,7 @@ from moodmill.llm.piece_model import read_piece_model
 from moodmill.llm.pii import fit_pii_model, personal_data
 from moodmill.llm.pii_examples import planted_examples
 from moodmill.llm.pii_patterns import PATTERN_KINDS
+from moodmill.llm.prefix_trie import PrefixTrie
 from moodmill.llm.quality import MIN_GOOD_SCORE, QualityClassifier, score_quality
 from moodmill.llm.unigram import UnigramTokenizer, decode, encode
 from moodmill.llm.urls import apply_list, apply_mined, mine_rules
@@ -28,6 +31,8 @@ URL_RULES = (
 )
 # Spark cuts no split smaller than this, so a table with less per core leaves some cores idle.
 _LEAST_SPLIT_BYTES = 4 << 20
+# Ids that differ in no more than these lowest bits are listed in one row.
+_LISTED_ID_BITS = 12
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,6 +101,19 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of their decoded text."""
+    model = bpe.read_bpe_model()
+    ids = bpe.encode(F.ifnull("text", F.lit("")), model)
+    encoded = read_texts(spark, data_dir).select("doc_id", ids.alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of what the patterns find, and all spans as a string."""
     texts = read_texts(spark, data_dir)
@@ -126,3 +144,17 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under links of 75% Jaccard similarity on five-word shingles."""
     return jaccard_groups(read_texts(spark, data_dir))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node's counts, with a digest of the ascending ids of the conversations that end there."""
+    ranges = trie.endings.dropna().groupBy(
+        "node", F.shiftright("conv_id", _LISTED_ID_BITS).alias("range")
+    )
+    listed = ranges.agg(F.expr("array_join(sort_array(collect_list(conv_id)), ',') AS ends"))
+    ends = sha256_of_parts(listed, "node", "range", ",")
+    return trie.nodes.join(ends, "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id"),
+        *("n_convs", "n_children", "n_leaves", "saved_tokens"),
+        "ifnull(ends, sha2('', 256)) AS ends_sha256",
+    )

@@ -3,10 +3,13 @@
 from functools import partial
 from hashlib import sha256
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from moodmill.llm import queries, queries_sql
 from tests.llm.support import side_by_side
+from tests.llm.test_bpe import FILE, ids_by
 from tests.llm.test_pii import by_plain_patterns
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -15,7 +18,10 @@ STATED = {
     "embedding_duplicates": queries_sql.EMBEDDING_DUPLICATES,
     "contamination": queries_sql.CONTAMINATION,
 }
-FITTED = "deduplicated_lines url_verdicts quality_scores personal_data_spans piece_ids".split()
+FITTED = [
+    *("deduplicated_lines", "url_verdicts", "quality_scores", "personal_data_spans"),
+    *("piece_ids", "bpe_digests"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +70,15 @@ def test_every_document_is_decoded_to_itself(results, texts):
     assert_rows(results["piece_ids"].select(["doc_id", "round_trips"]), [(i, True) for i in texts])
 
 
+def test_bpe_digests_are_those_of_the_tokenizers_library(results, texts):
+    def digests(ids: list[int], text: str) -> list[str]:
+        return [sha256(data).hexdigest() for data in (np.array(ids, "<u4"), text.encode())]
+
+    encoded = zip(texts, ids_by(Tokenizer.from_file(FILE), list(texts.values())), strict=True)
+    expected = [(doc_id, len(ids), *digests(ids, texts[doc_id])) for doc_id, ids in encoded]
+    assert_rows(results["bpe_digests"], expected)
+
+
 def test_all_matches_of_the_patterns_are_among_the_spans(results, texts):
     rows = results["personal_data_spans"].to_pylist()
     assert sorted(row["doc_id"] for row in rows) == sorted(texts)
