@@ -14,4 +14,4 @@ class TrainingError(MoodmillError):
 
 
 class TooLargeError(MoodmillError):
-    """A table that is short by nature, such as a stop list, is far too long to be one."""
+    """A table that has to be held in memory, such as a stop list, is too large for that."""

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 SEPARATOR = "_"
 _FIELD_TYPES = {"term": "string", "n": "int", "idx": "bigint", "raw_val": "double", "val": "double"}
@@ -74,7 +73,7 @@ def known_grams(
     def weigh_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms = pd.Index(vocabulary.value["term"].to_numpy())
         for bags in batches:
-            doc_of, columns = _weighed(bags, orders, terms, vocabulary.value, weighting)
+            doc_of, columns = weighed_grams(bags, orders, terms, vocabulary.value, weighting)
             chosen = [columns[source] for source in fields.values()]
             grams = pa.StructArray.from_arrays(chosen, list(fields))
             order = doc_of.argsort(kind="stable")
@@ -85,35 +84,10 @@ def known_grams(
     return weigh_grams(bag)
 
 
-def with_least_strength(
-    bag_type: StructType, orders: Sequence[int], vocabulary: Broadcast, weighting: str, count: int
-) -> Column:
-    """The ``bag`` with one more field: the ``least_strength`` of its `count` strongest grams.
-
-    A gram's strength is its absolute raw value times its ``peak`` in the vocabulary. The field is 0
-    for a text with fewer known grams.
-    """
-
-    @F.arrow_udf(StructType(list(bag_type)).add("least_strength", "double"))
-    def rank_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        terms = pd.Index(vocabulary.value["term"].to_numpy())
-        for bags in batches:
-            doc_of, known = _weighed(bags, orders, terms, vocabulary.value, weighting)
-            strengths = np.abs(known["raw_val"]) * known["peak"]
-            order = np.lexsort((-strengths, doc_of))
-            ranks = np.arange(len(order)) - doc_of[order].searchsorted(doc_of[order]) + 1
-            last, least = order[ranks == count], np.zeros(len(bags))
-            least[doc_of[last]] = strengths[last]
-            names = [*bags.type.names, "least_strength"]
-            yield pa.StructArray.from_arrays([*bags.flatten(), least], names)
-
-    return rank_grams("bag")
-
-
-def _weighed(
+def weighed_grams(
     bags: pa.Array, orders: Sequence[int], terms: pd.Index, vocabulary: pa.Table, weighting: str
 ) -> tuple[np.ndarray, dict]:
-    """For each known gram, the number of its bag and its fields."""
+    """For each gram that `terms` knows, the number of its bag, and its fields by name."""
     lists = [bags.field(f"order_{order}") for order in orders]
     grams = pa.concat_arrays([each.flatten() for each in lists])
     coded = grams.field("term").dictionary_encode()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
-from moodmill.functions.labels import per_class
+from moodmill.operators.scoring import class_and_probabilities
 from moodmill.sources.releases import Release
 from moodmill.workspace import write_table
 
@@ -18,10 +18,7 @@ def verdicts(release: Release, texts: DataFrame) -> DataFrame:
     ``top_words`` names those words, ``top_score`` is the first one's largest absolute score and
     ``words`` holds every listed word with its score for each class.
     """
-    per_model = []
-    for name in release.models:
-        per_model.append(F.col(f"{name}.pred").alias(f"{name}_pred"))
-        per_model.extend(per_class(f"{name}.proba", f"{name}_p"))
+    per_model = (column for name in release.models for column in class_and_probabilities(name))
     return release.score(texts, explain=EXPLAINED_MODEL).select(
         *other_columns(texts, "text"),
         *per_model,

@@ -1,23 +1,26 @@
-"""Applying softmax models: a join of grams to weights, then one sum per document and class.
+"""Applying softmax models: one sum of weighted grams per document and class, then the softmax.
 
+Models that fit in a task are broadcast, and a document is summed within its row: nothing is
+shuffled and no state is kept, so this also runs on a stream. Larger ones are joined to the grams.
 Several models are scored side by side, each in working columns that end in its number, or slot.
-The sums are spelled out class by class, which keeps all of it inside Spark's generated code.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import Broadcast
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import concurrently, other_columns, union_all
-from moodmill.functions.grams import with_least_strength
+from moodmill.functions.labels import per_class
+from moodmill.functions.products import SharedModel, model_sums
 from moodmill.functions.sums import sql_sum
 from moodmill.operators.features import Featurizer, orders_of
 from moodmill.operators.joins import lookup
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries
+from moodmill.session import BROADCAST_BYTES
 
 # How many words explain a text.
 TOP_WORDS = 15
@@ -30,21 +33,21 @@ class TextModel(Featurizer):
 
     bias: tuple[float, ...]
 
-    def with_cutoff(self, docs: DataFrame, count: int) -> DataFrame:
-        """Add ``_cutoff``, a strength that each document's `count` weightiest words all reach."""
-        if not self.fits_in_tasks():
-            return docs.withColumn("_cutoff", F.lit(0.0))
-        bag_type, spec = docs.schema["bag"].dataType, self.spec
-        bag = with_least_strength(bag_type, spec.orders, self._peaks, spec.weighting, count)
-        # A little lower, in case Spark rounds the same strength another way.
-        cutoff = F.col("bag.least_strength") * (1 - 1e-9)
-        return docs.withColumn("bag", bag).withColumn("_cutoff", cutoff)
-
     @cached_property
-    def _peaks(self) -> Broadcast:
-        peak = "greatest(array_max(weights), -array_min(weights)) AS peak"
-        terms = self.vocabulary.selectExpr("term", "idf", peak).toArrow()
-        return self.vocabulary.sparkSession.sparkContext.broadcast(terms.combine_chunks())
+    def shared(self) -> SharedModel:
+        """The model, broadcast once. Only for those that `fit_in_tasks`."""
+        weights = (f"weights[{label}] AS w_{label}" for label in range(len(self.bias)))
+        terms = self.vocabulary.selectExpr("term", "idf", *weights).toArrow().sort_by("term")
+        placed = terms.append_column("place", [np.arange(len(terms))]).combine_chunks()
+        broadcast = self.vocabulary.sparkSession.sparkContext.broadcast(placed)
+        return SharedModel(broadcast, self.spec.orders, self.spec.weighting, len(self.bias))
+
+
+def fit_in_tasks(models: Collection[TextModel]) -> bool:
+    """Whether the models are, all together, small enough to broadcast."""
+    spark = next(iter(models)).vocabulary.sparkSession
+    extents = concurrently(spark, lambda model: model.extent, dict(enumerate(models)))
+    return sum(extent.n_bytes for extent in extents.values()) <= BROADCAST_BYTES.of(spark)
 
 
 def score(
@@ -67,14 +70,11 @@ def score(
     A document without known grams is scored by the biases alone. `explain` names a model whose
     weightiest terms are added as ``words``, an array of (term, strength, scores).
     """
-    carried = [*other_columns(docs, "bag"), "n_terms"]
-    slots = list(enumerate(models.values()))
-    totals = [total for slot, model in slots for total in _totals(slot, model)]
-    if explain is not None:
-        docs = models[explain].with_cutoff(docs, top_words)
-        totals.append(_weightiest_words(list(models).index(explain), models[explain], top_words))
-    summed = _matches(docs, list(models.values())).groupBy(*carried).agg(*map(F.expr, totals))
-    scored = _with_softmax(summed, [_logits(slot, model) for slot, model in slots])
+    carried, listed = [*other_columns(docs, "bag"), "n_terms"], list(models.values())
+    explained = None if explain is None else list(models).index(explain)
+    sums = _sums_within_rows if fit_in_tasks(listed) else _sums_by_join
+    summed = sums(docs, listed, explained, top_words)
+    scored = _with_softmax(summed, [_logits(slot, model) for slot, model in enumerate(listed)])
     results = [F.struct(*_fields(slot, fields)).alias(name) for slot, name in enumerate(models)]
     return scored.select(*carried, *results, *([] if explain is None else ["words"]))
 
@@ -98,6 +98,31 @@ def class_and_confidence(model: str) -> list[Column]:
     return [F.col(f"{model}.{field}").alias(f"{model}_{field}") for field in ("pred", "confidence")]
 
 
+def class_and_probabilities(model: str) -> list[Column]:
+    """Likewise as <model>_pred, <model>_p_negative, <model>_p_neutral and <model>_p_positive."""
+    pred = F.col(f"{model}.pred").alias(f"{model}_pred")
+    return [pred, *per_class(f"{model}.proba", f"{model}_p")]
+
+
+def _sums_within_rows(
+    docs: DataFrame, models: Sequence[TextModel], explained: int | None, top_words: int
+) -> DataFrame:
+    shared = concurrently(docs.sparkSession, lambda model: model.shared, dict(enumerate(models)))
+    sums = model_sums("bag", list(shared.values()), explained, top_words)
+    return docs.withColumn("bag", sums).select(*other_columns(docs, "bag"), "bag.*")
+
+
+def _sums_by_join(
+    docs: DataFrame, models: Sequence[TextModel], explained: int | None, top_words: int
+) -> DataFrame:
+    """The sums are spelled out class by class, which keeps them inside Spark's generated code."""
+    totals = [total for slot, model in enumerate(models) for total in _totals(slot, model)]
+    if explained is not None:
+        totals.append(_weightiest_words(explained, models[explained], top_words))
+    by_document = _matches(docs, models).groupBy(*other_columns(docs, "bag"), "n_terms")
+    return by_document.agg(*map(F.expr, totals))
+
+
 def _merged_vocabulary(models: Sequence[TextModel]) -> DataFrame:
     """One row per gram with every model's idf and weights, so that a gram is looked up once."""
     stacked = union_all(
@@ -154,11 +179,11 @@ def _logits(slot: int, model: TextModel) -> list[str]:
 
 
 def _weightiest_words(slot: int, model: TextModel, count: int) -> str:
-    """An aggregate over those of a document's grams that reach its cut-off."""
+    """An aggregate over a document's known grams."""
     scores = [f"_w_{slot}_{label} * _value_{slot}" for label in range(len(model.bias))]
     strength = f"array_max(array({', '.join(f'abs({score})' for score in scores)}))"
     word = f"struct(-{strength} AS weakness, term, array({', '.join(scores)}) AS scores)"
-    ranked = f"sort_array(collect_list(if({strength} >= _cutoff, {word}, NULL)))"
+    ranked = f"sort_array(collect_list(if(_value_{slot} IS NULL, NULL, {word})))"
     listed = "struct(word.term AS term, -word.weakness AS strength, word.scores AS scores)"
     return f"transform(slice({ranked}, 1, {count}), word -> {listed}) AS words"
 

@@ -13,6 +13,17 @@ def literal(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, and from the root of that."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted plain names in a folder that match a pattern. A missing folder has none."""
     file_system, location = locate(spark, f"{literal(folder)}/{pattern}")

@@ -14,7 +14,14 @@ from moodmill.errors import NoReleaseError
 from moodmill.frames import union_all
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.features import FeatureSpec, orders_of
-from moodmill.operators.scoring import VERDICT, TextModel, one_row_per_model, predictions, score
+from moodmill.operators.scoring import (
+    VERDICT,
+    TextModel,
+    fit_in_tasks,
+    one_row_per_model,
+    predictions,
+    score,
+)
 from moodmill.sources.ledger import Entry, Ledger
 
 T = TypeVar("T")
@@ -32,6 +39,10 @@ class Release:
         """The release reduced to one of its models."""
         return Release(self.release_id, self.cleaner, {name: self.models[name]})
 
+    def fits_in_tasks(self) -> bool:
+        """Whether its models are broadcast, so that each text is scored within its row."""
+        return fit_in_tasks(self.models.values())
+
     def docs(self, texts: DataFrame) -> DataFrame:
         """The texts, cleaned and counted as the models need them."""
         return self.cleaner.count(texts, orders_of(model.spec for model in self.models.values()))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodmill.sources.ledger import Ledger
 
@@ -39,10 +39,14 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Handle a micro-batch, which may be empty or may have been handled before."""
 
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        """Where the prepared stream goes: to `process`, unless a job can do without batches."""
+        return prepared.writeStream.foreachBatch(self.process)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. It ends once caught up, unless told to run `every` '10 seconds', say."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.sink(self.prepare(stream)).trigger(**trigger)
         with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 

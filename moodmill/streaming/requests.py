@@ -3,31 +3,38 @@
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
 from datetime import datetime
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from moodmill.frames import union_all
+from moodmill.errors import TooLargeError
+from moodmill.frames import other_columns, small_table, union_all
 from moodmill.functions import utc
 from moodmill.functions.labels import class_columns
 from moodmill.functions.parsing import request_text
+from moodmill.functions.products import WORDS_TYPE
 from moodmill.jobs.score import verdicts
 from moodmill.operators.features import MODEL_SPECS
+from moodmill.sources import files
 from moodmill.sources.ledger import MergedTable
 from moodmill.sources.releases import Release, ReleaseCatalog
 from moodmill.streaming.base import StreamJob
 
 # The state is split to suit all requests ever seen; a batch usually needs far fewer tasks.
 _CALLS_PER_TASK = 200_000
-_QUARANTINE_SCHEMA = "request_id bigint, received_at timestamp, body string"
+# So many releases stay broadcast, for the calls that come late.
+_RELEASES_KEPT = 4
+# The folder in which Spark's Parquet sink lists the files of all finished batches.
+_SINK_LOG = "_spark_metadata"
 _VERDICT_SCHEMA = (
     "request_id bigint, status string,"
     " tfidf_pred int, tfidf_p_negative double, tfidf_p_neutral double, tfidf_p_positive double,"
     " ngram_pred int, ngram_p_negative double, ngram_p_neutral double, ngram_p_positive double,"
-    " top_words string, words array<struct<term:string,strength:double,scores:array<double>>>"
+    f" top_words string, words {WORDS_TYPE}"
 )
 _HOURLY_SCHEMA = (
     "hour_start timestamp, n_invalid bigint, n_negative bigint, n_neutral bigint,"
@@ -71,65 +78,111 @@ def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.take(firsts)
 
 
-class ScoringStream(RequestJob):
-    """Answers every request with one frozen release, and keeps invalid bodies in a quarantine."""
+class AnsweringJob(RequestJob):
+    """A job that appends one answer per request to a single Parquet table, in <folder>/answers.
 
-    def __init__(self, spark: SparkSession, folder: str, release: Release):
+    The table has a folder for each ``status``, however many batches there have been. That of
+    'invalid' is the quarantine: only its rows keep their ``body``.
+    """
+
+    answer_schema = _VERDICT_SCHEMA
+
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.release = release
+        self._table = f"{folder}/answers"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        calls = super().prepare(stream)
+        return calls.selectExpr(
+            "request_id AS doc_id",
+            "IF(text IS NULL, 'invalid', 'ok') AS status",
+            "received_at",
+            "IF(text IS NULL, body, NULL) AS body",
+            "text",
+        )
+
+    @abstractmethod
+    def answered(self, calls: DataFrame) -> DataFrame:
+        """Replace the ``text`` of prepared calls by their answers."""
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        valid, invalid = batch.where("text IS NOT NULL"), batch.where("text IS NULL")
-        texts = valid.selectExpr("request_id AS doc_id", "'ok' AS status", "text")
-        answers = [
-            verdicts(self.release, texts).withColumnRenamed("doc_id", "request_id"),
-            invalid.selectExpr("request_id", "'invalid' AS status"),
-        ]
-        quarantine = invalid.select("request_id", "received_at", "body")
-        self.ledger.commit(batch_no, {"answers": union_all(answers), "quarantine": quarantine})
+        """Commit the batch's files, then move them into the table. A replay moves what is left."""
+        answers = self.answered(batch).withColumnRenamed("doc_id", "request_id")
+        entry = self.ledger.commit(batch_no, {"answers": answers}, partition_by="status")
+        for status in files.names_in(self.spark, f"{entry.path}/answers", "status=*"):
+            staged = f"{entry.path}/answers/{status}"
+            for name in files.names_in(self.spark, staged, "part-*"):
+                files.move(self.spark, f"{staged}/{name}", f"{self._table}/{status}/{name}")
 
     def answers(self) -> DataFrame:
-        """One row per request: 'ok' with its `score.verdicts`, or 'invalid' with nulls."""
-        return self.ledger.read("answers", _VERDICT_SCHEMA)
+        """One row per request. Those that are 'ok' have their `score.verdicts`, others nulls."""
+        return self._stored().drop("received_at", "body")
 
     def quarantine(self) -> DataFrame:
-        return self.ledger.read("quarantine", _QUARANTINE_SCHEMA)
+        """The invalid requests as they came."""
+        invalid = self._stored().where("status = 'invalid'")
+        return invalid.select("request_id", "received_at", "body")
+
+    def _stored(self) -> DataFrame:
+        schema = f"{self.answer_schema}, received_at timestamp, body string"
+        no_rows = small_table(self.spark, [], schema)
+        if not files.exists(self.spark, self._table):
+            return no_rows
+        stored = self.spark.read.schema(schema).parquet(files.literal(self._table))
+        return stored.select(no_rows.columns)
+
+
+class ScoringStream(AnsweringJob):
+    """Answers every request with one frozen release, as 'ok' or 'invalid'.
+
+    If the models fit in a task, all of this is one streaming query into Spark's own Parquet sink.
+    Larger ones are joined to each micro-batch. A folder stays with the way it was begun.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, release: Release):
+        super().__init__(spark, folder)
+        self.release = release
+
+    def sink(self, prepared: DataFrame) -> DataStreamWriter:
+        if self.release.fits_in_tasks() and self.ledger.latest() is None:
+            calls = prepared.coalesce(self.spark.sparkContext.defaultParallelism)
+            answers = self.answered(calls).withColumnRenamed("doc_id", "request_id")
+            writer = answers.writeStream.format("parquet").partitionBy("status")
+            return writer.option("path", self._table)
+        if files.exists(self.spark, f"{self._table}/{_SINK_LOG}"):
+            raise TooLargeError(f"Only models that can be broadcast can go on in {self.folder}.")
+        return super().sink(prepared)
+
+    def answered(self, calls: DataFrame) -> DataFrame:
+        scored, is_valid = verdicts(self.release, calls), F.col("status") == "ok"
+        results = other_columns(scored, *calls.columns)
+        return scored.withColumns({name: F.when(is_valid, F.col(name)) for name in results})
 
 
-class SwappingScoringStream(RequestJob):
-    """Answers every request with the release that was in service when it was received.
+class SwappingScoringStream(AnsweringJob):
+    """Answers every request with the ``release_id`` that was in service when it was received.
 
-    The catalog is consulted for each batch, so a new release is taken up without a restart.
+    A valid request from before the first release is told 'not_trained'. The catalog is consulted
+    for each batch, so a new release is taken up without a restart.
     """
 
+    answer_schema = f"{_VERDICT_SCHEMA}, release_id bigint"
+
     def __init__(self, spark: SparkSession, folder: str, catalog: ReleaseCatalog):
         super().__init__(spark, folder)
         self.catalog = catalog
-        self._load = cache(catalog.load)
+        self._load = lru_cache(_RELEASES_KEPT)(catalog.load)
 
-    def handle(self, batch: DataFrame, batch_no: int) -> None:
-        status = (
-            F.when(F.col("text").isNull(), "invalid")
-            .when(F.col("release_id").isNull(), "not_trained")
-            .otherwise("ok")
-        )
-        routed = batch.withColumn("release_id", _in_service(self.catalog.published())).select(
-            F.col("request_id").alias("doc_id"), "release_id", status.alias("status"), "text"
-        )
+    def answered(self, calls: DataFrame) -> DataFrame:
+        status = F.expr("IF(status = 'ok' AND release_id IS NULL, 'not_trained', status)")
+        dated = calls.withColumn("release_id", _in_service(self.catalog.published()))
+        routed = dated.withColumn("status", status)
         answerable = routed.where("status = 'ok'")
         answers = [routed.where("status != 'ok'").drop("text")]
         for (release_id,) in answerable.select("release_id").distinct().collect():
             texts = answerable.where(f"release_id = {release_id}")
             answers.append(verdicts(self._load(release_id), texts))
-        table = union_all(answers).withColumnRenamed("doc_id", "request_id")
-        self.ledger.commit(batch_no, {"answers": table})
-
-    def answers(self) -> DataFrame:
-        """One row per request and its ``release_id``: 'ok', 'invalid' or 'not_trained'.
-
-        The first kind has its `score.verdicts`, and the others have nulls.
-        """
-        return self.ledger.read("answers", f"{_VERDICT_SCHEMA}, release_id bigint")
+        return union_all(answers)
 
 
 def in_brief(answers: DataFrame, *more: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from threading import Event
 
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodmill import TrainingError
+from moodmill.errors import TooLargeError
 from moodmill.jobs.training_queue import TrainRequest
 from moodmill.plans import incremental_sql
+from moodmill.session import BROADCAST_BYTES
 from moodmill.sources.ledger import Ledger
 from moodmill.sources.tables import SCHEMAS, as_texts
 from moodmill.streaming.monitors import AccuracyStream, VocabularyStream
@@ -26,7 +29,15 @@ from moodmill.streaming.requests import (
 from moodmill.streaming.service import Service
 from moodmill.training.text import weight_listing
 from tests.awkward_data import MONDAY, OVERSIZED_BODIES, write_rows
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, settings, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    paths_read,
+    rows_of,
+    run_sql,
+    settings,
+    stopped_at,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -77,13 +88,45 @@ def run_on_calls(spark, tables, tmp_path, job_class, models):
     )
 
 
-def test_each_call_is_answered_once(spark, tables, release, tmp_path):
-    job = run_on_calls(spark, tables, tmp_path, ScoringStream, release)
+def assert_answered_once(job, tables):
     assert_matches_sql(job.answers().drop("words"), incremental_sql.STREAM_SCORE, tables.folder)
     calls = tables.read("predict_requests").drop("sent_at").distinct()
     invalid = calls.join(job.answers().where("status = 'invalid'"), "request_id", "semi")
     assert_rows(job.quarantine(), rows_of(invalid))
-    assert list(tmp_path.glob("job/progress/state/**/*.changelog"))
+    assert list(Path(job.folder).glob("progress/state/**/*.changelog"))
+
+
+def test_each_call_is_answered_once_into_one_table(spark, tables, release, tmp_path):
+    feed, rows = Feed(spark, tmp_path, "predict_requests"), rows_in(tables, "predict_requests")
+    reader = spark.readStream.schema(SCHEMAS[feed.table]).option("maxFilesPerTrigger", 1)
+    stream, folder = reader.parquet(str(feed.folder)), tmp_path / "job"
+    assert ScoringStream(spark, str(folder), release).answers().isEmpty()
+    for start in range(3):
+        feed.deliver(rows[start::4])
+    ScoringStream(spark, str(folder), release).catch_up(stream)
+
+    # As after a stop just before Spark noted the last batch, with a failed task's file left over.
+    for note in ("2", ".2.crc"):
+        (folder / "progress/commits" / note).unlink()
+    written = next(folder.glob("answers/status=ok/part-*"))
+    written.with_name("part-failed.parquet").write_bytes(written.read_bytes())
+    feed.deliver(rows)
+    job = ScoringStream(spark, str(folder), release).catch_up(stream)
+
+    assert_answered_once(job, tables)
+    with paths_read() as paths:
+        job.answers()
+    folders = {path.name for path in folder.glob("answers/**/") if path.name != "answers"}
+    assert len(paths) == 1 and folders == {"status=ok", "status=invalid", "_spark_metadata"}
+    with settings(spark, {BROADCAST_BYTES.key: 0}), pytest.raises(TooLargeError):
+        job.start(stream)
+
+
+def test_each_call_is_answered_once_by_models_beyond_a_task(spark, tables, release, tmp_path):
+    with settings(spark, {BROADCAST_BYTES.key: 0}):
+        job = run_on_calls(spark, tables, tmp_path, ScoringStream, release)
+    assert_answered_once(job, tables)
+    assert {path.name for path in tmp_path.glob("job/answers/*")} == {"status=ok", "status=invalid"}
 
 
 def test_each_call_gets_the_release_of_its_time(spark, tables, tmp_path):
