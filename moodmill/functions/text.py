@@ -17,9 +17,10 @@ from moodmill.functions.porter import stem
 # not depend on the JVM's locale.
 _CAPITALS = string.ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 _LOWER_CASE = string.ascii_lowercase + "ik"
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 # Any other character, except white space. The cheap first class passes over almost all of a
 # text, which makes this several times faster than a single negated class.
-_UNWANTED = rf"[^a-z ](?<![{_CAPITALS}\p{{IsWhite_Space}}\x1c-\x1f])"
+_UNWANTED = rf"[^a-z ](?<![{_CAPITALS}{_WHITE_SPACE}])"
 _STEMS_CACHED_PER_TASK = 1 << 19
 
 
@@ -33,6 +34,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(normalize(text), F.lit("[a-z]+"), 0)
 
 
+def sentences(text: Column | str) -> Column:
+    """A text cut at all white space that follows a '.', '!' or '?'. Null gives null."""
+    return F.split(text, f"(?<=[.!?])[{_WHITE_SPACE}]++")
+
+
 def is_one_of(word: Column, words: Collection[str]) -> Column:
     """Whether `word` is in a fixed set; Spark turns the list into a hash set."""
     return word.isin(sorted(words))

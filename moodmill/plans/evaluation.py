@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from moodmill.frames import on_grid, small_table, spread, stack
 from moodmill.functions.text import mentions
 from moodmill.operators import metrics
+from moodmill.operators.curves import curve_areas
 from moodmill.operators.features import MODEL_SPECS
 from moodmill.operators.sampling import with_split
 from moodmill.sources.releases import predictions_by_release
@@ -64,6 +65,11 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.calibration(_rated_predictions(Tables(spark, data_dir)))
 
 
+def roc_pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each current model ranks a class above the rest: ROC area and average precision."""
+    return curve_areas(_rated_predictions(Tables(spark, data_dir)), MODEL_SPECS)
+
+
 def accuracy_by_film(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and mean loss per film, to find those on which the current models fail."""
     predictions = _rated_predictions(Tables(spark, data_dir), "film_id", "sentence_id")

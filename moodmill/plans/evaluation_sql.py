@@ -50,6 +50,25 @@ CALIBRATION_BINS = statement(
        WINDOW upwards AS (PARTITION BY model ORDER BY bin_no DESC)""",
 )
 
+ROC_PR_AREAS = statement(
+    published(RATED),
+    """scores AS (
+        SELECT model, label AS truth, unnest([0, 1, 2]) AS class, round(unnest([p0, p1, p2]), 9) p
+        FROM predictions),
+    placed AS (
+        SELECT model, class AS label, truth = class AS is_hit,
+               count_if(NOT is_hit) OVER (curve ORDER BY p)
+                   - count_if(NOT is_hit) OVER (PARTITION BY model, class, p) / 2 AS n_beaten,
+               avg(is_hit::INT) OVER (curve ORDER BY p DESC) AS share
+        FROM scores WINDOW curve AS (PARTITION BY model, class))""",
+    """SELECT model, label,
+              count(*) FILTER (is_hit) AS n_label, count(*) FILTER (NOT is_hit) AS n_other,
+              sum(n_beaten) FILTER (is_hit) / nullif(n_label * n_other, 0) AS roc_auc,
+              avg(share) FILTER (is_hit) AS average_precision
+       FROM (SELECT model, unnest([0, 1, 2]) AS label FROM biases)
+       LEFT JOIN placed USING (model, label) GROUP BY model, label""",
+)
+
 ACCURACY_BY_FILM = statement(
     published(RATED),
     f"""SELECT film_id, model, count(*) AS n_rows, count(DISTINCT sentence_id) AS n_sentences,

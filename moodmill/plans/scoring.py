@@ -9,6 +9,7 @@ from moodmill.frames import small_table
 from moodmill.functions import utc
 from moodmill.functions.labels import NEGATIVE, POSITIVE, class_columns, class_name, per_class
 from moodmill.jobs.score import score_table
+from moodmill.jobs.sentences import score_sentences, sentence_mix
 from moodmill.operators.features import MODEL_ORDERS, MODEL_SPECS
 from moodmill.operators.metrics import agreement
 from moodmill.operators.scoring import VERDICT, score
@@ -35,6 +36,14 @@ def score_and_explain(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumnRenamed("doc_id", "review_id").drop("words")
 
 
+def sentence_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and store every sentence, and give each review's mix and its two extreme sentences."""
+    tables = Tables(spark, data_dir)
+    release, reviews = tables.releases.load(), tables.texts("reviews")
+    scored = score_sentences(release, reviews, new_folder(spark, "sentences"))
+    return sentence_mix(scored, reviews, release.models).withColumnRenamed("doc_id", "review_id")
+
+
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phrase's class and class probabilities under both current models."""
     predictions = _current_predictions(Tables(spark, data_dir), "phrases")

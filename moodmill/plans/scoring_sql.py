@@ -1,6 +1,6 @@
 """DuckDB statements of the exact queries in `scoring`."""
 
-from moodmill.plans.shared_sql import PHRASES, REVIEWS, published, statement, utc
+from moodmill.plans.shared_sql import PHRASES, REVIEWS, WHITE_SPACE, published, statement, utc
 
 _LAST_TWO = "release_id IN (SELECT release_id FROM model_releases ORDER BY 1 DESC LIMIT 2)"
 
@@ -8,6 +8,30 @@ SCORE_AND_EXPLAIN = statement(
     published(REVIEWS), "SELECT doc_id AS review_id, * EXCLUDE (doc_id) FROM explained"
 )
 
+# Bars are no part of any term, so they can mark the cuts.
+_PIECES = rf"""
+    SELECT (review_id, piece_no)::VARCHAR AS doc_id, * FROM (
+        SELECT review_id, generate_subscripts(pieces, 1) AS piece_no, unnest(pieces) AS text
+        FROM (SELECT review_id, replace(review_text, '|', '#') AS plain,
+                     split(regexp_replace(plain, '([.!?])[{WHITE_SPACE}]', '\1|', 'g'), '|') pieces
+              FROM reviews))"""
+
+SENTENCE_SENTIMENT = statement(
+    published(_PIECES),
+    """sentences AS (
+        SELECT *, row_number() OVER (PARTITION BY review_id, model ORDER BY piece_no) AS number
+        FROM predictions WHERE n_terms > 0)""",
+    """SELECT review_id, model, count(number) AS n_sentences,
+              count(*) FILTER (pred = 0) AS n_negative, count(*) FILTER (pred = 1) AS n_neutral,
+              count(*) FILTER (pred = 2) AS n_positive,
+              first(number ORDER BY round(p0, 9) DESC, number) AS worst_sentence,
+              first(p0 ORDER BY round(p0, 9) DESC, number) AS worst_p,
+              first(number ORDER BY round(p2, 9) DESC, number) AS best_sentence,
+              first(p2 ORDER BY round(p2, 9) DESC, number) AS best_p
+       FROM (SELECT review_id, model FROM reviews, biases)
+       LEFT JOIN sentences USING (review_id, model) GROUP BY review_id, model""",
+)
+
 PREDICT_PROBA = statement(
     published(PHRASES),
     """SELECT phrase_id, model, pred, p0 AS p_negative, p1 AS p_neutral, p2 AS p_positive

@@ -18,7 +18,7 @@ STOP_SET = """stop_set AS (
                        'really', 'truly', 'just', 'only'))"""
 
 # Unicode's White_Space characters and the four ASCII separators.
-_SPACE = (
+WHITE_SPACE = (
     r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
@@ -44,7 +44,7 @@ def statement(*parts: str) -> str:
 
 
 def normalized(text: str) -> str:
-    return f"regexp_replace(lower(coalesce({text}, '')), '[^a-z{_SPACE}]', '', 'g')"
+    return f"regexp_replace(lower(coalesce({text}, '')), '[^a-z{WHITE_SPACE}]', '', 'g')"
 
 
 def utc(instant: str) -> str:

@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill import MoodmillError, workspace
+from moodmill import MoodmillError, verdicts, workspace
 from moodmill.errors import TooLargeError
 from moodmill.frames import fetch_few, spread
 from moodmill.functions.grams import gram_bag
 from moodmill.operators.joins import lookup
+from moodmill.operators.scoring import score
 from moodmill.operators.sketches import frequent_grams
 from moodmill.plans import corpus_sql, features_sql, named_queries, scoring_sql, training_sql
 from moodmill.session import BROADCAST_BYTES, BROADCAST_WEIGHTS, ROWS_PER_KEY
-from tests.support import assert_matches_sql, physical_plan, settings
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of, settings
 
 NO_BROADCASTS = {
     BROADCAST_BYTES.key: 0,
@@ -28,6 +29,7 @@ NO_BROADCASTS = {
         ("ngram_fit_transform", features_sql),
         ("bag_of_words", features_sql),
         ("score_and_explain", scoring_sql),
+        ("sentence_sentiment", scoring_sql),
         ("gradient_step", training_sql),
     ],
 )
@@ -68,13 +70,24 @@ def test_texts_are_cleaned_once_and_nothing_is_cross_joined(spark, awkward_dir,
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_scoring_large_input_shuffles_only_one_row_per_text(spark, release):
+def test_scoring_and_explaining_large_input_shuffles_nothing(spark, release):
     texts = spark.range(10**12).selectExpr("id AS doc_id", "string(id) AS text")
     assert spread(texts, "doc_id") is texts
-    text_side, model_side = physical_plan(release.score(texts)).split("BroadcastExchange")
-    above, below = text_side.split("Exchange hashpartitioning")
-    assert "Range" in below and "Range" not in model_side
-    assert "partial_sum" in below.splitlines()[1] and "Join" not in above
+    plan = physical_plan(verdicts(release, texts).where("tfidf_pred != ngram_pred"))
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
+
+
+def test_scoring_within_the_row_equals_scoring_by_join(spark, tables, release):
+    def scored():
+        fields = ("n_known", "n_matched", "logits", "proba", "pred")
+        docs = release.docs(tables.texts("reviews"))
+        rows = score(docs, release.models, fields, explain="ngram", top_words=4)
+        words = ("words.term", "words.strength", "words.scores")
+        return rows.select("doc_id", "n_terms", "tfidf.*", "ngram.*", *words)
+
+    within_rows = rows_of(scored())
+    with settings(spark, NO_BROADCASTS):
+        assert_rows(scored(), within_rows)
 
 
 @pytest.mark.parametrize("form", ["transform", "vectors"])
@@ -84,10 +97,11 @@ def test_featurising_large_input_shuffles_nothing(spark, release, form):
     assert "Exchange hashpartitioning" not in plan and plan.count("EvalPython") == 1
 
 
-def test_scans_are_pruned_and_filtered(spark, awkward_dir):
+def test_scans_are_pruned_and_filtered(spark, awkward_dir, release):
     plan = physical_plan(named_queries()["confusion_matrix"](spark, awkward_dir))
     assert "struct<phrase_id:bigint,phrase:string,sentiment:int>" in plan
-    assert "IsNotNull(sentiment)" in plan and "EqualTo(release_id,9)" in plan
+    assert "IsNotNull(sentiment)" in plan
+    assert "EqualTo(release_id,9)" in physical_plan(release.models["tfidf"].vocabulary)
 
 
 def test_frequent_grams_keep_their_bounds_when_the_summaries_overflow(spark):
