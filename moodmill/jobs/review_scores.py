@@ -1,15 +1,13 @@
 """A stored table of review scores, kept current as reviews are edited, added and withdrawn."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import other_columns
+from moodmill.frames import other_columns, union_all
 from moodmill.operators.joins import lookup
 from moodmill.operators.scoring import class_and_confidence
-from moodmill.sources.ledger import Ledger, MergedTable
+from moodmill.sources.buckets import Buckets
+from moodmill.sources.ledger import SNAPSHOT_EVERY, Entry, Ledger
 from moodmill.sources.releases import Release
 from moodmill.workspace import checkpoint
 
@@ -19,8 +17,7 @@ _SCHEMA = (
 )
 # Later versions sort higher.
 _VERSION = "struct(edited_at, edit_id)"
-# A batch tells the stored edits which of about this many ranges of ids it touches.
-_ID_RANGES = 64
+_ROWS_PER_BUCKET = 4_000_000
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -30,35 +27,26 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest.select("review_id", "row.*")
 
 
-def within_reach(reviews: DataFrame) -> Column:
-    """A few ranges of ``review_id`` that cover `reviews`, as a filter that a scan can skip by."""
-    low, high = reviews.select(F.min("review_id"), F.max("review_id")).first()
-    width = 1 if low is None else (high - low) // _ID_RANGES + 1
-    by_range = reviews.groupBy(F.expr(f"review_id DIV {width}"))
-    ranges = by_range.agg(F.min("review_id"), F.max("review_id")).collect()
-    return reduce(or_, (F.col("review_id").between(*ends) for _, *ends in ranges), F.lit(False))
-
-
-def _in_id_order(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("review_id").sortWithinPartitions("review_id")
-
-
-def _compacted(rows: DataFrame) -> DataFrame:
-    return _in_id_order(latest_versions(rows))
-
-
 class ReviewScores:
-    """The score table in a folder: the original reviews' scores, and beside them those of edits.
+    """The score table in a folder, as three layers of which each overrides those before it:
 
-    The originals are written once. A merge never reads them, as any edit beats an original, and a
-    read only filters them. The edits keep their versions, withdrawn ones too, so the outcome does
-    not depend on how they are batched, ordered or repeated.
+    1. the scores of the original reviews, written once;
+    2. each review's latest edit, as of the last fold;
+    3. the batches of edits since then, which are folded into the second every `fold_every`.
+
+    The first two are bucketed alike by ``review_id``, so a read shuffles only the third. The edits
+    keep their versions, withdrawn ones too, so the outcome does not depend on how they are batched,
+    ordered or repeated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, release: Release):
+    def __init__(
+        self, spark: SparkSession, folder: str, release: Release, fold_every: int = SNAPSHOT_EVERY
+    ):
         self.release = release
+        self._fold_every = fold_every
         self._originals = Ledger(spark, f"{folder}/originals")
-        self._edits = MergedTable(Ledger(spark, f"{folder}/edits"), _SCHEMA, _compacted)
+        self._folds = Ledger(spark, f"{folder}/folds")
+        self._batches = Ledger(spark, f"{folder}/edits")
 
     def load_reviews(self, reviews: DataFrame) -> None:
         """Start the table with the scores of (review_id, review_text), unless that is done."""
@@ -71,24 +59,23 @@ class ReviewScores:
             "false AS withdrawn",
             "review_text",
         )
-        self._originals.commit(1, {"scores": self._scored(originals)})
+        buckets = Buckets("review_id", self._n_buckets(reviews), "review_id")
+        self._originals.commit(1, {"rows": self._scored(originals)}, buckets=buckets)
 
     def merge_edits(self, batch_no: int, edits: DataFrame) -> None:
         """Apply batch 1, 2, ... of (edit_id, review_id, edited_at, withdrawn, review_text).
 
-        Only reviews that the batch really changes are scored again. Edits are stored in order of
-        ``review_id``, so only the earlier ones near the batch's ids are read.
+        Only reviews that the batch really changes are scored again. A batch that is in already
+        changes nothing, and new ones must come in ascending order.
         """
-        if self._edits.has(batch_no):
-            return
-        winners = checkpoint(latest_versions(edits))
-        edited = winners.select("review_id")
-        nearby = self._edits.stored_rows().where(within_reach(edited))
-        stored = lookup(nearby, edited, ["review_id"], salt_by="edit_id")
-        versions = stored.groupBy("review_id").agg(F.expr(f"max({_VERSION}) AS stored"))
-        compared = winners.join(versions, "review_id", "left")
-        changes = compared.where(f"stored IS NULL OR {_VERSION} > stored").drop("stored")
-        self._edits.merge(batch_no, _in_id_order(self._scored(changes)))
+        if not self._batches.get(batch_no):
+            if (latest := self._batches.latest()) and batch_no < latest.number:
+                raise ValueError(f"Batch {batch_no} comes too late: {latest.number} is merged.")
+            self._batches.commit(batch_no, {"rows": self._scored(self._changes(edits))})
+        if len(unfolded := self._unfolded()) >= self._fold_every:
+            folded = _overlaid(self._edit_layers())
+            buckets = Buckets("review_id", self._n_buckets(folded), "edited_at")
+            self._folds.commit(unfolded[-1].number, {"rows": folded}, buckets=buckets)
 
     def merge_backlog(self, edits: DataFrame, n_batches: int) -> None:
         """Apply a whole feed of edits as the next `n_batches`, each an equal span of edit ids."""
@@ -97,19 +84,58 @@ class ReviewScores:
             return
         span = (high - low) // n_batches + 1
         starts = range(low, high + 1, span)
-        for batch_no, start in enumerate(starts, start=self._edits.ledger.next_number()):
+        for batch_no, start in enumerate(starts, start=self._batches.next_number()):
             in_span = F.col("edit_id").between(start, min(start + span - 1, high))
             self.merge_edits(batch_no, edits.where(in_span))
 
     def read(self) -> DataFrame:
         """The reviews that are not withdrawn, each with its winning ``edit_id`` and its scores."""
-        edits = self._edits.stored_rows()
-        edited = edits.selectExpr("review_id", "true AS is_edited").distinct()
-        originals = self._originals.read("scores", _SCHEMA)
-        marked = lookup(originals, edited, ["review_id"], "left", salt_by="review_id")
-        current = marked.where("is_edited IS NULL").drop("is_edited").union(latest_versions(edits))
+        current = _overlaid([*_latest_rows(self._originals), *self._edit_layers()])
         return current.where("NOT withdrawn").drop("edited_at", "withdrawn")
 
+    def rivals_of(self, edits: DataFrame) -> DataFrame:
+        """The stored edits that could beat any of these: none that is older than all of them.
+
+        Folds are sorted by time, so the scan skips the past however scattered the reviews are.
+        """
+        [earliest] = edits.select(F.unix_micros(F.min("edited_at"))).first()
+        stored = union_all([*_latest_rows(self._folds), self._recent_edits()])
+        return stored.where(F.col("edited_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+
+    def _changes(self, edits: DataFrame) -> DataFrame:
+        """The edits that beat all others so far. Any edit beats an original, so none is read."""
+        winners = checkpoint(latest_versions(edits))
+        edited = winners.select("review_id")
+        stored = lookup(self.rivals_of(winners), edited, ["review_id"], salt_by="edit_id")
+        versions = stored.groupBy("review_id").agg(F.expr(f"max({_VERSION}) AS stored"))
+        compared = winners.join(versions, "review_id", "left")
+        return compared.where(f"stored IS NULL OR {_VERSION} > stored").drop("stored")
+
+    def _edit_layers(self) -> list[DataFrame]:
+        # A fold may come between the two listings. In this order it repeats edits, and loses none.
+        recent = latest_versions(self._recent_edits())
+        if bucketed := self._originals.latest() or self._folds.latest():
+            # Otherwise Spark would deal out the buckets to match the aggregate's partitions.
+            recent = recent.repartition(bucketed.buckets.count, "review_id")
+        return [*_latest_rows(self._folds), recent]
+
+    def _recent_edits(self) -> DataFrame:
+        return self._batches.read("rows", _SCHEMA, self._unfolded())
+
+    def _unfolded(self) -> list[Entry]:
+        fold, batches = self._folds.latest(), []
+        for batch in self._batches.newest_first():
+            if fold and batch.number <= fold.number:
+                break
+            batches.insert(0, batch)
+        return batches
+
+    def _n_buckets(self, rows: DataFrame) -> int:
+        if bucketed := self._originals.latest() or self._folds.latest():
+            return bucketed.buckets.count
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        return max(rows.count() // _ROWS_PER_BUCKET, n_cores)
+
     def _scored(self, versions: DataFrame) -> DataFrame:
         texts = versions.withColumnsRenamed({"review_id": "doc_id", "review_text": "text"})
         return self.release.score(texts).select(
@@ -120,3 +146,16 @@ class ReviewScores:
             *class_and_confidence("tfidf"),
             *class_and_confidence("ngram"),
         )
+
+
+def _latest_rows(ledger: Ledger) -> list[DataFrame]:
+    latest = ledger.latest()
+    return [latest.table("rows")] if latest else []
+
+
+def _overlaid(layers: list[DataFrame]) -> DataFrame:
+    """Each review's row in the last layer that has one."""
+    visible = []
+    for layer in layers:
+        visible = [*(lower.join(layer, "review_id", "anti") for lower in visible), layer]
+    return union_all(visible)

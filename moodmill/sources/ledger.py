@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from moodmill.frames import concurrently, other_columns, small_table
 from moodmill.sources import files
+from moodmill.sources.buckets import Buckets
 
 SNAPSHOT_EVERY = 32
 _PAGE_ENTRIES = 256
@@ -52,8 +53,15 @@ class Entry:
     def table_names(self) -> list[str]:
         return list(self._manifest["tables"])
 
+    @property
+    def buckets(self) -> Buckets | None:
+        stated = self._manifest.get("buckets")
+        return stated and Buckets(*stated)
+
     def table(self, name: str) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][name])
+        if self.buckets and self.buckets.key in schema.names:
+            return self.buckets.read(self.spark, f"{self.path}/{name}", schema)
         return self.spark.read.schema(schema).parquet(files.literal(f"{self.path}/{name}"))
 
 
@@ -90,22 +98,29 @@ class Ledger:
         tables: Mapping[str, DataFrame],
         note: dict | None = None,
         partition_by: str | None = None,
+        buckets: Buckets | None = None,
     ) -> Entry:
         """Write an entry. If that number is already committed, return it and write nothing.
 
-        The tables that have a column `partition_by` get a folder for each of its values.
+        The tables that have a column `partition_by` get a folder for each of its values, and
+        those that have the key of `buckets` are bucketed by it.
         """
         if existing := self.get(number):
             return existing
         path = f"{self._page_of(number)}/{number:08}_{uuid.uuid4().hex[:12]}"
 
         def write(name: str) -> None:
-            columns = [column for column in tables[name].columns if column == partition_by]
-            tables[name].write.partitionBy(*columns).parquet(f"{path}/{name}")
+            table = tables[name]
+            if buckets and buckets.key in table.columns:
+                buckets.write(table, f"{path}/{name}")
+            else:
+                columns = [column for column in table.columns if column == partition_by]
+                table.write.partitionBy(*columns).parquet(f"{path}/{name}")
 
         concurrently(self.spark, write, {name: name for name in tables})
         manifest = {
             "note": note or {},
+            "buckets": buckets,
             "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
         }
         files.write_text(self.spark, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=1))

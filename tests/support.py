@@ -53,6 +53,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_paths(rows: DataFrame) -> set[str]:
+    """The folders whose rows, or anything made of them, the plan of a query shuffles."""
+
+    def visit(node, is_shuffled: bool) -> Iterator[str]:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from visit(node.executedPlan(), is_shuffled)
+        if kind == "FileSourceScanExec" and is_shuffled:
+            yield node.relation().location().rootPaths().head().toString()
+        if kind != "BroadcastExchangeExec":
+            for child in map(children.apply, range(children.size())):
+                yield from visit(child, is_shuffled or kind == "ShuffleExchangeExec")
+
+    return set(visit(rows._jdf.queryExecution().executedPlan(), False))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str | int]) -> Iterator[None]:
     """Change some of the session's settings for a `with` block."""
