@@ -1,19 +1,20 @@
 """Tab-separated files: as trusted tables, or line by line for `jobs.ingest` to validate."""
 
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from moodmill.errors import MoodmillError
-from moodmill.frames import small_table, union_all
+from moodmill.frames import small_table
+from moodmill.functions.parsing import tsv_fields, unquote
 from moodmill.operators.joins import lookup
-from moodmill.sources import files
+from moodmill.sources.splits import read_raw_records
 from moodmill.workspace import checkpoint
 
+# What a file's header says: its line end, its number of fields and where the wanted ones stand.
+_LAYOUT_SCHEMA = "file string, has_returns boolean, width int, places array<int>"
 # Quotes inside a quoted field are doubled, backslashes are ordinary and nothing is trimmed.
 _DIALECT = {
     "sep": "\t",
@@ -32,47 +33,45 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n", emptyValue="").csv(folder)
 
 
-def read_tsv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: str,
-    *,
-    multiline: bool = True,
-    line_end: str = "\n",
-) -> DataFrame:
-    """Read the columns that `schema` declares, by name, from files that share one header.
+def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns that `schema` declares, picked by name from files with headers.
 
-    Empty text fields give ''. A record that does not fit the schema fails the read. A file whose
-    fields may span lines is read by a single task; without `multiline`, large files are split.
+    Quoted fields may span lines, and large files are still read in parallel splits. Files may
+    differ in their columns and line ends. Empty lines are skipped; empty fields give '' as text and
+    null otherwise. A record that does not fit its header or the schema fails the read.
     """
-    options = {"multiLine": multiline, "lineSep": line_end, "enforceSchema": False}
-    reader = spark.read.options(**_DIALECT, **options, mode="FAILFAST")
-    wanted = {field.name: field for field in StructType.fromDDL(schema)}
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    if missing := [name for name in wanted if name not in header]:
-        raise MoodmillError(f"The header of {path} lacks {', '.join(missing)}.")
-    fields = [wanted.get(name, StructField(name, StringType())) for name in header]
-    return reader.schema(StructType(fields)).csv(path).select(*wanted).fillna("")
+    return read_records(spark, [path], schema).drop("file", "position")
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Like `read_tsv`, for files whose headers and line ends may differ.
+    """Like `read_tsv`, plus each record's ``file`` and ``position``: the line it begins on."""
+    wanted, (headers, records) = StructType.fromDDL(schema), read_raw_records(spark, paths)
+    layouts = [_layout(file, header, wanted.names) for file, header in headers.items()]
+    described = small_table(spark, layouts, _LAYOUT_SCHEMA)
+    bare = r"IF(has_returns AND endswith(record, '\r'), left(record, length(record) - 1), record)"
+    split = (
+        lookup(records, described, ["file"], salt_by="line_no")
+        .withColumn("record", F.expr(bare))
+        .where("record != ''")
+        .withColumn("fields", tsv_fields(F.col("record")))
+    )
+    values = (_value(number, field) for number, field in enumerate(wanted))
+    return split.select(*values, "file", F.col("line_no").alias("position"))
 
-    Adds ``file`` and ``position``, which ascends through each file.
-    """
-    starts = spark.read.text(list(paths), lineSep="\n").where("_metadata.file_block_start = 0")
-    lines = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id())
-    headers = lines.toDF("file", "line", "id").groupBy("file").agg(F.min_by("line", "id"))
-    alike = defaultdict(list)
-    # One row for each file, as in the listing that Spark holds anyway.
-    for file, header in headers.collect():
-        alike[header].append(files.literal(unquote(file)))
-    tables = [
-        read_tsv(spark, group, schema, line_end="\r\n" if header.endswith("\r") else "\n")
-        for header, group in alike.items()
-    ] or [small_table(spark, [], schema)]
-    place = {"file": F.input_file_name(), "position": F.monotonically_increasing_id()}
-    return union_all(table.withColumns(place) for table in tables)
+
+def _layout(file: str, header: str, wanted: Sequence[str]) -> tuple:
+    names = [name.strip('"') for name in header.removesuffix("\r").split("\t")]
+    if missing := [name for name in wanted if name not in names]:
+        raise MoodmillError(f"The header of {file} lacks {', '.join(missing)}.")
+    return file, header.endswith("\r"), len(names), list(map(names.index, wanted))
+
+
+def _value(number: int, field: StructField) -> Column:
+    text = unquote(F.get("fields", F.col("places")[number]))
+    value = text if field.dataType == StringType() else text.try_cast(field.dataType)
+    fits = (F.array_size("fields") == F.col("width")) & (value.isNotNull() | (text == ""))
+    fault = F.format_string("Line %d of %s does not fit the header or schema.", "line_no", "file")
+    return F.when(fits, value).otherwise(F.raise_error(fault)).alias(field.name)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

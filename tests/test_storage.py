@@ -6,12 +6,13 @@ from unittest.mock import patch
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from moodmill import MoodmillError, NoReleaseError, ReleaseStore, verdicts
 from moodmill.frames import small_table
 from moodmill.sources import files
 from moodmill.sources.ledger import Ledger, MergedTable
-from moodmill.sources.tsv import read_lines, read_tsv, write_tsv
+from moodmill.sources.tsv import read_lines, read_records, read_tsv, write_tsv
 from tests.awkward_data import ODD_TEXTS
 from tests.support import assert_rows, rows_of, settings
 
@@ -90,10 +91,36 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path):
     assert_rows(read_tsv(spark, folder, schema), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks_with_records_across_borders(spark, tmp_path, line_end):
+    # Made-up texts. One spans many splits with lines that look like records of their own.
+    rng, path = random.Random(3), tmp_path / "large.tsv"
+    texts = ["".join(rng.choices('é""\t\n\n\r ', k=rng.randrange(14))) for _ in range(3000)]
+    texts[1500] = '7\t"inner"\tx\n' * 400 + "8\tplain\tx\n" * 600
+    quoted = (text.replace('"', '""') for text in texts)
+    records = [f'{i}\t"{text}"\t5" disk' for i, text in enumerate(quoted)]
+    path.write_bytes(line_end.join(["\ufeffId\tText\tNote", "", *records]).encode())
+    small = {"files.maxPartitionBytes": 2500, "execution.arrow.maxRecordsPerBatch": 70}
+    with settings(spark, {f"spark.sql.{key}": value for key, value in small.items()}):
+        read = read_records(spark, [str(path)], "Id int, Text string, Note string")
+        rows = read.withColumn("task", F.spark_partition_id()).collect()
+    in_order = [row[:3] for row in sorted(rows, key=lambda row: row.position)]
+    assert in_order == [(i, text, '5" disk') for i, text in enumerate(texts)]
+    assert len({row.task for row in rows}) > 25
+
+
+@pytest.mark.parametrize("record", ['"open\t1\nfine\t2', "one field", "a\t1\tmore", "text\tfour"])
+def test_a_broken_record_fails_the_read_and_is_named(spark, tmp_path, record):
+    # Deliberately corrupted.
+    (tmp_path / "a.tsv").write_text(f"Phrase\tSentiment\nfine\t1\n{record}")
+    with pytest.raises(SPARK_FAILURE, match="Line 3 of .*a.tsv"):
+        read_tsv(spark, str(tmp_path), "Phrase string, Sentiment int").collect()
+
+
 def test_columns_are_picked_by_name(spark, tmp_path):
     path = tmp_path / "train.tsv"
     path.write_bytes(b'Sentiment\tOther\tPhrase\r\n3\tx\t"say ""hi"" ok"\r\n\t\tNA\r\n')
-    read = read_tsv(spark, str(path), "Phrase string, Sentiment int", line_end="\r\n")
+    read = read_tsv(spark, str(path), "Phrase string, Sentiment int")
     assert_rows(read, [('say "hi" ok', 3), ("NA", None)])
     with pytest.raises(MoodmillError, match="lacks Rating"):
         read_tsv(spark, str(path), "Other string, Rating int")
