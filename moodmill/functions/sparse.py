@@ -15,20 +15,21 @@ class SparseRows:
 
     def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
         self.lengths, self.columns, self.values, self.width = lengths, columns, values, width
-        self._rows = np.repeat(np.arange(len(lengths)), lengths)
+        self._rows, self._ends = np.repeat(np.arange(len(lengths)), lengths), lengths.cumsum()
         self._dense = None
         if len(values) > _DENSE_SHARE * len(lengths) * width:
             cells = np.bincount(self._rows * width + columns, values, len(lengths) * width)
             self._dense = cells.reshape(-1, width)
 
-    def squared(self) -> "SparseRows":
-        return SparseRows(self.lengths, self.columns, self.values**2, self.width)
+    def mapped(self, function: np.ufunc) -> "SparseRows":
+        return SparseRows(self.lengths, self.columns, function(self.values), self.width)
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
+    def excerpt(self, rows: np.ndarray) -> tuple[np.ndarray, "SparseRows"]:
+        """The columns in which some rows have cells, and those rows without any other column."""
         lengths = self.lengths[rows]
-        shifts = self.lengths.cumsum()[rows] - lengths.cumsum()
-        cells = np.arange(lengths.sum()) + np.repeat(shifts, lengths)
-        return SparseRows(lengths, self.columns[cells], self.values[cells], self.width)
+        cells = np.arange(lengths.sum()) + np.repeat(self._ends[rows] - lengths.cumsum(), lengths)
+        used, columns = np.unique(self.columns[cells], return_inverse=True)
+        return used, SparseRows(lengths, columns, self.values[cells], len(used))
 
     def row_sums(self, per_column: np.ndarray) -> np.ndarray:
         """Weight the columns by each row of `per_column` in turn, and add up every row."""

@@ -15,7 +15,7 @@ from moodmill.frames import concurrently
 from moodmill.functions.sparse import as_matrix
 from moodmill.session import FETCHED_NUMBERS, moved, static_session
 from moodmill.training import kernels
-from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question, Sweep
+from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question, Statistic, Sweep
 from moodmill.training.routes import Routes, laid_out
 from moodmill.training.shards import Layout, add_up, shard_count
 from moodmill.training.weights import ArrayWeights, TableWeights, Weights
@@ -30,9 +30,9 @@ _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 200_000, 50_000_000
 class Probe:
     """A request for the mean class-weighted cross-entropy of one part, and for its gradient.
 
-    `floor` is added to probabilities in the loss. With `squares`, the answer holds an estimate
-    of each feature's mean class-weighted square in place of the gradient. With a `sweep`, it holds
-    the mean of the moves that the blocks make from the weights, each by its own mini-batches.
+    `floor` is added to probabilities in the loss. With a `statistic`, the answer holds that of each
+    feature in place of the gradient. With a `sweep`, it holds the mean of the moves that the blocks
+    make from the weights, each by its own mini-batches.
     """
 
     blocks: "Blocks"
@@ -40,7 +40,7 @@ class Probe:
     weights: Weights
     class_weights: np.ndarray
     floor: float = 0.0
-    squares: bool = False
+    statistic: Statistic | None = None
     sweep: Sweep | None = None
 
 
@@ -114,7 +114,7 @@ class Blocks:
                 sum(self.class_sizes(probe.part)),
                 probe.class_weights,
                 probe.floor,
-                probe.squares,
+                probe.statistic,
                 probe.sweep,
             )
             for probe in probes

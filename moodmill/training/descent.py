@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodmill.operators.metrics import PROBABILITY_FLOOR
 from moodmill.operators.sampling import BATCH_SIZE, SEED, with_batches
 from moodmill.training.blocks import Blocks, Probe
-from moodmill.training.kernels import Sweep
+from moodmill.training.kernels import Sweep, curvature_bounds
 from moodmill.training.problem import Fit, Problem, Run
 from moodmill.training.weights import Weights
 from moodmill.workspace import checkpoint
@@ -21,7 +21,10 @@ from moodmill.workspace import checkpoint
 _ROWS_PER_SHUFFLE = 2_000_000
 # Mini-batches are cached this many at a time.
 _BATCHES_AT_ONCE = 10_000
-_MAX_MOMENTUM = 2 / 3
+# Momentum repeats a move at most this many times over the epochs.
+_MAX_REPEATS = 3
+# Keeps the gain of an unpenalised weight defined when all its values are zero.
+_MIN_PULL = 1e-12
 
 
 def descend(weights: Weights, gradient: Weights, rate: float, penalty: float) -> Weights:
@@ -93,9 +96,14 @@ class ParallelDescent(Descent):
     """Descent by shuffled mini-batches in which a whole epoch is one Spark job.
 
     A hash of their ids deals the rows out to blocks of one to two times `block_rows`. Each block
-    goes through its own batches from the common weights, and the results are averaged. Averaging
-    alone would get no further than one block does, so part of the last epoch's move is carried on
-    (Chen and Huo, 2016). With a single block this is plain mini-batch descent.
+    goes through its own batches from the common weights, and the results are averaged. With a
+    single block this is plain mini-batch descent.
+
+    The average gets no further than one block does, and gives a term that only one of B blocks
+    holds 1/B of its move. Two things make up for that. Part of the last epoch's move is carried on
+    (Chen and Huo, 2016), which does the work of up to three blocks. For the rest, each weight's
+    move is stretched to what the blocks would have achieved one after another: their moves add up
+    for a rare term, and are averaged for a weight that every block takes all the way.
     """
 
     batch_size: int = BATCH_SIZE
@@ -106,7 +114,12 @@ class ParallelDescent(Descent):
         blocks, part = problem.blocks, problem.part
         n_blocks = max(sum(blocks.class_sizes(part)) // self.block_rows, 1)
         n_steps = math.ceil(blocks.most_rows(part) / self.batch_size)
-        momentum, previous = min(1 - 1 / n_blocks, _MAX_MOMENTUM), fit.weights
+        n_repeats = min(n_blocks, _MAX_REPEATS)
+        momentum, previous, bounds = 1 - 1 / n_repeats, fit.weights, None
+        if n_blocks > n_repeats:
+            _, bounds = yield Probe(
+                blocks, part, fit.weights, problem.class_weights, statistic=curvature_bounds
+            )
         for epoch in range(len(fit.history) + 1, self.epochs + 1):
             rate = fit.history[-1].lr if fit.history else self.rate
             start = fit.weights.plus((momentum, fit.weights), (-momentum, previous))
@@ -115,12 +128,30 @@ class ParallelDescent(Descent):
                 blocks, part, start, problem.class_weights, PROBABILITY_FLOOR, sweep=sweep
             )
             shrunk = _shrunk(start, np.float_power(1 - rate * problem.penalty, n_steps))
-            previous, weights = fit.weights, shrunk.plus((1.0, move)).settled()
+            reached = shrunk.plus((1.0, move))
+            if bounds is not None:
+                gains = _gains(bounds, sweep, n_blocks / n_repeats)
+                reached = start.plus((1.0, reached.plus((-1.0, start)).times(gains)))
+            previous, weights = fit.weights, reached.settled()
             fit = fit.after(weights, loss + problem.penalty_value(weights), rate * self.decay)
             problem.on_epoch(fit)
         return fit
 
 
+def _gains(curvatures: Weights, sweep: Sweep, n_blocks: float) -> Weights:
+    """How many times as far as one block `n_blocks` in a row take each weight.
+
+    Each closes the same share of the gap to the weight's best value, so this is a geometric sum.
+    Overstated curvatures make it too small and never too large.
+    """
+
+    def gain(curvature: np.ndarray) -> np.ndarray:
+        pull = np.maximum(sweep.n_steps * sweep.rate * curvature, _MIN_PULL)
+        return np.expm1(-n_blocks * pull) / np.expm1(-pull)
+
+    return curvatures.map(lambda curvature: gain(curvature + sweep.penalty), gain)
+
+
 def _shrunk(weights: Weights, factor: float) -> Weights:
     return weights.map(lambda weight: weight * factor, lambda bias: bias)
 

@@ -1,6 +1,6 @@
 """What a task does with its share of the training rows: pack them, and differentiate the loss."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,9 @@ BLOCK_SCHEMA = (
 )
 PARTIAL_SCHEMA = "probe int, idx bigint, weights array<double>"
 
+# A number for each column of a matrix, from weights of its rows. It adds up over blocks.
+Statistic = Callable[[SparseRows, np.ndarray], np.ndarray]
+
 
 class Sweep(NamedTuple):
     """An epoch that every block runs by itself: its rows shuffled into `n_steps` mini-batches."""
@@ -37,7 +40,7 @@ class Question(NamedTuple):
     n_rows: int
     class_weights: np.ndarray
     floor: float
-    squares: bool
+    statistic: Statistic | None
     sweep: Sweep | None
 
 
@@ -125,9 +128,9 @@ def answer(block: Block, weights: np.ndarray, question: Question) -> tuple[float
     """A block's share of the loss and of the gradient, given the weights of its columns."""
     if question.sweep:
         return _sweep(block, weights, question)
-    if question.squares:
-        squares = _squares(block.matrix, question.class_weights[block.labels] / question.n_rows)
-        return 0.0, np.broadcast_to(squares.T, weights.shape)
+    if question.statistic:
+        row_weights = question.class_weights[block.labels] / question.n_rows
+        return 0.0, np.broadcast_to(question.statistic(block.matrix, row_weights).T, weights.shape)
     loss, gradient = _loss_and_gradient(block.matrix, block.labels, weights, question)
     return loss / question.n_rows, gradient / question.n_rows
 
@@ -155,19 +158,36 @@ def _loss_and_gradient(
 
 
 def _sweep(block: Block, weights: np.ndarray, question: Question) -> tuple[float, np.ndarray]:
-    """The block's shares of an epoch's loss, and of how far it moves weights beyond shrinking."""
+    """The block's shares of an epoch's loss, and of how far it moves weights beyond shrinking.
+
+    An update touches only the weights of its batch. The others catch up on their shrinking when
+    they are next needed, so the cost follows the batch's cells and not the block's columns.
+    """
     n_steps, rate, penalty, seed = question.sweep
     shrink = np.where(block.columns == BIAS, 1.0, 1 - rate * penalty)[:, None]
-    moved, total = weights, 0.0
-    for rows in np.array_split(np.random.default_rng(seed).permutation(len(block.labels)), n_steps):
-        batch = block.matrix.take(rows)
-        loss, gradient = _loss_and_gradient(batch, block.labels[rows], moved, question)
-        moved, total = (moved - rate / max(len(rows), 1) * gradient) * shrink, total + loss
+    moved, times_shrunk, total = weights.copy(), np.zeros(shrink.shape, int), 0.0
+    shuffled = np.random.default_rng(seed).permutation(len(block.labels))
+    for step, rows in enumerate(np.array_split(shuffled, n_steps)):
+        touched, batch = block.matrix.excerpt(rows)
+        current = moved[touched] * shrink[touched] ** (step - times_shrunk[touched])
+        loss, gradient = _loss_and_gradient(batch, block.labels[rows], current, question)
+        moved[touched] = current - rate / max(len(rows), 1) * gradient
+        times_shrunk[touched], total = step, total + loss
+    moved *= shrink ** (n_steps - times_shrunk)
     share = len(block.labels) / question.n_rows
     return total / question.n_rows, share * (moved - weights * shrink**n_steps)
 
 
-def _squares(matrix: SparseRows, row_weights: np.ndarray) -> np.ndarray:
+def curvature_bounds(matrix: SparseRows, row_weights: np.ndarray) -> np.ndarray:
+    """For each column, a curvature that the loss does not exceed even if all weights move at once.
+
+    A row's curvature, at most 1/2, is shared among its cells in proportion to their sizes.
+    """
+    sizes = matrix.mapped(np.abs)
+    return sizes.column_sums(sizes.row_sums(np.ones((1, matrix.width))) * row_weights / 2)
+
+
+def squares(matrix: SparseRows, row_weights: np.ndarray) -> np.ndarray:
     """Each column's weighted sum of squares, in which rows that look alike count as one.
 
     A mass of copies of one row stiffens the loss in a single direction. Counted in full, it would
@@ -175,7 +195,7 @@ def _squares(matrix: SparseRows, row_weights: np.ndarray) -> np.ndarray:
     """
     [looks] = matrix.row_sums(np.random.default_rng(0).random((1, matrix.width))).round(12)
     _, kind, copies = np.unique(looks, return_inverse=True, return_counts=True)
-    return matrix.squared().column_sums((row_weights / copies[kind])[None])
+    return matrix.mapped(np.square).column_sums((row_weights / copies[kind])[None])
 
 
 def with_loss(loss: float, idx: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from itertools import product
 import numpy as np
 
 from moodmill.errors import TrainingError
+from moodmill.training import kernels
 from moodmill.training.blocks import Answer, Probe
 from moodmill.training.problem import Fit, Problem, Run
 from moodmill.training.weights import Weights
@@ -62,7 +63,7 @@ def _scale(problem: Problem, weights: Weights) -> Run[Weights]:
     The search runs in weights divided by this, which puts rare and frequent words on one footing.
     """
     _, squares = yield Probe(
-        problem.blocks, problem.part, weights, problem.class_weights, squares=True
+        problem.blocks, problem.part, weights, problem.class_weights, statistic=kernels.squares
     )
     n_classes, penalty = problem.blocks.n_classes, problem.penalty
     return squares.map(

@@ -1,6 +1,6 @@
 """Training on documents: from featurizers to models that score text."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Generic, NamedTuple, TypeVar
 
@@ -13,7 +13,7 @@ from moodmill.operators.ranking import number_rows
 from moodmill.operators.scoring import TextModel
 from moodmill.training.fitting import Recipe, Task, fit_model, fit_models
 from moodmill.training.kernels import BIAS
-from moodmill.training.problem import Epoch
+from moodmill.training.problem import Epoch, Fit
 from moodmill.training.weights import Weights
 
 K = TypeVar("K")
@@ -28,6 +28,7 @@ class Candidate(NamedTuple):
     featurizer: Featurizer
     docs: DataFrame
     recipe: Recipe = Recipe()
+    on_epoch: Callable[[Fit], None] = lambda fit: None
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,9 @@ class Trained(Generic[K]):
     models: dict[K, TextModel]
     histories: dict[K, tuple[Epoch, ...]]
 
+    def __or__(self, other: "Trained[K]") -> "Trained[K]":
+        return Trained(self.models | other.models, self.histories | other.histories)
+
     def loss_rows(self) -> list[tuple]:
         """All curves as (key, epoch, loss, lr)."""
         return [(key, *line) for key, history in self.histories.items() for line in history]
@@ -57,7 +61,7 @@ def train_candidates(candidates: Mapping[K, Candidate], n_classes: int = N_CLASS
     spark = next(iter(candidates.values())).docs.sparkSession
     matrices = concurrently(spark, lambda each: _matrix(each.featurizer, each.docs), sources)
     tasks = {
-        key: Task(matrices[each.featurizer, each.docs], each.recipe)
+        key: Task(matrices[each.featurizer, each.docs], each.recipe, on_epoch=each.on_epoch)
         for key, each in candidates.items()
     }
     fits = fit_models(tasks, n_classes)

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from moodmill import Tables
+from moodmill import ParallelDescent, Recipe, Tables, TrainingOptions, train
 from moodmill.jobs.training_queue import TrainingQueue, TrainRequest
+from moodmill.operators.metrics import weighted_cross_entropy
 from moodmill.plans import shared_sql
 from tests.support import run_sql
 
@@ -38,6 +39,15 @@ def test_the_default_request_gives_useful_probabilities(spark, data_dir, tmp_pat
     assert max(run.tfidf_losses[-1], run.ngram_losses[-1]) < 0.97
 
 
+def test_a_hundred_blocks_still_give_useful_probabilities(spark, data_root):
+    tables = Tables(spark, os.path.join(data_root, "sf0.1"))
+    n_train = 4 * tables.rated_texts().count() // 5
+    options = TrainingOptions(Recipe(ParallelDescent(block_rows=n_train // 100)))
+    run = train(tables.texts("phrases", "sentiment"), tables.cleaner, options)
+    measured = weighted_cross_entropy(run.predictions().where("split = 'test'")).collect()
+    assert max(row.cross_entropy for row in measured) < 0.93
+
+
 def test_run_train_requests(result_of, majority):
     runs = result_of("run_train_requests").to_pandas().query(f"n_train + n_test >= {PLENTY}")
     assert min([*runs.tfidf_accuracy, *runs.ngram_accuracy]) > majority + 0.1

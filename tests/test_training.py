@@ -7,6 +7,7 @@ from pytest import approx
 
 from moodmill import Descent, Lbfgs, ParallelDescent, Recipe, TrainingError
 from moodmill.frames import small_table
+from moodmill.functions.sparse import SparseRows
 from moodmill.jobs.matrix import classify_dense, fit_sparse
 from moodmill.operators.metrics import balanced_weights
 from moodmill.operators.vector_scoring import score_vectors
@@ -84,9 +85,10 @@ def test_models_trained_in_step_do_not_affect_each_other(rows):
     [
         Descent(epochs=2, batch_size=50),
         ParallelDescent(epochs=2, batch_size=8, block_rows=30),
+        ParallelDescent(epochs=2, batch_size=8, block_rows=10),
         Lbfgs(tolerance=1e-7),
     ],
-    ids=["descent", "parallel", "lbfgs"],
+    ids=["descent", "parallel", "many blocks", "lbfgs"],
 )
 def test_a_model_too_large_to_broadcast_trains_the_same(spark, rows, solver):
     task = Task(rows, Recipe(solver, penalty=0.1, noise=0.01))
@@ -133,6 +135,25 @@ def test_parallel_descent_averages_the_blocks_own_descents_in_any_layout(rows):
         assert bias_last(fit_model(Task(layout, recipe))) == approx(expected.weights, abs=1e-12)
 
 
+def test_a_term_of_one_block_in_a_hundred_is_learnt_as_in_sequence(spark):
+    # Every row has a common feature that says nothing, and one of its own.
+    cells = "array((0L AS idx, 0.5D AS val), (id + 1 AS idx, 0.8D AS val)) AS cells"
+    rows = spark.range(3000).selectExpr("id AS doc_id", "int(id % 3) AS label", cells)
+    learnt = []
+    for block_rows in (3000, 30):
+        solver = ParallelDescent(epochs=10, batch_size=15, block_rows=block_rows)
+        own = fit_model(Task(rows, Recipe(solver))).weights.values[2:]
+        learnt.append(own[np.arange(3000), np.arange(3000) % 3].mean())
+    assert learnt[1] == approx(learnt[0], rel=0.5)
+
+
+def test_an_update_works_on_the_columns_of_its_batch_alone():
+    columns = np.array([5, 10**9, 7, 5])
+    matrix = SparseRows(np.array([2, 1, 1]), columns, np.array([1.0, 2, 3, 4]), 10**10)
+    used, batch = matrix.excerpt(np.array([2, 0]))
+    assert used.tolist() == [5, 10**9] and batch.row_sums(np.eye(2)).tolist() == [[4, 1], [0, 2]]
+
+
 def test_an_epoch_may_have_more_batches_than_are_cached_at_once(rows, monkeypatch):
     task = Task(rows, Recipe(Descent(epochs=2, batch_size=30)))
     expected = fit_model(task).weights.values
