@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.errors import MoodmillError
 from moodmill.frames import fetch_few, small_table
 from moodmill.functions.labels import CLASS_NAMES
+from moodmill.jobs.admission import SingleTrainer
 from moodmill.jobs.gated_training import GatedTraining
 from moodmill.jobs.ingest import Corpus
 from moodmill.jobs.score import EXPLAINED_MODEL, score_table
+from moodmill.jobs.sentences import score_sentences, sentence_mix
 from moodmill.jobs.train import TrainingOptions, train_from_files, train_from_records
 from moodmill.jobs.training_queue import TrainingQueue, queued_requests
 from moodmill.operators.cleaning import Cleaner
@@ -74,12 +76,27 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
 
 def queue(spark: SparkSession, args: Namespace) -> None:
     """Run a data folder's training requests that have no outcome yet, on its phrases."""
-    tables, runs = Tables(spark, args.data), TrainingQueue(spark, args.output)
+    tables, runs = Tables(spark, args.data), TrainingQueue(spark, args.output, watched=True)
     requests = queued_requests(tables.read("train_requests"))
     runs.work_through(requests, tables.texts("phrases", "sentiment"), tables.cleaner)
     _show(runs.runs().drop("tfidf_losses", "ngram_losses").orderBy("run_id"))
 
 
+def admit(spark: SparkSession, args: Namespace) -> None:
+    """Serve a data folder's timed training calls, refusing those that come during a run."""
+    tables, trainer = Tables(spark, args.data), SingleTrainer(spark, args.output, watched=True)
+    calls, corpus = tables.read("timed_train_requests"), tables.texts("phrases", "sentiment")
+    trainer.serve(calls, corpus, tables.cleaner)
+    runs = trainer.runs_with_traffic(tables.read("predict_requests")).orderBy("submitted_at")
+    _show(runs.select("run_id", "status", "ended_at", "release_id", "n_served", "error"))
+
+
+def progress(spark: SparkSession, args: Namespace) -> None:
+    """Show as JSON how far a run of 'queue' or 'admit' has come, even while it trains."""
+    board = TrainingQueue(spark, args.output).progress
+    print(json.dumps(board.status(args.run_id)._asdict(), indent=1))
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show a release's class counts, matrix shapes, loss curves and accuracies."""
     for name, report in ReleaseStore(spark, args.releases).reports(args.release).items():
@@ -89,9 +106,12 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score and explain a Parquet table of texts into a new Parquet folder."""
-    texts = spark.read.parquet(args.texts).select(args.id_column, args.text_column)
-    release = _catalog(spark, args).load(args.release)
-    _show(score_table(release, texts.toDF("doc_id", "text"), args.output).drop("words"))
+    columns = spark.read.parquet(args.texts).select(args.id_column, args.text_column)
+    texts, release = columns.toDF("doc_id", "text"), _catalog(spark, args).load(args.release)
+    if args.by_sentence:
+        _show(sentence_mix(score_sentences(release, texts, args.output), texts, release.models))
+    else:
+        _show(score_table(release, texts, args.output).drop("words"))
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
@@ -164,10 +184,14 @@ def build_parser() -> ArgumentParser:
     ):
         descent.add_argument(flag, type=_positive(type(default)), help=f"default: {default}")
 
-    for options in map(command, (retrain, queue)):
+    for options in map(command, (retrain, queue, admit)):
         options.add_argument("--data", required=True)
         options.add_argument("--output", required=True)
 
+    options = command(progress)
+    options.add_argument("--output", required=True, help="the folder that the runs write to")
+    options.add_argument("--run-id", type=int, help="default: the run that started last")
+
     options = command(status)
     options.add_argument("--releases", required=True, help="a folder of published releases")
     options.add_argument("--release", type=int, help="default: the current one")
@@ -176,6 +200,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("texts", help="a Parquet table")
     options.add_argument("--id-column", default="review_id", help="must be unique")
     options.add_argument("--text-column", default="review_text")
+    options.add_argument("--by-sentence", action="store_true", help="score each sentence alone")
     options.add_argument("--output", required=True)
 
     options = _with_release(command(predict))

@@ -6,12 +6,13 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from moodmill.errors import MoodmillError
 from moodmill.frames import in_order, small_table
-from moodmill.jobs.train import TrainingOptions, TrainingRun, train
+from moodmill.jobs.progress import ProgressBoard
+from moodmill.jobs.train import Monitor, TrainingOptions, TrainingRun, train
 from moodmill.operators.cleaning import Cleaner
 from moodmill.operators.sampling import TEST, TRAIN
 from moodmill.sources.ledger import Ledger
@@ -31,7 +32,8 @@ RUN_SCHEMA = (
     " n_train bigint, n_test bigint, tfidf_features bigint, ngram_features bigint,"
     " tfidf_accuracy double, ngram_accuracy double,"
     " tfidf_train_accuracy double, ngram_train_accuracy double,"
-    " tfidf_losses array<double>, ngram_losses array<double>, release_id bigint, error string"
+    " tfidf_losses array<double>, ngram_losses array<double>, release_id bigint, error string,"
+    " submitted_at timestamp, ended_at timestamp, blocked_by bigint"
 )
 
 
@@ -42,22 +44,36 @@ class TrainRequest(NamedTuple):
     lr: float = Descent.rate
 
 
+def with_defaults(row: Row) -> TrainRequest:
+    """The request in a row, with defaults in place of nulls."""
+    given = (name for name in TrainRequest._fields if row[name] is not None)
+    return TrainRequest(**{name: row[name] for name in given})
+
+
+def faults_of(request: TrainRequest) -> list[str]:
+    """The parameters for which a request is rejected: those that are not positive."""
+    return [name for name in ("n_samples", "epochs", "lr") if not getattr(request, name) > 0]
+
+
 def queued_requests(requests: DataFrame) -> Iterator[TrainRequest]:
-    """The rows of (run_id, n_samples, epochs, lr) in order, with defaults in place of nulls."""
-    for row in requests.select(*TrainRequest._fields).orderBy("run_id").toLocalIterator():
-        yield TrainRequest(**{name: v for name, v in row.asDict().items() if v is not None})
+    """The rows of (run_id, n_samples, epochs, lr) as requests, in order."""
+    in_line = requests.select(*TrainRequest._fields).orderBy("run_id")
+    return map(with_defaults, in_line.toLocalIterator())
 
 
 class TrainingQueue:
     """A folder with the run table and the `releases` that the runs have published.
 
-    A run ends as 'done', as 'rejected' for its parameters, or in an 'error'.
+    A run ends as 'done', as 'rejected' for its parameters, or in an 'error'. If the queue is
+    `watched`, each run also reports every step to `progress`, and trains its models in turn.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, watched: bool = False):
         self.spark = spark
         self.releases = ReleaseStore(spark, f"{folder}/releases")
+        self.progress = ProgressBoard(spark, f"{folder}/progress")
         self._runs = Ledger(spark, f"{folder}/runs")
+        self._watched = watched
 
     def work_through(
         self,
@@ -75,7 +91,7 @@ class TrainingQueue:
         waiting = (request for request in requests if self._runs.get(request.run_id) is None)
 
         def attempt(request: TrainRequest) -> tuple[TrainRequest, TrainingRun | dict]:
-            return request, _attempt(rated_texts, cleaner, request)
+            return request, self._attempt(request, rated_texts, cleaner)
 
         for request, result in in_order(self.spark, attempt, waiting, at_once):
             outcome = self._publish(request, result) if isinstance(result, TrainingRun) else result
@@ -85,6 +101,21 @@ class TrainingQueue:
         """The run table, with the columns of `RUN_SCHEMA`."""
         return self._runs.read("run", RUN_SCHEMA)
 
+    def _attempt(
+        self, request: TrainRequest, rated_texts: DataFrame, cleaner: Cleaner
+    ) -> TrainingRun | dict:
+        """A request's trained models, or the status and message that say why there are none."""
+        if faults := faults_of(request):
+            return {"status": "rejected", "error": f"Not positive: {', '.join(faults)}."}
+        run_id, epochs = request.run_id, request.epochs
+        monitor = self.progress.start(run_id, epochs) if self._watched else Monitor()
+        try:
+            recipe = Recipe(ParallelDescent(epochs, request.lr))
+            options = TrainingOptions(recipe, limit=request.n_samples, min_class_size=2)
+            return train(rated_texts, cleaner, options, monitor)
+        except _RUN_FAILURES as error:
+            return {"status": "error", "error": str(error)}
+
     def _publish(self, request: TrainRequest, run: TrainingRun) -> dict:
         outcome = request._asdict() | _results(run)
         try:
@@ -100,23 +131,11 @@ class TrainingQueue:
 
     def _record(self, outcome: dict) -> None:
         log.info("Run %d: %s. %s", outcome["run_id"], outcome["status"], outcome.get("error", ""))
+        self.progress.finish(outcome)
         row = [outcome.get(name) for name in StructType.fromDDL(RUN_SCHEMA).names]
         self._runs.commit(outcome["run_id"], {"run": small_table(self.spark, [row], RUN_SCHEMA)})
 
 
-def _attempt(rated_texts: DataFrame, cleaner: Cleaner, request: TrainRequest) -> TrainingRun | dict:
-    """A request's trained models, or else the status and message that say why there are none."""
-    invalid = [name for name in ("n_samples", "epochs", "lr") if not getattr(request, name) > 0]
-    if invalid:
-        return {"status": "rejected", "error": f"Not positive: {', '.join(invalid)}."}
-    try:
-        recipe = Recipe(ParallelDescent(request.epochs, request.lr))
-        options = TrainingOptions(recipe, limit=request.n_samples, min_class_size=2)
-        return train(rated_texts, cleaner, options)
-    except _RUN_FAILURES as error:
-        return {"status": "error", "error": str(error)}
-
-
 def _results(run: TrainingRun) -> dict:
     results = {"status": "done"}
     for model in run.models:

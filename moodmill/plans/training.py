@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import small_table, stack
 from moodmill.functions.labels import N_GRADES, per_class
+from moodmill.jobs.admission import SingleTrainer
 from moodmill.jobs.gated_training import GatedTraining
 from moodmill.jobs.matrix import classify_dense, count_rows, fit_sparse
 from moodmill.jobs.resumable import ResumableTraining
@@ -27,6 +28,7 @@ EMBEDDING_WIDTH = 64
 REQUESTS_AT_ONCE = 8
 # Every update is a Spark job, so batches grow with the data to keep their number at this.
 BATCHES_PER_EPOCH = 8
+_RUN_RESULTS = ("tfidf_features", "ngram_features", "tfidf_accuracy", "ngram_accuracy")
 
 
 def train_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +48,26 @@ def run_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = queued_requests(tables.read("train_requests"))
     corpus = tables.texts("phrases", "sentiment")
     queue.work_through(requests, corpus, tables.cleaner, REQUESTS_AT_ONCE)
-    return queue.runs().select(
-        *TrainRequest._fields,
-        "status",
-        "n_train",
-        "n_test",
-        "tfidf_features",
-        "ngram_features",
-        "tfidf_accuracy",
-        "ngram_accuracy",
+    return queue.runs().select(*TrainRequest._fields, "status", "n_train", "n_test", *_RUN_RESULTS)
+
+
+def training_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work through the queued training requests and list the reports that each made on its way."""
+    tables = Tables(spark, data_dir)
+    queue = TrainingQueue(spark, new_folder(spark, "queue"), watched=True)
+    requests = queued_requests(tables.read("train_requests"))
+    corpus = tables.texts("phrases", "sentiment")
+    queue.work_through(requests, corpus, tables.cleaner, REQUESTS_AT_ONCE)
+    return queue.progress.reports()
+
+
+def admit_train_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timed training call's outcome at a single trainer, and the scoring calls it served."""
+    tables, trainer = Tables(spark, data_dir), SingleTrainer(spark, new_folder(spark, "trainer"))
+    calls, corpus = tables.read("timed_train_requests"), tables.texts("phrases", "sentiment")
+    trainer.serve(calls, corpus, tables.cleaner, REQUESTS_AT_ONCE)
+    return trainer.runs_with_traffic(tables.read("predict_requests")).select(
+        "run_id", "status", "blocked_by", "ended_at", "n_train", *_RUN_RESULTS, "n_served"
     )
 
 

@@ -30,6 +30,10 @@ SCHEMAS = {
     "predict_requests": "request_id bigint, sent_at timestamp, received_at timestamp, body string",
     "feature_rows": "row_id bigint, class_id int, cells array<struct<idx:int,val:double>>",
     "train_requests": "run_id bigint, n_samples bigint, epochs int, lr double",
+    "timed_train_requests": (
+        "run_id bigint, submitted_at timestamp, run_seconds int,"
+        " n_samples bigint, epochs int, lr double"
+    ),
     "stop_words": "word string",
     "model_releases": (
         "release_id bigint, published_at timestamp,"

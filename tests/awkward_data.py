@@ -133,6 +133,16 @@ ODD_CELLS = [
     [(7, 3.0), (3, -4.0), (7, 1.0)],
     [(2**31 - 1, 0.5)],
 ]
+# A run, the day of its call and the days it would take; then its rows, epochs and rate.
+TIMED_CALLS = [
+    (7, 1, 9, 0, 1, None),
+    (8, 1, 2, None, 1, None),
+    (9, 1, 1, -1, 1, None),
+    (2, 3, 4, 1, 1, None),
+    (1, 6.5, 1, None, 1, None),
+    (4, 9, -1, 90, 1, 0.5),
+    (5, 9, 0, 120, 1, None),
+]
 
 
 def all_tables() -> dict[str, list[tuple]]:
@@ -149,6 +159,10 @@ def all_tables() -> dict[str, list[tuple]]:
         "documents": list(enumerate(_long_texts(rng, 10))),
         "predict_requests": _predict_requests(rng),
         "train_requests": [(9, 0, 3, 0.3), (3, None, 2, None), (4, 1, None, None), (5, 90, 3, 0.8)],
+        "timed_train_requests": [
+            (run_id, MONDAY + timedelta(days=day), int(days * 86_400), *parameters)
+            for run_id, day, days, *parameters in TIMED_CALLS
+        ],
         "feature_rows": _feature_rows(rng),
         "embeddings": _embeddings(rng),
         **_releases(rng),

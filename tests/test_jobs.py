@@ -22,7 +22,7 @@ from moodmill.jobs import training_queue
 from moodmill.jobs.gated_training import GatedTraining
 from moodmill.jobs.gram_counts import GramCounts
 from moodmill.jobs.resumable import ResumableTraining
-from moodmill.jobs.review_scores import ReviewScores, within_reach
+from moodmill.jobs.review_scores import ReviewScores
 from moodmill.jobs.score import score_table
 from moodmill.jobs.train import train, train_from_lines
 from moodmill.jobs.training_queue import TrainingQueue, TrainRequest
@@ -41,6 +41,8 @@ from tests.support import (
     physical_plan,
     rows_of,
     run_sql,
+    settings,
+    shuffled_paths,
     stopped_at,
 )
 
@@ -115,10 +117,10 @@ def test_a_stop_in_the_last_request_loses_no_earlier_run(spark, tables, tmp_path
     queue, corpus = TrainingQueue(spark, str(tmp_path)), tables.texts("phrases", "sentiment")
     samples = []
 
-    def train_or_stop(texts, cleaner, options):
+    def train_or_stop(texts, cleaner, options, monitor):
         samples.append(options.limit)
         if options.limit > 1 or samples.count(1) > 1:
-            return train(texts, cleaner, options)
+            return train(texts, cleaner, options, monitor)
         deadline = time.monotonic() + 120
         while not Ledger(spark, f"{tmp_path}/runs").get(2) and time.monotonic() < deadline:
             time.sleep(0.1)
@@ -191,11 +193,25 @@ def test_edits_may_come_newest_first_and_more_than_once(spark, tables, release,
     assert "BroadcastHashJoin" in above_originals and "Exchange" not in above_originals
 
 
-def test_the_ids_of_a_batch_reach_the_scan_as_ranges(spark, tables):
-    batch = small_table(spark, [(5,), (6,), (300,)], "review_id bigint")
-    nearby = tables.read("reviews").where(within_reach(batch))
-    assert_rows(nearby.select("review_id"), [(5,), (300,)])
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(review_id" in physical_plan(nearby)
+def test_folded_edits_and_originals_are_read_without_a_shuffle(spark, tables, release, tmp_path):
+    folder, edits = str(tmp_path / "it's here"), tables.read("review_edits")
+    scores = ReviewScores(spark, folder, release, fold_every=2)
+    scores.load_reviews(tables.read("reviews"))
+    batches = [*(edits.where(f"pmod(hash(edit_id), 4) = {part}") for part in range(3)), edits]
+    batches.insert(2, edits.limit(0))
+    scores.merge_edits(1, batches[0])
+    with stopped_at("folds", 2), pytest.raises(Stopped):
+        scores.merge_edits(2, batches[1])
+    for batch_no, batch in enumerate(batches[1:], start=2):
+        scores.merge_edits(batch_no, batch)
+    assert [fold.number for fold in Ledger(spark, f"{folder}/folds").entries()] == [2, 4]
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_matches_sql(scores.read(), incremental_sql.UPSERT_REVIEW_SCORES, tables.folder)
+        assert all("/edits/" in path for path in shuffled_paths(scores.read()))
+        assert shuffled_paths(scores.read())
+    assert "GreaterThanOrEqual(edited_at" in physical_plan(scores.rivals_of(edits))
+    assert not spark.catalog.listTables()
 
 
 def test_weekly_counts_resume_after_a_stop(spark, tables, tmp_path):
