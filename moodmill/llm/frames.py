@@ -1,6 +1,6 @@
 """DataFrame helpers of the corpus operators. All of them are plain Spark expressions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], *names: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))).toDF(*names)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """The result of `use` on a value that is computed once, however often it is mentioned."""
+    return F.transform(F.array(value), lambda named: use(named))[0]
+
+
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Stow all columns in a struct ``row``, where no working column can clash, and add some."""
     named = (column.alias(name) for name, column in columns.items())

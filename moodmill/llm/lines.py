@@ -1,81 +1,30 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with Spark expressions only.
 
 1. Equal lines are reduced to their first occurrence.
-2. A line that may take k edits is cut into k + 1 segments. One of them survives the edits, so it is
-   a window of every similar line that is no longer (Li, Deng, Wang and Feng, 2011, "Pass-Join").
-   Lines meet in the buckets of such shared segments, and no similar pair is missed.
-3. They are compared with the first of each of their buckets, which connects most near copies, and
-   then with everything in their buckets that they are not yet connected to.
+2. Lines meet in buckets: those of the pigeonhole blocks of their `simhash` or, for an exhaustive
+   search, those of their `line_segments`.
+3. They are compared, word by word, with the first of each of their buckets, which connects most
+   near copies, and then with everything in their buckets that they are not yet connected to.
 4. Each document keeps the lines that are the first of their groups.
 """
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.frames import union_all
+from moodmill.frames import other_columns, union_all
+from moodmill.llm import line_segments, simhash
 from moodmill.llm.components import connected_components, smallest_of_group, with_groups
 from moodmill.llm.frames import attach, document_key, narrowed, packed, tiled, unpacked
+from moodmill.llm.line_matching import LineMatching
 from moodmill.workspace import Scratch
 
 # A run of letters and digits of any script.
 _WORD = r"\p{LD}+"
-# Windows of more words than this would be no rarer, only slower to hash.
-_WIDEST = 8
-# There is a window for every word, so they are shuffled in this many turns to spare the disk.
-_TURNS = 3
-# What a bucket knows of a line: its length, and how and where it holds the bucket's words.
-_MEMBER = ("node", "n_words", "is_segment", "earliest", "latest")
+# Where a line stands: the parts of its document's key, and its number there.
+_PLACE = ("no_id", "doc_id", "text_hash", "line_no")
 _REWRITTEN = r"array_join(transform(staying, number -> lines[number]), '\n')"
 
 
-@dataclass(frozen=True)
-class LineMatching:
-    """When two lines count as the same. A line is first reduced to its lower-cased words.
-
-    Any two lines are linked if their edit similarity, 1 - word edits / words of the longer, is at
-    least `min_similarity`.
-
-    `tile_lines` bounds the work of a task and has no effect on the result.
-    """
-
-    min_similarity: float = 0.8
-    tile_lines: int = 256
-
-    def __post_init__(self) -> None:
-        if not 0 < self.min_similarity <= 1:
-            raise ValueError("The least similarity must be above 0 and at most 1.")
-
-    @property
-    def slack(self) -> Fraction:
-        """The edits allowed per word."""
-        return 1 - Fraction(str(self.min_similarity))
-
-    @property
-    def width(self) -> int:
-        """The words of a segment: so few that more segments start in a line than it takes edits."""
-        return min(math.ceil(1 / self.slack) - 1, _WIDEST) if self.slack else _WIDEST
-
-    def allowed_edits(self, n_words: str) -> str:
-        """SQL for the most edits between similar lines of which the longer has `n_words`."""
-        return f"int(bigint({n_words}) * {self.slack.numerator} DIV {self.slack.denominator})"
-
-    def are_candidates(self) -> Column:
-        """The test on two members of a bucket, which similar lines pass in at least one.
-
-        The longer holds the words as a segment, and neither their places nor the lines' lengths
-        are further apart than the edits can move them.
-        """
-        is_cut = "is_segment AND n_words >= other_n_words"
-        other_is_cut = "other_is_segment AND other_n_words >= n_words"
-        gaps = "abs(n_words - other_n_words), earliest - other_latest, other_earliest - latest"
-        allowed = self.allowed_edits("greatest(n_words, other_n_words)")
-        return F.expr(f"({is_cut} OR {other_is_cut}) AND greatest({gaps}) <= {allowed}")
-
-
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Keep one occurrence of each group of equal or similar lines in `docs` (doc_id, text, ...).
 
@@ -84,7 +33,8 @@ def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching())
 
     Returns the columns of `docs` with ``text`` rewritten, plus ``n_lines`` and ``n_removed``, which
     replace columns of those names. Lines without words always stay, as do null and empty texts; a
-    text that loses every line becomes empty. Rows with the same id and text come out once.
+    text that loses every line becomes empty. Rows with the same id and text come out once. Texts
+    and lines of any length are compared whole, and an empty table gives no rows.
     """
     return unpacked(
         _chosen_lines(docs, matching),
@@ -119,103 +69,76 @@ def _chosen_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """(doc, kept): the numbers of a document's lines that are the first of their groups."""
+    search = line_segments if matching.exhaustive else simhash
+    allowed = matching.allowed_edits(F.greatest("n_words", "other_n_words"))
+    are_close = (F.expr("abs(n_words - other_n_words)") <= allowed) & search.are_candidates(allowed)
     with Scratch(texts.sparkSession, "lines") as scratch:
-        lines = scratch.table(_distinct_lines(texts))
-        windows = _windows(lines, matching)
-        turns = (windows.where(F.pmod("bucket", _TURNS) == turn) for turn in range(_TURNS))
-        members = [_members(turn, scratch) for turn in turns]
-
-        followers = scratch.table(_pairs_with_first(union_all(members), matching))
-        groups = connected_components(_similar(followers, lines, matching, scratch), scratch)
-        pairs = []
+        lines = scratch.table(search.described(_distinct_lines(texts)))
+        members = search.bucket_members(lines, matching, scratch)
+        suspects = scratch.table(_named_in(union_all(members), lines.select("node", *_PLACE)))
+        words = scratch.table(_words_of(suspects, texts))
+
+        followers = _similar(_pairs_with_first(union_all(members), are_close), words, matching)
+        groups, pairs = connected_components(followers, scratch), []
         for turn in members:
             grouped = scratch.table(with_groups(turn, groups))
             scratch.discard(turn)
-            pairs.append(scratch.table(_pairs_across_groups(grouped, matching)))
+            pairs.append(scratch.table(_pairs_across(grouped, are_close, matching.tile_lines)))
             scratch.discard(grouped)
-        strangers = union_all(pairs).distinct()
-        bridges = _similar(strangers, lines, matching, scratch).select("group", "other_group")
-        components = connected_components(groups.union(bridges), scratch)
-        return scratch.result(_kept_by_document(lines, _repeats(lines, components, scratch)))
+        bridges = _similar(union_all(pairs).distinct(), words, matching)
+        links = groups.union(bridges.select("group", "other_group"))
+        repeats = _repeats(suspects, connected_components(links, scratch))
+        return scratch.result(_kept_by_document(lines, repeats))
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """(node, place, codes) for each normalised line that has words.
-
-    The node is a hash of the line, and the place its first occurrence: a document's key and a line
-    number. A word's code is a hash into the million code points beyond the basic plane.
-    """
-    keyed = texts.select(document_key().alias("doc"), "text")
-    lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = lines.where(F.col("line").rlike(_WORD)).select(
-        F.struct("doc.*", "line_no").alias("place"), line_words("line").alias("words")
-    )
-    codes = f"transform(words, word -> int({2**16} + pmod(xxhash64(word), {2**20}))) AS codes"
-    coded = worded.selectExpr("xxhash64(words) AS node", "place", codes)
-    return coded.groupBy("node").agg(F.min("place").alias("place"), F.first("codes").alias("codes"))
+def _placed_lines(texts: DataFrame) -> DataFrame:
+    keyed = texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    return keyed.select(*_PLACE[:-1], numbered)
 
 
-def _windows(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """(node, n_words, start, is_segment, bucket) for every run of words as wide as a segment.
-
-    The segments of a short line overhang its ends, so windows do too, with 0 for a missing word.
-    """
-    width = matching.width
-    sized = lines.selectExpr("node", "codes", "size(codes) AS n_words")
-    cut = sized.selectExpr("*", f"({matching.allowed_edits('n_words')} + 1) * {width} AS n_cut")
-    starts = cut.selectExpr(
-        "*",
-        "greatest(n_cut - n_words, 0) DIV 2 AS overhang",
-        f"explode_outer(sequence({-((width - 1) // 2)}, n_words - 1)) AS start",
-    )
-    codes = ", ".join(f"ifnull(get(codes, start + {offset}), 0)" for offset in range(width))
-    return starts.selectExpr(
-        "node",
-        "n_words",
-        "start",
-        f"pmod(start + overhang, {width}) = 0 AND start + overhang < n_cut AS is_segment",
-        f"xxhash64({codes}) AS bucket",
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """For each normalised line with words: its hash ``node``, first place, n_words and codes."""
+    coded = _placed_lines(texts).withColumn("words", line_words("line")).select(
+        F.xxhash64("words").alias("node"),
+        F.struct(*_PLACE, F.transform("words", simhash.word_code).alias("codes")).alias("line"),
     )
+    firsts = coded.groupBy("node").agg(F.min("line").alias("line")).where("size(line.codes) > 0")
+    return firsts.select("node", "line.*", F.size("line.codes").alias("n_words"))
 
 
-def _shared_segments(windows: DataFrame) -> DataFrame:
-    """The buckets that hold a segment and any other window. Only hashes move, and no pairs."""
-    segments = windows.where("is_segment").groupBy("bucket").count()
-    others = windows.where("NOT is_segment").selectExpr("bucket AS other")
-    met = others.join(segments.hint("shuffle_hash"), F.col("other") == F.col("bucket"), "right")
-    return met.where("count > 1 OR other IS NOT NULL").select("bucket").distinct()
+def _named_in(members: DataFrame, lines: DataFrame) -> DataFrame:
+    nodes = members.select("node").distinct()
+    return narrowed(lines, nodes, "node").join(nodes, "node", "semi")
 
 
-def _members(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """A table with a row for each line in each bucket of a shared segment."""
-    shared = scratch.table(_shared_segments(windows))
-    found = narrowed(windows, shared, "bucket").join(shared.hint("shuffle_hash"), "bucket", "semi")
-    members = found.groupBy("bucket", "node", "n_words").agg(
-        F.bool_or("is_segment").alias("is_segment"),
-        F.min("start").alias("earliest"),
-        F.max("start").alias("latest"),
-    )
-    return scratch.table(members)
+def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """(node, words), joined by spaces. Few lines need them, so they are read again, not stored."""
+    spot = F.xxhash64(*_PLACE).alias("spot")
+    lines = narrowed(_placed_lines(texts).select(spot, "line"), suspects.select(spot), "spot")
+    spelt = lines.select(F.array_join(line_words("line"), " ").alias("words")).distinct()
+    return spelt.selectExpr("xxhash64(split(words, ' ')) node", "*").join(suspects, "node", "semi")
 
 
 def _as_other(*names: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in names]
 
 
-def _pairs_with_first(members: DataFrame, matching: LineMatching) -> DataFrame:
+def _pairs_with_first(members: DataFrame, are_close: Column) -> DataFrame:
     """(node, other) for the candidates of which the other is the first of a common bucket."""
-    firsts = members.groupBy("bucket").agg(F.min(F.struct(*_as_other(*_MEMBER))).alias("first"))
-    led = attach(members, firsts, "bucket").select("*", "first.*")
-    close = led.where("node != other_node").where(matching.are_candidates())
+    first = F.min(F.struct(*_as_other(*other_columns(members, "bucket")))).alias("first")
+    led = attach(members, members.groupBy("bucket").agg(first), "bucket").select("*", "first.*")
+    close = led.where("node != other_node").where(are_close)
     return close.selectExpr("node", "other_node AS other").distinct()
 
 
-def _pairs_across_groups(members: DataFrame, matching: LineMatching) -> DataFrame:
+def _pairs_across(members: DataFrame, are_close: Column, tile_lines: int) -> DataFrame:
     """(node, other, group, other_group) for all candidates of different groups."""
-    tiles = tiled(members.withColumn("weight", F.lit(1)), matching.tile_lines)
-    left = tiles.where("is_left").select("tile", "group", *_MEMBER)
-    right = tiles.where("is_right").select("tile", *_as_other("group", *_MEMBER))
-    close = left.join(right, "tile").where("group != other_group").where(matching.are_candidates())
+    member = other_columns(members, "bucket")
+    tiles = tiled(members.withColumn("weight", F.lit(1)), tile_lines)
+    left = tiles.where("is_left").select("tile", *member)
+    right = tiles.where("is_right").select("tile", *_as_other(*member))
+    close = left.join(right, "tile").where("group != other_group").where(are_close)
     return close.selectExpr(
         "least(node, other_node) AS node",
         "greatest(node, other_node) AS other",
@@ -224,38 +147,21 @@ def _pairs_across_groups(members: DataFrame, matching: LineMatching) -> DataFram
     ).distinct()
 
 
-def _named_in(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines whose node stands in either of two columns."""
-    nodes = pairs.select(F.explode(F.array(*pairs.columns)).alias("node")).distinct()
-    return narrowed(lines, nodes, "node").join(nodes, "node", "semi")
-
-
-def _similar(
-    pairs: DataFrame, lines: DataFrame, matching: LineMatching, scratch: Scratch
-) -> DataFrame:
+def _similar(pairs: DataFrame, words: DataFrame, matching: LineMatching) -> DataFrame:
     """The pairs whose lines are few enough word edits apart."""
-    # With one character per word, string edits are word edits.
-    digits = "array_join(transform(codes, code -> lpad(hex(code), 8, '0')), '')"
-    spelling = F.decode(F.unhex(F.expr(digits)), "UTF-32")
-    suspects = _named_in(pairs.select("node", "other"), lines)
-    spellings = scratch.table(suspects.select("node", spelling.alias("ours")))
-    spelt = attach(attach(pairs, spellings, "node"), spellings.toDF("other", "theirs"), "other")
-    allowed = matching.allowed_edits("greatest(length(ours), length(theirs))")
-    return spelt.where(f"levenshtein(ours, theirs, {allowed}) >= 0").select(pairs.columns)
+    spelt = attach(attach(pairs, words, "node"), words.toDF("other", "other_words"), "other")
+    similar = matching.are_similar(F.split("words", " "), F.split("other_words", " "))
+    return spelt.where(similar).select(pairs.columns)
 
 
-def _repeats(lines: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``place`` of every line that is not the first of its component."""
-    linked = scratch.table(_named_in(components, lines.select("node", "place")))
-    led = smallest_of_group(linked.withColumn("first", F.col("place")), components, "first")
-    return led.where("place != first").select("place")
+def _repeats(suspects: DataFrame, components: DataFrame) -> DataFrame:
+    """The place of every line that is not the first of its component."""
+    placed = suspects.select("node", *(F.struct(*_PLACE).alias(n) for n in ("place", "first")))
+    return smallest_of_group(placed, components, "first").where("place != first").select("place.*")
 
 
 def _kept_by_document(lines: DataFrame, repeats: DataFrame) -> DataFrame:
-    places = lines.selectExpr("place.*", "false AS repeats").union(
-        repeats.selectExpr("place.*", "true")
-    )
-    key = places.columns[:-2]
+    places = lines.selectExpr(*_PLACE, "false AS repeats").union(repeats.selectExpr("*", "true"))
     kept = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE repeats))"
-    by_document = places.groupBy(*key).agg(F.expr(kept).alias("kept"))
-    return by_document.select(F.struct(*key).alias("doc"), "kept")
+    by_document = places.groupBy(*_PLACE[:-1]).agg(F.expr(kept).alias("kept"))
+    return by_document.select(F.struct(*_PLACE[:-1]).alias("doc"), "kept")

@@ -1,55 +1,106 @@
-"""Charikar's (2002) SimHash of a set of words, as a Spark aggregation."""
+"""The search for similar lines by SimHash (Charikar, 2002), as Spark expressions and joins.
+
+A line's signature has 12 blocks of 64 bits, and each bit is a majority vote of word hashes. By the
+pigeonhole principle, signatures that differ in fewer than 12 blocks agree in a whole one, so lines
+are joined on their blocks and then tested for their Hamming distance.
+
+If every word voted on every bit, one edit would flip a few bits in all blocks. So the votes are
+sparse: a line's words stand on a ring in the order of their hashes, and a block is voted on by
+those that follow its own point of the ring. An edit then spoils some blocks and spares the others.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
+from moodmill.llm.frames import narrowed
+from moodmill.llm.line_matching import LineMatching
+from moodmill.workspace import Scratch
+
+_N_BLOCKS = 12
+# The ring is that of all ints. No word's code is a multiple of 16, as these points are.
+_POINTS = [-(2**31) + 16 * (number * 2**28 // _N_BLOCKS) for number in range(_N_BLOCKS)]
+# A block has seven voters, or else all the words within this share of the ring.
+_N_VOTERS, _ARC = 7, 0.6
+# Unrelated lines share short words, so a block is joined on only if its voters have this many
+# letters or are that share of the line.
+_MIN_LETTERS = 24
+# The Hamming distance is taken over this many bits of each block, and may be at most this.
+_SAMPLED_BITS, _MAX_DISTANCE = 5, 22
 
-# A bigint holds four counters of 16 bits, so 16 sums count the ones at all 64 bit positions.
-_LANE_BITS = 16
-_LANE_ONES = 0x0001_0001_0001_0001
-# Half of what the counter next to the sign bit can hold.
-_VOTERS = 1 << 14
 
+def word_code(word: Column) -> Column:
+    """An int that stands for a word: 28 bits of its hash, and its length up to 15."""
+    hashed = F.shiftleft(F.shiftright(F.xxhash64(word), 36).cast("int"), 4)
+    return hashed.bitwiseOR(F.least(F.octet_length(word), F.lit(15)))
 
-def simhashes(rows: DataFrame) -> DataFrame:
-    """Replace ``words`` by ``simhash``, whose bits are the majorities over the words' hashes.
 
-    The other columns must identify a row. Repeated rows become one, and those without words go.
-    Each distinct word has one vote. Where there are more than the counters can hold, they are
-    counted within the row, which is slower, and the outcome is cast as the only vote.
+def described(lines: DataFrame) -> DataFrame:
+    """Replace ``codes``, of one word or more, by the signature and two summaries.
+
+    Those ``blocks`` that are not to be joined on are null. ``sample`` holds a few bits of each, and
+    every distinct word flips one bit of ``parity``. The other columns must identify a row. Nothing
+    is shuffled if the rows are already partitioned by one of them.
     """
-    keys = other_columns(rows, "words")
-    sets = rows.selectExpr(*keys, "array_distinct(words) AS words")
-    too_many = F.size("words") > _VOTERS
-    outcome = F.when(too_many, _majority(F.col("words"))).alias("outcome")
-    polls = sets.select(*keys, outcome, F.when(~too_many, F.col("words")).alias("few_words"))
-    # An inner explode would have Spark compute the words once more, to filter out empty arrays.
-    words = polls.selectExpr(*keys, "outcome", "explode_outer(few_words) AS word")
-    voters = words.where("word IS NOT NULL OR outcome IS NOT NULL")
-    votes = voters.selectExpr(*keys, "coalesce(outcome, xxhash64(word)) AS vote")
-    sums = [f"sum(shiftright(vote, {i}) & {_LANE_ONES}) AS ones{i}" for i in range(_LANE_BITS)]
-    counted = votes.groupBy(*keys).agg(F.count("*").alias("n"), *map(F.expr, sums))
-    # Taking a counter from half the votes borrows from the lane's top bit if ones prevail. That
-    # clears the bit in the lower lanes, where it is set first, and sets the sign in the highest.
-    lower_lanes, top = _LANE_ONES >> _LANE_BITS, _LANE_BITS - 1
-    halves = F.expr(f"(n DIV 2) * {_LANE_ONES} | {lower_lanes << top}")
-    majorities = " | ".join(
-        f"shiftleft((shiftright(halves - ones{i}, {top}) ^ {lower_lanes}) & {_LANE_ONES}, {i})"
-        for i in range(_LANE_BITS)
+    keys = [*other_columns(lines, "codes"), "parity"]
+    rings = lines.withColumn("ring", F.sort_array(F.array_distinct("codes")))
+    parity = F.expr("aggregate(ring, 0L, (bits, code) -> bits ^ shiftleft(1L, code >> 4))")
+    blocks = _voted(_voters(rings.withColumn("parity", parity), keys), keys)
+    sampled = f"block & shiftleft({2**_SAMPLED_BITS - 1}L, number * {_SAMPLED_BITS})"
+    listed = (f"max(IF(number = {i} AND is_telling, block, NULL))" for i in range(_N_BLOCKS))
+    return blocks.groupBy(keys).agg(
+        F.array(*map(F.expr, listed)).alias("blocks"), F.expr(f"bit_or({sampled}) AS sample")
     )
-    return counted.withColumn("halves", halves).selectExpr(*keys, f"{majorities} AS simhash")
 
 
-def _majority(words: Column) -> Column:
-    """The number that has the bits which more than half of the words' hashes have."""
-    ones = F.aggregate(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        F.array_repeat(F.lit(0), 64),
-        lambda counts, vote: F.transform(counts, lambda count, bit: count + F.getbit(vote, bit)),
+def bucket_members(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> list[DataFrame]:
+    """A table with a row for each line in each ``bucket``: a block that several lines have."""
+    editable = lines.where(matching.allowed_edits(F.col("n_words") + 1) > 0)
+    bucket = F.explode_outer(F.array_distinct("blocks")).alias("bucket")
+    placed = editable.select(bucket, "node", "n_words", "sample", "parity").dropna(subset="bucket")
+    shared = scratch.table(placed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    found = narrowed(placed, shared, "bucket").join(shared.hint("shuffle_hash"), "bucket", "semi")
+    return [scratch.table(found)]
+
+
+def are_candidates(allowed_edits: Column) -> Column:
+    """The test on two members of a bucket. An edit flips at most two of the parity bits."""
+    distance, flips = (F.expr(f"bit_count({bits} ^ other_{bits})") for bits in ("sample", "parity"))
+    return (distance <= _MAX_DISTANCE) & (flips <= 2 * allowed_edits)
+
+
+def _voters(rings: DataFrame, keys: list[str]) -> DataFrame:
+    """A row for each block's ``number``, with the codes of its voters, or 0 for an empty seat."""
+    merged = rings.withColumn("merged", F.sort_array(F.concat("ring", F.lit(_POINTS))))
+    starts = [
+        f"({point}L AS point, int(array_position(merged, {point})) - {number + 1} AS start)"
+        for number, point in enumerate(_POINTS)
+    ]
+    arcs = merged.selectExpr(
+        *keys, "ring", f"posexplode_outer(array({', '.join(starts)})) AS (number, arc)"
     )
-    return F.aggregate(
-        F.reverse(ones),
-        F.lit(0).cast("bigint"),
-        lambda bits, count: F.shiftleft(bits, 1) + (count > F.size(words) / 2).cast("int"),
+    seats = range(_N_VOTERS)
+    following = (f"get(ring, (arc.start + {i}) % size(ring)) AS next{i}" for i in seats)
+    is_near = f"{{0}} < size(ring) AND (next{{0}} - arc.point & {2**32 - 1}) < {int(_ARC * 2**32)}"
+    voters = (f"IF({is_near.format(i)}, next{i}, 0) AS voter{i}" for i in seats)
+    return arcs.selectExpr("*", *following).selectExpr(*keys, "number", "size(ring) AS n", *voters)
+
+
+def _voted(arcs: DataFrame, keys: list[str]) -> DataFrame:
+    """Count all 64 votes at once, by full adders. Empty seats take turns to say yes and no."""
+    voters = [f"voter{i}" for i in range(_N_VOTERS)]
+    n_letters = " + ".join(f"({voter} & 15)" for voter in voters)
+    n_seated = " + ".join(f"int({voter} != 0)" for voter in voters)
+    ballots = arcs.selectExpr(
+        *(*keys, "number"),
+        f"{n_letters} >= {_MIN_LETTERS} OR {n_seated} >= {_ARC}D * n AS is_telling",
+        *(f"IF({v} = 0, {i % 2 - 1}L, xxhash64({v})) AS {v}" for i, v in enumerate(voters)),
     )
+    *six, last = map(F.col, voters)
+    ones = (a.bitwiseXOR(b).bitwiseXOR(c) for a, b, c in (six[:3], six[3:]))
+    twos = _majority(*six[:3]), _majority(*six[3:]), _majority(*ones, last)
+    return ballots.withColumn("block", _majority(*twos))
+
+
+def _majority(a: Column, b: Column, c: Column) -> Column:
+    return a.bitwiseAND(b).bitwiseOR(a.bitwiseOR(b).bitwiseAND(c))

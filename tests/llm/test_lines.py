@@ -1,21 +1,38 @@
+import os
+import struct
+from collections import Counter, defaultdict
 from itertools import combinations, product
 from random import Random
 
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from moodmill.llm.lines import LineMatching, deduplicate_lines, drop_repeated_lines
-from moodmill.llm.simhash import simhashes
+from moodmill.frames import small_table
+from moodmill.llm import simhash
+from moodmill.llm.line_matching import LineMatching
+from moodmill.llm.lines import deduplicate_lines, drop_repeated_lines
+from moodmill.llm.queries import read_texts
 from tests.llm.support import edited, prose, side_by_side, smallest_reachable, table, with_clashes
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, rows_of
 
 
-def simhash(words) -> int:
-    hashes = np.array([xxh64_intdigest(word.encode(), seed=42) for word in set(words)], np.uint64)
-    ones = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * ones[bit] > len(hashes))
+def blocks_by_counting_votes(words) -> list[int | None]:
+    """Codes count from the bottom of the ring here, and so have their sign bit flipped."""
+    spelt = [word.encode() for word in words]
+    ring = {xxh64_intdigest(w, seed=42) >> 36 << 4 ^ 2**31 | min(len(w), 15) for w in spelt}
+    blocks = []
+    for point in (16 * (number * 2**28 // 12) for number in range(12)):
+        ahead = sorted(((code - point) % 2**32, code ^ 2**31) for code in ring)
+        voters = [code for distance, code in ahead[:7] if distance < 0.6 * 2**32]
+        votes = [xxh64_intdigest(struct.pack("<I", code), seed=42) for code in voters]
+        ones = [sum(vote >> bit & 1 for vote in votes) for bit in range(64)]
+        block = sum(1 << bit for bit in range(64) if 2 * ones[bit] >= len(votes))
+        is_telling = sum(code & 15 for code in voters) >= 24 or len(voters) >= 0.6 * len(ring)
+        blocks.append(block if is_telling else None)
+    return blocks
 
 
 def edit_distance(one, other) -> int:
@@ -95,26 +112,75 @@ ODD = [
 
 
 @pytest.fixture(scope="module")
-def results(spark):
+def results(spark, data_root):
     docs, odd = table(spark, TEXTS.items()), table(spark, ODD)
-    loose = LineMatching(min_similarity=0.5)
+    exact, loose = LineMatching(exhaustive=True), LineMatching(0.5, exhaustive=True)
+    corpus = read_texts(spark, os.path.join(data_root, "sf0.01"))
+    invoices = spark.range(10**6, 10**6 + 20_000).selectExpr("id", "'Invoice ' || id % 1000000")
     return side_by_side(
         spark,
-        default=lambda: deduplicate_lines(docs),
-        small_tiles=lambda: deduplicate_lines(docs, LineMatching(tile_lines=4)),
-        borderline=lambda: deduplicate_lines(table(spark, BORDERLINE.items())),
+        exhaustive=lambda: deduplicate_lines(docs, exact),
+        small_tiles=lambda: deduplicate_lines(docs, LineMatching(exhaustive=True, tile_lines=4)),
+        borderline=lambda: deduplicate_lines(table(spark, BORDERLINE.items()), exact),
         loose=lambda: deduplicate_lines(table(spark, FEW_WORDS.items()), loose),
+        simhash=lambda: deduplicate_lines(docs.union(invoices), LineMatching(tile_lines=4)),
+        corpus=lambda: deduplicate_lines(corpus),
         odd=lambda: deduplicate_lines(with_clashes(odd, "kept", "n_lines", "row")),
         dropped=lambda: drop_repeated_lines(odd),
         empty=lambda: deduplicate_lines(odd.limit(0)),
     )
 
 
-@pytest.mark.parametrize("run", ["default", "small_tiles"])
+@pytest.mark.parametrize("run", ["exhaustive", "small_tiles"])
 def test_the_first_line_of_each_connected_group_stays(results, run):
     assert_rows(results[run], by_comparing_all_pairs(TEXTS))
 
 
+def lines_left(result) -> set[tuple]:
+    texts = rows_of(result.select(["doc_id", "text"]))
+    return {(doc_id, line) for doc_id, text in texts for line in (text or "").split("\n") if line}
+
+
+def test_simhash_removes_no_line_that_repeats_nothing(results):
+    left = lines_left(results["simhash"])
+    assert sum(line.startswith("Invoice") for _, line in left) == 20_000
+    assert left >= lines_left(results["exhaustive"])
+    found, wanted = (np.sum(results[run]["n_removed"]) for run in ("simhash", "exhaustive"))
+    assert found >= 0.9 * wanted
+
+
+def test_simhash_finds_nine_in_ten_near_repeats(spark, data_root, results):
+    def normalised(texts) -> set[tuple]:
+        lines = (regex.findall(r"[\p{L}\p{Nd}]+", line.lower()) for _, line in lines_left(texts))
+        return set(map(tuple, filter(None, lines)))
+
+    given = normalised(read_texts(spark, os.path.join(data_root, "sf0.01")).toArrow())
+    # Similar lines share one of their rarest words, as the edits cannot remove all of those.
+    counts, holders = Counter(word for line in given for word in line), defaultdict(set)
+    for line in given:
+        for word in sorted(line, key=lambda word: (counts[word], word))[: len(line) // 5 + 1]:
+            holders[word].add(line)
+    met = {pair for lines in holders.values() for pair in combinations(sorted(lines), 2)}
+    close = ((a, b) for a, b in met if 5 * len(set(a) - set(b)) <= max(len(a), len(b)))
+    links = ((a, b) for a, b in close if 5 * edit_distance(a, b) <= max(len(a), len(b)))
+    groups, left = smallest_reachable(given, links), normalised(results["corpus"])
+    assert {groups[line] for line in left} == set(groups.values())
+    assert len(given - left) >= 0.9 * (len(given) - len(set(groups.values()))) > 100
+
+
+def test_words_with_equal_hashes_are_still_edits(spark):
+    # Among 3,000 words, several pairs have the same hash. Every position pairs up two of them.
+    by_hash = {}
+    for word in (f"w{number}" for number in range(3000)):
+        signed = np.uint64(xxh64_intdigest(word.encode(), seed=42)).view(np.int64)
+        by_hash.setdefault(signed % 0x70000, []).append(word)
+    ours, theirs = zip(*(words[:2] for words in by_hash.values() if len(words) > 1))
+    pairs = [(ours, theirs), (ours, ours), ((*"abcd", ours[0]), (*"abcd", theirs[0]))]
+    rows = small_table(spark, pairs, "ours array<string>, theirs array<string>")
+    similar = rows.select(LineMatching().are_similar(F.col("ours"), F.col("theirs")))
+    assert [row[0] for row in similar.collect()] == [False, True, True]
+
+
 def test_every_pair_within_the_threshold_is_found_at_any_length(results):
     expected = [by_comparing_all_pairs({i: text})[0] for i, text in BORDERLINE.items()]
     assert {row[-1] for row in expected} == {0, 1}
@@ -141,9 +207,10 @@ def test_nulls_repeats_long_lines_and_clashing_columns(results):
 
 
 def test_simhash_is_a_vote_of_the_distinct_words_and_needs_no_python(spark):
-    lists = [["a"], ["a", "b", "a"], prose(Random(0), 900).split(), [], None]
-    lists += [LONG.split()[:n_words] for n_words in (16_384, 16_385, 70_000)]
-    signed = simhashes(table(spark, enumerate(lists), "id int, words array<string>"))
-    found = {row.id: row.simhash % 2**64 for row in signed.collect()}
-    assert found == {number: simhash(words) for number, words in enumerate(lists) if words}
+    lists = [["a"], ["a", "b", "a"], prose(Random(0), 30).split(), LONG.split()]
+    rows = table(spark, enumerate(lists), "id int, words array<string>")
+    coded = rows.select("id", F.transform("words", simhash.word_code).alias("codes"))
+    signed = simhash.described(coded)
+    found = {row.id: [b and b % 2**64 for b in row.blocks] for row in signed.collect()}
+    assert found == dict(enumerate(map(blocks_by_counting_votes, lists)))
     assert "Python" not in physical_plan(signed)

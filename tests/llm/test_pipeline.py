@@ -18,6 +18,8 @@ _RANDOM = Random(0)
 CLEAN = {i: f"{prose(_RANDOM, _RANDOM.randint(20, 80))}\n{prose(_RANDOM, 30)}" for i in range(300)}
 JUNK = {i: "!! ".join(prose(_RANDOM, 50).upper().split()) for i in range(300, 400)}
 QUESTION, OWN_LINE = prose(_RANDOM, 20), prose(_RANDOM, 40)
+BOOK = prose(_RANDOM, 150_000)
+INVOICES = "\n".join(f"Invoice {number}" for number in range(20_000))
 BLANK, COPY, BORROWER, REFLOWED, LEAK = range(1000, 1005)
 PLANTED = {
     BLANK: None,
@@ -46,7 +48,7 @@ def output(tmp_path_factory):
 def results(spark, tmp_path_factory, output):
     full = write_folder(tmp_path_factory.mktemp("corpus"), CLEAN | JUNK | PLANTED)
     empty = write_folder(tmp_path_factory.mktemp("empty"), {})
-    rows = [(None, text, None, None, None) for text in (None, "", CLEAN[5])]
+    rows = [(None, text, None, None, None) for text in (None, "", CLEAN[5], BOOK, INVOICES)]
     odd = with_clashes(table(spark, rows, DOCUMENTS), "score", "row", "kept", "n_words", "ids")
     stages = {name: partial(stage, spark, odd, full) for name, stage in corpus_pipeline.STAGES}
     return side_by_side(
@@ -74,9 +76,11 @@ def test_the_tokens_spell_the_texts_that_are_left(results):
     assert_rows(tokens.select(["doc_id", "n_chars"]).append_column("text", texts), expected)
 
 
-def test_every_stage_takes_nulls_and_foreign_columns(results):
-    sizes = [results[name].num_rows for name, _ in corpus_pipeline.STAGES]
-    assert sizes == [1, 3, 3, 3, 3]
+def test_every_stage_takes_nulls_long_texts_and_foreign_columns(results):
+    good, *unchanged, tokens = (results[name] for name, _ in corpus_pipeline.STAGES)
+    assert set(good["text"].to_pylist()) - {BOOK, INVOICES} == {CLEAN[5]} and len(tokens) == 5
+    for docs in unchanged:
+        assert_rows(docs.select(["text"]), zip([None, "", CLEAN[5], BOOK, INVOICES]))
     for name, _ in corpus_pipeline.STAGES:
         assert all(set(results[name][c].to_pylist()) == {c} for c in ("score", "row", "kept"))
 
