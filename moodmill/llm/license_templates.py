@@ -1,23 +1,26 @@
-"""The wordings by which common licences are recognised, under their SPDX identifiers."""
+"""The wordings by which common licences are recognised, under their SPDX identifiers.
+
+Words in [[double brackets]] tell a licence from its relatives, and a match must have all of them.
+"""
 
 from collections.abc import Iterator
 
 ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
 
-# The names that licences go by.
+# The names that licences go by. One without brackets is needed as a whole.
 _NAMES = {
-    "MIT": ["MIT License"],
-    "ISC": ["ISC License"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
-    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPLv3"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0"],
-    "EPL-2.0": ["Eclipse Public License 2.0"],
+    "MIT": ["[[MIT]] License"],
+    "ISC": ["[[ISC]] License"],
+    "Apache-2.0": ["[[Apache]] License, Version [[2.0]]", "[[Apache 2.0]] License"],
+    "BSD-2-Clause": ["[[BSD 2-Clause]] License", "[[Simplified BSD]] License"],
+    "BSD-3-Clause": ["[[BSD 3-Clause]] License", "[[New BSD]] License"],
+    "GPL-2.0": ["[[GNU General]] Public License, [[version 2]]", "GPLv2"],
+    "GPL-3.0": ["[[GNU General]] Public License, [[version 3]]", "GPLv3"],
+    "LGPL-2.1": ["GNU [[Lesser General]] Public License, version [[2.1]]"],
+    "LGPL-3.0": ["GNU [[Lesser General]] Public License, [[version 3]]", "LGPLv3"],
+    "AGPL-3.0": ["GNU [[Affero General]] Public License, [[version 3]]", "AGPLv3"],
+    "MPL-2.0": ["[[Mozilla Public]] License, version [[2.0]]"],
+    "EPL-2.0": ["[[Eclipse Public]] License [[2.0]]"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"],
@@ -40,8 +43,8 @@ _NOTICES = [
 # The granting paragraphs of the licence texts and of their standard file headers.
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of"
-    " the GNU {} Public License as published by the Free Software Foundation, either version {} of"
-    " the License, or (at your option) any later version."
+    " the [[GNU {}]] Public License as published by the Free Software Foundation, either"
+    " [[version {}]] of the License, or (at your option) any later version."
 )
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"
@@ -65,14 +68,14 @@ _GRANTS = {
         " permission notice appear in all copies."
     ),
     "Apache-2.0": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
-        " except in compliance with the License. You may obtain a copy of the License at"
+        'Licensed under the [[Apache]] License, Version [[2.0]] (the "License"); you may not use'
+        " this file except in compliance with the License. You may obtain a copy of the License at"
     ),
     "BSD-2-Clause": _BSD,
     "BSD-3-Clause": (
         f"{_BSD} Neither the name of the copyright holder nor the names of its contributors may be"
-        " used to endorse or promote products derived from this software without specific prior"
-        " written permission."
+        " used to [[endorse or promote]] products derived from this software without specific"
+        " prior written permission."
     ),
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
@@ -80,11 +83,11 @@ _GRANTS = {
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
     "AGPL-3.0": _GNU.format("Affero General", "3"),
     "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a"
-        " copy of the MPL was not distributed with this file, You can obtain one at"
+        "This Source Code Form is subject to the terms of the [[Mozilla Public]] License, v."
+        " [[2.0]]. If a copy of the MPL was not distributed with this file, You can obtain one at"
     ),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
-    ALL_RIGHTS_RESERVED: "All rights reserved.",
+    ALL_RIGHTS_RESERVED: "[[All rights reserved]].",
 }
 
 
@@ -92,5 +95,6 @@ def common_templates() -> Iterator[tuple[str, str]]:
     """(license, text) for every wording."""
     yield from _GRANTS.items()
     for identifier, names in _NAMES.items():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
-        yield from ((identifier, notice.format(name)) for name in names for notice in _NOTICES)
+        yield identifier, f"SPDX-License-Identifier: [[{identifier}]]"
+        marked = [name if "[[" in name else f"[[{name}]]" for name in names]
+        yield from ((identifier, notice.format(name)) for name in marked for notice in _NOTICES)

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.frames import other_columns
+from moodmill.frames import fetch_if_small, other_columns
 from moodmill.llm.frames import attach, literal_table
 from moodmill.llm.license_templates import ALL_RIGHTS_RESERVED, common_templates
 from moodmill.operators.joins import lookup
@@ -19,19 +19,34 @@ _SQUARE_PER_OCCURRENCE = 4 / math.e
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser))?$"
 # Where a text is cut: between lines, at lines without a word, and after sentences.
 _BREAKS = (r"\n", r"\n[^\p{LD}\n]*+\n", r"[.!?]\s")
+# The words of a template that a match must have, each beside its neighbours.
+_REQUIRED = r"\[\[(.*?)\]\]"
+# In a licence file, a passage is an aside if it is this many characters from both ends and under
+# this share of the file. Asides cite other licences, so they match only templates of more terms.
+_MARGIN_CHARS, _ASIDE_SHARE, _NAME_TERMS = 300, 0.05, 40
+# The most terms of all templates that are spelt out in a filter.
+_MAX_LITERAL_TERMS = 5000
 
 
 def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, *, min_similarity: float = 0.6
+    files: DataFrame,
+    templates: DataFrame | None = None,
+    *,
+    min_similarity: float = 0.6,
+    min_coverage: float = 0.6,
 ) -> DataFrame:
     """Give each of `files` (doc_id, repo, path, text) its own licence, or else an inherited one.
 
     Every line, paragraph and sentence, wherever it stands and whatever its words, is compared
     with `templates` (license, text), and so is a licence file as a whole: by the cosine of TF-IDF
     vectors over words and word pairs. Files with the same passages, like a common header, are
-    compared once. A passage names its closest template, if that reaches `min_similarity`. A file
-    takes the licence of which it has the most wording, and "all rights reserved" only if there is
-    no other.
+    compared once.
+
+    A passage names the closest template that it matches. For that it needs `min_similarity`, the
+    terms that make up `min_coverage` of the template's squared length, and all of its words that
+    stand in [[double brackets]]. Deep within a licence file a mere name does not count, since
+    licences cite each other. A file takes the licence of which it has the most wording, and "all
+    rights reserved" only if there is no other; ties go to the last identifier.
 
     A file without one inherits from the nearest directory above it, in its repo, that holds a
     licence file such as LICENSE or COPYING. If that file's wording is unknown, it is NOASSERTION;
@@ -40,7 +55,8 @@ def scan_licenses(
     Returns doc_id, repo, path, ``license``, ``similarity`` and ``found_in``, the path of the file
     that states the licence; the three are null if none does. Every row comes out once, repeated or
     not. A null text is empty, a null path lies at the top, and a null repo is a repo like any
-    other. Other columns are ignored.
+    other. Texts of any length are read whole. Other columns are ignored, and an empty table gives
+    no rows.
     """
     spark = files.sparkSession
     if templates is None:
@@ -54,7 +70,7 @@ def scan_licenses(
         listed = scratch.table(_with_passages(files, may_match))
         notices = listed.where("notice IS NOT NULL").select("notice", "passages")
         distinct = notices.dropDuplicates(["notice"])
-        matches = _best_matches(distinct, index, unknown_idf, min_similarity)
+        matches = _best_matches(distinct, index, unknown_idf, min_similarity, min_coverage)
         unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
         matched = attach(listed.drop("passages"), matches, "notice").drop("notice")
         own = scratch.table(matched.withColumn("license", F.ifnull("license", unrecognised)))
@@ -74,8 +90,10 @@ def _may_match(index: DataFrame, unknown_idf: float, min_similarity: float) -> s
     least n - 1 distinct unknown pairs.
     """
     # Terms are letters, digits and spaces, so they need no escapes. Maps are searched in order.
-    terms = index.orderBy(F.length("term"), "idf").select("term", "idf").collect()
-    if not terms:
+    listed = index.orderBy(F.length("term"), "idf").select("term", "idf")
+    if (fetched := fetch_if_small(listed, _MAX_LITERAL_TERMS)) is None:
+        return "true"
+    if not (terms := list(zip(*fetched.to_pydict().values(), strict=True))):
         return "false"
     known = ", ".join(f"'{term}'" for term, _ in terms)
     squares = ", ".join(f"'{term}', {_SQUARE_PER_OCCURRENCE * idf**2}D" for term, idf in terms)
@@ -106,11 +124,20 @@ def _with_passages(files: DataFrame, may_match: str) -> DataFrame:
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
     pieces = F.array_distinct(F.concat(*(F.split("text", pattern) for pattern in _BREAKS)))
     passages = F.array_union(whole, F.expr(f"filter(pieces, passage -> {may_match})"))
-    listed = placed.withColumn("pieces", pieces).withColumn("passages", passages)
+    marked = F.transform(
+        passages, lambda passage: F.struct(passage.alias("text"), _is_aside(passage).alias("aside"))
+    )
+    listed = placed.withColumn("pieces", pieces).withColumn("passages", marked)
     notice = F.when(F.size("passages") > 0, F.sha2(F.to_json("passages"), 256))
     return listed.withColumn("notice", notice).drop("text", "pieces")
 
 
+def _is_aside(passage: Column) -> Column:
+    is_minor = F.length(passage) < _ASIDE_SHARE * F.length("text")
+    ends = (end("text", F.length(passage) + _MARGIN_CHARS) for end in (F.left, F.right))
+    return F.col("is_license_file") & is_minor & ~F.concat(*ends).contains(passage)
+
+
 def _term_weights(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row (term, tf) for each distinct word and word pair, tf dampened."""
     keys = other_columns(texts, "text")
@@ -122,30 +149,48 @@ def _term_weights(texts: DataFrame) -> DataFrame:
 
 def _template_index(templates: DataFrame, n_licenses: int) -> DataFrame:
     """(term, idf, postings). A term is the rarer, the fewer licences have it in any wording."""
-    terms = _term_weights(templates.withColumn("template", F.xxhash64("license", "text")))
+    named = templates.withColumn("template", F.xxhash64("license", "text"))
+    phrases = F.explode(F.regexp_extract_all("text", F.lit(_REQUIRED))).alias("text")
+    required = _term_weights(named.select("template", phrases)).withColumnRenamed("tf", "required")
+    terms = _term_weights(named).join(required, ["template", "term"], "left")
     idf = 1 + F.ln((n_licenses + 1) / (F.count_distinct("license") + 1))
-    weighted = terms.join(terms.groupBy("term").agg(idf.alias("idf")), "term")
-    length = F.sqrt(F.sum(F.expr("pow(tf * idf, 2)")).over(Window.partitionBy("template")))
-    posting = F.expr("struct(template, license, length, tf * idf / length AS weight)")
-    by_term = weighted.withColumn("length", length).groupBy("term", "idf")
-    return by_term.agg(F.collect_list(posting).alias("postings"))
+    weighted = terms.join(terms.groupBy("term").agg(idf.alias("idf")), "term").selectExpr(
+        "*",
+        "sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS length",
+        "count(required) OVER (PARTITION BY template) AS n_required",
+        f"count(*) OVER (PARTITION BY template) <= {_NAME_TERMS} AS is_name",
+    )
+    posting = "template, license, length, n_required, is_name, required, tf * idf / length weight"
+    return weighted.groupBy("term", "idf").agg(F.expr(f"collect_list(struct({posting})) postings"))
 
 
 def _best_matches(
-    notices: DataFrame, index: DataFrame, unknown_idf: float, min_similarity: float
+    notices: DataFrame,
+    index: DataFrame,
+    unknown_idf: float,
+    min_similarity: float,
+    min_coverage: float,
 ) -> DataFrame:
     """(notice, similarity, license) for the notices in which some passage matches."""
-    passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
-    terms = lookup(_term_weights(passages), index, ["term"], "left", salt_by="notice")
+    passages = notices.select("notice", F.posexplode("passages").alias("passage", "marked"))
+    counted = _term_weights(passages.select("notice", "passage", "marked.*"))
+    terms = lookup(counted, index.drop("postings"), ["term"], "left", salt_by="notice")
     weight = F.col("tf") * F.ifnull("idf", F.lit(unknown_idf))
     norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice", "passage")))
-    unit = terms.select("notice", "passage", "postings", (weight / norm).alias("share"))
+    unit = terms.select("notice", "passage", "aside", "term", (weight / norm).alias("share"))
     cosines = (
-        unit.select("notice", "passage", "share", F.inline("postings"))
-        .groupBy("notice", "passage", "template", "license", "length")
-        # Rounded, so that the order of summing decides no tie.
-        .agg(F.expr("round(sum(share * weight), 6) AS similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        lookup(unit, index.drop("idf"), ["term"], salt_by="notice")
+        .select("notice", "passage", "aside", "share", F.inline("postings"))
+        .where("NOT (aside AND is_name)")
+        .groupBy("notice", "passage", "template", "license", "length", "n_required")
+        .agg(
+            # Rounded, so that the order of summing decides no tie.
+            F.expr("round(sum(share * weight), 6) AS similarity"),
+            F.expr("round(sum(weight * weight), 6) AS coverage"),
+            F.expr("count(required) AS n_present"),
+        )
+        .where("n_present = n_required")
+        .where((F.col("similarity") >= min_similarity) & (F.col("coverage") >= min_coverage))
     )
     closest = F.expr("max(struct(similarity, license, round(length, 6) AS length)) AS match")
     named = cosines.groupBy("notice", "passage").agg(closest).select("notice", "match.*")

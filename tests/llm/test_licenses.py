@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 from random import Random
 from textwrap import fill
@@ -21,6 +22,22 @@ MIT = f"Copyright (c) 2020 Ada Example. All rights reserved.\n\n{fill(GRANT['MIT
 GPL_HEADER = fill(GRANT["GPL-2.0"], initial_indent="# ", subsequent_indent="# ")
 BOOK = f"{prose(Random(0), 20_000)}\nLicensed under CC BY-NC 4.0."
 LOOSE_NOTICE = "Our code is licensed under the Mozilla Public License 2.0"
+CLAUSES = "\n\n".join(prose(Random(seed), 80) for seed in range(20))
+# Long licence files that have no template, but cite licences that do.
+OLD_MPL = (
+    f"MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n{CLAUSES}\nunder the License.\n"
+    f"Apache License, Version 2.0\nAll Rights Reserved.\n\n{CLAUSES}"
+)
+OLD_LGPL = (
+    f"GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{CLAUSES}\n\n"
+    f"the ordinary GNU General Public License, version 2,\n\n{CLAUSES}\n\n"
+    + GRANT["GPL-2.0"].replace("GNU General", "GNU Library General")
+)
+OLD_GPL = f"GNU GENERAL PUBLIC LICENSE\nVersion 1\n\n{GRANT['GPL-3.0'].replace('3', '1')}"
+FULL_LGPL = (
+    f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{CLAUSES}\n\n"
+    f"This work is licensed under the GNU General Public License, version 3\n\n{CLAUSES}"
+)
 # A file's repo, path and text, then its licence and where that is stated.
 TREE = [
     ("a", "LICENSE", MIT, "MIT", "LICENSE"),
@@ -40,6 +57,14 @@ TREE = [
     ("c", "header", "# CC-BY-NC-4.0\nprint(1)", "CC-BY-NC-4.0", "header"),
     ("c", "COPYING", "GPLv3", "GPL-3.0", "COPYING"),
     ("c", "main.py", "print(1)", "GPL-3.0", "COPYING"),
+    ("c", "story", "Er kam. Mit. Und ging.", "GPL-3.0", "COPYING"),
+    ("d", "school", "MIT\nAll rights reserved.", ALL_RIGHTS_RESERVED, "school"),
+    ("d", "CHANGES", "Version 2.0\nFaster.", None, None),
+    ("d", "stricter", "Licensed under CC BY-NC-ND 4.0.", None, None),
+    ("d", "mpl/LICENSE", OLD_MPL, UNRECOGNISED, "mpl/LICENSE"),
+    ("d", "lgpl/LICENSE", OLD_LGPL, UNRECOGNISED, "lgpl/LICENSE"),
+    ("d", "gpl/COPYING", OLD_GPL, UNRECOGNISED, "gpl/COPYING"),
+    ("d", "new/COPYING", FULL_LGPL, "LGPL-3.0", "new/COPYING"),
     (None, "LICENSE-B", "ISC License", "ISC", "LICENSE-B"),
     (None, "LICENSE-A", "SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "LICENSE-A"),
     (None, "tied", "x", "ISC", "LICENSE-B"),
@@ -57,6 +82,8 @@ def garbled(random: Random) -> str:
 
 
 SCRAPS = [garbled(Random(seed)) for seed in range(300)]
+FOLDERS = ["".join(Random(seed).choices(["a/", "ab/", "b/"], k=seed % 5)) for seed in range(200)]
+STATED = {folder: ("MIT", "ISC")[len(folder) % 2] for folder in FOLDERS[3::14] if folder}
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +96,11 @@ def scans(spark):
     plain = table(spark, [("Ours", "Share it with friends")], "license string, text string")
     sharing = table(spark, [(1, "a", "x", "x = 1\n# Share it, with friends")], FILES)
     scraps = table(spark, [(i, "a", "x", text) for i, text in enumerate(SCRAPS)], FILES)
+    forest = [(0, "a", f"{folder}LICENSE", f"{name} License") for folder, name in STATED.items()]
+    forest += [(1, "a", f"{folder}file", "") for folder in FOLDERS]
     return side_by_side(
         spark,
+        forest=lambda: scan_licenses(table(spark, forest, FILES)).where("doc_id = 1"),
         tree=lambda: scan_licenses(files),
         empty=lambda: scan_licenses(files.limit(0)),
         own=lambda: scan_licenses(asking, own),
@@ -84,6 +114,12 @@ def test_files_state_their_licence_or_inherit_the_nearest(scans):
     assert_rows(scans["tree"].select(["repo", "path", "license", "found_in"]), expected)
 
 
+def test_inheritance_equals_walking_up_every_path(scans):
+    nearest = (max(filter(path.startswith, STATED), key=len, default=None) for path in FOLDERS)
+    expected = [(f"{path}file", STATED.get(above)) for path, above in zip(FOLDERS, nearest)]
+    assert_rows(scans["forest"].select(["path", "license"]), expected)
+
+
 def test_similarity_is_the_cosine_of_tfidf_vectors(scans):
     def terms(text: str) -> Counter:
         words = re.findall(r"\w+", text.lower())
@@ -92,6 +128,7 @@ def test_similarity_is_the_cosine_of_tfidf_vectors(scans):
     templates = list(common_templates())
     holders = Counter(term for _, term in {(n, t) for n, text in templates for t in terms(text)})
 
+    @cache
     def vector(text: str) -> dict:
         weights = {
             term: (1 + math.log(n)) * (1 + math.log((len(GRANT) + 1) / (holders[term] + 1)))
@@ -99,16 +136,20 @@ def test_similarity_is_the_cosine_of_tfidf_vectors(scans):
         }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    vectors = [vector(text) for _, text in templates]
+    def cosine(ours: dict, template: str) -> float:
+        theirs, phrases = vector(template), re.findall(r"\[\[(.*?)\]\]", template)
+        is_named = all(term in ours for phrase in phrases for term in terms(phrase))
+        is_covered = sum(weight**2 for term, weight in theirs.items() if term in ours) >= 0.6
+        return is_named * is_covered * sum(w * ours.get(term, 0) for term, w in theirs.items())
 
     def best(text: str) -> float:
-        ours = vector(text)
-        return max(sum(w * ours.get(t, 0) for t, w in theirs.items()) for theirs in vectors)
+        return max(cosine(vector(text), template) for _, template in templates)
 
     [row] = (row for row in scans["tree"].to_pylist() if row["path"] == "loose")
     assert row["similarity"] == approx(best(LOOSE_NOTICE), abs=1e-6) and row["similarity"] < 0.95
 
-    expected = {i: cosine for i, cosine in enumerate(map(best, SCRAPS)) if cosine >= 0.6}
+    expected = {i: closest for i, closest in enumerate(map(best, SCRAPS)) if closest >= 0.6}
+    assert len(expected) > 80
     matched = (row for row in scans["scraps"].to_pylist() if row["license"])
     assert {row["doc_id"]: row["similarity"] for row in matched} == approx(expected, abs=1e-6)
 
