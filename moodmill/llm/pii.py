@@ -1,6 +1,7 @@
 """Finding personal data: fixed patterns, and a semi-Markov model for what they miss."""
 
 from bisect import bisect_left
+from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -13,7 +14,6 @@ from pyspark.sql.types import DataType
 
 from moodmill.llm.batches import per_text
 from moodmill.llm.frames import bounded_sample
-from moodmill.llm.pii_features import ANCHOR
 from moodmill.llm.pii_patterns import Span, pattern_spans
 from moodmill.llm.semi_markov import SemiMarkovModel
 
@@ -26,9 +26,9 @@ def fit_pii_model(examples: DataFrame, *, max_examples: int = 10_000) -> SemiMar
     A text is one short line, and its spans are (kind, start, end). Any kinds may occur. Rows with
     a null are ignored. `planted_examples` makes such rows where nobody has annotated any.
 
-    If every span holds an anchor (a digit, an "@", a bracketed "at" or the word after a title), the
-    model looks only at such spans. One without makes it score all spans of up to 16 tokens, which
-    is far slower. Spans that are longer, or that split a token, are reported in a warning.
+    The model will score, on every line, all spans of up to 16 tokens that hold a digit or an "@",
+    and all whose tokens are of the same classes as in some other training span, such as two
+    capitalised words. Spans that are longer, or that split a token, are reported in a warning.
     """
     lines = examples.select(F.translate("text", "\n", " ").alias("text"), "spans").dropna()
     sample = bounded_sample(lines, F.col("text"), max_examples).collect()
@@ -41,10 +41,13 @@ def personal_data(text: Column | str, model: SemiMarkovModel) -> Column:
 
     E-mail and IPv4 addresses, card numbers that pass Luhn's check and international phone numbers
     are found by pattern, and may overlap each other. The model adds those of its entities that
-    touch none of them; `fit_pii_model` says where it looks. Null and empty texts have no spans.
+    touch none of them; it reads every line, of any length. Of labellings that score the same, the
+    one whose last entity starts first wins. Null and empty texts have no spans. A row's result
+    depends on nothing but its text, so repeated rows agree and an empty table stays empty.
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
-    return per_text(text, lambda texts: pa.array(find_spans(texts, model), arrow_type), _SPANS)
+    valid = F.make_valid_utf8(text)
+    return per_text(valid, lambda texts: pa.array(find_spans(texts, model), arrow_type), _SPANS)
 
 
 def redacted(text: Column | str, model: SemiMarkovModel) -> Column:
@@ -56,26 +59,25 @@ def redacted(text: Column | str, model: SemiMarkovModel) -> Column:
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(_masked, texts.to_pylist(), find_spans(texts, model)), pa.string())
 
-    return per_text(text, redact, "string")
+    return per_text(F.make_valid_utf8(text), redact, "string")
 
 
 def find_spans(texts: pa.Array, model: SemiMarkovModel) -> list[list[tuple[str, int, int, bool]]]:
-    """The spans of each text. No span crosses a line, and those of the patterns hold anchors."""
+    """The spans of each text. No span crosses a line."""
     split = pc.split_pattern(texts.fill_null(""), "\n")
-    all_lines = split.flatten()
-    read = np.flatnonzero(pc.match_substring_regex(all_lines, ANCHOR if model.anchored else "."))
-    lines = all_lines.take(read).to_pylist()
-    owners = pc.list_parent_indices(split).to_numpy()[read]
-    before = np.append(0, np.cumsum(pc.utf8_length(all_lines).to_numpy() + 1))
-    offsets = (before[read] - before[split.offsets.to_numpy()[owners]]).tolist()
-
-    by_model: list[list[Span]] = [[] for _ in lines]
-    for number, span in model.find(lines):
+    lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    before = np.append(0, np.cumsum(pc.utf8_length(lines).to_numpy() + 1))
+    offsets = (before[:-1] - before[split.offsets.to_numpy()[owners]]).tolist()
+
+    by_model = defaultdict(list)
+    for number, span in model.find(lines.to_numpy(zero_copy_only=False)):
         by_model[number].append(span)
+    # Every pattern needs one of these characters.
+    may_match = np.flatnonzero(pc.match_substring_regex(lines, "[0-9@]")).tolist()
     found = [[] for _ in range(len(texts))]
-    for owner, offset, line, proposed in zip(owners, offsets, lines, by_model, strict=True):
-        spans = _combined(pattern_spans(line), proposed)
-        found[owner] += ((kind, offset + a, offset + b, sure) for (kind, a, b), sure in spans)
+    for number in sorted({*may_match, *by_model}):
+        spans, at = _combined(pattern_spans(str(lines[number])), by_model[number]), offsets[number]
+        found[owners[number]] += ((kind, at + a, at + b, sure) for (kind, a, b), sure in spans)
     return found
 
 

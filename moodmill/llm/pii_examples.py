@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moodmill.llm.frames import bounded_sample
-from moodmill.llm.pii_features import TITLES
 from moodmill.llm.pii_patterns import Span, luhn_sum
 
 _EXAMPLES = "text string, spans array<struct<kind:string, start:int, end:int>>"
 _LINES_PER_TASK = 5000
-_CONTEXT_DOCUMENTS, _WORDS_PER_DOCUMENT = 500, 50
+_WORDS_PER_TEXT = 50
+_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
+_INTRODUCTIONS = ("My name is", "her name is", "Name:", "Dear", "signed by", "Regards,")
 _FILLERS = ("the", "of", "and", "at", "on", "is", "was", "call", "see", "from", "We", "It")
 
 # The forms of each kind of value. In a form, # is a digit and {name} a part that `_part` makes.
@@ -31,6 +31,8 @@ _FORMS = {
         "{word}.{word} [at] {word} [dot] {tld}",
         "{word}(at){word}.{tld}",
         "{word}.{word}(at){word}.{tld}",
+        "{word} at {word} dot {tld}",
+        "{word} dot {word} at {word} dot {tld}",
     ),
     "ip": (
         "{byte}.{byte}.{byte}.{byte}",
@@ -46,9 +48,12 @@ _FORMS = {
         "(###) ###-####",
         "###-###-####",
         "###.###.####",
+        "0## #### ####",
+        "0# ## ## ## ##",
     ),
     "ssn": ("###-##-####",),
     "secret": ("{key}",),
+    "password": ("{word}", "{word}{word}", "{word}##", "{Word}{Word}", "{Word}####"),
     "name": ("{Word}", "{Word} {Word}"),
     "address": ("{number} {Word} {street}", "{number} {Word} {Word} {street}"),
 }
@@ -58,13 +63,25 @@ _SETTINGS = {
         ('token = "', '"'),
         ("api_key=", ""),
         ("secret: ", ""),
-        ("password = '", "'"),
         ("Bearer ", ""),
     ),
-    "name": tuple((f"{title}{dot} ", "") for title in TITLES for dot in ("", ".")),
+    "password": (("password: ", ""), ("Password: ", ""), ("password = '", "'"), ("pwd=", "")),
+    "name": (
+        *((f"{title}{dot} ", "") for title in _TITLES for dot in ("", ".")),
+        *((f"{introduction} ", "") for introduction in 2 * _INTRODUCTIONS),
+    ),
 }
-# Things with digits that are nobody's personal data.
+# Things that are nobody's personal data.
 _LOOK_ALIKES = (
+    "{word} is {Word}",
+    "{word} is {Word} {Word}",
+    "{word} by {Word} {Word}",
+    "{word}. {Word} {word} {word}",
+    "{word} at {word} {word}",
+    "the password {word}",
+    "{Word}{Word}",
+    "{word}. {Word}{Word}",
+    "{Word}####",
     "{number}",
     "{number}, {number} and {number}",
     "{number} {number} {number} {number}",
@@ -94,17 +111,13 @@ _TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk
 _STREETS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard")
 
 
-def planted_examples(docs: DataFrame, n_lines: int = 5000) -> DataFrame:
+def planted_examples(docs: DataFrame, n_lines: int = 8000, n_words: int = 25_000) -> DataFrame:
     """(text, spans): short lines of words from `docs` (text), around values of known kinds.
 
-    The words come from a sample of at most 500 documents. Half of the values are look-alikes, such
-    as dates, prices and numbers that fail Luhn's check, and have no span.
+    The words are a sample of at most `n_words` from anywhere in the texts. Half of the values are
+    look-alikes, such as dates, prices and numbers that fail Luhn's check, and have no span.
     """
-    plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,30}(?!\S)"), 0)
-    offered = docs.select(F.xxhash64("text"), F.slice(plain_words, 1, _WORDS_PER_DOCUMENT))
-    sample = bounded_sample(offered.toDF("key", "words"), F.col("key"), _CONTEXT_DOCUMENTS)
-    found = (word for row in sample.collect() for word in row.words or ())
-    words = [*_FILLERS, *(word for word in found if word not in TITLES)]
+    words = [*_FILLERS, *(word for word in _sampled_words(docs, n_words) if word not in _TITLES)]
     schema = to_arrow_schema(StructType.fromDDL(_EXAMPLES))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,6 +129,16 @@ def planted_examples(docs: DataFrame, n_lines: int = 5000) -> DataFrame:
     return seeds.mapInArrow(plant, _EXAMPLES)
 
 
+def _sampled_words(docs: DataFrame, n_words: int) -> list[str]:
+    """Texts are drawn first, so that only about one per `_WORDS_PER_TEXT` is cut into words."""
+    share = n_words / _WORDS_PER_TEXT / max(docs.count(), 1)
+    keyed = docs.select("text", F.xxhash64("text").alias("key"))
+    plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,30}(?!\S)"), 0)
+    drawn = keyed.where(F.col("key") / 2.0**64 + 0.5 <= share)
+    words = drawn.select("key", F.posexplode(plain_words))
+    return [row.col for row in words.orderBy(F.xxhash64("key", "pos")).limit(n_words).collect()]
+
+
 def planted_line(random: Random, words: Sequence[str]) -> tuple[str, list[Span]]:
     """One or two values among a few words."""
     text, spans = "", []

@@ -1,29 +1,34 @@
 """Tokens of lines, the candidate spans among them, and features that see a span as a whole."""
 
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh32_intdigest
 
+from moodmill.llm.arrays import byte_strings
 from moodmill.llm.pii_patterns import luhn_sum
 
 MAX_SPAN_TOKENS = 16
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-# An anchor is a token in which a match of this ends: a digit, an "at" or what follows a title.
-ANCHOR = rf"[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(TITLES)})\.? \S"
 
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S|\n")
-_HEX_GROUP = re.compile(r"[0-9a-f]{1,4}")
+_HEX_GROUP = "[0-9a-f]{1,4}"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_STARTS_PER_CHUNK = 4096
+_STARTS_PER_CHUNK = 8192
+# Spans are described in windows of these widths, each from the narrowest that holds them.
+_WIDTHS = (1, 2, 4, 8, MAX_SPAN_TOKENS)
+# Words that stand in for symbols.
+_SPELT_SYMBOLS = ("at", "dot")
 # The classes of words and symbols; any other symbol falls into one more class.
-_CLASSES = ("number", "lower", "title", "upper", "mixed", "code", "long code", *"\n@.,:-+()[]_/")
-_TRAITS = np.dtype(
-    [(name, np.uint64) for name in ("word", "shape", "outline", "class_bit", "is_word")]
-    + [(name, np.uint64) for name in ("n_digits", "luhn", "luhn_shifted", "is_large")]
+_CLASSES = (
+    *("number", "lower", "title", "upper", "mixed", "code", "long code"),
+    *(*_SPELT_SYMBOLS, *"\n@.,:-+()[]_/"),
+)
+_TRAITS = (
+    *("word", "shape", "outline", "class_bit", "is_word", "is_anchor"),
+    *("n_digits", "luhn", "luhn_shifted", "is_large"),
 )
 
 
@@ -35,101 +40,176 @@ class Candidates(NamedTuple):
     features: np.ndarray
 
 
-class Tokens:
-    """The runs of letters and digits and the single symbols of lines, with a break around each.
+class Forms(NamedTuple):
+    """Hashes of some sequences of token classes, and of all their proper beginnings."""
 
-    Unless `anchored`, every token counts as an anchor, and so all bounded spans are candidates.
-    """
+    whole: np.ndarray
+    begun: np.ndarray
 
-    def __init__(self, lines: Sequence[str], anchored: bool):
-        text = "\n".join(["", *lines, ""])
-        spellings: dict[str, int] = {}
-        found = (
-            (*match.span(), spellings.setdefault(match[0], len(spellings)))
-            for match in _TOKEN.finditer(text)
-        )
-        starts, ends, self._codes = np.fromiter(found, (np.int32, 3)).T
-        self._traits = np.fromiter(map(_traits_of, spellings), _TRAITS)
-        self._is_break = self._codes == spellings["\n"]
+
+class Tokens:
+    """The runs of letters and digits and the single symbols of lines, with a break around each."""
+
+    def __init__(self, lines: Sequence[str]):
+        starts, ends, tokens = _cut("\n".join(["", *lines, ""]))
+        self._codes = tokens.indices.to_numpy()
+        self._traits = dict(zip(_TRAITS, _traits_of_all(tokens.dictionary), strict=True))
+        self._is_break = self._codes == self._codes[0]
         self._is_spaced = np.append(False, starts[1:] > ends[:-1]).astype(np.uint64)
-        self._is_anchor = np.full(len(starts), not anchored)
-        anchors = np.fromiter((match.end() for match in _ANCHOR.finditer(text)), np.int32)
-        self._is_anchor[starts.searchsorted(anchors) - 1] = True
-        # For each token, the latest word or line break up to it.
-        is_cue = self._is_break | (self._traits["is_word"][self._codes] > 0)
-        self._latest_cue = np.maximum.accumulate(np.arange(len(starts)) * is_cue)
+        self._anchors_before = np.append(0, self._trait("is_anchor", slice(None)).cumsum(dtype=int))
+        # For each token, the latest word or line break before it.
+        is_cue = self._is_break | (self._trait("is_word", slice(None)) > 0)
+        self._cue = np.append(0, np.maximum.accumulate(np.arange(len(starts)) * is_cue)[:-1])
 
         self.breaks = np.flatnonzero(self._is_break)
+        self._cue[self.breaks] = self.breaks
         self.line = self._is_break.cumsum() - 1
         # Where each token starts and ends within its line, in code points.
         self.start, self.end = (edge - ends[self.breaks][self.line] for edge in (starts, ends))
 
-    def candidates(self) -> Iterator[Candidates]:
-        """Every span of bounded length that lies within a line and holds an anchor, in chunks."""
-        anchors_before = np.append(0, self._is_anchor.cumsum())
-        reach = np.minimum(np.arange(len(self.line)) + MAX_SPAN_TOKENS, len(self.line))
-        starts = np.flatnonzero((anchors_before[reach] > anchors_before[:-1]) & ~self._is_break)
-        return map(self._from, np.array_split(starts, len(starts) // _STARTS_PER_CHUNK + 1))
-
-    def _from(self, starts: np.ndarray) -> Candidates:
-        window = np.minimum(starts[:, None] + np.arange(MAX_SPAN_TOKENS), len(self.line) - 1)
-        is_anchored = np.logical_or.accumulate(self._is_anchor[window], axis=1)
-        valid = is_anchored & ~np.logical_or.accumulate(self._is_break[window], axis=1)
+    def located(self, line: int, start: int, end: int) -> range | None:
+        """The tokens of a stretch of a line, if it consists of whole ones and is short enough."""
+        own = np.arange(self.breaks[line] + 1, self.breaks[line + 1])
+        first, last = own[self.start[own] == start], own[self.end[own] == end]
+        fits = len(first) and len(last) and 0 <= last[0] - first[0] < MAX_SPAN_TOKENS
+        return range(first[0], last[0] + 1) if fits else None
+
+    def forms(self, spans: Sequence[range]) -> Forms:
+        """The forms of those spans that hold no anchor: neither a digit nor an "@"."""
+        plain = (span for span in spans if not self._is_anchored(span.start, span.stop))
+        steps = [self._in_sequence("class_bit", np.array([span]))[0] for span in plain]
+        whole = np.array([each[-1] for each in steps], np.uint64)
+        return Forms(np.unique(whole), np.unique(np.hstack([whole[:0], *(s[:-1] for s in steps)])))
+
+    def candidates(self, forms: Forms) -> Iterator[Candidates]:
+        """Every bounded span within a line that holds an anchor or has one of the forms."""
+        for begin in range(0, len(self.line), _STARTS_PER_CHUNK):
+            starts = begin + np.flatnonzero(~self._is_break[begin : begin + _STARTS_PER_CHUNK])
+            valid = self._valid_lengths(starts, forms)
+            reach = np.where(valid.any(axis=1), MAX_SPAN_TOKENS - valid[:, ::-1].argmax(axis=1), 0)
+            groups = (((width // 2 < reach) & (reach <= width), width) for width in _WIDTHS)
+            parts = [self._from(starts[chosen], valid[chosen, :width]) for chosen, width in groups]
+            found = Candidates(*map(np.concatenate, zip(*parts, strict=True)))
+            order = found.starts.argsort(kind="stable")
+            yield Candidates(*(column[order] for column in found))
+
+    def _valid_lengths(self, starts: np.ndarray, forms: Forms) -> np.ndarray:
+        """For each start, whether the span of 1, 2, ... tokens is a candidate."""
+        valid, lengths = np.zeros((len(starts), MAX_SPAN_TOKENS), bool), np.arange(MAX_SPAN_TOKENS)
+        limits = np.minimum(starts + MAX_SPAN_TOKENS, self.breaks[self.line[starts] + 1])
+        near = np.flatnonzero(self._is_anchored(starts, limits))
+        ends, limit = starts[near, None] + lengths + 1, limits[near, None]
+        valid[near] = (ends <= limit) & self._is_anchored(starts[near, None], ends.clip(max=limit))
+
+        rows, form = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+        for place in lengths:
+            form = form + self._step("class_bit", starts[rows] + place, place)
+            valid[rows[np.isin(form, forms.whole)], place] = True
+            goes_on = np.isin(form, forms.begun) & (starts[rows] + place + 1 < limits[rows])
+            rows, form = rows[goes_on], form[goes_on]
+            if not len(rows):
+                break
+        return valid
+
+    def _from(self, starts: np.ndarray, valid: np.ndarray) -> Candidates:
+        window = np.minimum(starts[:, None] + np.arange(valid.shape[1]), len(self.line) - 1)
         rows, extents = np.nonzero(valid)
-        first, last = starts[rows], starts[rows] + extents
-
-        def trait(name: str, tokens: np.ndarray = window) -> np.ndarray:
-            return self._traits[name][self._codes[tokens]]
-
-        def in_sequence(name: str) -> np.ndarray:
-            spaced = self._is_spaced[window] * (np.arange(MAX_SPAN_TOKENS) > 0)
-            places = np.arange(MAX_SPAN_TOKENS, dtype=np.uint64)
-            return _mixed(trait(name), spaced, places).cumsum(axis=1)[valid]
+        first, last, trait = starts[rows], starts[rows] + extents, self._trait
 
-        digits_so_far = trait("n_digits").cumsum(axis=1)
+        digits_so_far = trait("n_digits", window).cumsum(axis=1)
         is_odd = digits_so_far % 2 == 1
         # A token's share of Luhn's sum depends on whether an odd number of digits follows it.
-        if_odd = np.where(is_odd, trait("luhn"), trait("luhn_shifted")).cumsum(axis=1)
-        if_even = np.where(is_odd, trait("luhn_shifted"), trait("luhn")).cumsum(axis=1)
+        shares = trait("luhn", window), trait("luhn_shifted", window)
+        if_odd, if_even = (np.where(is_odd, *shares[::way]).cumsum(axis=1) for way in (1, -1))
         n_digits = np.minimum(digits_so_far[valid], 20)
         passes_luhn = (np.where(is_odd, if_odd, if_even)[valid] % 10 == 0) & (n_digits >= 13)
-        classes = np.bitwise_or.accumulate(trait("class_bit"), axis=1)[valid]
-        has_large = np.maximum.accumulate(trait("is_large"), axis=1)[valid]
-        outline, cue = in_sequence("outline"), trait("word", self._latest_cue[first - 1])
+        classes = np.bitwise_or.accumulate(trait("class_bit", window), axis=1)[valid]
+        has_large = np.maximum.accumulate(trait("is_large", window), axis=1)[valid]
+        shape, outline = (self._in_sequence(name, window)[valid] for name in ("shape", "outline"))
+        cues = self._cue[first]
+        cue, earlier_cue = trait("word", cues), trait("word", self._cue[cues])
         opening, closing = trait("class_bit", first), trait("class_bit", last)
+        before, after = trait("class_bit", first - 1), trait("class_bit", last + 1)
         conjunctions = (
             [np.zeros(len(first), np.uint64)],
-            [in_sequence("shape"), passes_luhn],
+            [shape, passes_luhn],
             [outline, has_large, passes_luhn],
             [classes, n_digits, passes_luhn],
             [classes, extents],
-            [opening, trait("word", last)],
-            [opening, trait("class_bit", first - 1), self._is_spaced[first]],
-            [closing, trait("class_bit", last + 1), self._is_spaced[last + 1]],
+            [classes, n_digits > 0, np.where(n_digits > 0, trait("word", last), closing)],
+            [opening, before, self._is_spaced[first]],
+            [closing, after, self._is_spaced[last + 1]],
             [opening, cue],
             [outline, cue],
+            [before, cue],
+            [opening, cue, earlier_cue],
         )
         features = [_mixed(*parts, number) for number, parts in enumerate(conjunctions)]
         return Candidates(first, extents + 1, np.stack(features, axis=1))
 
+    def _trait(self, name: str, tokens: np.ndarray | slice) -> np.ndarray:
+        return self._traits[name][self._codes[tokens]]
+
+    def _is_anchored(self, start: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
+        return self._anchors_before[end] > self._anchors_before[start]
+
+    def _in_sequence(self, name: str, window: np.ndarray) -> np.ndarray:
+        """For rows of consecutive tokens, a hash of a trait and the spacing up to each."""
+        return self._step(name, window, np.arange(window.shape[1])).cumsum(axis=1)
+
+    def _step(self, name: str, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return _mixed(self._trait(name, tokens), self._is_spaced[tokens] * (places > 0), places)
+
+
+def _cut(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The start, end and spelling of each token of a text that begins and ends with a break."""
+    points, data = np.frombuffer(text.encode("utf-32-le"), np.uint32), text.encode()
+    occurring = np.flatnonzero(np.bincount(points))
+    is_alnum, is_blank = np.zeros((2, occurring[-1] + 1), bool)
+    is_alnum[occurring] = [chr(point).isalnum() for point in occurring]
+    is_blank[occurring] = [chr(point).isspace() and chr(point) != "\n" for point in occurring]
+
+    in_run = is_alnum[points]
+    cuts = np.flatnonzero(np.r_[True, ~(in_run[1:] & in_run[:-1]), True])
+    is_token = ~is_blank[points[cuts[:-1]]]
+    offsets = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+    spellings = byte_strings(data, offsets[cuts]).filter(is_token).view(pa.large_string())
+    return cuts[:-1][is_token], cuts[1:][is_token], spellings.dictionary_encode()
+
 
 def _mixed(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     for other in others:
-        first = (first * _MIXER + np.asarray(other, np.uint64)) * _MIXER
-        first = first ^ first >> np.uint64(29)
-    return first
+        first = first * _MIXER + np.asarray(other, np.uint64)
+    first = first * _MIXER
+    return (first ^ first >> np.uint64(29)) * _MIXER
+
+
+def _traits_of_all(spellings: pa.Array) -> np.ndarray:
+    """A row for each trait. Plain words, which most tokens are, differ only in their case."""
+    traits = np.empty((len(_TRAITS), len(spellings)), np.uint64)
+    special = pc.match_substring_regex(spellings, f"^({_HEX_GROUP}|{'|'.join(_SPELT_SYMBOLS)})$")
+    is_word = pc.and_not(pc.utf8_is_alpha(spellings), special)
+    is_left = np.ones(len(spellings), bool)
+    for example, has_case in (("word", pc.utf8_is_lower), ("Word", pc.utf8_is_title)):
+        chosen = pc.and_(is_word, has_case(spellings)).to_numpy(zero_copy_only=False)
+        words = pc.utf8_lower(spellings.filter(chosen)).view(pa.large_binary())
+        traits[:, chosen], is_left[chosen] = np.array(_traits_of(example))[:, None], False
+        traits[0, chosen] = list(map(xxh32_intdigest, words.to_numpy(zero_copy_only=False)))
+    traits[:, is_left] = np.array(list(map(_traits_of, spellings.filter(is_left).to_pylist()))).T
+    return traits
 
 
 def _traits_of(token: str) -> tuple[int, ...]:
     kind = _class_of(token)
     number = token if kind == "number" else ""
     # An outline is coarser than a shape: it takes all short groups of hex digits for the same.
-    shape, outline = f"{kind}{len(number)}", "group" if _HEX_GROUP.fullmatch(token) else kind
+    shape, outline = f"{kind}{len(number)}", "group" if re.fullmatch(_HEX_GROUP, token) else kind
     names = (token.lower() if token.isalpha() else shape, shape, outline)
     return (
-        *(zlib.crc32(name.encode()) for name in names),
+        *(xxh32_intdigest(name.encode()) for name in names),
         1 << (_CLASSES.index(kind) if kind in _CLASSES else len(_CLASSES)),
         token.isalpha(),
+        kind in ("number", "code", "long code", "@"),
         len(number),
         luhn_sum(number),
         luhn_sum(f"{number}0"),
@@ -138,7 +218,7 @@ def _traits_of(token: str) -> tuple[int, ...]:
 
 
 def _class_of(token: str) -> str:
-    if not token.isalnum():
+    if not token.isalnum() or token in _SPELT_SYMBOLS:
         return token
     if token.isascii() and token.isdigit():
         return "number"

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from moodmill.llm.pii_features import MAX_SPAN_TOKENS, Candidates, Tokens
+from moodmill.llm.pii_features import MAX_SPAN_TOKENS, Candidates, Forms, Tokens
 from moodmill.llm.pii_patterns import Span
 
 _EPOCHS, _LINES_PER_STEP, _RATE = 3, 50, 0.3
@@ -48,8 +50,8 @@ class SemiMarkovModel:
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    # Whether every entity that it learnt from holds an anchor. Otherwise it scores all spans.
-    anchored: bool
+    # What an entity without a digit or an "@" may look like, as learnt from the training spans.
+    forms: Forms
 
     @classmethod
     def fit(cls, lines: Sequence[str], spans: Sequence[Sequence[Span]]) -> "SemiMarkovModel":
@@ -58,12 +60,11 @@ class SemiMarkovModel:
         Warns of spans that cannot be learnt, as they are too long or do not consist of tokens.
         """
         kinds = tuple(sorted({span.kind for entities in spans for span in entities}))
-        lessons, anchored = _lessons(lines, spans, kinds, anchored=True), True
-        if _missed(lessons):
-            wider = _lessons(lines, spans, kinds, anchored=False)
-            if _missed(wider) != _missed(lessons):
-                lessons, anchored = wider, False
-        if missed := _missed(lessons):
+        forms = _forms(Tokens(lines), spans)
+        starts = range(0, len(lines) or 1, _LINES_PER_STEP)
+        steps = (slice(start, start + _LINES_PER_STEP) for start in starts)
+        lessons = [_lesson(Tokens(lines[step]), spans[step], kinds, forms) for step in steps]
+        if missed := [span for lesson in lessons for span in lesson.missed]:
             warnings.warn(
                 f"{len(missed)} annotated spans cannot be learnt, as they are not 1 to"
                 f" {MAX_SPAN_TOKENS} whole tokens. The first are {missed[:5]}.",
@@ -75,7 +76,7 @@ class SemiMarkovModel:
         features = np.union1d(distinct[counts >= _MIN_COUNT], seen[is_entity])
 
         shapes = ((len(features) + 1, len(kinds)), (len(kinds), len(kinds)))
-        model = cls(kinds, features, *map(np.zeros, shapes), anchored)
+        model = cls(kinds, features, *map(np.zeros, shapes), forms)
         squares = [np.full(shape, 0.01) for shape in shapes]
         for lesson, rows in _EPOCHS * [(each, model._rows(each.spans)) for each in lessons]:
             parameters, gradients = (model.weights, model.transitions), model._ascent(lesson, rows)
@@ -86,19 +87,18 @@ class SemiMarkovModel:
 
     def find(self, lines: Sequence[str]) -> Iterator[tuple[int, Span]]:
         """The entities of the likeliest labelling, each with the number of its line."""
-        tokens = Tokens(lines, self.anchored)
-        scored = ((spans, self._scores(self._rows(spans))) for spans in tokens.candidates())
+        tokens = Tokens(lines)
+        scored = ((each, self._scores(self._rows(each))) for each in tokens.candidates(self.forms))
         for start, end, kind in best_labelling(scored, self.transitions):
             span = Span(self.kinds[kind], int(tokens.start[start]), int(tokens.end[end - 1]))
             yield int(tokens.line[start]), span
 
     def _rows(self, spans: Candidates) -> np.ndarray:
-        rows = self.features.searchsorted(spans.features)
-        is_known = np.append(self.features, np.uint64(0))[rows] == spans.features
-        return np.where(is_known, rows, len(self.features))
+        rows = pc.index_in(spans.features.ravel(), pa.array(self.features))
+        return rows.fill_null(len(self.features)).to_numpy().reshape(spans.features.shape)
 
     def _scores(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.weights[column] for column in rows.T)
+        return sum(self.weights.take(column, axis=0) for column in rows.T)
 
     def _ascent(self, lesson: _Lesson, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the log likelihood: what is observed less what the model expects."""
@@ -187,19 +187,15 @@ def _score(option: tuple) -> float:
     return option[0]
 
 
-def _lessons(
-    lines: Sequence[str], spans: Sequence[Sequence[Span]], kinds: Sequence[str], anchored: bool
-) -> list[_Lesson]:
-    steps = [slice(at, at + _LINES_PER_STEP) for at in range(0, len(lines) or 1, _LINES_PER_STEP)]
-    return [_lesson(Tokens(lines[step], anchored), spans[step], kinds) for step in steps]
+def _forms(tokens: Tokens, spans: Sequence[Sequence[Span]]) -> Forms:
+    located = (tokens.located(line, *span[1:]) for line, own in enumerate(spans) for span in own)
+    return tokens.forms(list(filter(None, located)))
 
 
-def _missed(lessons: Sequence[_Lesson]) -> list[Span]:
-    return [span for lesson in lessons for span in lesson.missed]
-
-
-def _lesson(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> _Lesson:
-    found = Candidates(*map(np.concatenate, zip(*tokens.candidates(), strict=True)))
+def _lesson(
+    tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str], forms: Forms
+) -> _Lesson:
+    found = Candidates(*map(np.concatenate, zip(*tokens.candidates(forms), strict=True)))
     line = tokens.line[found.starts]
     starts, ends = tokens.start[found.starts], tokens.end[found.starts + found.lengths - 1]
     truth, missed = np.full(len(line), -1), []

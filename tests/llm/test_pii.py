@@ -13,7 +13,7 @@ from pytest import approx
 
 from moodmill.llm.pii import find_spans, fit_pii_model, personal_data, redacted
 from moodmill.llm.pii_examples import planted_examples, planted_line
-from moodmill.llm.pii_features import Candidates
+from moodmill.llm.pii_features import Candidates, Tokens
 from moodmill.llm.pii_patterns import Span, pattern_spans
 from moodmill.llm.semi_markov import SemiMarkovModel, best_labelling, expectations
 from tests.llm.support import prose, table, with_clashes
@@ -51,6 +51,15 @@ def test_the_linear_scans_find_what_plain_patterns_do(text):
     assert pattern_spans(text) == by_plain_patterns(text)
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aB1_é²\N{OWL} .\t\xa0@", max_size=12), max_size=4))
+def test_tokens_are_runs_of_letters_and_digits_or_single_symbols(lines):
+    tokens = Tokens(lines)
+    found = np.delete(np.column_stack([tokens.line, tokens.start, tokens.end]), tokens.breaks, 0)
+    matches = ((n, m) for n, line in enumerate(lines) for m in re.finditer(r"[^\W_]+|\S", line))
+    assert found.tolist() == [[number, *match.span()] for number, match in matches]
+
+
 def labellings(n_tokens: int, start: int = 0):
     """All lists of entities (start, end, kind) with at most three tokens, of two kinds."""
     if start == n_tokens:
@@ -105,6 +114,11 @@ def test_spans_and_redaction_of_whole_texts(spark, model):
         "": "",
         "It cost $4,200.50 on 2021-03-14 at 10:30.": "It cost $4,200.50 on 2021-03-14 at 10:30.",
         "Ask Dr. Imre Falk or call (212) 555-0187.": "Ask Dr. <NAME> or call <PHONE>.",
+        "My name is John Smith and I live here.": "My name is <NAME> and I live here.",
+        "jane at example dot com": "<EMAIL>",
+        "password: hunter": "password: <PASSWORD>",
+        "Call 020 7946 0958 now": "Call <PHONE> now",
+        "We met at noon. This is New York.": "We met at noon. This is New York.",
         "write to ida [at] example [dot] org": "write to <EMAIL>",
         "ida@10.0.0.1 paid with 4111 1111 1111 1111": "<EMAIL> paid with <CARD>",
         f"{filler}+1 (212) 555-0187": f"{filler}<PHONE>",
@@ -112,7 +126,7 @@ def test_spans_and_redaction_of_whole_texts(spark, model):
     docs = with_clashes(table(spark, [(None, text) for text in [*expected, *expected]]), "spans")
     added = {"spans": personal_data("text", model), "out": redacted("text", model)}
     rows = docs.withColumns(added).collect()
-    assert len(rows) == 2 * len(expected)
+    assert len(rows) == 2 * len(expected) and not docs.limit(0).withColumns(added).collect()
     for row in rows:
         assert row.out == expected[row.text]
         certain = [(span.kind, span.start, span.end) for span in row.spans if span.by_pattern]
