@@ -7,8 +7,7 @@ from itertools import permutations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.frames import attach, sieved
-from moodmill.operators.ranking import number_rows
+from moodmill.llm.frames import numbered_within, sieved
 from moodmill.workspace import checkpoint
 
 _TURN_ORDER = ("no_turn", "turn", "role", "text")
@@ -55,8 +54,11 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
-    def turns_of(self, formatted: Column) -> Column:
-        """Read a formatted text back as an array of (role, text), one for each original row."""
+    def header(self, role: Column) -> Column:
+        return F.concat(F.lit(self.role), self.escape(role), F.lit(self.text))
+
+    def turns_of(self, formatted: Column, open_role: Column) -> Column:
+        """Read a formatted part back as an array of (role, text), one for each original row."""
 
         def turns(message: Column) -> Column:
             role = self.unescape(F.substring_index(message, self.text, 1))
@@ -66,8 +68,10 @@ class ChatTemplate:
                 lambda text: F.struct(role.alias("role"), self.unescape(text).alias("text")),
             )
 
-        messages = F.filter(F.split(formatted, re.escape(self.role)), lambda _, number: number > 0)
-        return F.flatten(F.transform(messages, turns))
+        resumed = F.concat_ws("", self.header(open_role), formatted)
+        messages = F.filter(F.split(resumed, re.escape(self.role)), lambda _, number: number > 0)
+        found = F.flatten(F.transform(messages, turns))
+        return F.filter(found, lambda _, number: (number > 0) | open_role.isNull())
 
     def under_mask(self, formatted: Column, loss_spans: Column) -> Column:
         """The original texts that the loss spans cover, as an array."""
@@ -83,42 +87,58 @@ DEFAULT_TEMPLATE = ChatTemplate()
 def format_chats(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, max_turns: int = 1000
 ) -> DataFrame:
-    """Format `turns` (conv_id, turn, role, text) as (conv_id, part, n_parts, text, loss_spans).
+    """Format `turns` (conv_id, turn, role, text) as a ``text`` with ``loss_spans`` per conv_id.
 
     Adjacent turns of one role become one message, with a marker between them, so that the rows can
     be read back exactly. ``loss_spans`` holds (start, end) in code points, end exclusive, for each
-    text of a trained role. A conversation of more than `max_turns` rows is cut into consecutive
-    parts, numbered from 0 and each a complete example, so that no row has to hold it all.
+    text of a trained role.
+
+    So that no row has to hold a huge conversation, the text of one with more than `max_turns` rows
+    comes in ``n_parts`` fragments, each with its own spans and a ``part`` number from 0. Joined,
+    they are the same text for any `max_turns`. ``open_role`` is the role whose message is still
+    open where a fragment begins, and null for the first.
 
     Turns are ordered by ``turn``, nulls last, then by role and text. Repeated rows are all kept. A
-    null role or text is empty, and rows without a conv_id are one conversation. Other columns are
-    ignored.
+    null role or text is empty, and rows without a conv_id are one conversation. Texts of any length
+    are kept whole. Other columns are ignored, and an empty table gives no rows.
     """
     rows = turns.selectExpr(
         "conv_id", "isnull(turn) no_turn", "turn", "ifnull(role, '') role", "ifnull(text, '') text"
     )
-    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    ordered = F.sort_array(F.collect_list(F.struct("is_own", *_TURN_ORDER)))
     parts = _in_parts(rows, max_turns).groupBy("conv_id", "part", "n_parts")
-    pieces = parts.agg(_pieces(_messages(ordered), template).alias("pieces"))
-    strings = F.transform("pieces", lambda piece: F.concat(piece.before, piece.body, piece.after))
-    text = F.concat(F.lit(template.begin), F.array_join(strings, ""), F.lit(template.end))
-    spans = _loss_spans(F.col("pieces"), len(template.begin)).alias("loss_spans")
-    return pieces.select("conv_id", "part", "n_parts", text.alias("text"), spans)
+    is_first, is_last = F.expr("part = 0"), F.expr("part = n_parts - 1")
+    own = F.filter(_pieces(F.col("messages"), template), lambda _, number: is_first | (number > 0))
+    pieces = parts.agg(_messages(ordered).alias("messages")).withColumn("pieces", own)
+    begin = F.when(is_first, template.begin).otherwise("")
+    end = F.when(is_last, template.over + template.end)
+    strings = F.transform("pieces", lambda piece: F.concat(piece.before, piece.body))
+    return pieces.select(
+        *("conv_id", "part", "n_parts"),
+        F.when(~is_first, F.col("messages")[0].role).alias("open_role"),
+        F.concat_ws("", begin, strings, end).alias("text"),
+        _loss_spans(F.col("pieces"), F.length(begin)).alias("loss_spans"),
+    )
 
 
 def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``. Long conversations are ranked in parallel ranges."""
-    whole = {"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")}
+    """Add ``part``, ``n_parts`` and ``is_own``: false for a copy of the turn before a part.
+
+    Long conversations are ranked in parallel ranges.
+    """
+    whole = ("0L AS part", "1L AS n_parts", "true AS is_own")
     long = checkpoint(rows.groupBy("conv_id").count().where(F.col("count") > max_turns))
     if long.isEmpty():
-        return rows.withColumns(whole)
+        return rows.selectExpr("*", *whole)
     marked = sieved(rows, long, "conv_id", "is_long")
-    ranked = number_rows(marked.where("is_long"), ["conv_id", *_TURN_ORDER], "rank")
-    extents = ranked.groupBy("conv_id").agg(F.min("rank").alias("first"), F.count("*").alias("n"))
-    cut = attach(ranked, extents, "conv_id").selectExpr(
-        *rows.columns, f"(rank - first) DIV {max_turns}", f"ceil(n / {max_turns})"
+    own = f"position DIV {max_turns}"
+    following = f"least(position + 1, n_fellows - 1) DIV {max_turns}"
+    cut = (
+        numbered_within(marked.where("is_long"), "conv_id", _TURN_ORDER)
+        .selectExpr("*", f"explode(sequence({own}, {following})) AS part")
+        .selectExpr(*rows.columns, "part", f"ceil(n_fellows / {max_turns})", f"part = {own}")
     )
-    return marked.where("NOT is_long").drop("is_long").withColumns(whole).union(cut)
+    return marked.where("NOT is_long").selectExpr(*rows.columns, *whole).union(cut)
 
 
 def _messages(turns: Column) -> Column:
@@ -138,17 +158,16 @@ def _messages(turns: Column) -> Column:
 
 
 def _pieces(messages: Column, template: ChatTemplate) -> Column:
-    """(before, body, after, is_trained) for each text: itself, escaped, and the markers around."""
+    """(before, body, is_trained) for each text: the markers before it, and itself, escaped."""
 
-    def pieces(message: Column) -> Column:
-        header = F.concat(F.lit(template.role), template.escape(message.role), F.lit(template.text))
-        last = F.size(message.texts) - 1
+    def pieces(message: Column, n_earlier: Column) -> Column:
+        closing = F.when(n_earlier > 0, template.over).otherwise("")
+        opening = F.concat(closing, template.header(message.role))
         return F.transform(
             message.texts,
             lambda text, number: F.struct(
-                F.when(number == 0, header).otherwise(template.more).alias("before"),
+                F.when(number == 0, opening).otherwise(template.more).alias("before"),
                 template.escape(text).alias("body"),
-                F.when(number == last, template.over).otherwise("").alias("after"),
                 message.role.isin(*template.trained_roles).alias("is_trained"),
             ),
         )
@@ -156,7 +175,7 @@ def _pieces(messages: Column, template: ChatTemplate) -> Column:
     return F.flatten(F.transform(messages, pieces))
 
 
-def _loss_spans(pieces: Column, offset: int) -> Column:
+def _loss_spans(pieces: Column, offset: Column) -> Column:
     def state(at: Column, spans: Column) -> Column:
         return F.struct(at.alias("at"), spans.alias("spans"))
 
@@ -165,7 +184,7 @@ def _loss_spans(pieces: Column, offset: int) -> Column:
         end = start + F.length(piece.body)
         more = F.array_append(so_far.spans, F.struct(start.alias("start"), end.alias("end")))
         spans = F.when(piece.is_trained, more).otherwise(so_far.spans)
-        return state(end + F.length(piece.after), spans)
+        return state(end, spans)
 
     no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    return F.aggregate(pieces, state(F.lit(offset), no_spans), step).spans
+    return F.aggregate(pieces, state(offset, no_spans), step).spans

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.frames import spread
+from moodmill.frames import spread, union_all
 from moodmill.llm import bpe
 from moodmill.llm.batches import bound_batches
+from moodmill.llm.chat import DEFAULT_TEMPLATE, format_chats
 from moodmill.llm.decontamination import find_contamination
 from moodmill.llm.digests import ids_sha256, sha256_of_parts
 from moodmill.llm.embeddings import embedding_groups
-from moodmill.llm.frames import literal_table
+from moodmill.llm.frames import attach, literal_table
 from moodmill.llm.jaccard import jaccard_groups
 from moodmill.llm.lines import deduplicate_lines
 from moodmill.llm.piece_model import read_piece_model
@@ -57,6 +58,31 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     return QualityClassifier.fit(read_texts(spark, data_dir), labels)
 
 
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format conversations, and count and digest what can be read back from each formatted text."""
+    text, spans = F.col("text"), F.col("loss_spans")
+    read_back = {
+        "turns": DEFAULT_TEMPLATE.turns_of(text, F.col("open_role")),
+        "learnt": F.array_join(DEFAULT_TEMPLATE.under_mask(text, spans), ""),
+    }
+    parts = format_chats(turns).withColumns(read_back).selectExpr(
+        *("conv_id", "part", "n_parts", "learnt"),
+        r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS said",
+        "bigint(size(turns)) AS n_turns",
+        "bigint(length(learnt)) AS loss_chars",
+        "bigint(length(text)) AS formatted_chars",
+    )
+    digested, counted = ("said", "learnt"), ("n_turns", "loss_chars", "formatted_chars")
+    whole = parts.where("n_parts = 1").withColumns({name: F.sha2(name, 256) for name in digested})
+    cut = parts.where("n_parts > 1")
+    totals = cut.groupBy("conv_id").agg(*(F.sum(name).alias(name) for name in counted))
+    digests = sha256_of_parts(cut.select("conv_id", "part", *digested), "conv_id", "part")
+    return union_all([whole, attach(totals, digests, "conv_id")]).selectExpr(
+        *("conv_id", "n_turns", "said AS turns_sha256"),
+        *("loss_chars", "learnt AS loss_sha256", "formatted_chars"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by `URL_RULES`, or by rules mined from the pages they judge."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -125,6 +151,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) n_{kind}" for kind in PATTERN_KINDS),
         f"sha2({listed.format('base')}, 256) AS base_sha256",
         f"{listed.format('found')} AS spans",
+        "bigint(size(found)) AS n_spans",
     )
 
 
@@ -147,7 +174,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
-    """Every node's counts, with a digest of the ascending ids of the conversations that end there."""
+    """Every node's counts, with a digest of the ascending ids of conversations that end there."""
     ranges = trie.endings.dropna().groupBy(
         "node", F.shiftright("conv_id", _LISTED_ID_BITS).alias("range")
     )

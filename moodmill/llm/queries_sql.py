@@ -21,6 +21,27 @@ def _words(pattern: str) -> str:
 _ALPHANUMERIC_WORDS = _words(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SPACED_WORDS = _words(r"[^\x20\x09-\x0D]+")
 
+# `chat_report` of the table, from its rows. Each backslash and control string costs an escape.
+CHAT_REPORT = r"""
+WITH turns AS (
+        SELECT conv_id, coalesce(role, '') AS who, coalesce(text, '') AS what,
+               row_number() OVER talk AS n, lag(who) OVER talk IS DISTINCT FROM who AS opens
+        FROM conversations
+        WINDOW talk AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, who, what)),
+    joined AS (
+        SELECT conv_id, count(*) AS n_turns,
+               string_agg(who || chr(10) || what || chr(10), '' ORDER BY n) AS said,
+               coalesce(string_agg(what, '' ORDER BY n) FILTER (who = 'assistant'), '') AS learnt,
+               string_agg(if(opens, who || ' ', '') || what || ' ', '') AS written,
+               sum(length(if(opens, '<|role|><|text|><|over|>', '<|more|>')) - 1 - opens::INT) marks
+        FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256,
+       length(learnt) AS loss_chars, sha256(learnt) AS loss_sha256,
+       (length('<s></s>' || written) + marks + len(regexp_extract_all(written,
+           '\\|</?s>|<\|(role|text|more|over)\|>|\[/?INST\]|<unk>')))::BIGINT AS formatted_chars
+FROM joined
+"""
+
 # The part of `url_verdicts` that the list decides: the verdict is null where no rule fits.
 LISTED_VERDICTS = f"""
 WITH rules(domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),

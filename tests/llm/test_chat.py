@@ -1,14 +1,18 @@
 """All conversations here are made up."""
 
 from collections import defaultdict
+from itertools import groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodmill.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, format_chats
+from moodmill.llm.queries import chat_report, read_table
+from moodmill.llm.queries_sql import CHAT_REPORT
+from tests.awkward_data import write_rows
 from tests.llm.support import table, with_clashes
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 TURNS = "conv_id bigint, turn int, role string, text string"
 
@@ -17,7 +21,7 @@ def read_back(formatted):
     text = F.col("text")
     return formatted.withColumns(
         {
-            "turns": DEFAULT_TEMPLATE.turns_of(text),
+            "turns": DEFAULT_TEMPLATE.turns_of(text, F.col("open_role")),
             "learnt": DEFAULT_TEMPLATE.under_mask(text, F.col("loss_spans")),
         }
     )
@@ -86,6 +90,46 @@ def test_a_huge_conversation_is_cut_into_parts_that_lose_nothing(spark):
     assert [turn for row in parts for turn in row.turns] == [turn[2:] for turn in turns]
 
 
+def by_plain_formatting(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    def escaped(text: str) -> str:
+        text = text.replace("\\", "\\\\")
+        for control in DEFAULT_TEMPLATE.controls:
+            text = text.replace(control, f"{control[0]}\\{control[1:]}")
+        return text
+
+    formatted, spans = "<s>", []
+    for role, run in groupby(turns, lambda turn: turn[0]):
+        for number, (_, text) in enumerate(run):
+            formatted += "<|more|>" if number else f"<|role|>{escaped(role)}<|text|>"
+            spans += [(len(formatted), len(formatted + escaped(text)))] * (role == "assistant")
+            formatted += escaped(text)
+        formatted += "<|over|>"
+    return formatted + "</s>", spans
+
+
+@pytest.mark.parametrize("max_turns", [1, 3, 10_000])
+def test_the_joined_parts_are_the_same_text_for_any_size(spark, max_turns):
+    random, roles, texts = Random(1), ["assistant", "assistant", "", "<s>"], ["é", "", "</s>\\"]
+    said = [[(random.choice(roles), random.choice(texts)) for _ in range(n)] for n in range(1, 14)]
+    turns = [(i, number, *turn) for i, own in enumerate(said) for number, turn in enumerate(own)]
+    parts = read_back(format_chats(table(spark, turns, TURNS), max_turns=max_turns)).collect()
+    for conv_id, own in enumerate(said):
+        text, spans, found = "", [], []
+        for part in sorted(part for part in parts if part.conv_id == conv_id):
+            spans += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+            text, found = text + part.text, found + part.turns
+        assert (text, spans) == by_plain_formatting(own) and found == own
+
+
+def test_the_report_equals_that_of_the_rows(spark, sample_dir, tmp_path):
+    roles = ("user", "assistant", "assistant")
+    turns = [(n // 2500, n, roles[n % 3], f"é<s>{n}" if n % 9 else None) for n in range(2503)]
+    write_rows(tmp_path / "conversations.parquet", TURNS, turns)
+    for folder in (sample_dir, str(tmp_path)):
+        report = chat_report(read_table(spark, folder, "conversations"))
+        assert_matches_sql(report, CHAT_REPORT, folder)
+
+
 @pytest.mark.parametrize("markers", [{"end": "#"}, {"end": "\\e"}, {"end": "<s>>"}, {"end": "a<"}])
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
