@@ -98,6 +98,7 @@ def find_contamination(
     A benchmark of up to `shard_bytes` of text is sent to every task, and no document moves. A
     larger one is searched for shard by shard, and the findings are joined back, with the same
     result.
+    An empty table stays empty, and an empty benchmark hits nothing.
     """
     searched = _searched(docs, benchmark, window, shard_bytes)
     return unpacked(

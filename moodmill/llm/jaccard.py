@@ -33,7 +33,8 @@ def jaccard_groups(
     Returns doc_id, ``n_shingles``, ``component_id``, the smallest id that links lead to, and
     ``kept``, which is true for one document of each group: that with this id. Rows with the same
     id and text are one document and come out once. Rows that only share an id are judged apart,
-    and a null id ranks last. Other columns are ignored.
+    and a null id ranks last. Texts of any length are shingled whole. Other columns are ignored, and
+    an empty table gives no rows.
     """
     groups = _groups(docs, threshold, width, task_shingles)
     return groups.selectExpr(

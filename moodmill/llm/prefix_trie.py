@@ -43,7 +43,7 @@ class PrefixTrie:
     endings: DataFrame
 
     def with_texts(self, turns: DataFrame) -> DataFrame:
-        """The nodes with the ``role`` and ``text`` of their last turn, out of the trie's `turns`."""
+        """The nodes with the ``role`` and ``text`` of their last turn, taken from `turns`."""
         said = _filled(turns).selectExpr(f"{_TURN_DIGEST} AS last_turn", "role", "text")
         return attach(self.nodes, said.distinct(), "last_turn")
 
@@ -54,7 +54,7 @@ def build_prefix_trie(
     """The trie of `turns` (conv_id, turn, role, text). Turns are equal if role and text are.
 
     `conversations` may list further ``conv_id``; those without turns end at the root. `task_turns`
-    bounds how many turns of one conversation or branch a task holds, and does not affect the result.
+    bounds how many turns of one conversation or branch a task holds; it does not affect the result.
 
     Turns are ordered by ``turn``, nulls first, then by role and text; repeated rows are repeated
     turns. A null role or text is empty, and rows without a conv_id are one conversation. Texts of
@@ -133,7 +133,7 @@ def _with_running_xor(steps: DataFrame) -> DataFrame:
 
 
 def _forest(paths: DataFrame) -> DataFrame:
-    """The nodes with their own shares of the totals. Each weighs as much as it has conversations."""
+    """The nodes with their own shares of the totals. A node weighs 1 per conversation."""
     nodes = paths.groupBy("node", "parent", "depth", "last_turn", "n_words").agg(
         F.min("conv_id").alias("conv_id"),
         F.count("*").alias("n_convs"),

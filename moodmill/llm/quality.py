@@ -134,7 +134,8 @@ class QualityClassifier:
 def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
     """Add ``score`` to `docs` (text, ...), in place of a column of that name.
 
-    It depends on the text alone, so repeated rows score alike. Null and blank texts score 0.
+    It depends on the text alone, so repeated rows score alike. Null and blank texts score 0, texts
+    of any length are read whole, and an empty table stays empty.
     """
     return docs.withColumn("score", per_text("text", classifier.scores, "double"))
 

@@ -1,8 +1,8 @@
 """The best matches of integer vectors within windows of scores, by ever lower threshold joins.
 
 The join follows Anastasiu and Karypis (2014), "L2AP: fast cosine similarity search with prefix L-2
-norm bounds". The rest of a vector adds no more to a product than the two remaining norms multiplied,
-so a suffix too short to reach the threshold by itself need not be indexed.
+norm bounds". The rest of a vector adds no more to a product than the two remaining norms
+multiplied, so a suffix too short to reach the threshold by itself need not be indexed.
 """
 
 from collections.abc import Callable, Iterator
@@ -151,8 +151,8 @@ class Windows:
             self._keep(chosen[found.queries], ids[found.vectors], found.scores)
 
     def _keep(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        column, count = scores[:, None], self._ids.shape[1]
-        pairs, slots = np.nonzero((self._lows[queries] <= column) & (column <= self._highs[queries]))
+        score, count = scores[:, None], self._ids.shape[1]
+        pairs, slots = np.nonzero((self._lows[queries] <= score) & (score <= self._highs[queries]))
         entered = queries[pairs] * self._lows.shape[1] + slots
         touched = np.unique(entered)
         is_held = self._is_taken[touched]

@@ -112,7 +112,7 @@ def encode(text: Column | str, tokenizer: UnigramTokenizer) -> Column:
     The text is not normalised. A character that is no piece is spelt in byte pieces, and so is a
     literal whitespace marker, which could otherwise not be told from a space. Control strings such
     as ``<s>`` are ordinary text. Of equally good paths, that with the longer last piece wins. Null
-    gives null, and the empty text no ids.
+    gives null, and the empty text no ids. Repeated rows agree, and an empty table stays empty.
     """
     return per_text(text, tokenizer.encode, "array<int>")
 

@@ -43,7 +43,8 @@ def apply_list(pages: DataFrame, rules: DataFrame) -> DataFrame:
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
     wins; among equally long ones, "block" does. Adds ``host``, ``path``, ``rule`` and ``verdict``,
     in place of columns of those names. The last two are null where no rule fits, as for a null
-    URL. Every row comes out once, repeated or not. Rules with a null are ignored.
+    URL. Every row comes out once, repeated or not. Rules with a null are ignored. URLs of any
+    length are read whole, and an empty table stays empty.
     """
     rules = rules.select("host", "path", "verdict").dropna()
     # No more of a host's labels than the longest rule has can matter.
@@ -81,6 +82,7 @@ def mine_rules(
     is the share of labelled rows that it gets right, which must be `min_urls` rows or more, and its
     confidence that share among the rows it matches. A rule is dropped if it is no more confident
     without one of its tokens. Rows with a null verdict are left out; repeated ones count each time.
+    Other columns are ignored, and an empty table gives no rules.
     """
     known = labelled.where("verdict IS NOT NULL")
     with Scratch(labelled.sparkSession, "url-rules") as scratch:

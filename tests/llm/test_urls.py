@@ -42,11 +42,15 @@ def test_the_longest_fitting_rule_wins(spark):
     assert "Python" not in physical_plan(judged)
 
 
+def tokens_of(url: str) -> set[str]:
+    host, path = url.removeprefix("://").split("/", 1)
+    return {f"host:{host}", *(f"path:{word}" for word in re.findall(r"\w+", path))}
+
+
 def rules_by_counting(labelled, least):
     matched, right = Counter(), Counter()
     for url, verdict in labelled:
-        host, path = url.removeprefix("://").split("/", 1)
-        tokens = {f"host:{host}", *(f"path:{word}" for word in re.findall(r"\w+", path))}
+        tokens = tokens_of(url)
         for chosen in (c for size in (1, 2, 3) for c in combinations(sorted(tokens), size)):
             matched[chosen] += 1
             right[chosen, verdict] += 1
@@ -70,11 +74,17 @@ def test_mining_finds_exactly_the_rules_that_counting_does(spark, n_common):
         is_bad = {"free", "casino"} == set(words) or (host == "c" and "casino" in words)
         path = "/".join([*(f"w{number}" for number in range(n_common)), *words])
         labelled.append((f"://{host}/{path}", "block" if is_bad else "allow"))
-    mined = mine_rules(table(spark, [*labelled, ("://a/free/casino", None)], LABELLED))
+    pages = table(spark, [*labelled, ("://a/free/casino", None)], LABELLED)
+    mined = mine_rules(with_clashes(pages, "tokens", "items", "support"))
     found = {(tuple(tokens), *rest) for tokens, *rest in mined.collect()}
     assert found == rules_by_counting(labelled, least=5)
     assert (("path:casino", "path:free"), "block") in {rule[:2] for rule in found}
 
+    for row in apply_mined(pages, mined).collect():
+        fitting = [rule for rule in found if tokens_of(row.url).issuperset(rule[0])]
+        best = max(fitting, key=lambda rule: rule[::-1], default=None)
+        assert row.mined_rule == (best and " ".join(best[0]))
+
 
 def test_the_most_confident_matching_rule_decides(spark):
     rules = [
