@@ -27,6 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep what a classifier of the folder's labelled documents scores 0.7 or more.
 
     Null and blank texts go. Repeated rows share their fate, and no column changes.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     bound_batches(spark)
     return keep_good(docs, quality_classifier(spark, sf_dir))
@@ -36,6 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first of all equal or similar lines, and count ``n_chars`` anew.
 
     A document that loses all its words goes; one that had none stays. Repeated rows become one.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -44,6 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group of near duplicates.
 
     Texts without words are nobody's duplicates. Repeated rows become one, and no column changes.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     bound_batches(spark)
     return drop_near_duplicates(docs)
@@ -53,6 +56,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop documents with a twentieth or more of their words in passages of the benchmark.
 
     Texts without words stay. Repeated rows share their fate, and no column changes.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -62,6 +66,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``ids`` and their number ``n_tokens``.
 
     Every row stays; a null text has null ids and no tokens. Columns of those names are replaced.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     bound_batches(spark)
     encoded = docs.withColumn("ids", encode("text", UnigramTokenizer(read_piece_model())))
