@@ -12,6 +12,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from moodmill.workspace import Scratch
 _SQUARE, _STEPS = 512, 3
 # Bounds are summed in single precision and given this much room for its rounding.
 _ROUNDING = 1e-3
+# Only this many dimensions are turned, as that takes their square. Others stay as they are.
+_MAX_AXES = 1536
 _USABLE = """exists(embedding, x -> x != 0)
     AND forall(embedding, x -> ifnull(abs(x) < double('Infinity'), false))"""
 
@@ -45,7 +48,8 @@ def embedding_groups(
     A vector that is null, empty or zero, or that holds a null or a number that is not finite, has
     no links. One shorter than others counts as filled with zeros. Rows with the same id and vector
     come out once; rows that only share an id are judged apart, and a null id ranks last. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows. Vectors may be of any width, but the
+    widest decides how many fit into a block.
 
     Exact copies are compared once, and a task returns counts and a spanning forest, never pairs.
     Where the first axis does not part the blocks, tiles grow with the square of their number.
@@ -59,10 +63,11 @@ def embedding_groups(
         copies = members.groupBy("digest").agg(F.count("*").alias("copies"), F.min("vec_id"))
         distinct = rows.where("digest IS NOT NULL").drop("vec_id").dropDuplicates(["digest"])
         points = scratch.table(distinct.join(copies.toDF("digest", "copies", "first"), "digest"))
-        axes = principal_axes(points)
+        width = points.agg(F.max(F.size("embedding"))).first()[0] or 1
+        axes = principal_axes(points, min(width, _MAX_AXES))
         nodes = number_rows(_with_lead(points, axes[:, 0]), ["lead", "digest"], "node")
 
-        tiles = _tiles(nodes, max(block_numbers // len(axes), 1), threshold)
+        tiles = _tiles(nodes, max(block_numbers // width, 1), threshold)
         found = scratch.table(_compare_tiles(tiles, axes, threshold))
         components = connected_components(found.select("node", "leader"), scratch)
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -76,12 +81,11 @@ def embedding_groups(
         return scratch.result(judged)
 
 
-def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """A rotation whose columns are the directions of all unit vectors, the weightiest first."""
-    dims = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
+def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
+    """A rotation of the first `dims` dimensions to the unit vectors' weightiest directions."""
 
     def add_moments(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        unit = _unit(_matrix(batch["embedding"], dims))
+        unit = _unit_heads(batch["embedding"], dims)
         total += unit.T @ unit
 
     _, axes = np.linalg.eigh(summed(vectors.select("embedding"), add_moments, (dims, dims)))
@@ -101,10 +105,20 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _unit_heads(embeddings: pa.Array, dims: int) -> np.ndarray:
+    """The first `dims` numbers of the unit vectors, without filling them all to the widest."""
+    lengths = embeddings.value_lengths().to_numpy()
+    heads = np.empty((len(embeddings), dims))
+    heads[lengths <= dims] = _unit(_matrix(embeddings.filter(lengths <= dims), dims))
+    for row in np.flatnonzero(lengths > dims):
+        heads[row] = _unit(_matrix(embeddings[row : row + 1], lengths[row]))[0, :dims]
+    return heads
+
+
 def _with_lead(points: DataFrame, first_axis: np.ndarray) -> DataFrame:
     @F.arrow_udf("double")
     def lead(embeddings: pa.Array) -> pa.Array:
-        return pa.array((_unit(_matrix(embeddings, len(first_axis))) * first_axis).sum(axis=1))
+        return pa.array((_unit_heads(embeddings, len(first_axis)) * first_axis).sum(axis=1))
 
     return points.withColumn("lead", lead("embedding"))
 
@@ -139,7 +153,8 @@ def _compare_tiles(tiles: DataFrame, axes: np.ndarray, threshold: float) -> Data
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        matrix = _matrix(tile["embedding"].combine_chunks(), len(axes))
+        widest = pc.max(pc.list_value_length(tile["embedding"])).as_py()
+        matrix = _matrix(tile["embedding"].combine_chunks(), max(widest, len(axes)))
         sides = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
         n_links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
         for left, right in similar_pairs(matrix, axes, *sides, threshold):
@@ -157,8 +172,9 @@ def similar_pairs(
     matrix: np.ndarray, axes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked pairs of a left and a later right row of `matrix`, a square at a time."""
-    turned = (_unit(matrix) @ axes).astype(np.float32)
-    cuts = np.unique(np.linspace(0, len(axes), _STEPS + 1).astype(int))
+    heads, tails = np.hsplit(_unit(matrix), [len(axes)])
+    turned = np.hstack([heads @ axes, tails], dtype=np.float32)
+    cuts = np.unique(np.linspace(0, turned.shape[1], _STEPS + 1).astype(int))
     # The first step takes half of the axes' weight, as fewer could rule out next to nothing.
     half = np.square(turned).mean(axis=0).cumsum().searchsorted(0.5) + 1
     steps = [

@@ -33,6 +33,9 @@ ODD = [
     (5, [1.0, None], 0, 5),
     (6, [1.0, float("nan")], 0, 6),
     (7, [float("inf"), 1.0], 0, 7),
+    (20, [0.0] * 2000 + [1.0] * 18_000, 1, 20),
+    (21, [1.0] * 20_000, 1, 20),
+    (22, [1.0] * 10_000, 0, 22),
     (8, [1e300, 1e299], 3, 8),
     (9, [1e-300, 0.0], 3, 8),
     (10, [2.0], 3, 8),
