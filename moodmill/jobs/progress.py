@@ -4,6 +4,7 @@ A report is one small JSON file, so making it takes no Spark job and any process
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from threading import Lock
 from typing import NamedTuple
@@ -72,11 +73,12 @@ class ProgressBoard:
     def finish(self, outcome: dict) -> None:
         """Report how a run ended, from its row of the run table, unless that is known already."""
         attempt = self._latest(outcome["run_id"])
-        if attempt is None or (last := attempt.reports()[-1])["stage"] in _FINAL_STAGES:
+        reports = attempt.reports() if attempt else []
+        if not reports or reports[-1]["stage"] in _FINAL_STAGES:
             return
         if outcome["status"] != "done":
             error = outcome["error"]
-            attempt.add("error", last["progress"], [f"Failed: {error}"], error=error)
+            attempt.add("error", reports[-1]["progress"], [f"Failed: {error}"], error=error)
             return
         on_train = {name: outcome[f"{name}_train_accuracy"] for name in MODEL_SPECS}
         on_test = {name: outcome[f"{name}_accuracy"] for name in MODEL_SPECS}
@@ -134,9 +136,9 @@ class _Attempt(NamedTuple):
         number = len(self._names()) + 1
         place = {"run_id": self.run_id, "report_no": number, "stage": stage, "progress": progress}
         # Readers pass over the hidden name, so they never see half a report.
-        hidden, path = (f"{self.folder}/{mark}report_{number:08}.json" for mark in ("_", ""))
+        hidden = f"{self.folder}/_{uuid.uuid4().hex}"
         files.write_text(self.spark, hidden, json.dumps(place | {"log": log} | details))
-        files.move(self.spark, hidden, path)
+        files.move(self.spark, hidden, f"{self.folder}/report_{number:08}.json")
 
     def reports(self) -> list[dict]:
         paths = (f"{self.folder}/{name}" for name in self._names())

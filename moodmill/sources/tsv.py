@@ -40,11 +40,20 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     differ in their columns and line ends. Empty lines are skipped; empty fields give '' as text and
     null otherwise. A record that does not fit its header or the schema fails the read.
     """
-    return read_records(spark, [path], schema).drop("file", "position")
+    records, values = _split_records(spark, [path], schema)
+    return records.select(values)
 
 
 def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
     """Like `read_tsv`, plus each record's ``file`` and ``position``: the line it begins on."""
+    records, values = _split_records(spark, paths, schema)
+    return records.select(*values, "file", F.col("line_no").alias("position"))
+
+
+def _split_records(
+    spark: SparkSession, paths: Sequence[str], schema: str
+) -> tuple[DataFrame, list[Column]]:
+    """The records cut into ``fields``, and the declared columns as expressions on them."""
     wanted, (headers, records) = StructType.fromDDL(schema), read_raw_records(spark, paths)
     layouts = [_layout(file, header, wanted.names) for file, header in headers.items()]
     described = small_table(spark, layouts, _LAYOUT_SCHEMA)
@@ -55,8 +64,7 @@ def read_records(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
         .where("record != ''")
         .withColumn("fields", tsv_fields(F.col("record")))
     )
-    values = (_value(number, field) for number, field in enumerate(wanted))
-    return split.select(*values, "file", F.col("line_no").alias("position"))
+    return split, [_value(number, field) for number, field in enumerate(wanted)]
 
 
 def _layout(file: str, header: str, wanted: Sequence[str]) -> tuple:

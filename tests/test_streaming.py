@@ -224,11 +224,11 @@ def test_old_models_serve_until_the_new_ones_are_published(spark, tables, tmp_pa
     feed, corpus = Feed(spark, tmp_path, "predict_requests"), tables.texts("phrases", "sentiment")
     trained, may_publish, commit = Event(), Event(), Ledger.commit
 
-    def slow_second_release(ledger, number, *args):
+    def slow_second_release(ledger, number, *args, **options):
         if ledger.root.endswith("releases") and number == 2:
             trained.set()
             assert may_publish.wait(120)
-        return commit(ledger, number, *args)
+        return commit(ledger, number, *args, **options)
 
     def call(request_id):
         feed.deliver([(request_id, None, datetime.now(UTC), '{"text": "very good"}')])
