@@ -66,8 +66,9 @@ def scan_licenses(
     unknown_idf = 1 + math.log(n_licenses + 1)
     with Scratch(spark, "licenses") as scratch:
         index = scratch.table(_template_index(wordings, n_licenses))
-        may_match = _may_match(index, unknown_idf, min_similarity)
-        listed = scratch.table(_with_passages(files, may_match))
+        is_key = _is_key_word(index, min_coverage)
+        may_match = _may_match(index, unknown_idf, min_similarity, is_key)
+        listed = scratch.table(_with_passages(files, is_key, may_match))
         notices = listed.where("notice IS NOT NULL").select("notice", "passages")
         distinct = notices.dropDuplicates(["notice"])
         matches = _best_matches(distinct, index, unknown_idf, min_similarity, min_coverage)
@@ -82,8 +83,27 @@ def scan_licenses(
         return scratch.result(judged.select("doc_id", "repo", "path", *findings))
 
 
-def _may_match(index: DataFrame, unknown_idf: float, min_similarity: float) -> str:
-    """SQL that is true of every ``passage`` that reaches `min_similarity`, and of few others.
+def _is_key_word(index: DataFrame, min_coverage: float) -> str:
+    """SQL that is true of some ``word`` in every passage that matches a template.
+
+    That is the template's longest required word. If it requires none, it is any of its longest
+    words, without which too little of it is left to reach `min_coverage`.
+    """
+    longest = "array_max(transform(split(term, ' '), word -> (length(word), word))) AS longest"
+    in_order = "OVER (PARTITION BY template ORDER BY required IS NULL, longest DESC, term)"
+    ranked = index.selectExpr("term", longest, "inline(postings)").selectExpr(
+        "longest.word",
+        f"IF(n_required > 0, row_number() {in_order} = 1,"
+        f" sum(weight * weight) {in_order} - weight * weight <= {1 + 1e-6 - min_coverage}) is_key",
+    )
+    keys = fetch_if_small(ranked.where("is_key").select("word").distinct(), _MAX_LITERAL_TERMS)
+    if keys is None:
+        return "true"
+    return "word IN ('{}')".format("', '".join(keys["word"].to_pylist()))
+
+
+def _may_match(index: DataFrame, unknown_idf: float, min_similarity: float, is_key: str) -> str:
+    """SQL that is true of every ``passage`` that matches a template, and of few others.
 
     No cosine exceeds the share of a passage's length that lies in terms known to the templates.
     That part is overestimated and the rest underestimated: n distinct unknown words stand in at
@@ -106,11 +126,12 @@ def _may_match(index: DataFrame, unknown_idf: float, min_similarity: float) -> s
     share = max(min_similarity - 1e-6, 0) ** 2
     # Arrays of one element give names to values that are needed more than once.
     return rf"""exists(array(regexp_extract_all(passage, r'\p{{LD}}+', 0)), words ->
-        exists(array(filter(words, word -> word IN ({known}))), ours ->
-            size(ours) > 0 AND {1 - share}D * {known_part} >= {share}D * {unknown_part}))"""
+        exists(words, word -> {is_key})
+        AND exists(array(filter(words, word -> word IN ({known}))), ours ->
+            {1 - share}D * {known_part} >= {share}D * {unknown_part}))"""
 
 
-def _with_passages(files: DataFrame, may_match: str) -> DataFrame:
+def _with_passages(files: DataFrame, is_key: str, may_match: str) -> DataFrame:
     """Replace the text by the ``passages`` that may match and, if any, their digest ``notice``."""
     path = F.ifnull("path", F.lit(""))
     placed = files.select(
@@ -122,7 +143,9 @@ def _with_passages(files: DataFrame, may_match: str) -> DataFrame:
         F.lower("text").alias("text"),
     )
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    pieces = F.array_distinct(F.concat(*(F.split("text", pattern) for pattern in _BREAKS)))
+    has_key = F.expr(rf"exists(regexp_extract_all(text, r'\p{{LD}}+', 0), word -> {is_key})")
+    cut = F.array_distinct(F.concat(*(F.split("text", pattern) for pattern in _BREAKS)))
+    pieces = F.when(has_key, cut).otherwise(F.array())
     passages = F.array_union(whole, F.expr(f"filter(pieces, passage -> {may_match})"))
     marked = F.transform(
         passages, lambda passage: F.struct(passage.alias("text"), _is_aside(passage).alias("aside"))
