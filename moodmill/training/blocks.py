@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from moodmill.training import kernels
 from moodmill.training.kernels import BIAS, LOSS, PARTIAL_SCHEMA, Question, Statistic, Sweep
 from moodmill.training.routes import Routes, laid_out
 from moodmill.training.shards import Layout, add_up, shard_count
-from moodmill.training.weights import ArrayWeights, TableWeights, Weights
+from moodmill.training.weights import Answer, ArrayWeights, Factors, Measured, Weights
 from moodmill.workspace import checkpoint
 
 # The share of a pass that one task takes. It returns a model-sized sum, so the fewer the better
@@ -32,7 +32,8 @@ class Probe:
 
     `floor` is added to probabilities in the loss. With a `statistic`, the answer holds that of each
     feature in place of the gradient. With a `sweep`, it holds the mean of the moves that the blocks
-    make from the weights, each by its own mini-batches.
+    make from the weights, each by its own mini-batches. With `factors`, the answer is `Measured`,
+    which costs a model in shards no further pass.
     """
 
     blocks: "Blocks"
@@ -42,11 +43,7 @@ class Probe:
     floor: float = 0.0
     statistic: Statistic | None = None
     sweep: Sweep | None = None
-
-
-class Answer(NamedTuple):
-    loss: float
-    gradient: Weights
+    factors: Factors | None = None
 
 
 class Blocks:
@@ -106,7 +103,7 @@ class Blocks:
         idx = columns.union(self.spark.range(BIAS, BIAS + 1, numPartitions=1)).distinct()
         return idx.selectExpr("idx", f"array_repeat(0D, {self.n_classes}) AS weights")
 
-    def answer(self, probes: Sequence[Probe]) -> list[Answer]:
+    def answer(self, probes: Sequence[Probe]) -> list[Answer | Measured]:
         """Answer probes whose weights are all arrays, in one pass, or all tables, side by side."""
         questions = [
             Question(
@@ -119,10 +116,10 @@ class Blocks:
             )
             for probe in probes
         ]
-        models = [probe.weights for probe in probes]
-        if isinstance(models[0], ArrayWeights):
-            return self._answer_by_broadcast(questions, models)
-        return self._answer_by_routes(questions, models)
+        if not isinstance(probes[0].weights, ArrayWeights):
+            return self._answer_by_routes(questions, probes)
+        answers = self._answer_by_broadcast(questions, [probe.weights for probe in probes])
+        return list(map(_with_dots, probes, answers))
 
     def _answer_by_broadcast(
         self, questions: list[Question], models: list[ArrayWeights]
@@ -153,17 +150,20 @@ class Blocks:
         return answers
 
     def _answer_by_routes(
-        self, questions: list[Question], models: list[TableWeights]
-    ) -> list[Answer]:
-        for layout in {model.vectors.layout for model in models} - self._routes.keys():
+        self, questions: list[Question], probes: Sequence[Probe]
+    ) -> list[Answer | Measured]:
+        for layout in {probe.weights.vectors.layout for probe in probes} - self._routes.keys():
             self._routes[layout] = Routes(self._addressable, layout)
             self._cached.append(self._routes[layout].table)
 
-        def answer(asked: tuple[Question, TableWeights]) -> Answer:
-            question, model = asked
-            return Answer(*self._routes[model.vectors.layout].answer(question, model))
+        def answer(asked: tuple[Question, Probe]) -> Answer | Measured:
+            question, probe = asked
+            routes = self._routes[probe.weights.vectors.layout]
+            if probe.factors:
+                return routes.measure(question, probe.weights, probe.factors)
+            return routes.answer(question, probe.weights)
 
-        pairs = dict(enumerate(zip(questions, models, strict=True)))
+        pairs = dict(enumerate(zip(questions, probes, strict=True)))
         return list(concurrently(self.spark, answer, pairs).values())
 
     def _n_tasks(self, n_cells: int) -> int:
@@ -176,6 +176,13 @@ class Blocks:
         return self._cached[-1]
 
 
+def _with_dots(probe: Probe, answer: Answer) -> Answer | Measured:
+    if probe.factors is None:
+        return answer
+    dots = probe.weights.dots(*probe.factors(probe.weights, answer.gradient))
+    return Measured(*answer, probe.weights, dots)
+
+
 def _packed(rows: DataFrame, n_classes: int, block_rows: int | None) -> DataFrame:
     if block_rows is None:
         pack = partial(kernels.pack, n_classes=n_classes)

@@ -5,15 +5,15 @@ model fits in one process. It also scales features by their spread alone, which
 badly once the penalty is counted. Every pass reads the whole corpus, so passes are the cost.
 """
 
-from collections import deque
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from moodmill.errors import TrainingError
 from moodmill.training import kernels
-from moodmill.training.blocks import Answer, Probe
+from moodmill.training.blocks import Probe
 from moodmill.training.problem import Fit, Problem, Run
 from moodmill.training.weights import Weights
 
@@ -34,28 +34,59 @@ class Lbfgs:
     def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
         """Continue from `fit`, adding a line to its history for each accepted step."""
         scale = yield from _scale(problem, fit.weights)
-        inverse_scale = scale.map(np.reciprocal, np.reciprocal)
-        loss, gradient = yield from _evaluate(problem, fit.weights, scale)
-        memory = _Memory(self.memory)
-        direction, slope, gap = memory.direction(gradient)
+        visit = partial(self._visit, problem, scale, scale.map(np.reciprocal, np.reciprocal))
+        point = yield from visit(fit.weights, None)
+        direction, slope, gap = point.direction()
         length = 1.0
         for _ in range(self.max_passes):
             if gap <= self.tolerance:
                 return fit
-            trial = fit.weights.plus((length, direction.times(scale))).settled()
-            trial_loss, trial_gradient = yield from _evaluate(problem, trial, scale)
-            if trial_loss <= loss + _SUFFICIENT_DECREASE * length * slope:
-                # As a difference of settled weights, a step does not hold on to all before it.
-                step = trial.plus((-1.0, fit.weights)).times(inverse_scale)
-                memory.add(step, trial_gradient.plus((-1.0, gradient)))
-                fit, loss, gradient = fit.after(trial, trial_loss), trial_loss, trial_gradient
+            trial = yield from visit(point.weights.plus((length, direction.times(scale))), point)
+            if trial.loss <= point.loss + _SUFFICIENT_DECREASE * length * slope:
+                fit, point = fit.after(trial.weights, trial.loss), trial
                 problem.on_epoch(fit)
-                direction, slope, gap = memory.direction(gradient)
+                direction, slope, gap = point.direction()
                 length = 1.0
             else:
-                length *= _shortening(promised=length * slope, achieved=trial_loss - loss)
+                length *= _shortening(promised=length * slope, achieved=trial.loss - point.loss)
         raise TrainingError(f"L-BFGS did not converge in {self.max_passes} passes.")
 
+    def _visit(
+        self,
+        problem: Problem,
+        scale: Weights,
+        inverse_scale: Weights,
+        weights: Weights,
+        last: "_Point | None",
+    ) -> Run["_Point"]:
+        """The point that a step from `last` to `weights` leads to, in a single pass.
+
+        Most steps are accepted, so the dot products for the next are asked for along with the loss.
+        """
+        recent = slice(1, max(2 * self.memory - 1, 1))
+        known = last.basis[recent] if last else []
+
+        def new_vectors(weights: Weights, gradient: Weights) -> list[Weights]:
+            gradient = gradient.plus((1.0, problem.penalty_gradient(weights))).times(scale)
+            if last is None:
+                return [gradient]
+            # As a difference of settled weights, a step does not hold on to all before it.
+            step = weights.plus((-1.0, last.weights)).times(inverse_scale)
+            return [gradient, step, gradient.plus((-1.0, last.basis[0]))]
+
+        def factors(weights: Weights, gradient: Weights) -> tuple[list[Weights], list[Weights]]:
+            new = new_vectors(weights, gradient)
+            return [*new, weights], [*new, *known, problem.penalty_gradient(weights)]
+
+        found = yield Probe(
+            problem.blocks, problem.part, weights, problem.class_weights, factors=factors
+        )
+        gram, penalty = found.dots[:-1, :-1], float(found.dots[-1, -1]) / 2
+        if last:
+            gram = np.block([[gram], [gram[:, len(gram) :].T, last.gram[recent, recent]]])
+        basis = [*new_vectors(found.weights, found.gradient), *known]
+        return _Point(found.weights, found.loss + penalty, basis, gram)
+
 
 def _scale(problem: Problem, weights: Weights) -> Run[Weights]:
     """One over the root of the loss's curvature along each weight, with all classes as likely.
@@ -72,13 +103,6 @@ def _scale(problem: Problem, weights: Weights) -> Run[Weights]:
     )
 
 
-def _evaluate(problem: Problem, weights: Weights, scale: Weights) -> Run[Answer]:
-    """The penalised loss, and its gradient in the rescaled weights."""
-    loss, gradient = yield Probe(problem.blocks, problem.part, weights, problem.class_weights)
-    gradient = gradient.plus((1.0, problem.penalty_gradient(weights)))
-    return Answer(loss + problem.penalty_value(weights), gradient.times(scale))
-
-
 def _scaled(weights: Weights, factor: float) -> Weights:
     return weights.map(lambda weight: weight * factor, lambda bias: bias * factor)
 
@@ -88,26 +112,24 @@ def _shortening(promised: float, achieved: float) -> float:
     return max(0.02, promised / (2 * (promised - achieved)))
 
 
-class _Memory:
-    """The latest steps, each with the change of gradient that it caused.
+class _Point(NamedTuple):
+    """Weights, their penalised loss, and what the search remembers on reaching them.
 
-    A search direction is a mix of these and the gradient, so the two-loop recursion needs only
-    their dot products (Chen et al., "Large-scale L-BFGS using MapReduce", 2014). For weights held
-    as tables, that is two jobs in place of dozens.
+    The `basis` is the gradient, then the latest steps from the newest on, each followed by the
+    change of gradient that it caused; all are in rescaled weights. A search direction is a mix of
+    these, so the two-loop recursion needs only their dot products, the `gram` matrix (Chen et al.,
+    "Large-scale L-BFGS using MapReduce", 2014).
     """
 
-    def __init__(self, size: int):
-        self._pairs = deque(maxlen=size)
-        self._dots = {}
+    weights: Weights
+    loss: float
+    basis: list[Weights]
+    gram: np.ndarray
 
-    def add(self, step: Weights, change: Weights) -> None:
-        self._pairs.append((step, change))
-
-    def direction(self, gradient: Weights) -> tuple[Weights, float, float]:
+    def direction(self) -> tuple[Weights, float, float]:
         """The next direction, the loss's slope along it and the estimated gap to the minimum."""
-        basis = [gradient, *(vector for pair in self._pairs for vector in pair)]
-        gram = self._gram(basis)
-        pairs = [(s, s + 1) for s in range(1, len(basis), 2) if gram[s, s + 1] > 0]
+        basis, gram = self.basis, self.gram
+        pairs = [(s, s + 1) for s in range(len(basis) - 2, 0, -2) if gram[s, s + 1] > 0]
         mix = np.zeros(len(basis))
         mix[0] = -1.0
         shares = {}
@@ -121,13 +143,5 @@ class _Memory:
         for s, y in pairs:
             mix[s] += shares[s] - gram[y] @ mix / gram[s, y]
         slope = float(gram[0] @ mix)
-        direction = _scaled(gradient, float(mix[0])).plus(*zip(mix[1:], basis[1:], strict=True))
+        direction = _scaled(basis[0], float(mix[0])).plus(*zip(mix[1:], basis[1:], strict=True))
         return direction, slope, max(-slope, gram[0, 0]) / 2
-
-    def _gram(self, basis: list[Weights]) -> np.ndarray:
-        """All dot products within `basis`; only those with a new vector have to be computed."""
-        new = [vector for vector in basis if (vector, vector) not in self._dots]
-        for (a, b), dot in zip(product(new, basis), basis[0].dots(new, basis).flat, strict=True):
-            self._dots[a, b] = self._dots[b, a] = dot
-        self._dots = {pair: self._dots[pair] for pair in product(basis, basis)}
-        return np.reshape(list(self._dots.values()), (len(basis), len(basis)))

@@ -10,17 +10,18 @@ the `Answer`, which lets `fitting.fit_models` serve many models with the same pa
 import math
 from collections.abc import Callable, Generator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from moodmill.errors import TrainingError
-from moodmill.training.blocks import Answer, Blocks, Probe
-from moodmill.training.weights import Weights
+from moodmill.training.blocks import Blocks, Probe
+from moodmill.training.weights import Answer, Measured, Weights
 
 Result = TypeVar("Result")
-Run = Generator[Probe, Answer, Result]
+Run = Generator[Probe, Answer | Measured, Result]
 
 EPOCH_SCHEMA = "epoch int, loss double, lr double"
 
@@ -59,8 +60,7 @@ class Problem:
     on_epoch: Callable[[Fit], None]
 
     def penalty_gradient(self, weights: Weights) -> Weights:
-        penalty = self.penalty
-        return weights.map(lambda weight: weight * penalty, lambda bias: bias * 0.0)
+        return weights.map(partial(np.multiply, self.penalty), np.zeros_like)
 
     def penalty_value(self, weights: Weights) -> float:
         return float(weights.dots([weights], [self.penalty_gradient(weights)])[0, 0]) / 2

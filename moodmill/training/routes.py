@@ -4,6 +4,9 @@ Each block is sent just the weights of its own columns, one parcel from each sha
 gradient back the same way. A feature travels once per block, however many of the block's rows hold
 it. The blocks are dealt out to regions, each served by its own copy of a shard, so the work of
 a task is bounded also for the features that every block has.
+
+The tasks that add up a shard's gradient also hold that shard of the earlier vectors, so they take
+the dot products that a solver asks for on the spot.
 """
 
 from collections.abc import Iterator
@@ -16,8 +19,17 @@ from pyspark.sql import functions as F
 
 from moodmill.training import kernels
 from moodmill.training.kernels import LOSS, Block, Question
-from moodmill.training.shards import PIECE_SCHEMA, Layout, as_runs, from_runs
-from moodmill.training.weights import TableWeights
+from moodmill.training.shards import (
+    INCOMING,
+    PIECE_SCHEMA,
+    Layout,
+    Shard,
+    as_runs,
+    by_shard,
+    from_runs,
+    gathered,
+)
+from moodmill.training.weights import Answer, Factors, Measured, TableWeights, shard_dots
 
 _ADDRESSED_SCHEMA = f"{PIECE_SCHEMA}, block_id bigint"
 _IDX = np.dtype(np.int64)
@@ -44,11 +56,42 @@ class Routes:
 
         listed = blocks.select("columns", "block_id", "part")
         routes = listed.mapInArrow(wishes, f"{_ADDRESSED_SCHEMA}, part bigint")
-        self.table = laid_out(self._with_region(routes), "shard", "region")
-
-    def answer(self, question: Question, model: TableWeights) -> tuple[float, TableWeights]:
-        """The loss and the gradient, in one job."""
-        layout, vectors = self._layout, model.vectors
+        if self._n_regions == 1:
+            self.table = by_shard(routes, layout).sortWithinPartitions("shard").persist()
+        else:
+            self.table = laid_out(self._with_region(routes), "shard", "region")
+
+    def answer(self, question: Question, model: TableWeights) -> Answer:
+        """The loss and the gradient, in one pass."""
+        model, formulas = self._servable(model), [TableWeights.incoming(model.vectors).formula]
+        held = gathered(model.sources)
+        partials = self._partials(question, model, held)
+        [total], [loss] = model.vectors.take_in(partials, self._n_regions, held, formulas, _loss)
+        return Answer(float(loss), TableWeights.of(model.vectors, total))
+
+    def measure(self, question: Question, model: TableWeights, factors: Factors) -> Measured:
+        """Likewise, with the same pass settling the model and multiplying the `factors`."""
+        model, gradient = self._servable(model), TableWeights.incoming(model.vectors)
+        few, many = factors(model, gradient)
+        dots = shard_dots(few, many)
+        held, dots_formula = gathered(model.sources | dots.sources), dots.formula
+        stored, numbers = model.vectors.take_in(
+            self._partials(question, model, held),
+            self._n_regions,
+            held,
+            [gradient.formula, model.formula],
+            lambda shard: np.append(_loss(shard), dots_formula(shard)),
+        )
+        gradient, settled = (TableWeights.of(model.vectors, each) for each in stored)
+        return Measured(float(numbers[0]), gradient, settled, numbers[1:].reshape(len(few), -1))
+
+    def _servable(self, model: TableWeights) -> TableWeights:
+        """One region computes the weights as it deals them out. Several get stored copies."""
+        return model if self._n_regions == 1 else model.settled()
+
+    def _partials(self, question: Question, model: TableWeights, held: DataFrame) -> DataFrame:
+        """Each block's loss and gradient, as pieces with the block's ``region``."""
+        layout = self._layout
 
         def differentiate(block_row: pa.Table, parcels: pa.Table) -> pa.Table:
             block, given = Block(block_row, 0), from_runs(parcels["records"], layout.record)
@@ -59,31 +102,38 @@ class Routes:
             return pa.table(_labelled(pieces, block_id=block_row["block_id"][0]))
 
         blocks = self._blocks.where(F.col("part") == question.part).groupBy("block_id")
-        served = blocks.cogroup(self._parcels(question.part, model).groupBy("block_id"))
-        partials = served.applyInArrow(differentiate, _ADDRESSED_SCHEMA)
-        total = vectors.store_sum(self._with_region(partials), self._n_regions)
-        return float(vectors.row(total, LOSS)[0]), TableWeights.of(vectors, total)
+        served = blocks.cogroup(self._parcels(question.part, model, held).groupBy("block_id"))
+        return self._with_region(served.applyInArrow(differentiate, _ADDRESSED_SCHEMA))
 
-    def _parcels(self, part: int, model: TableWeights) -> DataFrame:
+    def _parcels(self, part: int, model: TableWeights, held: DataFrame) -> DataFrame:
         """(block_id, records): what a block of `part` needs of one shard."""
-        layout = self._layout
+        layout, formula = self._layout, model.formula
 
-        def deal(routes: pa.Table, shard: pa.Table) -> pa.Table:
-            own = from_runs(shard["records"], layout.record)
-            wanted = own[kernels.positions(from_runs(routes["records"], _IDX), own["idx"])]
+        def deal(routes: pa.Table, pieces: pa.Table) -> pa.Table:
+            shard = Shard(layout, pieces["key"], pieces["records"])
+            own = layout.records(shard.idx, formula(shard))
+            wanted = own[kernels.positions(from_runs(routes["records"], _IDX), shard.idx)]
             sizes = pc.binary_length(routes["records"]).to_numpy() // _IDX.itemsize
             return pa.table({"block_id": routes["block_id"], "records": as_runs(wanted, sizes)})
 
-        regions = f"explode(sequence(0L, {self._n_regions - 1})) AS region"
-        copies = model.settled().stored.pieces.selectExpr("shard", regions, "records")
-        routes = self.table.where(F.col("part") == part).groupBy("shard", "region")
-        served = routes.cogroup(copies.groupBy("shard", "region"))
+        if self._n_regions == 1:
+            pieces, key = held, ["shard"]
+        else:
+            regions = f"explode(sequence(0L, {self._n_regions - 1})) AS region"
+            pieces, key = model.stored.own_pieces.selectExpr("*", regions), ["shard", "region"]
+        routes = self.table.where(F.col("part") == part).groupBy(key)
+        served = routes.cogroup(pieces.groupBy(key))
         return served.applyInArrow(deal, "block_id bigint, records binary")
 
     def _with_region(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("region", F.pmod(F.xxhash64("block_id"), self._n_regions))
 
 
+def _loss(shard: Shard) -> np.ndarray:
+    """The loss as one number, which is 0 in all shards but one."""
+    return shard.vector(INCOMING, np.array([LOSS]))[0, :1]
+
+
 def _labelled(batch: pa.RecordBatch, **labels: pa.Scalar) -> pa.RecordBatch:
     for name, label in labels.items():
         batch = batch.append_column(name, pa.repeat(label, len(batch)))

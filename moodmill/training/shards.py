@@ -7,7 +7,8 @@ and the result stored, without moving one. They travel as *pieces*: rows of a ``
 
 import math
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -25,8 +26,12 @@ _SHARD_NUMBERS = 1 << 17
 # A task that sends or sums pieces holds about this many times the numbers of a shard.
 _FAN_IN = 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# How many results of formulas a shard remembers, as those of one step have parts in common.
+_REMEMBERED = 32
 
 PIECE_SCHEMA = "shard bigint, records binary"
+# The key under which the formulas of `ShardedVectors.take_in` find the sum of its pieces.
+INCOMING = "incoming"
 
 
 class Layout(NamedTuple):
@@ -52,6 +57,10 @@ class Layout(NamedTuple):
         records["idx"], records["weights"] = idx, weights
         return records
 
+    def summed(self, records: np.ndarray) -> np.ndarray:
+        """One record for each ``idx``, in ascending order."""
+        return self.records(*_summed(records["idx"], records["weights"]))
+
     def pieces(self, idx: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         """Deal out one record, of any type, for each ``idx``."""
         shards = self.shard_of(idx)
@@ -60,23 +69,46 @@ class Layout(NamedTuple):
         return pa.record_batch({"shard": numbers, "records": runs})
 
 
-class Shard(NamedTuple):
-    """The ascending ``idx`` of one shard, and its rows of each stored vector by that one's key."""
+Formula = Callable[["Shard"], np.ndarray]
+
 
-    idx: np.ndarray
-    vectors: dict[str, np.ndarray]
+class Shard:
+    """What a task holds of one shard: its ascending ``idx``, and its records of some vectors."""
 
+    def __init__(self, layout: Layout, keys: pa.Array, runs: pa.Array):
+        given = defaultdict(list)
+        for key, run in zip(keys.to_pylist(), runs.to_pylist(), strict=True):
+            given[key].append(run)
+        self._none, self._remembered = np.empty(0, layout.record), {}
+        self._records = {key: np.frombuffer(b"".join(given[key]), layout.record) for key in given}
+        incoming = layout.summed(self._records.pop(INCOMING, self._none))
+        self.idx = next(iter(self._records.values()), self._none)["idx"]
+        self._records[INCOMING] = incoming
 
-Formula = Callable[[Shard], np.ndarray]
+    def vector(self, key: str, idx: np.ndarray | None = None) -> np.ndarray:
+        """A vector's rows for the given `idx`, or for the shard's own. Those it lacks are 0."""
+        return _aligned(self._records.get(key, self._none), self.idx if idx is None else idx)
+
+    def value(self, formula: Formula) -> np.ndarray:
+        """The result of a formula, computed anew only if it was not asked for lately."""
+        value = self._remembered.pop(formula) if formula in self._remembered else formula(self)
+        self._remembered[formula] = value
+        if len(self._remembered) > _REMEMBERED:
+            del self._remembered[next(iter(self._remembered))]
+        return value
 
 
 @dataclass(frozen=True, eq=False)
 class Stored:
-    """A vector as one piece for each shard, with a further column that holds its `key`."""
+    """A vector as those `pieces`, one for each shard, whose further column ``key`` is its own."""
 
     key: str
     pieces: DataFrame
 
+    @property
+    def own_pieces(self) -> DataFrame:
+        return self.pieces.where(F.col("key") == self.key)
+
 
 class ShardedVectors:
     """The stored vectors of one model. They have the features of its `start` (idx, weights)."""
@@ -91,24 +123,38 @@ class ShardedVectors:
                 idx, weights = batch["idx"].to_numpy(), as_matrix(batch["weights"], n_classes)
                 yield layout.pieces(idx, layout.records(idx, weights))
 
-        self.start = self.store_sum(moved(rows, self.session).mapInArrow(cut, PIECE_SCHEMA))
-
-    def store_sum(self, pieces: DataFrame, n_regions: int = 1) -> Stored:
-        """Store the sum of pieces. Those of several regions, numbered from 0, add up in a tree."""
-        layout = self.layout
-
-        @F.arrow_udf("binary")
-        def total(runs: pa.Array) -> bytes:
-            records = from_runs(runs, layout.record)
-            return layout.records(*_summed(records["idx"], records["weights"])).tobytes()
-
-        summed = total("records").alias("records")
+        pieces = moved(rows, self.session).mapInArrow(cut, PIECE_SCHEMA)
+        self.start = _stored(self._totals(by_shard(pieces, layout), "shard"))
+
+    def take_in(
+        self,
+        pieces: DataFrame,
+        n_regions: int,
+        held: DataFrame,
+        formulas: Sequence[Formula],
+        numbers: Formula,
+    ) -> tuple[list[Stored], np.ndarray]:
+        """Add up pieces, and in the same tasks do `store` for `formulas` and `sums` for `numbers`.
+
+        These read the vectors that are `gathered` in `held`, and the total as the vector
+        `INCOMING`. The pieces of several regions, numbered from 0, add up in a tree.
+        """
+        layout, keys = self.layout, [uuid.uuid4().hex for _ in formulas]
         while n_regions > 1:
-            by_region = pieces.groupBy("shard", "region").agg(summed)
+            by_region = self._totals(pieces, "shard", "region")
             pieces = by_region.withColumn("region", F.expr(f"region DIV {_FAN_IN}"))
             n_regions = math.ceil(n_regions / _FAN_IN)
-        n_tasks = min(int(self.session.conf.get("spark.sql.shuffle.partitions")), layout.n_shards)
-        return _stored(pieces.repartition(n_tasks, "shard").groupBy("shard").agg(summed))
+        incoming = by_shard(pieces.selectExpr("shard", "records", f"'{INCOMING}' AS key"), layout)
+
+        def work(shard: Shard) -> dict:
+            runs = [layout.records(shard.idx, shard.value(each)).tobytes() for each in formulas]
+            return {"numbers": numbers(shard).tolist(), "runs": runs}
+
+        result_type = "struct<numbers: array<double>, runs: array<binary>>"
+        done = checkpoint(self._per_shard(held.union(incoming), work, result_type))
+        keyed = ", ".join(f"result.runs[{place}], '{key}'" for place, key in enumerate(keys))
+        stored = done.selectExpr("shard", f"stack({len(keys)}, {keyed}) AS (records, key)")
+        return [Stored(key, stored) for key in keys], _elementwise_sum(done, "result.numbers")
 
     def store(self, sources: Collection[Stored], formula: Formula) -> Stored:
         """Store the vector that `formula` computes from others."""
@@ -129,41 +175,56 @@ class ShardedVectors:
 
     def sums(self, sources: Collection[Stored], formula: Formula) -> np.ndarray:
         """Add up, over all shards, the few numbers that `formula` makes of each."""
-        partials = self._per_shard(sources, formula, "array<double>")
-        totals = partials.select(F.posexplode("result")).groupBy("pos").sum("col").collect()
-        return np.array([total for _, total in sorted(totals)])
+        partials = self._per_shard(gathered(sources), formula, "array<double>")
+        return _elementwise_sum(partials, "result")
 
     def row(self, stored: Stored, idx: int) -> np.ndarray:
         """The numbers of one ``idx``, or zeros. Its shard is fetched."""
         [shard] = self.layout.shard_of(np.array([idx])).tolist()
-        piece = stored.pieces.where(F.col("shard") == shard).collect()
+        piece = stored.own_pieces.where(F.col("shard") == shard).collect()
         records = np.frombuffer(b"".join(row.records for row in piece), self.layout.record)
         return records["weights"][records["idx"] == idx].sum(axis=0)
 
+    def _totals(self, pieces: DataFrame, *key: str) -> DataFrame:
+        layout = self.layout
+
+        @F.arrow_udf("binary")
+        def total(runs: pa.Array) -> bytes:
+            return layout.summed(from_runs(runs, layout.record)).tobytes()
+
+        return pieces.groupBy(*key).agg(total("records").alias("records"))
+
     def _pieces(self, sources: Collection[Stored], formula: Formula) -> DataFrame:
         layout = self.layout
 
         def packed(shard: Shard) -> bytes:
             return layout.records(shard.idx, formula(shard)).tobytes()
 
-        return self._per_shard(sources, packed, "binary").withColumnRenamed("result", "records")
+        pieces = self._per_shard(gathered(sources), packed, "binary")
+        return pieces.withColumnRenamed("result", "records")
 
     def _per_shard(
-        self, sources: Collection[Stored], work: Callable[[Shard], object], data_type: str
+        self, pieces: DataFrame, work: Callable[[Shard], object], data_type: str
     ) -> DataFrame:
-        """(shard, result). A vector is 0 for features that it lacks, and its others are ignored."""
-        tables = {stored.key: stored.pieces for stored in (self.start, *sources)}
-        keys, start, layout = list(tables), self.start.key, self.layout
+        """(shard, result) from pieces with their ``key``."""
+        layout = self.layout
 
         @F.arrow_udf(data_type)
-        def result(given_keys: pa.Array, runs: pa.Array) -> object:
-            given = dict(zip(given_keys.to_pylist(), runs.to_pylist(), strict=True))
-            records = {key: np.frombuffer(given.get(key, b""), layout.record) for key in keys}
-            idx = records[start]["idx"]
-            return work(Shard(idx, {key: _aligned(records[key], idx) for key in keys}))
+        def result(keys: pa.Array, runs: pa.Array) -> object:
+            return work(Shard(layout, keys, runs))
 
-        by_shard = reduce(DataFrame.union, tables.values()).groupBy("shard")
-        return by_shard.agg(result("key", "records").alias("result"))
+        return pieces.groupBy("shard").agg(result("key", "records").alias("result"))
+
+
+def gathered(sources: Collection[Stored]) -> DataFrame:
+    """The pieces of some stored vectors, and of those that were stored with them."""
+    return reduce(DataFrame.union, {stored.pieces for stored in sources})
+
+
+def by_shard(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Partition rows by their ``shard`` as the stored vectors are."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(n_tasks, layout.n_shards), "shard")
 
 
 def shard_count(rows: DataFrame, n_numbers: int) -> int:
@@ -204,7 +265,14 @@ def _stored(pieces: DataFrame) -> Stored:
     return Stored(key, checkpoint(pieces.withColumn("key", F.lit(key))))
 
 
+def _elementwise_sum(rows: DataFrame, arrays: str) -> np.ndarray:
+    totals = rows.select(F.posexplode(arrays)).groupBy("pos").sum("col").collect()
+    return np.array([total for _, total in sorted(totals)])
+
+
 def _aligned(records: np.ndarray, idx: np.ndarray) -> np.ndarray:
+    if np.array_equal(records["idx"], idx):
+        return records["weights"].copy()
     _, wanted, given = np.intersect1d(idx, records["idx"], assume_unique=True, return_indices=True)
     weights = np.zeros((len(idx), records["weights"].shape[1]))
     weights[wanted] = records["weights"][given]

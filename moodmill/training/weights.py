@@ -7,7 +7,9 @@ forms offer the same few operations, which are all that the solvers use.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol, Self
+from functools import partial
+from operator import methodcaller
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from moodmill.frames import fetch_if_small, stack
 from moodmill.functions.sparse import as_lists, as_matrix
 from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.kernels import BIAS
-from moodmill.training.shards import Formula, ShardedVectors, Stored
+from moodmill.training.shards import INCOMING, Formula, Shard, ShardedVectors, Stored
 
 # Keeps a small model from being saved as one tiny file per core.
 _ROWS_PER_PARTITION = 100_000
@@ -51,6 +53,24 @@ class Weights(Protocol):
         return self
 
 
+# Makes the two arguments of `Weights.dots` from some weights and their gradient.
+Factors = Callable[[Weights, Weights], tuple[Sequence[Weights], Sequence[Weights]]]
+
+
+class Answer(NamedTuple):
+    loss: float
+    gradient: Weights
+
+
+class Measured(NamedTuple):
+    """An answer with the weights that it is for, settled, and the dot products of `Factors`."""
+
+    loss: float
+    gradient: Weights
+    weights: Weights
+    dots: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class ArrayWeights(Weights):
     """Weights in memory: `values` has one row for each of the ascending `idx`."""
@@ -95,7 +115,12 @@ class TableWeights(Weights):
     @classmethod
     def of(cls, vectors: ShardedVectors, stored: Stored) -> Self:
         key = stored.key
-        return cls(vectors, frozenset([stored]), lambda shard: shard.vectors[key], stored)
+        return cls(vectors, frozenset([stored]), methodcaller("vector", key), stored)
+
+    @classmethod
+    def incoming(cls, vectors: ShardedVectors) -> Self:
+        """Stands for the total of the pieces in formulas for `ShardedVectors.take_in`."""
+        return cls(vectors, frozenset(), methodcaller("vector", INCOMING))
 
     def frame(self) -> DataFrame:
         return self.vectors.frame(self.sources, self.formula)
@@ -104,31 +129,19 @@ class TableWeights(Weights):
         return tuple(self.vectors.row(self.settled().stored, BIAS).tolist())
 
     def map(self, features: Callable, bias: Callable) -> Self:
-        def mapped(idx: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.where(idx[:, None] == BIAS, bias(values), features(values))
-
-        return _combined(mapped, self)
+        return _combined(partial(_mapped, features, bias), self)
 
     def times(self, other: Self) -> Self:
-        return _combined(lambda _, ours, theirs: ours * theirs, self, other)
+        return _combined(_multiplied, self, other)
 
     def plus(self, *scaled: tuple[float, Self]) -> Self:
         factors = [factor for factor, _ in scaled]
-
-        def added(_: np.ndarray, ours: np.ndarray, *others: np.ndarray) -> np.ndarray:
-            return sum(map(np.multiply, factors, others), ours)
-
-        return _combined(added, self, *(other for _, other in scaled))
+        return _combined(partial(_added, factors), self, *(other for _, other in scaled))
 
     @staticmethod
     def dots(few: Sequence["TableWeights"], many: Sequence["TableWeights"]) -> np.ndarray:
-        n_few = len(few)
-
-        def products(_: np.ndarray, *values: np.ndarray) -> np.ndarray:
-            return np.array([np.vdot(a, b) for a in values[:n_few] for b in values[n_few:]])
-
-        both = _combined(products, *few, *many)
-        return both.vectors.sums(both.sources, both.formula).reshape(n_few, -1)
+        both = shard_dots(few, many)
+        return both.vectors.sums(both.sources, both.formula).reshape(len(few), -1)
 
     def settled(self) -> Self:
         if self.stored:
@@ -136,16 +149,42 @@ class TableWeights(Weights):
         return self.of(self.vectors, self.vectors.store(self.sources, self.formula))
 
 
+def shard_dots(few: Sequence[TableWeights], many: Sequence[TableWeights]) -> TableWeights:
+    """A shard's share of `dots`, row by row. Nothing runs yet."""
+    n_few = len(few)
+
+    def products(_: np.ndarray, *values: np.ndarray) -> np.ndarray:
+        return np.array([np.vdot(a, b) for a in values[:n_few] for b in values[n_few:]])
+
+    return _combined(products, *few, *many)
+
+
 def _combined(operation: Callable[..., np.ndarray], *operands: TableWeights) -> TableWeights:
     """The result of `operation` on a shard's ``idx`` and the operands' values. Nothing runs yet."""
-    formulas = [operand.formula for operand in operands]
     return TableWeights(
         operands[0].vectors,
         frozenset().union(*(operand.sources for operand in operands)),
-        lambda shard: operation(shard.idx, *(formula(shard) for formula in formulas)),
+        partial(_applied, operation, [operand.formula for operand in operands]),
     )
 
 
+# A formula may have hundreds of parts. Made of these, it is pickled far faster than as closures.
+def _applied(operation: Callable, formulas: Sequence[Formula], shard: Shard) -> np.ndarray:
+    return operation(shard.idx, *map(shard.value, formulas))
+
+
+def _mapped(features: Callable, bias: Callable, idx: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.where(idx[:, None] == BIAS, bias(values), features(values))
+
+
+def _multiplied(_: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return ours * theirs
+
+
+def _added(factors: Sequence, _: np.ndarray, ours: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    return sum(map(np.multiply, factors, others), ours)
+
+
 def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
     """Turn tables of (idx, weights) into arrays if, all together, they fit the broadcast limit."""
     spark, distinct = tables[0].sparkSession, dict(enumerate(dict.fromkeys(tables)))

@@ -127,6 +127,42 @@ def test_large_models_are_served_by_region_and_summed_in_a_tree(spark, rows, mon
         assert_rows(large[name].weights.frame(), rows_of(small[name].weights.frame()))
 
 
+@pytest.mark.parametrize("shard_numbers", [1 << 17, 2], ids=["one region", "many regions"])
+def test_a_pass_over_shards_also_takes_dot_products(spark, rows, monkeypatch, shard_numbers):
+    def measured():
+        with Blocks(rows.selectExpr("*", "0 AS part"), 3, block_rows=15) as blocks:
+            start = load_one(blocks.zeros(0), 3).map(lambda weight: weight + [1, 0, -2], np.cos)
+            probe = Probe(blocks, 0, start, np.ones(3), factors=lambda w, g: ([g], [w, g]))
+            [found] = blocks.answer([probe])
+        return found, start.dots([found.gradient], [start, found.gradient])
+
+    small, _ = measured()
+    monkeypatch.setattr(shards, "_SHARD_NUMBERS", shard_numbers)
+    monkeypatch.setattr(shards, "_FAN_IN", 2)
+    with settings(spark, {BROADCAST_WEIGHTS.key: 0}):
+        large, dots_afterwards = measured()
+    assert large.loss == approx(small.loss) and large.weights.stored
+    assert large.dots == approx(small.dots) and large.dots == approx(dots_afterwards)
+    assert large.weights.bias() == approx(small.weights.bias())
+    assert_rows(large.gradient.frame(), rows_of(small.gradient.frame()))
+
+
+def test_an_lbfgs_step_in_shards_moves_only_parcels_and_gradients(spark, rows, monkeypatch):
+    plans, stored_by_epoch = [], []
+
+    def noted(table):
+        plans.append(physical_plan(table))
+        return checkpoint(table)
+
+    monkeypatch.setattr(shards, "checkpoint", noted)
+    recipe = Recipe(Lbfgs(tolerance=1e-5, memory=2), penalty=0.1)
+    with settings(spark, {BROADCAST_WEIGHTS.key: 0}):
+        large = fit_model(Task(rows, recipe, on_epoch=lambda _: stored_by_epoch.append(len(plans))))
+    assert set(np.diff(stored_by_epoch)) == {1} and len(stored_by_epoch) > 2
+    assert plans[-1].count("ENSURE_REQUIREMENTS") == plans[-1].count("AggregatePython") == 1
+    assert_rows(large.weights.frame(), rows_of(fit_model(Task(rows, recipe)).weights.frame()))
+
+
 def test_parallel_descent_averages_the_blocks_own_descents_in_any_layout(rows):
     blocks = blocks_of(range(90), block_rows=40)
     expected = Loss(SPARSE, LABELS, penalty=0.1).descend_in_blocks(blocks, 3, 0.3, batch_size=10)
