@@ -79,13 +79,17 @@ def other_columns(rows: DataFrame, *names: str) -> list[str]:
     return [name for name in rows.columns if name not in names]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's guess at a table's size. It may steer a plan, but never a result."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *unique_key: str, core_bytes: int = _FULL_SPLIT_BYTES) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. Large input stays put."""
     if rows.isStreaming:
         return rows
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes >= n_cores * core_bytes:
+    if estimated_bytes(rows) >= n_cores * core_bytes:
         return rows
     return rows.repartition(n_cores, *unique_key)
 

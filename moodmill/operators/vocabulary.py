@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodmill.frames import on_grid, other_columns
 from moodmill.functions.grams import gram_order, grams_of_order
 from moodmill.operators.ranking import number_rows
+from moodmill.operators.sieve import without_rare_grams
 
 # SQL that holds for exactly one of each document's `bag_entries`.
 FIRST_ENTRY = "coalesce(entry, 0) = 0"
@@ -64,13 +65,21 @@ def with_idf(statistics: DataFrame, n_docs: Column) -> DataFrame:
 
 
 def fit_vocabulary(
-    docs: DataFrame, orders: Sequence[int], min_freq: int, *, numbered: bool = False
+    docs: DataFrame,
+    orders: Sequence[int],
+    min_freq: int,
+    *,
+    numbered: bool = False,
+    sieve: bool = False,
 ) -> DataFrame:
     """The grams with at least `min_freq` occurrences in total, as (term, cf, df, idf).
 
     `numbered` adds ``idx``, from 0: order by order as listed, and within one by first occurrence.
+    `sieve` reads the documents once more to keep rare grams out of the shuffle. The result is the
+    same; it pays where network or shuffle disk is scarcer than processor time.
     """
-    frequent = gram_statistics(docs, orders).where(f"cf >= {min_freq}")
+    candidates = without_rare_grams(docs, orders, min_freq) if sieve else docs
+    frequent = gram_statistics(candidates, orders).where(f"cf >= {min_freq}")
     terms = with_idf(frequent, docs.selectExpr("count(*)").scalar())
     if numbered:
         listed_at = F.array_position(F.lit(list(orders)), gram_order("term"))

@@ -50,7 +50,7 @@ def tfidf_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases' vocabulary of words and pairs, numbered by order and first occurrence."""
-    vocabulary = _vocabulary(Tables(spark, data_dir), "phrases", NGRAM, numbered=True)
+    vocabulary = _vocabulary(Tables(spark, data_dir), "phrases", NGRAM, numbered=True, sieve=True)
     return vocabulary.select(
         F.col("term").alias("gram"), gram_order("term").alias("gram_order"), "idx", "cf"
     )
@@ -84,8 +84,5 @@ def approx_frequent_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_grams(docs, NGRAM.orders, one_in=5000).withColumnRenamed("term", "gram")
 
 
-def _vocabulary(
-    tables: Tables, name: str, spec: FeatureSpec, *, numbered: bool = False
-) -> DataFrame:
-    docs = tables.docs(name, spec.orders)
-    return fit_vocabulary(docs, spec.orders, spec.min_freq, numbered=numbered)
+def _vocabulary(tables: Tables, name: str, spec: FeatureSpec, **options: bool) -> DataFrame:
+    return fit_vocabulary(tables.docs(name, spec.orders), spec.orders, spec.min_freq, **options)
