@@ -70,11 +70,15 @@ class MatrixShape(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Featurizer:
-    """A frozen vocabulary with at least (term, idx, idf), and the way to apply it to documents."""
+    """A frozen vocabulary with at least (term, idx, idf), and the way to apply it to documents.
+
+    `n_buckets` is set if the vocabulary is stored in buckets of ``term``.
+    """
 
     spec: FeatureSpec
     vocabulary: DataFrame
     known_extent: Extent | None = field(default=None, kw_only=True)
+    n_buckets: int = field(default=0, kw_only=True)
 
     @classmethod
     def fit(cls, docs: DataFrame, spec: FeatureSpec, *, numbered: bool = False) -> Self:
@@ -154,5 +158,6 @@ class Featurizer:
         return known_grams("bag", self.spec.orders, self._broadcast, self.spec.weighting, fields)
 
     def _raw_values(self, entries: DataFrame, how: str) -> DataFrame:
-        known = lookup(entries, self.vocabulary, ["term"], how, table_bytes=self.extent.n_bytes)
+        storage = {"table_bytes": self.extent.n_bytes, "n_buckets": self.n_buckets}
+        known = lookup(entries, self.vocabulary, ["term"], how, **storage)
         return known.withColumn("raw_val", F.expr(self.spec.raw_value()))

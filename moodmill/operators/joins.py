@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from moodmill.frames import other_columns
 from moodmill.session import BROADCAST_BYTES, ROWS_PER_KEY
 from moodmill.workspace import checkpoint
 
@@ -14,6 +15,10 @@ from moodmill.workspace import checkpoint
 _HOT_KEYS = 100_000
 # The share of rows from which key frequencies are estimated. It steers the salting only.
 _PROBED_SHARE = 0.01
+# The most bytes that the hot keys' entries of a bucketed table may take in a broadcast.
+_HOT_BYTES = 32 << 20
+# A join in place has one task per bucket. It is given up if a shuffle has this many times more.
+_MAX_TASKS_FORGONE = 4
 # What Spark spends on a hash table entry, a string and an array, besides their content.
 _ENTRY_BYTES, _STRING_BYTES, _ARRAY_BYTES = 48, 16, 24
 
@@ -37,18 +42,26 @@ def lookup(
     *,
     salt_by: str = "doc_id",
     table_bytes: int | None = None,
+    n_buckets: int = 0,
 ) -> DataFrame:
     """Inner or left join of `rows` to a `table` that holds each key once.
 
     The table is measured, unless `table_bytes` already bounds it, and broadcast if it fits.
     Otherwise both sides are shuffled, and the rows of each hot key are dealt out over several
-    tasks by their `salt_by` column.
+    tasks by their `salt_by` column. A table that is stored in `n_buckets` buckets of its one key
+    column is not shuffled, unless they are too few for the session's shuffle partitions.
     """
+    spark, on = rows.sparkSession, list(on)
     if table_bytes is None:
         table_bytes = measure(table).n_bytes
-    if table_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how, salt_by)
+    if table_bytes <= BROADCAST_BYTES.of(spark):
+        return rows.join(F.broadcast(table), on, how)
+    hot = _hot_keys(rows, on)
+    if _MAX_TASKS_FORGONE * n_buckets >= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        hot_entries = checkpoint(_with_salts(table, hot, on).where("_salts > 1").drop("_salts"))
+        if measure(hot_entries).n_bytes <= _HOT_BYTES:
+            return _join_in_place(_with_salts(rows, hot, on), table, hot_entries, *on, how, salt_by)
+    return _salted_join(_with_salts(rows, hot, on), _with_salts(table, hot, on), on, how, salt_by)
 
 
 def measure(table: DataFrame) -> Extent:
@@ -65,12 +78,11 @@ def _field_bytes(field: StructField) -> str:
     return "8"
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, salt_by: str
-) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
+    """The hashes ``_key`` of the keys with too many rows for one task, and the tasks they need."""
     rows_per_salt = ROWS_PER_KEY.of(rows.sparkSession) * _PROBED_SHARE
     # Both sides must see the same estimate, even when a task is run again.
-    hot = checkpoint(
+    return checkpoint(
         rows.select(F.xxhash64(*on).alias("_key"))
         .sample(_PROBED_SHARE, seed=0)
         .groupBy("_key")
@@ -80,11 +92,35 @@ def _salted_join(
         .limit(_HOT_KEYS)
     )
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
-        return marked.drop("_key").fillna(1, "_salts")
 
-    left = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts"))
-    right = with_salts(table).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+def _with_salts(side: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    marked = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(hot), "_key", "left")
+    return marked.drop("_key").fillna(1, "_salts")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, salt_by: str
+) -> DataFrame:
+    left = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts"))
+    right = table.withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
     joined = left.drop("_salts").join(right.drop("_salts").hint("merge"), [*on, "_salt"], how)
     return joined.drop("_salt")
+
+
+def _join_in_place(
+    rows: DataFrame, table: DataFrame, hot_entries: DataFrame, key: str, how: str, salt_by: str
+) -> DataFrame:
+    """Send each row to the bucket of its key.
+
+    Rows of hot keys get their entry by broadcast and then pass through any bucket, so that none
+    piles up and `rows` is computed only once.
+    """
+    entry, is_hot = F.struct(*other_columns(table, key)), F.col("_salts") > 1
+    anywhere = F.xxhash64(salt_by).cast(table.schema[key].dataType)
+    served = rows.join(F.broadcast(hot_entries.select(key, entry.alias("_hot"))), key, "left")
+    routed = served.withColumn("_route", F.when(is_hot, anywhere).otherwise(F.col(key)))
+    buckets = table.select(F.col(key).alias("_route"), entry.alias("_cold")).hint("merge")
+    found = F.when(is_hot, F.col("_hot")).otherwise(F.col("_cold"))
+    joined = routed.join(buckets, "_route", "left").withColumn("_found", found)
+    kept = joined if how == "left" else joined.where("_found IS NOT NULL")
+    return kept.select(key, *other_columns(rows, key, "_salts"), "_found.*")

@@ -124,30 +124,36 @@ def _sums_by_join(
 
 
 def _merged_vocabulary(models: Sequence[TextModel]) -> DataFrame:
-    """One row per gram with every model's idf and weights, so that a gram is looked up once."""
+    """One row per gram with every model's idf and weights, so that a gram is looked up once.
+
+    Models that are stored in the same number of buckets are merged bucket by bucket.
+    """
+    # A union keeps its inputs' buckets only for a column that is not tied to a table's name.
     stacked = union_all(
         model.vocabulary.selectExpr(
-            "term",
+            "term AS gram",
             f"idf AS _idf_{slot}",
             *(f"weights[{label}] AS _w_{slot}_{label}" for label in range(len(model.bias))),
         )
         for slot, model in enumerate(models)
     )
-    if len(models) == 1:
-        return stacked
-    numbers = [F.expr(f"max({name}) AS {name}") for name in other_columns(stacked, "term")]
-    return stacked.groupBy("term").agg(*numbers)
+    if len(models) > 1:
+        numbers = [F.expr(f"max({name}) AS {name}") for name in other_columns(stacked, "gram")]
+        stacked = stacked.groupBy("gram").agg(*numbers)
+    return stacked.withColumnRenamed("gram", "term")
 
 
 def _matches(docs: DataFrame, models: Sequence[TextModel]) -> DataFrame:
     """The known grams with their value and weights under each model; at least a row per text."""
     extents = concurrently(docs.sparkSession, lambda model: model.extent, dict(enumerate(models)))
+    bucket_counts = {model.n_buckets for model in models}
     entries = lookup(
         bag_entries(docs, orders_of(model.spec for model in models)),
         _merged_vocabulary(models),
         ["term"],
         "left",
         table_bytes=sum(extent.n_bytes for extent in extents.values()),
+        n_buckets=bucket_counts.pop() if len(bucket_counts) == 1 else 0,
     )
     values = [
         f"{model.spec.raw_value(f'_idf_{slot}')} AS _value_{slot}"

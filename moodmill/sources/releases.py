@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import TypeVar
@@ -22,10 +22,14 @@ from moodmill.operators.scoring import (
     predictions,
     score,
 )
+from moodmill.sources.buckets import Buckets
 from moodmill.sources.ledger import Entry, Ledger
 
 T = TypeVar("T")
 
+# The most of a release that one bucket, and so one task of a join, should hold.
+_BUCKET_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Release:
@@ -112,6 +116,7 @@ class ReleaseStore(ReleaseCatalog):
         """Store the models as the next release and return its id, which also exceeds `after`.
 
         Readers see all of it or nothing. `reports` and `origin` are kept beside the models.
+        Models too large to broadcast are bucketed by term, so that scoring need not shuffle them.
         """
         note = {
             "cleaning": cleaner.settings(),
@@ -123,7 +128,8 @@ class ReleaseStore(ReleaseCatalog):
         }
         tables = {f"{name}_terms": model.vocabulary for name, model in models.items()}
         release_id = max(self.ledger.next_number(), after + 1)
-        return self.ledger.commit(release_id, tables | (reports or {}), note).number
+        tables, buckets = tables | (reports or {}), self._buckets_for(models.values())
+        return self.ledger.commit(release_id, tables, note, buckets=buckets).number
 
     def published(self) -> dict[int, datetime]:
         return {entry.number: entry.committed_at for entry in self.ledger.entries()}
@@ -139,6 +145,7 @@ class ReleaseStore(ReleaseCatalog):
                 FeatureSpec.from_settings(model["features"]),
                 entry.table(f"{name}_terms"),
                 tuple(model["bias"]),
+                n_buckets=entry.buckets.count if entry.buckets else 0,
             )
             for name, model in entry.note["models"].items()
         }
@@ -150,6 +157,13 @@ class ReleaseStore(ReleaseCatalog):
         names = [name for name in entry.table_names if not name.endswith("_terms")]
         return {name: entry.table(name) for name in names}
 
+    def _buckets_for(self, models: Collection[TextModel]) -> Buckets | None:
+        if not models or fit_in_tasks(models):
+            return None
+        n_tasks = int(self.ledger.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_bytes = sum(model.extent.n_bytes for model in models)
+        return Buckets("term", max(n_tasks, n_bytes // _BUCKET_BYTES + 1), "term")
+
     def _entry(self, release_id: int | None) -> Entry:
         entries = {entry.number: entry for entry in self.ledger.entries()}
         return self._choose(entries, release_id, self.ledger.root)

@@ -11,8 +11,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from moodmill.session import BROADCAST_BYTES, BROADCAST_WEIGHTS, ROWS_PER_KEY
 from moodmill.sources.ledger import Ledger
 
+NO_BROADCASTS = {
+    BROADCAST_BYTES.key: 0,
+    BROADCAST_WEIGHTS.key: 0,
+    ROWS_PER_KEY.key: 100,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
@@ -53,11 +61,15 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_paths(rows: DataFrame) -> set[str]:
-    """The folders whose rows, or anything made of them, the plan of a query shuffles."""
+def shuffled_paths(rows: DataFrame, *, until_joined: bool = False) -> set[str]:
+    """The folders whose rows, or anything made of them, the plan of a query shuffles.
+
+    With `until_joined`, only shuffles on their way to their first sort-merge join count.
+    """
 
     def visit(node, is_shuffled: bool) -> Iterator[str]:
         kind, children = node.getClass().getSimpleName(), node.children()
+        is_shuffled &= not (until_joined and kind == "SortMergeJoinExec")
         if kind == "AdaptiveSparkPlanExec":
             yield from visit(node.executedPlan(), is_shuffled)
         if kind == "FileSourceScanExec" and is_shuffled:

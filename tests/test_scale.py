@@ -11,15 +11,15 @@ from moodmill.operators.joins import lookup
 from moodmill.operators.scoring import score
 from moodmill.operators.sketches import frequent_grams
 from moodmill.plans import corpus_sql, features_sql, named_queries, scoring_sql, training_sql
-from moodmill.session import BROADCAST_BYTES, BROADCAST_WEIGHTS, ROWS_PER_KEY
-from tests.support import assert_matches_sql, assert_rows, physical_plan, rows_of, settings
-
-NO_BROADCASTS = {
-    BROADCAST_BYTES.key: 0,
-    BROADCAST_WEIGHTS.key: 0,
-    ROWS_PER_KEY.key: 100,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
+from moodmill.session import ROWS_PER_KEY
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 
 @pytest.mark.parametrize(
