@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill import ReleaseStore, verdicts
+from moodmill import Descent, Recipe, ReleaseStore, TrainingOptions, train, verdicts
 from moodmill.operators.explain import contributions
 from moodmill.operators.joins import lookup
 from moodmill.session import ROWS_PER_KEY
@@ -38,6 +38,20 @@ def test_the_weights_are_not_shuffled_and_give_the_same(spark, tables, release,
         assert_rows(result, expected)
 
 
+def test_a_trained_run_is_published_in_buckets_with_its_reports(spark, tables, tmp_path):
+    options = TrainingOptions(Recipe(Descent(epochs=1)))
+    run = train(tables.texts("phrases", "sentiment"), tables.cleaner, options)
+    store, texts = ReleaseStore(spark, str(tmp_path)), tables.texts("reviews")
+    plain = store.load(run.publish(store))
+    with settings(spark, NO_BROADCASTS):
+        bucketed = store.load(run.publish(store))
+        scored = verdicts(bucketed, texts).toArrow()
+    assert [each.models["ngram"].n_buckets for each in (plain, bucketed)] == [0, 8]
+    assert_rows(scored, rows_of(verdicts(plain, texts)))
+    for name, report in store.reports(plain.release_id).items():
+        assert_rows(store.reports()[name], rows_of(report))
+
+
 def test_few_buckets_do_not_hold_back_a_much_larger_cluster(spark, tables, stored):
     with settings(spark, NO_BROADCASTS | {"spark.sql.shuffle.partitions": 64}):
         assert len(shuffled_models(verdicts(stored, tables.texts("reviews")))) == 2
