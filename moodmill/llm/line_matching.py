@@ -1,7 +1,9 @@
 """When two lines count as the same: the rule, and the exact test of it as a Spark expression."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,13 +44,41 @@ class LineMatching:
         return edits.cast("int")
 
     def are_similar(self, ours: Column, theirs: Column) -> Column:
-        """The test on two arrays of words. Spelt a character each, word edits are string edits."""
+        """The test on two arrays of words.
 
-        def within_reach(spellings: Column) -> Column:
-            allowed = self.allowed_edits(F.array_max(F.transform(spellings, lambda s: F.length(s))))
-            return F.call_function("levenshtein", spellings[0], spellings[1], allowed) >= 0
+        Many near copies are settled by laying them side by side, from either end. Only what lies
+        between the common ends of the others needs a search for the fewest edits.
+        """
 
-        return let(let(F.array(ours, theirs), _spellings), within_reach)
+        def judged(lines: Column) -> Column:
+            allowed = self.allowed_edits(F.greatest(F.array_size(lines[0]), F.array_size(lines[1])))
+            from_the_end = partial(_side_by_side, otherwise=_by_fewest_edits)
+            return _side_by_side(lines, allowed, otherwise=from_the_end)
+
+        return let(F.array(ours, theirs), judged)
+
+
+def _side_by_side(
+    lines: Column, allowed: Column, otherwise: Callable[[Column, Column], Column]
+) -> Column:
+    """True if editing words in place is enough. Else `otherwise` judges the lines.
+
+    It gets them backwards and without their common start, neither of which changes the distance.
+    """
+
+    def judged(agree: Column) -> Column:
+        start = F.array_position(agree, False).cast("int")
+        rests = F.transform(lines, lambda words: F.reverse(F.slice(words, start, F.size(words))))
+        is_enough = F.array_size(F.array_remove(agree, True)) <= allowed
+        return is_enough | let(rests, lambda shorter: otherwise(shorter, allowed))
+
+    return let(F.zip_with(lines[0], lines[1], lambda ours, theirs: ours.eqNullSafe(theirs)), judged)
+
+
+def _by_fewest_edits(lines: Column, allowed: Column) -> Column:
+    """Spelt a character each, word edits are string edits."""
+    edits = let(_spellings(lines), lambda s: F.call_function("levenshtein", s[0], s[1], allowed))
+    return edits >= 0
 
 
 def _spellings(lines: Column) -> Column:
@@ -57,6 +87,10 @@ def _spellings(lines: Column) -> Column:
     def hashed(word: Column) -> Column:
         return _HASHED + F.pmod(F.xxhash64(word), _NUMBERED - _HASHED)
 
+    def if_any_clash(words: Column) -> Column:
+        n_codes = F.size(F.array_distinct(F.transform(words, hashed)))
+        return F.when(n_codes < F.size(words), words).otherwise(F.array())
+
     def clashing(by_code: Column) -> Column:
         return F.filter(by_code, lambda each, i: each.code == F.get(by_code, i - 1).code).word
 
@@ -65,11 +99,11 @@ def _spellings(lines: Column) -> Column:
             own = _NUMBERED + F.array_position(numbered, word) % (_END - _NUMBERED)
             return F.hex(F.when(F.array_contains(numbered, word), own).otherwise(hashed(word)))
 
-        digits = F.concat(F.lit("000"), F.array_join(F.transform(words, code), "000"))
+        digits = F.array_join(F.array_prepend(F.transform(words, code), ""), "000")
         return F.decode(F.unhex(digits), "UTF-32")
 
     coded = F.transform(
-        F.array_distinct(F.flatten(lines)),
+        let(F.array_distinct(F.flatten(lines)), if_any_clash),
         lambda word: F.struct(hashed(word).alias("code"), word.alias("word")),
     )
     return let(

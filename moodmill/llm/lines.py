@@ -62,8 +62,10 @@ def _chosen_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     # One aggregation merges repeated rows and attaches the numbers, so the texts move only once.
     both = union_all([packed(docs, doc=document_key()), kept]).groupBy("doc")
     joined = both.agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("row", "kept")))
-    wordless = F.transform("lines", lambda line, number: F.when(~line.rlike(_WORD), number))
-    staying = F.sort_array(F.concat(F.array_compact(wordless), F.ifnull("kept", F.array())))
+    firsts = F.ifnull("kept", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), firsts)
+    wordless = F.filter(others, lambda number: ~F.get("lines", number).rlike(_WORD))
+    staying = F.sort_array(F.concat(wordless, firsts))
     return joined.withColumn("lines", F.split("row.text", "\n")).withColumn("staying", staying)
 
 
@@ -163,5 +165,7 @@ def _repeats(suspects: DataFrame, components: DataFrame) -> DataFrame:
 def _kept_by_document(lines: DataFrame, repeats: DataFrame) -> DataFrame:
     places = lines.selectExpr(*_PLACE, "false AS repeats").union(repeats.selectExpr("*", "true"))
     kept = "array_except(collect_list(line_no), collect_list(line_no) FILTER (WHERE repeats))"
-    by_document = places.groupBy(*_PLACE[:-1]).agg(F.expr(kept).alias("kept"))
+    # Lines lie scattered by their hashes, so lists made before the shuffle would save nothing.
+    gathered = places.repartition(*_PLACE[:-1])
+    by_document = gathered.groupBy(*_PLACE[:-1]).agg(F.expr(kept).alias("kept"))
     return by_document.select(F.struct(*_PLACE[:-1]).alias("doc"), "kept")

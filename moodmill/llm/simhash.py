@@ -46,10 +46,9 @@ def described(lines: DataFrame) -> DataFrame:
     rings = lines.withColumn("ring", F.sort_array(F.array_distinct("codes")))
     parity = F.expr("aggregate(ring, 0L, (bits, code) -> bits ^ shiftleft(1L, code >> 4))")
     blocks = _voted(_voters(rings.withColumn("parity", parity), keys), keys)
-    sampled = f"block & shiftleft({2**_SAMPLED_BITS - 1}L, number * {_SAMPLED_BITS})"
     listed = (f"max(IF(number = {i} AND is_telling, block, NULL))" for i in range(_N_BLOCKS))
     return blocks.groupBy(keys).agg(
-        F.array(*map(F.expr, listed)).alias("blocks"), F.expr(f"bit_or({sampled}) AS sample")
+        F.array(*map(F.expr, listed)).alias("blocks"), F.expr("bit_or(block & sampled) AS sample")
     )
 
 
@@ -69,30 +68,42 @@ def are_candidates(allowed_edits: Column) -> Column:
     return (distance <= _MAX_DISTANCE) & (flips <= 2 * allowed_edits)
 
 
+def _arcs() -> Column:
+    """Each block's ``number``, the ``point`` and ``end`` of its arc, and its ``sampled`` bits."""
+    arcs = []
+    for number, point in enumerate(_POINTS):
+        end = (point + int(_ARC * 2**32) + 2**31) % 2**32 - 2**31
+        sampled = 2**_SAMPLED_BITS - 1 << number * _SAMPLED_BITS
+        arcs.append(f"({number} AS number, {point} AS point, {end} AS end, {sampled}L AS sampled)")
+    return F.expr(f"inline(array({', '.join(arcs)}))")
+
+
 def _voters(rings: DataFrame, keys: list[str]) -> DataFrame:
     """A row for each block's ``number``, with the codes of its voters, or 0 for an empty seat."""
-    merged = rings.withColumn("merged", F.sort_array(F.concat("ring", F.lit(_POINTS))))
-    starts = [
-        f"({point}L AS point, int(array_position(merged, {point})) - {number + 1} AS start)"
-        for number, point in enumerate(_POINTS)
-    ]
-    arcs = merged.selectExpr(
-        *keys, "ring", f"posexplode_outer(array({', '.join(starts)})) AS (number, arc)"
+    unrolled = rings.select(
+        *keys,
+        F.size("ring").alias("n"),
+        F.concat("ring", F.slice("ring", 1, _N_VOTERS)).alias("unrolled"),
+        F.sort_array(F.concat("ring", F.lit(_POINTS))).alias("merged"),
     )
+    ahead = f"slice(unrolled, int(array_position(merged, point)) - number, least(n, {_N_VOTERS}))"
+    arcs = unrolled.select("*", _arcs()).withColumn("ahead", F.expr(ahead))
     seats = range(_N_VOTERS)
-    following = (f"get(ring, (arc.start + {i}) % size(ring)) AS next{i}" for i in seats)
-    is_near = f"{{0}} < size(ring) AND (next{{0}} - arc.point & {2**32 - 1}) < {int(_ARC * 2**32)}"
+    following = (f"ifnull(get(ahead, {i}), 0) AS next{i}" for i in seats)
+    # An arc that wraps around holds the codes that are not between its two ends.
+    is_near = "((next{0} >= point) = (next{0} >= end)) = (point > end)"
     voters = (f"IF({is_near.format(i)}, next{i}, 0) AS voter{i}" for i in seats)
-    return arcs.selectExpr("*", *following).selectExpr(*keys, "number", "size(ring) AS n", *voters)
+    return arcs.selectExpr("*", *following).selectExpr(*keys, "number", "sampled", "n", *voters)
 
 
 def _voted(arcs: DataFrame, keys: list[str]) -> DataFrame:
     """Count all 64 votes at once, by full adders. Empty seats take turns to say yes and no."""
     voters = [f"voter{i}" for i in range(_N_VOTERS)]
-    n_letters = " + ".join(f"({voter} & 15)" for voter in voters)
-    n_seated = " + ".join(f"int({voter} != 0)" for voter in voters)
+    # These are summed as doubles, as Spark's test for overflow costs more than an integer sum.
+    n_letters = " + ".join(f"double({voter} & 15)" for voter in voters)
+    n_seated = " + ".join(f"double({voter} != 0)" for voter in voters)
     ballots = arcs.selectExpr(
-        *(*keys, "number"),
+        *(*keys, "number", "sampled"),
         f"{n_letters} >= {_MIN_LETTERS} OR {n_seated} >= {_ARC}D * n AS is_telling",
         *(f"IF({v} = 0, {i % 2 - 1}L, xxhash64({v})) AS {v}" for i, v in enumerate(voters)),
     )

@@ -181,6 +181,19 @@ def test_words_with_equal_hashes_are_still_edits(spark):
     assert [row[0] for row in similar.collect()] == [False, True, True]
 
 
+@pytest.mark.parametrize("words_per_edit", [2, 5])
+def test_shortcuts_agree_with_the_edit_distance_on_all_short_lines(spark, words_per_edit):
+    lines = ["".join(words) for length in range(1, 7) for words in product("ab", repeat=length)]
+    pairs = small_table(spark, combinations(lines, 2), "ours string, theirs string")
+    matching = LineMatching(1 - 1 / words_per_edit)
+    similar = matching.are_similar(F.split("ours", ""), F.split("theirs", ""))
+    expected = [
+        (a, b, words_per_edit * edit_distance(a, b) <= max(len(a), len(b)))
+        for a, b in combinations(lines, 2)
+    ]
+    assert_rows(pairs.withColumn("similar", similar), expected)
+
+
 def test_every_pair_within_the_threshold_is_found_at_any_length(results):
     expected = [by_comparing_all_pairs({i: text})[0] for i, text in BORDERLINE.items()]
     assert {row[-1] for row in expected} == {0, 1}
