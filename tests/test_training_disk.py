@@ -3,10 +3,14 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+from moodmill import Descent, Recipe
 from moodmill.plans import experiments
+from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.blocks import Blocks
+from moodmill.training.fitting import Task, fit_model
 from moodmill.training.trials import run_trials
 from moodmill.workspace import shared_folder
+from tests.support import rows_of, settings
 
 
 def stored_files(spark) -> set[Path]:
@@ -34,3 +38,27 @@ def test_cleaned_variants_are_stored_as_columns_until_they_are_compared(
     monkeypatch.setattr(experiments, "run_trials", noted)
     assert experiments.cleaning_ablation(spark, awkward_dir).count() == len(files) == 4
     assert all(own and not Path(urlparse(own[0]).path).exists() for own in files)
+
+
+def test_the_files_of_a_sharded_model_do_not_pile_up_over_the_epochs(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    local_folders = [Path(folder) for folder in manager.localDirsString()]
+
+    def on_disk() -> set:
+        shuffles = (path for folder in local_folders for path in folder.glob("*/shuffle_*.data"))
+        vectors = {path.parent for path in stored_files(spark)}
+        return vectors | {path.name.split("_")[1] for path in shuffles}
+
+    before, counts, frames = on_disk(), [], []
+
+    def look(fit):
+        counts.append(len(on_disk() - before))
+        if not frames:
+            frames.append(fit.weights.frame())
+
+    cells = "array((id % 5 AS idx, 1D AS val)) AS cells"
+    rows = spark.range(60).selectExpr("id AS doc_id", "int(id % 3) AS label", cells)
+    with settings(spark, {BROADCAST_WEIGHTS.key: 0}):
+        fit_model(Task(rows, Recipe(Descent(epochs=6)), on_epoch=look))
+    assert counts[-1] <= counts[1] + 3
+    assert len(rows_of(frames[0])) == 6
