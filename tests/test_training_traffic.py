@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 
 from moodmill import Descent, Recipe
 from moodmill.plans.experiments import FEATURE_SETS
-from moodmill.session import BROADCAST_WEIGHTS
+from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
 from moodmill.training import blocks, shards
 from moodmill.training.fitting import Task, fit_model
 from moodmill.training.routes import Routes
 from moodmill.training.text import fit_featurizers
+from moodmill.training.weights import TableWeights, load_one
 from tests.support import assert_rows, rows_of, settings
 
 
@@ -43,3 +44,31 @@ def test_feature_sets_of_the_same_grams_share_a_vocabulary(tables):
     assert {name: each.spec for name, each in fitted.items()} == FEATURE_SETS
     assert fitted["bigram"].vocabulary is fitted["bigram_binary"].vocabulary
     assert len({each.vocabulary for each in fitted.values()}) == 3
+
+
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch) -> list[int]:
+    """The size of each Arrow table that a test fetches."""
+    sizes, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+
+    def noted(rows):
+        table = to_arrow(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", noted)
+    return sizes
+
+
+def test_a_summed_gradient_is_fetched_as_bare_numbers(spark, fetched_bytes):
+    task = Task(full_matrix(spark, 6, 20_000), Recipe(Descent(epochs=1)))
+    unsummed = fit_model(task).weights.values
+    with settings(spark, {FETCHED_NUMBERS.key: 0}):
+        assert abs(fit_model(task).weights.values - unsummed).max() < 1e-12
+    assert unsummed[-1].all() and fetched_bytes[-1] < 1.01 * unsummed.nbytes
+
+
+def test_a_model_of_millions_of_weights_stays_on_the_executors(spark):
+    table = spark.range(-1, 500_000).selectExpr("id AS idx", "array_repeat(0D, 5) AS weights")
+    assert isinstance(load_one(table, 5), TableWeights)
