@@ -72,3 +72,8 @@ def test_a_summed_gradient_is_fetched_as_bare_numbers(spark, fetched_bytes):
 def test_a_model_of_millions_of_weights_stays_on_the_executors(spark):
     table = spark.range(-1, 500_000).selectExpr("id AS idx", "array_repeat(0D, 5) AS weights")
     assert isinstance(load_one(table, 5), TableWeights)
+
+
+def test_large_partial_gradients_are_summed_before_they_are_fetched(spark, fetched_bytes):
+    fit = fit_model(Task(full_matrix(spark, 6, 200_000), Recipe(Descent(epochs=1))))
+    assert fetched_bytes[-1] < 1.01 * fit.weights.values.nbytes
