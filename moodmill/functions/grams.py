@@ -6,13 +6,14 @@ Orders are always a list, not a range: (1, 3) means single terms and triples, an
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodmill.functions.term_table import TermTable
+
 SEPARATOR = "_"
 _FIELD_TYPES = {"term": "string", "n": "int", "idx": "bigint", "raw_val": "double", "val": "double"}
 
@@ -62,7 +63,7 @@ def known_grams(
     weighting: str,
     fields: Mapping[str, str],
 ) -> Column:
-    """A struct of a bag's ``n_terms`` and those ``grams`` that a table (term, idx, idf) knows.
+    """A struct of a bag's ``n_terms`` and those ``grams`` that a `TermTable` of idx and idf knows.
 
     `fields` names what each gram holds, out of term, n, idx, raw_val and val, which scales a text's
     raw values to unit length. Applied directly to `gram_bag`, it shares that Python call.
@@ -71,9 +72,8 @@ def known_grams(
 
     @F.arrow_udf(f"struct<n_terms: int, grams: array<struct<{gram_type}>>>")
     def weigh_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        terms = pd.Index(vocabulary.value["term"].to_numpy())
         for bags in batches:
-            doc_of, columns = weighed_grams(bags, orders, terms, vocabulary.value, weighting)
+            doc_of, columns = weighed_grams(bags, orders, vocabulary.value, weighting)
             chosen = [columns[source] for source in fields.values()]
             grams = pa.StructArray.from_arrays(chosen, list(fields))
             order = doc_of.argsort(kind="stable")
@@ -85,13 +85,13 @@ def known_grams(
 
 
 def weighed_grams(
-    bags: pa.Array, orders: Sequence[int], terms: pd.Index, vocabulary: pa.Table, weighting: str
+    bags: pa.Array, orders: Sequence[int], terms: TermTable, weighting: str
 ) -> tuple[np.ndarray, dict]:
     """For each gram that `terms` knows, the number of its bag, and its fields by name."""
     lists = [bags.field(f"order_{order}") for order in orders]
     grams = pa.concat_arrays([each.flatten() for each in lists])
     coded = grams.field("term").dictionary_encode()
-    rows = terms.get_indexer(coded.dictionary.to_pandas())[coded.indices.to_numpy()]
+    vocabulary, rows = terms.rows, terms.find(coded.dictionary)[coded.indices.to_numpy()]
     doc_of = np.concatenate([each.value_parent_indices().to_numpy() for each in lists])[rows >= 0]
     grams, rows = grams.filter(rows >= 0), rows[rows >= 0]
 

@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column
@@ -17,7 +16,7 @@ WORDS_TYPE = "array<struct<term: string, strength: double, scores: array<double>
 
 
 class SharedModel(NamedTuple):
-    """A model as tasks see it. `terms` holds term, its alphabetical place, idf, w_0, w_1, ..."""
+    """A model as tasks see it. `terms` is a `TermTable` of alphabetical place, idf, w_0, ..."""
 
     terms: Broadcast
     orders: Sequence[int]
@@ -45,12 +44,11 @@ def model_sums(
     if explained is not None:
         types["words"] = WORDS_TYPE
 
-    def fields(bags: pa.Array, indexes: Sequence[pd.Index]) -> Iterator[np.ndarray | pa.Array]:
+    def fields(bags: pa.Array) -> Iterator[np.ndarray | pa.Array]:
         yield bags.field("n_terms")
         words = []
-        for slot, (model, index) in enumerate(zip(models, indexes, strict=True)):
-            table = model.terms.value
-            doc_of, known = weighed_grams(bags, model.orders, index, table, model.weighting)
+        for slot, model in enumerate(models):
+            doc_of, known = weighed_grams(bags, model.orders, model.terms.value, model.weighting)
             scores = [known[f"w_{label}"] * known["raw_val"] for label in range(model.n_classes)]
             addends = (known["n"].to_numpy(), known["raw_val"] ** 2, *scores)
             matched, squares, *dots = (np.bincount(doc_of, each, len(bags)) for each in addends)
@@ -62,9 +60,8 @@ def model_sums(
 
     @F.arrow_udf(f"struct<{', '.join(map(': '.join, types.items()))}>")
     def multiply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        indexes = [pd.Index(model.terms.value["term"].to_numpy()) for model in models]
         for bags in batches:
-            yield pa.StructArray.from_arrays(list(fields(bags, indexes)), list(types))
+            yield pa.StructArray.from_arrays(list(fields(bags)), list(types))
 
     # This keeps the optimiser from running it twice, for a filter and for the result.
     return multiply.asNondeterministic()(bag)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.frames import other_columns
 from moodmill.functions.grams import known_grams
+from moodmill.functions.term_table import TermTable
 from moodmill.operators.joins import Extent, lookup, measure
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries, fit_vocabulary
 from moodmill.session import BROADCAST_BYTES
@@ -152,7 +153,7 @@ class Featurizer:
     @cached_property
     def _broadcast(self) -> Broadcast:
         terms = self.vocabulary.selectExpr("term", "bigint(idx) AS idx", "idf").toArrow()
-        return self.vocabulary.sparkSession.sparkContext.broadcast(terms.combine_chunks())
+        return self.vocabulary.sparkSession.sparkContext.broadcast(TermTable.of(terms))
 
     def _known_grams(self, **fields: str) -> Column:
         return known_grams("bag", self.spec.orders, self._broadcast, self.spec.weighting, fields)

@@ -17,6 +17,7 @@ from moodmill.frames import concurrently, other_columns, union_all
 from moodmill.functions.labels import per_class
 from moodmill.functions.products import SharedModel, model_sums
 from moodmill.functions.sums import sql_sum
+from moodmill.functions.term_table import TermTable
 from moodmill.operators.features import Featurizer, orders_of
 from moodmill.operators.joins import lookup
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries
@@ -38,7 +39,7 @@ class TextModel(Featurizer):
         """The model, broadcast once. Only for those that `fit_in_tasks`."""
         weights = (f"weights[{label}] AS w_{label}" for label in range(len(self.bias)))
         terms = self.vocabulary.selectExpr("term", "idf", *weights).toArrow().sort_by("term")
-        placed = terms.append_column("place", [np.arange(len(terms))]).combine_chunks()
+        placed = TermTable.of(terms.append_column("place", [np.arange(len(terms))]))
         broadcast = self.vocabulary.sparkSession.sparkContext.broadcast(placed)
         return SharedModel(broadcast, self.spec.orders, self.spec.weighting, len(self.bias))
 
