@@ -25,7 +25,7 @@ from moodmill.session import moved, static_session
 from moodmill.sources import files
 from moodmill.workspace import always_free_shuffles, checkpoint
 
-_SHARD_NUMBERS = 1 << 17
+_SHARD_NUMBERS = 1 << 16
 # A task that sends or sums pieces holds about this many times the numbers of a shard.
 _FAN_IN = 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -80,10 +80,10 @@ class Shard:
 
     def __init__(self, layout: Layout, keys: pa.Array, runs: pa.Array):
         given = defaultdict(list)
-        for key, run in zip(keys.to_pylist(), runs.to_pylist(), strict=True):
-            given[key].append(run)
+        for key, run in zip(keys.to_pylist(), runs, strict=True):
+            given[key].append(run.as_buffer())
         self._none, self._remembered = np.empty(0, layout.record), {}
-        self._records = {key: np.frombuffer(b"".join(given[key]), layout.record) for key in given}
+        self._records = {key: _joined(given[key], layout.record) for key in given}
         incoming = layout.summed(self._records.pop(INCOMING, self._none))
         self.idx = next(iter(self._records.values()), self._none)["idx"]
         self._records[INCOMING] = incoming
@@ -276,7 +276,12 @@ def as_runs(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def from_runs(runs: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     """The inverse of `as_runs`."""
-    return np.frombuffer(b"".join(runs.to_pylist()), record)
+    return _joined([run.as_buffer() for run in runs], record)
+
+
+def _joined(runs: Sequence[pa.Buffer], record: np.dtype) -> np.ndarray:
+    """The records of all runs. Those of a single one are not copied."""
+    return np.frombuffer(runs[0] if len(runs) == 1 else b"".join(runs), record)
 
 
 def _elementwise_sum(rows: DataFrame, arrays: str) -> np.ndarray:
