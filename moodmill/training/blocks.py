@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import concurrently
@@ -18,13 +18,15 @@ from moodmill.training.kernels import BIAS, PARTIAL_SCHEMA, Question, Statistic,
 from moodmill.training.routes import Routes, laid_out
 from moodmill.training.shards import Layout
 from moodmill.training.weights import Answer, ArrayWeights, Factors, Measured, Weights
-from moodmill.workspace import Scratch
+from moodmill.workspace import Scratch, always_free_shuffles
 
 # The share of a pass that one task takes. It returns a model-sized sum, so the fewer the better
 # as long as all cores are busy.
 _MIN_CELLS_PER_TASK, _MAX_CELLS_PER_TASK = 200_000, 50_000_000
 # About this many cells share the weights that they are sent by a model's shards.
 _CELLS_PER_BUNDLE = 3_000_000
+# Blocks reach Python in batches of about this size, of which a worker holds several.
+_BATCH_BYTES = 2 << 20
 # A block is one long row, and a reader holds a whole row group of them.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 4 << 20,
@@ -70,7 +72,10 @@ class Blocks:
         packed = _packed(rows.where(f"label BETWEEN 0 AND {n_classes - 1}"), n_classes, block_rows)
         numbered = packed.withColumn("block_id", F.monotonically_increasing_id())
         self._scratch = Scratch(self.spark, "blocks")
-        self._blocks = self._scratch.table(numbered, options=_SMALL_ROW_GROUPS).persist()
+        stored = self._scratch.table(numbered, options=_SMALL_ROW_GROUPS)
+        # Sessions share their cache. Moving a table drops it from there, so that comes first.
+        self._in_passes = moved(stored, _pass_session(self.spark))
+        self._blocks = stored.persist()
         self._cached = [self._blocks]
         self._routes: dict[Layout, Routes] = {}
         per_class = self._blocks.selectExpr(
@@ -136,14 +141,14 @@ class Blocks:
     ) -> list[Answer]:
         parts = {question.part for question in questions}
         n_tasks = self._n_tasks(sum(self._cells.get(part, 0) for part in parts))
-        blocks = self._blocks.where(f"part IN ({', '.join(map(str, parts))})").coalesce(n_tasks)
+        blocks = self._in_passes.where(f"part IN ({', '.join(map(str, parts))})").coalesce(n_tasks)
         shared = self.spark.sparkContext.broadcast([(model.idx, model.values) for model in models])
         try:
             kernel = partial(kernels.answer_from_broadcast, questions=questions, models=shared)
             partials = blocks.mapInArrow(kernel, PARTIAL_SCHEMA)
             n_numbers = sum(model.values.size for model in models)
             if n_tasks * n_numbers > FETCHED_NUMBERS.of(self.spark):
-                by_slice = partials.repartition("probe", "start")
+                by_slice = partials.repartition(n_tasks, "probe", "start")
                 partials = by_slice.mapInArrow(kernels.add_slices, PARTIAL_SCHEMA)
             fetched = partials.toArrow()
         finally:
@@ -183,11 +188,18 @@ class Blocks:
         n_full = math.ceil(max(self._cells.values(), default=0) / _CELLS_PER_BUNDLE)
         n_bundles = max(n_full, self.spark.sparkContext.defaultParallelism)
         bundle = F.expr(f"xxhash64(part, pmod(xxhash64(block_id), {n_bundles}))")
-        blocks = moved(self._blocks.unpersist(), static_session(self.spark))
-        self._cached.append(laid_out(blocks.withColumn("bundle", bundle), "bundle"))
+        self._blocks.unpersist()
+        self._cached.append(laid_out(self._in_passes.withColumn("bundle", bundle), "bundle"))
         return self._cached[-1]
 
 
+def _pass_session(spark: SparkSession) -> SparkSession:
+    session = static_session(spark)
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    always_free_shuffles(session)
+    return session
+
+
 def _with_dots(probe: Probe, answer: Answer) -> Answer | Measured:
     if probe.factors is None:
         return answer

@@ -6,7 +6,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+from moodmill import Descent, Recipe
+from moodmill.training import kernels
+from moodmill.training.fitting import Task, fit_model
 from moodmill.training.shards import Layout, Shard
+from tests.support import settings
 
 
 def peak_bytes(work: Callable[[], object]) -> int:
@@ -24,3 +28,20 @@ def test_a_shard_does_not_copy_the_vectors_that_it_is_given():
     keys, runs = pa.array(map(str, range(20))), pa.array([run] * 20)
     assert Shard(layout, keys, runs).vector("7").sum() == 60_000
     assert peak_bytes(lambda: Shard(layout, keys, runs)) < len(run)
+
+
+def test_a_training_pass_gets_its_blocks_a_few_at_a_time(spark, monkeypatch):
+    answer = kernels.answer_from_broadcast
+
+    def checked(batches, **arguments):
+        batches = list(batches)
+        if any(batch.nbytes > 4 << 20 for batch in batches):
+            raise MemoryError("The batch is too large.")
+        return answer(batches, **arguments)
+
+    monkeypatch.setattr(kernels, "answer_from_broadcast", checked)
+    cells = "transform(sequence(1, 100), i -> (i AS idx, 1D AS val)) AS cells"
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "int(id % 3) AS label", cells)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
+        [epoch] = fit_model(Task(rows, Recipe(Descent(epochs=1)))).history
+    assert np.isclose(epoch.loss, np.log(3))
