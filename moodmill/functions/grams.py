@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodmill.functions.portions import bag_portions, term_portions
 from moodmill.functions.term_table import TermTable
 
 SEPARATOR = "_"
@@ -48,7 +49,7 @@ def gram_bag(terms: Column | str, orders: Sequence[int]) -> Column:
 
     @F.arrow_udf(f"struct<n_terms: int, {fields}>")
     def count_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for docs in batches:
+        for docs in term_portions(batches):
             counted = [_count(docs, order) for order in orders]
             n_terms = docs.value_lengths().fill_null(0)
             yield pa.StructArray.from_arrays([n_terms, *counted], ["n_terms", *lists])
@@ -72,7 +73,7 @@ def known_grams(
 
     @F.arrow_udf(f"struct<n_terms: int, grams: array<struct<{gram_type}>>>")
     def weigh_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for bags in batches:
+        for bags in bag_portions(batches):
             doc_of, columns = weighed_grams(bags, orders, vocabulary.value, weighting)
             chosen = [columns[source] for source in fields.values()]
             grams = pa.StructArray.from_arrays(chosen, list(fields))

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodmill.functions.grams import weighed_grams
+from moodmill.functions.portions import bag_portions
 from moodmill.functions.sparse import as_lists
 
 WORDS_TYPE = "array<struct<term: string, strength: double, scores: array<double>>>"
@@ -60,7 +61,7 @@ def model_sums(
 
     @F.arrow_udf(f"struct<{', '.join(map(': '.join, types.items()))}>")
     def multiply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for bags in batches:
+        for bags in bag_portions(batches):
             yield pa.StructArray.from_arrays(list(fields(bags)), list(types))
 
     # This keeps the optimiser from running it twice, for a filter and for the result.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from moodmill.functions.porter import stem
+from moodmill.functions.portions import text_portions
 
 # The letters whose lower case is in a-z, and that lower case. Unlike lower(), a plain table does
 # not depend on the JVM's locale.
@@ -68,7 +69,7 @@ def stemmed_terms(text: Column | str, stop_words: frozenset[str]) -> Column:
     """The stems of a text's tokens, in order, without those of the stop words.
 
     Spark has no stemmer, so this is the one step of cleaning that runs in Python. The text
-    crosses over as a single string, and Python sees each distinct word of a batch only once.
+    crosses over as a single string, and Python sees each distinct word of a portion only once.
     """
 
     @F.arrow_udf(ArrayType(StringType()))
@@ -77,7 +78,7 @@ def stemmed_terms(text: Column | str, stop_words: frozenset[str]) -> Column:
         def term_of(word: str) -> str | None:
             return stem(word) if word and word not in stop_words else None
 
-        for texts in batches:
+        for texts in text_portions(batches):
             yield _map_words(split_words(texts), term_of)
 
     return porter_terms(_letters_and_spaces(text))

@@ -2,11 +2,16 @@
 
 import tracemalloc
 from collections.abc import Callable
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from moodmill import Descent, Recipe
+from moodmill.functions import grams, text
+from moodmill.functions.term_table import TermTable
 from moodmill.training import kernels
 from moodmill.training.fitting import Task, fit_model
 from moodmill.training.shards import Layout, Shard
@@ -45,3 +50,28 @@ def test_a_training_pass_gets_its_blocks_a_few_at_a_time(spark, monkeypatch):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 500}):
         [epoch] = fit_model(Task(rows, Recipe(Descent(epochs=1)))).history
     assert np.isclose(epoch.loss, np.log(3))
+
+
+@pytest.fixture
+def outside_spark(monkeypatch):
+    """Makes the column functions take and give Arrow batches, as they do inside a task."""
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    monkeypatch.setattr(text, "_letters_and_spaces", iter)
+
+
+def test_a_batch_of_long_texts_is_worked_on_in_portions(outside_spark):
+    def rejoined(portions) -> pa.Array:
+        portions = list(portions)
+        assert max(map(len, portions)) < 200
+        return pa.concat_arrays(portions)
+
+    repeats = [0, 200_000, *range(500, 1000)]
+    texts = pa.array(["good films " * n for n in repeats])
+    terms = rejoined(text.stemmed_terms([texts], frozenset()))
+    bags = rejoined(grams.gram_bag([terms], [1, 2]))
+    known = pa.table({"term": ["film", "film_good"], "idx": [0, 1], "idf": [1.0, 1.0]})
+    vocabulary = SimpleNamespace(value=TermTable.of(known))
+    counted = rejoined(grams.known_grams([bags], [1, 2], vocabulary, "count", {"n": "n"}))
+    assert counted.to_pylist() == [
+        {"n_terms": 2 * n, "grams": [{"n": n}, {"n": n - 1}] if n else []} for n in repeats
+    ]
