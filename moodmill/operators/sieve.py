@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.frames import estimated_bytes
+from moodmill.functions.portions import bag_portions, term_portions
 from moodmill.session import BROADCAST_BYTES
 
 # Counters are summed in slices, within which two bytes tell them apart.
@@ -23,7 +24,7 @@ _SLICE = 1 << 16
 _TALLY = np.dtype([("place", np.uint16), ("n", np.uint8)])
 _FULL = np.iinfo(np.uint8).max
 # A task adds up this many grams before it sends their counters on.
-_BUFFERED_GRAMS = 1 << 22
+_BUFFERED_GRAMS = 1 << 19
 # With more input than this for each counter, next to all reach any usual threshold.
 _MAX_BYTES_PER_COUNTER = 256
 
@@ -47,7 +48,7 @@ def without_rare_grams(
 
     @F.arrow_udf(docs.schema["bag"].dataType)
     def sift(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for bags in batches:
+        for bags in bag_portions(batches):
             fields = {field.name: bags.field(field.name) for field in bags.type}
             fields |= {name: _sifted(fields[name], bits.value, size) for name in lists}
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -77,7 +78,8 @@ def _reached(docs: DataFrame, lists: list[str], size: int, threshold: int) -> np
 
 def _tally(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     counters, counts = [], []
-    for grams in (lists.flatten() for batch in batches for lists in batch.columns):
+    for lists in term_portions(column for batch in batches for column in batch.columns):
+        grams = lists.flatten()
         counters.append(_counters_of(grams, size))
         counts.append(grams.field("n").to_numpy().copy())
         if sum(map(len, counts)) >= _BUFFERED_GRAMS:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from moodmill import Descent, Recipe
 from moodmill.functions import grams, text
 from moodmill.functions.term_table import TermTable
+from moodmill.operators import sieve
 from moodmill.training import kernels
 from moodmill.training.fitting import Task, fit_model
 from moodmill.training.shards import Layout, Shard
@@ -75,3 +76,9 @@ def test_a_batch_of_long_texts_is_worked_on_in_portions(outside_spark):
     assert counted.to_pylist() == [
         {"n_terms": 2 * n, "grams": [{"n": n}, {"n": n - 1}] if n else []} for n in repeats
     ]
+
+
+def test_the_sieve_sends_its_counters_on_before_they_fill_the_memory():
+    one_doc = pa.array([[{"term": f"w{number}", "n": 1} for number in range(1000)]])
+    batch = pa.record_batch({"order_1": one_doc.take(np.zeros(3000, int))})
+    assert peak_bytes(lambda: list(sieve._tally([batch], 1 << 20))) < 60 << 20
