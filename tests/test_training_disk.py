@@ -4,6 +4,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from moodmill import Descent, Recipe
+from moodmill.jobs.train import Monitor, TrainingOptions, train
 from moodmill.plans import experiments
 from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.blocks import Blocks
@@ -62,3 +63,18 @@ def test_the_files_of_a_sharded_model_do_not_pile_up_over_the_epochs(spark):
         fit_model(Task(rows, Recipe(Descent(epochs=6)), on_epoch=look))
     assert counts[-1] <= counts[1] + 3
     assert len(rows_of(frames[0])) == 6
+
+
+def test_a_run_reads_its_counted_texts_by_column_and_removes_them(spark, tables):
+    before, seen = stored_files(spark), set()
+
+    class Onlooker(Monitor):
+        def report(self, stage, lines, epoch=None):
+            if stage == "tfidf_features":
+                new = stored_files(spark) - before
+                seen.update(path for path in new if path.suffix == ".parquet")
+
+    options = TrainingOptions(Recipe(Descent(epochs=1)))
+    run = train(tables.texts("phrases", "sentiment"), tables.cleaner, options, Onlooker())
+    assert seen and not seen & stored_files(spark)
+    assert len(rows_of(run.predictions())) == 2 * sum(run.class_sizes)
