@@ -22,7 +22,7 @@ _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 # Any other character, except white space. The cheap first class passes over almost all of a
 # text, which makes this several times faster than a single negated class.
 _UNWANTED = rf"[^a-z ](?<![{_CAPITALS}{_WHITE_SPACE}])"
-_STEMS_CACHED_PER_TASK = 1 << 19
+_STEMS_CACHED_PER_TASK = 1 << 17
 
 
 def normalize(text: Column | str) -> Column:

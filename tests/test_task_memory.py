@@ -2,6 +2,8 @@
 
 import tracemalloc
 from collections.abc import Callable
+from itertools import product
+from string import ascii_lowercase
 from types import SimpleNamespace
 
 import numpy as np
@@ -82,3 +84,10 @@ def test_the_sieve_sends_its_counters_on_before_they_fill_the_memory():
     one_doc = pa.array([[{"term": f"w{number}", "n": 1} for number in range(1000)]])
     batch = pa.record_batch({"order_1": one_doc.take(np.zeros(3000, int))})
     assert peak_bytes(lambda: list(sieve._tally([batch], 1 << 20))) < 60 << 20
+
+
+def test_the_stems_of_ever_new_words_do_not_fill_the_memory(outside_spark, monkeypatch):
+    monkeypatch.setattr(text, "stem", str.upper)
+    words = pa.array(map("".join, product(ascii_lowercase, repeat=4)))
+    batches = [words[start : start + 10_000] for start in range(0, len(words), 10_000)]
+    assert peak_bytes(lambda: list(text.stemmed_terms(batches, frozenset()))) < 45 << 20
