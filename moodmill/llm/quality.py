@@ -23,6 +23,8 @@ _CLASSES = byte_classes(
 _SIGNS = (1.0, 1.0, -1.0, -1.0)
 # Every text is pooled with this many average words, so that a short one does not look extreme.
 _PRIOR_WORDS = 30
+# Contexts become vectors in place, in this many steps, so that the table is never held twice.
+_FINISHING_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -55,10 +57,13 @@ class WordVectors:
                     _add_index_vectors(total, right, left, (places - distance) % dims)
 
         totals = summed(docs.select("text"), add_contexts, (slots, dims + 1))
-        contexts, counts, own = totals[:, :-1], totals[:, -1], np.zeros((slots, dims))
-        _add_index_vectors(own, np.arange(slots), np.arange(slots), places)
-        vectors = _unit_rows(contexts) + _unit_rows(own)
-        return cls((vectors - counts @ vectors / max(counts.sum(), 1)).astype(np.float32))
+        vectors, counts = totals[:, :-1], totals[:, -1]
+        for some in np.array_split(np.arange(slots), _FINISHING_STEPS):
+            own = np.zeros((len(some), dims))
+            _add_index_vectors(own, np.arange(len(some)), some, places)
+            vectors[some] = _unit_rows(vectors[some]) + _unit_rows(own)
+        vectors -= counts @ vectors / max(counts.sum(), 1)
+        return cls(vectors.astype(np.float32))
 
     @property
     def n_features(self) -> int:
