@@ -4,7 +4,8 @@
 2. Lines meet in buckets: those of the pigeonhole blocks of their `simhash` or, for an exhaustive
    search, those of their `line_segments`.
 3. They are compared, word by word, with the first of each of their buckets, which connects most
-   near copies, and then with everything in their buckets that they are not yet connected to.
+   near copies, and then with everything in their buckets that they are not yet connected to,
+   unless their `word_marks` already prove them too far apart.
 4. Each document keeps the lines that are the first of their groups.
 """
 
@@ -16,6 +17,7 @@ from moodmill.llm import line_segments, simhash
 from moodmill.llm.components import connected_components, smallest_of_group, with_groups
 from moodmill.llm.frames import attach, document_key, narrowed, packed, tiled, unpacked
 from moodmill.llm.line_matching import LineMatching
+from moodmill.llm.word_marks import least_edits, word_marks
 from moodmill.workspace import Scratch
 
 # A run of letters and digits of any script.
@@ -74,6 +76,7 @@ def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     search = line_segments if matching.exhaustive else simhash
     allowed = matching.allowed_edits(F.greatest("n_words", "other_n_words"))
     are_close = (F.expr("abs(n_words - other_n_words)") <= allowed) & search.are_candidates(allowed)
+    may_link = are_close & (least_edits() <= allowed)
     with Scratch(texts.sparkSession, "lines") as scratch:
         lines = scratch.table(search.described(_distinct_lines(texts)))
         members = search.bucket_members(lines, matching, scratch)
@@ -85,8 +88,10 @@ def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
         for turn in members:
             grouped = scratch.table(with_groups(turn, groups))
             scratch.discard(turn)
-            pairs.append(scratch.table(_pairs_across(grouped, are_close, matching.tile_lines)))
+            mixed = scratch.table(_in_mixed_buckets(grouped, words))
             scratch.discard(grouped)
+            pairs.append(scratch.table(_pairs_across(mixed, may_link, matching.tile_lines)))
+            scratch.discard(mixed)
         bridges = _similar(union_all(pairs).distinct(), words, matching)
         links = groups.union(bridges.select("group", "other_group"))
         repeats = _repeats(suspects, connected_components(links, scratch))
@@ -134,6 +139,15 @@ def _pairs_with_first(members: DataFrame, are_close: Column) -> DataFrame:
     return close.selectExpr("node", "other_node AS other").distinct()
 
 
+def _in_mixed_buckets(members: DataFrame, words: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several groups, with the ``marks`` of their words."""
+    buckets = members.groupBy("bucket").agg(F.expr("min(group) != max(group) AS is_mixed"))
+    mixed = attach(members, buckets.where("is_mixed").select("bucket"), "bucket", how="inner")
+    needed = words.join(mixed.select("node").distinct(), "node", "semi")
+    marks = word_marks(F.split("words", " ")).alias("marks")
+    return attach(mixed, needed.select("node", marks), "node")
+
+
 def _pairs_across(members: DataFrame, are_close: Column, tile_lines: int) -> DataFrame:
     """(node, other, group, other_group) for all candidates of different groups."""
     member = other_columns(members, "bucket")

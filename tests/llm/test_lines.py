@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moodmill.frames import small_table
+from moodmill.llm import lines as line_steps
 from moodmill.llm import simhash
 from moodmill.llm.line_matching import LineMatching
 from moodmill.llm.lines import deduplicate_lines, drop_repeated_lines
 from moodmill.llm.queries import read_texts
+from moodmill.llm.word_marks import least_edits, word_marks
 from tests.llm.support import edited, prose, side_by_side, smallest_reachable, table, with_clashes
 from tests.support import assert_rows, physical_plan, rows_of
 
@@ -227,3 +229,32 @@ def test_simhash_is_a_vote_of_the_distinct_words_and_needs_no_python(spark):
     found = {row.id: [b and b % 2**64 for b in row.blocks] for row in signed.collect()}
     assert found == dict(enumerate(map(blocks_by_counting_votes, lists)))
     assert "Python" not in physical_plan(signed)
+
+
+def test_lines_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
+    # Made-up lines, two edits too far apart to be similar. The last is a near copy of one.
+    passage = " ".join(f"common{number}" for number in range(50))
+    texts = {i: " ".join([*(f"own{i}x{n}" for n in range(14)), passage]) for i in range(300)}
+    texts[300] = texts[150].replace("common7 ", "")
+    pairs_across, n_pairs = line_steps._pairs_across, []
+
+    def counted(*arguments):
+        pairs = pairs_across(*arguments)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(line_steps, "_pairs_across", counted)
+    result = deduplicate_lines(table(spark, texts.items()))
+    assert_rows(result.where("n_removed > 0").select("doc_id"), [(300,)])
+    assert n_pairs and sum(n_pairs) < len(texts)
+
+
+def test_word_marks_never_overstate_the_edits(spark):
+    random = Random(2)
+    lines = [random.choices("aaaabcdefgh", k=random.randint(1, 70)) for _ in range(25)]
+    given = [(a, b, edit_distance(a, b)) for a, b in product(lines, repeat=2)]
+    pairs = small_table(spark, given, "words array<string>, other_words array<string>, edits int")
+    for side in ("", "other_"):
+        own = F.col(f"{side}words")
+        pairs = pairs.withColumns({f"{side}marks": word_marks(own), f"{side}n_words": F.size(own)})
+    assert pairs.select(F.max(least_edits() - F.col("edits"))).first()[0] == 0
