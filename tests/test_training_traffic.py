@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from moodmill import Descent, Recipe
+from moodmill import Descent, ParallelDescent, Recipe
 from moodmill.plans.experiments import FEATURE_SETS
 from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
 from moodmill.training import blocks, shards
@@ -77,3 +77,14 @@ def test_a_model_of_millions_of_weights_stays_on_the_executors(spark):
 def test_large_partial_gradients_are_summed_before_they_are_fetched(spark, fetched_bytes):
     fit = fit_model(Task(full_matrix(spark, 6, 200_000), Recipe(Descent(epochs=1))))
     assert fetched_bytes[-1] < 1.01 * fit.weights.values.nbytes
+
+
+def test_a_pass_fetches_no_class_that_follows_from_the_others(spark, fetched_bytes):
+    solver = ParallelDescent(epochs=1, batch_size=2, block_rows=3)
+    task = Task(full_matrix(spark, 12, 5000), Recipe(solver))
+    with settings(spark, {FETCHED_NUMBERS.key: 0}):
+        weights = fit_model(task).weights
+    curvatures, move = fetched_bytes[-2:]
+    assert curvatures < 0.34 * weights.values.nbytes and move < 0.67 * weights.values.nbytes
+    with settings(spark, {BROADCAST_WEIGHTS.key: 0}):
+        assert_rows(fit_model(task).weights.frame(), rows_of(weights.frame()))
