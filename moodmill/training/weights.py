@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.frames import fetch_if_small, stack
+from moodmill.frames import stack
 from moodmill.functions.sparse import as_lists, as_matrix
 from moodmill.session import BROADCAST_WEIGHTS
 from moodmill.training.kernels import BIAS
@@ -190,12 +190,12 @@ def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
     spark, distinct = tables[0].sparkSession, dict(enumerate(dict.fromkeys(tables)))
     most_uses = max(Counter(tables).values())
     max_rows = BROADCAST_WEIGHTS.of(spark) // (n_classes * most_uses)
-    fetched = fetch_if_small(stack(distinct, "source"), max_rows)
-    if fetched is None:
+    stacked = stack(distinct, "source")
+    if stacked.count() > max_rows:
         sharded = {table: ShardedVectors(table, n_classes) for table in distinct.values()}
         loaded = {table: TableWeights.of(each, each.start) for table, each in sharded.items()}
     else:
-        loaded = {}
+        fetched, loaded = stacked.toArrow(), {}
         for source, table in distinct.items():
             rows = fetched.filter(pc.field("source") == source).sort_by("idx")
             idx = rows["idx"].to_numpy().astype(np.int64)

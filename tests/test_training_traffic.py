@@ -88,3 +88,11 @@ def test_a_pass_fetches_no_class_that_follows_from_the_others(spark, fetched_byt
     assert curvatures < 0.34 * weights.values.nbytes and move < 0.67 * weights.values.nbytes
     with settings(spark, {BROADCAST_WEIGHTS.key: 0}):
         assert_rows(fit_model(task).weights.frame(), rows_of(weights.frame()))
+
+
+def test_no_weights_are_fetched_to_find_that_a_model_is_too_large(spark, fetched_bytes):
+    table = spark.range(-1, 999).selectExpr("id AS idx", "array_repeat(1D, 3) AS weights")
+    with settings(spark, {BROADCAST_WEIGHTS.key: 2999}):
+        assert isinstance(load_one(table, 3), TableWeights) and not fetched_bytes
+    with settings(spark, {BROADCAST_WEIGHTS.key: 3000}):
+        assert load_one(table, 3).values.sum() == 3000
