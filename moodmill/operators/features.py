@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodmill.frames import other_columns
 from moodmill.functions.grams import known_grams
 from moodmill.functions.term_table import TermTable
-from moodmill.operators.joins import Extent, lookup, measure
+from moodmill.operators.joins import Extent, lookup, measure, regrouped
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries, fit_vocabulary
 from moodmill.session import BROADCAST_BYTES
 from moodmill.workspace import checkpoint
@@ -124,14 +124,11 @@ class Featurizer:
         if self.fits_in_tasks():
             known = self._known_grams(idx="idx", val="val" if normalize else "raw_val")
             return docs.withColumn("cells", known["grams"]).drop("bag")
-        gathered = (
-            self._raw_values(bag_entries(docs, self.spec.orders), "left")
-            .where(f"idx IS NOT NULL OR {FIRST_ENTRY}")
-            .groupBy(*other_columns(docs, "bag"))
-            .agg(
-                F.expr("collect_list(if(idx IS NULL, NULL, struct(idx, raw_val AS val))) AS cells"),
-                F.expr("sqrt(sum(raw_val * raw_val)) AS _length"),
-            )
+        entries = self._raw_values(bag_entries(docs, self.spec.orders), "left")
+        kept = entries.where(f"idx IS NOT NULL OR {FIRST_ENTRY}")
+        gathered = regrouped(kept, *other_columns(docs, "bag")).agg(
+            F.expr("collect_list(if(idx IS NULL, NULL, struct(idx, raw_val AS val))) AS cells"),
+            F.expr("sqrt(sum(raw_val * raw_val)) AS _length"),
         )
         if normalize:
             scaled = "struct(cell.idx AS idx, if(_length = 0, 0D, cell.val / _length) AS val)"

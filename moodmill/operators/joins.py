@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
@@ -19,6 +19,8 @@ _PROBED_SHARE = 0.01
 _HOT_BYTES = 32 << 20
 # A join in place has one task per bucket. It is given up if a shuffle has this many times more.
 _MAX_TASKS_FORGONE = 4
+# The most bytes of a table that a task of a shuffle join hashes. Larger shares are sorted.
+_HASHED_BYTES = 64 << 20
 # What Spark spends on a hash table entry, a string and an array, besides their content.
 _ENTRY_BYTES, _STRING_BYTES, _ARRAY_BYTES = 48, 16, 24
 
@@ -56,12 +58,22 @@ def lookup(
         table_bytes = measure(table).n_bytes
     if table_bytes <= BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(table), on, how)
-    hot = _hot_keys(rows, on)
-    if _MAX_TASKS_FORGONE * n_buckets >= int(spark.conf.get("spark.sql.shuffle.partitions")):
+    hot, n_tasks = _hot_keys(rows, on), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if _MAX_TASKS_FORGONE * n_buckets >= n_tasks:
         hot_entries = checkpoint(_with_salts(table, hot, on).where("_salts > 1").drop("_salts"))
         if measure(hot_entries).n_bytes <= _HOT_BYTES:
             return _join_in_place(_with_salts(rows, hot, on), table, hot_entries, *on, how, salt_by)
-    return _salted_join(_with_salts(rows, hot, on), _with_salts(table, hot, on), on, how, salt_by)
+    salted = (_with_salts(side, hot, on) for side in (rows, table))
+    method = "shuffle_hash" if table_bytes <= n_tasks * _HASHED_BYTES else "merge"
+    return _salted_join(*salted, on, how, salt_by, method)
+
+
+def regrouped(joined: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that a shuffle join has scattered.
+
+    A task of the join holds hardly two rows of one group, so summing there first would not pay.
+    """
+    return joined.repartition(*keys).groupBy(*keys)
 
 
 def measure(table: DataFrame) -> Extent:
@@ -99,11 +111,11 @@ def _with_salts(side: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, salt_by: str
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, salt_by: str, method: str
 ) -> DataFrame:
     left = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts"))
     right = table.withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
-    joined = left.drop("_salts").join(right.drop("_salts").hint("merge"), [*on, "_salt"], how)
+    joined = left.drop("_salts").join(right.drop("_salts").hint(method), [*on, "_salt"], how)
     return joined.drop("_salt")
 
 

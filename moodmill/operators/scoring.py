@@ -19,7 +19,7 @@ from moodmill.functions.products import SharedModel, model_sums
 from moodmill.functions.sums import sql_sum
 from moodmill.functions.term_table import TermTable
 from moodmill.operators.features import Featurizer, orders_of
-from moodmill.operators.joins import lookup
+from moodmill.operators.joins import lookup, regrouped
 from moodmill.operators.vocabulary import FIRST_ENTRY, bag_entries
 from moodmill.session import BROADCAST_BYTES
 
@@ -120,7 +120,7 @@ def _sums_by_join(
     totals = [total for slot, model in enumerate(models) for total in _totals(slot, model)]
     if explained is not None:
         totals.append(_weightiest_words(explained, models[explained], top_words))
-    by_document = _matches(docs, models).groupBy(*other_columns(docs, "bag"), "n_terms")
+    by_document = regrouped(_matches(docs, models), *other_columns(docs, "bag"), "n_terms")
     return by_document.agg(*map(F.expr, totals))
 
 

@@ -126,3 +126,22 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(MoodmillError, match="spark.checkpoint.dir"):
         workspace._temporary_root("yarn")
+
+
+@pytest.mark.parametrize("form", ["vectors", "score"])
+def test_grams_are_joined_unsorted_and_summed_only_once_together(spark, tables, release, form):
+    docs = release.docs(tables.texts("reviews"))
+    with settings(spark, NO_BROADCASTS):
+        models = release.models
+        rows = models["ngram"].vectors(docs) if form == "vectors" else score(docs, models)
+        after_join, join, _ = physical_plan(rows).partition("ShuffledHashJoin")
+    assert join and after_join.rindex("Aggregate") < after_join.index("Exchange")
+
+
+def test_a_table_too_large_for_the_tasks_to_hash_is_sorted(spark):
+    rows = spark.range(100).selectExpr("id AS doc_id", "id % 10 AS key")
+    table = spark.range(5).selectExpr("id AS key", "2 * id AS twice")
+    with settings(spark, NO_BROADCASTS):
+        joined = lookup(rows, table, ["key"], "left", table_bytes=1 << 40)
+        assert "SortMergeJoin" in physical_plan(joined)
+        assert_rows(lookup(rows, table, ["key"], "left"), rows_of(joined))
