@@ -35,6 +35,8 @@ ROWS_PER_KEY = Limit("spark.moodmill.rowsPerKey", 2_000_000)
 # The most weights that a training run broadcasts. Every pass fetches nearly as many numbers, so
 # larger models stay distributed.
 BROADCAST_WEIGHTS = Limit("spark.moodmill.broadcastWeights", 2_000_000)
+# The most weights times passes of such a run. A longer run stays distributed too.
+FETCHED_WEIGHTS = Limit("spark.moodmill.fetchedWeights", 40_000_000)
 # The most numbers in the tasks' partial gradients that are fetched without summing them first.
 FETCHED_NUMBERS = Limit("spark.moodmill.fetchedNumbers", 1_000_000)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.frames import concurrently
-from moodmill.session import FETCHED_NUMBERS, moved, static_session
+from moodmill.session import FETCHED_NUMBERS, FETCHED_WEIGHTS, moved, static_session
 from moodmill.training import kernels
 from moodmill.training.kernels import BIAS, PARTIAL_SCHEMA, Question, Statistic, Sweep
 from moodmill.training.routes import Routes, laid_out
@@ -78,6 +78,7 @@ class Blocks:
         self._blocks = stored.persist()
         self._cached = [self._blocks]
         self._routes: dict[Layout, Routes] = {}
+        self._n_partial = 0
         per_class = self._blocks.selectExpr(
             "part",
             "length(values) DIV 8 AS n_cells",
@@ -148,7 +149,9 @@ class Blocks:
             kernel = partial(kernels.answer_from_broadcast, questions=questions, models=shared)
             partials = blocks.mapInArrow(kernel, PARTIAL_SCHEMA)
             n_numbers = sum(model.values.size for model in models)
-            if n_tasks * n_numbers > FETCHED_NUMBERS.of(self.spark):
+            self._n_partial += n_tasks * n_numbers
+            is_long_run = self._n_partial > FETCHED_WEIGHTS.of(self.spark) // 2
+            if is_long_run or n_tasks * n_numbers > FETCHED_NUMBERS.of(self.spark):
                 by_slice = partials.repartition(n_tasks, "probe", "start")
                 partials = by_slice.mapInArrow(kernels.add_slices, PARTIAL_SCHEMA)
             fetched = partials.toArrow()

@@ -53,10 +53,14 @@ class Descent:
         if self.batch_size is not None and self.batch_size < 1:
             raise ValueError(f"The batch size must be positive, not {self.batch_size}.")
 
+    def n_passes(self, n_rows: int) -> int:
+        """About how many gradients a whole run asks for."""
+        return self.epochs * self._n_batches(n_rows)
+
     def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
         """Continue from `fit` until its history has `epochs` lines."""
         n_rows = sum(problem.blocks.class_sizes(problem.part))
-        n_batches = math.ceil(n_rows / (self.batch_size or n_rows or 1))
+        n_batches = self._n_batches(n_rows)
         epochs = range(len(fit.history) + 1, self.epochs + 1)
         with closing(self._batches(problem, epochs, n_batches)) as batches:
             for _ in epochs:
@@ -71,6 +75,9 @@ class Descent:
                 problem.on_epoch(fit)
         return fit
 
+    def _n_batches(self, n_rows: int) -> int:
+        return math.ceil(n_rows / (self.batch_size or n_rows or 1))
+
     def _batches(
         self, problem: Problem, epochs: range, n_batches: int
     ) -> Iterator[tuple[Blocks, int]]:
@@ -109,6 +116,9 @@ class ParallelDescent(Descent):
     batch_size: int = BATCH_SIZE
     block_rows: int = 8192
 
+    def n_passes(self, n_rows: int) -> int:
+        return self.epochs
+
     def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
         """Continue from `fit`, without momentum at first, until its history has `epochs` lines."""
         blocks, part = problem.blocks, problem.part

@@ -78,8 +78,12 @@ def fit_models(tasks: Mapping[K, Task], n_classes: int = N_CLASSES) -> dict[K, F
             fresh_start(part_of[key], task.recipe.noise) if task.start is None else task.start
             for key, task in tasks.items()
         ]
-        runs = {}
-        for (key, task), start in zip(tasks.items(), load_weights(starts, n_classes), strict=True):
+        n_passes = max(
+            task.recipe.solver.n_passes(sum(blocks.class_sizes(part_of[key])))
+            for key, task in tasks.items()
+        )
+        loaded, runs = load_weights(starts, n_classes, n_passes), {}
+        for (key, task), start in zip(tasks.items(), loaded, strict=True):
             problem = _problem(task, parts[part_of[key]], blocks, part_of[key])
             run = task.recipe.solver.run(problem, Fit(start, task.history))
             runs[key] = cleanup.enter_context(closing(run))

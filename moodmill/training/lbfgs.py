@@ -21,6 +21,8 @@ from moodmill.training.weights import Weights
 _SUFFICIENT_DECREASE = 1e-4
 # Keeps the scale of an unpenalised feature finite when all its values are zero.
 _MIN_CURVATURE = 1e-12
+# How long a run takes is not known ahead. It is planned as if it took this many passes.
+_USUAL_PASSES = 20
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,10 @@ class Lbfgs:
     memory: int = 16
     max_passes: int = 1000
 
+    def n_passes(self, n_rows: int) -> int:
+        """About how many gradients a whole run asks for."""
+        return min(self.max_passes, _USUAL_PASSES)
+
     def run(self, problem: Problem, fit: Fit) -> Run[Fit]:
         """Continue from `fit`, adding a line to its history for each accepted step."""
         scale = yield from _scale(problem, fit.weights)

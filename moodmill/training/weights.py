@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.frames import stack
 from moodmill.functions.sparse import as_lists, as_matrix
-from moodmill.session import BROADCAST_WEIGHTS
+from moodmill.session import BROADCAST_WEIGHTS, FETCHED_WEIGHTS
 from moodmill.training.kernels import BIAS
 from moodmill.training.shards import INCOMING, Formula, Shard, ShardedVectors, Stored
 
 # Keeps a small model from being saved as one tiny file per core.
 _ROWS_PER_PARTITION = 100_000
+# Cutting so few weights into shards would not pay, however many passes they get.
+_FEW_WEIGHTS = 1 << 16
 
 
 class Weights(Protocol):
@@ -185,11 +187,15 @@ def _added(factors: Sequence, _: np.ndarray, ours: np.ndarray, *others: np.ndarr
     return sum(map(np.multiply, factors, others), ours)
 
 
-def load_weights(tables: Sequence[DataFrame], n_classes: int) -> list[Weights]:
-    """Turn tables of (idx, weights) into arrays if, all together, they fit the broadcast limit."""
+def load_weights(tables: Sequence[DataFrame], n_classes: int, n_passes: int = 1) -> list[Weights]:
+    """Turn tables of (idx, weights) into arrays if, all together, they fit the broadcast limit.
+
+    Each of `n_passes` fetches a gradient of every array, so a long run lowers that limit.
+    """
     spark, distinct = tables[0].sparkSession, dict(enumerate(dict.fromkeys(tables)))
     most_uses = max(Counter(tables).values())
-    max_rows = BROADCAST_WEIGHTS.of(spark) // (n_classes * most_uses)
+    per_pass = max(FETCHED_WEIGHTS.of(spark) // max(n_passes, 1), _FEW_WEIGHTS)
+    max_rows = min(BROADCAST_WEIGHTS.of(spark), per_pass) // (n_classes * most_uses)
     stacked = stack(distinct, "source")
     if stacked.count() > max_rows:
         sharded = {table: ShardedVectors(table, n_classes) for table in distinct.values()}

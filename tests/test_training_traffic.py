@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 
 from moodmill import Descent, ParallelDescent, Recipe
 from moodmill.plans.experiments import FEATURE_SETS
-from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS
+from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS, FETCHED_WEIGHTS
 from moodmill.training import blocks, shards
 from moodmill.training.fitting import Task, fit_model
 from moodmill.training.routes import Routes
@@ -96,3 +96,21 @@ def test_no_weights_are_fetched_to_find_that_a_model_is_too_large(spark, fetched
         assert isinstance(load_one(table, 3), TableWeights) and not fetched_bytes
     with settings(spark, {BROADCAST_WEIGHTS.key: 3000}):
         assert load_one(table, 3).values.sum() == 3000
+
+
+def test_a_run_whose_epochs_would_fetch_too_much_stays_on_the_executors(spark, fetched_bytes):
+    rows = full_matrix(spark, 6, 30_000)
+    short, long = (Task(rows, Recipe(ParallelDescent(epochs))) for epochs in (2, 3))
+    expected = rows_of(fit_model(long).weights.frame())
+    with settings(spark, {FETCHED_WEIGHTS.key: 200_000}):
+        assert not isinstance(fit_model(short).weights, TableWeights)
+        fetched_bytes.clear()
+        weights = fit_model(long).weights
+    assert isinstance(weights, TableWeights) and not fetched_bytes
+    assert_rows(weights.frame(), expected)
+
+
+def test_a_long_run_stops_fetching_a_gradient_from_each_task(spark, fetched_bytes):
+    with settings(spark, {FETCHED_WEIGHTS.key: 20_000}):
+        fit_model(Task(full_matrix(spark, 6, 1000), Recipe(Descent(epochs=2))))
+    assert fetched_bytes[-1] < 0.51 * fetched_bytes[-2]
