@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from moodmill import Descent, ParallelDescent, Recipe
+from moodmill.jobs.admission import SingleTrainer
 from moodmill.plans.experiments import FEATURE_SETS
 from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS, FETCHED_WEIGHTS
 from moodmill.training import blocks, shards
@@ -114,3 +115,17 @@ def test_a_long_run_stops_fetching_a_gradient_from_each_task(spark, fetched_byte
     with settings(spark, {FETCHED_WEIGHTS.key: 20_000}):
         fit_model(Task(full_matrix(spark, 6, 1000), Recipe(Descent(epochs=2))))
     assert fetched_bytes[-1] < 0.51 * fetched_bytes[-2]
+
+
+def test_an_admitted_call_keeps_to_the_limit_on_fetching(spark, tables, tmp_path, monkeypatch):
+    call = spark.sql(
+        "SELECT 1L AS run_id, timestamp_seconds(0) AS submitted_at, 60 AS run_seconds,"
+        " 5000L AS n_samples, 2 AS epochs, 0.3D AS lr"
+    )
+    monkeypatch.setattr("moodmill.training.weights._FEW_WEIGHTS", 0)
+    monkeypatch.delattr(blocks.Blocks, "_answer_by_broadcast")
+    trainer = SingleTrainer(spark, str(tmp_path))
+    with settings(spark, {FETCHED_WEIGHTS.key: 10}):
+        trainer.serve(call, tables.texts("phrases", "sentiment"), tables.cleaner)
+    [run] = trainer.runs_with_traffic(tables.read("predict_requests")).collect()
+    assert run.status == "done" and len(run.ngram_losses) == 2
