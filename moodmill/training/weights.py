@@ -201,11 +201,15 @@ def load_weights(tables: Sequence[DataFrame], n_classes: int, n_passes: int = 1)
         sharded = {table: ShardedVectors(table, n_classes) for table in distinct.values()}
         loaded = {table: TableWeights.of(each, each.start) for table, each in sharded.items()}
     else:
-        fetched, loaded = stacked.toArrow(), {}
+        # A fresh model is all zeros, which need not travel.
+        unless_zero = "IF(forall(weights, weight -> weight <=> 0), NULL, weights) AS weights"
+        fetched, loaded = stacked.selectExpr("source", "idx", unless_zero).toArrow(), {}
         for source, table in distinct.items():
             rows = fetched.filter(pc.field("source") == source).sort_by("idx")
             idx = rows["idx"].to_numpy().astype(np.int64)
-            loaded[table] = ArrayWeights(spark, idx, as_matrix(rows["weights"], n_classes))
+            values, given = np.zeros((len(idx), n_classes)), rows["weights"].combine_chunks()
+            values[np.asarray(given.is_valid(), bool)] = as_matrix(given.drop_null(), n_classes)
+            loaded[table] = ArrayWeights(spark, idx, values)
     return [loaded[table] for table in tables]
 
 

@@ -129,3 +129,11 @@ def test_an_admitted_call_keeps_to_the_limit_on_fetching(spark, tables, tmp_path
         trainer.serve(call, tables.texts("phrases", "sentiment"), tables.cleaner)
     [run] = trainer.runs_with_traffic(tables.read("predict_requests")).collect()
     assert run.status == "done" and len(run.ngram_losses) == 2
+
+
+def test_starting_weights_that_are_zero_are_not_fetched(spark, fetched_bytes):
+    weights = "IF(id = 7, array(1D, 0D, -1D), array_repeat(0D, 3)) AS weights"
+    loaded = load_one(spark.range(9998, -2, -1).selectExpr("id AS idx", weights), 3)
+    assert loaded.idx.tolist() == list(range(-1, 9999))
+    assert loaded.values[8].tolist() == [1, 0, -1] and abs(loaded.values).sum() == 2
+    assert sum(fetched_bytes) < 0.7 * loaded.values.nbytes
