@@ -148,12 +148,22 @@ class Featurizer:
         return self.extent.n_bytes <= BROADCAST_BYTES.of(self.vocabulary.sparkSession)
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        terms = self.vocabulary.selectExpr("term", "bigint(idx) AS idx", "idf").toArrow()
+    def _terms(self) -> Broadcast:
+        return self._broadcast()
+
+    @cached_property
+    def _numbered_terms(self) -> Broadcast:
+        return self._broadcast("bigint(idx) AS idx")
+
+    def _broadcast(self, *more: str) -> Broadcast:
+        """Every Python worker holds a copy, so it has only the columns that are read."""
+        idf = ["idf"] if self.spec.weighting == "tfidf" else []
+        terms = self.vocabulary.selectExpr("term", *idf, *more).toArrow()
         return self.vocabulary.sparkSession.sparkContext.broadcast(TermTable.of(terms))
 
     def _known_grams(self, **fields: str) -> Column:
-        return known_grams("bag", self.spec.orders, self._broadcast, self.spec.weighting, fields)
+        terms = self._numbered_terms if "idx" in fields.values() else self._terms
+        return known_grams("bag", self.spec.orders, terms, self.spec.weighting, fields)
 
     def _raw_values(self, entries: DataFrame, how: str) -> DataFrame:
         storage = {"table_bytes": self.extent.n_bytes, "n_buckets": self.n_buckets}

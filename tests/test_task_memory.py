@@ -15,6 +15,7 @@ from moodmill import Descent, Recipe
 from moodmill.functions import grams, text
 from moodmill.functions.term_table import TermTable
 from moodmill.operators import sieve
+from moodmill.operators.features import NGRAM, TFIDF, Featurizer
 from moodmill.training import kernels
 from moodmill.training.fitting import Task, fit_model
 from moodmill.training.shards import Layout, Shard
@@ -91,3 +92,19 @@ def test_the_stems_of_ever_new_words_do_not_fill_the_memory(outside_spark, monke
     words = pa.array(map("".join, product(ascii_lowercase, repeat=4)))
     batches = [words[start : start + 10_000] for start in range(0, len(words), 10_000)]
     assert peak_bytes(lambda: list(text.stemmed_terms(batches, frozenset()))) < 45 << 20
+
+
+@pytest.mark.parametrize(("spec", "needed"), [(NGRAM, ["term"]), (TFIDF, ["term", "idf"])])
+def test_workers_hold_only_the_columns_that_they_read(spark, tables, monkeypatch, spec, needed):
+    docs, sent, broadcast = tables.docs("phrases", spec.orders), [], spark.sparkContext.broadcast
+
+    def noted(terms):
+        sent.append(terms.rows.column_names)
+        return broadcast(terms)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    featurizer = Featurizer.fit(docs, spec)
+    cells = featurizer.transform(docs).select("doc_id", "idx", "val").collect()
+    packed = featurizer.vectors(docs).select("doc_id", F.inline("cells")).collect()
+    assert cells and sorted(cells) == sorted(packed)
+    assert sent == [needed, [*needed, "idx"]]
