@@ -152,7 +152,8 @@ class Featurizer:
         return self._broadcast()
 
     @cached_property
-    def _numbered_terms(self) -> Broadcast:
+    def numbered_terms(self) -> Broadcast:
+        """A `TermTable` with ``idx``, fetched once. Only for a vocabulary that `fits_in_tasks`."""
         return self._broadcast("bigint(idx) AS idx")
 
     def _broadcast(self, *more: str) -> Broadcast:
@@ -162,7 +163,7 @@ class Featurizer:
         return self.vocabulary.sparkSession.sparkContext.broadcast(TermTable.of(terms))
 
     def _known_grams(self, **fields: str) -> Column:
-        terms = self._numbered_terms if "idx" in fields.values() else self._terms
+        terms = self.numbered_terms if "idx" in fields.values() else self._terms
         return known_grams("bag", self.spec.orders, terms, self.spec.weighting, fields)
 
     def _raw_values(self, entries: DataFrame, how: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Generic, NamedTuple, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from moodmill.frames import concurrently, small_table, union_all
@@ -14,7 +16,7 @@ from moodmill.operators.scoring import TextModel
 from moodmill.training.fitting import Recipe, Task, fit_model, fit_models
 from moodmill.training.kernels import BIAS
 from moodmill.training.problem import Epoch, Fit
-from moodmill.training.weights import Weights
+from moodmill.training.weights import ArrayWeights, Weights
 from moodmill.workspace import Scratch
 
 K = TypeVar("K")
@@ -113,9 +115,21 @@ def with_weights(featurizer: Featurizer, weights: Weights) -> TextModel:
     bias = weights.bias()
     terms = featurizer.vocabulary.drop("weights")
     filled = f"coalesce(weights, array_repeat(0D, {len(bias)})) AS weights"
-    joined = terms.join(weights.frame(), "idx", "left").selectExpr(*terms.columns, filled)
+    # A broadcast join would fetch all weights again whenever the model is read.
+    joined = terms.join(weights.frame().hint("merge"), "idx", "left")
+    vocabulary = joined.selectExpr(*terms.columns, filled)
     extent = featurizer.extent.with_array(len(bias))
-    return TextModel(featurizer.spec, joined, bias, known_extent=extent)
+    at_hand = partial(_weighted, featurizer, weights) if isinstance(weights, ArrayWeights) else None
+    return TextModel(featurizer.spec, vocabulary, bias, known_extent=extent, known_terms=at_hand)
+
+
+def _weighted(featurizer: Featurizer, weights: ArrayWeights) -> pa.Table:
+    """A model's terms, put together from the two halves that training has in memory already."""
+    terms = featurizer.numbered_terms.value.rows
+    values = weights.rows(terms["idx"].to_numpy())
+    for label, column in enumerate(values.T):
+        terms = terms.append_column(f"w_{label}", [column])
+    return terms.drop_columns("idx")
 
 
 def weight_listing(model: TextModel, *more: str) -> DataFrame:

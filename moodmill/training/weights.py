@@ -84,6 +84,11 @@ class ArrayWeights(Weights):
     def holding(self, values: np.ndarray) -> Self:
         return ArrayWeights(self.spark, self.idx, values)
 
+    def rows(self, idx: np.ndarray) -> np.ndarray:
+        """The numbers of the given features, and zeros for those that have none."""
+        places = self.idx.searchsorted(idx) % len(self.idx)
+        return np.where((self.idx[places] == idx)[:, None], self.values[places], 0.0)
+
     def frame(self) -> DataFrame:
         table = pa.table({"idx": self.idx, "weights": as_lists(self.values)})
         return self.spark.createDataFrame(table).coalesce(1 + len(table) // _ROWS_PER_PARTITION)

@@ -1,18 +1,22 @@
 """How much training sends between the machines."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrame
 
 from moodmill import Descent, ParallelDescent, Recipe
 from moodmill.jobs.admission import SingleTrainer
+from moodmill.operators.scoring import predictions
 from moodmill.plans.experiments import FEATURE_SETS
 from moodmill.session import BROADCAST_WEIGHTS, FETCHED_NUMBERS, FETCHED_WEIGHTS
+from moodmill.sources.tables import labelled
 from moodmill.training import blocks, shards
 from moodmill.training.fitting import Task, fit_model
 from moodmill.training.routes import Routes
-from moodmill.training.text import fit_featurizers
+from moodmill.training.text import fit_featurizers, train_models
 from moodmill.training.weights import TableWeights, load_one
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, physical_plan, rows_of, settings
 
 
 def full_matrix(spark, n_rows: int, width: int) -> DataFrame:
@@ -137,3 +141,17 @@ def test_starting_weights_that_are_zero_are_not_fetched(spark, fetched_bytes):
     assert loaded.idx.tolist() == list(range(-1, 9999))
     assert loaded.values[8].tolist() == [1, 0, -1] and abs(loaded.values).sum() == 2
     assert sum(fetched_bytes) < 0.7 * loaded.values.nbytes
+
+
+def test_a_trained_model_is_scored_and_read_without_fetching_it_again(tables, fetched_bytes):
+    docs = tables.cleaner.count(labelled(tables.texts("phrases", "sentiment")), (1, 2))
+    # Some terms occur in none of these rows, and so get no weights from training.
+    few = docs.where("doc_id % 7 = 0")
+    models = train_models(fit_featurizers(docs), few, Recipe(Descent(epochs=2))).models
+    fetched_bytes.clear()
+    scored = predictions(docs, models, ["n_known", "logits"])
+    assert not fetched_bytes
+    for model in models.values():
+        assert "BroadcastExchange" not in physical_plan(model.vocabulary)
+    from_tables = {name: replace(model, known_terms=None) for name, model in models.items()}
+    assert_rows(scored, rows_of(predictions(docs, from_tables, ["n_known", "logits"])))
