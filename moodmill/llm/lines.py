@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodmill.frames import other_columns, union_all
 from moodmill.llm import line_segments, simhash
 from moodmill.llm.components import connected_components, smallest_of_group, with_groups
-from moodmill.llm.frames import attach, document_key, narrowed, packed, tiled, unpacked
+from moodmill.llm.frames import attach, document_key, let, narrowed, packed, tiled, unpacked
 from moodmill.llm.line_matching import LineMatching
 from moodmill.llm.word_marks import least_edits, word_marks
 from moodmill.workspace import Scratch
@@ -98,18 +98,25 @@ def _first_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
         return scratch.result(_kept_by_document(lines, repeats))
 
 
-def _placed_lines(texts: DataFrame) -> DataFrame:
-    keyed = texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
+def _keyed(texts: DataFrame) -> DataFrame:
+    return texts.select(document_key().alias("doc"), "text").select("doc.*", "text")
+
+
+def _placed_lines(keyed: DataFrame) -> DataFrame:
     numbered = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
     return keyed.select(*_PLACE[:-1], numbered)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """For each normalised line with words: its hash ``node``, first place, n_words and codes."""
-    coded = _placed_lines(texts).withColumn("words", line_words("line")).select(
-        F.xxhash64("words").alias("node"),
-        F.struct(*_PLACE, F.transform("words", simhash.word_code).alias("codes")).alias("line"),
-    )
+
+    def hashes(words: Column) -> Column:
+        codes = F.transform(words, simhash.word_code)
+        return F.struct(F.xxhash64(words).alias("node"), codes.alias("codes"))
+
+    # As a column of their own, all words would be copied into a row and out of it again.
+    hashed = _placed_lines(_keyed(texts)).withColumn("hashes", let(line_words("line"), hashes))
+    coded = hashed.select("hashes.node", F.struct(*_PLACE, "hashes.codes").alias("line"))
     firsts = coded.groupBy("node").agg(F.min("line").alias("line")).where("size(line.codes) > 0")
     return firsts.select("node", "line.*", F.size("line.codes").alias("n_words"))
 
@@ -122,7 +129,8 @@ def _named_in(members: DataFrame, lines: DataFrame) -> DataFrame:
 def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """(node, words), joined by spaces. Few lines need them, so they are read again, not stored."""
     spot = F.xxhash64(*_PLACE).alias("spot")
-    lines = narrowed(_placed_lines(texts).select(spot, "line"), suspects.select(spot), "spot")
+    holders = narrowed(_keyed(texts), suspects, "text_hash")
+    lines = narrowed(_placed_lines(holders).select(spot, "line"), suspects.select(spot), "spot")
     spelt = lines.select(F.array_join(line_words("line"), " ").alias("words")).distinct()
     return spelt.selectExpr("xxhash64(split(words, ' ')) node", "*").join(suspects, "node", "semi")
 

@@ -258,3 +258,14 @@ def test_word_marks_never_overstate_the_edits(spark):
         own = F.col(f"{side}words")
         pairs = pairs.withColumns({f"{side}marks": word_marks(own), f"{side}n_words": F.size(own)})
     assert pairs.select(F.max(least_edits() - F.col("edits"))).first()[0] == 0
+
+
+def test_a_line_is_split_once_and_its_words_never_fill_a_column(spark):
+    distinct = line_steps._distinct_lines(table(spark, ODD[:-1]).repartition(2))
+    plan, types = distinct._jdf.queryExecution().optimizedPlan(), set()
+    assert plan.toString().count("regexp_extract_all") == 1
+    while plan.children().nonEmpty():
+        types.add(plan.schema().catalogString())
+        plan = plan.children().head()
+    assert not any("array<string>" in each for each in types)
+    assert distinct.count() == 3
