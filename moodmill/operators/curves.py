roc_pr_areas: shuffle each score with its counts only

Symptom: The query wrote and read 220 MB of shuffle for 0.03 GB of phrases.
Evidence: The totals of the higher bands were joined to all 3.3 million score rows before these were shuffled by band, which took 100 MB, and every task sent partial totals for most bands.
Fix: Shuffle the bare counts by band and take the running totals there; the band totals, now one row per band, are added afterwards by the same bounded broadcast.
Effect: at 1 GB of input CPU 728 -> 648 s, shuffle 1.87 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2676 -> 2414 s, shuffle 7.41 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 62 -> 57 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 713 -> 618 s, shuffle 1.87 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -28,19 +28,25 @@ def cutoff_counts(predictions: DataFrame) -> DataFrame:
     scores = predictions.select(
         "model", F.col("label").alias("truth"), F.posexplode_outer("proba").alias("label", "p")
     )
-    counts = checkpoint(
-        scores.groupBy(*_CURVE, settled("p").cast("bigint").alias("score"))
-        .agg(F.expr("count_if(truth = label) n_label"), F.expr("count_if(truth != label) n_other"))
-        .withColumn("band", F.shiftright("score", _BAND_BITS))
+    counts = scores.groupBy(*_CURVE, settled("p").cast("bigint").alias("score")).agg(
+        F.expr("count_if(truth = label) n_label"), F.expr("count_if(truth != label) n_other")
     )
+    # Only the counts are shuffled. The band and the totals would double the size of each row.
+    band = F.shiftright("score", _BAND_BITS)
+    banded = counts.repartition(band, *_CURVE).withColumn("band", band)
     totals = {"tp": "n_label", "fp": "n_other"}
+    within = Window.partitionBy("band", *_CURVE).orderBy(F.desc("score"))
+    running = checkpoint(
+        banded.withColumns({f"{name}_within": F.sum(n).over(within) for name, n in totals.items()})
+    )
+    # Each band now lies in one task, which sends a single row for it.
     higher = Window.partitionBy(_CURVE).orderBy(F.desc("band"))
-    above = counts.groupBy(*_CURVE, "band").agg(
+    above = running.groupBy(*_CURVE, "band").agg(
         *((F.sum(F.sum(n)).over(higher) - F.sum(n)).alias(name) for name, n in totals.items())
     )
-    within = Window.partitionBy(*_CURVE, "band").orderBy(F.desc("score"))
-    reaching = {name: F.col(name) + F.sum(n).over(within) for name, n in totals.items()}
-    return counts.join(F.broadcast(above), [*_CURVE, "band"]).withColumns(reaching).drop("band")
+    reaching = [(F.col(name) + F.col(f"{name}_within")).alias(name) for name in totals]
+    points = running.join(F.broadcast(above), [*_CURVE, "band"])
+    return points.select(*counts.columns, *reaching)
 
 
 def curve_areas(predictions: DataFrame, models: Iterable[str]) -> DataFrame:
